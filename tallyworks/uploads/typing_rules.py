@@ -1,0 +1,22 @@
+"""The types that uploaded text can be read as, from the narrowest to the widest."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyworks.functions.numbers import parse_number
+from tallyworks.functions.text import parse_iso_date
+
+FALLBACK_TYPE = "string"
+
+_FITS = {
+    "boolean": lambda text: text.rlike(r"(?i)\A(?:true|false)\z"),
+    "bigint": lambda text: text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull(),
+    "double": lambda text: parse_number(text, padded=False).isNotNull(),
+    "date": lambda text: parse_iso_date(text).isNotNull(),
+}
+
+
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first type that fits every non-null value. One odd value widens it; no values mean text."""
+    fitting = [F.when(F.bool_and(F.when(text.isNotNull(), fits(text))), kind) for kind, fits in _FITS.items()]
+    return F.coalesce(*fitting, F.lit(FALLBACK_TYPE))
