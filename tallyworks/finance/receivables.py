@@ -112,9 +112,10 @@ def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     An order's balance is constant between the months in which it is paid. Those stretches are summed by their months
     and due date before they are laid out month by month, so the work doesn't grow with orders times months.
     """
+    orders = order_totals(sales).where("order_date IS NOT NULL")
     events = stack(
         [
-            order_totals(sales).where("order_date IS NOT NULL").selectExpr(
+            orders.selectExpr(
                 "order_id",
                 "trunc(order_date, 'month') AS month",
                 "order_value AS change",
@@ -128,7 +129,7 @@ def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     # Advance payments come before the row that brings the due date, so they start no stretch of their own.
     in_order = Window.partitionBy("order_id").orderBy("month", F.desc_nulls_last("due_date"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    final_month = sales.selectExpr("trunc(max(order_date), 'month')").scalar()
+    final_month = orders.selectExpr("trunc(max(order_date), 'month')").scalar()
     stretches = (
         events.select(
             F.col("month").alias("first_month"),

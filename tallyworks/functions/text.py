@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.names import column
+from tallyworks.functions.names import column, quoted
 
 MISSING = "<NA>"
 
 
-def is_blank(field: T.StructField) -> Column:
-    """True for null, empty text and text of only Unicode white space."""
-    value = column(field.name)
+def is_blank(field: T.StructField) -> str:
+    """SQL that is true for null, empty text and text of only Unicode white space."""
     if isinstance(field.dataType, T.StringType):
-        return value.isNull() | ~value.rlike(r"\P{IsWhite_Space}")
-    return value.isNull()
+        return rf"(({quoted(field.name)} RLIKE r'\P{{IsWhite_Space}}') IS NOT TRUE)"
+    return f"({quoted(field.name)} IS NULL)"
 
 
 def ascii_upper(text: Column) -> Column:

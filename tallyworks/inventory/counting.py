@@ -29,6 +29,13 @@ from tallyworks.operators.quantiles import money_percentiles
 
 REPORTED_PRIORITIES = 15
 
+REASONS = {
+    CRITICAL: "The bin is wrong again despite repeated recounts, and so are others in its location.",
+    HIGH: "The bin keeps going wrong, and that has cost recounts or a large amount of money.",
+    WATCH: "The bin is off now, has been off repeatedly or has needed a recount.",
+    ROUTINE: "Book and shelf agree and no count had to be repeated.",
+}
+
 ACTIVITY_COUNTS = ["count_records", "completed_count", "recount_count", "transaction_volume"]
 
 QUEUE_COLUMNS = (
@@ -49,26 +56,16 @@ _TIER_COLUMNS = (
 ).split()
 
 
-def _rules(policy: ControlPolicy) -> tuple[TierRule, ...]:
-    return (
-        TierRule(
-            f"recurring_variance AND location_recurrence_flag AND recount_count >= {policy.critical_recounts}"
-            f" AND abs(quantity_variance) >= {policy.critical_variance}",
-            CRITICAL,
-            "The bin is wrong again despite repeated recounts, and so are others in its location.",
-        ),
-        TierRule(
-            f"recurring_variance AND (recount_count >= {policy.high_recounts} OR adjustment_exposure >= high_exposure)",
-            HIGH,
-            "The bin keeps going wrong, and that has cost recounts or a large amount of money.",
-        ),
-        TierRule(
-            "recurring_variance OR recount_count > 0 OR quantity_variance <> 0",
-            WATCH,
-            "The bin is off now, has been off repeatedly or has needed a recount.",
-        ),
-        TierRule("true", ROUTINE, "Book and shelf agree and no count had to be repeated."),
-    )
+def _rules(policy: ControlPolicy) -> list[TierRule]:
+    conditions = {
+        CRITICAL: f"recurring_variance AND location_recurrence_flag AND recount_count >= {policy.critical_recounts}"
+        f" AND abs(quantity_variance) >= {policy.critical_variance}",
+        HIGH: f"recurring_variance AND (recount_count >= {policy.high_recounts}"
+        " OR adjustment_exposure >= high_exposure)",
+        WATCH: "recurring_variance OR recount_count > 0 OR quantity_variance <> 0",
+        ROUTINE: "true",
+    }
+    return [TierRule(condition, tier, REASONS[tier]) for tier, condition in conditions.items()]
 
 
 def count_outcomes(counts: DataFrame) -> DataFrame:

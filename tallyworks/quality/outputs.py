@@ -11,6 +11,31 @@ from tallyworks.sources.store import Tables
 # Supply is decided per sku, so a column named after it doesn't belong in a queue of single bins.
 SUPPLY_WORDS = ("stockout", "replenishment")
 
+# The rules for the queues, in terms of the findings that queue_checks gathers.
+CHECKS = [
+    table_satisfies("replenishment_tier_reconciliation", "sku_tiered = sku_rows", "Every sku must have a tier."),
+    table_satisfies(
+        "replenishment_output_sku_grain",
+        "sku_rows = queued_skus AND sku_rows = products",
+        "The replenishment queue must hold each product exactly once.",
+    ),
+    table_satisfies("replenishment_routine_majority", "2 * sku_routine > sku_rows", "Most skus should be Routine."),
+    table_satisfies("count_tier_reconciliation", "pair_tiered = pair_rows", "Every bin must have a tier."),
+    table_satisfies(
+        "count_output_all_sku_locations",
+        "pair_rows = recorded_pairs",
+        "The count queue must have a row for each sku and location in the snapshots.",
+    ),
+    table_satisfies("count_routine_majority", "2 * pair_routine > pair_rows", "Most bins should be Routine."),
+    table_satisfies(
+        "count_queue_has_no_enterprise_stockout",
+        "NOT mentions_supply",
+        "The count queue must not carry supply decisions.",
+    ),
+    table_satisfies("stockout_report_sku_grain", "repeated_stockouts = 0", "No sku may be reported short twice."),
+    Check("stockout_report_tier_filter", "not_urgent", "Only Critical and High skus may be reported short."),
+]
+
 
 def expected_queue_sizes(tables: Tables) -> DataFrame:
     """One row with the ``products`` and ``recorded_pairs`` of the sources, which complete queues would have as rows."""
@@ -42,27 +67,4 @@ def queue_checks(tables: Tables, sku_queue: DataFrame, count_queue: DataFrame, s
         ),
     )
     mentions_supply = any(word in name.lower() for name in count_queue.columns for word in SUPPLY_WORDS)
-    checks = [
-        table_satisfies("replenishment_tier_reconciliation", "sku_tiered = sku_rows", "Every sku must have a tier."),
-        table_satisfies(
-            "replenishment_output_sku_grain",
-            "sku_rows = queued_skus AND sku_rows = products",
-            "The replenishment queue must hold each product exactly once.",
-        ),
-        table_satisfies("replenishment_routine_majority", "2 * sku_routine > sku_rows", "Most skus should be Routine."),
-        table_satisfies("count_tier_reconciliation", "pair_tiered = pair_rows", "Every bin must have a tier."),
-        table_satisfies(
-            "count_output_all_sku_locations",
-            "pair_rows = recorded_pairs",
-            "The count queue must have a row for each sku and location in the snapshots.",
-        ),
-        table_satisfies("count_routine_majority", "2 * pair_routine > pair_rows", "Most bins should be Routine."),
-        table_satisfies(
-            "count_queue_has_no_enterprise_stockout",
-            f"NOT {mentions_supply}",
-            "The count queue must not carry supply decisions.",
-        ),
-        table_satisfies("stockout_report_sku_grain", "repeated_stockouts = 0", "No sku may be reported short twice."),
-        Check("stockout_report_tier_filter", "not_urgent", "Only Critical and High skus may be reported short."),
-    ]
-    return run_checks(findings, checks)
+    return run_checks(findings.withColumn("mentions_supply", F.lit(mentions_supply)), CHECKS)

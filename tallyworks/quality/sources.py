@@ -1,5 +1,6 @@
 """Checks on the raw inventory sources. They see every row, also those that the queues leave out."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,19 +23,21 @@ class Expectations:
     min_counts: int = 450
 
 
-def required_and_unique(rows: DataFrame, key: tuple[str, ...], check_name: str) -> DataFrame:
-    """One check that counts blank cells, plus rows beyond the first for each key."""
-    blanks = sum((is_blank(field).cast("int") for field in rows.schema), F.lit(0))
-    per_key = rows.groupBy(*key).agg(F.sum(blanks).alias("_blanks"), F.expr("count(*) - 1 AS _surplus"))
+def completeness_check(table: str, key: tuple[str, ...]) -> Check:
+    """Blank cells, plus rows beyond the first for each key, counted from ``_flaws_per_key``."""
     details = f"Every column must be filled, and ({', '.join(key)}) must identify a row."
-    return run_checks(per_key, [Check(check_name, "sum(_blanks + _surplus)", details)])
+    return Check(f"{table}.csv required fields and duplicates", "sum(_blanks + _surplus)", details)
 
 
-def completeness_checks(tables: Tables) -> DataFrame:
-    """``required_and_unique`` for each of the five sources."""
+def _flaws_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    blanks = " + ".join(f"CAST({is_blank(field)} AS INT)" for field in rows.schema)
+    return rows.groupBy(*key).agg(F.expr(f"sum({blanks}) AS _blanks"), F.expr("count(*) - 1 AS _surplus"))
+
+
+def completeness_checks(tables: Tables, keys: Mapping[str, tuple[str, ...]] = INVENTORY_KEYS) -> DataFrame:
+    """One check for blank cells and repeated keys on each table that ``keys`` names."""
     return stack(
-        required_and_unique(tables[name], key, f"{name}.csv required fields and duplicates")
-        for name, key in INVENTORY_KEYS.items()
+        run_checks(_flaws_per_key(tables[name], key), [completeness_check(name, key)]) for name, key in keys.items()
     )
 
 
@@ -53,28 +56,9 @@ def _sku_findings(tables: Tables) -> DataFrame:
     )
 
 
-def rule_checks(tables: Tables, expected: Expectations = Expectations()) -> DataFrame:
-    """The checks for unknown skus, impossible values, cost mismatches, coverage and volume."""
-    findings = side_by_side(
-        _sku_findings(tables),
-        tables["inventory_snapshot"].selectExpr(
-            "count_if(system_qty < 0 OR physical_qty < 0) AS negative",
-            "datediff(max(snapshot_date), min(snapshot_date)) + 1 AS days",
-        ),
-        tables["demand_orders"].selectExpr(
-            "count(*) AS orders",
-            "count_if(shipped_qty > ordered_qty) AS excess",
-            "count_if(shipped_qty < ordered_qty) AS partial",
-            "count_if(ship_date < order_date) AS premature",
-            "count_if(ship_date > promised_date) AS delayed",
-        ),
-        tables["stock_transactions"].selectExpr(
-            "count(*) AS movements",
-            " AND ".join(f"bool_or(transaction_type = '{kind}')" for kind in MOVEMENT_TYPES) + " AS has_all_types",
-        ),
-        tables["cycle_counts"].selectExpr("count(*) AS counts"),
-    )
-    checks = [
+def rules(expected: Expectations) -> list[Check]:
+    """The source rules, in terms of the findings that ``rule_checks`` gathers."""
+    return [
         Check("sku_reference_integrity", "orphans", "Every sku in the facts must be in the product master."),
         table_satisfies(
             f"date_range_{expected.period_days}_days",
@@ -97,4 +81,27 @@ def rule_checks(tables: Tables, expected: Expectations = Expectations()) -> Data
             )
         ),
     ]
-    return run_checks(findings, checks)
+
+
+def rule_checks(tables: Tables, expected: Expectations = Expectations()) -> DataFrame:
+    """The checks for unknown skus, impossible values, cost mismatches, coverage and volume."""
+    findings = side_by_side(
+        _sku_findings(tables),
+        tables["inventory_snapshot"].selectExpr(
+            "count_if(system_qty < 0 OR physical_qty < 0) AS negative",
+            "datediff(max(snapshot_date), min(snapshot_date)) + 1 AS days",
+        ),
+        tables["demand_orders"].selectExpr(
+            "count(*) AS orders",
+            "count_if(shipped_qty > ordered_qty) AS excess",
+            "count_if(shipped_qty < ordered_qty) AS partial",
+            "count_if(ship_date < order_date) AS premature",
+            "count_if(ship_date > promised_date) AS delayed",
+        ),
+        tables["stock_transactions"].selectExpr(
+            "count(*) AS movements",
+            " AND ".join(f"bool_or(transaction_type = '{kind}')" for kind in MOVEMENT_TYPES) + " AS has_all_types",
+        ),
+        tables["cycle_counts"].selectExpr("count(*) AS counts"),
+    )
+    return run_checks(findings, rules(expected))
