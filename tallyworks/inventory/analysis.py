@@ -17,12 +17,14 @@ from tallyworks.sources.store import Tables
 class InventoryAnalysis:
     """Builds each report when it is first asked for, opening only the sources that it needs.
 
-    The tables per pair and per sku feed maxima, percentiles and several reports, so they are stored once.
+    The tables per pair and per sku feed maxima, percentiles and several reports, so they are stored once. Set
+    ``skus_only`` if no report per pair or location will be asked for; the pairs then go straight into the sku totals.
     """
 
     tables: Tables
     supply_policy: ReplenishmentPolicy = ReplenishmentPolicy()
     control_policy: ControlPolicy = ControlPolicy()
+    skus_only: bool = False
 
     @property
     def products(self) -> DataFrame:
@@ -54,7 +56,8 @@ class InventoryAnalysis:
 
     @computed_once
     def sku_positions(self) -> DataFrame:
-        return positions.sku_positions(self.pairs, self.products)
+        pairs = positions.pair_history(self.snapshots) if self.skus_only else self.pairs
+        return positions.sku_positions(pairs, self.products)
 
     @computed_once
     def supply(self) -> DataFrame:

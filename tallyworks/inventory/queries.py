@@ -14,13 +14,12 @@ def _analysis(spark: SparkSession, data_dir: str) -> InventoryAnalysis:
     return InventoryAnalysis(open_tables(spark, data_dir))
 
 
-def _sku_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    return positions.sku_positions(positions.pair_history(tables["inventory_snapshot"]), tables["product_master"])
+def _sku_analysis(spark: SparkSession, data_dir: str) -> InventoryAnalysis:
+    return InventoryAnalysis(open_tables(spark, data_dir), skus_only=True)
 
 
 def _materiality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_sku_positions(spark, data_dir).selectExpr(*replenishment.MATERIALITY_MEASURES))
+    return materialize(_sku_analysis(spark, data_dir).sku_positions.selectExpr(*replenishment.MATERIALITY_MEASURES))
 
 
 def pair_variance_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,27 +29,27 @@ def pair_variance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sku's current stock and value over all locations, with its cumulative adjustment exposure."""
-    return decimals_to_doubles(_sku_positions(spark, data_dir).selectExpr(*positions.POSITION_COLUMNS))
+    return decimals_to_doubles(_sku_analysis(spark, data_dir).sku_positions.selectExpr(*positions.POSITION_COLUMNS))
 
 
 def sku_supply_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sku's daily demand and days of supply, and the flags that decide its replenishment tier."""
-    return replenishment.trigger_report(_analysis(spark, data_dir).sku_tiers)
+    return replenishment.trigger_report(_sku_analysis(spark, data_dir).sku_tiers)
 
 
 def replenishment_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sku with a replenishment tier, a priority score and a rank: the buyers' work list."""
-    return decimals_to_doubles(_analysis(spark, data_dir).replenishment_queue)
+    return decimals_to_doubles(_sku_analysis(spark, data_dir).replenishment_queue)
 
 
 def stockout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Critical and High skus of the replenishment queue, with what to do about them."""
-    return decimals_to_doubles(_analysis(spark, data_dir).stockout_report)
+    return decimals_to_doubles(_sku_analysis(spark, data_dir).stockout_report)
 
 
 def replenishment_tier_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replenishment tiers of ordered skus only, at snapshot cost, so that idle stock is never called critical."""
-    return decimals_to_doubles(_analysis(spark, data_dir).strict_replenishment_queue)
+    return decimals_to_doubles(_sku_analysis(spark, data_dir).strict_replenishment_queue)
 
 
 def historical_stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,7 @@ def slow_moving_stock(
     spark: SparkSession, data_dir: str, slow_after_days: int = 90, overstocked_above_days: int = 365
 ) -> DataFrame:
     """Obsolete, slow and overstocked skus, with the value that they tie up."""
-    analysis = _analysis(spark, data_dir)
+    analysis = _sku_analysis(spark, data_dir)
     idle = insights.slow_movers(analysis.supply, analysis.movements, slow_after_days, overstocked_above_days)
     return decimals_to_doubles(idle)
 

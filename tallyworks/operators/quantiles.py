@@ -11,7 +11,6 @@ from tallyworks.operators.ordering import with_running_sums
 
 SKETCH_ACCURACY = 10_000
 BRACKET_MARGIN = 0.001
-MAX_BRACKET_VALUES = 1_000_000
 
 
 def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -38,11 +37,13 @@ def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], b
     )
 
 
-def money_percentiles(rows: DataFrame, amounts: Sequence[str], probability: float) -> dict[str, Decimal]:
+def money_percentiles(
+    rows: DataFrame, amounts: Sequence[str], probability: float, max_in_one_task: int = 1_000_000
+) -> dict[str, Decimal]:
     """One exact percentile of each money column over a whole table, 0 without values. ``rows`` is read twice.
 
     A sketch first brackets the answer. Clamping the values into that bracket leaves the percentile unchanged, and
-    usually leaves so few distinct values that no sort is needed. Beyond ``MAX_BRACKET_VALUES`` it sorts in parallel.
+    usually leaves so few distinct values that no sort is needed. Beyond ``max_in_one_task`` it sorts in parallel.
     """
     cents = {name: (column(name) * 100).cast("double") for name in amounts}
     edges = [max(probability - BRACKET_MARGIN, 0.0), min(probability + BRACKET_MARGIN, 1.0)]
@@ -55,7 +56,7 @@ def money_percentiles(rows: DataFrame, amounts: Sequence[str], probability: floa
         encloses_both_neighbours = size * (BRACKET_MARGIN - 1 / SKETCH_ACCURACY) >= 2
         if encloses_both_neighbours:
             value = F.when(value < bracket[0], bracket[0]).when(value > bracket[1], bracket[1]).otherwise(value)
-        if 2 * size * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY) <= MAX_BRACKET_VALUES:
+        if 2 * size * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY) <= max_in_one_task:
             exact.append(F.percentile(value, probability))
         else:
             exact.append(quantiles(rows.select(value.alias("cents")), "cents", {"p": probability}).select("p").scalar())

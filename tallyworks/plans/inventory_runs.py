@@ -25,9 +25,9 @@ from tallyworks.sources.tables import open_tables, require_sources
 log = logging.getLogger(__name__)
 
 
-def _checked_sources(spark: SparkSession, source_dir: str) -> Tables:
+def _checked_sources(spark: SparkSession, source_dir: str, *, allow_empty: bool = False) -> Tables:
     tables = open_tables(spark, source_dir)
-    require_sources(spark, tables, INVENTORY_SCHEMAS)
+    require_sources(spark, tables, INVENTORY_SCHEMAS, allow_empty=allow_empty)
     if log.isEnabledFor(logging.INFO):
         for name in INVENTORY_SCHEMAS:
             log.info("%s has %d rows", name, tables[name].count())
@@ -95,7 +95,7 @@ def run_strict_analysis(
     control_policy: ControlPolicy = ControlPolicy(),
 ) -> DataFrame:
     """Store the strict edition's queues and listings; return the stored queues' tier counts and grain checks."""
-    analysis = InventoryAnalysis(_checked_sources(spark, source_dir), supply_policy, control_policy)
+    analysis = InventoryAnalysis(_checked_sources(spark, source_dir, allow_empty=True), supply_policy, control_policy)
     skus, bins = analysis.build("strict_replenishment_queue", "strict_count_queue")
     bins = materialize(bins)
     store = TableStore(spark, output_dir)

@@ -20,6 +20,10 @@ class SourceError(ValueError):
     """A source is missing, has no rows or doesn't have the declared columns."""
 
 
+class MissingTable(SourceError, KeyError):
+    """A folder has no table of the requested name."""
+
+
 class TableFolder(Mapping[str, DataFrame]):
     """The ``<name>.parquet`` and ``<name>.csv`` files or folders in a folder, each opened when first asked for."""
 
@@ -43,7 +47,7 @@ class TableFolder(Mapping[str, DataFrame]):
         if self._folder.has(f"{name}.parquet"):
             return self._spark.read.parquet(self._folder / f"{name}.parquet")
         if not self._folder.has(f"{name}.csv"):
-            raise KeyError(f"There is no table {name} in {self._folder.path}")
+            raise MissingTable(f"There is no table {name} in {self._folder.path}")
         path = self._folder / f"{name}.csv"
         if name in SCHEMAS:
             return read_csv(self._spark, path, SCHEMAS[name])

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.tables import open_tables
+
 ROWS_PER_BATCH = 10_000
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file below a folder as an upload. Spark passes over names that start with a dot or an underscore."""
+def open_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The table ``uploaded_files`` of a folder or, if it has none, every file below that folder.
+
+    Of loose files, Spark passes over empty ones and those whose names start with a dot or an underscore.
+    """
+    tables = open_tables(spark, path)
+    if "uploaded_files" in tables:
+        return tables["uploaded_files"]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.selectExpr(
         "xxhash64(path) AS file_id",

@@ -17,15 +17,12 @@ from tallyworks.sources.tables import open_tables
 from tallyworks.uploads import key_evidence, relationships, sql_console, workbooks
 from tallyworks.uploads.csv_tables import UploadedTables, load_csv_uploads
 from tallyworks.uploads.dialects import DelimitedFiles
+from tallyworks.uploads.files import open_uploads
 from tallyworks.uploads.relationships import Relationship
 
 RECEIPTS_TO_SALES = Relationship("cash_receipts", "order_id", "sales_orders", "order_id")
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_tables(spark, data_dir)["uploaded_files"]
-
-
 def _some_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     tables = open_tables(spark, data_dir)
     return {name: tables[name] for name in names}
@@ -33,44 +30,44 @@ def _some_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> di
 
 def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded CSV files into stored, typed tables, and tell how much went into each."""
-    return load_csv_uploads(_uploads(spark, data_dir), output_dir or scratch_path(spark, "uploads")).summary()
+    return load_csv_uploads(open_uploads(spark, data_dir), output_dir or scratch_path(spark, "uploads")).summary()
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of the uploaded tables, judged by all its values."""
-    return UploadedTables(_uploads(spark, data_dir)).column_types()
+    return UploadedTables(open_uploads(spark, data_dir)).column_types()
 
 
 def csv_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded CSV files and records that a load leaves out, and why, so that they can be handed in again."""
-    return UploadedTables(_uploads(spark, data_dir)).problems().drop("fields")
+    return UploadedTables(open_uploads(spark, data_dir)).problems().drop("fields")
 
 
 def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, delimiter, quoting, header row and date format of every uploaded file."""
-    return DelimitedFiles(_uploads(spark, data_dir)).layouts()
+    return DelimitedFiles(open_uploads(spark, data_dir)).layouts()
 
 
 def delimited_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of all uploaded text files, each file read under its detected layout."""
-    return DelimitedFiles(_uploads(spark, data_dir)).cells()
+    return DelimitedFiles(open_uploads(spark, data_dir)).cells()
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of all uploaded workbooks as one long table."""
-    return workbooks.data_cells(_uploads(spark, data_dir))
+    return workbooks.data_cells(open_uploads(spark, data_dir))
 
 
 def workbook_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every sheet of every uploaded workbook as cleaned CSV text, and tell the size of each."""
-    return workbooks.ingest_workbooks(_uploads(spark, data_dir), output_dir or scratch_path(spark, "sheets"))["sheets"]
+    return workbooks.ingest_workbooks(open_uploads(spark, data_dir), output_dir or scratch_path(spark, "sheets"))["sheets"]
 
 
 def upload_relationship_views(
     spark: SparkSession, data_dir: str, approve: Callable[[Relationship], bool] = lambda proposal: True
 ) -> DataFrame:
     """Create a view for each approved join between the uploaded tables, and tell how many rows each view has."""
-    uploaded = UploadedTables(_uploads(spark, data_dir))
+    uploaded = UploadedTables(open_uploads(spark, data_dir))
     views = relationships.create_upload_views(uploaded, approve)
     stored = {proposal: relationships.as_stored(uploaded, proposal) for proposal in views}
     evidence = key_evidence.measure(spark, uploaded.texts, list(stored.values()))
@@ -125,7 +122,7 @@ def adhoc_sql(
 
     Without statements it asks the usual first question about new uploads: which rows of each table are repeated?
     """
-    uploaded = UploadedTables(_uploads(spark, data_dir))
+    uploaded = UploadedTables(open_uploads(spark, data_dir))
     for table in uploaded.schemas:
         uploaded.typed(table).createOrReplaceTempView(quoted(table))
     relationships.create_upload_views(uploaded, approve)

@@ -10,12 +10,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyworks.sources.schemas import SCHEMAS
 
+UPLOAD_SCHEMA = "file_id bigint, folder string, file_name string, content binary"
+
+# What a Spark action raises when its tasks fail.
+JOB_FAILURE = (Py4JJavaError, PySparkException)
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -42,6 +49,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
     return spark.createDataFrame(_arrow_table(parsed, rows), parsed)
 
 
+def uploads_of(spark: SparkSession, *files: tuple[str, str, bytes]) -> DataFrame:
+    """Files given as (folder, name, content), with ids from 0."""
+    return frame(spark, UPLOAD_SCHEMA, [(file_id, *file) for file_id, file in enumerate(files)])
+
+
 def write_parquet(path: Path, schema: str, rows: Iterable[Mapping | Sequence]) -> None:
     """Like ``frame``, but as a file."""
     path.parent.mkdir(parents=True, exist_ok=True)
