@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import parse_code, parse_number, percent
 from tallyworks.functions.text import code_label
+from tallyworks.operators.cleaning import with_numbers
 from tallyworks.operators.selection import Choice, is_chosen
 
 MEASURES = ("age", "trestbps", "chol", "thalach", "oldpeak")
@@ -33,10 +34,11 @@ def selection(records: DataFrame, sexes: Choice = None, chest_pains: Choice = No
 
 def decoded(records: DataFrame) -> DataFrame:
     """The records with their measures as numbers and each code replaced by its ``<column>_label``."""
-    return records.select(
+    parsed = with_numbers(records, *MEASURES).withColumns({name: parse_code(F.col(name)) for name in CODE_LABELS})
+    return parsed.select(
         *(name for name in records.columns if name not in MEASURES and name not in CODE_LABELS),
-        *(parse_number(F.col(name)).alias(name) for name in MEASURES),
-        *(code_label(parse_code(F.col(name)), labels).alias(f"{name}_label") for name, labels in CODE_LABELS.items()),
+        *MEASURES,
+        *(code_label(F.col(name), labels).alias(f"{name}_label") for name, labels in CODE_LABELS.items()),
     )
 
 

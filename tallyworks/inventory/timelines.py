@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.packing import first_of, pack, second_of
 from tallyworks.inventory.positions import PAIR
+from tallyworks.operators.day_sets import day_sets
 
 
 def roll_forward(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
@@ -57,11 +58,17 @@ def roll_forward(snapshots: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def stockout_episodes(snapshots: DataFrame) -> DataFrame:
-    """Each spell in which a bin stood empty. The empty days of one spell are those that share a recovery date."""
+    """Each spell in which a bin stood empty; a day is empty if none of its snapshots shows stock.
+
+    Only bins that were ever bare are laid out day by day. The empty days of one spell share a recovery date.
+    """
+    placed = snapshots.where("sku IS NOT NULL AND location IS NOT NULL")
     days = (
-        snapshots.where("sku IS NOT NULL AND location IS NOT NULL AND physical_qty IS NOT NULL")
-        .groupBy(*PAIR, "snapshot_date")
-        .agg(F.expr("max(physical_qty) <= 0 AS is_empty"))
+        day_sets(placed, PAIR, "snapshot_date", bare="physical_qty <= 0", stocked="physical_qty > 0")
+        .where("size(bare) > 0")
+        .selectExpr(*PAIR, "size(stocked) AS stocked_days", "concat(stocked, array_except(bare, stocked)) AS days")
+        .selectExpr(*PAIR, "stocked_days", "posexplode_outer(days) AS (position, day)")
+        .selectExpr(*PAIR, "date_from_unix_date(day) AS snapshot_date", "position >= stocked_days AS is_empty")
     )
     from_the_end = Window.partitionBy(*PAIR).orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, 0)
     return (

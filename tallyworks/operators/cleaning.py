@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyworks.functions.names import column, quoted
+from tallyworks.functions.names import column
 from tallyworks.functions.numbers import parse_number
 from tallyworks.functions.text import comparable_text
 from tallyworks.sources.literals import literal_rows
@@ -30,11 +30,15 @@ def convert_numeric_columns(rows: DataFrame, share: Fraction = NUMERIC_SHARE) ->
     A column is numeric if at least ``share`` of all rows, rounded down, hold a number; nulls count against it.
     """
     names = [name for name, kind in rows.dtypes if kind == "string"]
-    summaries = (f"struct(count({name}), min({name}), max({name}))" for name in map(quoted, names))
-    row_count, *findings = with_numbers(rows, *names).selectExpr("count(*)", *summaries).first()
+    texts = rows.select(F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("position", "value"))
+    summaries = with_numbers(texts, "value").groupBy("position").agg(
+        F.count("*"), F.count("value"), F.min("value"), F.max("value")
+    )
+    findings = {position: finding for position, *finding in summaries.collect()}
 
     evidence, numeric = [], []
-    for name, (parsed_count, *bounds) in zip(names, findings):
+    for position, name in enumerate(names):
+        row_count, parsed_count, *bounds = findings.get(position, (0, 0, None, None))
         is_numeric = parsed_count >= math.floor(share * row_count)
         evidence.append((name, row_count, parsed_count, is_numeric, *(bounds if is_numeric else (None, None))))
         if is_numeric:

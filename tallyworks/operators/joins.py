@@ -1,5 +1,6 @@
 """Joins and unions that hold up when one key carries much of a table."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
@@ -7,10 +8,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.names import quoted
+from tallyworks.functions.names import column, quoted
+from tallyworks.sources.literals import literal_rows
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
+JOINED_ROWS_PER_TASK = 5_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -19,6 +22,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt(rows: DataFrame) -> str:
+    """SQL for a number that scatters rows, even identical ones, yet unlike a random one repeats if a task is retried."""
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return f"hash(spark_partition_id(), {', '.join(hashable)})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -38,7 +51,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(_shuffle_partitions(rows), MAX_SALTS)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key")
     (hot_hashes,) = hashes.freqItems(["key"], support=1 / min(2 * salts, MAX_HOT_KEYS)).first()
@@ -46,14 +59,54 @@ def lookup(
         return rows.join(table, keys, how)
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    # The partition number separates identical copies. Unlike a random salt, it is the same when a task is retried.
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), {salts})"
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, {salt}, 0)"))
+    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, pmod({_salt(rows)}, {salts}), 0)"))
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, rows_per_task: int = JOINED_ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join of tables with different column names, in which a key may be frequent on either side or on both.
+
+    Counting the keys first shows which would give one task too many joined rows. The matches of such a key are cut
+    into a grid: each left row falls into one of its rows, each right row into one of its columns.
+    """
+    spark = left.sparkSession
+    sides = [
+        side.selectExpr(f"{quoted(key)} AS key", f"{side is left} AS is_left")
+        for side, key in ((left, left_key), (right, right_key))
+    ]
+    counts = stack(sides).where("key IS NOT NULL").groupBy("key").agg(
+        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
+    )
+    joined_rows = F.expr("CAST(lefts AS DOUBLE) * rights")
+    hottest = counts.where(joined_rows > rows_per_task).orderBy(joined_rows.desc()).limit(MAX_HOT_KEYS)
+    grids = []
+    for key_hash, lefts, rights in hottest.selectExpr("xxhash64(key)", "lefts", "rights").collect():
+        cells = min(math.ceil(lefts * rights / rows_per_task), MAX_SALTS)
+        height = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
+        grids.append((key_hash, height, math.ceil(cells / height)))
+    matches = column(left_key) == column(right_key)
+    if not grids:
+        return left.join(right, matches)
+
+    sizes = literal_rows(spark, {grid[0]: grid for grid in grids}.values(), "_hash bigint, _height int, _width int")
+    key_type = counts.schema["key"].dataType
+
+    def placed(side: DataFrame, key: str, cell: str, name: str) -> DataFrame:
+        hashed = side.where(column(key).isNotNull()).withColumn("_hash", F.xxhash64(column(key).cast(key_type)))
+        sized = hashed.join(F.broadcast(sizes), "_hash", "left").fillna(1, ["_height", "_width"])
+        spread = sized.withColumn("_salt", F.expr(_salt(side))).select(*map(column, side.columns), F.expr(cell).alias(name))
+        # A fixed number of partitions, because adaptive execution would merge them by the size of their small input.
+        return spread.repartition(_shuffle_partitions(side), column(key), name)
+
+    row_cells = "explode(transform(sequence(0, _width - 1), place -> pmod(_salt, _height) * _width + place))"
+    column_cells = "explode(transform(sequence(0, _height - 1), place -> place * _width + pmod(_salt, _width)))"
+    in_rows, in_columns = placed(left, left_key, row_cells, "_left"), placed(right, right_key, column_cells, "_right")
+    return in_rows.join(in_columns, matches & F.expr("_left = _right")).drop("_left", "_right")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

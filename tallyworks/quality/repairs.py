@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_upper
 from tallyworks.inventory.positions import PAIR, known_skus
+from tallyworks.operators.day_sets import day_sets
 from tallyworks.operators.joins import stack
 from tallyworks.sources.schemas import INVENTORY_FACT_DATES, INVENTORY_KEYS
 from tallyworks.sources.store import Tables
@@ -57,16 +58,23 @@ def duplicate_keys(tables: Tables) -> DataFrame:
 
 def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
     """The steps in a bin's series of snapshot dates that are longer than its most frequent step."""
-    pair = Window.partitionBy(*PAIR)
+    placed = snapshots.where("sku IS NOT NULL AND location IS NOT NULL")
+    steps = "transform(slice(days, 2, size(days)), (day, position) -> day - days[position])"
+    rarity = "size(array_remove(steps, step))"
+    usual = f"array_min(transform(array_distinct(steps), step -> struct({rarity} AS rarity, step AS step))).step"
     return (
-        snapshots.where("sku IS NOT NULL AND location IS NOT NULL")
-        .selectExpr(*PAIR, "snapshot_date AS next_date")
-        .distinct()
-        .withColumn("previous_date", F.lag("next_date").over(pair.orderBy("next_date")))
-        .withColumn("step_days", F.datediff("next_date", "previous_date"))
-        .withColumn("usual_step_days", F.mode("step_days", deterministic=True).over(pair))
+        day_sets(placed, PAIR, "snapshot_date", days="true")
+        .withColumn("steps", F.expr(steps))
+        .withColumn("usual_step_days", F.expr(usual))
+        .selectExpr(*PAIR, "days", "usual_step_days", "posexplode_outer(steps) AS (position, step_days)")
         .where("step_days > usual_step_days")
-        .selectExpr(*PAIR, "previous_date", "next_date", "step_days", "usual_step_days")
+        .selectExpr(
+            *PAIR,
+            "date_from_unix_date(days[position]) AS previous_date",
+            "date_from_unix_date(days[position + 1]) AS next_date",
+            "step_days",
+            "usual_step_days",
+        )
     )
 
 

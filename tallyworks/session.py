@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A full inventory run generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a method beyond this size, so wide projections run faster as several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

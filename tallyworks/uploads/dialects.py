@@ -3,13 +3,10 @@
 Delimiter and quoting are settled while a file is split. Its header row and date format follow from all its cells.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
-from tallyworks.session import computed_once
 from tallyworks.sources.scratch import materialize
 from tallyworks.uploads.delimited import split_unknown
 from tallyworks.uploads.files import decode_files
@@ -35,93 +32,94 @@ def _as_date(text: Column, date_format: str) -> Column:
     return F.when(text.rlike(rf"\A{DATE_FORMATS[date_format]}\z"), F.try_to_date(text, date_format))
 
 
-@dataclass
-class DelimitedFiles:
-    """Any uploaded files, whatever their names, tried as delimited text."""
-
-    uploads: DataFrame
-
-    @computed_once
-    def _cells(self) -> DataFrame:
-        records = decode_files(
-            self.uploads.select("file_id", "folder", "file_name", "content").hint("rebalance"),
-            split_unknown,
-            "encoding string, delimiter string, quote string, escape string, column_count int,"
-            " record_no bigint, fields array<string>",
+def _split_into_cells(uploads: DataFrame) -> DataFrame:
+    records = decode_files(
+        uploads.select("file_id", "folder", "file_name", "content").hint("rebalance"),
+        split_unknown,
+        "encoding string, delimiter string, quote string, escape string, column_count int,"
+        " record_no bigint, fields array<string>",
+    )
+    return records.selectExpr(
+        "* EXCEPT (fields)", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)"
+    )
+
+
+def _layouts(cells: DataFrame) -> DataFrame:
+    """Sum the cells up to columns, and the columns to files.
+
+    Each column votes on the header: for it if a word tops mostly data, against it if data or nothing is on top.
+    A file of nothing but words is taken to have one.
+    """
+    value = F.col("value")
+    date_counts = [f"dates_{index}" for index in range(len(DATE_FORMATS))]
+    columns = (
+        cells.withColumn("is_data", value.rlike(_DATA_LIKE))
+        .groupBy(*_FILE_COLUMNS, "position")
+        .agg(
+            F.expr("count(record_no) AS records"),
+            F.expr("count_if(width <> column_count) AS ragged"),
+            F.expr("bool_or(record_no = 1 AND value <> '' AND NOT is_data) AS word_on_top"),
+            F.expr("bool_or(record_no = 1) AS reaches_top"),
+            F.expr("2 * count_if(record_no > 1 AND is_data) > count_if(record_no > 1 AND value <> '') AS holds_data"),
+            *(
+                F.count(F.when(F.col("is_data"), _as_date(value, date_format))).alias(name)
+                for name, date_format in zip(date_counts, DATE_FORMATS)
+            ),
         )
-        return records.selectExpr(
-            "* EXCEPT (fields)", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)"
-        )
-
-    def layouts(self) -> DataFrame:
-        """One row per file: whether it is delimited text, its dialect, header and date format, and its size.
-
-        Each column votes on the header: for it if a word tops mostly data, against it if data or nothing is on top.
-        A file of nothing but words is taken to have one.
-        """
-        value = F.col("value")
-        date_counts = [f"dates_{index}" for index in range(len(DATE_FORMATS))]
-        columns = (
-            self._cells.withColumn("is_data", value.rlike(_DATA_LIKE))
-            .groupBy(*_FILE_COLUMNS, "position")
-            .agg(
-                F.expr("count(record_no) AS records"),
-                F.expr("count_if(width <> column_count) AS ragged"),
-                F.expr("bool_or(record_no = 1 AND value <> '' AND NOT is_data) AS word_on_top"),
-                F.expr("bool_or(record_no = 1) AS reaches_top"),
-                F.expr("2 * count_if(record_no > 1 AND is_data) > count_if(record_no > 1 AND value <> '') AS holds_data"),
-                *(
-                    F.count(F.when(F.col("is_data"), _as_date(value, date_format))).alias(name)
-                    for name, date_format in zip(date_counts, DATE_FORMATS)
-                ),
-            )
-        )
-        vote = "CASE WHEN word_on_top THEN CAST(holds_data AS INT) WHEN reaches_top THEN -1 END"
-        files = columns.groupBy(*_FILE_COLUMNS).agg(
-            F.expr("max(records) AS records"),
-            F.expr("max(ragged) AS ragged_rows"),
-            F.expr(f"sum({vote}) >= 0 AS has_header"),
-            F.array(*map(F.sum, date_counts)).alias("dates"),
-        )
-        status = """
-            CASE WHEN encoding IS NULL THEN 'binary'
-                 WHEN records = 0 THEN 'empty'
-                 WHEN column_count = 1 THEN 'single_column'
-                 ELSE 'delimited'
-            END AS status"""
-        best_format = F.get(F.lit(list(DATE_FORMATS)), F.expr("array_position(dates, array_max(dates)) - 1"))
-        return files.withColumn("date_format", F.when(F.array_max("dates") > 0, best_format)).selectExpr(
+    )
+    vote = "CASE WHEN word_on_top THEN CAST(holds_data AS INT) WHEN reaches_top THEN -1 END"
+    files = columns.groupBy(*_FILE_COLUMNS).agg(
+        F.expr("max(records) AS records"),
+        F.expr("max(ragged) AS ragged_rows"),
+        F.expr(f"sum({vote}) >= 0 AS has_header"),
+        F.array(*map(F.sum, date_counts)).alias("dates"),
+    )
+    status = """
+        CASE WHEN encoding IS NULL THEN 'binary'
+             WHEN records = 0 THEN 'empty'
+             WHEN column_count = 1 THEN 'single_column'
+             ELSE 'delimited'
+        END AS status"""
+    best_format = F.get(F.lit(list(DATE_FORMATS)), F.expr("array_position(dates, array_max(dates)) - 1"))
+    return files.withColumn("date_format", F.when(F.array_max("dates") > 0, best_format)).selectExpr(
+        "file_id",
+        "folder",
+        "file_name",
+        status,
+        "replace(encoding, '-sig') AS encoding",
+        "IF(column_count > 1, delimiter, NULL) AS delimiter",
+        "quote",
+        "escape",
+        "has_header",
+        "date_format",
+        "column_count",
+        "records - IF(has_header, 1, 0) AS row_count",
+        "ragged_rows",
+    )
+
+
+def detect_layouts(uploads: DataFrame) -> DataFrame:
+    """For every file, whatever its name: whether it is delimited text, its dialect, header, date format and size."""
+    return _layouts(_split_into_cells(uploads))
+
+
+def read_cells(uploads: DataFrame) -> DataFrame:
+    """The filled data cells of all files, each with its column's name and, if it is a date, that date."""
+    split = materialize(_split_into_cells(uploads))
+    layouts = materialize(_layouts(split).select("file_id", "has_header", "date_format"))
+    cells = split.where("value <> ''").select("file_id", "record_no", "position", "value")
+    described = lookup(cells, layouts, "file_id")
+    tops = cells.where("record_no = 1").selectExpr("file_id", "position", "value AS top")
+    dates = [F.when(F.col("date_format") == each, _as_date(F.col("value"), each)) for each in DATE_FORMATS]
+    return (
+        lookup(described, tops, ["file_id", "position"], "left", keys_from=cells)
+        .where("record_no > 1 OR NOT has_header")
+        .select(
             "file_id",
-            "folder",
-            "file_name",
-            status,
-            "replace(encoding, '-sig') AS encoding",
-            "IF(column_count > 1, delimiter, NULL) AS delimiter",
-            "quote",
-            "escape",
-            "has_header",
-            "date_format",
-            "column_count",
-            "records - IF(has_header, 1, 0) AS row_count",
-            "ragged_rows",
-        )
-
-    def cells(self) -> DataFrame:
-        """The filled data cells of all files, each with its column's name and, if it is a date, that date."""
-        layouts = materialize(self.layouts().select("file_id", "has_header", "date_format"))
-        cells = materialize(self._cells.where("value <> ''").select("file_id", "record_no", "position", "value"))
-        described = lookup(cells, layouts, "file_id")
-        tops = cells.where("record_no = 1").selectExpr("file_id", "position", "value AS top")
-        dates = [F.when(F.col("date_format") == each, _as_date(F.col("value"), each)) for each in DATE_FORMATS]
-        return (
-            lookup(described, tops, ["file_id", "position"], "left", keys_from=cells)
-            .where("record_no > 1 OR NOT has_header")
-            .select(
-                "file_id",
-                F.expr("record_no - IF(has_header, 1, 0) AS row_no"),
-                F.expr("position + 1 AS column_no"),
-                F.expr("coalesce(IF(has_header, top, NULL), 'column_' || (position + 1)) AS column_name"),
-                "value",
-                F.coalesce(*dates).alias("date_value"),
-            )
+            F.expr("record_no - IF(has_header, 1, 0) AS row_no"),
+            F.expr("position + 1 AS column_no"),
+            F.expr("coalesce(IF(has_header, top, NULL), 'column_' || (position + 1)) AS column_name"),
+            "value",
+            F.coalesce(*dates).alias("date_value"),
         )
+    )

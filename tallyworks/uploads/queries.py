@@ -14,9 +14,8 @@ from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import open_tables
-from tallyworks.uploads import key_evidence, relationships, sql_console, workbooks
+from tallyworks.uploads import dialects, key_evidence, relationships, sql_console, workbooks
 from tallyworks.uploads.csv_tables import UploadedTables, load_csv_uploads
-from tallyworks.uploads.dialects import DelimitedFiles
 from tallyworks.uploads.files import open_uploads
 from tallyworks.uploads.relationships import Relationship
 
@@ -45,12 +44,12 @@ def csv_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, delimiter, quoting, header row and date format of every uploaded file."""
-    return DelimitedFiles(open_uploads(spark, data_dir)).layouts()
+    return dialects.detect_layouts(open_uploads(spark, data_dir))
 
 
 def delimited_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of all uploaded text files, each file read under its detected layout."""
-    return DelimitedFiles(open_uploads(spark, data_dir)).cells()
+    return dialects.read_cells(open_uploads(spark, data_dir))
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

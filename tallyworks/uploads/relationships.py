@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyworks.functions.names import column, distinct_names, quoted
+from tallyworks.operators.joins import join_many_to_many
 from tallyworks.sources.store import Tables
 from tallyworks.uploads.csv_tables import UploadedTables, cast_in_order
 
@@ -59,23 +60,19 @@ def view_names(relationships: list[Relationship], taken: Iterable[str] = ()) ->
     return dict(zip(relationships, distinct_names(reserved + names)[len(reserved) :]))
 
 
-def join_tables(tables: Tables, relationship: Relationship) -> DataFrame:
-    """The inner join with all columns of both sides. A clashing target column gets its table's name as a suffix.
-
-    Both sides go into the join as plain scans, the form in which adaptive execution splits a skewed key.
-    """
+def _sides(tables: Tables, relationship: Relationship) -> tuple[DataFrame, DataFrame, str, str]:
+    """Both tables and their join columns. A clashing target column gets its table's name as a suffix."""
     source, target = tables[relationship.source_table], tables[relationship.target_table]
     clashes = {name.lower() for name in source.columns}
     suffixed = [f"{name}_{relationship.target_table}" if name.lower() in clashes else name for name in target.columns]
     renamed = dict(zip(target.columns, distinct_names(source.columns + suffixed)[len(source.columns) :]))
-    matches = column(relationship.source_column) == column(renamed[relationship.target_column])
-    return source.join(target.toDF(*renamed.values()), matches)
+    return source, target.toDF(*renamed.values()), relationship.source_column, renamed[relationship.target_column]
 
 
 def create_view(tables: Tables, relationship: Relationship) -> str:
-    """Create or replace the joined view of one relationship, and return its name."""
+    """Create or replace the view that joins two tables with all columns of both, and return its name."""
     name = view_names([relationship])[relationship]
-    join_tables(tables, relationship).createOrReplaceTempView(quoted(name))
+    join_many_to_many(*_sides(tables, relationship)).createOrReplaceTempView(quoted(name))
     return name
 
 
@@ -93,11 +90,14 @@ def create_upload_views(
     """Create or replace a view for each approved proposal, and return the views' names.
 
     Fields are matched as they were written in the files, so ``007`` doesn't meet ``7``, and are typed afterwards.
+    Most of these views are never queried, so none is planned ahead: each joins two plain scans, the form in which
+    adaptive execution splits a skewed key by itself.
     """
     names = view_names(propose(uploaded.schemas), taken=uploaded.schemas)
     approved = {proposal: name for proposal, name in names.items() if approve(proposal)}
     for proposal, name in approved.items():
         types = [*uploaded.schemas[proposal.source_table].values(), *uploaded.schemas[proposal.target_table].values()]
-        joined = join_tables(uploaded.texts, as_stored(uploaded, proposal))
+        source, target, source_key, target_key = _sides(uploaded.texts, as_stored(uploaded, proposal))
+        joined = source.join(target, column(source_key) == column(target_key))
         cast_in_order(joined, types).createOrReplaceTempView(quoted(name))
     return approved

@@ -12,9 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.sources.store import TableStore
-from tallyworks.uploads import duckdb_sql, key_evidence, queries, relationships, sql_console
+from tallyworks.uploads import dialects, duckdb_sql, key_evidence, queries, relationships, sql_console
 from tallyworks.uploads.csv_tables import PROBLEMS_FOLDER, UploadedTables, load_csv_uploads, table_name
-from tallyworks.uploads.dialects import DelimitedFiles
 from tallyworks.uploads.relationships import Relationship
 from tests.support import UPLOAD_SCHEMA, assert_same_rows, by_key, frame, sql_rows, tuples, uploads_of, write_parquet
 
@@ -193,12 +192,12 @@ def test_layouts_are_detected_and_files_read_under_them(spark):
         rows = [[f"{cell:{date_pattern}}" if isinstance(cell, date) else cell for cell in row] for row in table]
         csv.writer(text, delimiter=delimiter, quotechar=quote).writerows(rows if has_header else rows[1:])
         files.append(("f", "export.dat", text.getvalue().encode(encoding)))
-    detected = DelimitedFiles(uploads_of(spark, *files))
+    uploads = uploads_of(spark, *files)
 
-    found = tuples(detected.layouts().orderBy("file_id"), "encoding", "delimiter", "quote", "has_header", "date_format")
+    found = tuples(dialects.detect_layouts(uploads).orderBy("file_id"), "encoding", "delimiter", "quote", "has_header", "date_format")
     assert found == [layout[:5] for layout in layouts]
     assert_same_rows(
-        [(*place, parsed or value) for *place, value, parsed in tuples(detected.cells())],
+        [(*place, parsed or value) for *place, value, parsed in tuples(dialects.read_cells(uploads))],
         [
             (file_id, row_no, column_no, table[0][column_no - 1] if layout[3] else f"column_{column_no}", cell)
             for file_id, layout in enumerate(layouts)
@@ -216,7 +215,7 @@ def test_odd_files_get_a_status_instead_of_failing(spark):
         b'a,b\n"x\\"y,z",2\n': ("delimited", 2, 1, 0),
         b'a;b\n"open;2\n3;4\n5\n': ("delimited", 2, 3, 1),
     }
-    layouts = DelimitedFiles(uploads_of(spark, *(("f", "x", content) for content in expected))).layouts()
+    layouts = dialects.detect_layouts(uploads_of(spark, *(("f", "x", content) for content in expected)))
     assert tuples(layouts.orderBy("file_id"), "status", "column_count", "row_count", "ragged_rows") == [*expected.values()]
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import cleaning, ordering, quantiles
 from tallyworks.operators.components import connected_groups
-from tallyworks.operators.joins import lookup, side_by_side
+from tallyworks.operators.day_sets import day_sets
+from tallyworks.operators.joins import join_many_to_many, lookup, side_by_side
 from tallyworks.operators.sampling import repeatable_sample
 from tallyworks.operators.selection import select_rows, slice_rows
-from tests.support import assert_same_rows, by_key, frame, plan_of, tuples
+from tests.support import assert_same_rows, by_key, day, frame, plan_of, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -39,6 +40,23 @@ def test_lookup_broadcasts_only_what_is_small(spark):
     assert "Broadcast" not in plan_of(lookup(spark.range(10**9), spark.range(10**9), "id", keys_from=spark.range(9)))
 
 
+def test_keys_that_are_hot_on_both_sides_join_in_many_tasks(spark):
+    left = frame(spark, "a int, i int", [(key, n % 50) for n, key in enumerate([1] * 90 + [2] * 300 + [3, 4, None])])
+    right = frame(spark, "b bigint, j int", [(key, n) for n, key in enumerate([1] * 70 + [2] + [3] * 200 + [4, 5, None])])
+    joined = join_many_to_many(left, right, "a", "b", rows_per_task=100)
+    assert_same_rows(joined, left.join(right, F.expr("a = b")))
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_day_sets_cross_block_edges_and_1970(spark):
+    epoch = -20089
+    numbers = [-65, -64, -1, 0, 63, 64, 5000]
+    rows = frame(spark, "key string, on date, n int", [("k", day(epoch + n), n) for n in numbers * 2] + [("k", None, 1)])
+    sets = day_sets(rows, ["key"], "`on`", every="true", odd="n % 2 <> 0", none="n = NULL")
+    assert tuples(sets) == [("k", numbers, [-65, -1, 63], [])]
+
+
 def test_summaries_combine_into_one_row(spark):
     combined = side_by_side(spark.range(5).selectExpr("count(*) AS n"), spark.range(0).selectExpr("max(id) AS top"))
     assert combined.columns == ["n", "top"] and tuples(combined) == [(5, None)]
