@@ -28,7 +28,8 @@ def with_model_label(cars: DataFrame, short_names: Mapping[str, str]) -> DataFra
 
 def top_makers(cars: DataFrame, count: int = 5) -> DataFrame:
     """The manufacturers with the highest total sales."""
-    return leaderboard(with_numbers(cars, SALES), "manufacturer", count, SALES).toDF("sales_rank", "manufacturer", SALES)
+    leaders = leaderboard(with_numbers(cars, SALES), "manufacturer", count, SALES)
+    return leaders.toDF("sales_rank", "manufacturer", SALES)
 
 
 def top_models(cars: DataFrame, short_names: Mapping[str, str], count: int = 10) -> DataFrame:

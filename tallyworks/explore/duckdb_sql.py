@@ -64,7 +64,13 @@ NUMERIC_COLUMN_INFERENCE = " UNION ALL ".join(
     for table in ("athlete_entries", "car_models", "patient_records")
 )
 
-SLICER_OPTIONS = """
+_NUMBERED_OPTIONS = """
+SELECT *, row_number() OVER (PARTITION BY slicer, parent ORDER BY option_value) AS option_position,
+       count(*) OVER (PARTITION BY slicer, parent) AS option_count
+FROM options WHERE parent IS NOT NULL AND option_value IS NOT NULL
+"""
+
+SLICER_OPTIONS = f"""
 WITH options(slicer, parent, option_value) AS (
     SELECT 'sex', '', sex FROM athlete_entries
     UNION SELECT 'season', '', season FROM athlete_entries
@@ -72,9 +78,7 @@ WITH options(slicer, parent, option_value) AS (
     UNION SELECT 'year_max', '', max(games_year)::VARCHAR FROM athlete_entries
     UNION SELECT 'manufacturer', '', manufacturer FROM car_models
     UNION SELECT 'model', manufacturer, model FROM car_models)
-SELECT *, row_number() OVER (PARTITION BY slicer, parent ORDER BY option_value) AS option_position,
-       count(*) OVER (PARTITION BY slicer, parent) AS option_count
-FROM options WHERE parent IS NOT NULL AND option_value IS NOT NULL
+{_NUMBERED_OPTIONS}
 """
 
 ATHLETE_DASHBOARD = """
@@ -172,6 +176,13 @@ SELECT record_id, {", ".join(f"{number(name)} AS {name}" for name in MEASURES)},
 FROM patient_records
 """
 
+PATIENT_SLICER_OPTIONS = f"""
+WITH options(slicer, parent, option_value) AS (
+    SELECT 'sex', '', {_code("sex")}::VARCHAR FROM patient_records
+    UNION SELECT 'cp', {_code("sex")}::VARCHAR, {_code("cp")}::VARCHAR FROM patient_records)
+{_NUMBERED_OPTIONS}
+"""
+
 PATIENT_DASHBOARD = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS category, coalesce(own::VARCHAR, '<NA>') AS code, category_label, count(own) AS code_count,

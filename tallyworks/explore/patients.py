@@ -32,6 +32,13 @@ def selection(records: DataFrame, sexes: Choice = None, chest_pains: Choice = No
     return records.where(is_chosen(parse_code(F.col("sex")), sexes) & is_chosen(parse_code(F.col("cp")), chest_pains))
 
 
+def written_codes(records: DataFrame, *categories: str) -> DataFrame:
+    """The combinations of some categories' codes that occur, each code written as an integer or left null."""
+    codes = {name: parse_code(F.col(name)) for name in categories}
+    spellings = records.select(*categories).distinct()
+    return spellings.withColumns({name: F.when(code.isNotNull(), code_label(code)) for name, code in codes.items()})
+
+
 def decoded(records: DataFrame) -> DataFrame:
     """The records with their measures as numbers and each code replaced by its ``<column>_label``."""
     parsed = with_numbers(records, *MEASURES).withColumns({name: parse_code(F.col(name)) for name in CODE_LABELS})

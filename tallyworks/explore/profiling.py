@@ -6,12 +6,10 @@ from pyspark.sql.types import NumericType
 
 from tallyworks.explore.charts import MAX_BAR_SERIES, MAX_SERIES
 from tallyworks.functions.names import column
+from tallyworks.functions.sketches import value_sketch
 from tallyworks.functions.text import comparable_text
 from tallyworks.sources.literals import literal_rows
 
-# A sketch with 2**14 slots is typically within one percent.
-SKETCH_LOG_SIZE = 14
-
 
 def profile(rows: DataFrame) -> DataFrame:
     """Each column's role, its exact missing and distinct counts, and whether it can split a chart into series."""
@@ -45,18 +43,13 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def estimated_cardinality(rows: DataFrame) -> DataFrame:
     """Each column's exact null count and estimated distinct values, from one pass that shuffles only sketches."""
-    # The sketch takes few types and skips empty text, so it is fed hashes.
-    hashes = rows.select(
-        *(
-            F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(f"h{index}")
-            for index, name in enumerate(rows.columns)
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(column(name).isNull()).alias("null_count"),
+            F.theta_sketch_estimate(value_sketch(column(name))).alias("distinct_estimate"),
         )
-    )
-    summaries = ", ".join(
-        f"struct(count(*) AS row_count, count(*) - count(h{index}) AS null_count,"
-        f" hll_sketch_estimate(hll_sketch_agg(h{index}, {SKETCH_LOG_SIZE})) AS distinct_estimate)"
-        for index in range(len(rows.columns))
-    )
-    return hashes.selectExpr(f"posexplode(array({summaries})) AS (index, summary)").select(
-        F.lit(rows.columns)[F.col("index")].alias("column_name"), "summary.*"
-    )
+        for name in rows.columns
+    ]
+    return rows.select(F.inline(F.array(*summaries)))

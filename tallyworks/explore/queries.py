@@ -50,7 +50,7 @@ def approx_column_cardinality(
 def numeric_column_inference(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (ENTRIES, CARS, PATIENTS)
 ) -> DataFrame:
-    """Which text columns really hold numbers. Each table is offered with those converted as the view ``<name>_typed``."""
+    """Which text columns really hold numbers. The view ``<table>_typed`` has each table with those converted."""
     sources = open_tables(spark, data_dir)
 
     def convert(name: str) -> DataFrame:
@@ -61,6 +61,12 @@ def numeric_column_inference(
     return stack(concurrently(spark, [partial(convert, name) for name in tables]))
 
 
+def tidy_table(spark: SparkSession, data_dir: str, table: str = CARS) -> DataFrame:
+    """A raw table made ready for charts: without empty rows and columns, and with numbers where the text is numeric."""
+    filled = cleaning.drop_empty_rows(cleaning.drop_empty_columns(open_tables(spark, data_dir)[table]))
+    return cleaning.convert_numeric_columns(filled)[0]
+
+
 def slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the slicers of the participation and car dashboards offer, including each maker's models."""
     tables = open_tables(spark, data_dir)
@@ -136,7 +142,9 @@ def car_dashboard_refresh(
     return cars.top_models(cars.selection(open_tables(spark, data_dir)[CARS], manufacturers, models), short_names)
 
 
-def car_top_makers(spark: SparkSession, data_dir: str, manufacturers: Choice = None, models: Choice = None) -> DataFrame:
+def car_top_makers(
+    spark: SparkSession, data_dir: str, manufacturers: Choice = None, models: Choice = None
+) -> DataFrame:
     """The five best-selling manufacturers of a selection."""
     return cars.top_makers(cars.selection(open_tables(spark, data_dir)[CARS], manufacturers, models))
 
@@ -153,6 +161,13 @@ def car_spec_points(
     return cars.specification_points(selected, short_names)
 
 
+def patient_slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the slicers of the clinical dashboard offer: the sex codes, and the chest pain codes found under each."""
+    codes = patients.written_codes(open_tables(spark, data_dir)[PATIENTS], "sex", "cp")
+    sexes, chest_pains = options.value_options(codes, "sex"), options.value_options(codes, "cp", under="sex")
+    return options.numbered_options(sexes, chest_pains)
+
+
 def patient_dashboard_refresh(
     spark: SparkSession, data_dir: str, sexes: Choice = None, chest_pains: Choice = None
 ) -> DataFrame:

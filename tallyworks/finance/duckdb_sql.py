@@ -132,6 +132,22 @@ SELECT order_id, order_date, value::DOUBLE AS original_order_value, paid::DOUBLE
 FROM owed WHERE value > paid
 """
 
+RECEIVABLES_PAST_DUE = f"""
+WITH {_LINES},
+owed AS (
+    SELECT order_id, order_date, sum(earned) AS value,
+           (DATE '2024-12-31' - order_date - coalesce(payment_terms_days, 0))::INTEGER AS overdue,
+           (SELECT coalesce(sum(cash_received), 0) FROM cash_receipts
+            WHERE cash_receipts.order_id = lines.order_id AND receipt_date <= DATE '2024-12-31') AS paid
+    FROM lines WHERE order_date <= DATE '2024-12-31' GROUP BY order_id, order_date, payment_terms_days)
+SELECT order_id, order_date, value::DOUBLE AS original_order_value, paid::DOUBLE AS total_collected,
+       (value - paid)::DOUBLE AS remaining_balance, DATE '2024-12-31' AS as_of_date, overdue AS days_outstanding,
+       IF(overdue <= 0, 'Current',
+          CASE ceil(overdue / 30) WHEN 1 THEN '1-30' WHEN 2 THEN '31-60' ELSE '61+' END || ' Days Past Due')
+           AS aging_bucket
+FROM owed WHERE value > paid
+"""
+
 _ORDERS = f"""
 {_LINES},
 whole_orders AS (

@@ -84,6 +84,13 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = receivab
     return decimals_to_doubles(receivables.aging(*_sources(spark, data_dir, "sales_orders", "cash_receipts"), as_of))
 
 
+def receivables_past_due(spark: SparkSession, data_dir: str, as_of: date = receivables.DEFAULT_AS_OF) -> DataFrame:
+    """The open orders as they stood on a given day, aged from their due dates: the list to send reminders from."""
+    orders, receipts = _sources(spark, data_dir, "sales_orders", "cash_receipts")
+    aged = receivables.aging(orders, receipts, as_of, from_due_date=True, as_it_stood=True, label_current=True)
+    return decimals_to_doubles(aged)
+
+
 def receivables_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much was open, and how overdue, at the end of every month."""
     return decimals_to_doubles(receivables.month_end_aging(*_sources(spark, data_dir, "sales_orders", "cash_receipts")))

@@ -34,7 +34,8 @@ def receipt_totals(receipts: DataFrame) -> DataFrame:
 def receipts_by_order_month(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     """All cash ever collected for the orders that began in each month."""
     paid = order_totals(sales).join(receipt_totals(receipts), "order_id")
-    return paid.groupBy(month_of("order_date").alias("month")).agg(money_sum("total_collected").alias("total_collected"))
+    by_month = paid.groupBy(month_of("order_date").alias("month"))
+    return by_month.agg(money_sum("total_collected").alias("total_collected"))
 
 
 def reconciliation(sales: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -69,17 +70,17 @@ def aging(
     as_of: date = DEFAULT_AS_OF,
     *,
     from_due_date: bool = False,
-    ignore_later_receipts: bool = False,
+    as_it_stood: bool = False,
     label_current: bool = False,
 ) -> DataFrame:
     """Open balances with their age on ``as_of``, one row per order, date and payment terms.
 
     By default the age runs from the order date, every receipt counts whenever it came, and a balance that isn't yet a
     day old falls into the last bucket. ``from_due_date`` starts the clock after the payment terms,
-    ``ignore_later_receipts`` counts only cash dated by ``as_of``, and ``label_current`` buckets young balances apart.
+    ``as_it_stood`` counts only sales and cash dated by ``as_of``, and ``label_current`` buckets young balances apart.
     """
-    if ignore_later_receipts:
-        receipts = receipts.where(F.col("receipt_date") <= as_of)
+    if as_it_stood:
+        sales, receipts = sales.where(F.col("order_date") <= as_of), receipts.where(F.col("receipt_date") <= as_of)
     start = "date_add(order_date, coalesce(payment_terms_days, 0))" if from_due_date else "order_date"
     bucket = f"""
         CASE WHEN {label_current} AND days_outstanding <= 0 THEN 'Current'
@@ -148,7 +149,8 @@ def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
              ELSE '61+'
         END AS aging_bucket"""
     return (
-        stretches.withColumn("step", F.expr("explode(sequence(0, CAST(months_between(last_month, first_month) AS INT)))"))
+        stretches.withColumn("later_months", F.expr("CAST(months_between(last_month, first_month) AS INT)"))
+        .withColumn("step", F.expr("explode(sequence(0, later_months))"))
         .withColumn("as_of_date", F.expr("last_day(add_months(first_month, step))"))
         .groupBy("as_of_date", F.expr(bucket))
         .agg(F.expr("sum(orders) AS open_orders"), money_sum("balance").alias("open_balance"))

@@ -61,7 +61,8 @@ class InventoryAnalysis:
 
     @computed_once
     def supply(self) -> DataFrame:
-        return materialize(replenishment.sku_supply(self.sku_positions, self.orders, self.snapshots, self.supply_policy))
+        supply = replenishment.sku_supply(self.sku_positions, self.orders, self.snapshots, self.supply_policy)
+        return materialize(supply)
 
     @computed_once
     def thresholds(self) -> dict[str, Decimal]:

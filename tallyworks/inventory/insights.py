@@ -41,11 +41,13 @@ def turnover(snapshots: DataFrame, products: DataFrame, orders: DataFrame) -> Da
         .groupBy("sku")
         .agg(F.expr("sum(IF(ship_date BETWEEN period.first_day AND period.last_day, shipped_qty, 0)) AS shipped_qty"))
     )
+    # Rounding keeps bins that cancel each other out from leaving a speck of value to divide by.
+    has_value = F.expr("round(average_inventory_value, 9) > 0")
     return (
         stock.join(catalogue(products), "sku")
         .join(shipped, "sku", "left")
         .selectExpr("sku", "category", "coalesce(shipped_qty, 0) * unit_cost AS cogs", "average_inventory_value")
-        .withColumn("turnover", ratio("cogs", "greatest(average_inventory_value, 0)"))
+        .withColumn("turnover", F.when(has_value, ratio("cogs", "average_inventory_value")))
     )
 
 
@@ -162,7 +164,7 @@ def supplier_scorecard(orders: DataFrame, products: DataFrame) -> DataFrame:
 def estimated_thresholds(positions: DataFrame, probability: float) -> DataFrame:
     """The materiality thresholds from a fixed-size sketch, each with the exact number of skus that reach it."""
     estimates = positions.selectExpr(
-        *(f"percentile_approx(CAST({name} AS DOUBLE), {probability}, {SKETCH_ACCURACY})" for name in MATERIALITY_MEASURES)
+        *(f"percentile_approx(double({name}), {probability}, {SKETCH_ACCURACY})" for name in MATERIALITY_MEASURES)
     ).first()
     measures = ", ".join(
         f"struct('{name}' AS measure, count(*) AS sku_count, {threshold or 0.0!r}D AS threshold,"
@@ -176,7 +178,7 @@ def estimated_stock_boxes(snapshots: DataFrame, accuracy: int = 1000) -> DataFra
     """Exact range and estimated quartiles of bin stock value per zone and month, within ``1 / accuracy`` in rank."""
     return (
         snapshots.where("zone IS NOT NULL AND physical_qty IS NOT NULL AND unit_cost IS NOT NULL")
-        .selectExpr("zone", "trunc(snapshot_date, 'month') AS month", "CAST(physical_qty * unit_cost AS DOUBLE) AS value")
+        .selectExpr("zone", "trunc(snapshot_date, 'month') AS month", "double(physical_qty * unit_cost) AS value")
         .groupBy("zone", "month")
         .agg(
             F.expr("count(*) AS snapshot_count"),

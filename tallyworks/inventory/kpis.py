@@ -30,9 +30,9 @@ class Metric(NamedTuple):
 
 
 METRICS = (
-    Metric("inventory_accuracy_pct", PERCENT, "Shelf units less absolute variance, as a share of shelf units; all dates."),
+    Metric("inventory_accuracy_pct", PERCENT, "Share of shelf units left after taking off all variance, on all dates."),
     Metric("adjustment_value", CURRENCY, "Absolute variance of every snapshot, at that snapshot's cost."),
-    Metric("historical_stockout_observation_rate_pct", PERCENT, "Snapshots in which one bin alone was short of supply."),
+    Metric("historical_stockout_observation_rate_pct", PERCENT, "Share of snapshots in which one bin alone was short."),
     Metric("replenishment_sku_count", SKUS, "Skus in the replenishment queue."),
     Metric("count_priority_sku_location_count", PAIRS, "Bins in the count queue."),
     *(Metric(f"replenishment_{tier.lower()}_count", SKUS, f"Skus whose supply is rated {tier}.") for tier in TIERS),

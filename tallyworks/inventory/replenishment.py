@@ -194,7 +194,7 @@ def historical_stockout_rate(
     """One row: how often, over all history, a single bin stood at or below its sku's reorder point or lead time."""
     # A union keeps Spark's size estimate honest, where a join would multiply the two sizes and rule out a broadcast.
     policies = (
-        stack([catalogue(products).select("sku", "reorder_point", "lead_time_days"), orders.select("sku", "ordered_qty")])
+        stack([catalogue(products), orders.select("sku", "ordered_qty")])
         .groupBy("sku")
         .agg(
             F.expr("max(reorder_point) AS reorder_point"),

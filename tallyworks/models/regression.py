@@ -11,7 +11,9 @@ MIN_ROWS = 30
 COLLINEARITY_TOLERANCE = 1e-12
 
 
-def fit_planes(rows: DataFrame, group: str, target: str, first: str, second: str, min_rows: int = MIN_ROWS) -> DataFrame:
+def fit_planes(
+    rows: DataFrame, group: str, target: str, first: str, second: str, min_rows: int = MIN_ROWS
+) -> DataFrame:
     """Per group: its complete rows, the intercept, ``<feature>_coef`` for both features, and ``r_squared``.
 
     The fit needs only means and covariances, which Spark merges across partitions, so a group can be any size. It is
@@ -31,7 +33,8 @@ def fit_planes(rows: DataFrame, group: str, target: str, first: str, second: str
     )
     is_unique = f"x_varies AND y_varies AND xx * yy - xy * xy > {COLLINEARITY_TOLERANCE} * xx * yy"
     return (
-        moments.selectExpr("*", f"IF(row_count >= {min_rows:d} AND {is_unique}, xx * yy - xy * xy, NULL) AS determinant")
+        moments.withColumn("is_fitted", F.expr(f"row_count >= {min_rows:d} AND {is_unique}"))
+        .selectExpr("*", "IF(is_fitted, xx * yy - xy * xy, NULL) AS determinant")
         .selectExpr("*", "(xz * yy - yz * xy) / determinant AS x_coef", "(yz * xx - xz * xy) / determinant AS y_coef")
         .selectExpr(
             f"label AS {quoted(group)}",

@@ -16,7 +16,7 @@ def day_sets(rows: DataFrame, keys: Sequence[str], day: str, **conditions: str)
     blocks = (
         rows.where(f"{day} IS NOT NULL")
         .groupBy(*keys, F.expr(f"{number} & -64 AS start"))
-        .agg(*(F.expr(f"bit_or(IF({met}, shiftleft(1L, {number} & 63), 0)) AS {name}") for name, met in conditions.items()))
+        .agg(*(F.expr(f"bit_or(IF({met}, 1L << ({number} & 63), 0)) AS {name}") for name, met in conditions.items()))
     )
     calendars = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", *conditions))).alias("blocks"))
 

@@ -27,7 +27,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _salt(rows: DataFrame) -> str:
-    """SQL for a number that scatters rows, even identical ones, yet unlike a random one repeats if a task is retried."""
+    """SQL for a number that scatters even identical rows, yet unlike a random one repeats when a task is retried."""
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return f"hash(spark_partition_id(), {', '.join(hashable)})"
 
@@ -97,7 +97,8 @@ def join_many_to_many(
     def placed(side: DataFrame, key: str, cell: str, name: str) -> DataFrame:
         hashed = side.where(column(key).isNotNull()).withColumn("_hash", F.xxhash64(column(key).cast(key_type)))
         sized = hashed.join(F.broadcast(sizes), "_hash", "left").fillna(1, ["_height", "_width"])
-        spread = sized.withColumn("_salt", F.expr(_salt(side))).select(*map(column, side.columns), F.expr(cell).alias(name))
+        salted = sized.withColumn("_salt", F.expr(_salt(side)))
+        spread = salted.select(*map(column, side.columns), F.expr(cell).alias(name))
         # A fixed number of partitions, because adaptive execution would merge them by the size of their small input.
         return spread.repartition(_shuffle_partitions(side), column(key), name)
 

@@ -80,7 +80,9 @@ def load_inventory(spark: SparkSession, feed_dir: str, output_dir: str) -> DataF
 def finance_control_totals(tables: Tables) -> DataFrame:
     """One row with the size of each loaded finance table, total revenue and total cash received."""
     totals = side_by_side(
-        tables["sales_orders"].agg(F.expr("count(*) AS sales_order_count"), money_sum("revenue").alias("total_revenue")),
+        tables["sales_orders"].agg(
+            F.expr("count(*) AS sales_order_count"), money_sum("revenue").alias("total_revenue")
+        ),
         tables["cash_receipts"].agg(
             F.expr("count(*) AS receipt_count"), money_sum("cash_received").alias("total_cash_received")
         ),

@@ -38,7 +38,8 @@ class Verdict:
         return not self.failed_checks and not self.damaged_reports
 
     def as_row(self, spark: SparkSession) -> DataFrame:
-        row = (self.checks_total, self.checks_total - len(self.failed_checks), ",".join(self.failed_checks), self.passed)
+        checks_passed = self.checks_total - len(self.failed_checks)
+        row = (self.checks_total, checks_passed, ",".join(self.failed_checks), self.passed)
         return literal_rows(
             spark, [row], "checks_total bigint, checks_passed bigint, failed_checks string, published boolean"
         )

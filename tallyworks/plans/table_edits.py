@@ -25,7 +25,7 @@ def append_text_rows(store: TableStore, table: str, rows: DataFrame, batch: Batc
     reason = F.coalesce(
         F.when(~F.array_size("values").eqNullSafe(len(fields)), f"expected {len(fields)} values"),
         *(
-            F.when(text.isNotNull() & _parsed(text, field).isNull(), f"{field.name} is no {field.dataType.simpleString()}")
+            F.when(text.isNotNull() & _parsed(text, field).isNull(), f"{field.name} can't be cast")
             for text, field in zip(texts, fields)
         ),
     )

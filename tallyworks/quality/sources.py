@@ -43,7 +43,8 @@ def completeness_checks(tables: Tables, keys: Mapping[str, tuple[str, ...]] = IN
 
 def _sku_findings(tables: Tables) -> DataFrame:
     """One row that counts the fact rows with an unknown sku, and the snapshots costed unlike the master."""
-    master = tables["product_master"].groupBy("sku").agg(F.expr("max(unit_cost) AS master_cost"), F.expr("true AS known"))
+    costs = tables["product_master"].groupBy("sku").agg(F.expr("max(unit_cost) AS master_cost"))
+    master = costs.withColumn("known", F.lit(True))
     uses = stack(
         [
             tables["inventory_snapshot"].select("sku", "unit_cost"),

@@ -13,7 +13,7 @@ _SHARED_OPTIONS = {
 }
 
 # Spark always reads a bare empty field as null. It keeps "" as empty text only if nulls have some other marker.
-_UNUSED_NULL_MARKER = "￿\x00null\x00￿"
+_UNUSED_NULL_MARKER = "\uffff\x00null\x00\uffff"
 
 
 def write_csv(rows: DataFrame, path: str, *, line_end: str = "\n") -> None:

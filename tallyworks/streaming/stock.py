@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions.text import flags_to_yes_no, label
 from tallyworks.inventory.policy import RECURRING_EVENTS
 from tallyworks.inventory.positions import PAIR, catalogue, complete_snapshots
-from tallyworks.operators.joins import lookup
-from tallyworks.sources.store import TableStore
+from tallyworks.operators.joins import lookup, stack
+from tallyworks.sources.scratch import materialize
+from tallyworks.sources.store import Batch, TableStore
 from tallyworks.streaming.runtime import KeyedTable, follow
 
+DAILY_MOVEMENTS = "daily_movements"
+
 
 def _sku_positions(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "sku_positions", ["sku"])
@@ -24,10 +27,6 @@ def _alerts(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "variance_alerts", PAIR)
 
 
-def _daily_totals(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "daily_movements", ["transaction_date", "zone", "transaction_type"])
-
-
 def follow_positions(
     snapshots: DataFrame, products: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -105,18 +104,37 @@ def variance_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 def follow_daily_movements(movements: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep movement totals per day, zone and type up to date, counting a resent row once.
 
-    Recognising a resend at any distance means remembering every distinct row, so run this on the RocksDB state store.
+    A row is new if only the current batch has had it. Asking that with an aggregation, not ``dropDuplicates``, merges
+    a flood of copies before the shuffle. Every distinct row is remembered, so run this on the RocksDB state store.
     """
-    totals = _daily_totals(TableStore(movements.sparkSession, output_dir))
-    daily = (
+    store = TableStore(movements.sparkSession, output_dir)
+    new_movements = (
         movements.where("transaction_date IS NOT NULL")
-        .dropDuplicates()
-        .groupBy("transaction_date", *(label(F.col(name)).alias(name) for name in ("zone", "transaction_type")))
-        .agg(F.expr("count(*) AS movements"), F.expr("coalesce(sum(quantity), 0) AS total_quantity"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(movements.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select(
+            "transaction_date",
+            *(label(F.col(name)).alias(name) for name in ("zone", "transaction_type")),
+            F.expr("1 AS movements"),
+            F.expr("coalesce(quantity, 0) AS total_quantity"),
+        )
     )
-    return follow(daily, lambda changes, _: totals.upsert(changes), output_dir, every)
+
+    def summed(*parts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("movements", "total_quantity")]
+        return stack(parts).groupBy("transaction_date", "zone", "transaction_type").agg(*totals)
+
+    def store_batch(new_rows: DataFrame, number: int) -> None:
+        # Computed even in a replay that the store will ignore, because that is what saves the stream's state.
+        added = materialize(summed(new_rows))
+        totals = summed(store[DAILY_MOVEMENTS], added) if DAILY_MOVEMENTS in store else added
+        store.write(replace={DAILY_MOVEMENTS: totals}, batch=Batch("movement_stream", number))
+
+    return follow(new_movements, store_batch, output_dir, every)
 
 
 def daily_movements(spark: SparkSession, output_dir: str) -> DataFrame:
     """What ``follow_daily_movements`` has stored: one row per day, zone and type."""
-    return _daily_totals(TableStore(spark, output_dir)).read()
+    return TableStore(spark, output_dir)[DAILY_MOVEMENTS]

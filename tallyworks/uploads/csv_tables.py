@@ -148,7 +148,8 @@ class UploadedTables:
 
 def cast_in_order(rows: DataFrame, types: list[str]) -> DataFrame:
     """Give the columns of a table the listed types, by position."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(map(quoted, rows.columns), types)))
+    names = map(quoted, rows.columns)
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(names, types, strict=True)))
 
 
 def load_csv_uploads(uploads: DataFrame, output_dir: str) -> UploadedTables:

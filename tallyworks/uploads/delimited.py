@@ -32,7 +32,12 @@ def _records(content: bytes, dialect: Dialect) -> Iterator[list[str]]:
     lines = io.TextIOWrapper(io.BytesIO(content), encoding=dialect.encoding, newline="")
     quoting = csv.QUOTE_MINIMAL if dialect.quote else csv.QUOTE_NONE
     reader = csv.reader(
-        lines, delimiter=dialect.delimiter, quotechar=dialect.quote, escapechar=dialect.escape, quoting=quoting, strict=True
+        lines,
+        delimiter=dialect.delimiter,
+        quotechar=dialect.quote,
+        escapechar=dialect.escape,
+        quoting=quoting,
+        strict=True,
     )
     return filter(None, reader)
 
@@ -100,6 +105,8 @@ def split_unknown(content: bytes) -> Iterator[tuple]:
     if decoded is None or not decoded[1].strip("\r\n"):
         yield decoded and decoded[0], None, None, None, None, None, None
         return
-    fit, dialect = max(((_fit(content, each), each) for each in _plausible_dialects(*decoded)), key=lambda pair: pair[0])
+    fits = {dialect: _fit(content, dialect) for dialect in _plausible_dialects(*decoded)}
+    dialect = max(fits, key=fits.get)
+    *_, width = fits[dialect]
     for number, fields in enumerate(_records(content, dialect), start=1):
-        yield *dialect, fit[-1], number, fields
+        yield *dialect, width, number, fields

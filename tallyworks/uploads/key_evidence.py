@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.sketches import SKETCH_LOG_SIZE, value_sketch
 from tallyworks.functions.text import comparable_text
 from tallyworks.operators.joins import side_by_side, stack
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.store import Tables
 from tallyworks.uploads.relationships import SAME_NAME, Relationship, propose
 
-# A sketch that keeps 2**14 hashes is typically within one percent.
-SKETCH_LOG_SIZE = 14
-
-_RELATIONSHIP_SCHEMA = "source_table string, source_column string, target_table string, target_column string"
+RELATIONSHIP_SCHEMA = "source_table string, source_column string, target_table string, target_column string"
 
 
 def shared_text_columns(tables: Tables) -> list[Relationship]:
@@ -23,60 +21,57 @@ def shared_text_columns(tables: Tables) -> list[Relationship]:
     return [proposal for proposal in propose(text_columns) if proposal.reason == SAME_NAME]
 
 
-def _numbered_columns(relationships: Sequence[Relationship]) -> dict[str, dict[str, int]]:
-    """A number for each column that takes part, by table and name."""
-    numbers: dict[str, dict[str, int]] = {}
-    for number, (table, name) in enumerate(sorted({end for each in relationships for end in (each[:2], each[2:])})):
-        numbers.setdefault(table, {})[name] = number
-    return numbers
-
+class _NumberedColumns:
+    """The columns that some relationships involve, numbered so that each is read once however often it is related."""
 
-def _listed(spark: SparkSession, relationships: Sequence[Relationship], numbers: dict[str, dict[str, int]]) -> DataFrame:
-    rows = [
-        (*each, numbers[each.source_table][each.source_column], numbers[each.target_table][each.target_column])
-        for each in relationships
-    ]
-    return literal_rows(spark, rows, f"{_RELATIONSHIP_SCHEMA}, source int, target int")
+    def __init__(self, spark: SparkSession, tables: Tables, relationships: Sequence[Relationship]):
+        columns = sorted({end for each in relationships for end in each.ends})
+        numbers = {end: number for number, end in enumerate(columns)}
+        self.ends = [tuple(numbers[end] for end in each.ends) for each in relationships]
+        self.listed = literal_rows(
+            spark,
+            [(*each, *ends) for each, ends in zip(relationships, self.ends)],
+            f"{RELATIONSHIP_SCHEMA}, source int, target int",
+        )
+        self.values: dict[str, dict[int, Column]] = {}
+        for (table, name), number in numbers.items():
+            self.values.setdefault(table, {})[number] = comparable_text(tables[table].schema[name])
 
 
 def measure(spark: SparkSession, tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
     """For each relationship: distinct and shared values, uniqueness, containment and the rows its join would have.
 
-    All columns share one shuffle, which counts how often each value occurs in each of them. Nulls are ignored.
+    Each value is first counted per column, so from there on it takes at most one row per column. Nulls are ignored.
     """
-    numbers = _numbered_columns(relationships)
+    columns = _NumberedColumns(spark, tables, relationships)
     occurrences = [
-        tables[table]
-        .select(*(comparable_text(tables[table].schema[name]).alias(str(number)) for name, number in columns.items()))
-        .unpivot([], None, "number", "value")
-        for table, columns in numbers.items()
+        tables[table].select(F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))))
+        for table, values in columns.values.items()
     ]
-    tallies = ", ".join(f"count_if(number = '{number}')" for columns in numbers.values() for number in columns.values())
-    ends = ", ".join(
-        f"({numbers[each.source_table][each.source_column]}, {numbers[each.target_table][each.target_column]})"
-        for each in set(relationships)
-    )
+    ends = f"CAST(array({', '.join(map(str, set(columns.ends)))}) AS ARRAY<STRUCT<source: INT, target: INT>>)"
     measured = (
-        stack(occurrences or [literal_rows(spark, [], "number string, value string")])
+        stack(occurrences or [literal_rows(spark, [], "number int, value string")])
+        .toDF("number", "value")
         .where("value IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(F.expr("count(*) AS copies"))
         .groupBy("value")
-        .agg(F.expr(f"CAST(array({tallies}) AS ARRAY<BIGINT>) AS tallies"))
-        .selectExpr("tallies", f"inline(CAST(array({ends}) AS ARRAY<STRUCT<source: INT, target: INT>>))")
+        .agg(F.expr("map_from_entries(collect_list(struct(number, copies))) AS tallies"))
+        .selectExpr("tallies", f"inline({ends})")
         .selectExpr("source", "target", "tallies[source] AS in_source", "tallies[target] AS in_target")
-        .where("in_source > 0 OR in_target > 0")
+        .where("in_source IS NOT NULL OR in_target IS NOT NULL")
         .groupBy("source", "target")
         .agg(
-            F.expr("count_if(in_source > 0) AS source_distinct"),
-            F.expr("count_if(in_target > 0) AS target_distinct"),
-            F.expr("count_if(in_source > 0 AND in_target > 0) AS shared_values"),
+            F.expr("count(in_source) AS source_distinct"),
+            F.expr("count(in_target) AS target_distinct"),
+            F.expr("count(in_source, in_target) AS shared_values"),
             F.expr("sum(in_source) AS source_values"),
             F.expr("sum(in_target) AS target_values"),
-            F.expr("sum(CAST(in_source AS DECIMAL(19,0)) * nullif(in_target, 0)) AS joined_rows"),
+            F.expr("sum(CAST(in_source AS DECIMAL(19,0)) * in_target) AS joined_rows"),
         )
     )
     return (
-        _listed(spark, relationships, numbers)
-        .join(measured, ["source", "target"], "left")
+        columns.listed.join(measured, ["source", "target"], "left")
         .fillna(0)
         .selectExpr(
             "* EXCEPT (source, target, joined_rows)",
@@ -89,29 +84,38 @@ def measure(spark: SparkSession, tables: Tables, relationships: Sequence[Relatio
     )
 
 
+def with_key_score(evidence: DataFrame) -> DataFrame:
+    """Add to measured relationships a ``key_score`` from 0 to 1, and the ``parent_table`` that it assumes.
+
+    A foreign key scores 1: the parent's values are unique, and all of the child's values occur among them. Repeats in
+    the parent and orphans in the child lower the score gradually, so a few dirty rows don't hide a real key.
+    """
+    scores = {
+        f"{parent}_score": F.expr(f"coalesce(try_divide({parent}_distinct, {parent}_values) * {child}_containment, 0)")
+        for parent, child in (("source", "target"), ("target", "source"))
+    }
+    return evidence.withColumns(scores).selectExpr(
+        *evidence.columns,
+        "IF(shared_values = 0, NULL, IF(source_score >= target_score, source_table, target_table)) AS parent_table",
+        "greatest(source_score, target_score) AS key_score",
+    )
+
+
 def estimate_overlap(spark: SparkSession, tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
     """For each relationship, the estimated size of the union of its two value sets and their Jaccard similarity.
 
-    Each table is read once into fixed-size theta sketches, so no value is shuffled.
+    Each table is read once into fixed-size sketches, so no value is shuffled.
     """
-    numbers = _numbered_columns(relationships)
-    if not numbers:
-        return literal_rows(spark, [], f"{_RELATIONSHIP_SCHEMA}, union_estimate bigint, jaccard_estimate double")
-
-    def sketched(table: str) -> DataFrame:
-        values = {number: comparable_text(tables[table].schema[name]) for name, number in numbers[table].items()}
-        return tables[table].agg(
-            *(
-                F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LOG_SIZE).alias(f"s{number}")
-                for number, value in values.items()
-            )
-        )
-
-    sketches = side_by_side(*map(sketched, numbers)).selectExpr("array(*)").scalar()
+    if not relationships:
+        return literal_rows(spark, [], f"{RELATIONSHIP_SCHEMA}, union_estimate bigint, jaccard_estimate double")
+    columns = _NumberedColumns(spark, tables, relationships)
+    sketched = (
+        tables[table].agg(*(value_sketch(value).alias(f"sketch_{number}") for number, value in values.items()))
+        for table, values in columns.values.items()
+    )
     both = "sketches[source], sketches[target]"
     return (
-        _listed(spark, relationships, numbers)
-        .withColumn("sketches", sketches)
+        columns.listed.withColumn("sketches", side_by_side(*sketched).selectExpr("array(*)").scalar())
         .withColumn("union_estimate", F.expr(f"theta_sketch_estimate(theta_union({both}, {SKETCH_LOG_SIZE}))"))
         .withColumn("shared", F.expr(f"theta_sketch_estimate(theta_intersection({both}))"))
         .selectExpr(

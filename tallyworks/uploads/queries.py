@@ -6,6 +6,7 @@ Without an ``output_dir``, what a job stores lasts only as long as the Spark app
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.names import quoted
 from tallyworks.functions.numbers import decimals_to_doubles
@@ -59,7 +60,8 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every sheet of every uploaded workbook as cleaned CSV text, and tell the size of each."""
-    return workbooks.ingest_workbooks(open_uploads(spark, data_dir), output_dir or scratch_path(spark, "sheets"))["sheets"]
+    store = workbooks.ingest_workbooks(open_uploads(spark, data_dir), output_dir or scratch_path(spark, "sheets"))
+    return store["sheets"]
 
 
 def upload_relationship_views(
@@ -74,11 +76,19 @@ def upload_relationship_views(
     return literal_rows(
         spark,
         [(*proposal, proposal.reason, name, sizes[stored[proposal]]) for proposal, name in views.items()],
-        "source_table string, source_column string, target_table string, target_column string,"
-        " reason string, view_name string, joined_rows bigint",
+        f"{key_evidence.RELATIONSHIP_SCHEMA}, reason string, view_name string, joined_rows bigint",
     )
 
 
+def upload_relationship_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joins that the uploads' column names suggest, those that the data best bears out first: what to approve."""
+    uploaded = UploadedTables(open_uploads(spark, data_dir))
+    proposals = [relationships.as_stored(uploaded, proposal) for proposal in relationships.propose(uploaded.schemas)]
+    scored = key_evidence.with_key_score(key_evidence.measure(spark, uploaded.texts, proposals))
+    ranking = scored.select(*Relationship._fields, "shared_values", "joined_rows", "parent_table", "key_score")
+    return ranking.orderBy(F.desc("key_score"), *Relationship._fields)
+
+
 def order_receipt_view(spark: SparkSession, data_dir: str, relationship: Relationship = RECEIPTS_TO_SALES) -> DataFrame:
     """Create the joined view of a relationship, by default of receipts to sales lines, and return its rows."""
     name = relationships.create_view(open_tables(spark, data_dir), relationship)

@@ -26,6 +26,11 @@ class Relationship(NamedTuple):
     target_table: str
     target_column: str
 
+    @property
+    def ends(self) -> tuple[tuple[str, str], tuple[str, str]]:
+        """The table and column of the source, and of the target."""
+        return (self.source_table, self.source_column), (self.target_table, self.target_column)
+
     @property
     def reason(self) -> str | None:
         """Why the two names suggest a join, if they do."""
@@ -53,7 +58,7 @@ def view_names(relationships: list[Relationship], taken: Iterable[str] = ()) ->
     plain = [f"view_{each.source_table}_{each.target_table}" for each in relationships]
     uses = Counter(plain)
     names = [
-        name if uses[name] == 1 else re.sub(r"\W+", "_", f"{name}_on_{each.source_column}_{each.target_column}", flags=re.A)
+        name if uses[name] == 1 else re.sub(r"(?a)\W+", "_", f"{name}_on_{each.source_column}_{each.target_column}")
         for name, each in zip(plain, relationships)
     ]
     reserved = list(taken)

@@ -17,7 +17,8 @@ _SHEET = ["file_id", "sheet"]
 def _decoded(uploads: DataFrame, *kept: str) -> DataFrame:
     # Decoding costs far more than moving the zipped bytes, so they are first spread evenly over the cluster.
     workbooks = uploads.where(F.col("file_name").endswith(ENDING)).select("file_id", *kept, "content").hint("rebalance")
-    return decode_files(workbooks, split_workbook, "sheet string, row_no int, column_no int, header string, value string")
+    cell_columns = "sheet string, row_no int, column_no int, header string, value string"
+    return decode_files(workbooks, split_workbook, cell_columns)
 
 
 def data_cells(uploads: DataFrame) -> DataFrame:

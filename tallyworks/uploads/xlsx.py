@@ -4,12 +4,15 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 from tallyworks.session import ship_with_tasks
 
+MAX_COLUMNS = 16_384
+
 # What the zip and XML readers raise for truncated, encrypted or otherwise malformed files.
 _UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
@@ -65,47 +68,54 @@ def _column_number(cell_name: str) -> int:
     return number
 
 
-def _filled_cells(archive: ZipFile, part: str, shared_strings: list[str]) -> dict[tuple[int, int], str]:
-    """A sheet's values by row and column number. A row or cell that doesn't state its place follows the one before."""
-    cells, row_no = {}, 0
+def _filled_rows(archive: ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """Each row's number and its values by column. A row or cell that doesn't state its place follows the one before."""
+    row_no = 0
     for row in _elements(archive, part, "row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
+        previous, row_no = row_no, int(row.get("r", row_no + 1))
+        values, column_no = {}, 0
         for cell in row:
             column_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column_no + 1
             if value := _value(cell, shared_strings):
-                if not (0 < row_no < 2**31 and 0 < column_no <= 16_384):
-                    raise ValueError("A cell lies outside the sheet")
-                cells[row_no, column_no] = value
-    return cells
+                values[column_no] = value
+        if not previous < row_no < 2**31 or not all(0 < number <= MAX_COLUMNS for number in values):
+            raise ValueError(f"Row {row_no} is out of order or reaches outside the sheet")
+        yield row_no, values
 
 
-def _sheets(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
+def _cells(content: bytes) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as archive:
         workbook = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, workbook)
         strings = []
         if parts.get("sharedStrings") in archive.namelist():
             strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-        sheets = {}
-        for sheet in _elements(archive, workbook, "sheet"):
-            (link,) = (value for key, value in sheet.attrib.items() if key.endswith("}id"))
-            sheets[sheet.attrib["name"]] = _filled_cells(archive, parts[link], strings)
-        return sheets
-
-
-def split_workbook(content: bytes) -> Iterator[tuple]:
+        links = {
+            sheet.attrib["name"]: link
+            for sheet in _elements(archive, workbook, "sheet")
+            for attribute, link in sheet.items()
+            if attribute.endswith("}id")
+        }
+        for name, link in links.items():
+            headers = {}
+            yield name, None, None, None, None
+            for row_no, values in _filled_rows(archive, parts[link], strings):
+                if row_no == 1:
+                    headers = values
+                else:
+                    yield from ((name, row_no, number, headers.get(number), value) for number, value in values.items())
+
+
+def split_workbook(content: bytes, max_held_cells: int = 1_000_000) -> Iterable[tuple]:
     """``(sheet, row_no, column_no, header, value)`` for each filled cell below the header row.
 
-    Each sheet also gives a row with only its name, so empty ones show. An unreadable file gives one row of nulls.
+    Each sheet also gives a row with only its name, so empty ones show. A file that can't be read to its end gives one
+    row of nulls and nothing else; one with too many cells to hold until then is read a second time.
     """
+    cells = _cells(content)
     try:
-        sheets = _sheets(content)
+        held = list(islice(cells, max_held_cells))
+        is_large = sum(1 for _ in cells) > 0
     except _UNREADABLE:
-        sheets = {}
-    if not sheets:
-        yield None, None, None, None, None
-    for name, cells in sheets.items():
-        yield name, None, None, None, None
-        for (row_no, column_no), value in cells.items():
-            if row_no > 1:
-                yield name, row_no, column_no, cells.get((1, column_no)), value
+        held, is_large = [], False
+    return _cells(content) if is_large else held or [(None,) * 5]

@@ -20,9 +20,11 @@ CAR_SCHEMA = (
 )
 PATIENT_SCHEMA = "record_id bigint, " + ", ".join(f"{name} string" for name in (*MEASURES, *CODE_LABELS))
 
-WORDS = ["a", "A", "a ", " a", "", " ", " ", "é", "Ａ", "\U0001f600", 'x,"y"', "two\nlines", "cr\r\nlf", "<NA>"]
+WORDS = ["a", "A", "a ", " a", "", " ", "\N{NO-BREAK SPACE}", "é", "Ａ", "\U0001f600"]
+WORDS += ['x,"y"', "two\nlines", "cr\r\nlf", "<NA>"]
 SKUS = [f"S{number}" for number in range(14)] + ["s1", "S1 ", "", "ß"]
 BINS = ["B1", "B2", "B3", "b1", " ", "Ａ", "\U0001f600"]
+MAKERS = ["Velmora Motors", "VM", "Quarnex", "Kövesta", "Ko\N{COMBINING DIAERESIS}vesta", "Brindlecar", ""]
 FLAGS = ["Y", "Y", "Y", "Y", "y", "N", "Y ", "Yes", ""]
 COSTS = ["0.00", "0.01", "1.25", "2.50", "2.50", "10.00", "1234.56", "-1.00"]
 AMOUNTS = ["0.00", "0.05", "2.50", "5.00", "10.00", "25.00", "-2.50", "99999.99"]
@@ -43,7 +45,7 @@ def _pools() -> dict[str, tuple[str, int, list[list]]]:
         "product_master": (
             "product_master",
             22,
-            [SKUS, WORDS, WORDS[:5], WORDS[:5], COSTS, [0, 4, 8, 40, 400, -3], [0, 12, 40], [0, 8, 30], [1], ["Y", "N", "n"]],
+            [SKUS, WORDS, WORDS[:5], WORDS[:5], COSTS, [0, 4, 8, 40, 400, -3], [0, 12, 40], [0, 8, 30], [1], [*"YNn"]],
         ),
         "inventory_snapshot": (
             "inventory_snapshot",
@@ -77,8 +79,7 @@ def _pools() -> dict[str, tuple[str, int, list[list]]]:
         "car_models": (
             CAR_SCHEMA,
             150,
-            [["Velmora Motors", "VM", "Quarnex", "Kövesta", "Kövesta", "Brindlecar", ""], WORDS[:6]]
-            + [NUMBERS + NOT_NUMBERS, WORDS[:2], NUMBERS * 20 + NOT_NUMBERS, NUMBERS, NUMBERS],
+            [MAKERS, WORDS[:6], NUMBERS + NOT_NUMBERS, WORDS[:2], NUMBERS * 20 + NOT_NUMBERS, NUMBERS, NUMBERS],
         ),
         "patient_records": (
             PATIENT_SCHEMA,

@@ -109,7 +109,7 @@ def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same column names, types and rows as DuckDB gives."""
     expected, actual = run_sql(sql, data_dir), result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
 
 

@@ -77,10 +77,10 @@ def test_sample_load_equals_a_file_by_file_read(spark, medium_dir, sample_files,
 
 
 def test_sample_types_equal_a_value_by_value_check(spark, medium_dir, sample_files):
-    columns = {(table, name): values_of(files, name) for table, files in sample_files.items() for name in names_in(files)}
+    cells = {(table, name): values_of(files, name) for table, files in sample_files.items() for name in names_in(files)}
     assert_same_rows(
         queries.csv_type_inference(spark, medium_dir),
-        [(*key, type_of(values), len(values) - values.count(None), values.count(None)) for key, values in columns.items()],
+        [(*column, type_of(values), sum(map(bool, values)), values.count(None)) for column, values in cells.items()],
     )
 
 
@@ -88,13 +88,26 @@ def test_sample_views_have_the_sizes_that_were_predicted(spark, medium_dir, samp
     views = queries.upload_relationship_views(spark, medium_dir).collect()
     assert len({view.view_name for view in views}) == len(views) and len({view.reason for view in views}) == 3
     for view in views:
-        source, target = (Counter(filter(None, values_of(sample_files[table], name))) for table, name in (view[:2], view[2:4]))
+        ends = Relationship(*view[:4]).ends
+        source, target = (Counter(filter(None, values_of(sample_files[table], name))) for table, name in ends)
         assert view.view_name.startswith(f"view_{view.source_table}_{view.target_table}")
         assert view.joined_rows == sum(source[value] * target[value] for value in source)
     largest = max(views, key=lambda view: view.joined_rows)
     assert spark.table(largest.view_name).count() == largest.joined_rows
 
 
+def test_the_real_foreign_keys_of_the_sample_rank_first(spark, medium_dir):
+    ranking = tuples(queries.upload_relationship_ranking(spark, medium_dir))
+    likely = {(parent, *sorted([source, target])) for _, source, _, target, *_, parent, score in ranking if score > 0.8}
+    assert likely == {
+        ("customers", "customer_id", "id"),
+        ("stores", "id", "store_id"),
+        ("t_2024_sales", "id", "sale_id"),
+        ("price_list", "article", "article"),
+    }
+    assert [row[-1] for row in ranking] == sorted((row[-1] for row in ranking), reverse=True)
+
+
 def test_table_names(spark):
     names = SAMPLE_TABLES | {".csv": "table", "a.csv.CSV": "a_csv", "__1__x__.csv": "t_1__x", "Ünï.csv": "n"}
     files = frame(spark, "name string", [(name,) for name in names])
@@ -138,14 +151,18 @@ def test_one_odd_value_in_any_file_widens_the_type(spark):
         "no_day": ("2024-02-29", "2023-02-29", "string"),
         "unfilled": ("", "", "string"),
     }
-    files = [(str(n), "t.csv", f"{','.join(columns)}\n{','.join(each[n] for each in columns.values())}".encode()) for n in (0, 1)]
+    *records, _ = zip(*columns.values())
+    files = [(folder, "t.csv", f"{','.join(columns)}\n{','.join(row)}".encode()) for folder, row in zip("ab", records)]
     uploaded = UploadedTables(uploads_of(spark, *files))
     assert uploaded.typed("t").dtypes == [(name, kind) for name, (*_, kind) in columns.items()]
     assert_same_rows(uploaded.typed("t").select("flag", "whole"), [(True, 7), (False, -(2**63))])
 
 
 def test_approved_views_match_fields_as_written(spark):
-    files = [("f", "buyers.csv", b"id,region\n7,N\n8,N\n"), ("f", "deals.csv", b"id,buyer_id,region\n1,007,N\n2,8,S\n3,,S\n")]
+    files = [
+        ("f", "buyers.csv", b"id,region\n7,N\n8,N\n"),
+        ("f", "deals.csv", b"id,buyer_id,region\n1,007,N\n2,8,S\n3,,S\n"),
+    ]
     uploaded = UploadedTables(uploads_of(spark, *files))
     views = relationships.create_upload_views(uploaded, lambda proposal: proposal.reason != relationships.SAME_NAME)
     assert views == {Relationship("buyers", "id", "deals", "buyer_id"): "view_buyers_deals_on_id_buyer_id"}
@@ -179,7 +196,11 @@ def test_overlap_estimates_are_close_to_the_exact_evidence(spark, request, folde
 
 
 def test_layouts_are_detected_and_files_read_under_them(spark):
-    table = [["name", "born", "score"], ["Ng; A, 'B' | \"C\"", date(2001, 2, 3), "1,5"], ["Zoë", date(1999, 12, 31), "7"]]
+    table = [
+        ["name", "born", "score"],
+        ["Ng; A, 'B' | \"C\"", date(2001, 2, 3), "1,5"],
+        ["Zoë", date(1999, 12, 31), "7"],
+    ]
     layouts = [
         ("utf-8", ",", '"', True, "yyyy-MM-dd", "%Y-%m-%d"),
         ("cp1252", ";", '"', True, "d.M.yyyy", "%d.%m.%Y"),
@@ -194,7 +215,8 @@ def test_layouts_are_detected_and_files_read_under_them(spark):
         files.append(("f", "export.dat", text.getvalue().encode(encoding)))
     uploads = uploads_of(spark, *files)
 
-    found = tuples(dialects.detect_layouts(uploads).orderBy("file_id"), "encoding", "delimiter", "quote", "has_header", "date_format")
+    detected = dialects.detect_layouts(uploads).orderBy("file_id")
+    found = tuples(detected, "encoding", "delimiter", "quote", "has_header", "date_format")
     assert found == [layout[:5] for layout in layouts]
     assert_same_rows(
         [(*place, parsed or value) for *place, value, parsed in tuples(dialects.read_cells(uploads))],
@@ -216,7 +238,8 @@ def test_odd_files_get_a_status_instead_of_failing(spark):
         b'a;b\n"open;2\n3;4\n5\n': ("delimited", 2, 3, 1),
     }
     layouts = dialects.detect_layouts(uploads_of(spark, *(("f", "x", content) for content in expected)))
-    assert tuples(layouts.orderBy("file_id"), "status", "column_count", "row_count", "ragged_rows") == [*expected.values()]
+    found = tuples(layouts.orderBy("file_id"), "status", "column_count", "row_count", "ragged_rows")
+    assert found == list(expected.values())
 
 
 def test_a_script_exports_results_and_goes_on_after_errors(spark, small_dir, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from tallyworks.explore import athletes, charts, profiling, queries
 from tallyworks.sources.schemas import INVENTORY_FACT_DATES, SCHEMAS
 from tallyworks.sources.tables import SourceError
-from tests.support import assert_same_rows, by_key, data_folder, frame, plan_of, sql_rows, tuples
+from tests.support import assert_same_rows, by_key, data_folder, frame, plan_of, sql_rows, tuples, write_parquet
 
 
 def test_values_on_a_bin_edge_go_up_and_the_greatest_stays_in(spark):
@@ -67,7 +67,8 @@ def test_any_column_type_can_be_profiled(spark):
     rows = spark.range(4).selectExpr(
         "array(id % 2) AS `a.list`", "map('k', id) AS pairs", "unhex('FF') AS raw", "timestamp_seconds(id) AS at"
     )
-    assert by_key(profiling.profile(rows), "column_name", "distinct_count") == {"a.list": 2, "pairs": 4, "raw": 1, "at": 4}
+    distinct = by_key(profiling.profile(rows), "column_name", "distinct_count")
+    assert distinct == {"a.list": 2, "pairs": 4, "raw": 1, "at": 4}
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "messy_dir", "empty_dir"])
@@ -83,6 +84,21 @@ def test_cardinality_estimates_are_within_five_percent(spark, request, folder):
         assert found == exact and abs(estimate - distinct) <= 0.05 * distinct
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark):
+    once = spark.range(0, 200_000, 1, 1)
+    twice = spark.range(400_000, 0, -1, 7).selectExpr("id % 200000 AS id")
+    ((estimate,),) = tuples(profiling.estimated_cardinality(once), "distinct_estimate")
+    assert tuples(profiling.estimated_cardinality(twice), "distinct_estimate") == [(estimate,)]
+    assert estimate == pytest.approx(200_000, rel=0.03)
+
+
+def test_a_raw_table_is_tidied(spark, tmp_path, empty_dir):
+    rows = [("A4", " 1.5", None), ("", None, ""), ("Z3", "2e1", None)]
+    write_parquet(tmp_path / "cars.parquet", "model string, price string, notes string", rows)
+    assert tuples(queries.tidy_table(spark, str(tmp_path), "cars")) == [("A4", 1.5), ("Z3", 20.0)]
+    assert queries.tidy_table(spark, empty_dir).isEmpty()
+
+
 def test_the_scatter_sample_represents_the_complete_points(spark):
     data_dir = data_folder("sf0.1")
     complete = "SELECT height, weight, sex FROM athlete_entries WHERE isfinite(height) AND isfinite(weight)"

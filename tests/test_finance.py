@@ -14,7 +14,8 @@ JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5)
 
 def sold(spark, *lines):
     """Sales lines of (order, date, value, terms), each one unit that cost 60."""
-    return frame(spark, "sales_orders", [(order, when, "r", "c", "p", 1, value, 60, terms) for order, when, value, terms in lines])
+    rows = [(order, when, "r", "c", "p", 1, value, 60, terms) for order, when, value, terms in lines]
+    return frame(spark, "sales_orders", rows)
 
 
 def received(spark, *payments):
@@ -38,13 +39,13 @@ def test_aging_can_honour_terms_and_ignore_later_cash(spark):
     orders = sold(spark, ("O", AS_OF - timedelta(40), 100, 30))
     cash = received(spark, ("O", AS_OF, 25), ("O", AS_OF + timedelta(1), 75))
     assert receivables.aging(orders, cash, AS_OF).isEmpty()
-    then = receivables.aging(orders, cash, AS_OF, from_due_date=True, ignore_later_receipts=True)
+    then = receivables.aging(orders, cash, AS_OF, from_due_date=True, as_it_stood=True)
     assert tuples(then, "remaining_balance", "days_outstanding") == [(75, 10)]
 
 
 def test_every_kind_of_balance_has_its_status(spark):
     orders = sold(spark, *((name, JANUARY, 10, 0) for name in ("settled", "overpaid", "unpaid", "partial")))
-    cash = received(spark, *((name, MARCH, paid) for name, paid in [("settled", 10), ("overpaid", 11), ("partial", 1), (None, 5)]))
+    cash = received(spark, ("settled", MARCH, 10), ("overpaid", MARCH, 11), ("partial", MARCH, 1), (None, MARCH, 5))
     statuses = by_key(receivables.reconciliation(orders, cash), "order_id", "status")
     assert statuses == {None: "no_order", **{name: name for name in ("settled", "overpaid", "unpaid", "partial")}}
 
@@ -52,7 +53,11 @@ def test_every_kind_of_balance_has_its_status(spark):
 def test_month_ends_follow_advances_settlements_and_refunds(spark):
     orders = sold(spark, ("O", date(2024, 1, 31), 100, 0), ("free", APRIL, 0, 0))
     cash = received(spark, ("O", date(2023, 11, 5), 30), ("O", MARCH, 70), ("O", APRIL, -5), ("O", None, 999))
-    expected = [(date(2024, 1, 31), "Current", 1, 70), (date(2024, 2, 29), "1-30", 1, 70), (date(2024, 4, 30), "61+", 1, 5)]
+    expected = [
+        (date(2024, 1, 31), "Current", 1, 70),
+        (date(2024, 2, 29), "1-30", 1, 70),
+        (date(2024, 4, 30), "61+", 1, 5),
+    ]
     assert sorted(tuples(receivables.month_end_aging(orders, cash))) == expected
 
 
@@ -93,9 +98,10 @@ def test_scenarios_take_their_delay_and_factor(spark):
         flows.where("under_pressure").select("scenario", "month"),
         [(name, JANUARY) for name in ("slow_collections", "higher_expenses", "both")],
     )
-    assert by_key(flows.where("scenario = 'both'"), "month", "cumulative_operating_cash_flow") == {JANUARY: -40, MARCH: -10}
+    worst = flows.where("scenario = 'both'")
+    assert by_key(worst, "month", "cumulative_operating_cash_flow") == {JANUARY: -40, MARCH: -10}
 
 
 def test_any_question_can_be_put_to_the_regional_views(spark, small_dir):
-    question = "SELECT (SELECT sum(revenue) FROM region_month) * :factor - (SELECT sum(revenue) FROM sales_lines) AS gap"
+    question = "SELECT sum(revenue) * :factor - (SELECT sum(revenue) FROM sales_lines) AS gap FROM region_month"
     assert tuples(queries.sql_over_views(spark, small_dir, question, Decimal(1))) == [(0.0,)]

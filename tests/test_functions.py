@@ -54,7 +54,7 @@ def test_packed_integers_sort_like_pairs_and_unpack(spark):
 
 
 def test_blank_means_null_empty_or_unicode_white_space(spark):
-    rows = frame(spark, "value string", [(value,) for value in (None, "", " \t\n", " 　", "​", " x ")])
+    rows = frame(spark, "value string", [(value,) for value in (None, "", " \t\n", " \u3000", "\u200b", " x ")])
     assert tuples(rows.selectExpr(text.is_blank(rows.schema["value"]))) == [(True,)] * 4 + [(False,)] * 2
 
 

@@ -43,7 +43,7 @@ def supply_sources(spark):
     skus = stock_reorder_safety_cost.items()
     return sources(
         spark,
-        product_master=[(sku, sku, "c", "s", cost, 20, reorder, safety, 0, "Y") for sku, (_, reorder, safety, cost) in skus],
+        product_master=[(sku, sku, "c", "s", cost, 20, *levels, 0, "Y") for sku, (_, *levels, cost) in skus],
         inventory_snapshot=[snapshot(9, sku, "B", stock) for sku, (stock, *_) in skus]
         + [snapshot(0, sku, "B", 9, variance=size) for sku, size in (("gone", 1), ("quarter", 2), ("at_lead", 8))],
         demand_orders=[{"order_id": sku, "sku": sku, "ordered_qty": 10} for sku, _ in skus if sku != "idle"],
@@ -52,7 +52,8 @@ def supply_sources(spark):
 
 def test_replenishment_tiers_scores_and_ranks(supply_sources):
     analysis = InventoryAnalysis(supply_sources)
-    assert tuples(analysis.replenishment_queue.orderBy("priority_rank"), "sku", "replenishment_tier", "priority_score") == [
+    queue = analysis.replenishment_queue.orderBy("priority_rank")
+    assert tuples(queue, "sku", "replenishment_tier", "priority_score") == [
         ("at_lead", "High", Decimal("80.22")),
         ("dear", "Critical", Decimal("55.00")),
         ("quarter", "Critical", Decimal("46.27")),
@@ -68,7 +69,8 @@ def test_replenishment_tiers_scores_and_ranks(supply_sources):
 
 def test_idle_stock_need_not_count_as_running_out(supply_sources):
     lenient = InventoryAnalysis(supply_sources, ReplenishmentPolicy(idle_is_unknown=True), skus_only=True)
-    assert tuples(lenient.sku_tiers.where("sku = 'idle'"), "days_of_supply", "replenishment_tier") == [(None, "Routine")]
+    idle = lenient.sku_tiers.where("sku = 'idle'")
+    assert tuples(idle, "days_of_supply", "replenishment_tier") == [(None, "Routine")]
 
 
 def test_the_strict_edition_lists_ordered_skus_by_urgency(supply_sources):
@@ -94,7 +96,7 @@ def test_control_tiers_under_both_cuts(spark):
         sources(
             spark,
             product_master=[{"sku": sku} for sku, _ in variances_and_recounts],
-            inventory_snapshot=[snapshot(n, *pair, 9, size) for pair, (sizes, _) in bins for n, size in enumerate(sizes)],
+            inventory_snapshot=[snapshot(n, *pair, 9, off) for pair, (offs, _) in bins for n, off in enumerate(offs)],
             cycle_counts=counts + [("C", day(0), *pair, "Z", "y", "N", "Y", 0, "T") for pair, _ in bins],
             stock_transactions=[movement(0, *pair, "PICK") for pair, _ in bins if pair[0] != "healed"],
         )
@@ -111,7 +113,7 @@ def test_control_tiers_under_both_cuts(spark):
 
 
 def test_the_latest_snapshot_goes_by_date_then_shelf_then_book(spark):
-    rows = [snapshot(5, "S", "B", -3, 9), snapshot(5, "S", "B", -2, 1), snapshot(5, "S", "B", -2), snapshot(4, "S", "B", 99)]
+    rows = [snapshot(number, "S", "B", *stock) for number, *stock in [(5, -3, 9), (5, -2, 1), (5, -2, 0), (4, 99, 0)]]
     history = positions.pair_history(frame(spark, "inventory_snapshot", rows))
     assert tuples(history, "latest_date", "latest_system_qty", "latest_physical_qty") == [(day(5), -1, -2)]
 
@@ -154,7 +156,8 @@ def test_snapshots_are_pruned_and_hash_aggregated_before_any_shuffle(spark, smal
 def is_within_rank(estimate, values, probability, margin):
     last = len(values) - 1
     ordered = sorted(values)
-    return ordered[math.floor((probability - margin) * last)] <= estimate <= ordered[math.ceil((probability + margin) * last)]
+    low, high = math.floor((probability - margin) * last), math.ceil((probability + margin) * last)
+    return ordered[low] <= estimate <= ordered[high]
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "messy_dir", "empty_dir"])

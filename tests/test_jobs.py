@@ -28,7 +28,8 @@ def write_feeds(folder, tables):
 def written_rows(store, name):
     """A CSV report as someone opening its files in name order would see it."""
     (folder,) = store.paths(name)
-    return [row for part in sorted(Path(folder).glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
+    parts = sorted(Path(folder).glob("part-*"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
 def failing(rows):
@@ -50,7 +51,7 @@ def test_inventory_feeds_load_with_a_quarantine_and_load_again(spark, tmp_path):
     assert reasons == {"X": "unknown sku", "A": "missing location, system_qty"}
 
 
-@pytest.mark.parametrize("old, new", [("count_id,count_date", "count_date,count_id"), ("count_id", "COUNT_ID"), (",0,", ",x,")])
+@pytest.mark.parametrize("old, new", [("sku,location", "location,sku"), ("count_id", "COUNT_ID"), (",0,", ",x,")])
 def test_a_feed_with_another_header_or_a_bad_value_stores_nothing(spark, tmp_path, old, new):
     feeds = write_feeds(tmp_path / "feeds", ROWS)
     feed = tmp_path / "feeds" / "cycle_counts.csv"
@@ -161,12 +162,13 @@ def test_the_strict_run_stores_its_queues_and_listings(spark, tmp_path):
 def test_text_rows_are_cast_or_rejected_whole(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.write(replace={"t": frame(spark, "name string, day date, n int", [(" old ", None, None)])})
-    batch = [[" a ", " 2025-01-02 ", " 3"], ["", "2025-01-02", None], ["b", "", "1"], ["c", "2025-01-02", "1.5"], ["d"], None]
+    batch = [[" a ", " 2025-01-02 ", " 3"], ["", "2025-01-02", None]]
+    batch += [["b", "", "1"], ["c", "2025-01-02", "1.5"], ["d"], None]
     for _ in range(2):
         table_edits.append_text_rows(store, "t", frame(spark, "row array<string>", zip(batch)), Batch("monday"))
     assert_same_rows(store["t"], [(" old ", None, None), ("a", day(1), 3), ("", day(1), None)])
     reasons = sorted(reason for (reason,) in tuples(store["t_rejected"], "reason"))
-    assert reasons == ["day is no date", "expected 3 values", "expected 3 values", "n is no int"]
+    assert reasons == ["day can't be cast", "expected 3 values", "expected 3 values", "n can't be cast"]
 
 
 def test_a_delete_is_all_or_nothing_and_repeatable(wide_spark, tmp_path):
@@ -183,7 +185,8 @@ def test_a_delete_is_all_or_nothing_and_repeatable(wide_spark, tmp_path):
 
 @pytest.mark.parametrize("order", ["abca", "cbab"])
 def test_snapshot_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
-    winner, old, new = (day(9), "A", "B", "Z", 1, 5, 2), (day(-300), "A", "B", None, 1, 1, 2), (day(10), "A", "B", "Z", 1, 1, 2)
+    winner = (day(9), "A", "B", "Z", 1, 5, 2)
+    old, new = (day(-300), "A", "B", None, 1, 1, 2), (day(10), "A", "B", "Z", 1, 1, 2)
     parts = {
         "a": [(day(9), "A", "B", "Z", 9, 4, 9), new, (day(9), None, "B", "Z", 1, 1, 2)],
         "b": [winner, winner],
@@ -217,7 +220,8 @@ def test_late_deliveries_restate_the_cash_flow(spark, tmp_path):
     cumulative = []
     for name in ("one", "two", "one"):
         store = TableStore(spark, tmp_path)
-        deliveries.refresh_cash_flow(store, name, *(frame(spark, *table) for table in zip(FINANCE_SCHEMAS, parts[name])))
+        delivery = [frame(spark, table, rows) for table, rows in zip(FINANCE_SCHEMAS, parts[name])]
+        deliveries.refresh_cash_flow(store, name, *delivery)
         cumulative.append(tuples(store[deliveries.CASH_FLOW].orderBy("month"), "cumulative_operating_cash_flow"))
     assert cumulative == [[(-20,)], [(140,), (120,)], [(140,), (120,)]]
     whole = (frame(spark, name, one + two) for name, one, two in zip(FINANCE_SCHEMAS, *parts.values()))

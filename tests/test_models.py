@@ -96,7 +96,8 @@ def test_disease_predictions_rank_and_are_calibrated(spark, medium_dir):
 def test_held_out_outcomes_change_no_prediction(spark, messy_dir):
     records = open_tables(spark, messy_dir)["patient_records"]
     relabelled = records.withColumn("target", F.expr("IF(record_id % 5 = 0, '1', target)"))
-    usual, other = (by_key(disease.held_out_predictions(rows), "record_id", "probability") for rows in (records, relabelled))
+    predictions = map(disease.held_out_predictions, (records, relabelled))
+    usual, other = (by_key(rows, "record_id", "probability") for rows in predictions)
     assert other == pytest.approx(usual) and all(0 < chance < 1 for chance in usual.values())
 
 
@@ -121,7 +122,8 @@ def test_planes_equal_numpy_and_are_null_without_a_unique_fit(spark):
 
 def test_car_prices_are_fitted_per_vehicle_type(spark, medium_dir):
     numbers = ", ".join(map(number, ("horsepower", "fuel_efficiency", "price_in_thousands")))
-    listings = [row for row in sql_rows(f"SELECT vehicle_type, {numbers} FROM car_models", medium_dir) if None not in row]
+    parsed = sql_rows(f"SELECT vehicle_type, {numbers} FROM car_models", medium_dir)
+    listings = [row for row in parsed if None not in row]
     fits = tuples(queries.car_price_regression(spark, medium_dir))
     assert {fit[0] for fit in fits} == {row[0] for row in listings}
     for kind, size, *coefficients, _ in fits:

@@ -42,7 +42,7 @@ def test_lookup_broadcasts_only_what_is_small(spark):
 
 def test_keys_that_are_hot_on_both_sides_join_in_many_tasks(spark):
     left = frame(spark, "a int, i int", [(key, n % 50) for n, key in enumerate([1] * 90 + [2] * 300 + [3, 4, None])])
-    right = frame(spark, "b bigint, j int", [(key, n) for n, key in enumerate([1] * 70 + [2] + [3] * 200 + [4, 5, None])])
+    right = frame(spark, "j int, b bigint", enumerate([1] * 70 + [2] + [3] * 200 + [4, 5, None]))
     joined = join_many_to_many(left, right, "a", "b", rows_per_task=100)
     assert_same_rows(joined, left.join(right, F.expr("a = b")))
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
@@ -52,8 +52,9 @@ def test_keys_that_are_hot_on_both_sides_join_in_many_tasks(spark):
 def test_day_sets_cross_block_edges_and_1970(spark):
     epoch = -20089
     numbers = [-65, -64, -1, 0, 63, 64, 5000]
-    rows = frame(spark, "key string, on date, n int", [("k", day(epoch + n), n) for n in numbers * 2] + [("k", None, 1)])
-    sets = day_sets(rows, ["key"], "`on`", every="true", odd="n % 2 <> 0", none="n = NULL")
+    dated = [("k", day(epoch + n), n) for n in numbers * 2]
+    rows = frame(spark, "key string, day date, n int", [*dated, ("k", None, 1)])
+    sets = day_sets(rows, ["key"], "day", every="true", odd="n % 2 <> 0", none="n = NULL")
     assert tuples(sets) == [("k", numbers, [-65, -1, 63], [])]
 
 
@@ -75,7 +76,8 @@ def test_running_sums_carry_across_the_ranges_of_a_hot_group(wide_spark):
     chance = random.Random(2)
     groups = ["hot", "hot", "hot", None, "a", "z"]
     rows = [(chance.choice(groups), number, chance.choice([None, -1, 2, 7])) for number in range(900)]
-    summed = ordering.with_running_sums(frame(wide_spark, "g string, i int, v int", rows), ["i"], {"s": F.col("v")}, ["g"])
+    table = frame(wide_spark, "g string, i int, v int", rows)
+    summed = ordering.with_running_sums(table, ["i"], {"s": F.col("v")}, within=["g"])
     expected = []
     for group in set(groups):
         members = [row for row in rows if row[0] == group]

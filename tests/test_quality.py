@@ -56,7 +56,7 @@ def test_every_output_check_fails_on_damaged_queues(clean):
     checks = outputs.queue_checks(
         clean.tables,
         skus.union(skus.where("sku = 'A'").withColumn("replenishment_tier", F.lit("Urgent"))),
-        bins.union(bins.where("sku = 'A'").withColumn("control_tier", F.lit(None))).withColumn("Stockout_Risk", F.lit(1)),
+        bins.union(bins.where("sku = 'A'").withColumn("control_tier", F.lit(None))).selectExpr("*", "1 AS StockOut"),
         stockouts.union(stockouts.withColumn("action_flag", F.lit(None))),
     )
     assert failures(checks) == {check.name: 1 for check in outputs.CHECKS}

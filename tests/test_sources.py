@@ -17,7 +17,7 @@ from tests.support import JOB_FAILURE, assert_same_rows, day, frame, plan_of, tu
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_values_survive_a_csv_round_trip(spark, tmp_path, line_end):
     texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "\\", '\\"', "#x", "null", "é\U0001f600", "x" * 50_000]
-    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\t", "﻿a"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\t", "\ufeffa"]
     rows = frame(
         spark,
         "first string, day date, amount decimal(18,2), last string",

@@ -66,6 +66,7 @@ STATEMENTS = {
     finance.expense_category_share: finance_sql.EXPENSE_CATEGORY_SHARE,
     finance.cash_flow_scenarios: finance_sql.CASH_FLOW_SCENARIOS,
     finance.receivables_aging: finance_sql.RECEIVABLES_AGING,
+    finance.receivables_past_due: finance_sql.RECEIVABLES_PAST_DUE,
     finance.receivables_month_end: finance_sql.RECEIVABLES_MONTH_END,
     finance.order_receipt_reconciliation: finance_sql.ORDER_RECEIPT_RECONCILIATION,
     finance.sql_over_views: finance_sql.STRONG_REGION_MONTHS,
@@ -82,6 +83,7 @@ STATEMENTS = {
     explore.car_dashboard_refresh: explore_sql.CAR_DASHBOARD,
     explore.car_top_makers: explore_sql.CAR_TOP_MAKERS,
     explore.car_spec_points: explore_sql.CAR_SPEC_POINTS,
+    explore.patient_slicer_options: explore_sql.PATIENT_SLICER_OPTIONS,
     explore.patient_dashboard_refresh: explore_sql.PATIENT_DASHBOARD,
     explore.patient_decoded_records: explore_sql.PATIENT_DECODED_RECORDS,
     explore.patient_group_means: explore_sql.PATIENT_GROUP_MEANS,

@@ -59,7 +59,8 @@ def test_a_late_snapshot_adds_a_bin_but_never_replaces_a_newer_one(spark, tmp_pa
     inbox.deliver(snapshot(1, "A", "B1", 99, 99), snapshot(-900, "A", "B2", 3, 3), snapshot(60, "A", "B1", None, 0))
     crash_after_storing(monkeypatch, lambda: stock.follow_positions(inbox.stream, products, out))
     stock.follow_positions(inbox.stream, products, out).awaitTermination()
-    assert_same_rows(stock.current_positions(spark, out), [("A", 2, 12, 11, day(50), "N"), ("B", 1, 1, 1, day(50), "N")])
+    expected = [("A", 2, 12, 11, day(50), "N"), ("B", 1, 1, 1, day(50), "N")]
+    assert_same_rows(stock.current_positions(spark, out), expected)
 
 
 def test_an_alert_comes_with_the_second_day_and_late_rows_correct_it(spark, tmp_path, out):

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyworks.sources.store import TableStore
-from tallyworks.uploads import queries, workbooks
+from tallyworks.uploads import queries, workbooks, xlsx
 from tests.support import assert_same_rows, tuples, uploads_of
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -17,7 +17,7 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 SHARED_STRINGS = "<si><t>item</t></si><si><r><t>big </t></r><r><t>bolt</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
 
 COUNTS = """
-<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>unused</t></is></c><c r="AA1"><v>2024</v></c></row>
+<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>idle</t></is></c><c r="AA1"><v>2024</v></c></row>
 <row r="2"><c r="A2" t="s"><v>1</v></c><c r="B2" t="s"><v>2</v></c><c r="AA2"><f>1+1</f><v>2.50</v></c></row>
 <row r="3"><c r="A3"/><c r="B3"><f>NOW()</f></c></row>
 <row r="9"><c r="A9" t="inlineStr"><is><t xml:space="preserve"> </t></is></c><c r="C9" t="b"><v>0</v></c></row>
@@ -27,7 +27,7 @@ COUNTS = """
 
 def workbook(**sheets):
     def links(*targets):
-        listed = "".join(f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{path}"/>' for id_, kind, path in targets)
+        listed = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, kind, to in targets)
         return f"<Relationships>{listed}</Relationships>"
 
     listed = "".join(f'<sheet name="{name}" r:id="id{name}"/>' for name in sheets)
@@ -35,10 +35,11 @@ def workbook(**sheets):
         "_rels/.rels": links(("main", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            ("strings", "sharedStrings", "strings.xml"), *((f"id{name}", "worksheet", f"/xl/{name}.xml") for name in sheets)
+            ("strings", "sharedStrings", "strings.xml"),
+            *((f"id{name}", "worksheet", f"/xl/{name}.xml") for name in sheets),
         ),
         "xl/strings.xml": f"<sst {MAIN}>{SHARED_STRINGS}</sst>",
-        **{f"xl/{name}.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>" for name, rows in sheets.items()},
+        **{f"xl/{name}.xml": f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>" for name in sheets},
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -61,7 +62,14 @@ def uploads(spark):
 
 def test_cells_keep_their_place_and_stored_value(uploads):
     cells = [(2, 1, "item", "big bolt"), (2, 27, "2024", "2.50"), (9, 1, "item", " "), (9, 3, None, "false")]
-    assert_same_rows(workbooks.data_cells(uploads), [(0, "Counts", *cell) for cell in [*cells, (10, 1, "item", 'a,"b"')]])
+    cells.append((10, 1, "item", 'a,"b"'))
+    assert_same_rows(workbooks.data_cells(uploads), [(0, "Counts", *cell) for cell in cells])
+
+
+def test_a_workbook_too_large_to_hold_is_streamed_but_still_all_or_nothing():
+    good, broken = workbook(Counts=COUNTS), workbook(Counts=COUNTS, Broken="<row>")
+    assert list(xlsx.split_workbook(good, max_held_cells=2)) == list(xlsx.split_workbook(good))
+    assert list(xlsx.split_workbook(broken, max_held_cells=2)) == [(None,) * 5]
 
 
 def test_sheets_are_cleaned_stored_and_replaced(uploads, tmp_path):
@@ -74,7 +82,8 @@ def test_sheets_are_cleaned_stored_and_replaced(uploads, tmp_path):
         + [(file_id, "", None, None, None, None, "unreadable") for file_id in (1, 2)],
     )
     lines = ["item,column_3,2024", "big bolt,,2.50", '" ",false,', '"a,""b""",,']
-    assert [line for (line,) in tuples(workbooks.find_sheet(store["sheet_lines"], "north", "stock.v2--Counts.csv"))] == lines
+    found = workbooks.find_sheet(store["sheet_lines"], "north", "stock.v2--Counts.csv")
+    assert [line for (line,) in tuples(found)] == lines
     workbooks.export_sheet_files(store["sheet_lines"], str(tmp_path / "files"))
     (file,) = tmp_path.glob("files/folder=north/output_name=stock.v2--Counts.csv/*/part-*")
     assert file.read_text().splitlines() == lines
