@@ -40,7 +40,7 @@ def _report(spark: SparkSession, name: str, source_dir: str, output_dir: str | N
     if output_dir is None:
         return rows
     store = TableStore(spark, output_dir)
-    store.write(replace={name: rows}, file_format="csv")
+    store.write(export={name: rows})
     return store[name]
 
 

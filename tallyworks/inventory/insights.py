@@ -80,7 +80,7 @@ def slow_movers(
 def variance_by_category_and_zone(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     """Adjustment value and accuracy by category and zone, with subtotals for each and a grand total."""
     categories = catalogue(products).select("sku", "category")
-    labelled = lookup(variance_totals(snapshots, "sku", "zone"), categories, "sku").withColumns(
+    labelled = lookup(variance_totals(snapshots, "sku", "zone"), categories, "sku", keys_from=snapshots).withColumns(
         {"category": label(F.col("category")), "zone": label(F.col("zone"))}
     )
     return (

@@ -30,7 +30,7 @@ def adjustments_by_shift(movements: DataFrame, products: DataFrame) -> DataFrame
         F.expr(f"sum(IF({is_adjustment}, abs(CAST(quantity AS BIGINT)), 0)) AS adjusted_qty"),
     )
     return (
-        lookup(tallies, catalogue(products).select("sku", "unit_cost"), "sku", "left")
+        lookup(tallies, catalogue(products).select("sku", "unit_cost"), "sku", "left", keys_from=movements)
         .groupBy("shift", "zone")
         .agg(
             F.expr("sum(movements) AS movements"),

@@ -206,7 +206,7 @@ def historical_stockout_rate(
     levels = complete_snapshots(snapshots).groupBy("sku", "physical_qty").agg(F.expr("count(*) AS snapshots"))
     is_low = f"physical_qty <= reorder_point OR {_lasts_at_most('physical_qty', 'lead_time_days', policy)}"
     counts = (
-        lookup(levels, policies, "sku")
+        lookup(levels, policies, "sku", keys_from=snapshots)
         .withColumn("period", snapshot_period(snapshots))
         .selectExpr(
             "coalesce(sum(snapshots), 0) AS observations",

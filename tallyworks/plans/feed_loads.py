@@ -1,38 +1,25 @@
 """Loading CSV feeds into stored, typed tables. A load replaces all its tables at once, so it can always be repeated."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyworks.finance.sales import with_economics
 from tallyworks.functions.numbers import money_sum
 from tallyworks.inventory.positions import known_skus, missing_snapshot_values
 from tallyworks.operators.joins import lookup, side_by_side
-from tallyworks.session import derived_session
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Tables, TableStore
-from tallyworks.sources.tables import TableFolder, require_sources
+from tallyworks.sources.tables import open_feeds
 
 QUARANTINE = "quarantined_snapshots"
 
 log = logging.getLogger(__name__)
 
 
-def _open_feeds(
-    spark: SparkSession, feed_dir: str, schemas: Mapping[str, StructType], *, allow_empty: bool = False
-) -> dict[str, DataFrame]:
-    # Spark compares each file's header with the schema, but minds their case only in a case-sensitive session.
-    exact = derived_session(spark, {"spark.sql.caseSensitive": "true"})
-    feeds = TableFolder(exact, feed_dir)
-    require_sources(exact, feeds, schemas, allow_empty=allow_empty)
-    return {name: feeds[name] for name in schemas}
-
-
 def _read_totals(feed: DataFrame) -> list[Column]:
     """What to count while a feed is read, so that its sender can verify that nothing was lost or altered."""
     nulls = " + ".join(f"count_if({name} IS NULL)" for name in feed.columns)
@@ -54,7 +41,7 @@ def load_inventory(spark: SparkSession, feed_dir: str, output_dir: str) -> DataF
     observations = {name: Observation() for name in INVENTORY_SCHEMAS}
     tables = {
         name: feed.observe(observations[name], *_read_totals(feed))
-        for name, feed in _open_feeds(spark, feed_dir, INVENTORY_SCHEMAS).items()
+        for name, feed in open_feeds(spark, feed_dir, INVENTORY_SCHEMAS).items()
     }
     tables["product_master"] = materialize(tables["product_master"])
     tables["inventory_snapshot"], tables[QUARANTINE] = split_usable_snapshots(
@@ -93,7 +80,7 @@ def finance_control_totals(tables: Tables) -> DataFrame:
 
 def load_finance(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Store the three finance feeds, the sales with their economics, and return control totals of what was stored."""
-    tables = _open_feeds(spark, feed_dir, FINANCE_SCHEMAS, allow_empty=True)
+    tables = open_feeds(spark, feed_dir, FINANCE_SCHEMAS, allow_empty=True)
     store = TableStore(spark, output_dir)
     store.write(replace=tables | {"sales_orders": with_economics(tables["sales_orders"])})
     return finance_control_totals(store)

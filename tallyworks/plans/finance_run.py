@@ -13,7 +13,7 @@ from tallyworks.operators.ordering import preview
 from tallyworks.plans.publishing import Report, publish
 from tallyworks.sources.schemas import FINANCE_SCHEMAS
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import open_tables
+from tallyworks.sources.tables import load_sources
 
 PREVIEW_ROWS = {"monthly_financial_summary": 12, "receivables_aging": 10}
 
@@ -32,8 +32,7 @@ def export_reports(spark: SparkSession, source_dir: str, output_dir: str, as_of:
 
     The typed tables and every report's view stay queryable by name in this session.
     """
-    sources = open_tables(spark, source_dir)
-    tables = {name: sources[name].select(schema.names).to(schema) for name, schema in FINANCE_SCHEMAS.items()}
+    tables = load_sources(spark, source_dir, FINANCE_SCHEMAS, allow_empty=True)
     tables["sales_orders"] = with_economics(tables["sales_orders"])
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)

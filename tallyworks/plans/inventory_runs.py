@@ -20,14 +20,13 @@ from tallyworks.quality.suite import quality_report
 from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Tables, TableStore
-from tallyworks.sources.tables import open_tables, require_sources
+from tallyworks.sources.tables import load_sources
 
 log = logging.getLogger(__name__)
 
 
 def _checked_sources(spark: SparkSession, source_dir: str, *, allow_empty: bool = False) -> Tables:
-    tables = open_tables(spark, source_dir)
-    require_sources(spark, tables, INVENTORY_SCHEMAS, allow_empty=allow_empty)
+    tables = load_sources(spark, source_dir, INVENTORY_SCHEMAS, allow_empty=allow_empty)
     if log.isEnabledFor(logging.INFO):
         for name in INVENTORY_SCHEMAS:
             log.info("%s has %d rows", name, tables[name].count())
@@ -100,9 +99,8 @@ def run_strict_analysis(
     bins = materialize(bins)
     store = TableStore(spark, output_dir)
     store.write(
-        replace={
-            "sku_replenishment_queue": skus,
-            "sku_location_count_queue": bins,
+        replace={"sku_replenishment_queue": skus, "sku_location_count_queue": bins},
+        export={
             "tier_counts": _tier_counts(skus, bins).orderBy(F.desc("section"), position_in(F.col("item"), TIERS)),
             "urgent_skus": by_urgency(skus),
             "operating_rates": analysis.operating_rates,

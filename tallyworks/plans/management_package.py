@@ -90,5 +90,5 @@ def release_package(spark: SparkSession, reports_dir: str, package_dir: str) ->
         "top_count_priorities": counting.top_priorities(bins),
         "location_hotspots": counting.hotspots(reports["location_variance_summary"]),
     }
-    TableStore(spark, package_dir).write(replace=package, file_format="csv")
+    TableStore(spark, package_dir).write(export=package)
     return verdict

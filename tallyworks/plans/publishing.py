@@ -24,7 +24,7 @@ class Report(NamedTuple):
 def publish(spark: SparkSession, reports: Mapping[str, Report], output_dir: str) -> DataFrame:
     """Replace all the reports together, and return each one's row count and control total as read from its files."""
     store = TableStore(spark, output_dir)
-    store.write(replace={name: report.rows for name, report in reports.items()}, file_format="csv")
+    store.write(export={name: report.rows for name, report in reports.items()})
     for name in reports:
         log.info("Published %s with %d rows in %s", name, store.rows_written(name), *store.paths(name))
     return stack(

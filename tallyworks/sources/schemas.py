@@ -80,6 +80,12 @@ FINANCE_SCHEMAS = {
 
 SCHEMAS = INVENTORY_SCHEMAS | FINANCE_SCHEMAS
 
+# Shorter names under which two of the CSV feeds may also arrive.
+SHORT_FEED_NAMES = {"stock_transactions": "transactions", "demand_orders": "orders"}
+
+# Columns that a load adds to a table. A source may have them; they are worked out afresh wherever they are needed.
+DERIVED_COLUMNS = {"sales_orders": ("revenue", "cogs", "gross_profit")}
+
 # What should identify a row. The sources are raw exports, so nothing enforces it.
 INVENTORY_KEYS = {
     "product_master": ("sku",),

@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Collection, Iterator, Mapping
 from functools import partial
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,7 +37,7 @@ class Batch(NamedTuple):
 class _Entry(NamedTuple):
     """What a manifest records about one table."""
 
-    file_format: str
+    is_csv: bool
     schema: dict
     folders: list[str]
     rows_written: int
@@ -95,21 +95,23 @@ class TableStore(Mapping[str, DataFrame]):
         self,
         *,
         replace: Tables | None = None,
+        export: Tables | None = None,
         append: Tables | None = None,
         patch: Tables | None = None,
         batch: Batch | None = None,
-        file_format: Literal["parquet", "csv"] = "parquet",
     ) -> None:
         """Change several tables in one step; tables that aren't named stay as they are.
 
-        ``replace`` creates or replaces tables and ``append`` adds rows. ``patch`` replaces those partitions that its
-        rows name in their ``PARTITION`` column. A ``batch`` that was applied before is ignored.
+        ``replace`` creates or replaces Parquet tables, ``export`` does so as headed CSV, and ``append`` adds rows.
+        ``patch`` replaces those partitions that its rows name in their ``PARTITION`` column. A ``batch`` that was
+        applied before is ignored.
         """
         if batch and self.has_applied(batch):
             return
+        kinds = {self._written: replace, self._exported: export, self._appended: append, self._patched: patch}
         changes = [
-            (name, partial(change, name, rows, file_format))
-            for change, tables in ((self._replaced, replace), (self._appended, append), (self._patched, patch))
+            (name, partial(change, name, rows))
+            for change, tables in kinds.items()
             for name, rows in (tables or {}).items()
         ]
         names = [name for name, _ in changes]
@@ -144,36 +146,39 @@ class TableStore(Mapping[str, DataFrame]):
     def _read(self, entry: _Entry, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         paths = [self._folder / folder for folder in folders]
-        if entry.file_format == "csv":
+        if entry.is_csv:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _replaced(self, name: str, rows: DataFrame, file_format: str, partition_by: tuple[str, ...] = ()) -> _Entry:
+    def _written(self, name: str, rows: DataFrame, is_csv: bool = False, partition_by: str | None = None) -> _Entry:
         if not name.isidentifier():
             raise ValueError(f"A table name may hold only letters, digits and underscores: {name!r}")
         folder = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
-        if file_format == "csv":
+        if is_csv:
             write_csv(counted, self._folder / folder)
         else:
-            counted.write.parquet(self._folder / folder, partitionBy=list(partition_by))
-        schema = StructType([field for field in rows.schema if field.name not in partition_by])
-        return _Entry(file_format, schema.jsonValue(), [folder], written.get["rows"])
+            counted.write.parquet(self._folder / folder, partitionBy=partition_by)
+        schema = StructType([field for field in rows.schema if field.name != partition_by])
+        return _Entry(is_csv, schema.jsonValue(), [folder], written.get["rows"])
 
-    def _appended(self, name: str, rows: DataFrame, file_format: str) -> _Entry:
+    def _exported(self, name: str, rows: DataFrame) -> _Entry:
+        return self._written(name, rows, is_csv=True)
+
+    def _appended(self, name: str, rows: DataFrame) -> _Entry:
         if name not in self:
-            return self._replaced(name, rows, file_format)
+            return self._written(name, rows)
         current = self._entries[name]
-        added = self._replaced(name, self._conformed(name, rows), current.file_format)
+        added = self._written(name, self._conformed(name, rows), current.is_csv)
         return added._replace(folders=current.folders + added.folders)
 
-    def _patched(self, name: str, rows: DataFrame, file_format: str) -> _Entry:
+    def _patched(self, name: str, rows: DataFrame) -> _Entry:
         current = self._entries[name].folders if name in self else []
-        if file_format != "parquet" or not all(map(_partition_of, current)):
-            raise ValueError(f"Only a Parquet table that was always written by partition can be patched: {name}")
+        if not all(map(_partition_of, current)):
+            raise ValueError(f"Only a table that was always written by partition can be patched: {name}")
         conformed = self._conformed(name, rows, PARTITION) if name in self else rows
-        added = self._replaced(name, conformed, file_format, (PARTITION,))
+        added = self._written(name, conformed, partition_by=PARTITION)
         (folder,) = added.folders
         fresh = [f"{folder}/{entry}" for entry in self._folder.entries(folder) if entry.startswith(PARTITION)]
         return added._replace(folders=list({_partition_of(folder): folder for folder in current + fresh}.values()))

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.session import concurrently
+from tallyworks.session import concurrently, derived_session
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.schemas import DERIVED_COLUMNS, SCHEMAS, SHORT_FEED_NAMES
+from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.store import MANIFESTS, Tables, TableStore
 
 _ENDINGS = (".parquet", ".csv")
@@ -43,12 +44,19 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def is_csv(self, name: str) -> bool:
+        return self._find(name).endswith(".csv")
+
+    def _find(self, name: str) -> str:
+        for entry in (f"{name}.parquet", f"{name}.csv", f"{SHORT_FEED_NAMES.get(name, name)}.csv"):
+            if self._folder.has(entry):
+                return self._folder / entry
+        raise MissingTable(f"The source {name} is missing from {self._folder.path}")
+
     def _open(self, name: str) -> DataFrame:
-        if self._folder.has(f"{name}.parquet"):
-            return self._spark.read.parquet(self._folder / f"{name}.parquet")
-        if not self._folder.has(f"{name}.csv"):
-            raise MissingTable(f"There is no table {name} in {self._folder.path}")
-        path = self._folder / f"{name}.csv"
+        path = self._find(name)
+        if path.endswith(".parquet"):
+            return self._spark.read.parquet(path)
         if name in SCHEMAS:
             return read_csv(self._spark, path, SCHEMAS[name])
         return read_csv_inferred(self._spark, path, missing="NA")
@@ -59,17 +67,40 @@ def open_tables(spark: SparkSession, path: str | os.PathLike[str]) -> Tables:
     return TableStore(spark, path) if Folder(spark, path).has(MANIFESTS) else TableFolder(spark, path)
 
 
-def require_sources(
-    spark: SparkSession, tables: Tables, schemas: Mapping[str, StructType], *, allow_empty: bool = False
-) -> None:
-    """Raise ``SourceError`` unless every table is there, with exactly its declared columns and at least one row."""
-
-    def require(name: str) -> None:
-        if name not in tables:
-            raise SourceError(f"The source {name} is missing")
-        if tables[name].columns != schemas[name].names:
-            raise SourceError(f"The source {name} has the columns {tables[name].columns}, not {schemas[name].names}")
-        if not allow_empty and tables[name].isEmpty():
-            raise SourceError(f"The source {name} has no rows")
-
-    concurrently(spark, [partial(require, name) for name in schemas])
+def _checked(tables: Tables, name: str, schema: StructType, allow_empty: bool) -> DataFrame:
+    if name not in tables:
+        raise SourceError(f"The source {name} is missing")
+    found = [column for column in tables[name].columns if column not in DERIVED_COLUMNS.get(name, ())]
+    if found != schema.names:
+        raise SourceError(f"The source {name} has the columns {found}, not {schema.names}")
+    if not allow_empty and tables[name].isEmpty():
+        raise SourceError(f"The source {name} has no rows")
+    return tables[name].to(schema)
+
+
+def open_feeds(
+    spark: SparkSession, path: str, schemas: Mapping[str, StructType], *, allow_empty: bool = False
+) -> dict[str, DataFrame]:
+    """The declared tables of a folder, to be read once. Raises if one is missing, empty or has other columns."""
+    # Spark compares each CSV file's header with the schema, but minds their case only in a case-sensitive session.
+    exact = derived_session(spark, {"spark.sql.caseSensitive": "true"})
+    feeds = TableFolder(exact, path)
+    checks = [partial(_checked, feeds, name, schema, allow_empty) for name, schema in schemas.items()]
+    return dict(zip(schemas, concurrently(exact, checks)))
+
+
+def load_sources(
+    spark: SparkSession, path: str, schemas: Mapping[str, StructType], *, allow_empty: bool = False
+) -> dict[str, DataFrame]:
+    """Like ``open_feeds``, but for a job that reads its sources many times: CSV is parsed into typed tables first."""
+    tables = open_tables(spark, path)
+
+    def load(name: str) -> DataFrame:
+        if not (isinstance(tables, TableFolder) and tables.is_csv(name)):
+            return _checked(tables, name, schemas[name], allow_empty)
+        (feed,) = open_feeds(spark, path, {name: schemas[name]}, allow_empty=allow_empty).values()
+        parsed = scratch_path(spark, name)
+        feed.write.parquet(parsed)
+        return spark.read.schema(feed.schema).parquet(parsed)
+
+    return dict(zip(schemas, concurrently(spark, [partial(load, name) for name in schemas])))

@@ -1,9 +1,9 @@
 """Proposing joins from column names, and turning the approved ones into views."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from itertools import combinations, product
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,12 +45,14 @@ class Relationship(NamedTuple):
 
 def propose(columns: Mapping[str, Iterable[str]]) -> list[Relationship]:
     """The relationships that the column names of some tables suggest. Only names are compared, never rows."""
+    families = defaultdict(list)
+    for table in sorted(columns):
+        for name in columns[table]:
+            families["id" if name.endswith("_id") else name].append((table, name))
     candidates = (
-        Relationship(source, source_column, target, target_column)
-        for source, target in combinations(sorted(columns), 2)
-        for source_column, target_column in product(columns[source], columns[target])
+        Relationship(*source, *target) for family in families.values() for source, target in combinations(family, 2)
     )
-    return sorted(candidate for candidate in candidates if candidate.reason)
+    return sorted(each for each in candidates if each.source_table != each.target_table and each.reason)
 
 
 def view_names(relationships: list[Relationship], taken: Iterable[str] = ()) -> dict[Relationship, str]:

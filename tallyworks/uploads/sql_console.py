@@ -49,7 +49,7 @@ def run_statement(exports: TableStore, name: str, statement: str, args: Mapping[
         result = exports.spark.sql(statement, args=dict(args or {}))
         if not result.columns:
             return Outcome(name, statement, DONE)
-        exports.write(replace={name: _exportable(result)}, file_format="csv")
+        exports.write(export={name: _exportable(result)})
     except PySparkException as error:
         return Outcome(name, statement, FAILED, error=str(error).strip().splitlines()[0])
     except Py4JJavaError as error:

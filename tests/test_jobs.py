@@ -104,7 +104,7 @@ def clean_reports(spark, tmp_path_factory):
 def reports(spark, clean_reports, tmp_path):
     """A copy of the clean warehouse's reports that a test may damage."""
     copy = TableStore(spark, tmp_path / "reports")
-    copy.write(replace=clean_reports[0], file_format="csv")
+    copy.write(export=clean_reports[0])
     return copy
 
 
@@ -125,14 +125,14 @@ def test_a_package_is_released_and_then_survives_a_block(spark, reports, tmp_pat
 
     status = F.expr("IF(check_name LIKE '%shipments', 'pass', status)")
     checks = reports[management_package.CHECKS].withColumn("status", status)
-    reports.write(replace={management_package.CHECKS: checks}, file_format="csv")
+    reports.write(export={management_package.CHECKS: checks})
     with pytest.raises(management_package.PackageBlocked, match="delayed_shipments.*partial_shipments"):
         management_package.release_package(spark, *folders)
     assert TableStore(spark, folders[1]).version == package.version
 
 
 def test_damaged_reports_block_the_package(reports):
-    reports.write(replace={"kpi_summary": reports["kpi_summary"].drop("metric_unit")}, file_format="csv")
+    reports.write(export={"kpi_summary": reports["kpi_summary"].drop("metric_unit")})
     (stockouts,), (locations,) = reports.paths("stockout_risk_report"), reports.paths("location_variance_summary")
     Path(stockouts, "extra.csv").write_text(next(Path(stockouts).glob("part-*")).read_text())
     Path(locations, "extra.csv").write_text("other,header\n1,2\n")

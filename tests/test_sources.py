@@ -10,7 +10,7 @@ from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from tallyworks.sources.store import PARTITION, Batch, TableStore
-from tallyworks.sources.tables import SourceError, open_tables, require_sources
+from tallyworks.sources.tables import SourceError, load_sources, open_tables
 from tests.support import JOB_FAILURE, assert_same_rows, day, frame, plan_of, tuples
 
 
@@ -42,17 +42,23 @@ def test_types_are_inferred_for_unknown_files(spark, tmp_path):
     assert open_tables(spark, tmp_path)["people"].dtypes == inferred.dtypes
 
 
-def test_sources_must_be_present_filled_and_as_declared(spark):
+def test_sources_must_be_present_filled_and_as_declared(spark, tmp_path):
     declared = {"cash_receipts": SCHEMAS["cash_receipts"]}
     good = frame(spark, "cash_receipts", [{"receipt_id": "R1"}])
-    require_sources(spark, {"cash_receipts": good}, declared)
-    for tables, complaint in [
-        ({}, "missing"),
-        ({"cash_receipts": good.limit(0)}, "no rows"),
-        ({"cash_receipts": good.select(good.columns[::-1])}, "columns"),
-    ]:
+    for number, rows in enumerate([good, good.limit(0), good.select(good.columns[::-1])]):
+        rows.write.parquet(f"{tmp_path}/{number}/cash_receipts.parquet")
+    assert_same_rows(load_sources(spark, f"{tmp_path}/0", declared)["cash_receipts"], good)
+    for number, complaint in enumerate(["has no rows", "has the columns", "is missing"], start=1):
         with pytest.raises(SourceError, match=complaint):
-            require_sources(spark, tables, declared)
+            load_sources(spark, f"{tmp_path}/{number}", declared)
+
+
+def test_a_csv_source_is_parsed_once_and_may_have_its_short_name(spark, tmp_path):
+    orders = frame(spark, "demand_orders", [{"order_id": "O1", "order_date": day(1)}])
+    write_csv(orders, str(tmp_path / "orders.csv"))
+    (loaded,) = load_sources(spark, str(tmp_path), {"demand_orders": orders.schema}).values()
+    assert_same_rows(loaded, orders)
+    assert all(path.endswith(".parquet") for path in loaded.inputFiles())
 
 
 def test_a_failed_write_changes_no_table(spark, tmp_path):
