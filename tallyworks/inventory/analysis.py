@@ -74,7 +74,7 @@ class InventoryAnalysis:
 
     @computed_once
     def pair_tiers(self) -> DataFrame:
-        return counting.control_tiers(self.pairs, self.activity, self.control_policy)
+        return counting.control_tiers(self.pairs, counting.pair_recounts(self.counts), self.control_policy)
 
     @computed_once
     def pair_scores(self) -> DataFrame:

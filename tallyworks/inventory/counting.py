@@ -1,7 +1,5 @@
 """Which bins to count, and how often. This looks only at record accuracy, never at demand or supply."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +93,11 @@ def pair_activity(counts: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def pair_recounts(counts: DataFrame) -> DataFrame:
+    """The one part of ``pair_activity`` that tiers depend on, for which the movements needn't be read."""
+    return count_outcomes(counts).where("recount_count = 1").groupBy(*PAIR).agg(F.expr("count(*) AS recount_count"))
+
+
 def _with_tiers(facts: DataFrame, high_exposure: Column, policy: ControlPolicy) -> DataFrame:
     tier, reason = first_match(_rules(policy))
     location_flag = F.expr(f"recurring_variance_pairs >= {policy.recurring_pairs_per_location}")
@@ -116,10 +119,9 @@ def control_tiers(pairs: DataFrame, activity: DataFrame, policy: ControlPolicy)
     return _with_tiers(facts, high_exposure, policy)
 
 
-def control_tier_report(pairs: DataFrame, counts: DataFrame, policy: ControlPolicy) -> DataFrame:
-    """Tiers and count frequencies alone, for which the movements needn't be read."""
-    recounts = count_outcomes(counts).where("recount_count = 1").groupBy(*PAIR).agg(F.expr("count(*) AS recount_count"))
-    return flags_to_yes_no(control_tiers(pairs, recounts, policy).selectExpr(*_TIER_COLUMNS))
+def control_tier_report(tiered: DataFrame) -> DataFrame:
+    """Each pair's tier and count frequency, with the state of its location."""
+    return flags_to_yes_no(tiered.selectExpr(*_TIER_COLUMNS))
 
 
 def strict_control_tiers(pairs: DataFrame, counts: DataFrame, movements: DataFrame, policy: ControlPolicy) -> DataFrame:
@@ -127,7 +129,7 @@ def strict_control_tiers(pairs: DataFrame, counts: DataFrame, movements: DataFra
 
     It ignores scheduling and accepts only an upper-case ``Y`` as a flag.
     """
-    cut: Decimal = money_percentiles(pairs, ["adjustment_exposure"], policy.high_exposure_percentile).popitem()[1]
+    (cut,) = money_percentiles(pairs, ["adjustment_exposure"], policy.high_exposure_percentile).values()
     counted = counts.groupBy(*PAIR).agg(
         F.expr("count(*) AS count_records"),
         F.expr("count_if(completed_flag = 'Y') AS completed_count"),

@@ -65,8 +65,7 @@ def pair_count_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_control_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sku and location's control tier and how often it should be counted."""
-    analysis = _analysis(spark, data_dir)
-    return counting.control_tier_report(analysis.pairs, analysis.counts, analysis.control_policy)
+    return counting.control_tier_report(_analysis(spark, data_dir).pair_tiers)
 
 
 def cycle_count_queue(spark: SparkSession, data_dir: str) -> DataFrame:

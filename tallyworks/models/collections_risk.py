@@ -18,9 +18,12 @@ def labelled_orders(sales: DataFrame, receipts: DataFrame, grace_days: int = GRA
     """Dated orders of positive value, with their largest line and whether they were ``paid_late``.
 
     An order is late if its receipts don't cover it by its ``deadline``: its date plus terms plus the grace period.
+    One that consists of copies of a single line is marked as ``billed_twice``, since customers pay only one of them.
     """
+    line = f"struct({LINE_REVENUE} AS revenue, region, channel, product)"
+    billed_twice = F.expr(f"count(*) > 1 AND min({line}) = max({line}) AS billed_twice")
     orders = materialize(
-        order_totals(sales, F.expr(f"max(struct({LINE_REVENUE} AS revenue, region, channel, product)) AS main_line"))
+        order_totals(sales, F.expr(f"max({line}) AS main_line"), billed_twice)
         .where("order_date IS NOT NULL AND order_value > 0")
         .withColumn("deadline", F.expr(f"date_add(order_date, payment_terms_days + {grace_days:d})"))
     )
@@ -45,7 +48,7 @@ def collection_risk(sales: DataFrame, receipts: DataFrame, today: date, grace_da
         materialize(orders.where(F.col("deadline") < today)),
         orders.where(F.col("order_date") >= today),
         F.col("paid_late"),
-        categories | {"terms": F.col("payment_terms_days")},
+        categories | {"terms": F.col("payment_terms_days"), "billed_twice": F.col("billed_twice")},
         {"value": F.col("order_value")},
         "risk",
     )

@@ -64,48 +64,51 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_task: int) -> list[tuple[int, int, int]]:
+    """The hash of each key with too many matches for one task, and the height and width of a grid that divides them."""
+    sides = [left_keys.selectExpr("_hash", "1 AS on_left"), right_keys.selectExpr("_hash", "1 AS on_right")]
+    counts = stack(sides).groupBy("_hash").agg(F.expr("count(on_left) AS lefts"), F.expr("count(on_right) AS rights"))
+    matches = F.expr("CAST(lefts AS DOUBLE) * rights")
+    grids = []
+    for key_hash, lefts, rights in counts.where(matches > rows_per_task).orderBy(matches.desc()).take(MAX_HOT_KEYS):
+        cells = min(math.ceil(lefts * rights / rows_per_task), MAX_SALTS)
+        height = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
+        grids.append((key_hash, height, math.ceil(cells / height)))
+    return grids
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, rows_per_task: int = JOINED_ROWS_PER_TASK
 ) -> DataFrame:
     """An inner join of tables with different column names, in which a key may be frequent on either side or on both.
 
     Counting the keys first shows which would give one task too many joined rows. The matches of such a key are cut
-    into a grid: each left row falls into one of its rows, each right row into one of its columns.
+    into a grid: each left row goes to one row of cells and each right row to one column, so every two meet just once.
+    All other keys are joined as usual, in a grid of one cell.
     """
-    spark = left.sparkSession
-    sides = [
-        side.selectExpr(f"{quoted(key)} AS key", f"{side is left} AS is_left")
+    key_type = left.select(column(left_key)).union(right.select(column(right_key))).schema[0].dataType
+    hashed_left, hashed_right = (
+        side.where(column(key).isNotNull()).withColumn("_hash", F.xxhash64(column(key).cast(key_type)))
         for side, key in ((left, left_key), (right, right_key))
-    ]
-    counts = stack(sides).where("key IS NOT NULL").groupBy("key").agg(
-        F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights")
     )
-    joined_rows = F.expr("CAST(lefts AS DOUBLE) * rights")
-    hottest = counts.where(joined_rows > rows_per_task).orderBy(joined_rows.desc()).limit(MAX_HOT_KEYS)
-    grids = []
-    for key_hash, lefts, rights in hottest.selectExpr("xxhash64(key)", "lefts", "rights").collect():
-        cells = min(math.ceil(lefts * rights / rows_per_task), MAX_SALTS)
-        height = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
-        grids.append((key_hash, height, math.ceil(cells / height)))
-    matches = column(left_key) == column(right_key)
+    same_key = column(left_key) == column(right_key)
+    grids = _hot_key_grids(hashed_left, hashed_right, rows_per_task)
     if not grids:
-        return left.join(right, matches)
-
-    sizes = literal_rows(spark, {grid[0]: grid for grid in grids}.values(), "_hash bigint, _height int, _width int")
-    key_type = counts.schema["key"].dataType
+        return left.join(right, same_key)
+    sizes = F.broadcast(literal_rows(left.sparkSession, grids, "_hash bigint, _height int, _width int"))
 
-    def placed(side: DataFrame, key: str, cell: str, name: str) -> DataFrame:
-        hashed = side.where(column(key).isNotNull()).withColumn("_hash", F.xxhash64(column(key).cast(key_type)))
-        sized = hashed.join(F.broadcast(sizes), "_hash", "left").fillna(1, ["_height", "_width"])
-        salted = sized.withColumn("_salt", F.expr(_salt(side)))
-        spread = salted.select(*map(column, side.columns), F.expr(cell).alias(name))
+    def placed(side: DataFrame, key: str, cell_name: str, cells: str) -> DataFrame:
+        sized = side.join(sizes, "_hash", "left").fillna(1, ["_height", "_width"])
+        spread = sized.withColumn("_salt", F.expr(_salt(side))).withColumn(cell_name, F.explode(F.expr(cells)))
         # A fixed number of partitions, because adaptive execution would merge them by the size of their small input.
-        return spread.repartition(_shuffle_partitions(side), column(key), name)
+        return spread.repartition(_shuffle_partitions(side), column(key), cell_name)
 
-    row_cells = "explode(transform(sequence(0, _width - 1), place -> pmod(_salt, _height) * _width + place))"
-    column_cells = "explode(transform(sequence(0, _height - 1), place -> place * _width + pmod(_salt, _width)))"
-    in_rows, in_columns = placed(left, left_key, row_cells, "_left"), placed(right, right_key, column_cells, "_right")
-    return in_rows.join(in_columns, matches & F.expr("_left = _right")).drop("_left", "_right")
+    row_of_cells = "transform(sequence(0, _width - 1), place -> pmod(_salt, _height) * _width + place)"
+    column_of_cells = "transform(sequence(0, _height - 1), place -> place * _width + pmod(_salt, _width))"
+    joined = placed(hashed_left, left_key, "_left_cell", row_of_cells).join(
+        placed(hashed_right, right_key, "_right_cell", column_of_cells), same_key & F.expr("_left_cell = _right_cell")
+    )
+    return joined.select(*map(column, left.columns + right.columns))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyworks.quality.checks import FAIL, PASS
 from tallyworks.quality.outputs import expected_queue_sizes
 from tallyworks.quality.sources import Expectations
 from tallyworks.quality.suite import quality_report
+from tallyworks.session import concurrently
 from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Tables, TableStore
@@ -46,9 +47,11 @@ def run_analysis(
     Failed checks don't hold the reports back. They are what the management package is gated on.
     """
     analysis = InventoryAnalysis(_checked_sources(spark, source_dir), supply_policy, control_policy)
-    kpis, skus, bins, locations, stockouts = analysis.build(
-        "kpi_summary", "replenishment_queue", "count_queue", "location_summary", "stockout_report"
+    checks, kpis, locations = concurrently(
+        spark,
+        [lambda: quality_report(analysis, expected), lambda: analysis.kpi_summary, lambda: analysis.location_summary],
     )
+    skus, bins, stockouts = analysis.replenishment_queue, analysis.count_queue, analysis.stockout_report
     if log.isEnabledFor(logging.INFO):
         for row in tier_distribution(skus, bins).collect():
             log.info("%s %s: %d", row.breakdown, row.label, row.records)
@@ -58,7 +61,7 @@ def run_analysis(
         "sku_location_count_priorities": Report(bins.orderBy("priority_rank"), "location_adjustment_exposure"),
         "location_variance_summary": Report(locations.orderBy("priority_rank"), "total_adjustment_value"),
         "stockout_risk_report": Report(stockouts.orderBy("priority_rank"), "total_physical_qty"),
-        "data_quality_checks": Report(quality_report(analysis, expected), "records_affected"),
+        "data_quality_checks": Report(checks, "records_affected"),
     }
     return publish(spark, reports, output_dir)
 

@@ -6,6 +6,8 @@ from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.operators.joins import stack
 from tallyworks.quality.outputs import queue_checks
 from tallyworks.quality.sources import Expectations, completeness_checks, rule_checks
+from tallyworks.session import concurrently
+from tallyworks.sources.scratch import materialize
 
 
 def output_checks(analysis: InventoryAnalysis) -> DataFrame:
@@ -14,7 +16,13 @@ def output_checks(analysis: InventoryAnalysis) -> DataFrame:
 
 
 def quality_report(analysis: InventoryAnalysis, expected: Expectations = Expectations()) -> DataFrame:
-    """Every source and output check as one table. Bad rows fail checks; they never stop the job."""
-    return stack(
-        [completeness_checks(analysis.tables), rule_checks(analysis.tables, expected), output_checks(analysis)]
-    )
+    """Every source and output check as one table. Bad rows fail checks; they never stop the job.
+
+    The sources are checked while the queues are still being built.
+    """
+    parts = [
+        lambda: materialize(completeness_checks(analysis.tables)),
+        lambda: materialize(rule_checks(analysis.tables, expected)),
+        lambda: output_checks(analysis),
+    ]
+    return stack(concurrently(analysis.products.sparkSession, parts))

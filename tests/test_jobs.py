@@ -132,6 +132,7 @@ def test_a_package_is_released_and_then_survives_a_block(spark, reports, tmp_pat
 
 
 def test_damaged_reports_block_the_package(reports):
+    # The damage is made up for the test: a lost column, a doubled file and a stray file.
     reports.write(export={"kpi_summary": reports["kpi_summary"].drop("metric_unit")})
     (stockouts,), (locations,) = reports.paths("stockout_risk_report"), reports.paths("location_variance_summary")
     Path(stockouts, "extra.csv").write_text(next(Path(stockouts).glob("part-*")).read_text())

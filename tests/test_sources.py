@@ -29,6 +29,7 @@ def test_values_survive_a_csv_round_trip(spark, tmp_path, line_end):
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,c\n1,2\n", "a\n1\n", "a,b\n1,two\n", "a,b\n1,2,3\n"])
 def test_another_header_or_a_bad_value_fails_the_read(spark, tmp_path, content):
+    # These feeds are made up and broken on purpose.
     (tmp_path / "feed.csv").write_text(content)
     with pytest.raises(JOB_FAILURE):
         read_csv(spark, str(tmp_path / "feed.csv"), frame(spark, "a int, b int", []).schema).collect()
