@@ -56,10 +56,13 @@ def _leaders(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup(rows, leaders.toDF(name, "_leader"), name, "left")
-    return joined.withColumn(name, F.coalesce("_leader", name)).select(rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *names: str) -> DataFrame:
+    """Replace the nodes in some columns by their leaders, where they have one."""
+    followed = rows
+    for name in names:
+        joined = lookup(followed, leaders.toDF(name, "_leader"), name, "left", keys_from=rows)
+        followed = joined.withColumn(name, F.coalesce("_leader", name)).select(rows.columns)
+    return followed
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -75,14 +78,14 @@ def connected_groups(nodes: DataFrame, links: DataFrame, chunk_size: int = LINKS
     passes: list[DataFrame] = []
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, len(passes), chunk_size))
-        remaining = _distinct_links(_follow(_follow(remaining, "a", leaders), "b", leaders))
+        remaining = _distinct_links(_follow(remaining, leaders, "a", "b"))
         passes.append(leaders)
 
     # Resolving the passes from the last one backwards keeps each join as small as the graph was at that pass.
     steps = [nodes.toDF("node").selectExpr("node", "node AS leader"), *passes]
     members = steps.pop()
     while steps:
-        members = materialize(_follow(steps.pop(), "leader", members))
+        members = materialize(_follow(steps.pop(), members, "leader"))
 
     groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, "leader").select(F.col("node").alias(nodes.columns[0]), "group_id", "group_size")

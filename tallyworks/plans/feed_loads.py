@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.finance.sales import with_economics
 from tallyworks.functions.numbers import money_sum
-from tallyworks.inventory.positions import known_skus, missing_snapshot_values
+from tallyworks.inventory.positions import PAIR, known_skus, missing_snapshot_values
 from tallyworks.operators.joins import lookup, side_by_side
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS
@@ -36,6 +36,15 @@ def split_usable_snapshots(snapshots: DataFrame, products: DataFrame) -> tuple[D
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
+def _clustered_by_bin(snapshots: DataFrame) -> DataFrame:
+    """Put each bin's history side by side, splitting partitions that a busy bin would overfill.
+
+    Feeds arrive by date, so a task would see each bin once and have nothing to combine. Paying for this one shuffle
+    lets every later report reduce a bin to a few rows before its own.
+    """
+    return snapshots.hint("rebalance", *PAIR).sortWithinPartitions(*PAIR, "snapshot_date")
+
+
 def load_inventory(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Store the five inventory feeds, with unusable snapshots in quarantine, and return each feed's control totals."""
     observations = {name: Observation() for name in INVENTORY_SCHEMAS}
@@ -44,11 +53,9 @@ def load_inventory(spark: SparkSession, feed_dir: str, output_dir: str) -> DataF
         for name, feed in open_feeds(spark, feed_dir, INVENTORY_SCHEMAS).items()
     }
     tables["product_master"] = materialize(tables["product_master"])
-    tables["inventory_snapshot"], tables[QUARANTINE] = split_usable_snapshots(
-        materialize(tables["inventory_snapshot"]), tables["product_master"]
-    )
+    usable, unusable = split_usable_snapshots(materialize(tables["inventory_snapshot"]), tables["product_master"])
     store = TableStore(spark, output_dir)
-    store.write(replace=tables)
+    store.write(replace=tables | {"inventory_snapshot": _clustered_by_bin(usable), QUARANTINE: unusable})
 
     totals = []
     for name, observation in observations.items():

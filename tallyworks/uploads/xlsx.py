@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 from tallyworks.session import ship_with_tasks
 
@@ -85,6 +85,8 @@ def _filled_rows(archive: ZipFile, part: str, shared_strings: list[str]) -> Iter
 
 def _cells(content: bytes) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as archive:
+        if any(part.compress_type not in (ZIP_STORED, ZIP_DEFLATED) for part in archive.infolist()):
+            raise ValueError("The parts of a workbook are either stored or deflated")
         workbook = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, workbook)
         strings = []

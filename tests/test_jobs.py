@@ -51,6 +51,14 @@ def test_inventory_feeds_load_with_a_quarantine_and_load_again(spark, tmp_path):
     assert reasons == {"X": "unknown sku", "A": "missing location, system_qty"}
 
 
+def test_loaded_snapshots_lie_bin_by_bin(spark, tmp_path):
+    by_date = [(day(number), sku, "B1", "Z", 1, 1, 2) for number in range(3) for sku in "CAB"]
+    feeds = write_feeds(tmp_path / "feeds", ROWS | {"inventory_snapshot": by_date})
+    feed_loads.load_inventory(spark, feeds, str(tmp_path / "store"))
+    stored = tuples(open_tables(spark, tmp_path / "store")["inventory_snapshot"], "sku", "snapshot_date")
+    assert stored == [(sku, day(number)) for sku in "ABC" for number in range(3)]
+
+
 @pytest.mark.parametrize("old, new", [("sku,location", "location,sku"), ("count_id", "COUNT_ID"), (",0,", ",x,")])
 def test_a_feed_with_another_header_or_a_bad_value_stores_nothing(spark, tmp_path, old, new):
     feeds = write_feeds(tmp_path / "feeds", ROWS)

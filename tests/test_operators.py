@@ -16,6 +16,7 @@ from tallyworks.operators.day_sets import day_sets
 from tallyworks.operators.joins import join_many_to_many, lookup, side_by_side
 from tallyworks.operators.sampling import repeatable_sample
 from tallyworks.operators.selection import select_rows, slice_rows
+from tallyworks.session import derived_session
 from tests.support import assert_same_rows, by_key, day, frame, plan_of, tuples
 
 
@@ -144,6 +145,13 @@ def test_components_of_a_long_chain_a_star_and_loners(wide_spark):
     assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 
+def test_components_join_up_across_the_chunks_of_one_task(spark):
+    session = derived_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    links = session.range(20).selectExpr("id", "id + 2")
+    found = connected_groups(session.range(22), links, chunk_size=8)
+    assert_same_rows(found, [(node, node % 2, 11) for node in range(22)])
+
+
 def test_a_column_is_numeric_from_nine_tenths_of_the_rows(spark):
     rows = spark.range(100).selectExpr(
         "id", "IF(id < 90, CAST(id AS STRING), 'n/a') AS `nine.ty`", "IF(id < 89, CAST(id AS STRING), NULL) AS fewer"

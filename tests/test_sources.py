@@ -35,6 +35,13 @@ def test_another_header_or_a_bad_value_fails_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path / "feed.csv"), frame(spark, "a int, b int", []).schema).collect()
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, line_breaks):
+    (tmp_path / "feed.csv").write_text("a,b\r\n1,2\r\n", encoding="utf-8-sig")
+    schema = frame(spark, "a int, b int", []).schema
+    assert tuples(read_csv(spark, str(tmp_path / "feed.csv"), schema, line_breaks=line_breaks)) == [(1, 2)]
+
+
 def test_types_are_inferred_for_unknown_files(spark, tmp_path):
     (tmp_path / "people.csv").write_text("name,age,born\nAl,NA,2001-02-03\nBo,7,NA\n")
     inferred = read_csv_inferred(spark, str(tmp_path / "people.csv"), missing="NA")
