@@ -11,6 +11,9 @@ from tallyworks.operators.joins import stack
 
 DEFAULT_AS_OF = date(2024, 12, 31)
 
+# The day on which an order falls due, as a number: absurd payment terms would overflow a date.
+DUE_DAY = "(unix_date(order_date) + CAST(payment_terms_days AS BIGINT))"
+
 
 def order_totals(sales: DataFrame, *further: Column) -> DataFrame:
     """One row per order: its earliest date, longest payment terms and total value, and any further aggregates."""
@@ -120,7 +123,7 @@ def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
                 "order_id",
                 "trunc(order_date, 'month') AS month",
                 "order_value AS change",
-                "date_add(order_date, payment_terms_days) AS due_date",
+                f"{DUE_DAY} AS due_day",
             ),
             receipts.where("receipt_date IS NOT NULL AND order_id IS NOT NULL")
             .groupBy("order_id", month_of("receipt_date").alias("month"))
@@ -128,30 +131,31 @@ def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
         ]
     )
     # Advance payments come before the row that brings the due date, so they start no stretch of their own.
-    in_order = Window.partitionBy("order_id").orderBy("month", F.desc_nulls_last("due_date"))
+    in_order = Window.partitionBy("order_id").orderBy("month", F.desc_nulls_last("due_day"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     final_month = orders.selectExpr("trunc(max(order_date), 'month')").scalar()
     stretches = (
         events.select(
             F.col("month").alias("first_month"),
             F.least(F.add_months(F.lead("month").over(in_order), -1), final_month).alias("last_month"),
-            F.max("due_date").over(so_far).alias("due_date"),
+            F.max("due_day").over(so_far).alias("due_day"),
             F.sum("change").over(so_far).alias("balance"),
         )
-        .where("due_date IS NOT NULL AND balance > 0 AND first_month <= last_month")
-        .groupBy("first_month", "last_month", "due_date")
+        .where("due_day IS NOT NULL AND balance > 0 AND first_month <= last_month")
+        .groupBy("first_month", "last_month", "due_day")
         .agg(F.expr("count(*) AS orders"), money_sum("balance").alias("balance"))
     )
     bucket = """
-        CASE WHEN as_of_date <= due_date THEN 'Current'
-             WHEN datediff(as_of_date, due_date) <= 30 THEN '1-30'
-             WHEN datediff(as_of_date, due_date) <= 60 THEN '31-60'
+        CASE WHEN overdue <= 0 THEN 'Current'
+             WHEN overdue <= 30 THEN '1-30'
+             WHEN overdue <= 60 THEN '31-60'
              ELSE '61+'
         END AS aging_bucket"""
     return (
         stretches.withColumn("later_months", F.expr("CAST(months_between(last_month, first_month) AS INT)"))
         .withColumn("step", F.expr("explode(sequence(0, later_months))"))
         .withColumn("as_of_date", F.expr("last_day(add_months(first_month, step))"))
+        .withColumn("overdue", F.expr("unix_date(as_of_date) - due_day"))
         .groupBy("as_of_date", F.expr(bucket))
         .agg(F.expr("sum(orders) AS open_orders"), money_sum("balance").alias("open_balance"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.finance.receivables import order_totals
+from tallyworks.finance.receivables import DUE_DAY, order_totals
 from tallyworks.finance.sales import LINE_REVENUE
 from tallyworks.functions.numbers import money_sum
 from tallyworks.models.classifier import with_probability
@@ -25,13 +25,13 @@ def labelled_orders(sales: DataFrame, receipts: DataFrame, grace_days: int = GRA
     orders = materialize(
         order_totals(sales, F.expr(f"max({line}) AS main_line"), billed_twice)
         .where("order_date IS NOT NULL AND order_value > 0")
-        .withColumn("deadline", F.expr(f"date_add(order_date, payment_terms_days + {grace_days:d})"))
+        .withColumn("deadline", F.expr(f"{DUE_DAY} + {grace_days:d}"))
     )
     in_time = (
         receipts.groupBy("order_id", "receipt_date")
         .agg(F.expr("sum(cash_received) AS cash"))
         .join(orders.select("order_id", "deadline"), "order_id")
-        .where("receipt_date <= deadline")
+        .where("unix_date(receipt_date) <= deadline")
         .groupBy("order_id")
         .agg(money_sum("cash").alias("collected"))
     )
@@ -45,7 +45,7 @@ def collection_risk(sales: DataFrame, receipts: DataFrame, today: date, grace_da
     orders = labelled_orders(sales, receipts, grace_days)
     categories = {name: F.col(f"main_line.{name}") for name in ("region", "channel", "product")}
     scored = with_probability(
-        materialize(orders.where(F.col("deadline") < today)),
+        materialize(orders.where(F.col("deadline") < F.unix_date(F.lit(today)))),
         orders.where(F.col("order_date") >= today),
         F.col("paid_late"),
         categories | {"terms": F.col("payment_terms_days"), "billed_twice": F.col("billed_twice")},

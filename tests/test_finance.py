@@ -61,6 +61,11 @@ def test_month_ends_follow_advances_settlements_and_refunds(spark):
     assert sorted(tuples(receivables.month_end_aging(orders, cash))) == expected
 
 
+def test_endless_payment_terms_keep_an_order_current(spark):
+    aged = receivables.month_end_aging(sold(spark, ("O", JANUARY, 100, 2**31 - 1)), received(spark))
+    assert tuples(aged, "aging_bucket") == [("Current",)]
+
+
 @pytest.mark.parametrize(
     "all_months, cumulative", [(False, {JANUARY: -20, MARCH: 10}), (True, {JANUARY: -20, FEBRUARY: 30, MARCH: 60})]
 )

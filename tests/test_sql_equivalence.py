@@ -1,5 +1,9 @@
 """Every report that SQL can state gives the rows of that SQL, on the sample tables and on awkward made-up ones."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from tallyworks.explore import duckdb_sql as explore_sql
@@ -12,6 +16,7 @@ from tallyworks.plans import duckdb_sql as plans_sql
 from tallyworks.plans import queries as plans
 from tallyworks.quality import duckdb_sql as quality_sql
 from tallyworks.quality import queries as quality
+from tallyworks.session import derived_session
 from tallyworks.uploads import duckdb_sql as uploads_sql
 from tallyworks.uploads import queries as uploads
 from tests.support import assert_matches_sql, plan_of
@@ -95,50 +100,65 @@ STATEMENTS = {
     plans.finance_report_export: plans_sql.FINANCE_REPORT_TOTALS,
 }
 
+# The reports whose joins, ranks or quantiles take another path on large tables.
+SCALE_DEPENDENT = [
+    inventory.replenishment_queue,
+    inventory.cycle_count_queue,
+    inventory.historical_stockout_rate,
+    inventory.adjustments_by_shift,
+    inventory.exposure_pareto,
+    quality.dq_source_rules,
+    explore.slicer_options,
+    explore.box_statistics,
+]
+
+# The reports that have rows even without input, or that look at their input before they are planned.
+EMPTINESS_DEPENDENT = [
+    inventory.kpi_summary,
+    inventory.tier_distribution,
+    inventory.value_risk_segments,
+    quality.dq_report,
+    explore.column_profile,
+    explore.numeric_column_inference,
+    explore.age_histogram,
+    uploads.join_key_evidence,
+]
+
 # Plan nodes that pair every row with every other, or that hand rows to Python one at a time.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "messy_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_report_equals_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
+class Case(NamedTuple):
+    """A report, and the fixtures that give it its tables and its session."""
+
+    query: Callable
+    folder: str
+    session: str = "spark"
+
+
+CASES = [
+    *(Case(query, folder) for query in STATEMENTS for folder in ("small_dir", "messy_dir")),
+    *(Case(query, "messy_dir", "wide_spark") for query in SCALE_DEPENDENT),
+    *(Case(query, "empty_dir") for query in EMPTINESS_DEPENDENT),
+]
+
+
+def compare(query, data_dir, spark):
+    result = query(derived_session(spark, {}), data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
-    assert not [node for node in UNSCALABLE if node in plan_of(result)]
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        inventory.replenishment_queue,
-        inventory.cycle_count_queue,
-        inventory.historical_stockout_rate,
-        inventory.adjustments_by_shift,
-        inventory.exposure_pareto,
-        quality.dq_source_rules,
-        explore.slicer_options,
-        explore.box_statistics,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_report_is_the_same_with_salted_joins_and_many_ranges(wide_spark, messy_dir, query):
-    assert_matches_sql(query(wide_spark, messy_dir), STATEMENTS[query], messy_dir)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        inventory.kpi_summary,
-        inventory.tier_distribution,
-        inventory.value_risk_segments,
-        quality.dq_report,
-        explore.column_profile,
-        explore.numeric_column_inference,
-        explore.age_histogram,
-        uploads.join_key_evidence,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_report_copes_with_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+    plan = plan_of(result)
+    assert not [node for node in UNSCALABLE if node in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected cases, running a few at a time in sessions of their own, since one alone leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case.query, *map(request.getfixturevalue, case[1:])) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: "-".join([case.query.__name__, *case[1:]]))
+def test_report_equals_its_sql(comparisons, case):
+    comparisons[case].result()
