@@ -3,18 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.finance.receivables import DEFAULT_AS_OF
 from tallyworks.functions.names import quoted
-from tallyworks.plans import feed_loads, finance_run, inventory_runs, management_package
+from tallyworks.plans import deliveries, feed_loads, finance_run, inventory_runs, management_package, table_edits
 from tallyworks.session import build_session
+from tallyworks.sources.errors import SourceError
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.schemas import FINANCE_SCHEMAS
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import SourceError, open_tables
+from tallyworks.sources.tables import open_tables
+from tallyworks.streaming import jobs as stream_jobs
 from tallyworks.uploads import csv_tables, sql_console, workbooks
 from tallyworks.uploads.files import open_uploads
 
@@ -73,6 +78,34 @@ def _sql(spark: SparkSession, source_dir: str, output_dir: str, statement: str)
     return exports["result"] if outcome.status == sql_console.EXPORTED else None
 
 
+def _merge_snapshots(spark: SparkSession, delivery_dir: str, store_dir: str) -> None:
+    """Merge the snapshots in a delivery folder into the stored ones. Each folder counts once."""
+    delivery = open_tables(spark, delivery_dir)[deliveries.SNAPSHOTS]
+    deliveries.merge_snapshots(TableStore(spark, store_dir), Folder(spark, delivery_dir).uri, delivery)
+
+
+def _refresh_cash_flow(spark: SparkSession, delivery_dir: str, store_dir: str) -> DataFrame:
+    """Update the stored monthly cash flow from the finance tables in a delivery folder. Each folder counts once."""
+    store, tables = TableStore(spark, store_dir), open_tables(spark, delivery_dir)
+    deliveries.refresh_cash_flow(store, Folder(spark, delivery_dir).uri, *(tables[name] for name in FINANCE_SCHEMAS))
+    return store[deliveries.CASH_FLOW]
+
+
+def _append_rows(spark: SparkSession, store_dir: str, table: str, rows_file: str) -> DataFrame:
+    """Append rows, given as one JSON array of text per line, to a stored table, and show the rejected ones."""
+    store = TableStore(spark, store_dir)
+    rows = spark.read.text(rows_file).selectExpr("from_json(value, 'array<string>')")
+    table_edits.append_text_rows(store, table, rows)
+    return store[f"{table}_rejected"]
+
+
+def _delete_keys(spark: SparkSession, store_dir: str, table: str, key: str, keys_file: str) -> None:
+    """Delete from a stored table the rows whose key column has one of the values listed, one per line."""
+    store = TableStore(spark, store_dir)
+    keys = spark.read.text(keys_file).select(F.col("value").try_cast(store[table].schema[key].dataType))
+    table_edits.delete_keys(store, table, key, keys)
+
+
 def _first_line(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -83,17 +116,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the reports.").set_defaults(job=None)
 
-    def command(name: str, job: Callable, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *arguments: str, names: Collection[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_first_line(job), description=_first_line(job))
         added.set_defaults(job=job)
+        if names:
+            added.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
         for argument in arguments:
             added.add_argument(argument)
         return added
 
-    report = command("report", _report)
-    report.add_argument("name", choices=reports(), metavar="name")
-    report.add_argument("source_dir")
-    report.add_argument("--output-dir")
+    command("report", _report, "source_dir", names=reports()).add_argument("--output-dir")
     command("load-inventory", feed_loads.load_inventory, "feed_dir", "output_dir")
     command("analyze-inventory", inventory_runs.run_analysis, "source_dir", "output_dir")
     command("analyze-inventory-strict", inventory_runs.run_strict_analysis, "source_dir", "output_dir")
@@ -103,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF)
     command("load-uploads", _load_uploads, "upload_dir", "output_dir")
     command("ingest-workbooks", _ingest_workbooks, "upload_dir", "output_dir").add_argument("--files-dir")
+    command("merge-snapshots", _merge_snapshots, "delivery_dir", "store_dir")
+    command("refresh-cash-flow", _refresh_cash_flow, "delivery_dir", "store_dir")
+    command("append-rows", _append_rows, "store_dir", "table", "rows_file")
+    command("delete-keys", _delete_keys, "store_dir", "table", "key", "keys_file")
+    follow = command("follow", stream_jobs.run_stream, "source_dir", "output_dir", names=stream_jobs.JOBS)
+    follow.add_argument("--every", help='keep running at an interval, such as "5 minutes"')
     command("sql", _sql, "source_dir", "output_dir", "statement")
     return parser
 

@@ -45,8 +45,8 @@ def adjustments_by_shift(movements: DataFrame, products: DataFrame) -> DataFrame
 def transfer_groups(movements: DataFrame) -> DataFrame:
     """Group the locations that exchange stock, directly or through others.
 
-    The halves of a transfer share a sku and a reference. Where both directions occur under one reference, all its
-    locations are connected, so linking each to the smallest of them does the job of linking every two.
+    The halves of a transfer share a sku and a ``reference_id``. Where both directions occur under one such id, all
+    its locations are connected, so linking each to the smallest of them does the job of linking every two.
     """
     transfer = ["sku", "reference_id"]
     legs = materialize(

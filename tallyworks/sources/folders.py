@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, the same however its path was spelled."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self / name))
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tallyworks.functions.names import column, quoted
 from tallyworks.session import concurrently
 from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.errors import MissingTable
 from tallyworks.sources.folders import Folder
 
 MANIFESTS = "_manifests"
@@ -59,6 +60,8 @@ class TableStore(Mapping[str, DataFrame]):
         self._batches: dict[str, int] = manifest.get("batches", {})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(name, self._folder.path)
         return self._read(self._entries[name], self._entries[name].folders)
 
     def __contains__(self, name: object) -> bool:

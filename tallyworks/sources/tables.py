@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.session import concurrently, derived_session
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred
+from tallyworks.sources.errors import MissingTable, SourceError
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import DERIVED_COLUMNS, SCHEMAS, SHORT_FEED_NAMES
 from tallyworks.sources.scratch import scratch_path
@@ -17,14 +18,6 @@ from tallyworks.sources.store import MANIFESTS, Tables, TableStore
 _ENDINGS = (".parquet", ".csv")
 
 
-class SourceError(ValueError):
-    """A source is missing, has no rows or doesn't have the declared columns."""
-
-
-class MissingTable(SourceError, KeyError):
-    """A folder has no table of the requested name."""
-
-
 class TableFolder(Mapping[str, DataFrame]):
     """The ``<name>.parquet`` and ``<name>.csv`` files or folders in a folder, each opened when first asked for."""
 
@@ -51,7 +44,7 @@ class TableFolder(Mapping[str, DataFrame]):
         for entry in (f"{name}.parquet", f"{name}.csv", f"{SHORT_FEED_NAMES.get(name, name)}.csv"):
             if self._folder.has(entry):
                 return self._folder / entry
-        raise MissingTable(f"The source {name} is missing from {self._folder.path}")
+        raise MissingTable(name, self._folder.path)
 
     def _open(self, name: str) -> DataFrame:
         path = self._find(name)
@@ -68,8 +61,6 @@ def open_tables(spark: SparkSession, path: str | os.PathLike[str]) -> Tables:
 
 
 def _checked(tables: Tables, name: str, schema: StructType, allow_empty: bool) -> DataFrame:
-    if name not in tables:
-        raise SourceError(f"The source {name} is missing")
     found = [column for column in tables[name].columns if column not in DERIVED_COLUMNS.get(name, ())]
     if found != schema.names:
         raise SourceError(f"The source {name} has the columns {found}, not {schema.names}")

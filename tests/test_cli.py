@@ -1,11 +1,13 @@
 """The command line."""
 
 import logging
+import shutil
 
 import pytest
 
 from tallyworks.cli import main, reports
 from tallyworks.sources.store import TableStore
+from tallyworks.streaming.jobs import JOBS
 from tests.support import tuples
 
 
@@ -25,13 +27,33 @@ def test_a_report_is_shown_and_exported(spark, small_dir, tmp_path, capsys):
     assert "TRANSFER_OUT" in capsys.readouterr().out and list(TableStore(spark, tmp_path)) == ["movement_mix"]
 
 
-def test_loose_files_are_loaded_and_then_queried(spark, tmp_path):
+def test_loose_files_are_loaded_edited_and_queried(spark, tmp_path):
     for branch, amount in (("north", 2), ("south", 3)):
         (tmp_path / "in" / branch).mkdir(parents=True)
         (tmp_path / "in" / branch / "2024 Sales.csv").write_text(f"amount\n{amount}\n")
     assert main(["load-uploads", str(tmp_path / "in"), str(tmp_path / "tables")]) == 0
+    (tmp_path / "rows.jsonl").write_text('["40"]\n["many"]\n')
+    (tmp_path / "keys.txt").write_text("3\n\n")
+    assert main(["append-rows", str(tmp_path / "tables"), "t_2024_sales", str(tmp_path / "rows.jsonl")]) == 0
+    assert main(["delete-keys", str(tmp_path / "tables"), "t_2024_sales", "amount", str(tmp_path / "keys.txt")]) == 0
     assert main(["sql", str(tmp_path / "tables"), str(tmp_path / "out"), "SELECT sum(amount) FROM t_2024_sales"]) == 0
-    assert tuples(TableStore(spark, tmp_path / "out")["result"]) == [(5,)]
+    assert tuples(TableStore(spark, tmp_path / "out")["result"]) == [(42,)]
+
+
+@pytest.mark.parametrize("command", ["merge-snapshots", "refresh-cash-flow"])
+def test_a_delivery_folder_counts_once_however_it_is_spelled(spark, messy_dir, tmp_path, command):
+    for spelling in (messy_dir, f"{messy_dir}/./"):
+        assert main([command, spelling, str(tmp_path)]) == 0
+    assert TableStore(spark, tmp_path).version == 1
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_stream_can_be_followed(spark, messy_dir, tmp_path, name):
+    for table in (*JOBS[name].streamed, *JOBS[name].static):
+        (tmp_path / f"{table}.parquet").mkdir()
+        shutil.copy(f"{messy_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    assert main(["follow", name, str(tmp_path), str(tmp_path / "out")]) == 0
+    assert not JOBS[name].read(spark, str(tmp_path / "out")).isEmpty()
 
 
 @pytest.mark.parametrize("command", ["analyze-inventory", "release-package", "export-finance"])

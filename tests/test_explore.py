@@ -6,8 +6,8 @@ from statistics import fmean, pstdev
 import pytest
 
 from tallyworks.explore import athletes, charts, profiling, queries
+from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import INVENTORY_FACT_DATES, SCHEMAS
-from tallyworks.sources.tables import SourceError
 from tests.support import assert_same_rows, by_key, data_folder, frame, plan_of, sql_rows, tuples, write_parquet
 
 

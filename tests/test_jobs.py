@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.finance.cash_flow import cash_flow, monthly_ledger
 from tallyworks.plans import deliveries, feed_loads, finance_run, inventory_runs, management_package, table_edits
+from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, SCHEMAS
 from tallyworks.sources.store import Batch, TableStore
-from tallyworks.sources.tables import SourceError, open_tables
+from tallyworks.sources.tables import open_tables
 from tests.clean_tables import EXPECTED, ROWS, write_clean_tables
 from tests.support import JOB_FAILURE, assert_same_rows, by_key, day, frame, tuples
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from tallyworks.sources.store import PARTITION, Batch, TableStore
-from tallyworks.sources.tables import SourceError, load_sources, open_tables
+from tallyworks.sources.tables import load_sources, open_tables
 from tests.support import JOB_FAILURE, assert_same_rows, day, frame, plan_of, tuples
 
 
