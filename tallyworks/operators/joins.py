@@ -26,6 +26,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _key_hashes(*key_tables: DataFrame) -> list[str]:
+    """For each side's key columns, SQL for a hash that is equal for equal keys even where their types differ."""
+    common = reduce(DataFrame.union, key_tables).dtypes
+    casts = ([f"CAST({quoted(key)} AS {kind})" for key, (_, kind) in zip(keys.columns, common)] for keys in key_tables)
+    return [f"xxhash64({', '.join(keys)})" for keys in casts]
+
+
 def _salt(rows: DataFrame) -> str:
     """SQL for a number that scatters even identical rows, yet unlike a random one repeats when a task is retried."""
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -52,7 +59,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     salts = min(_shuffle_partitions(rows), MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    key_hash, _ = _key_hashes(rows.select(*map(column, keys)), table.select(*map(column, keys)))
     hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key")
     (hot_hashes,) = hashes.freqItems(["key"], support=1 / min(2 * salts, MAX_HOT_KEYS)).first()
     if not hot_hashes:
@@ -86,11 +93,9 @@ def join_many_to_many(
     into a grid: each left row goes to one row of cells and each right row to one column, so every two meet just once.
     All other keys are joined as usual, in a grid of one cell.
     """
-    key_type = left.select(column(left_key)).union(right.select(column(right_key))).schema[0].dataType
-    hashed_left, hashed_right = (
-        side.where(column(key).isNotNull()).withColumn("_hash", F.xxhash64(column(key).cast(key_type)))
-        for side, key in ((left, left_key), (right, right_key))
-    )
+    left_hash, right_hash = _key_hashes(left.select(column(left_key)), right.select(column(right_key)))
+    hashed_left = left.where(column(left_key).isNotNull()).withColumn("_hash", F.expr(left_hash))
+    hashed_right = right.where(column(right_key).isNotNull()).withColumn("_hash", F.expr(right_hash))
     same_key = column(left_key) == column(right_key)
     grids = _hot_key_grids(hashed_left, hashed_right, rows_per_task)
     if not grids:

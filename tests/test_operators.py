@@ -28,6 +28,11 @@ def test_salted_lookup_equals_a_plain_join(wide_spark, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+def test_salted_lookup_matches_keys_of_different_types(wide_spark):
+    rows = wide_spark.range(100).selectExpr("1 AS key", "id")
+    assert lookup(rows, wide_spark.range(5).toDF("key"), "key").count() == 100
+
+
 def test_lookup_spreads_identical_copies_of_a_hot_key(wide_spark):
     rows = wide_spark.range(0, 64_000, 1, 64).selectExpr("IF(id % 10 > 0, -1, id) AS key")
     joined = lookup(rows, wide_spark.range(-1, 64_000).toDF("key"), "key")
