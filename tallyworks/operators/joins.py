@@ -1,18 +1,18 @@
 """Joins and unions that hold up when one key carries much of a table."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.names import column, quoted
-from tallyworks.sources.literals import literal_rows
 
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
+# Below these sizes, splitting a key costs more than it saves.
+MIN_ROWS_PER_TASK = 100
+MIN_JOINED_ROWS_PER_TASK = 1000
+
 JOINED_ROWS_PER_TASK = 5_000_000
 
 
@@ -22,7 +22,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -39,6 +39,21 @@ def _salt(rows: DataFrame) -> str:
     return f"hash(spark_partition_id(), {', '.join(hashable)})"
 
 
+def _task_share(counts: DataFrame, name: str, least: int) -> Column:
+    """Half of what each task would get if the total of a column were dealt evenly, but no less than ``least``."""
+    return counts.agg(F.greatest(F.sum(name) / (2 * shuffle_partitions(counts)), F.lit(least))).scalar()
+
+
+def _hot_keys(hashes: DataFrame) -> list[tuple[int, list[int]]]:
+    """The hashes of all keys with more rows than a task's share, by the power of two of the shares that they fill.
+
+    The shares add up to the table, so there are at most two such keys per shuffle partition.
+    """
+    counts = hashes.groupBy("_hash").count()
+    shares = counts.withColumn("shares", F.col("count") / _task_share(counts, "count", MIN_ROWS_PER_TASK))
+    return shares.where("shares > 1").groupBy(F.ceil(F.log2("shares"))).agg(F.collect_list("_hash")).collect()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -49,8 +64,8 @@ def lookup(
     """Join ``rows`` to a table that has at most one row per key, however skewed the keys of ``rows`` are.
 
     A table that is checked to be small is broadcast. Otherwise a first pass over the keys of ``rows`` finds those that
-    would overfill a shuffle partition. Their rows are spread over many salts, and only their table rows are repeated.
-    Adaptive execution alone won't do that when the table comes straight out of an aggregation.
+    would overfill a task. Their rows are spread over as many salts as they need, and only their table rows are
+    repeated. Adaptive execution alone won't do that when the table comes straight out of an aggregation.
 
     If ``rows`` is costly to compute, name in ``keys_from`` the stored table that its keys come from.
     """
@@ -58,30 +73,36 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    salts = min(_shuffle_partitions(rows), MAX_SALTS)
     key_hash, _ = _key_hashes(rows.select(*map(column, keys)), table.select(*map(column, keys)))
-    hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key")
-    (hot_hashes,) = hashes.freqItems(["key"], support=1 / min(2 * salts, MAX_HOT_KEYS)).first()
-    if not hot_hashes:
+    hot_keys = _hot_keys((rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS _hash"))
+    if not hot_keys:
         return rows.join(table, keys, how)
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, pmod({_salt(rows)}, {salts}), 0)"))
-    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    cases = (f"WHEN {key_hash} IN ({'L, '.join(map(str, hashes))}L) THEN {2**power}" for power, hashes in hot_keys)
+    salts = f"CASE {' '.join(cases)} ELSE 1 END"
+    salted = rows.withColumn("_salt", F.expr(f"pmod({_salt(rows)}, {salts})"))
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_task: int) -> list[tuple[int, int, int]]:
+def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_task: int) -> DataFrame:
     """The hash of each key with too many matches for one task, and the height and width of a grid that divides them."""
     sides = [left_keys.selectExpr("_hash", "1 AS on_left"), right_keys.selectExpr("_hash", "1 AS on_right")]
-    counts = stack(sides).groupBy("_hash").agg(F.expr("count(on_left) AS lefts"), F.expr("count(on_right) AS rights"))
-    matches = F.expr("CAST(lefts AS DOUBLE) * rights")
-    grids = []
-    for key_hash, lefts, rights in counts.where(matches > rows_per_task).orderBy(matches.desc()).take(MAX_HOT_KEYS):
-        cells = min(math.ceil(lefts * rights / rows_per_task), MAX_SALTS)
-        height = min(math.ceil(math.sqrt(cells * lefts / rights)), cells)
-        grids.append((key_hash, height, math.ceil(cells / height)))
-    return grids
+    counts = (
+        stack(sides)
+        .groupBy("_hash")
+        .agg(F.expr("count(on_left) AS lefts"), F.expr("count(on_right) AS rights"))
+        .withColumn("matches", F.expr("CAST(lefts AS DOUBLE) * rights"))
+    )
+    per_cell = F.least(_task_share(counts, "matches", MIN_JOINED_ROWS_PER_TASK), F.lit(rows_per_task))
+    return (
+        counts.withColumn("cells", F.ceil(F.col("matches") / per_cell))
+        .where("cells > 1")
+        .withColumn("_height", F.expr("least(ceil(sqrt(cells / rights * lefts)), cells)"))
+        .selectExpr("_hash", "_height", "ceil(cells / _height) AS _width")
+        # Its own stage gives adaptive execution the true size: it broadcasts a few grids, and splits a join with many.
+        .hint("rebalance")
+    )
 
 
 def join_many_to_many(
@@ -89,29 +110,27 @@ def join_many_to_many(
 ) -> DataFrame:
     """An inner join of tables with different column names, in which a key may be frequent on either side or on both.
 
-    Counting the keys first shows which would give one task too many joined rows. The matches of such a key are cut
-    into a grid: each left row goes to one row of cells and each right row to one column, so every two meet just once.
-    All other keys are joined as usual, in a grid of one cell.
+    Counting the keys shows which would give one task more than its share of the joined rows, or more than
+    ``rows_per_task``. The matches of every such key are cut into a grid: each left row goes to one row of cells and
+    each right row to one column, so every two meet just once. Other keys have a grid of one cell. Nothing runs until
+    the result is read.
     """
     left_hash, right_hash = _key_hashes(left.select(column(left_key)), right.select(column(right_key)))
     hashed_left = left.where(column(left_key).isNotNull()).withColumn("_hash", F.expr(left_hash))
     hashed_right = right.where(column(right_key).isNotNull()).withColumn("_hash", F.expr(right_hash))
-    same_key = column(left_key) == column(right_key)
     grids = _hot_key_grids(hashed_left, hashed_right, rows_per_task)
-    if not grids:
-        return left.join(right, same_key)
-    sizes = F.broadcast(literal_rows(left.sparkSession, grids, "_hash bigint, _height int, _width int"))
 
     def placed(side: DataFrame, key: str, cell_name: str, cells: str) -> DataFrame:
-        sized = side.join(sizes, "_hash", "left").fillna(1, ["_height", "_width"])
-        spread = sized.withColumn("_salt", F.expr(_salt(side))).withColumn(cell_name, F.explode(F.expr(cells)))
+        sized = side.withColumn("_salt", F.expr(_salt(side))).join(grids, "_hash", "left")
+        spread = sized.fillna(1, ["_height", "_width"]).withColumn(cell_name, F.explode(F.expr(cells)))
         # A fixed number of partitions, because adaptive execution would merge them by the size of their small input.
-        return spread.repartition(_shuffle_partitions(side), column(key), cell_name)
+        return spread.repartition(shuffle_partitions(side), column(key), cell_name)
 
     row_of_cells = "transform(sequence(0, _width - 1), place -> pmod(_salt, _height) * _width + place)"
     column_of_cells = "transform(sequence(0, _height - 1), place -> place * _width + pmod(_salt, _width))"
+    same_cell = (column(left_key) == column(right_key)) & F.expr("_left_cell = _right_cell")
     joined = placed(hashed_left, left_key, "_left_cell", row_of_cells).join(
-        placed(hashed_right, right_key, "_right_cell", column_of_cells), same_key & F.expr("_left_cell = _right_cell")
+        placed(hashed_right, right_key, "_right_cell", column_of_cells), same_cell
     )
     return joined.select(*map(column, left.columns + right.columns))
 
