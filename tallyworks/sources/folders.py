@@ -29,6 +29,9 @@ class Folder:
         listing = self._file_system.listStatus(self._hadoop_path(self / subfolder))
         return sorted(status.getPath().getName() for status in listing)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:
