@@ -19,6 +19,7 @@ WINDOW_SIZES = (5, 10, 20, 40)
 
 SAMPLED_STEPS = 4
 TRIALS = 1000
+MAX_REPETITIONS = 3000
 
 
 def _byte_planes(words: np.ndarray) -> np.ndarray:
@@ -32,7 +33,8 @@ class SampledWalk:
     def __init__(self, window: int, random: np.random.Generator):
         # A walk takes two steps per word on average. Steps closer than three would mostly sample one word twice.
         spacing = 2 * np.arange(SAMPLED_STEPS)
-        self._steps = (np.sort(random.choice(2 * window - spacing[-1], SAMPLED_STEPS, False)) + spacing).tolist()
+        choices = max(2 * window - spacing[-1], 2 * SAMPLED_STEPS)
+        self._steps = (np.sort(random.choice(choices, SAMPLED_STEPS, replace=False)) + spacing).tolist()
         self._bytes = random.integers(8, size=SAMPLED_STEPS).tolist()
         self._bits = random.integers(64, size=self._steps[-1]).tolist()
 
@@ -164,7 +166,9 @@ class ItemIndex:
         trial_planes, trial_of = _byte_planes(np.concatenate(copies)), owners(bounds_of(list(map(len, copies))))
 
         found, keyed = np.zeros(TRIALS, bool), np.zeros(len(self._lengths), bool)
-        while found.mean() < recall or not keyed[items].all():
+        for _ in range(MAX_REPETITIONS):
+            if found.mean() >= recall and keyed[items].all():
+                return
             walk = SampledWalk(window, random)
             keys, places = walk.follow(planes, starts)
             # A key that samples one word twice would collide with much of the corpus.
@@ -175,6 +179,7 @@ class ItemIndex:
                 trials = trial_of[hit_places]
                 found[trials[tried[trials] == hit_items]] = keyed[table.items] = True
                 yield table
+        raise ValueError(f"A recall of {recall} is out of reach with so many edits; it stayed at {found.mean()}")
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, start and end of each stretch around collisions. Overlapping ones are joined."""
