@@ -26,7 +26,9 @@ def _gadgets(symbols: Sequence[str], merges: Sequence[Sequence[str]]) -> tuple[d
     those future arcs there too.
     """
     grown = dict.fromkeys(symbols, 1) | {left + right: 1 for left, right in merges}
-    for left, right in sorted(merges, key=lambda merge: -len(merge[0])):
+    if len(grown) < len(symbols) + len(merges):
+        raise ValueError("Two merges make the same token, which training never does")
+    for left, right in reversed(merges):
         grown[left] += grown[left + right]
 
     arc, reserved_to, number = {}, {}, 0
