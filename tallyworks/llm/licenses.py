@@ -84,13 +84,14 @@ class LicenseIndex:
                 posted += share
 
     def _candidates(self, places: _Places) -> Iterator[tuple[int, np.ndarray]]:
-        """Each template with a rare word in the block, and where it would begin by those words."""
+        """Each template with a rare word in the block, and where it could begin by those words."""
         starts = defaultdict(list)
         for word in places.of_word.keys() & self._postings.keys():
             for number, offset in self._postings[word]:
                 starts[number].append(places.of_word[word] - offset)
         for number, found in starts.items():
-            yield number, runs(np.sort(np.concatenate(found)))[0]
+            shifts = np.arange(-self._slack[number], self._slack[number] + 1)
+            yield number, runs(np.sort(np.concatenate(found)[:, None] + shifts, axis=None))[0]
 
     def _intersect(self, number: int, starts: np.ndarray, places: _Places) -> tuple[np.ndarray, np.ndarray]:
         """Keep the starts from which enough of the template's words stand at their relative position, rarest first."""
@@ -110,9 +111,10 @@ class LicenseIndex:
         for phrase in self._phrases[number] if len(starts) else ():
             held = _any_between(places.of_phrase(phrase), starts - slack, starts + length - len(phrase) + slack)
             starts, coverage = starts[held], coverage[held]
-        # Starts within the slack of each other are one match.
+        # Starts within the slack of each other are one match, which begins in their middle.
         firsts = np.flatnonzero(np.diff(starts, prepend=-_TEXT_STRIDE) > slack)
-        for start, best in zip(starts[firsts].tolist(), np.maximum.reduceat(coverage, firsts).tolist()):
+        middles = firsts + np.diff(firsts, append=len(starts)) // 2
+        for start, best in zip(starts[middles].tolist(), np.maximum.reduceat(coverage, firsts).tolist()):
             yield start, number, best
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[list[tuple[int, int, float]]]:
