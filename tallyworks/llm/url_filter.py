@@ -75,7 +75,7 @@ def has_spam_word(url: Column) -> Column:
 
 def _shape(path: Column, max_depth: int) -> Column:
     """A path's segments, with wildcards for what is variable by its look: numbers and long hexadecimal ids."""
-    escaped = F.replace(F.replace(path, F.lit("<"), F.lit("%3C")), F.lit("*"), F.lit("%2A"))
+    escaped = F.regexp_replace(path, "[<*]", r"\\$0")
     general = F.regexp_replace(F.regexp_replace(escaped, "[0-9a-fA-F][0-9a-fA-F-]{15,}", "<id>"), "[0-9]+", "<n>")
     segments = F.array_remove(F.split(general, "/"), "")
     folded = F.array_append(F.slice(segments, 1, max_depth), "**")
