@@ -4,6 +4,7 @@ Each pass merges every node into a connected node that comes earlier in a hashed
 the merged nodes. The graph shrinks by a constant factor per pass, however long its chains are.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,23 +70,37 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
-    """Give each node ``group_id``, the smallest node that it is connected to, and ``group_size``.
+def component_leaders(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Give each ``node`` that is linked to another a ``leader``: the same node for all that are connected.
 
-    ``nodes`` has one column of distinct, non-null values; ``links`` has two columns of those nodes, in any direction.
+    ``links`` has two columns of non-null nodes, in any direction.
     """
     remaining = _distinct_links(links.toDF("a", "b"))
     passes: list[DataFrame] = []
-    while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, len(passes), chunk_size))
-        remaining = _distinct_links(_follow(remaining, leaders, "a", "b"))
-        passes.append(leaders)
+    while chunks := math.ceil(remaining.count() / chunk_size):
+        passes.append(materialize(_leaders(remaining.coalesce(chunks), len(passes), chunk_size)))
+        if chunks == 1:
+            break
+        remaining = _distinct_links(_follow(remaining, passes[-1], "a", "b"))
 
     # Resolving the passes from the last one backwards keeps each join as small as the graph was at that pass.
-    steps = [nodes.toDF("node").selectExpr("node", "node AS leader"), *passes]
-    members = steps.pop()
-    while steps:
-        members = materialize(_follow(steps.pop(), members, "leader"))
+    members = passes.pop() if passes else remaining.toDF("node", "leader")
+    while passes:
+        members = materialize(_follow(passes.pop(), members, "leader"))
+    return members
 
+
+def named_groups(members: DataFrame) -> DataFrame:
+    """Give each ``node`` the smallest node with the same ``leader`` as ``group_id``, and the ``group_size``."""
     groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, "leader").select(F.col("node").alias(nodes.columns[0]), "group_id", "group_size")
+    return lookup(members, groups, "leader").select("node", "group_id", "group_size")
+
+
+def connected_groups(nodes: DataFrame, links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Give each node ``group_id``, the smallest node that it is connected to, and ``group_size``.
+
+    ``nodes`` has one column of distinct, non-null values; ``links`` has two columns of those nodes, in any direction.
+    """
+    grouped = nodes.toDF("node").join(named_groups(component_leaders(links, chunk_size)), "node", "left")
+    alone_or_not = grouped.selectExpr("node", "nvl(group_id, node)", "nvl(group_size, 1)")
+    return alone_or_not.toDF(nodes.columns[0], "group_id", "group_size")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.names import column, quoted
+from tallyworks.sources.scratch import materialize
 
 # Below these sizes, splitting a key costs more than it saves.
 MIN_ROWS_PER_TASK = 100
@@ -39,18 +40,18 @@ def _salt(rows: DataFrame) -> str:
     return f"hash(spark_partition_id(), {', '.join(hashable)})"
 
 
-def _task_share(counts: DataFrame, name: str, least: int) -> Column:
-    """Half of what each task would get if the total of a column were dealt evenly, but no less than ``least``."""
-    return counts.agg(F.greatest(F.sum(name) / (2 * shuffle_partitions(counts)), F.lit(least))).scalar()
-
-
 def _hot_keys(hashes: DataFrame) -> list[tuple[int, list[int]]]:
-    """The hashes of all keys with more rows than a task's share, by the power of two of the shares that they fill.
+    """The hashes of all keys with more than half a task's even share of the rows, by the power of two of such shares.
 
-    The shares add up to the table, so there are at most two such keys per shuffle partition.
+    There are at most two such keys per shuffle partition. A sample of a hundred rows per share finds them without
+    shuffling the table; it decides only where rows are joined, never which.
     """
-    counts = hashes.groupBy("_hash").count()
-    shares = counts.withColumn("shares", F.col("count") / _task_share(counts, "count", MIN_ROWS_PER_TASK))
+    rows = hashes.count()
+    share = max(rows / (2 * shuffle_partitions(hashes)), MIN_ROWS_PER_TASK)
+    if rows <= share:
+        return []
+    sample = hashes.sample(MIN_ROWS_PER_TASK / share, seed=0).repartition(1)
+    shares = sample.groupBy("_hash").agg((F.count("*") / MIN_ROWS_PER_TASK).alias("shares"))
     return shares.where("shares > 1").groupBy(F.ceil(F.log2("shares"))).agg(F.collect_list("_hash")).collect()
 
 
@@ -60,6 +61,7 @@ def lookup(
     on: str | Sequence[str],
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     keys_from: DataFrame | None = None,
+    store_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key, however skewed the keys of ``rows`` are.
 
@@ -67,12 +69,14 @@ def lookup(
     would overfill a task. Their rows are spread over as many salts as they need, and only their table rows are
     repeated. Adaptive execution alone won't do that when the table comes straight out of an aggregation.
 
-    If ``rows`` is costly to compute, name in ``keys_from`` the stored table that its keys come from.
+    If ``rows`` is costly to compute, name in ``keys_from`` a small stored table that its keys come from, or set
+    ``store_rows`` to have it stored before that first pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    rows = materialize(rows) if store_rows else rows
     key_hash, _ = _key_hashes(rows.select(*map(column, keys)), table.select(*map(column, keys)))
     hot_keys = _hot_keys((rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS _hash"))
     if not hot_keys:
@@ -94,7 +98,8 @@ def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_task: i
         .agg(F.expr("count(on_left) AS lefts"), F.expr("count(on_right) AS rights"))
         .withColumn("matches", F.expr("CAST(lefts AS DOUBLE) * rights"))
     )
-    per_cell = F.least(_task_share(counts, "matches", MIN_JOINED_ROWS_PER_TASK), F.lit(rows_per_task))
+    half_share = f"greatest(sum(matches) / {2 * shuffle_partitions(counts)}, {MIN_JOINED_ROWS_PER_TASK})"
+    per_cell = counts.selectExpr(f"least({half_share}, {rows_per_task})").scalar()
     return (
         counts.withColumn("cells", F.ceil(F.col("matches") / per_cell))
         .where("cells > 1")
