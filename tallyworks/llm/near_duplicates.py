@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.shingles import shingle_profiles
 from tallyworks.llm.weighted_minhash import WeightedSets, band_keys, similarities, spanning_links
-from tallyworks.operators.components import connected_groups
+from tallyworks.operators.components import component_leaders, named_groups
 from tallyworks.operators.joins import join_many_to_many, lookup, shuffle_partitions
 from tallyworks.session import temporary_settings
 from tallyworks.sources.scratch import materialize
@@ -87,7 +87,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("mean_weight", "doc_id"))["doc_id"].alias("hub"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    return lookup(entries.drop("mean_weight"), materialize(hubs), "bucket").where("doc_id <> hub")
+    return lookup(entries.drop("mean_weight"), hubs, "bucket").where("doc_id <> hub")
 
 
 def _hub_links(members: DataFrame, signed: DataFrame, policy: DuplicatePolicy) -> DataFrame:
@@ -95,22 +95,17 @@ def _hub_links(members: DataFrame, signed: DataFrame, policy: DuplicatePolicy) -
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(similarities(WeightedSets.of(left), WeightedSets.of(right)))
 
-    pairs = members.select("doc_id", "hub").distinct()
+    pairs = materialize(members.select("doc_id", "hub").distinct())
     with_own = pairs.join(signed.select("doc_id", "profile"), "doc_id")
     with_both = lookup(with_own, signed.selectExpr("doc_id AS hub", "profile AS hub_profile"), "hub", keys_from=pairs)
     return with_both.where(similarity("profile", "hub_profile") >= policy.least_similarity).select("doc_id", "hub")
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    linked = links.select(F.explode(F.array(*links.columns)).alias("doc_id")).distinct()
-    return materialize(connected_groups(linked, links).toDF("doc_id", "class_id", "class_size"))
-
-
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, leaders: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, and whether each is a ``stray`` there."""
     labelled = (
         members.where("members > 2")
-        .join(classes.drop("class_size"), "doc_id", "left")
+        .join(leaders.toDF("doc_id", "class_id"), "doc_id", "left")
         .withColumn("class_id", F.coalesce("class_id", "doc_id"))
     )
     mixed = (
@@ -120,22 +115,20 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes"))
         .where("classes > 1")
     )
-    return lookup(labelled, materialize(mixed), "bucket", keys_from=members).selectExpr(
+    return lookup(labelled, mixed, "bucket", keys_from=members).selectExpr(
         "bucket", "hub", "members", "doc_id", "bytes", "class_id", "class_id <> largest AS stray"
     )
 
 
 def _with_chunks(unsettled: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal the documents into chunks of bounded size, keeping together those that are likely to meet the same ones."""
-    homes = (
+    homes = materialize(
         unsettled.groupBy("doc_id")
         .agg(F.max(F.struct("members", "hub", "stray")).alias("largest"), F.max("bytes").alias("bytes"))
         .selectExpr("doc_id", "bytes", "xxhash64(largest.hub, largest.stray) AS home")
     )
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("parts")).where("parts > 1")
-    chunks = lookup(homes, materialize(parts), "home", "left").selectExpr(
-        "doc_id", "xxhash64(home, pmod(xxhash64(doc_id), parts)) AS chunk"
-    )
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("parts"))
+    chunks = lookup(homes, parts, "home").selectExpr("doc_id", "xxhash64(home, pmod(xxhash64(doc_id), parts)) AS chunk")
     return unsettled.join(chunks, "doc_id").select("bucket", "doc_id", "class_id", "stray", "chunk")
 
 
@@ -177,12 +170,11 @@ def _linked_classes(documents: DataFrame, policy: DuplicatePolicy) -> DataFrame:
 
         copies = lookup(profiles.select("doc_id", "digest"), signed.selectExpr("digest", "doc_id AS other"), "digest")
         copy_links = copies.where("doc_id <> other").select("doc_id", "other")
-        classes = _classes(materialize(copy_links.union(_hub_links(members, signed, policy))))
+        leaders = component_leaders(copy_links.union(_hub_links(members, signed, policy)))
 
-        unsettled = materialize(_unsettled(members, classes))
-        if unsettled.isEmpty() or (links := materialize(_stray_links(unsettled, signed, policy))).isEmpty():
-            return classes
-        return _classes(classes.select("doc_id", "class_id").union(links))
+        if not (unsettled := materialize(_unsettled(members, leaders))).isEmpty():
+            leaders = component_leaders(leaders.union(_stray_links(unsettled, signed, policy)))
+        return named_groups(leaders).toDF("doc_id", "class_id", "class_size")
 
 
 def duplicate_classes(documents: DataFrame, policy: DuplicatePolicy = DuplicatePolicy()) -> DataFrame:
