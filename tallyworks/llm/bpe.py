@@ -111,3 +111,13 @@ class BytePairCodec:
                     yield _spell(batch[rows], labels.value)
 
         return decoded(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to, from one Python worker where the two steps take two."""
+        encoder, labels = self._encoder, self._labels
+
+        def both_ways(texts: pa.StringArray) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, _spell(ids, labels.value)], ["ids", "decoded"])
+
+        return text_function(both_ways, "struct<ids: array<int>, decoded: string>", BLOCK_BYTES)(text)

@@ -97,11 +97,12 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(documents: DataFrame) -> DataFrame:
     """Each document's byte-level BPE ``ids``, with digests of them and of the text that they decode to."""
     codec = BytePairCodec(documents.sparkSession, tokenizer_file(BYTE_TOKENIZER))
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    coded = documents.select("doc_id", codec.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
