@@ -1,36 +1,91 @@
 """Headed CSV that keeps every value intact: nulls, empty text, outer spaces, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import csv
+import io
+from collections.abc import Iterator
 
-_SHARED_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyworks.functions.names import column, distinct_names
+from tallyworks.functions.text import comparable_text, parse_iso_date
+from tallyworks.sources.csv_splits import read_fields
+
+_FIELD_OPTIONS = {
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
+_FILE_OPTIONS = {"header": "true", "encoding": "UTF-8", **_FIELD_OPTIONS}
 
 # Spark always reads a bare empty field as null. It keeps "" as empty text only if nulls have some other marker.
 _UNUSED_NULL_MARKER = "\uffff\x00null\x00\uffff"
 
+_CSV_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def exportable(rows: DataFrame) -> DataFrame:
+    """Rows that CSV can hold: with distinct column names, and nested or binary values as text."""
+    named = rows.toDF(*distinct_names(rows.columns))
+    return named.select(
+        *(
+            column(field.name) if isinstance(field.dataType, _CSV_TYPES) else comparable_text(field).alias(field.name)
+            for field in named.schema
+        )
+    )
+
 
 def write_csv(rows: DataFrame, path: str, *, line_end: str = "\n") -> None:
     """Write a new folder of headed part files. If ``rows`` is sorted, the files follow that order by name."""
-    rows.write.options(**_SHARED_OPTIONS, lineSep=line_end).csv(path)
+    if line_end == "\n" or rows.isEmpty():
+        rows.write.options(**_FILE_OPTIONS, lineSep=line_end).csv(path)
+        return
+    # Spark's CSV writer would put any other line end inside quoted values too, so the records are written as text.
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(rows.columns)
+    first_line = header.getvalue()
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"record": [first_line]})
+        yield from batches
+
+    records = rows.select(F.to_csv(F.struct("*"), _FIELD_OPTIONS).alias("record"))
+    records.mapInArrow(with_header, "record string").write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, *, line_breaks: bool = True) -> DataFrame:
-    """Read files under a declared schema. Another header, or a value of the wrong type, fails the job that reads it.
+def _typed(field: T.StructField) -> Column:
+    text = column(field.name)
+    if field.dataType == T.StringType():
+        return text
+    value = parse_iso_date(text) if field.dataType == T.DateType() else text.try_cast(field.dataType)
+    complaint = F.concat(F.lit(f"The column {field.name} can't hold the value "), text)
+    return F.when(text != "", F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
-    A file whose values may hold line breaks can't be split. Pass ``line_breaks=False`` for a feed without them that
-    arrives as a few huge files.
+
+def _read_natively(spark: SparkSession, paths: list[str], schema: T.StructType, **options: str | bool) -> DataFrame:
+    reader = spark.read.schema(schema).options(**_FILE_OPTIONS, **options, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(paths, enforceSchema=False, mode="FAILFAST")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, line_breaks: bool = True) -> DataFrame:
+    """Read a feed under a declared schema. Another header, or a value of the wrong type, fails the job that reads it.
+
+    Records may end with LF or CRLF, line breaks inside quotes stay as they are, and large files are read by many tasks.
+    ``line_breaks=False`` promises that no value holds one, which saves the pass that finds the records.
     """
-    reader = spark.read.schema(schema).options(**_SHARED_OPTIONS, nullValue=_UNUSED_NULL_MARKER)
-    return reader.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
+    if not line_breaks:
+        return _read_natively(spark, [path], schema)
+    return read_fields(spark, path, schema.names).select(*map(_typed, schema))
+
+
+def read_exported_csv(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote with its default line end. One task wrote each file, so one task reads it."""
+    return _read_natively(spark, paths, schema, multiLine=True, lineSep="\n")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, missing: str = "") -> DataFrame:
     """Read files of unknown layout, inferring each column's type from all its values. ``missing`` spells null."""
-    return spark.read.options(**_SHARED_OPTIONS, nullValue=missing).csv(path, multiLine=True, inferSchema=True)
+    return spark.read.options(**_FILE_OPTIONS, nullValue=missing).csv(path, multiLine=True, inferSchema=True)

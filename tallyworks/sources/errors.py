@@ -1,5 +1,21 @@
 """What can be wrong with a job's input."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What Spark raises when it can't plan a job or its tasks fail.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
+
+def first_line(error: Exception) -> str:
+    """What went wrong, without Spark's plans and stack traces."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
+class RequestError(ValueError):
+    """A report, one of its parameters or the value given for it is unknown."""
+
 
 class SourceError(ValueError):
     """A source is missing, has no rows or doesn't have the declared columns."""

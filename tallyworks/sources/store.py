@@ -7,6 +7,7 @@ they never see unfinished work. Nothing is deleted; ``unused_folders`` lists wha
 
 import json
 import os
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -18,12 +19,12 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.names import column, quoted
 from tallyworks.session import concurrently
-from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.csv_files import read_exported_csv, write_csv
 from tallyworks.sources.errors import MissingTable
 from tallyworks.sources.folders import Folder
 
 MANIFESTS = "_manifests"
-PARTITION = "partition_label"
+PARTITION = "store_partition_label"
 
 Tables = Mapping[str, DataFrame]
 
@@ -74,10 +75,13 @@ class TableStore(Mapping[str, DataFrame]):
         return len(self._entries)
 
     def partitions(self, name: str, labels: Collection[str]) -> DataFrame:
-        """The rows of some partitions of a table that is written with ``patch``."""
+        """The rows of some partitions of a table whose rows are written with a ``PARTITION`` column."""
         entry = self._entries[name]
         return self._read(entry, [folder for folder in entry.folders if _partition_of(folder) in labels])
 
+    def folders_by_partition(self, name: str) -> Counter[str]:
+        return Counter(map(_partition_of, self._entries[name].folders))
+
     def paths(self, name: str) -> list[str]:
         """Where the current files of a table lie."""
         return [self._folder / folder for folder in self._entries[name].folders]
@@ -101,13 +105,14 @@ class TableStore(Mapping[str, DataFrame]):
         export: Tables | None = None,
         append: Tables | None = None,
         patch: Tables | None = None,
+        drop: Collection[str] = (),
         batch: Batch | None = None,
     ) -> None:
         """Change several tables in one step; tables that aren't named stay as they are.
 
         ``replace`` creates or replaces Parquet tables, ``export`` does so as headed CSV, and ``append`` adds rows.
-        ``patch`` replaces those partitions that its rows name in their ``PARTITION`` column. A ``batch`` that was
-        applied before is ignored.
+        ``patch`` replaces those partitions that its rows name in their ``PARTITION`` column, and ``drop`` forgets
+        tables that this step doesn't write. A ``batch`` that was applied before is ignored.
         """
         if batch and self.has_applied(batch):
             return
@@ -120,11 +125,16 @@ class TableStore(Mapping[str, DataFrame]):
         names = [name for name, _ in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A write can change each table only once: {names}")
-        entries = self._entries | dict(zip(names, concurrently(self.spark, [change for _, change in changes])))
-        batches = self._batches | ({batch.source: batch.number} if batch else {})
-        manifest = {"tables": {name: entry._asdict() for name, entry in entries.items()}, "batches": batches}
-        self._folder.create_text(self._manifest_name(self.version + 1), json.dumps(manifest))
-        self.version, self._entries, self._batches = self.version + 1, entries, batches
+        kept = {name: entry for name, entry in self._entries.items() if name not in drop}
+        written = dict(zip(names, concurrently(self.spark, [change for _, change in changes])))
+        self._commit(kept | written, self._batches | ({batch.source: batch.number} if batch else {}))
+
+    def merge_newest(self, name: str, count: int) -> None:
+        """Rewrite the last ``count`` appends to an unpartitioned table as one folder. Its rows stay the same."""
+        entry = self._entries[name]
+        merged = self._written(name, self._read(entry, entry.folders[-count:]), entry.is_csv)
+        compacted = entry._replace(folders=entry.folders[:-count] + merged.folders)
+        self._commit(self._entries | {name: compacted}, self._batches)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while nothing is being written."""
@@ -132,6 +142,11 @@ class TableStore(Mapping[str, DataFrame]):
         written = [f"{name}/{write}" for name in self for write in self._folder.entries(name)]
         return [self._folder / folder for folder in written if folder not in used]
 
+    def _commit(self, entries: dict[str, _Entry], batches: dict[str, int]) -> None:
+        manifest = {"tables": {name: entry._asdict() for name, entry in entries.items()}, "batches": batches}
+        self._folder.create_text(self._manifest_name(self.version + 1), json.dumps(manifest))
+        self.version, self._entries, self._batches = self.version + 1, entries, batches
+
     @staticmethod
     def _manifest_name(version: int) -> str:
         return f"{MANIFESTS}/{version:010d}.json"
@@ -150,21 +165,23 @@ class TableStore(Mapping[str, DataFrame]):
         schema = StructType.fromJson(entry.schema)
         paths = [self._folder / folder for folder in folders]
         if entry.is_csv:
-            return read_csv(self.spark, paths, schema)
+            return read_exported_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _written(self, name: str, rows: DataFrame, is_csv: bool = False, partition_by: str | None = None) -> _Entry:
+    def _written(self, name: str, rows: DataFrame, is_csv: bool = False) -> _Entry:
         if not name.isidentifier():
             raise ValueError(f"A table name may hold only letters, digits and underscores: {name!r}")
-        folder = f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+        folders = [folder := f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"]
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if is_csv:
             write_csv(counted, self._folder / folder)
+        elif PARTITION in rows.columns:
+            counted.write.parquet(self._folder / folder, partitionBy=PARTITION)
+            folders = [f"{folder}/{entry}" for entry in self._folder.entries(folder) if entry.startswith(PARTITION)]
         else:
-            counted.write.parquet(self._folder / folder, partitionBy=partition_by)
-        schema = StructType([field for field in rows.schema if field.name != partition_by])
-        return _Entry(is_csv, schema.jsonValue(), [folder], written.get["rows"])
+            counted.write.parquet(self._folder / folder)
+        return _Entry(is_csv, rows.drop(PARTITION).schema.jsonValue(), folders, written.get["rows"])
 
     def _exported(self, name: str, rows: DataFrame) -> _Entry:
         return self._written(name, rows, is_csv=True)
@@ -173,18 +190,16 @@ class TableStore(Mapping[str, DataFrame]):
         if name not in self:
             return self._written(name, rows)
         current = self._entries[name]
-        added = self._written(name, self._conformed(name, rows), current.is_csv)
+        added = self._written(name, self._conformed(name, rows, *{PARTITION} & set(rows.columns)), current.is_csv)
         return added._replace(folders=current.folders + added.folders)
 
     def _patched(self, name: str, rows: DataFrame) -> _Entry:
         current = self._entries[name].folders if name in self else []
-        if not all(map(_partition_of, current)):
+        if not all(map(_partition_of, current)) or PARTITION not in rows.columns:
             raise ValueError(f"Only a table that was always written by partition can be patched: {name}")
-        conformed = self._conformed(name, rows, PARTITION) if name in self else rows
-        added = self._written(name, conformed, partition_by=PARTITION)
-        (folder,) = added.folders
-        fresh = [f"{folder}/{entry}" for entry in self._folder.entries(folder) if entry.startswith(PARTITION)]
-        return added._replace(folders=list({_partition_of(folder): folder for folder in current + fresh}.values()))
+        added = self._written(name, self._conformed(name, rows, PARTITION) if name in self else rows)
+        replaced = set(map(_partition_of, added.folders))
+        return added._replace(folders=[each for each in current if _partition_of(each) not in replaced] + added.folders)
 
     def _conformed(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
         """Give new rows the column order and types of the table they join."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.session import concurrently, derived_session
+from tallyworks.session import concurrently
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred
 from tallyworks.sources.errors import MissingTable, SourceError
 from tallyworks.sources.folders import Folder
@@ -73,11 +73,9 @@ def open_feeds(
     spark: SparkSession, path: str, schemas: Mapping[str, StructType], *, allow_empty: bool = False
 ) -> dict[str, DataFrame]:
     """The declared tables of a folder, to be read once. Raises if one is missing, empty or has other columns."""
-    # Spark compares each CSV file's header with the schema, but minds their case only in a case-sensitive session.
-    exact = derived_session(spark, {"spark.sql.caseSensitive": "true"})
-    feeds = TableFolder(exact, path)
+    feeds = TableFolder(spark, path)
     checks = [partial(_checked, feeds, name, schema, allow_empty) for name, schema in schemas.items()]
-    return dict(zip(schemas, concurrently(exact, checks)))
+    return dict(zip(schemas, concurrently(spark, checks)))
 
 
 def load_sources(

@@ -1,0 +1,32 @@
+"""Reaching shared storage from inside Python tasks, which have no way to Spark's own file system clients."""
+
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+
+from tallyworks.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def locate(address: str) -> tuple[FileSystem, str]:
+    """The file system and path of an absolute local path, or of a URI as ``Folder.uri`` spells it."""
+    return FileSystem.from_uri(address if address[0] == "/" else quote(address, ":/@").replace("s3a://", "s3://", 1))
+
+
+def open_file(address: str) -> pa.NativeFile:
+    files, path = locate(address)
+    return files.open_input_file(path)
+
+
+def describe(address: str) -> FileInfo:
+    files, path = locate(address)
+    return files.get_file_info(path)
+
+
+def entries(folder: str) -> list[FileInfo]:
+    """The files and folders directly in a folder, whatever their name or size."""
+    files, path = locate(folder)
+    found = files.get_file_info(FileSelector(path))
+    return [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.session import derived_session
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import SCHEMAS
@@ -43,6 +44,33 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, line_breaks
     assert tuples(read_csv(spark, str(tmp_path / "feed.csv"), schema, line_breaks=line_breaks)) == [(1, 2)]
 
 
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_line_breaks_inside_quotes_are_read_and_written_as_they_are(spark, tmp_path, line_end):
+    content = line_end.join([b"n,text", b'1,"a\r\nb"', b'2,"a\nb"', b'3,"a\rb"', b'4,""', b"5,", b""])
+    rows = frame(spark, "n int, text string", [(1, "a\r\nb"), (2, "a\nb"), (3, "a\rb"), (4, ""), (5, None)])
+    (tmp_path / "feed.csv").write_bytes(content)
+    assert_same_rows(read_csv(spark, str(tmp_path / "feed.csv"), rows.schema), rows)
+    write_csv(rows.coalesce(1), str(tmp_path / "written"), line_end=line_end.decode())
+    assert [part.read_bytes() for part in (tmp_path / "written").glob("part-*")] == [content]
+
+
+@pytest.mark.parametrize("stray_quote_at, tasks", [(None, 25), (600, 15)])
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, stray_quote_at, tasks):
+    texts = ["plain", '\r\n7,"looks like a record"\r\n' * 9, '"', "\n" * 5000, "é,\n"]
+    rows = [(number, texts[number % 5 if number % 100 == 3 else number % 3]) for number in range(1000)]
+    lines = [f'{number},"{text.replace('"', '""')}"' for number, text in rows]
+    if stray_quote_at:
+        rows[stray_quote_at], lines[stray_quote_at] = (0, '5" nail'), '0,5" nail'
+    (tmp_path / "feed.csv").write_bytes("\r\n".join(['"n","text"', *lines]).encode("utf-8-sig"))
+
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
+    feed = read_csv(session, str(tmp_path / "feed.csv"), frame(spark, "n int, text string", []).schema)
+    assert_same_rows(feed, rows)
+    assert feed.select(F.spark_partition_id()).distinct().count() > tasks
+    with pytest.raises(JOB_FAILURE, match="has the columns"):
+        read_csv(session, str(tmp_path / "feed.csv"), frame(spark, "n int, Text string", []).schema).collect()
+
+
 def test_types_are_inferred_for_unknown_files(spark, tmp_path):
     (tmp_path / "people.csv").write_text("name,age,born\nAl,NA,2001-02-03\nBo,7,NA\n")
     inferred = read_csv_inferred(spark, str(tmp_path / "people.csv"), missing="NA")
