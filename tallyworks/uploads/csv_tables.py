@@ -1,5 +1,6 @@
 """Uploaded CSV files as tables. Files of the same name stack across folders, matched by column name."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,16 +37,18 @@ class UploadedTables:
         return files.withColumn("table_name", table_name(F.col("file_name")))
 
     @computed_once
-    def _current_files(self) -> DataFrame:
+    def _replaced_files(self) -> DataFrame:
         """Where names in one folder lead to the same table, the last by name replaces the others."""
         last_first = Window.partitionBy("folder", "table_name").orderBy(F.desc("file_name"), F.desc("file_id"))
-        return self._files.withColumn("place", F.row_number().over(last_first)).where("place = 1")
+        placed = self._files.select("file_id", "table_name", F.row_number().over(last_first).alias("place"))
+        return placed.where("place > 1").drop("place")
 
     @computed_once
     def _records(self) -> DataFrame:
         """One row per file (``record_no`` 0) and per record, with the ``problem`` that keeps it out, if any."""
+        files = self._files.select("file_id", "table_name", "content")
         split = decode_files(
-            self._current_files.select("file_id", "table_name", "content"),
+            files.join(self._replaced_files.select("file_id"), "file_id", "anti"),
             split_csv,
             "record_no bigint, header array<string>, fields array<string>, problem string",
         )
@@ -119,6 +122,29 @@ class UploadedTables:
         """A table's accepted records under the inferred types."""
         return cast_in_order(self.texts[table], list(self.schemas[table].values()))
 
+    def uniqueness_within_files(self, names: Collection[str]) -> dict[tuple[str, str], float]:
+        """For each table's columns of these names, how surely their values are unique in each file, from 0 to 1.
+
+        Every branch's price list has the same articles, so such a key repeats more the more files are stacked. This
+        compares the equal pairs inside files with those that chance alone would put there.
+        """
+        cells = (
+            self._records.where("record_no > 0 AND problem IS NULL")
+            .selectExpr("table_name", "file_id", "inline(arrays_zip(header, fields)) AS (name, value)")
+            .where(F.col("name").isin(*names) & (F.col("value") != ""))
+        )
+        levels = {"equal_inside": ["file_id", "value"], "inside": ["file_id"], "equal": ["value"], "any_two": []}
+        sets = [["table_name", "name", *level] for level in levels.values()]
+        pairs = cells.groupingSets(sets, *sets[0]).agg(
+            F.grouping_id().alias("level"), F.expr("count(*) * (count(*) - 1D) AS pairs")
+        )
+        totals = [F.expr(f"sum(IF(level = {number}, pairs, 0)) AS {name}") for number, name in enumerate(levels)]
+        expected = "try_divide(inside * equal, any_two)"
+        scores = pairs.groupBy("table_name", "name").agg(*totals).selectExpr(
+            "table_name", "name", f"greatest(({expected} - equal_inside) / ({expected} + 1), 0)"
+        )
+        return {(table, self.stored_names(table)[name]): score for table, name, score in scores.collect()}
+
     def summary(self) -> DataFrame:
         """For each table with a loaded file, its numbers of files, columns, accepted rows and rejected rows."""
         loaded = self._records.where("record_no > 0 OR problem IS NULL")
@@ -142,8 +168,7 @@ class UploadedTables:
         unusable = self._records.where("problem IS NOT NULL").selectExpr(
             "file_id", "table_name", "nullif(record_no, 0) AS record_no", "problem", "fields"
         )
-        replaced = self._files.join(self._current_files.select("file_id"), "file_id", "anti")
-        return stack([unusable, replaced.selectExpr("file_id", "table_name", "'replaced by another file' AS problem")])
+        return stack([unusable, self._replaced_files.withColumn("problem", F.lit("replaced by another file"))])
 
 
 def cast_in_order(rows: DataFrame, types: list[str]) -> DataFrame:

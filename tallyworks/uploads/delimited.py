@@ -6,7 +6,7 @@ import io
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from tallyworks.session import ship_with_tasks
@@ -14,6 +14,9 @@ from tallyworks.session import ship_with_tasks
 DELIMITERS = ",;\t|"
 QUOTES = "\"'"
 
+_NUMBER = re.compile(r"[+-]?[\d.,]+")
+_MIXED_FIELD_COST = 0.75
+
 ship_with_tasks(__name__)
 
 
@@ -26,20 +29,16 @@ class Dialect(NamedTuple):
     escape: str | None = None
 
 
-def _records(content: bytes, dialect: Dialect) -> Iterator[list[str]]:
-    """The records of a file, without its empty lines. Raises on bad bytes and bad quoting."""
+def _reader(lines: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding=dialect.encoding, newline="")
     quoting = csv.QUOTE_MINIMAL if dialect.quote else csv.QUOTE_NONE
-    reader = csv.reader(
-        lines,
-        delimiter=dialect.delimiter,
-        quotechar=dialect.quote,
-        escapechar=dialect.escape,
-        quoting=quoting,
-        strict=True,
-    )
-    return filter(None, reader)
+    _, delimiter, quote, escape = dialect
+    return csv.reader(lines, delimiter=delimiter, quotechar=quote, escapechar=escape, quoting=quoting, strict=True)
+
+
+def _records(content: bytes, dialect: Dialect) -> Iterator[list[str]]:
+    """The records of a file, without its empty lines. Raises on bad bytes and bad quoting."""
+    return filter(None, _reader(io.TextIOWrapper(io.BytesIO(content), encoding=dialect.encoding, newline=""), dialect))
 
 
 def split_csv(content: bytes) -> Iterator[tuple[int, list[str] | None, list[str] | None, str | None]]:
@@ -86,27 +85,54 @@ def _plausible_dialects(encoding: str, text: str) -> Iterator[Dialect]:
         yield Dialect(encoding, delimiter, None)
 
 
-def _fit(content: bytes, dialect: Dialect) -> tuple[bool, float, bool, int]:
-    """How well a dialect reads a file: it splits at all, its records agree in width, it uses quotes, that width."""
-    try:
-        widths = Counter(map(len, _records(content, dialect)))
-    except csv.Error:
-        return False, 0.0, False, 0
-    agreeing, width = max(((count, width) for width, count in widths.items()), default=(0, 0))
-    return width > 1, agreeing / max(widths.total(), 1), dialect.quote is not None, width
+def _lenient_records(text: str, dialect: Dialect) -> Iterator[tuple[list[str], bool]]:
+    """The records of a text, and whether each is badly quoted. Such a record is just its first line, split as it is."""
+    lines, start = io.StringIO(text, newline="").readlines(), 0
+    while start < len(lines):
+        reader, finished = _reader((lines[number] for number in range(start, len(lines))), dialect), 0
+        try:
+            for fields in reader:
+                finished = reader.line_num
+                if fields:
+                    yield fields, False
+            return
+        except csv.Error:
+            yield lines[start + finished].rstrip("\r\n").split(dialect.delimiter), True
+            start += finished + 1
+
+
+def _is_wrapped(field: str) -> bool:
+    return len(field) > 1 and field[0] == field[-1] and field[0] in QUOTES
+
+
+def _fit(text: str, dialect: Dialect) -> tuple[bool, float, bool, int]:
+    """How well a dialect reads a file, as a value to sort by that ends with the usual width of its records.
+
+    It should split at all, and into records of one width that are neither badly quoted nor left in their quotes. Their
+    fields should seldom hold another delimiter, unless as a decimal comma. On a tie it should use quotes.
+    """
+    rivals = re.compile(f"[{DELIMITERS.replace(dialect.delimiter, '')}]")
+    widths, merits = Counter(), Counter()
+    for fields, is_bad in _lenient_records(text, dialect):
+        widths[len(fields)] += 1
+        if not (is_bad or dialect.quote is None and any(map(_is_wrapped, fields))):
+            mixed = sum(1 for field in fields if rivals.search(field) and not _NUMBER.fullmatch(field))
+            merits[len(fields)] += 1 - _MIXED_FIELD_COST * mixed / len(fields)
+    _, width = max(((count, width) for width, count in widths.items()), default=(0, 0))
+    return width > 1, merits[width] / max(widths.total(), 1), dialect.quote is not None, width
 
 
 def split_unknown(content: bytes) -> Iterator[tuple]:
-    """``(*dialect, width, record_no, fields)`` for each record, under the dialect that fits the whole file best.
+    """``(*dialect, width, record_no, fields, badly_quoted)`` per record, under the dialect that fits the file best.
 
     An empty file gives one row with only its encoding, and a file that isn't text one row of nulls.
     """
-    decoded = _decode(content)
-    if decoded is None or not decoded[1].strip("\r\n"):
-        yield decoded and decoded[0], None, None, None, None, None, None
+    encoding, text = _decode(content) or (None, "")
+    if not text.strip("\r\n"):
+        yield encoding, *[None] * 7
         return
-    fits = {dialect: _fit(content, dialect) for dialect in _plausible_dialects(*decoded)}
+    fits = {dialect: _fit(text, dialect) for dialect in _plausible_dialects(encoding, text)}
     dialect = max(fits, key=fits.get)
     *_, width = fits[dialect]
-    for number, fields in enumerate(_records(content, dialect), start=1):
-        yield *dialect, width, number, fields
+    for number, record in enumerate(_lenient_records(text, dialect), start=1):
+        yield *dialect, width, number, *record

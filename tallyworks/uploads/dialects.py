@@ -1,6 +1,7 @@
 """Reading delimited files whose layout nobody has described.
 
-Delimiter and quoting are settled while a file is split. Its header row and date format follow from all its cells.
+Delimiter and quoting are settled while a file is split. Its header row and the date format of each column follow from
+all its cells.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,12 @@ from tallyworks.sources.scratch import materialize
 from tallyworks.uploads.delimited import split_unknown
 from tallyworks.uploads.files import decode_files
 
-# Date formats and the text they could apply to. Where two read equally many cells, the earlier one is taken.
+# Date formats and the text they could apply to. Where nothing in a file tells two apart, the earlier one is taken.
 DATE_FORMATS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/M/d": r"\d{4}/\d\d?/\d\d?",
     "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "M.d.yyyy": r"\d\d?\.\d\d?\.\d{4}",
     "d-M-yyyy": r"\d\d?-\d\d?-\d{4}",
     "M-d-yyyy": r"\d\d?-\d\d?-\d{4}",
     "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
@@ -24,6 +26,7 @@ DATE_FORMATS = {
 
 # Numbers, dates and times in any punctuation, and booleans: cells that are data and would make odd column names.
 _DATA_LIKE = r"(?i)\A *(?:true|false|[+-]?[.,]?\d[\d.,:/ -]*(?:e[+-]?\d+)?) *\z"
+_YEAR = r"\A(?:19|20)\d\d\z"
 
 _FILE_COLUMNS = ["file_id", "folder", "file_name", "encoding", "delimiter", "quote", "escape", "column_count"]
 
@@ -37,42 +40,60 @@ def _split_into_cells(uploads: DataFrame) -> DataFrame:
         uploads.select("file_id", "folder", "file_name", "content").hint("rebalance"),
         split_unknown,
         "encoding string, delimiter string, quote string, escape string, column_count int,"
-        " record_no bigint, fields array<string>",
+        " record_no bigint, fields array<string>, badly_quoted boolean",
     )
     return records.selectExpr(
         "* EXCEPT (fields)", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)"
     )
 
 
-def _layouts(cells: DataFrame) -> DataFrame:
-    """Sum the cells up to columns, and the columns to files.
+def _column_findings(cells: DataFrame) -> DataFrame:
+    """Each column's vote on a header, and how many of its cells each date format reads.
 
-    Each column votes on the header: for it if a word tops mostly data, against it if data or nothing is on top.
-    A file of nothing but words is taken to have one.
+    It votes for a header if a word tops mostly data, or a year tops data that aren't years; against if other data or
+    nothing is on top.
     """
-    value = F.col("value")
-    date_counts = [f"dates_{index}" for index in range(len(DATE_FORMATS))]
-    columns = (
-        cells.withColumn("is_data", value.rlike(_DATA_LIKE))
+    value, below = F.col("value"), "count_if(record_no > 1 AND value <> '')"
+    vote = f"""
+        CASE WHEN bool_or(record_no = 1 AND value <> '' AND NOT is_data)
+                 THEN IF(2 * count_if(record_no > 1 AND is_data) > {below}, 1, 0)
+             WHEN bool_or(record_no = 1 AND is_year) AND 2 * count_if(record_no > 1 AND is_year) <= {below} THEN 0.5
+             WHEN bool_or(record_no = 1) THEN -1
+        END AS vote"""
+    dates = [F.count(F.when(F.col("is_data"), _as_date(value, date_format))) for date_format in DATE_FORMATS]
+    return (
+        cells.withColumns({"is_data": value.rlike(_DATA_LIKE), "is_year": value.rlike(_YEAR)})
         .groupBy(*_FILE_COLUMNS, "position")
         .agg(
             F.expr("count(record_no) AS records"),
             F.expr("count_if(width <> column_count) AS ragged"),
-            F.expr("bool_or(record_no = 1 AND value <> '' AND NOT is_data) AS word_on_top"),
-            F.expr("bool_or(record_no = 1) AS reaches_top"),
-            F.expr("2 * count_if(record_no > 1 AND is_data) > count_if(record_no > 1 AND value <> '') AS holds_data"),
-            *(
-                F.count(F.when(F.col("is_data"), _as_date(value, date_format))).alias(name)
-                for name, date_format in zip(date_counts, DATE_FORMATS)
-            ),
+            F.expr("count_if(badly_quoted) AS badly_quoted"),
+            F.expr(vote),
+            F.array(*dates).alias("dates"),
         )
     )
-    vote = "CASE WHEN word_on_top THEN CAST(holds_data AS INT) WHEN reaches_top THEN -1 END"
-    files = columns.groupBy(*_FILE_COLUMNS).agg(
+
+
+def _best_format(dated: Column) -> Column:
+    """The format that reads most of a column. Between two that read all of it, the file's other columns decide."""
+    scores = F.arrays_zip(dated["dates"], F.col("file_dates"))
+    best = F.array_max(scores)
+    return F.struct(
+        dated["position"].alias("position"),
+        F.get(F.lit(list(DATE_FORMATS)), F.array_position(scores, best) - 1).alias("date_format"),
+        (F.size(F.array_remove(scores, best)) < len(DATE_FORMATS) - 1).alias("is_guess"),
+    )
+
+
+def _layouts(cells: DataFrame) -> DataFrame:
+    """Sum the columns up to files. A file of nothing but words is taken to have a header, which is then a doubt."""
+    files = _column_findings(cells).groupBy(*_FILE_COLUMNS).agg(
         F.expr("max(records) AS records"),
         F.expr("max(ragged) AS ragged_rows"),
-        F.expr(f"sum({vote}) >= 0 AS has_header"),
-        F.array(*map(F.sum, date_counts)).alias("dates"),
+        F.expr("max(badly_quoted) AS badly_quoted_rows"),
+        F.expr("sum(vote) AS votes"),
+        F.array(*(F.sum(F.col("dates")[place]) for place in range(len(DATE_FORMATS)))).alias("file_dates"),
+        F.expr("sort_array(collect_list(IF(array_max(dates) > 0, struct(position, dates), NULL))) AS dated"),
     )
     status = """
         CASE WHEN encoding IS NULL THEN 'binary'
@@ -80,8 +101,9 @@ def _layouts(cells: DataFrame) -> DataFrame:
              WHEN column_count = 1 THEN 'single_column'
              ELSE 'delimited'
         END AS status"""
-    best_format = F.get(F.lit(list(DATE_FORMATS)), F.expr("array_position(dates, array_max(dates)) - 1"))
-    return files.withColumn("date_format", F.when(F.array_max("dates") > 0, best_format)).selectExpr(
+    doubts = {"delimiter": "2 * ragged_rows >= records", "header": "votes = 0", "dates": "array_max(dated.is_guess)"}
+    listed_doubts = ", ".join(f"IF(records > 0 AND {condition}, '{name}', NULL)" for name, condition in doubts.items())
+    return files.withColumn("dated", F.transform("dated", _best_format)).selectExpr(
         "file_id",
         "folder",
         "file_name",
@@ -90,27 +112,35 @@ def _layouts(cells: DataFrame) -> DataFrame:
         "IF(column_count > 1, delimiter, NULL) AS delimiter",
         "quote",
         "escape",
-        "has_header",
-        "date_format",
+        "votes >= 0 AS has_header",
+        "get(dated, 0).date_format AS date_format",
+        "array_join(transform(dated, each -> (each.position + 1) || '=' || each.date_format), ' ') AS date_formats",
         "column_count",
-        "records - IF(has_header, 1, 0) AS row_count",
+        "records - IF(votes >= 0, 1, 0) AS row_count",
         "ragged_rows",
+        "badly_quoted_rows",
+        f"concat_ws(' ', {listed_doubts}) AS doubts",
     )
 
 
 def detect_layouts(uploads: DataFrame) -> DataFrame:
-    """For every file, whatever its name: whether it is delimited text, its dialect, header, date format and size."""
+    """For every file, whatever its name: whether it is delimited text, its dialect, header, date formats and size.
+
+    ``date_formats`` lists the format of each column with dates, such as ``2=d.M.yyyy``, and ``date_format`` is the
+    first. ``doubts`` names what the file itself can't settle: its ``delimiter``, ``header`` or ``dates``.
+    """
     return _layouts(_split_into_cells(uploads))
 
 
 def read_cells(uploads: DataFrame) -> DataFrame:
     """The filled data cells of all files, each with its column's name and, if it is a date, that date."""
     split = materialize(_split_into_cells(uploads))
-    layouts = materialize(_layouts(split).select("file_id", "has_header", "date_format"))
+    layouts = _layouts(split).selectExpr("file_id", "has_header", "str_to_map(date_formats, ' ', '=') AS formats")
     cells = split.where("value <> ''").select("file_id", "record_no", "position", "value")
-    described = lookup(cells, layouts, "file_id")
+    described = lookup(cells, materialize(layouts), "file_id")
     tops = cells.where("record_no = 1").selectExpr("file_id", "position", "value AS top")
-    dates = [F.when(F.col("date_format") == each, _as_date(F.col("value"), each)) for each in DATE_FORMATS]
+    own_format = F.expr("formats[CAST(position + 1 AS STRING)]")
+    dates = [F.when(own_format == each, _as_date(F.col("value"), each)) for each in DATE_FORMATS]
     return (
         lookup(described, tops, ["file_id", "position"], "left", keys_from=cells)
         .where("record_no > 1 OR NOT has_header")

@@ -5,28 +5,66 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.joins import shuffle_partitions, stack
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.literals import literal_rows
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import open_tables
+from tallyworks.sources.task_files import entries, open_file
 
 ROWS_PER_BATCH = 10_000
 
+_LISTING = "folder string, file_name string, is_file boolean"
 
-def open_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``uploaded_files`` of a folder or, if it has none, every file below that folder.
 
-    Of loose files, Spark passes over empty ones and those whose names start with a dot or an underscore.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``folder`` and ``file_name`` of every file below a folder, listed by the executors one level at a time.
+
+    Spark's own readers would pass over empty files and those whose names start with a dot or an underscore.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+
+    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            (folder, entry.base_name, entry.is_file)
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in entries(folder)
+        )
+        for chunk in batched(found, ROWS_PER_BATCH):
+            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
+
+    folders, levels = literal_rows(spark, [[Folder(spark, path).uri]], "folder string"), []
+    while not levels or not levels[-1].where("NOT is_file").isEmpty():
+        levels.append(materialize(folders.mapInArrow(look_inside, _LISTING)))
+        inner = levels[-1].where("NOT is_file").selectExpr("folder || '/' || file_name AS folder")
+        folders = inner.repartition(shuffle_partitions(inner), "folder")
+    return stack(levels).where("is_file").drop("is_file")
+
+
+def open_uploads(spark: SparkSession, path: str, table: str = "uploaded_files") -> DataFrame:
+    """A folder's table of files or, if it has none, every file below that folder, whatever its name or size.
+
+    Loose files are read by the executors, and only those whose content a job asks for.
     """
     tables = open_tables(spark, path)
-    if "uploaded_files" in tables:
-        return tables["uploaded_files"]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "regexp_extract(path, '(?s)(.*)/') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "content",
+    if table in tables:
+        return tables[table]
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for address in (address for batch in batches for address in batch.to_pylist()):
+            with open_file(address) as file:
+                yield pa.array([file.read()], pa.binary())
+
+    files = list_files(spark, path)
+    address = F.concat_ws("/", "folder", "file_name")
+    return files.repartition(shuffle_partitions(files), address).select(
+        F.xxhash64(address).alias("file_id"), "folder", "file_name", content(address).alias("content")
     )
 
 

@@ -1,6 +1,6 @@
 """What the data says about proposed joins, found without running any of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tallyworks.functions.sketches import SKETCH_LOG_SIZE, value_sketch
 from tallyworks.functions.text import comparable_text
 from tallyworks.operators.joins import side_by_side, stack
 from tallyworks.sources.literals import literal_rows
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Tables
 from tallyworks.uploads.relationships import SAME_NAME, Relationship, propose
 
@@ -41,37 +42,42 @@ class _NumberedColumns:
 def measure(spark: SparkSession, tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
     """For each relationship: distinct and shared values, uniqueness, containment and the rows its join would have.
 
-    Each value is first counted per column, so from there on it takes at most one row per column. Nulls are ignored.
+    Each value is first counted per column, and then pairs only those related columns in which it occurs. A column
+    paired with itself gives that column's totals. Nulls are ignored.
     """
     columns = _NumberedColumns(spark, tables, relationships)
     occurrences = [
         tables[table].select(F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))))
         for table, values in columns.values.items()
     ]
-    ends = f"CAST(array({', '.join(map(str, set(columns.ends)))}) AS ARRAY<STRUCT<source: INT, target: INT>>)"
-    measured = (
+    related = F.concat_ws("-", "source", "target").isin([f"{source}-{target}" for source, target in columns.ends])
+    measured = materialize(
         stack(occurrences or [literal_rows(spark, [], "number int, value string")])
         .toDF("number", "value")
         .where("value IS NOT NULL")
         .groupBy("number", "value")
         .agg(F.expr("count(*) AS copies"))
         .groupBy("value")
-        .agg(F.expr("map_from_entries(collect_list(struct(number, copies))) AS tallies"))
-        .selectExpr("tallies", f"inline({ends})")
-        .selectExpr("source", "target", "tallies[source] AS in_source", "tallies[target] AS in_target")
-        .where("in_source IS NOT NULL OR in_target IS NOT NULL")
+        .agg(F.expr("collect_list(struct(number, copies)) AS tallies"))
+        .selectExpr("tallies", "inline(tallies) AS (source, in_source)")
+        .selectExpr("source", "in_source", "inline(tallies) AS (target, in_target)")
+        .where(F.expr("source = target") | related)
         .groupBy("source", "target")
         .agg(
-            F.expr("count(in_source) AS source_distinct"),
-            F.expr("count(in_target) AS target_distinct"),
-            F.expr("count(in_source, in_target) AS shared_values"),
-            F.expr("sum(in_source) AS source_values"),
-            F.expr("sum(in_target) AS target_values"),
+            F.expr("count(*) AS shared_values"),
+            F.expr("sum(in_source) AS filled"),
             F.expr("sum(CAST(in_source AS DECIMAL(19,0)) * in_target) AS joined_rows"),
         )
     )
+
+    def totals(end: str) -> DataFrame:
+        own = measured.where("source = target")
+        return own.selectExpr(end, f"shared_values AS {end}_distinct", f"filled AS {end}_values")
+
     return (
-        columns.listed.join(measured, ["source", "target"], "left")
+        columns.listed.join(totals("source"), "source", "left")
+        .join(totals("target"), "target", "left")
+        .join(measured.drop("filled"), ["source", "target"], "left")
         .fillna(0)
         .selectExpr(
             "* EXCEPT (source, target, joined_rows)",
@@ -84,16 +90,22 @@ def measure(spark: SparkSession, tables: Tables, relationships: Sequence[Relatio
     )
 
 
-def with_key_score(evidence: DataFrame) -> DataFrame:
+def with_key_score(evidence: DataFrame, unique_in_parts: Mapping[tuple[str, str], float] | None = None) -> DataFrame:
     """Add to measured relationships a ``key_score`` from 0 to 1, and the ``parent_table`` that it assumes.
 
     A foreign key scores 1: the parent's values are unique, and all of the child's values occur among them. Repeats in
-    the parent and orphans in the child lower the score gradually, so a few dirty rows don't hide a real key.
+    the parent and orphans in the child lower the score gradually, so a few dirty rows don't hide a real key. For a
+    table that is stacked from parts, ``unique_in_parts`` may vouch for a column whose values recur only between them.
     """
-    scores = {
-        f"{parent}_score": F.expr(f"coalesce(try_divide({parent}_distinct, {parent}_values) * {child}_containment, 0)")
-        for parent, child in (("source", "target"), ("target", "source"))
-    }
+    vouched = {f"{table}.{name}": score for (table, name), score in (unique_in_parts or {}).items()}
+    in_parts = F.map_from_arrays(F.lit(["", *vouched]), F.lit([0.0, *vouched.values()]))
+
+    def score(parent: str, child: str) -> Column:
+        overall = F.expr(f"try_divide({parent}_distinct, {parent}_values)")
+        uniqueness = F.greatest(overall, in_parts[F.concat_ws(".", f"{parent}_table", f"{parent}_column")])
+        return F.zeroifnull(uniqueness * F.col(f"{child}_containment"))
+
+    scores = {"source_score": score("source", "target"), "target_score": score("target", "source")}
     return evidence.withColumns(scores).selectExpr(
         *evidence.columns,
         "IF(shared_values = 0, NULL, IF(source_score >= target_score, source_table, target_table)) AS parent_table",

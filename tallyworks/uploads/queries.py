@@ -20,6 +20,8 @@ from tallyworks.uploads.csv_tables import UploadedTables, load_csv_uploads
 from tallyworks.uploads.files import open_uploads
 from tallyworks.uploads.relationships import Relationship
 
+PARTNER_FILES = "partner_files"
+
 RECEIPTS_TO_SALES = Relationship("cash_receipts", "order_id", "sales_orders", "order_id")
 
 
@@ -53,6 +55,16 @@ def delimited_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialects.read_cells(open_uploads(spark, data_dir))
 
 
+def partner_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of every export that a trading partner sent, with its bad records and what remains in doubt."""
+    return dialects.detect_layouts(open_uploads(spark, data_dir, PARTNER_FILES))
+
+
+def partner_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data cells of all partners' exports, each file and date column read under its detected layout."""
+    return dialects.read_cells(open_uploads(spark, data_dir, PARTNER_FILES))
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of all uploaded workbooks as one long table."""
     return workbooks.data_cells(open_uploads(spark, data_dir))
@@ -83,8 +95,10 @@ def upload_relationship_views(
 def upload_relationship_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joins that the uploads' column names suggest, those that the data best bears out first: what to approve."""
     uploaded = UploadedTables(open_uploads(spark, data_dir))
-    proposals = [relationships.as_stored(uploaded, proposal) for proposal in relationships.propose(uploaded.schemas)]
-    scored = key_evidence.with_key_score(key_evidence.measure(spark, uploaded.texts, proposals))
+    proposals = relationships.propose(uploaded.schemas)
+    stored = [relationships.as_stored(uploaded, proposal) for proposal in proposals]
+    unique_in_files = uploaded.uniqueness_within_files({name for each in proposals for _, name in each.ends})
+    scored = key_evidence.with_key_score(key_evidence.measure(spark, uploaded.texts, stored), unique_in_files)
     ranking = scored.select(*Relationship._fields, "shared_values", "joined_rows", "parent_table", "key_score")
     return ranking.orderBy(F.desc("key_score"), *Relationship._fields)
 

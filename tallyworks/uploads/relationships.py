@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyworks.functions.names import column, distinct_names, quoted
+from tallyworks.functions.names import distinct_names, quoted
 from tallyworks.operators.joins import join_many_to_many
 from tallyworks.sources.store import Tables
 from tallyworks.uploads.csv_tables import UploadedTables, cast_in_order
@@ -97,14 +97,12 @@ def create_upload_views(
     """Create or replace a view for each approved proposal, and return the views' names.
 
     Fields are matched as they were written in the files, so ``007`` doesn't meet ``7``, and are typed afterwards.
-    Most of these views are never queried, so none is planned ahead: each joins two plain scans, the form in which
-    adaptive execution splits a skewed key by itself.
+    A view costs nothing until it is queried, and then spreads a column with few values over many tasks.
     """
     names = view_names(propose(uploaded.schemas), taken=uploaded.schemas)
     approved = {proposal: name for proposal, name in names.items() if approve(proposal)}
     for proposal, name in approved.items():
         types = [*uploaded.schemas[proposal.source_table].values(), *uploaded.schemas[proposal.target_table].values()]
-        source, target, source_key, target_key = _sides(uploaded.texts, as_stored(uploaded, proposal))
-        joined = source.join(target, column(source_key) == column(target_key))
+        joined = join_many_to_many(*_sides(uploaded.texts, as_stored(uploaded, proposal)))
         cast_in_order(joined, types).createOrReplaceTempView(quoted(name))
     return approved

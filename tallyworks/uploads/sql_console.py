@@ -3,20 +3,15 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from tallyworks.functions.names import column, distinct_names
-from tallyworks.functions.text import comparable_text
+from tallyworks.sources.csv_files import exportable
+from tallyworks.sources.errors import JOB_ERRORS, first_line
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.store import TableStore
 
 EXPORTED, DONE, FAILED = "exported", "done", "failed"
 
-_CSV_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
 
 class Outcome(NamedTuple):
     """What became of a statement: its result was exported, it was done without a result, or it failed."""
@@ -29,17 +24,6 @@ class Outcome(NamedTuple):
     error: str | None = None
 
 
-def _exportable(result: DataFrame) -> DataFrame:
-    """A result that CSV can hold: with distinct column names, and nested or binary values as text."""
-    named = result.toDF(*distinct_names(result.columns))
-    return named.select(
-        *(
-            column(field.name) if isinstance(field.dataType, _CSV_TYPES) else comparable_text(field).alias(field.name)
-            for field in named.schema
-        )
-    )
-
-
 def run_statement(exports: TableStore, name: str, statement: str, args: Mapping[str, object] | None = None) -> Outcome:
     """Run one Spark SQL statement and export its result as the CSV table ``name``. A failure keeps an earlier export.
 
@@ -49,11 +33,9 @@ def run_statement(exports: TableStore, name: str, statement: str, args: Mapping[
         result = exports.spark.sql(statement, args=dict(args or {}))
         if not result.columns:
             return Outcome(name, statement, DONE)
-        exports.write(export={name: _exportable(result)})
-    except PySparkException as error:
-        return Outcome(name, statement, FAILED, error=str(error).strip().splitlines()[0])
-    except Py4JJavaError as error:
-        return Outcome(name, statement, FAILED, error=error.java_exception.toString().splitlines()[0])
+        exports.write(export={name: exportable(result)})
+    except (*JOB_ERRORS, ValueError) as error:
+        return Outcome(name, statement, FAILED, error=first_line(error))
     return Outcome(name, statement, EXPORTED, exports.rows_written(name), len(result.columns))
 
 

@@ -5,17 +5,21 @@ The broken files in here are made up and damaged on purpose.
 
 import csv
 import io
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.session import derived_session
 from tallyworks.sources.store import TableStore
 from tallyworks.uploads import dialects, duckdb_sql, key_evidence, queries, relationships, sql_console
 from tallyworks.uploads.csv_tables import PROBLEMS_FOLDER, UploadedTables, load_csv_uploads, table_name
+from tallyworks.uploads.files import open_uploads
 from tallyworks.uploads.relationships import Relationship
 from tests.support import UPLOAD_SCHEMA, assert_same_rows, by_key, frame, sql_rows, tuples, uploads_of, write_parquet
+from tests.test_workbooks import COUNTS, workbook
 
 SAMPLE_TABLES = {
     "customers.csv": "customers",
@@ -256,3 +260,73 @@ def test_a_script_exports_results_and_goes_on_after_errors(spark, small_dir, tmp
     exports = TableStore(spark, tmp_path)
     assert list(exports) == ["awkward"] and tuples(exports["awkward"]) == [(True, True, "[1]")]
     assert sql_console.run_statement(exports, "few", "SELECT * FROM customers LIMIT :n", {"n": 2}).row_count == 2
+
+
+def test_a_statement_with_an_unusable_name_fails_alone(spark, tmp_path):
+    outcomes = sql_console.run_script(TableStore(spark, tmp_path), {"my query": "SELECT 1", "next": "SELECT 2"})
+    assert by_key(outcomes, "name", "status") == {"my query": "failed", "next": "exported"}
+
+
+def test_layouts_that_are_easy_to_get_wrong(spark):
+    # These exports are made up, and the first is broken on purpose.
+    contents = [
+        b'name,qty\n"Ng, A",1\n"open,2\n"Li, B",3\n',
+        b"due,sent,either\n01/13/2024,13/01/2024,02/03/2024\n01/14/2024,,04/05/2024\n",
+        b"region,2023,2024\nnorth,17,1999\nsouth,4,80\neast,5,3\n",
+        b"1,5;2,5\n3,25;4,0\n",
+        b"name|born\nAl|02/03/2024\n",
+    ]
+    uploads = uploads_of(spark, *(("f", "x", content) for content in contents))
+    layouts = dialects.detect_layouts(uploads).orderBy("file_id")
+    assert tuples(layouts, "delimiter", "quote", "column_count", "has_header", "badly_quoted_rows", "doubts") == [
+        (",", '"', 2, True, 1, ""),
+        (",", None, 3, True, 0, ""),
+        (",", None, 3, True, 0, ""),
+        (";", None, 2, False, 0, ""),
+        ("|", None, 2, True, 0, "dates"),
+    ]
+    cells = dialects.read_cells(uploads)
+    names = by_key(cells.where("file_id = 0 AND column_no = 1"), "row_no", "value")
+    assert names == {1: "Ng, A", 2: '"open', 3: "Li, B"}
+    dates = by_key(cells.where("file_id = 1 AND row_no = 1"), "column_name", "date_value")
+    assert dates == {"due": date(2024, 1, 13), "sent": date(2024, 1, 13), "either": date(2024, 2, 3)}
+
+
+def test_loose_files_load_like_the_table_of_the_same_files(spark, small_dir, tmp_path):
+    for _, folder, name, content in tuples(open_uploads(spark, small_dir)):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / name).write_bytes(content)
+    loaded = tuples(queries.csv_folder_load(spark, str(tmp_path)))
+    assert "price_list" in [table for table, *_ in loaded]
+    assert_same_rows(loaded, queries.csv_folder_load(spark, small_dir))
+
+
+def test_no_loose_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    (inner := tmp_path / "_new" / "50% [off] #1").mkdir(parents=True)
+    for name, content in {"empty.csv": b"", ".dot.csv": b"a\n1\n", "_x.xlsx": workbook(Counts=COUNTS)}.items():
+        (inner / name).write_bytes(content)
+    assert tuples(queries.csv_load_problems(spark, str(tmp_path)), "table_name", "problem") == [("empty", "empty file")]
+    assert tuples(queries.csv_folder_load(spark, str(tmp_path)), "table_name", "row_count") == [("dot", 1)]
+    assert tuples(queries.workbook_folder_ingest(spark, str(tmp_path)), "output_name") == [("_x--Counts.csv",)]
+
+
+def test_a_view_on_a_column_with_few_values_is_joined_by_many_tasks(wide_spark):
+    session = derived_session(wide_spark, {"spark.sql.shuffle.partitions": "32"})
+    records = "".join(f"{number},{'north' if number % 9 else 'south'}\n" for number in range(900))
+    files = [("f", f"{name}.csv", f"{name},region\n{records}".encode()) for name in ("buyers", "sellers")]
+    (view,) = relationships.create_upload_views(UploadedTables(uploads_of(session, *files))).values()
+    sizes = [size for _, size in tuples(session.table(view).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 800**2 + 100**2 and max(sizes) < 0.15 * sum(sizes)
+
+
+def test_a_key_that_every_branch_repeats_still_scores_as_a_key(spark):
+    chance, files = random.Random(1), []
+    for branch in map(str, range(60)):
+        records = [f"{article},{chance.choice('NESW')}\n" for article in chance.sample(range(20), 4)]
+        for name, listed in (("prices.csv", records), ("sales.csv", chance.choices(records, k=9))):
+            files.append((branch, name, "".join(["article,region\n", *listed]).encode()))
+    uploaded = UploadedTables(uploads_of(spark, *files))
+    evidence = key_evidence.measure(spark, uploaded.texts, relationships.propose(uploaded.schemas))
+    scored = key_evidence.with_key_score(evidence, uploaded.uniqueness_within_files(["article", "region"]))
+    scores = by_key(scored, "source_column", "key_score")
+    assert scores["article"] > 0.9 and scores["region"] < 0.2

@@ -17,7 +17,7 @@ def test_any_bytes_give_records_or_a_problem():
         content = b"".join(chance.choices(PIECES, k=chance.randrange(12)))
         (_, header, _, problem), *records = split_csv(content)
         assert (header is None) == (problem is not None) and not (problem and records)
-        assert {len(row) for row in split_unknown(content)} == {7}
+        assert {len(row) for row in split_unknown(content)} == {8}
 
 
 def test_any_table_survives_being_written_and_split():
