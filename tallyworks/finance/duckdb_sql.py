@@ -135,12 +135,12 @@ FROM owed WHERE value > paid
 RECEIVABLES_PAST_DUE = f"""
 WITH {_LINES},
 owed AS (
-    SELECT order_id, order_date, sum(earned) AS value,
-           (DATE '2024-12-31' - order_date - coalesce(payment_terms_days, 0))::INTEGER AS overdue,
+    SELECT order_id, min(order_date) AS first_date, coalesce(sum(earned), 0) AS value,
+           DATE '2024-12-31' - min(order_date) - coalesce(max(payment_terms_days), 0) AS overdue,
            (SELECT coalesce(sum(cash_received), 0) FROM cash_receipts
             WHERE cash_receipts.order_id = lines.order_id AND receipt_date <= DATE '2024-12-31') AS paid
-    FROM lines WHERE order_date <= DATE '2024-12-31' GROUP BY order_id, order_date, payment_terms_days)
-SELECT order_id, order_date, value::DOUBLE AS original_order_value, paid::DOUBLE AS total_collected,
+    FROM lines WHERE order_date <= DATE '2024-12-31' GROUP BY order_id)
+SELECT order_id, first_date AS order_date, value::DOUBLE AS original_order_value, paid::DOUBLE AS total_collected,
        (value - paid)::DOUBLE AS remaining_balance, DATE '2024-12-31' AS as_of_date, overdue AS days_outstanding,
        IF(overdue <= 0, 'Current',
           CASE ceil(overdue / 30) WHEN 1 THEN '1-30' WHEN 2 THEN '31-60' ELSE '61+' END || ' Days Past Due')
@@ -148,6 +148,42 @@ SELECT order_id, order_date, value::DOUBLE AS original_order_value, paid::DOUBLE
 FROM owed WHERE value > paid
 """
 
+CUSTOMER_AGING = f"""
+WITH open_orders AS (
+    SELECT remaining_balance::DECIMAL(30,2) AS balance, days_outstanding AS overdue,
+           (SELECT max(customer_id) FROM order_customers WHERE order_id = due.order_id) AS customer_id
+    FROM ({RECEIVABLES_PAST_DUE}) due),
+accounts AS (
+    SELECT customer_id, max(customer_name) AS customer_name, max(credit_limit) AS allowed
+    FROM customer_accounts GROUP BY customer_id)
+SELECT customer_id, customer_name, allowed::DOUBLE AS credit_limit, count(*) AS open_orders,
+       sum(balance)::DOUBLE AS open_balance, sum(IF(overdue <= 0, balance, 0))::DOUBLE AS current_balance,
+       sum(IF(overdue BETWEEN 1 AND 30, balance, 0))::DOUBLE AS past_due_1_30,
+       sum(IF(overdue BETWEEN 31 AND 60, balance, 0))::DOUBLE AS past_due_31_60,
+       sum(IF(overdue > 60, balance, 0))::DOUBLE AS past_due_61_plus, sum(balance) > allowed AS over_limit,
+       row_number() OVER (ORDER BY sum(IF(overdue > 0, balance, 0)) DESC, customer_id NULLS LAST) AS collection_rank
+FROM open_orders LEFT JOIN accounts USING (customer_id) GROUP BY customer_id, customer_name, allowed
+"""
+
+BUDGET_VARIANCE = """
+WITH planned AS (
+    SELECT date_trunc('month', budget_month)::DATE AS month, expense_category AS category, sum(budget_amount) AS total
+    FROM expense_budgets WHERE budget_month IS NOT NULL GROUP BY ALL),
+spent AS (
+    SELECT date_trunc('month', expense_date)::DATE AS month, expense_category AS category, sum(amount) AS total
+    FROM operating_expenses WHERE expense_date IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT coalesce(p.month, s.month) AS month, coalesce(p.category, s.category) AS expense_category,
+           coalesce(p.total, 0) AS budget, coalesce(s.total, 0) AS actual, actual - budget AS excess,
+           p.month IS NULL AS unplanned
+    FROM planned p FULL JOIN spent s ON p.month = s.month AND p.category IS NOT DISTINCT FROM s.category)
+SELECT month, expense_category, budget::DOUBLE AS budget_amount, actual::DOUBLE AS actual_amount,
+       excess::DOUBLE AS variance_amount, (100 * excess)::DOUBLE / nullif(budget, 0)::DOUBLE AS variance_pct,
+       (sum(excess) OVER (PARTITION BY expense_category, year(month) ORDER BY month))::DOUBLE AS ytd_variance_amount,
+       IF(unplanned, 'unbudgeted', ['under', 'on_budget', 'over'][sign(excess) + 2]) AS status
+FROM compared
+"""
+
 _ORDERS = f"""
 {_LINES},
 whole_orders AS (

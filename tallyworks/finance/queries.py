@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.finance import cash_flow, receivables, sales, views
+from tallyworks.finance import budgets, cash_flow, receivables, sales, views
+from tallyworks.finance.receivables import DEFAULT_AS_OF
 from tallyworks.functions.numbers import decimals_to_doubles
 from tallyworks.sources.schemas import FINANCE_SCHEMAS
 from tallyworks.sources.tables import open_tables
@@ -79,16 +80,29 @@ def cash_flow_scenarios(
     return decimals_to_doubles(cash_flow.scenarios(receipts, expenses, delay_days, expense_factor))
 
 
-def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = receivables.DEFAULT_AS_OF) -> DataFrame:
+def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating expenses against their budget per month and category, also for the year to date."""
+    planned, spent = _sources(spark, data_dir, "expense_budgets", "operating_expenses")
+    return decimals_to_doubles(budgets.budget_variance(planned, spent))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of_date: date = DEFAULT_AS_OF) -> DataFrame:
     """The orders with an open balance, their age on a given day and their aging bucket."""
-    return decimals_to_doubles(receivables.aging(*_sources(spark, data_dir, "sales_orders", "cash_receipts"), as_of))
+    orders, receipts = _sources(spark, data_dir, "sales_orders", "cash_receipts")
+    return decimals_to_doubles(receivables.aging(orders, receipts, as_of_date))
 
 
-def receivables_past_due(spark: SparkSession, data_dir: str, as_of: date = receivables.DEFAULT_AS_OF) -> DataFrame:
+def receivables_past_due(spark: SparkSession, data_dir: str, as_of_date: date = DEFAULT_AS_OF) -> DataFrame:
     """The open orders as they stood on a given day, aged from their due dates: the list to send reminders from."""
     orders, receipts = _sources(spark, data_dir, "sales_orders", "cash_receipts")
-    aged = receivables.aging(orders, receipts, as_of, from_due_date=True, as_it_stood=True, label_current=True)
-    return decimals_to_doubles(aged)
+    return decimals_to_doubles(receivables.past_due(orders, receipts, as_of_date))
+
+
+def customer_aging(spark: SparkSession, data_dir: str, as_of_date: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each customer owed on a given day and for how long, against their credit limit and ranked for collection."""
+    open_orders = receivables.past_due(*_sources(spark, data_dir, "sales_orders", "cash_receipts"), as_of_date)
+    customers = _sources(spark, data_dir, "order_customers", "customer_accounts")
+    return decimals_to_doubles(receivables.customer_aging(open_orders, *customers))
 
 
 def receivables_month_end(spark: SparkSession, data_dir: str) -> DataFrame:

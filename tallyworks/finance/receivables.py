@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tallyworks.finance.sales import LINE_REVENUE, month_of
 from tallyworks.functions.numbers import MONEY, money_sum
 from tallyworks.operators.joins import stack
+from tallyworks.operators.ordering import with_rank
 
 DEFAULT_AS_OF = date(2024, 12, 31)
 
+CURRENT, *PAST_DUE = BUCKETS = ("Current", "1-30 Days Past Due", "31-60 Days Past Due", "61+ Days Past Due")
+
 # The day on which an order falls due, as a number: absurd payment terms would overflow a date.
 DUE_DAY = "(unix_date(order_date) + CAST(payment_terms_days AS BIGINT))"
 
@@ -67,49 +70,73 @@ def reconciliation(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def aging(
-    sales: DataFrame,
-    receipts: DataFrame,
-    as_of: date = DEFAULT_AS_OF,
-    *,
-    from_due_date: bool = False,
-    as_it_stood: bool = False,
-    label_current: bool = False,
-) -> DataFrame:
-    """Open balances with their age on ``as_of``, one row per order, date and payment terms.
-
-    By default the age runs from the order date, every receipt counts whenever it came, and a balance that isn't yet a
-    day old falls into the last bucket. ``from_due_date`` starts the clock after the payment terms,
-    ``as_it_stood`` counts only sales and cash dated by ``as_of``, and ``label_current`` buckets young balances apart.
-    """
-    if as_it_stood:
-        sales, receipts = sales.where(F.col("order_date") <= as_of), receipts.where(F.col("receipt_date") <= as_of)
-    start = "date_add(order_date, coalesce(payment_terms_days, 0))" if from_due_date else "order_date"
+def _aged(balances: DataFrame, receipts: DataFrame, as_of: date, days: str, young: str) -> DataFrame:
+    """The balances that their order's receipts don't cover. ``young`` is the bucket of those not yet a day old."""
     bucket = f"""
-        CASE WHEN {label_current} AND days_outstanding <= 0 THEN 'Current'
-             WHEN days_outstanding BETWEEN 1 AND 30 THEN '1-30 Days Past Due'
-             WHEN days_outstanding BETWEEN 31 AND 60 THEN '31-60 Days Past Due'
-             ELSE '61+ Days Past Due'
+        CASE WHEN days_outstanding <= 0 THEN '{young}'
+             WHEN days_outstanding <= 30 THEN '{PAST_DUE[0]}'
+             WHEN days_outstanding <= 60 THEN '{PAST_DUE[1]}'
+             ELSE '{PAST_DUE[2]}'
         END"""
     return (
-        sales.groupBy("order_id", "order_date", "payment_terms_days")
-        .agg(F.expr(f"CAST(sum({LINE_REVENUE}) AS {MONEY}) AS original_order_value"))
-        .join(receipt_totals(receipts), "order_id", "left")
+        balances.join(receipt_totals(receipts), "order_id", "left")
         .fillna(0, ["total_collected"])
-        .where("original_order_value > total_collected")
+        .where("order_value > total_collected")
+        .withColumn("as_of_date", F.lit(as_of))
         .selectExpr(
             "order_id",
             "order_date",
-            "original_order_value",
+            "order_value AS original_order_value",
             "total_collected",
-            "original_order_value - total_collected AS remaining_balance",
-            f"DATE '{as_of.isoformat()}' AS as_of_date",
-            f"datediff(DATE '{as_of.isoformat()}', {start}) AS days_outstanding",
+            "order_value - total_collected AS remaining_balance",
+            "as_of_date",
+            f"{days} AS days_outstanding",
         )
         .withColumn("aging_bucket", F.expr(bucket))
     )
 
 
+def aging(sales: DataFrame, receipts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The classic aging report: open balances by order, date and payment terms, aged from the order date.
+
+    Every receipt counts whenever it came, and against each of its order's rows. A balance that isn't yet a day old
+    falls into the last bucket. To chase payments, use ``past_due``.
+    """
+    value = F.expr(f"CAST(sum({LINE_REVENUE}) AS {MONEY}) AS order_value")
+    balances = sales.groupBy("order_id", "order_date", "payment_terms_days").agg(value)
+    return _aged(balances, receipts, as_of, "datediff(as_of_date, order_date)", young=PAST_DUE[-1])
+
+
+def past_due(sales: DataFrame, receipts: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per order that was open on ``as_of``: its sales less its cash up to that day, aged from its due date."""
+    orders = order_totals(sales.where(F.col("order_date") <= as_of))
+    collected = receipts.where(F.col("receipt_date") <= as_of)
+    return _aged(orders, collected, as_of, f"unix_date(as_of_date) - {DUE_DAY}", young=CURRENT)
+
+
+def customer_aging(open_orders: DataFrame, order_customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of ``past_due`` per customer, against the credit limit and ranked by what is overdue.
+
+    Where the customer tables repeat a key, the greatest value counts. Orders without a customer form one row.
+    """
+    owners = order_customers.groupBy("order_id").agg(F.max("customer_id").alias("customer_id"))
+    details = [F.max(name).alias(name) for name in ("customer_name", "credit_limit")]
+    by_bucket = dict(zip(("current_balance", "past_due_1_30", "past_due_31_60", "past_due_61_plus"), BUCKETS))
+    amounts = {"open_balance": "remaining_balance"} | {
+        name: f"IF(aging_bucket = '{bucket}', remaining_balance, 0)" for name, bucket in by_bucket.items()
+    }
+    balances = (
+        open_orders.join(owners, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.expr("count(*) AS open_orders"), *(money_sum(amount).alias(name) for name, amount in amounts.items()))
+        .join(accounts.groupBy("customer_id").agg(*details), "customer_id", "left")
+        .select("customer_id", "customer_name", "credit_limit", "open_orders", *amounts)
+        .withColumn("over_limit", F.expr("open_balance > credit_limit"))
+    )
+    order = [F.expr("open_balance - current_balance").desc(), F.asc_nulls_last("customer_id")]
+    return with_rank(balances, order, "collection_rank").select(*balances.columns, "collection_rank")
+
+
 def month_end_aging(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     """Open orders and balances by bucket at every month end, from due dates and only the cash received by then.
 

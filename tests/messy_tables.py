@@ -18,6 +18,11 @@ CAR_SCHEMA = (
     "manufacturer string, model string, sales_in_thousands string, vehicle_type string, price_in_thousands string,"
     " horsepower string, fuel_efficiency string"
 )
+BUDGET_SCHEMA = (
+    "budget_line_id bigint, budget_month date, expense_category string, cost_centre string, budget_amount decimal(18,2)"
+)
+ACCOUNT_SCHEMA = "customer_id bigint, customer_name string, credit_limit decimal(18,2)"
+OWNER_SCHEMA = "order_id string, customer_id bigint"
 PATIENT_SCHEMA = "record_id bigint, " + ", ".join(f"{name} string" for name in (*MEASURES, *CODE_LABELS))
 
 WORDS = ["a", "A", "a ", " a", "", " ", "\N{NO-BREAK SPACE}", "é", "Ａ", "\U0001f600"]
@@ -62,7 +67,7 @@ def _pools() -> dict[str, tuple[str, int, list[list]]]:
             50,
             [ids, trade_days, SKUS, quantities + [120], quantities, trade_days, trade_days, WORDS],
         ),
-        "cycle_counts": ("cycle_counts", 900, [ids, stock_days, SKUS, BINS, WORDS, FLAGS, FLAGS, FLAGS, [0], WORDS]),
+        "cycle_counts": ("cycle_counts", 900, [ids, stock_days, SKUS, BINS, WORDS, *[FLAGS] * 3, [0, 2, -4], WORDS]),
         "sales_orders": (
             "sales_orders",
             90,
@@ -86,6 +91,9 @@ def _pools() -> dict[str, tuple[str, int, list[list]]]:
             200,
             [[0]] + [NUMBERS + NOT_NUMBERS] * len(MEASURES) + [CODES] * len(CODE_LABELS),
         ),
+        "expense_budgets": (BUDGET_SCHEMA, 60, [[1, 2], trade_days + [day(300)], WORDS, WORDS[:2], AMOUNTS]),
+        "customer_accounts": (ACCOUNT_SCHEMA, 8, [range(6), WORDS, AMOUNTS]),
+        "order_customers": (OWNER_SCHEMA, 50, [orders, range(8)]),
     }
 
 

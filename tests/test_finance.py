@@ -1,11 +1,13 @@
 """The finance rules and their options, on cases small enough to work out by hand."""
 
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tallyworks.finance import cash_flow, queries, receivables, sales
+from tallyworks.finance import budgets, cash_flow, queries, receivables, sales
+from tests.messy_tables import ACCOUNT_SCHEMA, BUDGET_SCHEMA, OWNER_SCHEMA
 from tests.support import assert_same_rows, by_key, frame, tuples
 
 AS_OF = date(2024, 12, 31)
@@ -26,11 +28,13 @@ def spent(spark, *expenses):
     return frame(spark, "operating_expenses", [("E", when, "rent", "r", amount) for when, amount in expenses])
 
 
-@pytest.mark.parametrize("label_current, youngest", [(False, "61+"), (True, "Current")])
-def test_aging_buckets_at_their_edges(spark, label_current, youngest):
+@pytest.mark.parametrize(
+    "report, grace, youngest", [(receivables.aging, 0, "61+"), (receivables.past_due, 30, "Current")]
+)
+def test_aging_buckets_at_their_edges(spark, report, grace, youngest):
     expected = {-1: youngest, 0: youngest, 1: "1-30", 30: "1-30", 31: "31-60", 60: "31-60", 61: "61+"}
-    orders = sold(spark, *((str(age), AS_OF - timedelta(age), 10, 30) for age in expected))
-    aged = receivables.aging(orders, received(spark), AS_OF, label_current=label_current)
+    orders = sold(spark, *((str(age), AS_OF - timedelta(age + grace), 10, 30) for age in expected))
+    aged = report(orders, received(spark), AS_OF)
     buckets = by_key(aged, "days_outstanding", "aging_bucket")
     assert {age: bucket.removesuffix(" Days Past Due") for age, bucket in buckets.items()} == expected
 
@@ -39,10 +43,57 @@ def test_aging_can_honour_terms_and_ignore_later_cash(spark):
     orders = sold(spark, ("O", AS_OF - timedelta(40), 100, 30))
     cash = received(spark, ("O", AS_OF, 25), ("O", AS_OF + timedelta(1), 75))
     assert receivables.aging(orders, cash, AS_OF).isEmpty()
-    then = receivables.aging(orders, cash, AS_OF, from_due_date=True, as_it_stood=True)
+    then = receivables.past_due(orders, cash, AS_OF)
     assert tuples(then, "remaining_balance", "days_outstanding") == [(75, 10)]
 
 
+def test_an_order_with_lines_on_two_days_owes_its_sales_less_its_receipts(spark):
+    orders = sold(spark, ("O", JANUARY, 100, 0), ("O", FEBRUARY, 100, 30), ("never", JANUARY, 1, 2**31 - 1))
+    due = receivables.past_due(orders, received(spark, ("O", MARCH, 100)), MARCH)
+    found = due.select("order_id", "remaining_balance", "days_outstanding", "aging_bucket")
+    assert_same_rows(found, [("O", 100, 30, "1-30 Days Past Due"), ("never", 1, 60 - 2**31 + 1, "Current")])
+
+
+def test_every_past_due_balance_ties_to_the_books(spark, medium_dir):
+    balances = Counter()
+    for line in spark.read.parquet(f"{medium_dir}/sales_orders.parquet").collect():
+        if line.order_date and line.order_date <= AS_OF:
+            balances[line.order_id] += (line.units or 0) * (line.unit_price or 0)
+    for paid in spark.read.parquet(f"{medium_dir}/cash_receipts.parquet").collect():
+        if paid.order_id in balances and paid.receipt_date and paid.receipt_date <= AS_OF:
+            balances[paid.order_id] -= paid.cash_received or 0
+    found = by_key(queries.receivables_past_due(spark, medium_dir), "order_id", "remaining_balance")
+    assert found == {order: float(balance) for order, balance in balances.items() if balance > 0}
+
+
+def test_customers_rank_by_what_is_overdue_and_overpayments_stay_with_their_order(spark):
+    lines = [("old", JANUARY, 50, 0), ("new", APRIL, 500, 0), ("overpaid", JANUARY, 5, 0), ("stray", MARCH, 50, 1)]
+    due = receivables.past_due(sold(spark, *lines), received(spark, ("overpaid", MARCH, 99)), APRIL)
+    owners = frame(spark, OWNER_SCHEMA, [("old", 1), ("old", 7), ("old", 7), ("new", 7), ("overpaid", 7)])
+    accounts = frame(spark, ACCOUNT_SCHEMA, [(7, "Ash", 549.99), (7, "Birch", None), (1, "Cedar", 0)])
+    assert_same_rows(
+        receivables.customer_aging(due, owners, accounts),
+        [
+            (7, "Birch", Decimal("549.99"), 2, 550, 500, 0, 0, 50, True, 1),
+            (None, None, None, 1, 50, 0, 50, 0, 0, None, 2),
+        ],
+    )
+
+
+def test_budget_variance_starts_again_each_year(spark):
+    december = date(2023, 12, 1)
+    lines = [(december, 5), (JANUARY, 10), (date(2024, 1, 20), 10), (MARCH, None), (APRIL, 4), (None, 99)]
+    planned = frame(spark, BUDGET_SCHEMA, [(1, month, "rent", "c", amount) for month, amount in lines])
+    compared = budgets.budget_variance(planned, spent(spark, (JANUARY, 30), (JANUARY, -5), (FEBRUARY, 2), (None, 9)))
+    assert tuples(compared.drop("expense_category").orderBy("month")) == [
+        (december, 5, 0, -5, -100, -5, "under"),
+        (JANUARY, 20, 25, 5, 25, 5, "over"),
+        (FEBRUARY, 0, 2, 2, None, 7, "unbudgeted"),
+        (MARCH, 0, 0, 0, None, 7, "on_budget"),
+        (APRIL, 4, 0, -4, -100, 3, "under"),
+    ]
+
+
 def test_every_kind_of_balance_has_its_status(spark):
     orders = sold(spark, *((name, JANUARY, 10, 0) for name in ("settled", "overpaid", "unpaid", "partial")))
     cash = received(spark, ("settled", MARCH, 10), ("overpaid", MARCH, 11), ("partial", MARCH, 1), (None, MARCH, 5))
