@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyworks.inventory import counting, kpis, positions, replenishment
 from tallyworks.inventory.policy import ControlPolicy, ReplenishmentPolicy
@@ -47,8 +47,19 @@ class InventoryAnalysis:
         return self.tables["cycle_counts"]
 
     @computed_once
+    def recorded_pairs(self) -> DataFrame:
+        return materialize(positions.recorded_pairs(self.snapshots, self.products))
+
+    @property
     def pairs(self) -> DataFrame:
-        return materialize(positions.usable_pairs(self.snapshots, self.products))
+        return self.recorded_pairs.where("usable")
+
+    @property
+    def period(self) -> Column:
+        if self.skus_only:
+            return positions.snapshot_period(self.snapshots)
+        days = self.recorded_pairs.selectExpr("explode(array(first_day, last_day)) AS snapshot_date")
+        return positions.snapshot_period(days)
 
     @computed_once
     def activity(self) -> DataFrame:
@@ -61,7 +72,7 @@ class InventoryAnalysis:
 
     @computed_once
     def supply(self) -> DataFrame:
-        supply = replenishment.sku_supply(self.sku_positions, self.orders, self.snapshots, self.supply_policy)
+        supply = replenishment.sku_supply(self.sku_positions, self.orders, self.period, self.supply_policy)
         return materialize(supply)
 
     @computed_once
@@ -102,16 +113,24 @@ class InventoryAnalysis:
 
     @computed_once
     def historical_stockout_rate(self) -> DataFrame:
-        return replenishment.historical_stockout_rate(self.snapshots, self.products, self.orders, self.supply_policy)
+        sources = self.snapshots, self.products, self.orders
+        return replenishment.historical_stockout_rate(*sources, self.period, self.supply_policy)
+
+    @computed_once
+    def queue_figures(self) -> DataFrame:
+        return kpis.queue_figures(*self.build("sku_tiers", "pair_tiers"), self.thresholds)
 
     @computed_once
     def kpi_summary(self) -> DataFrame:
-        parts = self.build("operating_rates", "historical_stockout_rate", "sku_tiers", "pair_tiers")
-        return kpis.kpi_summary(*parts, self.thresholds)
+        return kpis.kpi_summary(self.build("operating_rates", "historical_stockout_rate", "queue_figures"))
+
+    @computed_once
+    def kpi_cards(self) -> DataFrame:
+        return kpis.kpi_cards(kpis.kpi_summary(self.build("operating_rates", "queue_figures"), kpis.CARD_METRICS))
 
     @computed_once
     def strict_replenishment_queue(self) -> DataFrame:
-        supply = replenishment.strict_supply(self.sku_positions, self.orders, self.snapshots, self.supply_policy)
+        supply = replenishment.strict_supply(self.sku_positions, self.orders, self.period, self.supply_policy)
         supply = materialize(supply)
         thresholds = replenishment.materiality_thresholds(supply, self.supply_policy)
         return replenishment.strict_report(replenishment.with_tiers(supply, thresholds))

@@ -66,13 +66,14 @@ def _rules(policy: ControlPolicy) -> list[TierRule]:
     return [TierRule(condition, tier, REASONS[tier]) for tier, condition in conditions.items()]
 
 
-def count_outcomes(counts: DataFrame) -> DataFrame:
+def count_outcomes(counts: DataFrame, *kept: str) -> DataFrame:
     """Each cycle count as 0/1 tallies. Only a scheduled count can be completed, and only a completed one repeated."""
     scheduled = "scheduled_flag IN ('Y', 'y')"
     completed = f"{scheduled} AND completed_flag IN ('Y', 'y')"
     repeated = f"{completed} AND recount_flag IN ('Y', 'y')"
     return counts.selectExpr(
         *PAIR,
+        *kept,
         f"IF({scheduled}, 1, 0) AS count_records",
         f"IF({completed}, 1, 0) AS completed_count",
         f"IF({repeated}, 1, 0) AS recount_count",

@@ -480,3 +480,117 @@ SELECT coalesce(supplier, '<NA>') AS supplier, count(*) AS order_lines,
            / nullif(count(*) FILTER (shipped_qty > 0), 0) AS on_time_rate_pct
 FROM demand_orders LEFT JOIN master USING (sku) WHERE ordered_qty IS NOT NULL AND shipped_qty IS NOT NULL GROUP BY 1
 """
+
+CYCLE_COUNT_SCHEDULE = f"""
+WITH queue AS (SELECT *, (SELECT max(snapshot_date) FROM inventory_snapshot) AS as_of FROM ({CYCLE_COUNT_QUEUE})),
+timed AS (
+    SELECT *, CASE recommended_count_frequency WHEN 'Weekly' THEN 7 WHEN 'Biweekly' THEN 14 WHEN 'Monthly' THEN 30
+                   ELSE 91 END AS step,
+           (SELECT max(count_date) FROM cycle_counts c
+            WHERE c.sku = queue.sku AND c.location = queue.location AND completed_flag IN ('Y', 'y')
+              AND count_date <= as_of) AS last_count_date
+    FROM queue),
+started AS (
+    SELECT *, last_count_date IS NULL OR last_count_date + step <= as_of AS overdue,
+           IF(overdue, as_of + 1, last_count_date + step) AS first_date
+    FROM timed),
+days AS (SELECT *, as_of + unnest(range(1, 92))::INTEGER AS planned_date FROM started)
+SELECT sku, location, planned_date, zone, recommended_count_frequency, last_count_date, overdue,
+       row_number() OVER (PARTITION BY planned_date, zone ORDER BY priority_rank) AS visit_order
+FROM days WHERE planned_date >= first_date AND (planned_date - first_date) % step = 0
+"""
+
+CYCLE_COUNT_PERFORMANCE = f"""
+WITH counts AS (
+    SELECT unnest(['zone', 'location', 'counter_team', 'total']) AS dimension,
+           unnest([coalesce(zone, '<NA>'), coalesce(location, '<NA>'), coalesce(counter_team, '<NA>'), 'ALL'])
+               AS member,
+           date_trunc('week', count_date)::DATE AS week_start, scheduled_flag IN ('Y', 'y') AS scheduled,
+           scheduled AND completed_flag IN ('Y', 'y') AS done, recount_flag IN ('Y', 'y') AS again, variance_qty
+    FROM cycle_counts WHERE count_date IS NOT NULL),
+weeks AS (
+    SELECT dimension, member, week_start, count(*) FILTER (scheduled) AS scheduled_counts,
+           count(*) FILTER (done) AS completed_counts, count(*) FILTER (done AND again) AS recounts,
+           count(*) FILTER (done AND variance_qty <> 0) AS variance_counts,
+           coalesce(sum(variance_qty) FILTER (done), 0)::BIGINT AS net_variance_qty,
+           coalesce(sum(abs(variance_qty::BIGINT)) FILTER (done), 0)::BIGINT AS absolute_variance_qty
+    FROM counts GROUP BY ALL),
+trailed AS (
+    SELECT weeks.*, sum(recent.variance_counts) AS found, sum(recent.completed_counts) AS counted
+    FROM weeks JOIN weeks recent USING (dimension, member)
+    WHERE recent.week_start BETWEEN weeks.week_start - 21 AND weeks.week_start GROUP BY ALL)
+SELECT * EXCLUDE (found, counted),
+       coalesce({rounded("100 * completed_counts", "scheduled_counts")}, 0) AS completion_pct,
+       coalesce({rounded("100 * recounts", "completed_counts")}, 0) AS recount_rate_pct,
+       coalesce({rounded("100 * found", "counted")}, 0) AS trailing_variance_pct
+FROM trailed
+"""
+
+ADJUSTMENT_APPROVAL_REVIEW = """
+WITH adjustments AS (
+    SELECT *, row_number() OVER () AS number,
+           abs(quantity::BIGINT) * (SELECT max(unit_cost) FROM product_master m WHERE m.sku = t.sku) AS value
+    FROM stock_transactions t WHERE transaction_type = 'ADJUSTMENT')
+SELECT transaction_id, transaction_date, a.sku, a.location, shift, quantity, value::DOUBLE AS adjustment_value,
+       max(count_date) AS last_count_date,
+       ['no_count', 'quantity_differs', 'not_recounted', 'confirmed'][max(
+           CASE WHEN abs(variance_qty) = abs(quantity) THEN IF(recount_flag IN ('Y', 'y'), 4, 3)
+                ELSE IF(count_date IS NULL, 1, 2) END)] AS verdict
+FROM adjustments a LEFT JOIN (SELECT * FROM cycle_counts WHERE completed_flag IN ('Y', 'y')) c
+    ON a.sku = c.sku AND a.location = c.location AND count_date BETWEEN transaction_date - 7 AND transaction_date
+WHERE value IS NULL OR value > 100
+GROUP BY number, transaction_id, transaction_date, a.sku, a.location, shift, quantity, value
+"""
+
+DEMAND_TREND_RISK = f"""
+WITH queue AS ({REPLENISHMENT_QUEUE}),
+span AS (SELECT min(snapshot_date) AS first_day, max(snapshot_date) AS last_day FROM inventory_snapshot),
+weeks AS (SELECT sku, last_day, -unnest(range((last_day - first_day + 1) // 7))::INTEGER AS week FROM queue, span),
+weekly AS (
+    SELECT weeks.sku, week, coalesce(sum(ordered_qty), 0) AS demand
+    FROM weeks LEFT JOIN demand_orders o
+        ON o.sku = weeks.sku AND order_date BETWEEN last_day + 7 * week - 6 AND last_day + 7 * week
+    GROUP BY ALL),
+trends AS (SELECT sku, regr_slope(demand, week) AS weekly_trend FROM weekly GROUP BY sku HAVING count(*) > 1),
+recent AS (
+    SELECT sku, sum(ordered_qty) AS units FROM demand_orders, span
+    WHERE order_date BETWEEN last_day - 27 AND last_day GROUP BY sku)
+SELECT sku, replenishment_tier, total_physical_qty, reorder_point, safety_stock, lead_time_days, days_of_supply,
+       weekly_trend, coalesce(units, 0) / 28 AS recent_daily_demand,
+       IF(units > 0, total_physical_qty * 28 / units, NULL) AS recent_days_of_supply,
+       coalesce(replenishment_tier IN ('Watch', 'Routine') AND recent_days_of_supply <= lead_time_days, false)
+           AS emerging_risk
+FROM queue LEFT JOIN trends USING (sku) LEFT JOIN recent USING (sku)
+"""
+
+REORDER_POLICY_REVIEW = f"""
+WITH {_COMMON},
+calendar AS (SELECT sku, first_day + unnest(range(days))::INTEGER AS order_date FROM positions, span),
+daily AS (
+    SELECT sku, order_date, coalesce(sum(ordered_qty), 0) AS units
+    FROM calendar LEFT JOIN demand_orders USING (sku, order_date) GROUP BY ALL),
+spread AS (SELECT sku, sum(units) AS total, count(*) AS days, stddev_pop(units) AS deviation FROM daily GROUP BY sku),
+advice AS (
+    SELECT *, ceil(round(1.645 * deviation * sqrt(greatest(lead_time_days, 0)), 9))::BIGINT AS advised
+    FROM positions JOIN spread USING (sku))
+SELECT sku, lead_time_days, safety_stock, reorder_point, total / days AS demand_mean, deviation AS demand_stddev,
+       advised AS recommended_safety_stock,
+       advised + ceil(total * greatest(lead_time_days, 0) / days)::BIGINT AS recommended_reorder_point,
+       (advised - safety_stock) * cost / 100 AS capital_change
+FROM advice
+"""
+
+DAILY_ORDER_BACKLOG = """
+WITH dated AS (
+    SELECT * REPLACE (coalesce(customer_segment, '<NA>') AS customer_segment)
+    FROM demand_orders WHERE order_date IS NOT NULL),
+days AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS backlog_date FROM dated),
+states AS (
+    SELECT *, order_date <= backlog_date AND coalesce(ship_date > backlog_date, true) AS is_open FROM days, dated)
+SELECT backlog_date, customer_segment, count(*) FILTER (order_date = backlog_date) AS orders_placed,
+       count(*) FILTER (is_open) AS open_orders, coalesce(sum(ordered_qty) FILTER (is_open), 0)::BIGINT AS open_qty,
+       count(*) FILTER (is_open AND promised_date <= backlog_date) AS overdue_orders,
+       (backlog_date - min(order_date) FILTER (is_open))::INTEGER AS oldest_open_days
+FROM states GROUP BY backlog_date, customer_segment
+"""

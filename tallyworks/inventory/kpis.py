@@ -80,6 +80,8 @@ CARDS = {
     "on_time_shipment_rate_pct": ("on_time_shipment_rate_pct", MONEY),
 }
 
+CARD_METRICS = [metric for metric in METRICS if metric.name in dict(CARDS.values())]
+
 KPI_COLUMNS = ["metric_name", "metric_value", "metric_unit", "calculation_note"]
 
 
@@ -126,14 +128,8 @@ def tier_distribution(sku_tiers: DataFrame, pair_tiers: DataFrame) -> DataFrame:
     return stack([_breakdowns(sku_tiers, of_skus), _breakdowns(pair_tiers, of_pairs)])
 
 
-def kpi_summary(
-    rates: DataFrame,
-    stockout_rate: DataFrame,
-    sku_tiers: DataFrame,
-    pair_tiers: DataFrame,
-    thresholds: Mapping[str, Decimal],
-) -> DataFrame:
-    """Every metric of ``METRICS`` as one row, in that order, rounded to two places."""
+def queue_figures(sku_tiers: DataFrame, pair_tiers: DataFrame, thresholds: Mapping[str, Decimal]) -> DataFrame:
+    """One row with the sizes, tier counts and action rates of both queues, the stock value and its thresholds."""
     supply = sku_tiers.agg(
         F.expr("count(*) AS replenishment_sku_count"),
         *(F.expr(f"count_if(replenishment_tier = '{tier}') AS replenishment_{tier.lower()}_count") for tier in TIERS),
@@ -148,15 +144,18 @@ def kpi_summary(
         *(F.expr(f"count_if(control_tier = '{tier}') AS count_priority_{tier.lower()}_count") for tier in TIERS),
         rounded_percent("count_if(count_action_flag)", "count(*)").alias("count_priority_critical_high_rate_pct"),
     )
-    values = ", ".join(f"CAST(coalesce({metric.same_as or metric.name}, 0) AS {MONEY})" for metric in METRICS)
+    return side_by_side(supply, control)
+
+
+def kpi_summary(figures: Sequence[DataFrame], metrics: Sequence[Metric] = METRICS) -> DataFrame:
+    """Each metric as one row, in order and rounded to two places, from one-row tables that hold them as columns."""
+    values = ", ".join(f"CAST(coalesce({metric.same_as or metric.name}, 0) AS {MONEY})" for metric in metrics)
     descriptions = literal_rows(
-        rates.sparkSession,
-        [(position, metric.name, metric.unit, metric.note) for position, metric in enumerate(METRICS)],
+        figures[0].sparkSession,
+        [(position, metric.name, metric.unit, metric.note) for position, metric in enumerate(metrics)],
         "position int, metric_name string, metric_unit string, calculation_note string",
     )
-    measured = side_by_side(rates, stockout_rate, supply, control).selectExpr(
-        f"posexplode(array({values})) AS (position, metric_value)"
-    )
+    measured = side_by_side(*figures).selectExpr(f"posexplode(array({values})) AS (position, metric_value)")
     return measured.join(F.broadcast(descriptions), "position").sortWithinPartitions("position").select(KPI_COLUMNS)
 
 

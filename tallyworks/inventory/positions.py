@@ -17,6 +17,9 @@ PAIR = ["sku", "location"]
 # A snapshot can be analysed without its zone, but not without any of these.
 REQUIRED_SNAPSHOT_COLUMNS = ("snapshot_date", "sku", "location", "system_qty", "physical_qty", "unit_cost")
 
+_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_SNAPSHOT_COLUMNS)
+_VARIANCE = "CAST(system_qty AS BIGINT) - physical_qty"
+
 POSITION_COLUMNS = (
     "sku product_name category supplier unit_cost reorder_point safety_stock lead_time_days location_count "
     "total_system_qty total_physical_qty total_quantity_variance total_absolute_quantity_variance "
@@ -46,8 +49,7 @@ def known_skus(products: DataFrame) -> DataFrame:
 
 def complete_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots that have every required value, with their ``variance``."""
-    complete = snapshots.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_SNAPSHOT_COLUMNS))
-    return complete.withColumn("variance", F.expr("CAST(system_qty AS BIGINT) - physical_qty"))
+    return snapshots.where(_IS_COMPLETE).withColumn("variance", F.expr(_VARIANCE))
 
 
 def missing_snapshot_values() -> Column:
@@ -78,29 +80,35 @@ def variance_totals(snapshots: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def pair_history(snapshots: DataFrame) -> DataFrame:
-    """One row per pair: the terms of ``variance_totals`` over its history, and the values of its latest snapshot.
+def pair_summary(snapshots: DataFrame) -> DataFrame:
+    """One row per sku and location of any snapshot, with its ``recorded_rows``, ``first_day`` and ``last_day``.
 
-    The latest has the greatest date, then shelf quantity, book quantity and cost. A bin's zone, cost and variance
-    rarely change, so the snapshots are first folded into those states with cheap fixed-width aggregates.
+    From the complete snapshots come the terms of ``variance_totals`` and the values of the latest, which has the
+    greatest date, then shelf quantity, book quantity and cost. A bin's zone, cost and variance rarely change, so the
+    snapshots are first folded into those states with cheap fixed-width aggregates.
     """
     states = (
-        complete_snapshots(snapshots)
+        snapshots.withColumn("variance", F.expr(f"IF({_IS_COMPLETE}, {_VARIANCE}, NULL)"))
         .groupBy(*PAIR, "zone", "variance", "unit_cost")
         .agg(
             F.expr("count(*) AS snapshots"),
             F.expr("sum(greatest(physical_qty, 1)) AS accuracy_base"),
             F.expr(f"max({pack('unix_date(snapshot_date)', 'physical_qty')}) AS newest"),
+            F.expr("min(snapshot_date) AS first_day"),
+            F.expr("max(snapshot_date) AS last_day"),
         )
     )
     pairs = states.groupBy(*PAIR).agg(
-        F.expr("sum(snapshots) AS snapshot_count"),
+        F.expr("sum(snapshots) AS recorded_rows"),
+        F.expr("min(first_day) AS first_day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("sum(IF(variance IS NULL, 0, snapshots)) AS snapshot_count"),
         F.expr("sum(IF(variance <> 0, snapshots, 0)) AS variance_event_count"),
         F.expr("sum(abs(variance) * snapshots) AS absolute_variance"),
-        F.expr("sum(accuracy_base) AS accuracy_base"),
+        F.expr("sum(IF(variance IS NULL, 0, accuracy_base)) AS accuracy_base"),
         money_sum("abs(variance) * snapshots * unit_cost").alias("adjustment_exposure"),
-        F.expr(f"max(IF(zone IS NULL, NULL, struct({first_of('newest')} AS day, zone))) AS newest_zone"),
-        F.expr("max(struct(newest, variance, unit_cost)) AS latest"),
+        F.expr("max(IF(variance IS NULL OR zone IS NULL, NULL, struct(last_day AS day, zone))) AS newest_zone"),
+        F.expr("max(IF(variance IS NULL, NULL, struct(newest, variance, unit_cost))) AS latest"),
     )
     return pairs.selectExpr(
         "* EXCEPT (latest)",
@@ -113,9 +121,16 @@ def pair_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def usable_pairs(snapshots: DataFrame, products: DataFrame) -> DataFrame:
-    """The history of the pairs whose sku the product master knows."""
-    return lookup(pair_history(snapshots), known_skus(products), "sku", keys_from=snapshots)
+def pair_history(snapshots: DataFrame) -> DataFrame:
+    """The ``pair_summary`` of the complete snapshots alone."""
+    return pair_summary(snapshots.where(_IS_COMPLETE))
+
+
+def recorded_pairs(snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``pair_summary``, in which a pair is ``usable`` if it has a complete snapshot and the master has its sku."""
+    known = known_skus(products).withColumn("known", F.lit(True))
+    flagged = lookup(pair_summary(snapshots), known, "sku", "left", store_rows=True)
+    return flagged.withColumn("usable", F.expr("known IS NOT NULL AND snapshot_count > 0")).drop("known")
 
 
 def location_totals(pairs: DataFrame) -> DataFrame:

@@ -1,12 +1,26 @@
 """The inventory reports, each computed from a folder of source tables under the default policies."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.numbers import decimals_to_doubles
-from tallyworks.inventory import counting, insights, kpis, movements, positions, replenishment, timelines
+from tallyworks.inventory import (
+    count_planning,
+    counting,
+    demand,
+    insights,
+    kpis,
+    movements,
+    positions,
+    replenishment,
+    timelines,
+)
 from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.inventory.policy import ReplenishmentPolicy
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, scratch_path
+from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import open_tables
 
 
@@ -114,7 +128,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine headline KPIs in one row."""
-    return decimals_to_doubles(kpis.kpi_cards(_analysis(spark, data_dir).kpi_summary))
+    return decimals_to_doubles(_analysis(spark, data_dir).kpi_cards)
 
 
 def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +207,54 @@ def approx_materiality_thresholds(spark: SparkSession, data_dir: str) -> DataFra
 def approx_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of bin stock value for each zone and month."""
     return insights.estimated_stock_boxes(open_tables(spark, data_dir)["inventory_snapshot"])
+
+
+def cycle_count_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    plan_days: int = count_planning.PLAN_DAYS,
+    intervals: Sequence[int] = count_planning.INTERVALS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The count queue as a dated plan, stored as ``count_plan`` in order of day, zone and visit."""
+    analysis = _analysis(spark, data_dir)
+    as_of = analysis.period["last_day"]
+    plan = count_planning.schedule(analysis.pair_scores, analysis.counts, as_of, plan_days, intervals)
+    store = TableStore(spark, output_dir or scratch_path(spark, "plan"))
+    store.write(replace={"count_plan": plan.orderBy("planned_date", "zone", "visit_order")})
+    return store["count_plan"]
+
+
+def cycle_count_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count completion, recounts and found variance week by week, overall and per zone, location and team."""
+    return decimals_to_doubles(count_planning.weekly_performance(open_tables(spark, data_dir)["cycle_counts"]))
+
+
+def adjustment_approval_review(
+    spark: SparkSession, data_dir: str, threshold: Decimal = Decimal(100), look_back_days: int = 7
+) -> DataFrame:
+    """The large stock adjustments, and whether a recent count and recount backs each."""
+    tables = open_tables(spark, data_dir)
+    sources = (tables[name] for name in ("stock_transactions", "product_master", "cycle_counts"))
+    return decimals_to_doubles(count_planning.adjustment_review(*sources, threshold, look_back_days))
+
+
+def demand_trend_risk(spark: SparkSession, data_dir: str, recent_days: int = demand.RECENT_DAYS) -> DataFrame:
+    """Each sku's demand trend beside its tier, flagging quiet skus that recent demand would soon empty."""
+    analysis = _sku_analysis(spark, data_dir)
+    period = analysis.supply.selectExpr("max(period)").scalar()
+    return decimals_to_doubles(demand.trend_risk(analysis.sku_tiers, analysis.orders, period, recent_days))
+
+
+def reorder_policy_review(
+    spark: SparkSession, data_dir: str, service_factor: float = demand.SERVICE_FACTOR
+) -> DataFrame:
+    """The safety stock and reorder point that each sku needs for a service level, and the capital that this moves."""
+    analysis = _analysis(spark, data_dir)
+    review = demand.policy_review(analysis.sku_positions, analysis.orders, analysis.period, service_factor)
+    return decimals_to_doubles(review)
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unshipped and overdue customer orders of each segment on every day."""
+    return demand.daily_backlog(open_tables(spark, data_dir)["demand_orders"])

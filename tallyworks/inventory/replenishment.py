@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import ratio, rounded_percent, rounded_ratio, rounded_score
@@ -23,7 +23,7 @@ from tallyworks.inventory.policy import (
     first_match,
     share_of_top,
 )
-from tallyworks.inventory.positions import catalogue, complete_snapshots, snapshot_period
+from tallyworks.inventory.positions import catalogue, complete_snapshots
 from tallyworks.operators.joins import lookup, stack
 from tallyworks.operators.ordering import position_in, with_rank
 from tallyworks.operators.quantiles import money_percentiles
@@ -89,14 +89,14 @@ def _lasts_at_most(stock: str, days: str, policy: ReplenishmentPolicy) -> str:
     return f"IF(ordered_total = 0, {when_idle}, sign({surplus}) * sign(ordered_total) <= 0)"
 
 
-def sku_supply(positions: DataFrame, orders: DataFrame, snapshots: DataFrame, policy: ReplenishmentPolicy) -> DataFrame:
+def sku_supply(positions: DataFrame, orders: DataFrame, period: Column, policy: ReplenishmentPolicy) -> DataFrame:
     """Add demand, days of supply and the supply triggers. All orders are spread over the days the snapshots span."""
     demand = orders.groupBy("sku").agg(F.expr("coalesce(sum(ordered_qty), 0) AS ordered_total"))
     joined = positions.join(demand, "sku", "left").withColumns(
         {
             "has_orders": F.expr("ordered_total IS NOT NULL"),
             "ordered_total": F.zeroifnull("ordered_total"),
-            "period": snapshot_period(snapshots),
+            "period": period,
         }
     )
     days_of_supply = ratio("total_physical_qty * period.days", "ordered_total")
@@ -113,11 +113,9 @@ def sku_supply(positions: DataFrame, orders: DataFrame, snapshots: DataFrame, po
     )
 
 
-def strict_supply(
-    positions: DataFrame, orders: DataFrame, snapshots: DataFrame, policy: ReplenishmentPolicy
-) -> DataFrame:
+def strict_supply(positions: DataFrame, orders: DataFrame, period: Column, policy: ReplenishmentPolicy) -> DataFrame:
     """``sku_supply`` for the strict edition: ordered skus only, at snapshot cost, with variance over all history."""
-    supply = sku_supply(positions, orders, snapshots, replace(policy, idle_is_unknown=True))
+    supply = sku_supply(positions, orders, period, replace(policy, idle_is_unknown=True))
     return supply.where("has_orders").withColumns(
         {
             "unit_cost": F.col("snapshot_cost"),
@@ -189,7 +187,7 @@ def by_urgency(queue: DataFrame) -> DataFrame:
 
 
 def historical_stockout_rate(
-    snapshots: DataFrame, products: DataFrame, orders: DataFrame, policy: ReplenishmentPolicy
+    snapshots: DataFrame, products: DataFrame, orders: DataFrame, period: Column, policy: ReplenishmentPolicy
 ) -> DataFrame:
     """One row: how often, over all history, a single bin stood at or below its sku's reorder point or lead time."""
     # A union keeps Spark's size estimate honest, where a join would multiply the two sizes and rule out a broadcast.
@@ -206,8 +204,8 @@ def historical_stockout_rate(
     levels = complete_snapshots(snapshots).groupBy("sku", "physical_qty").agg(F.expr("count(*) AS snapshots"))
     is_low = f"physical_qty <= reorder_point OR {_lasts_at_most('physical_qty', 'lead_time_days', policy)}"
     counts = (
-        lookup(levels, policies, "sku", keys_from=snapshots)
-        .withColumn("period", snapshot_period(snapshots))
+        lookup(levels, policies, "sku", store_rows=True)
+        .withColumn("period", period)
         .selectExpr(
             "coalesce(sum(snapshots), 0) AS observations",
             f"coalesce(sum(IF({is_low}, snapshots, 0)), 0) AS triggered_observations",

@@ -20,18 +20,23 @@ from tallyworks.quality.suite import quality_report
 from tallyworks.session import concurrently
 from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import materialize
-from tallyworks.sources.store import Tables, TableStore
+from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import load_sources
 
 log = logging.getLogger(__name__)
 
 
-def _checked_sources(spark: SparkSession, source_dir: str, *, allow_empty: bool = False) -> Tables:
-    tables = load_sources(spark, source_dir, INVENTORY_SCHEMAS, allow_empty=allow_empty)
-    if log.isEnabledFor(logging.INFO):
-        for name in INVENTORY_SCHEMAS:
-            log.info("%s has %d rows", name, tables[name].count())
-    return tables
+def _log_source_counts(analysis: InventoryAnalysis) -> None:
+    """The snapshots were counted when they were summed up, and Parquet tells the other sizes from its footers."""
+    sizes = {name: rows.agg(F.count("*")) for name, rows in analysis.tables.items()}
+    sizes["inventory_snapshot"] = analysis.recorded_pairs.agg(F.zeroifnull(F.sum("recorded_rows")))
+    for name, count in side_by_side(*(size.toDF(name) for name, size in sizes.items())).first().asDict().items():
+        log.info("%s has %d rows", name, count)
+
+
+def _log_tier_counts(analysis: InventoryAnalysis) -> None:
+    for row in tier_distribution(analysis.replenishment_queue, analysis.count_queue).collect():
+        log.info("%s %s: %d", row.breakdown, row.label, row.records)
 
 
 def run_analysis(
@@ -46,15 +51,11 @@ def run_analysis(
 
     Failed checks don't hold the reports back. They are what the management package is gated on.
     """
-    analysis = InventoryAnalysis(_checked_sources(spark, source_dir), supply_policy, control_policy)
-    checks, kpis, locations = concurrently(
-        spark,
-        [lambda: quality_report(analysis, expected), lambda: analysis.kpi_summary, lambda: analysis.location_summary],
-    )
+    analysis = InventoryAnalysis(load_sources(spark, source_dir, INVENTORY_SCHEMAS), supply_policy, control_policy)
+    jobs = [lambda: quality_report(analysis, expected), lambda: analysis.kpi_summary, lambda: analysis.location_summary]
+    logs = [lambda: _log_source_counts(analysis), lambda: _log_tier_counts(analysis)]
+    checks, kpis, locations, *_ = concurrently(spark, jobs + logs)
     skus, bins, stockouts = analysis.replenishment_queue, analysis.count_queue, analysis.stockout_report
-    if log.isEnabledFor(logging.INFO):
-        for row in tier_distribution(skus, bins).collect():
-            log.info("%s %s: %d", row.breakdown, row.label, row.records)
     reports = {
         "kpi_summary": Report(kpis, "metric_value"),
         "sku_replenishment_priorities": Report(skus.orderBy("priority_rank"), "adjustment_exposure"),
@@ -74,11 +75,9 @@ def _tier_counts(skus: DataFrame, bins: DataFrame) -> DataFrame:
     return tiers.groupBy("section", "item").agg(F.expr("count(*) AS records"))
 
 
-def _grain_checks(sources: Tables, skus: DataFrame, bins: DataFrame) -> DataFrame:
+def _grain_checks(expected: DataFrame, skus: DataFrame, bins: DataFrame) -> DataFrame:
     urgent = F.count_if(F.col("replenishment_tier").isin(*ACTION_TIERS)).alias("urgent")
-    sizes = side_by_side(
-        expected_queue_sizes(sources), skus.agg(F.expr("count(*) AS skus"), urgent), bins.selectExpr("count(*) AS bins")
-    )
+    sizes = side_by_side(expected, skus.agg(F.expr("count(*) AS skus"), urgent), bins.selectExpr("count(*) AS bins"))
     checks = """stack(3,
         'sku_replenishment_queue_grain', skus, skus = products,
         'sku_location_count_queue_grain', bins, bins = recorded_pairs,
@@ -97,7 +96,9 @@ def run_strict_analysis(
     control_policy: ControlPolicy = ControlPolicy(),
 ) -> DataFrame:
     """Store the strict edition's queues and listings; return the stored queues' tier counts and grain checks."""
-    analysis = InventoryAnalysis(_checked_sources(spark, source_dir, allow_empty=True), supply_policy, control_policy)
+    sources = load_sources(spark, source_dir, INVENTORY_SCHEMAS, allow_empty=True)
+    analysis = InventoryAnalysis(sources, supply_policy, control_policy)
+    _log_source_counts(analysis)
     skus, bins = analysis.build("strict_replenishment_queue", "strict_count_queue")
     bins = materialize(bins)
     store = TableStore(spark, output_dir)
@@ -111,4 +112,4 @@ def run_strict_analysis(
         }
     )
     stored = store["sku_replenishment_queue"], store["sku_location_count_queue"]
-    return stack([_tier_counts(*stored), _grain_checks(analysis.tables, *stored)])
+    return stack([_tier_counts(*stored), _grain_checks(expected_queue_sizes(analysis), *stored)])

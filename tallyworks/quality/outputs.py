@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.inventory.policy import ACTION_TIERS, ROUTINE, TIERS
 from tallyworks.operators.joins import side_by_side
 from tallyworks.quality.checks import Check, run_checks, table_satisfies
-from tallyworks.sources.store import Tables
 
 # Supply is decided per sku, so a column named after it doesn't belong in a queue of single bins.
 SUPPLY_WORDS = ("stockout", "replenishment")
@@ -37,11 +37,11 @@ CHECKS = [
 ]
 
 
-def expected_queue_sizes(tables: Tables) -> DataFrame:
+def expected_queue_sizes(analysis: InventoryAnalysis) -> DataFrame:
     """One row with the ``products`` and ``recorded_pairs`` of the sources, which complete queues would have as rows."""
     return side_by_side(
-        tables["product_master"].selectExpr("count(DISTINCT sku) AS products"),
-        tables["inventory_snapshot"].selectExpr("count(DISTINCT sku, location) AS recorded_pairs"),
+        analysis.products.selectExpr("count(DISTINCT sku) AS products"),
+        analysis.recorded_pairs.selectExpr("count(sku, location) AS recorded_pairs"),
     )
 
 
@@ -53,11 +53,11 @@ def _tier_counts(queue: DataFrame, tier: str, prefix: str) -> DataFrame:
     )
 
 
-def queue_checks(tables: Tables, sku_queue: DataFrame, count_queue: DataFrame, stockouts: DataFrame) -> DataFrame:
-    """Check the grain, tiers and columns of the replenishment queue, the count queue and the stockout report."""
+def queue_checks(sizes: DataFrame, sku_queue: DataFrame, count_queue: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Check both queues and the stockout report for their tiers, columns and ``expected_queue_sizes``."""
     is_urgent = F.col("replenishment_tier").isin(*ACTION_TIERS) & (F.col("action_flag") == "Y")
     findings = side_by_side(
-        expected_queue_sizes(tables),
+        sizes,
         sku_queue.selectExpr("count(DISTINCT struct(sku)) AS queued_skus"),
         _tier_counts(sku_queue, "replenishment_tier", "sku"),
         _tier_counts(count_queue, "control_tier", "pair"),

@@ -42,18 +42,27 @@ def completeness_checks(tables: Tables, keys: Mapping[str, tuple[str, ...]] = IN
 
 
 def _sku_findings(tables: Tables) -> DataFrame:
-    """One row that counts the fact rows with an unknown sku, and the snapshots costed unlike the master."""
+    """One row that counts the fact rows with an unknown sku, and has all findings on the snapshots from one pass."""
     costs = tables["product_master"].groupBy("sku").agg(F.expr("max(unit_cost) AS master_cost"))
     master = costs.withColumn("known", F.lit(True))
+    is_negative = "system_qty < 0 OR physical_qty < 0 AS is_negative"
     uses = stack(
         [
-            tables["inventory_snapshot"].select("sku", "unit_cost"),
+            tables["inventory_snapshot"].selectExpr("sku", "unit_cost", "snapshot_date", is_negative),
             *(tables[name].select("sku") for name in ("stock_transactions", "demand_orders", "cycle_counts")),
         ]
     )
-    tallies = uses.groupBy("sku", "unit_cost").agg(F.expr("count(*) AS uses"))
-    return lookup(tallies, master, "sku", "left", keys_from=uses).selectExpr(
-        "sum(IF(known, 0, uses)) AS orphans", "sum(IF(unit_cost <> master_cost, uses, 0)) AS miscosted"
+    tallies = uses.groupBy("sku", "unit_cost").agg(
+        F.expr("count(*) AS uses"),
+        F.expr("count_if(is_negative) AS negative"),
+        F.expr("min(snapshot_date) AS first_day"),
+        F.expr("max(snapshot_date) AS last_day"),
+    )
+    return lookup(tallies, master, "sku", "left", store_rows=True).selectExpr(
+        "sum(IF(known, 0, uses)) AS orphans",
+        "sum(IF(unit_cost <> master_cost, uses, 0)) AS miscosted",
+        "sum(negative) AS negative",
+        "datediff(max(last_day), min(first_day)) + 1 AS days",
     )
 
 
@@ -88,10 +97,6 @@ def rule_checks(tables: Tables, expected: Expectations = Expectations()) -> Data
     """The checks for unknown skus, impossible values, cost mismatches, coverage and volume."""
     findings = side_by_side(
         _sku_findings(tables),
-        tables["inventory_snapshot"].selectExpr(
-            "count_if(system_qty < 0 OR physical_qty < 0) AS negative",
-            "datediff(max(snapshot_date), min(snapshot_date)) + 1 AS days",
-        ),
         tables["demand_orders"].selectExpr(
             "count(*) AS orders",
             "count_if(shipped_qty > ordered_qty) AS excess",

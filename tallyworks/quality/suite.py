@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.operators.joins import stack
-from tallyworks.quality.outputs import queue_checks
+from tallyworks.quality.outputs import expected_queue_sizes, queue_checks
 from tallyworks.quality.sources import Expectations, completeness_checks, rule_checks
 from tallyworks.session import concurrently
 from tallyworks.sources.scratch import materialize
@@ -12,7 +12,8 @@ from tallyworks.sources.scratch import materialize
 
 def output_checks(analysis: InventoryAnalysis) -> DataFrame:
     """The queue checks, run on the very rows that the analysis would publish."""
-    return queue_checks(analysis.tables, *analysis.build("replenishment_queue", "count_queue", "stockout_report"))
+    queues = analysis.build("replenishment_queue", "count_queue", "stockout_report")
+    return queue_checks(expected_queue_sizes(analysis), *queues)
 
 
 def quality_report(analysis: InventoryAnalysis, expected: Expectations = Expectations()) -> DataFrame:

@@ -54,7 +54,7 @@ def test_every_source_rule_can_fail(spark):
 def test_every_output_check_fails_on_damaged_queues(clean):
     skus, bins, stockouts = clean.replenishment_queue, clean.count_queue, clean.stockout_report
     checks = outputs.queue_checks(
-        clean.tables,
+        outputs.expected_queue_sizes(clean),
         skus.union(skus.where("sku = 'A'").withColumn("replenishment_tier", F.lit("Urgent"))),
         bins.union(bins.where("sku = 'A'").withColumn("control_tier", F.lit(None))).selectExpr("*", "1 AS StockOut"),
         stockouts.union(stockouts.withColumn("action_flag", F.lit(None))),
