@@ -3,14 +3,17 @@
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyworks.functions.names import column
-from tallyworks.functions.numbers import is_finite, stable_sum
-from tallyworks.functions.text import label
+from tallyworks.functions.numbers import is_finite, parse_number, stable_sum
+from tallyworks.functions.text import comparable_text, label
+from tallyworks.operators.cleaning import convert_numeric_columns
+from tallyworks.operators.joins import stack
 from tallyworks.operators.ordering import top_rows, top_rows_per_group
 from tallyworks.operators.quantiles import quantiles
 from tallyworks.operators.sampling import repeatable_sample
@@ -26,6 +29,14 @@ MAX_POINTS = 3000
 FIVE_NUMBERS = {"min_value": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1.0}
 
 
+class ScatterChart(NamedTuple):
+    """The columns of a scatter chart. ``x`` may hold numbers or categories."""
+
+    x: str
+    y: str
+    series: str | None = None
+
+
 def _is_numeric(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, NumericType)
 
@@ -53,16 +64,33 @@ def _first_double_from(edge: Fraction) -> float:
     return nearest if Fraction(repr(nearest)) >= edge else math.nextafter(nearest, math.inf)
 
 
+def _binned(value: Column, least: float | None, greatest: float | None, bins: int) -> tuple[Column, list[float]]:
+    """A value's bin, from 1, and the edges of all bins. The last bin includes the greatest value.
+
+    The edges are worked out as fractions, so a value that lies on an edge always lands in the upper bin.
+    """
+    if bins < 1:
+        raise ValueError("A histogram needs at least one bin")
+    low, high = (Fraction(repr(bound or 0.0)) for bound in (least, greatest))
+    edges = [low + (high - low) * step / bins for step in range(bins + 1)]
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        below = value < _first_double_from(edges[middle])
+        return F.when(below, among(first, middle)).otherwise(among(middle + 1, last))
+
+    return among(1, bins if high > low else 1), list(map(float, edges))
+
+
 def histogram(
     rows: DataFrame, name: str, series: str | None = None, bins: int = 30, slicers: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Count the selected rows per equal-width bin and series, or per value and series if the column isn't numeric.
 
-    All series share the bins, and the last bin includes the greatest value. The edges are worked out as fractions, so
-    a value that lies on an edge always lands in the upper bin.
+    All series share the bins.
     """
-    if bins < 1:
-        raise ValueError("A histogram needs at least one bin")
     drawn_in = series_label(rows, series, MAX_SERIES)
     selected = slice_rows(rows, slicers or {})
     if not _is_numeric(rows, name):
@@ -70,18 +98,68 @@ def histogram(
         return present.groupBy(column(name).alias("category"), drawn_in).agg(F.expr("count(*) AS entries"))
 
     values = _with_finite(selected, name).select(column(name).cast("double").alias("value"), drawn_in)
-    low, high = (Fraction(repr(bound or 0.0)) for bound in values.agg(F.min("value"), F.max("value")).first())
-    edges = [low + (high - low) * step / bins for step in range(bins + 1)]
-    starts = [_first_double_from(edge) for edge in edges[1:-1]] if high > low else []
-    branches = "".join(f"WHEN value < {start!r}D THEN {number} " for number, start in enumerate(starts, start=1))
-    number = f"CASE {branches} ELSE {bins} END" if starts else "1"
-    edge_list = f"array({', '.join(f'{float(edge)!r}D' for edge in edges)})"
-    return (
-        values.withColumn("bin", F.expr(number))
-        .groupBy("bin", "series")
+    number, edges = _binned(F.col("value"), *values.agg(F.min("value"), F.max("value")).first(), bins)
+    counted = values.groupBy(number.alias("bin"), "series").agg(F.expr("count(*) AS entries"))
+    return counted.withColumn("edges", F.lit(edges)).selectExpr(
+        "bin", "series", "edges[bin - 1] AS bin_lo", "edges[bin] AS bin_hi", "entries"
+    )
+
+
+def _finite_numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Those of some columns that are stored as numbers or really hold them, as doubles that are finite or null."""
+    if absent := set(names) - set(rows.columns):
+        raise ValueError(f"The table has no column {', '.join(sorted(absent))}")
+    converted, _ = convert_numeric_columns(rows.select(*map(column, dict.fromkeys(names))))
+    stored = {name: column(name).cast("double") for name in names if _is_numeric(rows, name)}
+    parsed = {name: parse_number(column(name)) for name in names if _is_numeric(converted, name)}
+    return parsed | {name: F.when(is_finite(value), value) for name, value in stored.items()}
+
+
+def column_histograms(rows: DataFrame, names: Sequence[str], series: str | None = None, bins: int = 30) -> DataFrame:
+    """The histograms of several columns, counted in one pass: by bin for numbers, and by value for anything else."""
+    names = list(dict.fromkeys(names))
+    numbers = _finite_numbers(rows, names)
+    read = [numbers.get(name, comparable_text(rows.schema[name])) for name in names]
+    values = rows.select(series_label(rows, series, MAX_SERIES), *read).toDF("series", *map(str, range(len(names))))
+    places = [str(names.index(name)) for name in numbers]
+    ranges = values.agg(F.array(*(F.array(F.min(place), F.max(place)) for place in places))).first()[0]
+
+    buckets, edges = dict(zip(values.columns[1:], map(F.col, values.columns[1:]))), {}
+    for place, bounds in zip(places, ranges):
+        number, edges[place] = _binned(F.col(place), *bounds, bins)
+        buckets[place] = F.when(F.isnotnull(place), number.cast("string"))
+    counted = (
+        values.select("series", F.posexplode(F.array(*buckets.values())).alias("place", "bucket"))
+        .where("bucket IS NOT NULL")
+        .groupBy("place", "bucket", "series")
         .agg(F.expr("count(*) AS entries"))
-        .selectExpr("bin", "series", f"{edge_list}[bin - 1] AS bin_lo", f"{edge_list}[bin] AS bin_hi", "entries")
     )
+    own_edges = F.array(*(F.lit(edges.get(place)).cast("array<double>") for place in buckets))[F.col("place")]
+    return counted.withColumns({"column_name": F.lit(names)[F.col("place")], "edges": own_edges}).selectExpr(
+        "column_name",
+        "bucket",
+        "series",
+        "get(edges, try_cast(bucket AS INT) - 1) AS bin_lo",
+        "get(edges, try_cast(bucket AS INT)) AS bin_hi",
+        "entries",
+    )
+
+
+def scatter_charts(rows: DataFrame, charts: Sequence[ScatterChart], cap: int = MAX_POINTS, seed: int = 42) -> DataFrame:
+    """For each chart, numbered from 1, a repeatable sample of at most ``cap`` rows that have both coordinates."""
+    numbers = _finite_numbers(rows, [name for chart in charts for name in chart if name is not None])
+    samples = []
+    for number, (x, y, series) in enumerate(charts, start=1):
+        if y not in numbers:
+            raise TypeError(f"The measure {y} must be numeric")
+        points = rows.select(
+            numbers.get(x, F.lit(None).cast("double")).alias("x_number"),
+            F.when(F.lit(x not in numbers), comparable_text(rows.schema[x])).alias("x_text"),
+            numbers[y].alias("y_value"),
+            series_label(rows, series, MAX_SERIES),
+        ).where("y_value IS NOT NULL AND (x_number IS NOT NULL OR x_text IS NOT NULL)")
+        samples.append(repeatable_sample(points, cap, seed).select(F.lit(number).alias("chart_no"), "*"))
+    return stack(samples)
 
 
 def top_values(rows: DataFrame, names: Sequence[str], count: int = MAX_BARS) -> DataFrame:

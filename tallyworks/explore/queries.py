@@ -24,6 +24,12 @@ ENTRIES, CARS, PATIENTS = "athlete_entries", "car_models", "patient_records"
 SHORT_NAMES = MappingProxyType({"Velmora Motors": "VM", "Ostrevan Works": "OW", "Brindlecar": "Brin"})
 COMPARED_MAKERS = ("Velmora Motors", "Ostrevan Works", "Quarnex", "Kövesta")
 
+ENTRY_CHARTS = (
+    charts.ScatterChart("sport", "weight", "season"),
+    charts.ScatterChart("games_year", "height", "noc"),
+    charts.ScatterChart("age", "weight", "medal"),
+)
+
 
 def _named(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "*")
@@ -79,9 +85,11 @@ def slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def athlete_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, overview charts and medal charts of the participation dashboard, with no slicer set."""
-    return athletes.dashboard(open_tables(spark, data_dir)[ENTRIES])
+def athlete_dashboard_refresh(
+    spark: SparkSession, data_dir: str, years: athletes.Years = ALL, medal: str = ALL, season: str = ALL, top: int = 20
+) -> DataFrame:
+    """The cards, overview charts and medal charts of the participation dashboard; the slicers narrow the last."""
+    return athletes.dashboard(open_tables(spark, data_dir)[ENTRIES], years, medal, season, top)
 
 
 def medal_leaderboard(
@@ -110,6 +118,32 @@ def height_weight_sample(
     return charts.scatter_points(entries, "height", "weight", "sex", cap, seed)
 
 
+def explorer_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = ENTRIES,
+    columns: Sequence[str] = (),
+    series: str | None = "season",
+    bins: int = 30,
+    skip: Sequence[str] = ("athlete_id",),
+) -> DataFrame:
+    """A histogram of the chosen columns of any table, or of all but the skipped ones, split by a series."""
+    rows = open_tables(spark, data_dir)[table]
+    return charts.column_histograms(rows, columns or [name for name in rows.columns if name not in skip], series, bins)
+
+
+def explorer_scatter_points(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = ENTRIES,
+    plots: Sequence[charts.ScatterChart] = ENTRY_CHARTS,
+    cap: int = charts.MAX_POINTS,
+    seed: int = 42,
+) -> DataFrame:
+    """A repeatable sample of points for each of some scatter charts of any table."""
+    return charts.scatter_charts(open_tables(spark, data_dir)[table], plots, cap, seed)
+
+
 def top_values(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("athlete_name", "team", "event_name", "medal")
 ) -> DataFrame:

@@ -9,13 +9,16 @@ from tallyworks.functions.names import column
 
 ALL = "ALL"
 
+# The dashboards spell their "everything" option in both ways.
+_EVERYTHING = (ALL, "All")
+
 Choice = str | int | float | Collection[str | int | float] | None
 
 
 def is_chosen(value: Column, choice: Choice) -> Column:
-    """Whether a value is the chosen one, or in the chosen list. ``None``, an empty list and ``All`` choose any."""
+    """Whether a value is the chosen one, or in the chosen list. ``None``, an empty list and ``ALL`` choose any."""
     chosen = [] if choice is None else [choice] if isinstance(choice, (str, int, float)) else list(choice)
-    return F.lit(True) if not chosen or "All" in chosen else value.isin(chosen)
+    return F.lit(True) if not chosen or any(each in _EVERYTHING for each in chosen) else value.isin(chosen)
 
 
 def select_rows(rows: DataFrame, choices: Mapping[str, Choice]) -> DataFrame:
@@ -31,6 +34,6 @@ def slice_rows(rows: DataFrame, slicers: Mapping[str, object]) -> DataFrame:
     A slicer is off if it stands at ``ALL`` or the table lacks its column.
     """
     for name, setting in slicers.items():
-        if setting != ALL and name in rows.columns:
+        if setting not in _EVERYTHING and name in rows.columns:
             rows = rows.where(column(name).between(*setting) if isinstance(setting, tuple) else column(name) == setting)
     return rows

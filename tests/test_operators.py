@@ -55,6 +55,27 @@ def test_keys_that_are_hot_on_both_sides_join_in_many_tasks(spark):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    keys = spark.range(0, 1500 * 24, 1, 4)
+    left, right = keys.selectExpr("id % 1500 AS a", "id AS i"), keys.selectExpr("id % 1500 AS b", "id AS j")
+    joined = join_many_to_many(left, right, "a", "b", rows_per_task=36).withColumn("task", F.spark_partition_id())
+    spread = tuples(joined.groupBy("a").agg(F.count("*"), F.size(F.collect_set("task"))))
+    assert len(spread) == 1500 and all(rows == 24 * 24 and tasks > 1 for _, rows, tasks in spread)
+
+
+def test_lookup_judges_a_key_by_the_share_of_one_task(wide_spark):
+    session = derived_session(wide_spark, {"spark.sql.shuffle.partitions": "5000"})
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = session.range(0, 10**6, 1, 2).selectExpr("IF(id < 500, -1, id) AS key")
+    assert "_salt" in plan_of(lookup(rows, session.range(-1, 9).toDF("key"), "key"))
+
+
+@pytest.mark.parametrize("everything", ["ALL", "All"])
+def test_both_spellings_of_all_select_everything(spark, everything):
+    rows = frame(spark, "kind string", [("a",), (None,)])
+    assert select_rows(rows, {"kind": [everything]}).count() == slice_rows(rows, {"kind": everything}).count() == 2
+
+
 def test_day_sets_cross_block_edges_and_1970(spark):
     epoch = -20089
     numbers = [-65, -64, -1, 0, 63, 64, 5000]
