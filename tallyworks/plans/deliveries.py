@@ -21,22 +21,22 @@ _PRECEDENCE = ("physical_qty", "system_qty", "unit_cost", "zone")
 def merge_snapshots(store: TableStore, delivery_id: str, delivery: DataFrame) -> None:
     """Merge a delivery into the stored snapshots, which keep one row per date, sku and location.
 
-    The table is stored by week and only the weeks that the delivery touches are read and rewritten. Incomplete rows go
-    to the quarantine.
+    The table is stored by day, in as few files as each day needs, and only the days that the delivery touches are read
+    and rewritten. Incomplete rows go to the quarantine.
     """
     batch = Batch(f"{SNAPSHOTS}/{delivery_id}")
     if store.has_applied(batch):
         return
-    week = F.expr("CAST(trunc(snapshot_date, 'week') AS STRING)").alias(PARTITION)
+    day = F.col("snapshot_date").cast("string").alias(PARTITION)
     judged = delivery.withColumn("reason", missing_snapshot_values())
     candidates = judged.where("reason IS NULL").drop("reason")
     if SNAPSHOTS in store:
-        touched_weeks = {label for (label,) in candidates.select(week).distinct().collect()}
-        candidates = candidates.unionByName(store.partitions(SNAPSHOTS, touched_weeks))
+        touched_days = {label for (label,) in candidates.select(day).distinct().collect()}
+        candidates = candidates.unionByName(store.partitions(SNAPSHOTS, touched_days))
     key = INVENTORY_KEYS[SNAPSHOTS]
     winners = candidates.groupBy(*key).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner")).select(*key, "winner.*")
     store.write(
-        patch={SNAPSHOTS: winners.select(*delivery.columns, week)},
+        patch={SNAPSHOTS: winners.select(*delivery.columns, day).hint("rebalance", PARTITION)},
         append={QUARANTINE: judged.where("reason IS NOT NULL")},
         batch=batch,
     )

@@ -8,8 +8,9 @@ from tallyworks.finance.sales import LINE_REVENUE
 from tallyworks.functions.numbers import money_sum
 from tallyworks.inventory.positions import known_skus
 from tallyworks.operators.joins import lookup, stack
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, TableStore
-from tallyworks.streaming.runtime import KeyedTable, follow
+from tallyworks.streaming.runtime import KeyedTable, compact_appends, follow
 
 ACCEPTED = "accepted"
 ACCEPTED_ORDERS, QUARANTINED_ORDERS = "accepted_orders", "quarantined_orders"
@@ -58,7 +59,7 @@ def open_balances(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def with_verdicts(orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_verdicts(orders: DataFrame, skus: DataFrame) -> DataFrame:
     """Add each customer order's ``verdict``: the first thing that is wrong with it, or ``accepted``."""
     verdict = f"""
         CASE WHEN {" OR ".join(f"{name} IS NULL" for name in REQUIRED_ORDER_COLUMNS)} THEN 'missing_field'
@@ -67,21 +68,26 @@ def with_verdicts(orders: DataFrame, products: DataFrame) -> DataFrame:
              WHEN ship_date < order_date THEN 'shipped_before_order'
              ELSE '{ACCEPTED}'
         END AS verdict"""
-    known = known_skus(products).withColumn("known", F.lit(True))
+    known = skus.withColumn("known", F.lit(True))
     return lookup(orders, known, "sku", "left").selectExpr(*orders.columns, verdict)
 
 
 def follow_order_quality(
     orders: DataFrame, products: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append good orders to one table and bad ones to a quarantine, both in one step and once per batch."""
-    store = TableStore(orders.sparkSession, output_dir)
+    """Append good orders to one table and bad ones to a quarantine, both in one step and once per batch.
+
+    The product master is read once, when the stream starts.
+    """
+    store, skus = TableStore(orders.sparkSession, output_dir), materialize(known_skus(products))
 
     def store_batch(arrived: DataFrame, number: int) -> None:
-        judged = with_verdicts(arrived, products)
+        judged = with_verdicts(arrived, skus)
         is_good = F.col("verdict") == ACCEPTED
         routed = {ACCEPTED_ORDERS: judged.where(is_good).drop("verdict"), QUARANTINED_ORDERS: judged.where(~is_good)}
         store.write(append=routed, batch=Batch("order_stream", number))
+        for name in routed:
+            compact_appends(store, name, number + 1)
 
     return follow(orders, store_batch, output_dir, every)
 

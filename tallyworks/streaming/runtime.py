@@ -1,16 +1,19 @@
 """What the streaming jobs share: reading a folder as a stream, and keeping a stored table current from it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.operators.joins import lookup
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.store import TableStore
+from tallyworks.sources.store import PARTITION, TableStore
 
-COMPACT_AFTER_BATCHES = 20
+BUCKETS = 32
+COMPACT_AFTER_BATCHES = 8
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -30,32 +33,67 @@ def follow(
     return timed.foreachBatch(store_batch).start()
 
 
+@contextmanager
+def computed_once_per_batch(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch's rows while they are being stored. Lost blocks are computed again, and nothing is left behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def compact_appends(store: TableStore, name: str, batches: int, fan_in: int = COMPACT_AFTER_BATCHES) -> None:
+    """Merge the folders of a table that gets one per batch, the way a counter in base ``fan_in`` carries its digits.
+
+    Both the folders and the times that a row is rewritten then grow only with the logarithm of the batches.
+    """
+    allowed = 0
+    while batches:
+        batches, digit = divmod(batches, fan_in)
+        allowed += digit
+    if (surplus := len(store.paths(name)) - allowed) > 0:
+        store.merge_newest(name, surplus + 1)
+
+
 @dataclass
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key, in a fixed number of buckets by the key's first column.
 
-    A batch appends only the rows that it changed and a reader takes the newest of each key, so the cost of a batch
-    doesn't grow with the table, and a replay does no harm. Superseded rows are compacted away from time to time.
+    A batch appends the rows that it changed to their buckets, and a reader takes the newest of each key, so a replay
+    does no harm. A bucket is rewritten, alone, once it has had more than ``compact_after`` appends.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
     compact_after: int = COMPACT_AFTER_BATCHES
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Store rows that replace those with the same key. ``changes`` has each key once, and is computed once."""
-        self.store.write(append={self.name: changes.withColumn("_version", F.lit(self.store.version).cast("bigint"))})
-        if len(self.store.paths(self.name)) > self.compact_after:
-            self.store.write(replace={self.name: self._newest(self.store[self.name])})
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may cut the stored rows down to some keys before the newest are picked."""
-        return self._newest(narrow(self.store[self.name])).drop("_version")
-
-    def changed_since(self, version: int) -> DataFrame:
-        """The keys that were upserted after the store was at ``version``."""
-        return self.store[self.name].where(F.col("_version") >= version).select(*self.key)
+    buckets: int = BUCKETS
+
+    def upsert(self, changes: DataFrame) -> set[str]:
+        """Store rows that replace those with the same key, and return their buckets. ``changes`` has each key once."""
+        before = self.store.folders_by_partition(self.name) if self.name in self.store else {}
+        with computed_once_per_batch(changes.withColumn("_version", F.lit(self.store.version).cast("bigint"))) as rows:
+            self.store.write(append={self.name: self._by_bucket(rows)})
+        folders = self.store.folders_by_partition(self.name)
+        if crowded := [bucket for bucket, count in folders.items() if count > self.compact_after]:
+            current = self._newest(self.store.partitions(self.name, crowded))
+            self.store.write(patch={self.name: self._by_bucket(current)})
+        return {bucket for bucket, count in folders.items() if count != before.get(bucket)}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest(self.store[self.name]).drop("_version")
+
+    def read_changed(self, since: int, buckets: Collection[str]) -> DataFrame:
+        """The current rows whose key begins like one that was upserted to these buckets after the version ``since``."""
+        stored = self.store.partitions(self.name, buckets)
+        changed = stored.where(F.col("_version") >= since).select(self.key[0]).distinct()
+        return self._newest(lookup(stored, changed, self.key[0])).drop("_version")
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Ranges keep a bucket in few files, yet let many tasks write one that a busy key has made large."""
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("string")
+        return rows.withColumn(PARTITION, bucket).repartitionByRange(PARTITION, *self.key)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

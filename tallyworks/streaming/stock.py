@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions.text import flags_to_yes_no, label
 from tallyworks.inventory.policy import RECURRING_EVENTS
 from tallyworks.inventory.positions import PAIR, catalogue, complete_snapshots
-from tallyworks.operators.joins import lookup, stack
+from tallyworks.operators.joins import stack
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, TableStore
-from tallyworks.streaming.runtime import KeyedTable, follow
+from tallyworks.streaming.runtime import KeyedTable, computed_once_per_batch, follow
 
 DAILY_MOVEMENTS = "daily_movements"
 
@@ -32,10 +32,12 @@ def follow_positions(
 ) -> StreamingQuery:
     """Keep each sku's current stock and reorder alarm up to date.
 
-    The stream's state is the latest snapshot of each bin. After a batch, only the skus that it touched are summed anew.
+    The stream's state is the latest snapshot of each bin. After a batch, only the skus that it touched are summed anew,
+    from their buckets. The product master is read once, when the stream starts.
     """
     store = TableStore(snapshots.sparkSession, output_dir)
     bins, skus = KeyedTable(store, "bin_positions", PAIR), _sku_positions(store)
+    reorder_points = materialize(catalogue(products).select("sku", "reorder_point"))
     latest = (
         complete_snapshots(snapshots)
         .groupBy(*PAIR)
@@ -45,10 +47,9 @@ def follow_positions(
 
     def store_batch(changed_bins: DataFrame, _: int) -> None:
         before = store.version
-        bins.upsert(changed_bins)
-        touched = bins.changed_since(before).select("sku").distinct()
+        touched_buckets = bins.upsert(changed_bins)
         totals = (
-            bins.read(lambda rows: lookup(rows, touched, "sku"))
+            bins.read_changed(before, touched_buckets)
             .groupBy("sku")
             .agg(
                 F.expr("count(*) AS location_count"),
@@ -57,7 +58,7 @@ def follow_positions(
                 F.expr("max(snapshot_date) AS latest_date"),
             )
         )
-        alarmed = totals.join(catalogue(products), "sku").selectExpr(
+        alarmed = totals.join(reorder_points, "sku").selectExpr(
             *totals.columns, "total_physical_qty <= reorder_point AS reorder_point_trigger"
         )
         skus.upsert(flags_to_yes_no(alarmed))
@@ -105,13 +106,15 @@ def follow_daily_movements(movements: DataFrame, output_dir: str, every: str | N
     """Keep movement totals per day, zone and type up to date, counting a resent row once.
 
     A row is new if only the current batch has had it. Asking that with an aggregation, not ``dropDuplicates``, merges
-    a flood of copies before the shuffle. Every distinct row is remembered, so run this on the RocksDB state store.
+    a flood of copies before the shuffle. Every distinct row is remembered by a digest, so run this on the RocksDB state
+    store.
     """
     store = TableStore(movements.sparkSession, output_dir)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*movements.columns)), 224))
     new_movements = (
         movements.where("transaction_date IS NOT NULL")
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(movements.columns)
+        .groupBy("transaction_date", "zone", "transaction_type", "quantity", digest)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
         .select(
@@ -127,10 +130,11 @@ def follow_daily_movements(movements: DataFrame, output_dir: str, every: str | N
         return stack(parts).groupBy("transaction_date", "zone", "transaction_type").agg(*totals)
 
     def store_batch(new_rows: DataFrame, number: int) -> None:
-        # Computed even in a replay that the store will ignore, because that is what saves the stream's state.
-        added = materialize(summed(new_rows))
-        totals = summed(store[DAILY_MOVEMENTS], added) if DAILY_MOVEMENTS in store else added
-        store.write(replace={DAILY_MOVEMENTS: totals}, batch=Batch("movement_stream", number))
+        with computed_once_per_batch(summed(new_rows)) as added:
+            # Computed even in a replay that the store will ignore, because that is what saves the stream's state.
+            added.count()
+            totals = summed(store[DAILY_MOVEMENTS], added) if DAILY_MOVEMENTS in store else added
+            store.write(replace={DAILY_MOVEMENTS: totals}, batch=Batch("movement_stream", number))
 
     return follow(new_movements, store_batch, output_dir, every)
 

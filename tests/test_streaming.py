@@ -5,6 +5,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming import orders, runtime, stock
 from tests.support import assert_same_rows, by_key, day, frame, tuples, write_parquet
@@ -117,8 +119,36 @@ def test_a_replayed_batch_of_orders_is_routed_once(spark, tmp_path, out, product
 
 
 def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["key"], compact_after=2)
+    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["key"], compact_after=2, buckets=1)
     for rows in ([("a", 9), (None, 9)], [("a", 5)], [("b", 1)], [(None, None)]):
         table.upsert(frame(spark, "key string, n int", rows))
     assert by_key(table.read(), "key", "n") == {"a": 5, "b": 1, None: None}
     assert len(table.store.paths("t")) == 2
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["sku", "bin"], compact_after=2, buckets=8)
+    table.upsert(spark.range(200).selectExpr("id DIV 2 AS sku", "id % 2 AS bin", "0 AS n"))
+    first_files, since = set(table.store["t"].inputFiles()), table.store.version
+    for number in (1, 2, 3):
+        (bucket,) = table.upsert(frame(spark, "sku bigint, bin bigint, n int", [(7, 0, number)]))
+
+    changed = table.read_changed(since, [bucket])
+    assert_same_rows(changed, [(7, 0, 3), (7, 1, 0)])
+    rewritten = first_files ^ set(table.store["t"].inputFiles())
+    assert all(f"={bucket}/" in path for path in [*changed.inputFiles(), *rewritten])
+    assert max(table.store.folders_by_partition("t").values()) == 2 and table.read().count() == 200
+
+
+def test_fifty_batches_leave_a_few_folders_and_no_scratch_tables(spark, tmp_path, out, products):
+    inbox = Inbox(spark, tmp_path, "demand_orders")
+    for number in range(50):
+        inbox.deliver(*((str(number), day(1), sku, 1, 0, day(2), None, None) for sku in "AX"))
+    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    before = len(scratch.entries())
+    stream = runtime.read_stream(spark, str(inbox.folder), "demand_orders", files_per_batch=1)
+    orders.follow_order_quality(stream, products, out).awaitTermination()
+
+    store = TableStore(spark, out)
+    assert by_key(orders.order_verdicts(spark, out), "verdict", "records") == {"accepted": 50, "unknown_sku": 50}
+    assert [len(store.paths(name)) for name in store] == [8, 8] and len(scratch.entries()) == before + 1
