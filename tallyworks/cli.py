@@ -2,19 +2,24 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.catalogue import bind, convert, parameters, parse_setting, reports
 from tallyworks.finance.receivables import DEFAULT_AS_OF
 from tallyworks.functions.names import quoted
 from tallyworks.plans import deliveries, feed_loads, finance_run, inventory_runs, management_package, table_edits
+from tallyworks.plans.requests import Request, run_requests
+from tallyworks.plans.source_repair import repair_sources
 from tallyworks.session import build_session
-from tallyworks.sources.errors import SourceError
+from tallyworks.sources.csv_files import exportable
+from tallyworks.sources.errors import RequestError, SourceError
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import FINANCE_SCHEMAS
 from tallyworks.sources.store import TableStore
@@ -23,32 +28,28 @@ from tallyworks.streaming import jobs as stream_jobs
 from tallyworks.uploads import csv_tables, sql_console, workbooks
 from tallyworks.uploads.files import open_uploads
 
-REPORT_PACKAGES = ("inventory", "quality", "finance", "explore", "uploads", "models", "plans")
-
 log = logging.getLogger(__name__)
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every report by name: the public functions of the ``queries`` modules."""
-    modules = [import_module(f"tallyworks.{package}.queries") for package in REPORT_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _report(spark: SparkSession, name: str, source_dir: str, output_dir: str | None) -> DataFrame:
-    """Compute one report, and with --output-dir export it as CSV."""
-    rows = reports()[name](spark, source_dir)
+def _report(
+    spark: SparkSession, name: str, source_dir: str, output_dir: str | None, settings: list[tuple[str, object]]
+) -> DataFrame:
+    """Compute one report under the slicers given with --set, and with --output-dir export it as CSV."""
+    report, arguments = bind(name, dict(settings))
+    rows = report(spark, source_dir, **arguments)
     if output_dir is None:
         return rows
     store = TableStore(spark, output_dir)
-    store.write(export={name: rows})
+    store.write(export={name: exportable(rows)})
     return store[name]
 
 
+def _run_requests(spark: SparkSession, source_dir: str, output_dir: str, requests_file: str) -> DataFrame:
+    """Export the reports that a JSON file lists, each as {"report", "arguments", "control_column"}."""
+    requests = convert(json.loads(Path(requests_file).read_bytes()), Sequence[Request])
+    return run_requests(spark, source_dir, output_dir, requests)
+
+
 def _release_package(spark: SparkSession, reports_dir: str, package_dir: str) -> DataFrame:
     """Release the management package if the published inventory reports pass the gate."""
     return management_package.release_package(spark, reports_dir, package_dir).as_row(spark)
@@ -110,11 +111,15 @@ def _first_line(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _described(report: Callable) -> str:
+    return _first_line(report) + (f" [{', '.join(parameters(report))}]" if parameters(report) else "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description="Inventory and order-to-cash analytics on Spark.")
     parser.add_argument("--rows", type=int, default=30, help="how many rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="List the reports.").set_defaults(job=None)
+    commands.add_parser("list", help="List the reports and their parameters.").set_defaults(job=None)
 
     def command(name: str, job: Callable, *arguments: str, names: Collection[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_first_line(job), description=_first_line(job))
@@ -125,8 +130,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    command("report", _report, "source_dir", names=reports()).add_argument("--output-dir")
+    report = command("report", _report, "source_dir", names=reports())
+    report.add_argument("--output-dir")
+    report.add_argument("--set", dest="settings", action="append", default=[], type=parse_setting, metavar="NAME=VALUE")
+    command("run-requests", _run_requests, "source_dir", "output_dir", "requests_file")
     command("load-inventory", feed_loads.load_inventory, "feed_dir", "output_dir")
+    command("repair-inventory", repair_sources, "source_dir", "output_dir")
     command("analyze-inventory", inventory_runs.run_analysis, "source_dir", "output_dir")
     command("analyze-inventory-strict", inventory_runs.run_strict_analysis, "source_dir", "output_dir")
     command("release-package", _release_package, "reports_dir", "package_dir")
@@ -146,18 +155,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its sources are unusable or its package is blocked."""
+    """Run one command. The exit status is 1 if its sources or settings are unusable or its package is blocked."""
     arguments = vars(_parser().parse_args(argv))
     job, shown_rows = arguments.pop("job"), arguments.pop("rows")
     if job is None:
-        print("\n".join(f"{name:32}{_first_line(function)}" for name, function in reports().items()))
+        print("\n".join(f"{name:32}{_described(function)}" for name, function in reports().items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (SourceError, management_package.PackageBlocked) as error:
+    except (SourceError, RequestError, management_package.PackageBlocked) as error:
         log.error("%s", error)
         return 1
     if result is not None:

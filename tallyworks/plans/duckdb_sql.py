@@ -1,8 +1,11 @@
 """The summaries of the publishing jobs stated plainly in DuckDB SQL. The tests compare the jobs with it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tallyworks.finance import duckdb_sql as finance
 from tallyworks.inventory import duckdb_sql as inventory
 from tallyworks.quality.duckdb_sql import QUALITY_REPORT
+from tallyworks.sources.schemas import SCHEMAS
 
 
 def _control_totals(*reports: tuple[str, str, str]) -> str:
@@ -55,3 +58,65 @@ SELECT count(*) AS checks_total, count(*) FILTER (status = 'PASS') AS checks_pas
        bool_and(status = 'PASS') AS published
 FROM ({QUALITY_REPORT})
 """
+
+
+def _clean(code: str) -> str:
+    return f"translate(trim({code}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
+def _repair_outcomes(table: str, codes: str, required: str, impossible: str, key: str, control: str) -> str:
+    cleaned = ", ".join(f"{_clean(code)} AS {code}" for code in codes.split())
+    return f"""(
+    WITH judged AS (
+        SELECT *, CASE WHEN sku = '' OR {" OR ".join(f"{name} IS NULL" for name in required.split())} THEN 'incomplete'
+                       WHEN sku NOT IN (SELECT {_clean("sku")} FROM product_master) THEN 'unknown_sku'
+                       WHEN {impossible} THEN 'impossible' END AS fault
+        FROM (SELECT * REPLACE ({cleaned}) FROM {table})),
+    placed AS (
+        SELECT *, rank() OVER versions AS standing, row_number() OVER versions AS place FROM judged
+        WINDOW versions AS (
+            PARTITION BY fault, {key} ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in SCHEMAS[table].names)}))
+    SELECT '{table}' AS source,
+           coalesce(fault, CASE WHEN place = 1 THEN 'kept' WHEN standing = 1 THEN 'duplicate' ELSE 'superseded' END)
+               AS outcome,
+           count(*) AS records, coalesce(sum({control}), 0)::BIGINT AS control_total
+    FROM placed GROUP BY ALL)"""
+
+
+REPAIR_OUTCOMES = " UNION ALL ".join(
+    [
+        _repair_outcomes("product_master", "sku active_flag", "sku", "false", "sku", "reorder_point"),
+        _repair_outcomes(
+            "inventory_snapshot",
+            "sku",
+            "snapshot_date sku location system_qty physical_qty unit_cost",
+            "least(system_qty, physical_qty) < 0",
+            "snapshot_date, sku, location",
+            "physical_qty",
+        ),
+        _repair_outcomes(
+            "stock_transactions",
+            "sku transaction_type",
+            "transaction_date sku location quantity",
+            "false",
+            "transaction_id",
+            "quantity",
+        ),
+        _repair_outcomes(
+            "demand_orders",
+            "sku",
+            "order_date sku ordered_qty shipped_qty promised_date",
+            "shipped_qty > ordered_qty OR ship_date < order_date",
+            "order_id",
+            "ordered_qty",
+        ),
+        _repair_outcomes(
+            "cycle_counts",
+            "sku scheduled_flag completed_flag recount_flag",
+            "count_date sku location variance_qty",
+            "false",
+            "count_id",
+            "variance_qty",
+        ),
+    ]
+)

@@ -3,14 +3,27 @@
 Without an ``output_dir``, what a job publishes lasts only as long as the Spark application.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.numbers import decimals_to_doubles
 from tallyworks.plans.finance_run import export_reports
 from tallyworks.plans.inventory_runs import run_analysis, run_strict_analysis
 from tallyworks.plans.management_package import PackageBlocked, release_package
+from tallyworks.plans.requests import Request, run_requests
+from tallyworks.plans.source_repair import repair_sources
 from tallyworks.sources.scratch import scratch_path
 
+# A sample batch. The third request is invalid on purpose, to show how a failure is reported.
+SAMPLE_REQUESTS = (
+    Request("athlete_dashboard_refresh", {"years": [1990, 2014], "medal": "Gold", "season": "Winter"}, "value"),
+    Request("car_dashboard_refresh", {"manufacturers": ["Quarnex", "Brindlecar"]}, "sales_in_thousands"),
+    Request("receivables_aging", {"as_of_date": "soon"}),
+    Request("patient_dashboard_refresh", {"sexes": [0], "chest_pains": [0, 3]}, "cases"),
+    Request("receivables_aging", {"as_of_date": "2025-06-30"}, "days_outstanding"),
+)
+
 
 def inventory_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the six inventory reports, and give each one's row count and control total."""
@@ -35,3 +48,15 @@ def inventory_report_package(spark: SparkSession, data_dir: str, output_dir: str
 def finance_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the four finance reports, and give each one's row count and control total."""
     return decimals_to_doubles(export_reports(spark, data_dir, output_dir or scratch_path(spark, "finance")))
+
+
+def inventory_source_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the inventory sources with one valid row per key, and count the rows by what became of them."""
+    return repair_sources(spark, data_dir, output_dir or scratch_path(spark, "repaired"))
+
+
+def report_request_run(
+    spark: SparkSession, data_dir: str, requests: Sequence[Request] = SAMPLE_REQUESTS, output_dir: str | None = None
+) -> DataFrame:
+    """Export a batch of reports, each under its own slicers, and give each one's status and control total."""
+    return run_requests(spark, data_dir, output_dir or scratch_path(spark, "requests"), requests)

@@ -1,11 +1,13 @@
 """The command line."""
 
+import json
 import logging
 import shutil
 
 import pytest
 
-from tallyworks.cli import main, reports
+from tallyworks.catalogue import reports
+from tallyworks.cli import main
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming.jobs import JOBS
 from tests.support import tuples
@@ -27,6 +29,25 @@ def test_a_report_is_shown_and_exported(spark, small_dir, tmp_path, capsys):
     assert "TRANSFER_OUT" in capsys.readouterr().out and list(TableStore(spark, tmp_path)) == ["movement_mix"]
 
 
+def test_a_slicer_set_on_the_command_line_changes_the_rows(spark, small_dir, tmp_path):
+    def medal_series(*settings):
+        assert main(["report", "athlete_dashboard_refresh", small_dir, "--output-dir", str(tmp_path), *settings]) == 0
+        panel = TableStore(spark, tmp_path)["athlete_dashboard_refresh"].where("panel = 'medals_by_year'")
+        return set(tuples(panel, "label", "series"))
+
+    everything, sliced = medal_series(), medal_series("--set", "medal=Gold", "--set", "years=[1990, 2014]")
+    expected = {(year, medal) for year, medal in everything if medal == "Gold" and "1990" <= year <= "2014"}
+    assert sliced == expected and 0 < len(sliced) < len(everything)
+    assert main(["report", "receivables_aging", small_dir, "--set", "as_of_date=soon"]) == 1
+
+
+def test_requests_are_read_from_a_file(spark, small_dir, tmp_path):
+    chart = {"report": "explorer_scatter_points", "arguments": {"plots": [{"x": "sport", "y": "age"}], "cap": 5}}
+    (tmp_path / "requests.json").write_text(json.dumps([chart]))
+    assert main(["run-requests", small_dir, str(tmp_path / "out"), str(tmp_path / "requests.json")]) == 0
+    assert TableStore(spark, tmp_path / "out")["result_1"].count() == 5
+
+
 def test_loose_files_are_loaded_edited_and_queried(spark, tmp_path):
     for branch, amount in (("north", 2), ("south", 3)):
         (tmp_path / "in" / branch).mkdir(parents=True)

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.finance.cash_flow import cash_flow, monthly_ledger
+from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.plans import deliveries, feed_loads, finance_run, inventory_runs, management_package, table_edits
+from tallyworks.plans.requests import Request, run_requests
+from tallyworks.plans.source_repair import CHECKS, repair, repair_sources
 from tallyworks.sources.errors import SourceError
-from tallyworks.sources.schemas import FINANCE_SCHEMAS, SCHEMAS
+from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS, SCHEMAS
 from tallyworks.sources.store import Batch, TableStore
 from tallyworks.sources.tables import open_tables
 from tests.clean_tables import EXPECTED, ROWS, write_clean_tables
@@ -209,7 +212,7 @@ def test_snapshot_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
     assert tuples(store[feed_loads.QUARANTINE], "reason") == [("missing sku",)]
 
 
-def test_a_stopped_merge_can_be_repeated_and_leaves_other_weeks_alone(spark, tmp_path):
+def test_a_stopped_merge_can_be_repeated_and_leaves_other_days_alone(spark, tmp_path):
     first, second = (frame(spark, "inventory_snapshot", [row]) for row in ROWS["inventory_snapshot"][:2])
     store = TableStore(spark, tmp_path)
     with pytest.raises(JOB_FAILURE):
@@ -236,3 +239,96 @@ def test_late_deliveries_restate_the_cash_flow(spark, tmp_path):
     assert cumulative == [[(-20,)], [(140,), (120,)], [(140,), (120,)]]
     whole = (frame(spark, name, one + two) for name, one, two in zip(FINANCE_SCHEMAS, *parts.values()))
     assert_same_rows(store[deliveries.CASH_FLOW], cash_flow(monthly_ledger(*whole)))
+
+
+def test_a_merge_writes_one_file_per_day_however_many_tasks_hold_its_rows(wide_spark, tmp_path):
+    rows = [(day(number % 3), f"S{number}", "B", "Z", 1, 1, 1) for number in range(300)]
+    store = TableStore(wide_spark, tmp_path)
+    deliveries.merge_snapshots(store, "first", frame(wide_spark, "inventory_snapshot", rows))
+    assert len(store[deliveries.SNAPSHOTS].inputFiles()) == 3
+
+
+def test_the_snapshots_are_read_only_a_few_times_and_the_counts_always_logged(
+    wide_spark, small_dir, tmp_path, monkeypatch
+):
+    tables = {name: open_tables(wide_spark, small_dir)[name] for name in INVENTORY_SCHEMAS}
+    snapshots, rows_read, logged = tables["inventory_snapshot"], wide_spark.sparkContext.accumulator(0), []
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    size, tables["inventory_snapshot"] = snapshots.count(), snapshots.mapInArrow(counting, snapshots.schema)
+    InventoryAnalysis(tables).kpi_summary.collect()
+    assert rows_read.value == 2 * size
+
+    monkeypatch.setattr(inventory_runs, "load_sources", lambda *_: tables)
+    monkeypatch.setattr(inventory_runs.log, "info", lambda message, *values: logged.append(message % values))
+    monkeypatch.setattr(inventory_runs.log, "disabled", True)
+    rows_read.value = 0
+    inventory_runs.run_analysis(wide_spark, small_dir, str(tmp_path)).collect()
+    assert rows_read.value == 4 * size
+    assert f"inventory_snapshot has {size} rows" in logged and len(logged) == len(tables) + 12
+
+
+def test_the_finance_previews_run_at_any_log_level(spark, small_dir, tmp_path, monkeypatch):
+    previews = []
+    monkeypatch.setattr(finance_run.log, "info", lambda _, name, lines: previews.append(lines.count("\n")))
+    monkeypatch.setattr(finance_run.log, "disabled", True)
+    finance_run.export_reports(spark, small_dir, str(tmp_path))
+    assert previews == [12, 10]
+
+
+def test_a_repair_gives_every_row_its_first_outcome_and_keeps_the_greatest(spark):
+    def order(order_id, sku="A", ordered=5, shipped=5, segment="Trade"):
+        return order_id, day(1), sku, ordered, shipped, day(2), None, segment
+
+    set_aside = [
+        (*order("1", ordered=6), "duplicate"),
+        (*order("1", ordered=6, segment=None), "superseded"),
+        (*order("1"), "superseded"),
+        (*order("1"), "superseded"),
+        (*order("1", ordered=7, shipped=8), "impossible"),
+        (*order("2", "Ä", shipped=8), "unknown_sku"),
+        (*order("3", "X", shipped=None), "incomplete"),
+        (*order("4", ""), "incomplete"),
+    ]
+    products = frame(spark, "product_master", [{"sku": "a "}, {"sku": "ä"}])
+    raw = frame(spark, "demand_orders", [order("1", " a", 6), *(row[:-1] for row in set_aside)])
+    kept, others = repair("demand_orders", raw, products)
+    assert tuples(kept) == [order("1", "A", 6)]
+    assert_same_rows(others, set_aside)
+    again, nothing = repair("demand_orders", kept, products)
+    assert tuples(again) == tuples(kept) and nothing.isEmpty()
+
+
+def test_repaired_sources_pass_the_checks_that_the_repair_is_for(spark, messy_dir, tmp_path):
+    outcomes = repair_sources(spark, messy_dir, str(tmp_path))
+    raw, store = open_tables(spark, messy_dir), TableStore(spark, tmp_path)
+    totals = by_key(outcomes.groupBy("source").agg(F.sum("records").alias("records")), "source", "records")
+    assert totals == {name: raw[name].count() for name in INVENTORY_SCHEMAS}
+    assert store.version == 1 and all(store[name].dtypes == raw[name].dtypes for name in INVENTORY_SCHEMAS)
+    statuses = by_key(store[CHECKS], "check_name", "status")
+    mended = ["sku_reference_integrity", "non_negative_inventory", "shipped_not_over_ordered"]
+    assert len(statuses) == 26 and {statuses[name] for name in mended} == {"PASS"}
+
+
+def test_a_bad_request_fails_alone_and_a_second_run_replaces_the_results(spark, small_dir, tmp_path):
+    requests = [
+        Request("car_top_makers", {"manufacturers": "Nobody"}, "sales_in_thousands"),
+        Request("table_preview", {"count": 4}, "row_no"),
+        Request("no_such_report"),
+        Request("table_preview", {"rows": 4}),
+        Request("receivables_aging", {"as_of_date": "soon"}),
+        Request("medal_leaderboard", {"top": 7}),
+        Request("medal_leaderboard", {"years": "recent"}),
+    ]
+    outcomes = tuples(run_requests(spark, small_dir, str(tmp_path), requests), "status", "row_count", "control_total")
+    assert outcomes == [("ok", 0, 0), ("ok", 4, 10)] + [("failed", None, None)] * 5
+    recorded = TableStore(spark, tmp_path)["requests"].where("request_no = 5").first()
+    assert recorded.arguments == '{"as_of_date": "soon"}' and "Invalid as_of_date" in recorded.error
+
+    run_requests(spark, small_dir, str(tmp_path), requests[1:3])
+    store = TableStore(spark, tmp_path)
+    assert set(store) == {"requests", "result_1"} and store["result_1"].count() == 4
