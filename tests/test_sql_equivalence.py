@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyworks.explore import duckdb_sql as explore_sql
 from tallyworks.explore import queries as explore
@@ -51,6 +52,12 @@ STATEMENTS = {
     inventory.value_risk_segments: inventory_sql.VALUE_RISK_SEGMENTS,
     inventory.exposure_pareto: inventory_sql.EXPOSURE_PARETO,
     inventory.supplier_service_scorecard: inventory_sql.SUPPLIER_SERVICE_SCORECARD,
+    inventory.cycle_count_schedule: inventory_sql.CYCLE_COUNT_SCHEDULE,
+    inventory.cycle_count_performance: inventory_sql.CYCLE_COUNT_PERFORMANCE,
+    inventory.adjustment_approval_review: inventory_sql.ADJUSTMENT_APPROVAL_REVIEW,
+    inventory.demand_trend_risk: inventory_sql.DEMAND_TREND_RISK,
+    inventory.reorder_policy_review: inventory_sql.REORDER_POLICY_REVIEW,
+    inventory.daily_order_backlog: inventory_sql.DAILY_ORDER_BACKLOG,
     quality.dq_required_and_unique: quality_sql.REQUIRED_AND_UNIQUE_CHECKS,
     quality.dq_source_rules: quality_sql.SOURCE_RULE_CHECKS,
     quality.dq_output_checks: quality_sql.OUTPUT_CHECKS,
@@ -72,6 +79,8 @@ STATEMENTS = {
     finance.cash_flow_scenarios: finance_sql.CASH_FLOW_SCENARIOS,
     finance.receivables_aging: finance_sql.RECEIVABLES_AGING,
     finance.receivables_past_due: finance_sql.RECEIVABLES_PAST_DUE,
+    finance.customer_aging: finance_sql.CUSTOMER_AGING,
+    finance.budget_variance: finance_sql.BUDGET_VARIANCE,
     finance.receivables_month_end: finance_sql.RECEIVABLES_MONTH_END,
     finance.order_receipt_reconciliation: finance_sql.ORDER_RECEIPT_RECONCILIATION,
     finance.sql_over_views: finance_sql.STRONG_REGION_MONTHS,
@@ -97,6 +106,7 @@ STATEMENTS = {
     plans.inventory_analysis_run: plans_sql.INVENTORY_REPORT_TOTALS,
     plans.inventory_strict_run: plans_sql.STRICT_RUN_SUMMARY,
     plans.inventory_report_package: plans_sql.PACKAGE_VERDICT,
+    plans.inventory_source_repair: plans_sql.REPAIR_OUTCOMES,
     plans.finance_report_export: plans_sql.FINANCE_REPORT_TOTALS,
 }
 
@@ -107,6 +117,7 @@ SCALE_DEPENDENT = [
     inventory.historical_stockout_rate,
     inventory.adjustments_by_shift,
     inventory.exposure_pareto,
+    inventory.adjustment_approval_review,
     quality.dq_source_rules,
     explore.slicer_options,
     explore.box_statistics,
@@ -143,15 +154,33 @@ CASES = [
 ]
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [node for node in UNSCALABLE if node in plan]
+
+
 def compare(query, data_dir, spark):
     result = query(derived_session(spark, {}), data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
-    plan = plan_of(result)
-    assert not [node for node in UNSCALABLE if node in plan]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of every table stored on the way, since a result's own plan starts at the last of them."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        assert_scalable(writer._df)
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request):
+def comparisons(request, checked_writes):
     """The selected cases, running a few at a time in sessions of their own, since one alone leaves most cores idle."""
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
