@@ -11,15 +11,14 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 from tallyworks.llm.arrays import bounds_of, mix, ranges
 from tallyworks.llm.perfect_hash import PerfectHash
+from tallyworks.sources.task_files import locate, open_file
 
 MANIFEST = "manifest.json"
 
@@ -46,20 +45,10 @@ def index_parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return (fingerprints(keys) % np.uint64(parts)).astype(np.int64)
 
 
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    address = f"{folder}/{name}"
-    return FileSystem.from_uri(address if address[0] == "/" else quote(address, ":/@").replace("s3a://", "s3://", 1))
-
-
-def _open(folder: str, name: str) -> pa.NativeFile:
-    files, path = _locate(folder, name)
-    return files.open_input_file(path)
-
-
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only when it is whole. Every attempt of a task writes a draft of its own."""
-    files, path = _locate(folder, name)
+    files, path = locate(f"{folder}/{name}")
     draft = f"{path}.{uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -101,7 +90,7 @@ class TokenFiles:
     """
 
     def __init__(self, folder: str):
-        with _open(folder, MANIFEST) as file:
+        with open_file(f"{folder}/{MANIFEST}") as file:
             manifest = json.loads(file.read())
         self.folder, self.id_type = folder, np.dtype(manifest["id_type"])
         self.keys_by_part: list[int] = manifest["keys_by_part"]
@@ -112,7 +101,7 @@ class TokenFiles:
         """Those of some keys that one part of the index holds, and their slots."""
         if not self.keys_by_part[part]:
             return keys[:0], np.empty(0, SLOT)
-        with _open(self.folder, index_name(part)) as file:
+        with open_file(f"{self.folder}/{index_name(part)}") as file:
             if part not in self._functions:
                 size = int.from_bytes(file.read(8), "little")
                 self._functions[part] = PerfectHash.from_bytes(file.read(size)), 8 + size
@@ -125,7 +114,7 @@ class TokenFiles:
 
     def ids(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Ascending ranges of one shard, one after the other."""
-        with _open(self.folder, shard_name(shard)) as file:
+        with open_file(f"{self.folder}/{shard_name(shard)}") as file:
             return _read_ranges(file, 0, self.id_type, offsets.astype(np.int64), lengths.astype(np.int64))
 
     def __len__(self) -> int:
