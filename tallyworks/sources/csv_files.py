@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tallyworks.functions.names import column, distinct_names
 from tallyworks.functions.text import comparable_text, parse_iso_date
+from tallyworks.functions.typing_rules import narrowest_type
 from tallyworks.sources.csv_splits import read_fields
 
 _FIELD_OPTIONS = {
@@ -88,4 +89,7 @@ def read_exported_csv(spark: SparkSession, paths: list[str], schema: T.StructTyp
 
 def read_csv_inferred(spark: SparkSession, path: str, *, missing: str = "") -> DataFrame:
     """Read files of unknown layout, inferring each column's type from all its values. ``missing`` spells null."""
-    return spark.read.options(**_FILE_OPTIONS, nullValue=missing).csv(path, multiLine=True, inferSchema=True)
+    fields = read_fields(spark, path)
+    texts = [F.when(~column(name).isin("", missing), column(name)) for name in fields.columns]
+    kinds = fields.agg(*map(narrowest_type, texts)).first()
+    return fields.select(*(text.cast(kind).alias(name) for text, kind, name in zip(texts, kinds, fields.columns)))

@@ -5,8 +5,10 @@ large file, and every task then knows where the first record of its block begins
 """
 
 import codecs
+import io
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from csv import reader
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,9 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyworks.functions.names import distinct_names
 from tallyworks.session import ship_with_tasks
+from tallyworks.sources.errors import SourceError
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.task_files import describe, entries, open_file
 
@@ -23,6 +27,7 @@ MIN_BLOCK_BYTES = 4 << 20
 
 # The parser takes this much at a time, so no record may be longer.
 _PARSE_BYTES = 16 << 20
+_HEADER_BYTES = 1 << 20
 _TYPICAL_RECORD_BYTES = 64
 
 _BEFORE_OPENING_QUOTE = np.frombuffer(b',"\r\n', np.uint8)
@@ -133,32 +138,46 @@ def record_splits(spark: SparkSession, files: list[Split], block_bytes: int) ->
     return splits
 
 
-def _parse(split: Split, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _parse(split: Split, names: list[str], columns: list[str]) -> Iterator[pa.RecordBatch]:
     as_text = csv.ConvertOptions(
-        column_types=dict.fromkeys(names, pa.string()),
+        column_types=dict.fromkeys(columns, pa.string()),
         null_values=[""],
         strings_can_be_null=True,
         quoted_strings_can_be_null=False,
     )
-    reading = csv.ReadOptions(column_names=names, block_size=_PARSE_BYTES, use_threads=False)
+    reading = csv.ReadOptions(column_names=columns, block_size=_PARSE_BYTES, use_threads=False)
     # Later splits begin with the line break before them, so that nothing in them is taken for a byte order mark.
     start, awaits_header = max(split.start - 1, 0), split.start == 0
     with open_file(split.address) as file:
         stream = file.get_stream(start, split.stop - start)
         for batch in csv.open_csv(stream, reading, csv.ParseOptions(newlines_in_values=True), as_text):
             if awaits_header and len(batch):
-                if (header := [values[0].as_py() for values in batch.columns]) != names:
+                if (header := [values[0].as_py() or "" for values in batch.columns]) != names:
                     raise ValueError(f"{split.address} has the columns {header}, not {names}")
                 batch, awaits_header = batch.slice(1), False
             yield batch
 
 
-def read_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The records of files that all have this header, as text exactly as written. A bare empty field is null."""
+def _header(files: list[Split], path: str) -> list[str]:
+    for address, _, size in files:
+        with open_file(address) as file:
+            start = file.read(min(size, _HEADER_BYTES)).decode("utf-8-sig", errors="replace")
+        if header := next(filter(None, reader(io.StringIO(start, newline=""))), None):
+            return header
+    raise SourceError(f"{path} has no header")
+
+
+def read_fields(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """The records of files that all have these ``names`` as header, or the first one's, as text exactly as written.
+
+    A bare empty field is null.
+    """
     files = sorted(_files(Folder(spark, path).uri))
+    names = names or _header(files, path)
     even_share = sum(file.stop for file in files) // spark.sparkContext.defaultParallelism
     largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     block_bytes = min(max(even_share + even_share // 4, MIN_BLOCK_BYTES), largest)
-    schema = StructType([StructField(name, StringType()) for name in names])
+    usable = distinct_names(name or f"column_{number}" for number, name in enumerate(names, start=1))
+    schema = StructType([StructField(name, StringType()) for name in usable])
     splits = record_splits(spark, files, block_bytes)
-    return _for_each(spark, splits, block_bytes, lambda split: _parse(split, names), schema)
+    return _for_each(spark, splits, block_bytes, lambda split: _parse(split, names, usable), schema)

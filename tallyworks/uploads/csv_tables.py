@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.names import distinct_names, quoted
+from tallyworks.functions.typing_rules import narrowest_type
 from tallyworks.operators.joins import stack
 from tallyworks.session import computed_once
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
 from tallyworks.uploads.delimited import split_csv
 from tallyworks.uploads.files import decode_files
-from tallyworks.uploads.typing_rules import narrowest_type
 
 PROBLEMS_FOLDER = "load-problems"
 
+UPLOAD_TYPES = ("boolean", "bigint", "double", "date")
+
 
 def table_name(file_name: Column) -> Column:
     """A file's name without ``.csv`` as a lower-case SQL identifier: ``2024 Sales.csv`` becomes ``t_2024_sales``."""
@@ -78,7 +80,7 @@ class UploadedTables:
             .withColumn("value", F.expr("nullif(fields[position], '')"))
             .groupBy("table_name", "column_name")
             .agg(
-                narrowest_type(F.col("value")).alias("inferred_type"),
+                narrowest_type(F.col("value"), UPLOAD_TYPES).alias("inferred_type"),
                 F.expr("count(value) AS value_count"),
                 F.expr("mode(IF(fields IS NULL, position, NULL), true) AS usual_position"),
             )

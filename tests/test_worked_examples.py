@@ -243,7 +243,11 @@ EXAMPLES = {
     "reorder_policy_review": (
         inventory.reorder_policy_review,
         "sku demand_mean demand_stddev recommended_safety_stock recommended_reorder_point capital_change",
-        [("A", 2.0, 31**0.5, 25, 39, 46.0), ("B", 0.5, 3.25**0.5, 12, 19, 600.0), ("C", 1 / 7, 13**0.5 / 7, 1, 2, -16.0)],
+        [
+            ("A", 2.0, 31**0.5, 25, 39, 46.0),
+            ("B", 0.5, 3.25**0.5, 12, 19, 600.0),
+            ("C", 1 / 7, 13**0.5 / 7, 1, 2, -16.0),
+        ],
     ),
     "daily_order_backlog": (
         inventory.daily_order_backlog,
