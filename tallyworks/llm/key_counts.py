@@ -78,7 +78,8 @@ def unpack_counts(shards: pa.Table | pa.RecordBatch) -> Counts:
 class KeyCounts:
     """A stored table with one row per ``shard``, which packs its ``keys`` and their ``counts``.
 
-    Keys with the same ``family`` lie in the same shard. The number of shards is a power of two.
+    Keys with the same ``family`` lie in the same shard, and the number of shards is a power of two. A shard's
+    ``demand`` is about how many of its keys one group of documents has.
     """
 
     table: DataFrame
@@ -93,7 +94,7 @@ def count_keys(
     sizing: Sizing = Sizing(),
 ) -> KeyCounts:
     """Count all keys that ``keys_of`` finds in the batches of ``rows``, which have a ``text``."""
-    groups = math.ceil(corpus_size(rows)[1] / sizing.group_bytes)
+    groups = max(math.ceil(corpus_size(rows)[1] / sizing.group_bytes), 1)
     shards = _power_of_two(max(groups, shuffle_partitions(rows)))
     schema = "shard bigint, origin bigint, keys binary, counts binary"
 
@@ -104,20 +105,38 @@ def count_keys(
             yield pa.record_batch([targets, origin, *columns], ["shard", "origin", "keys", "counts"])
 
     def add(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for totals in _totals(map(unpack_counts, batches), sizing.held_keys, release=False):
-            values = [part.as_py() for part in group] + [column.tobytes() for column in totals]
-            yield pa.record_batch([[value] for value in values], ["shard", "origin", "keys", "counts"])
+        for keys, counts in _totals(map(unpack_counts, batches), sizing.held_keys, release=False):
+            row = {"shard": group[0].as_py(), "origin": group[1].as_py()}
+            row |= {"keys": keys.tobytes(), "counts": counts.tobytes(), "demand": np.minimum(counts / groups, 1).sum()}
+            yield pa.RecordBatch.from_pylist([row])
 
     # The counts of a shard meet in a tree, so that no task hears from the whole of a large corpus.
-    packs = rows.mapInArrow(send, schema)
+    packs, origins = rows.mapInArrow(send, schema), groups
     while True:
-        groups = max(math.ceil(groups / sizing.fan_in), 1)
-        merged = packs.withColumn("origin", F.col("origin") % groups).groupBy("shard", "origin")
-        packs = merged.applyInArrow(add, schema)
-        if groups == 1:
+        origins = math.ceil(origins / sizing.fan_in)
+        merged = packs.withColumn("origin", F.col("origin") % origins).groupBy("shard", "origin")
+        packs = merged.applyInArrow(add, f"{schema}, demand double")
+        if origins == 1:
             return KeyCounts(materialize(packs.drop("origin")), shards, family)
 
 
+def _desks(counts: KeyCounts, groups: int, sizing: Sizing) -> tuple[DataFrame, np.ndarray]:
+    """Combine small shards, and repeat each at as many desks as it takes to bound the questions that one desk gets.
+
+    Returns the counts by ``desk``, and the number of desks of each combined shard. Its desks are those whose number
+    leaves the shard's as remainder.
+    """
+    stored_keys = (counts.table.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    shards = min(_power_of_two(stored_keys / sizing.served_keys), counts.shards)
+    table, usual = counts.table.withColumn("shard", F.col("shard") % shards), math.ceil(groups / shards)
+    needed = table.groupBy("shard").agg(F.ceil(F.sum("demand") * groups / sizing.held_keys).alias("desks"))
+    busy = dict(needed.where(F.col("desks") > usual).collect())
+    of_busy = F.map_from_arrays(*(F.lit(list(part)).cast("array<bigint>") for part in (busy, busy.values())))
+    own = F.coalesce(of_busy[F.col("shard")], F.lit(usual))
+    desk = F.explode(F.sequence("shard", own * shards - 1, F.lit(shards))).alias("desk")
+    return table.select(desk, "keys", "counts"), np.array([busy.get(shard, usual) for shard in range(shards)])
+
+
 def consult(
     documents: DataFrame,
     counts: KeyCounts,
@@ -131,19 +150,18 @@ def consult(
 
     Documents are dealt into groups. Each group sends its distinct keys to their shards, where ``evaluate`` gives every
     key a number from the counts of its family. ``summarize`` then gets a block of texts and a function from keys to
-    those numbers. The texts are shuffled once. Each shard is repeated for as many tasks as its questions need.
+    those numbers. The texts are shuffled once.
     """
     rows = documents.select("doc_id", "text")
     groups = max(math.ceil(corpus_size(rows)[1] / sizing.group_bytes), shuffle_partitions(rows))
-    stored_keys = (counts.table.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
-    shards, family = min(_power_of_two(stored_keys / sizing.served_keys), counts.shards), counts.family
-    lanes = math.ceil(groups / shards)
+    counts_by_desk, desks = _desks(counts, groups, sizing)
+    shards, family = len(desks), counts.family
 
     def ask(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = group[0].as_py()
         for keys, _ in _tallies((keys for batch in batches for keys in keys_of(batch)), sizing.held_keys):
             targets, (packed,) = packs_by(mix(family(keys)) % shards, keys)
-            values = [targets * lanes + number % lanes, np.full(len(targets), number), packed]
+            values = [number % desks[targets] * shards + targets, np.full(len(targets), number), packed]
             yield pa.record_batch(values, ["desk", "asker", "keys"])
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
@@ -164,11 +182,10 @@ def consult(
         return pa.concat_tables(summaries).add_column(0, "doc_id", group["doc_id"])
 
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).groupBy("group")
-    desks = F.explode(F.sequence(F.col("shard") % shards * lanes, F.col("shard") % shards * lanes + lanes - 1))
     questions = grouped.applyInArrow(ask, "desk bigint, asker bigint, keys binary")
     answers = (
         questions.groupBy("desk")
-        .cogroup(counts.table.select(desks.alias("desk"), "keys", "counts").groupBy("desk"))
+        .cogroup(counts_by_desk.groupBy("desk"))
         .applyInArrow(answer, "asker bigint, keys binary, values binary")
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
