@@ -2,11 +2,16 @@
 
 import random
 from collections import defaultdict
+from itertools import compress
 
 import pytest
+from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
+from tallyworks.llm.bpe import tokenizer_file
 from tallyworks.llm.chat import TURN_CHARS, rotate_perspectives
+from tallyworks.llm.chat_tokens import masked_tokens
+from tallyworks.llm.library_encoder import LibraryEncoder
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import frame, tuples
 
@@ -67,6 +72,18 @@ def test_odd_turns_and_a_dialogue_with_most_of_the_rows_render_plainly(wide_spar
     assert max(len(messages) for (messages,) in tuples(rotated, "messages")) <= part_chars / TURN_CHARS
 
 
+def test_the_token_mask_covers_exactly_the_loss_spans(spark):
+    # These turns are made up for the test.
+    rows = [(1, number, "ann" if number % 3 else "bo", text) for number, text in enumerate(ODD_TEXTS)]
+    path = tokenizer_file(queries.BYTE_TOKENIZER)
+    tokens, library = masked_tokens(spark, "text", "loss_spans", LibraryEncoder(path)), Tokenizer.from_file(str(path))
+    found = {
+        (1, speaker): library.decode_batch([ids, list(compress(ids, mask))], skip_special_tokens=False)
+        for speaker, (ids, mask) in tuples(rotate_perspectives(frame(spark, TURNS, rows)).select("speaker", tokens))
+    }
+    assert found == {key: [whole, "".join(learned)] for key, (whole, learned) in rendered_plainly(rows).items()}
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert rotate_perspectives(frame(spark, TURNS, [])).isEmpty()
 
