@@ -44,6 +44,7 @@ def as_text(values: pa.Array) -> pa.StringArray:
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
     """Consecutive blocks of whole texts, with the rows that they cover. Null becomes empty text."""
+    texts = texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts
     for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, block_bytes):
         yield rows, as_text(texts[rows]).fill_null("")
 

@@ -49,7 +49,8 @@ def test_fresh_copies_at_the_edit_limit_are_found_as_often_as_promised(share):
     items = [prose(chance, chance.randint(5, 120)) for _ in range(400)]
     copies = [edited(chance, item, int(share * len(item.split()))) for item in items * 3] + items
     index = cgk.ItemIndex(*word_hashes(pa.array(items)), share, policy.recall, policy.seed)
-    matches = index.matches(*word_hashes(pa.array([f"{prose(chance, 9)} {copy} {prose(chance, 9)}" for copy in copies])))
+    texts = [f"{prose(chance, 9)} {copy} {prose(chance, 9)}" for copy in copies]
+    matches = index.matches(*word_hashes(pa.array(texts)))
     found = [number % 400 in match for number, match in enumerate(matches)]
     assert np.mean(found[:1200]) >= policy.recall - 0.015 and all(found[1200:])
 
