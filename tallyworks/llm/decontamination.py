@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.cgk import ItemIndex
 from tallyworks.llm.texts import as_text, corpus_size, folded, share, text_function, word_hashes
+from tallyworks.sources.scratch import materialize
 
 LEAKS_TYPE = "array<struct<item_id: bigint, edits: int, last_word: bigint>>"
 _ARROW_LEAKS_TYPE = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "last_word": pa.int64()}))
@@ -23,12 +24,12 @@ class LeakPolicy:
 
     A passage leaks an item if inserting, deleting or replacing at most ``max_edit_share`` of the item's words turns one
     into the other. At least ``recall`` of the passages at that very limit are found. The benchmark is indexed in groups
-    of about ``index_bytes`` of text, which bounds each broadcast; a larger benchmark just takes more of them.
+    of about ``index_bytes`` of text, which bounds what is broadcast, and each group takes a pass over the documents.
     """
 
     max_edit_share: float = 0.15
     recall: float = 0.98
-    index_bytes: int = 8 << 20
+    index_bytes: int = 16 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -44,7 +45,7 @@ def _item_groups(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
         yield chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
 
 
-def _leaks_of_group(spark: SparkSession, items: pa.Table, text: Column | str, policy: LeakPolicy) -> Column:
+def _leaks_of(spark: SparkSession, items: pa.Table, policy: LeakPolicy) -> Column:
     words, bounds = word_hashes(folded(as_text(items["text"].combine_chunks())))
     index = ItemIndex(words, bounds, policy.max_edit_share, policy.recall, policy.seed)
     shared = share(spark, (index, items["item_id"].to_pylist()))
@@ -55,25 +56,32 @@ def _leaks_of_group(spark: SparkSession, items: pa.Table, text: Column | str, po
         leaks = [[(item_ids[item], *match) for item, match in found.items()] for found in matches]
         return pa.array(leaks, _ARROW_LEAKS_TYPE)
 
-    return text_function(search, LEAKS_TYPE, _BLOCK_BYTES)(text)
+    return text_function(search, LEAKS_TYPE, _BLOCK_BYTES)("text")
 
 
-def leaked_items(text: Column | str, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) that a text holds, sorted by id.
+def _searches(benchmark: DataFrame, policy: LeakPolicy) -> Iterator[Column]:
+    return (_leaks_of(benchmark.sparkSession, items, policy) for items in _item_groups(benchmark, policy.index_bytes))
+
+
+def with_leaks(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
+    """Every row, with the items of ``benchmark`` (``item_id``, ``text``) that its ``text`` holds as ``leaks``, by id.
 
     Each comes with the word ``edits`` of its closest copy and the ``last_word`` of that copy, counted from 0. Case,
     punctuation and spacing are ignored. Every item-sized window of the whole text is embedded and hashed as ``cgk``
     describes, and each collision is verified by its exact edit distance, so nothing is reported falsely. The documents
-    are never shuffled, and each is judged alone.
+    are never shuffled, and each row is judged alone.
 
     A null or empty text holds nothing. Items that are null or have under five words occur by chance and are ignored.
-    A repeated item counts once, and an empty benchmark gives empty lists.
+    A repeated item counts once, and an empty benchmark gives empty lists. A column named ``leaks`` is replaced.
     """
-    spark = benchmark.sparkSession
-    found = [_leaks_of_group(spark, items, text, policy) for items in _item_groups(benchmark, policy.index_bytes)]
-    return F.sort_array(F.concat(*found)) if found else F.array().cast(LEAKS_TYPE)
+    rows = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS_TYPE))
+    for earlier_passes, found in enumerate(_searches(benchmark, policy)):
+        rows = (materialize(rows) if earlier_passes else rows).withColumn("leaks", F.concat("leaks", found))
+    return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
-    """The rows whose ``text`` holds no benchmark item, unchanged. Null texts and repeated clean rows all stay."""
-    return documents.where(F.size(leaked_items("text", benchmark, policy)) == 0)
+    """The rows, unchanged, for which ``with_leaks`` finds nothing. Null texts and repeated clean rows all stay."""
+    for earlier_passes, found in enumerate(_searches(benchmark, policy)):
+        documents = (materialize(documents) if earlier_passes else documents).where(F.size(found) == 0)
+    return documents

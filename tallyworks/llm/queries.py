@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import lm_scoring
 from tallyworks.llm.bpe import BytePairCodec, tokenizer_file
 from tallyworks.llm.chat import rotate_perspectives
-from tallyworks.llm.decontamination import leaked_items
+from tallyworks.llm.decontamination import with_leaks
 from tallyworks.llm.language_id import learn_languages, with_language
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.license_templates import NOTICES, PHRASES
@@ -32,8 +32,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, which ones, and how closely."""
     tables = open_tables(spark, sf_dir)
-    found = tables["documents"].select("doc_id", leaked_items("text", tables["benchmark"]).alias("leaks"))
-    return found.selectExpr(
+    return with_leaks(tables["documents"], tables["benchmark"]).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_items",

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyworks.llm import cgk, queries
-from tallyworks.llm.decontamination import LeakPolicy, drop_contaminated, leaked_items
+from tallyworks.llm.decontamination import LeakPolicy, drop_contaminated, with_leaks
 from tallyworks.llm.texts import word_hashes
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose
 from tests.support import assert_same_rows, by_key, frame, plan_of, tuples
@@ -71,8 +71,8 @@ def test_leaks_equal_a_search_of_every_item_in_every_text(spark, index_bytes):
         closest = [(item_id, min(row), row.index(min(row))) for item_id, row in distances.items()]
         expected[doc_id] = [match for match in closest if match[1] <= 0.15 * len(items[match[0]].split())]
 
-    leaks = leaked_items("text", frame(spark, BENCHMARK, items.items()), LeakPolicy(0.15, 0.999, index_bytes))
-    found = frame(spark, DOCUMENTS, enumerate(texts)).withColumn("leaks", leaks)
+    documents, benchmark = frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, BENCHMARK, items.items())
+    found = with_leaks(documents, benchmark, LeakPolicy(0.15, 0.999, index_bytes))
     assert by_key(found, "doc_id", "leaks") == expected and "Exchange" not in plan_of(found)
 
 
@@ -84,7 +84,7 @@ def test_odd_rows_and_odd_items(spark):
     clean = [(None, text, "kept") for text in ODD_TEXTS * 2]
     rows = frame(spark, f"{DOCUMENTS}, leaks string", clean + [(7, text, None) for text in leaking])
     assert_same_rows(drop_contaminated(rows, benchmark), clean)
-    found = tuples(rows.where("doc_id = 7").select(leaked_items("text", benchmark)))
+    found = tuples(with_leaks(rows.where("doc_id = 7"), benchmark), "leaks")
     assert found == [([(1, 0, 300_008)],), ([(None, 0, 29)],)]
     assert drop_contaminated(rows.limit(0), benchmark).isEmpty()
     for useless in (benchmark.limit(0), benchmark.where("item_id > 2")):
