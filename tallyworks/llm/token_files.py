@@ -1,11 +1,11 @@
 """The files of a token store, and reading single documents from them without Spark.
 
-``ids-NNNNNN.bin``
+``<run>/ids-NNNNNN.bin``
     A shard: nothing but token ids, as little-endian unsigned integers. In name order, the shards are the whole corpus.
-``index-NNNNNN.bin``
+``<run>/index-NNNNNN.bin``
     A part of the index: the size of a minimal perfect hash function in 8 bytes, the function, and one ``SLOT`` per key.
 ``manifest.json``
-    The type of the ids, the tokens in each shard and the keys in each part. It is written last.
+    The run's subfolder, the type of the ids, the tokens in each shard and the keys in each part. It is written last.
 """
 
 import json
@@ -92,7 +92,7 @@ class TokenFiles:
     def __init__(self, folder: str):
         with open_file(f"{folder}/{MANIFEST}") as file:
             manifest = json.loads(file.read())
-        self.folder, self.id_type = folder, np.dtype(manifest["id_type"])
+        self.folder, self.id_type = f"{folder}/{manifest['run']}", np.dtype(manifest["id_type"])
         self.keys_by_part: list[int] = manifest["keys_by_part"]
         self.shard_starts = bounds_of(manifest["tokens_by_shard"])
         self._functions: dict[int, tuple[PerfectHash, int]] = {}

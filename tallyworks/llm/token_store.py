@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Iterator
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +91,8 @@ def write_tokens(
     """Encode every ``text``, append ``end_id`` to each, and store the ids in ascending order of ``doc_id``.
 
     Ids take two bytes if the vocabulary allows, else four. The executors write the files, so they must all reach
-    ``path``. A store exists once its manifest does, and is never overwritten; a run that stopped earlier can simply be
-    repeated. Only one number per file comes back from the tasks.
+    ``path``. A store exists once its manifest does, and is never overwritten. Each run has a subfolder of its own, so
+    one that stopped can simply be repeated. Only one number per file comes back from the tasks.
 
     Null text is empty text. Rows that share an id follow each other in order of their text, and the id fetches them
     together. Rows without an id come last and can't be fetched by key. Other columns are ignored, and an empty table
@@ -100,15 +101,17 @@ def write_tokens(
     folder = Folder(documents.sparkSession, path)
     if folder.has(MANIFEST):
         raise FileExistsError(f"{folder.path} already holds a token store")
-    folder.create()
+    run = Folder(documents.sparkSession, folder / (run_name := f"run-{uuid4().hex[:12]}"))
+    run.create()
     id_type = "<u2" if max(encoder.largest_id, end_id or 0) < 1 << 16 else "<u4"
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    entries = _write_shards(rows, folder.uri, encoder, end_id, id_type)
+    entries = _write_shards(rows, run.uri, encoder, end_id, id_type)
     manifest = {
+        "run": run_name,
         "id_type": id_type,
         "end_id": end_id,
         "tokens_by_shard": _by_number(entries.groupBy("shard").sum("n_tokens")),
-        "keys_by_part": _write_index(entries, folder.uri, keys_per_part),
+        "keys_by_part": _write_index(entries, run.uri, keys_per_part),
     }
     folder.create_text(MANIFEST, json.dumps(manifest))
     return TokenFiles(folder.uri)

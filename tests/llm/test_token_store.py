@@ -63,7 +63,7 @@ def test_documents_come_back_by_key_and_the_shards_are_the_corpus_in_order(
     expected = dict(sorted((expected | {7: [n for text in "aab" for n in ids_of(text) + ending]}).items()))
 
     files = write_tokens(rows, folder := tmp_path / "100% new", encoder, end_id, keys_per_part=2)
-    shards = [np.fromfile(path, id_type).tolist() for path in sorted(folder.glob("ids-*.bin"))]
+    shards = [np.fromfile(path, id_type).tolist() for path in sorted(folder.glob("run-*/ids-*.bin"))]
     assert len(shards) > 4 and sum(shards, []) == sum(expected.values(), []) + ids_of("unnamed") + ending
     assert len(files) == len(expected) and {key: TokenFiles(str(folder))[key].tolist() for key in expected} == expected
     for unknown in range(9, 400, 2):
