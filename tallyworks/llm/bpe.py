@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,7 @@ from tallyworks.llm.bpe_automaton import TokenAutomaton
 from tallyworks.llm.texts import as_text, share, text_function
 from tallyworks.llm.word_cache import BLOCK_BYTES, ID_LISTS, WordCache
 
-_IDS_AT_ONCE = 1 << 19
+_IDS_AT_ONCE = 1 << 17
 
 # Byte-level vocabularies write these printable bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -70,9 +69,12 @@ class _Encoder:
 
 def _spell(id_lists: pa.ListArray, labels: pa.BinaryArray) -> pa.StringArray:
     """Emit the label of each id's arc. The last label is empty and stands for all ids without one."""
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
-    data, ends = unpack(labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1)), np.uint8)
-    return as_text(pack(data, ends[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())]))
+    lengths, texts = id_lists.value_lengths().fill_null(0).to_numpy(), []
+    for rows in slices(lengths, _IDS_AT_ONCE):
+        ids = id_lists[rows].flatten().fill_null(-1).to_numpy()
+        data, ends = unpack(labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1)), np.uint8)
+        texts.append(as_text(pack(data, ends[bounds_of(lengths[rows])])))
+    return pa.chunked_array(texts, pa.string()).combine_chunks()
 
 
 class BytePairCodec:
@@ -105,10 +107,8 @@ class BytePairCodec:
         labels = self._labels
 
         @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for rows in slices(batch.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
-                    yield _spell(batch[rows], labels.value)
+        def decoded(id_lists: pa.Array) -> pa.Array:
+            return _spell(id_lists, labels.value)
 
         return decoded(ids)
 

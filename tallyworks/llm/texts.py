@@ -42,11 +42,19 @@ def as_text(values: pa.Array) -> pa.StringArray:
         return pa.array([value and value.decode(errors="replace") for value in raw.to_pylist()], pa.string())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would else stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
     """Consecutive blocks of whole texts, with the rows that they cover. Null becomes empty text."""
     texts = texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts
     for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, block_bytes):
         yield rows, as_text(texts[rows]).fill_null("")
+        if block_bytes > BLOCK_BYTES or rows.stop == len(texts):
+            release_memory()
 
 
 def text_function(

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from tallyworks.llm.arrays import pack, unpack
 
 CACHE_BYTES = 64 << 20
+_MAX_PARTS = 1000
 
 # Large blocks of text spread the cost of going through the cache.
 BLOCK_BYTES = 4 << 20
@@ -34,29 +35,35 @@ def cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 
 
 class WordCache:
-    """Remembers the ids of words. Once it outgrows ``max_bytes`` it keeps the earlier half, where common words are."""
+    """Remembers the ids of words. Once it outgrows ``max_bytes`` it keeps the earlier half, where common words are.
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES):
-        self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+    With ``trim``, words are encoded and remembered without the white space before them.
+    """
 
-    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        asked = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+    def __init__(
+        self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES, trim: bool = False
+    ):
+        self._encode_words, self._max_bytes, self._trim = encode_words, max_bytes, trim
+        self._parts = [pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})]
 
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
+    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
+        cached = pa.Table.from_batches(self._parts)
+        asked = pc.index_in(cached["word"], value_set=distinct)
+        known = asked.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(unknown)
-        words = pa.concat_arrays([self._words, new_words])
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words.to_pylist())])
+        new_ids = self._encode_words(new_words.to_pylist())
+
+        if cached.nbytes > self._max_bytes or len(self._parts) > _MAX_PARTS:
+            del self._parts[len(self._parts) // 2 + 1 :]
+        self._parts.append(pa.record_batch({"word": new_words, "ids": new_ids}))
 
-        kept = len(words) // 2 if words.nbytes + ids.nbytes > self._max_bytes else len(words)
-        self._words, self._ids = words[:kept], ids[:kept]
-        return ids.take(places)
+        places = np.empty(len(distinct), np.int64)
+        places[np.concatenate([known, unknown])] = np.arange(len(distinct))
+        return pa.concat_arrays([*cached["ids"].filter(asked.is_valid()).chunks, new_ids]).take(places)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         words, bounds = cut_into_words(texts)
-        coded = words.dictionary_encode()
+        coded = (pc.ascii_ltrim_whitespace(words) if self._trim else words).dictionary_encode()
         by_word = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
