@@ -13,6 +13,14 @@ from tallyworks.llm.queries import encoded_documents
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import open_tables
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless told otherwise, hand texts to Python in small batches. Each exists in several copies outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are in none of them.
@@ -20,6 +28,7 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. A row without ``lang`` or ``doc_id`` is judged by its text like any other,
     and repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     return drop_unrecognised(docs, learn_languages(docs))
 
 
@@ -28,16 +37,19 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows become one, null text counts as empty, and a row without an id yields to a duplicate that has one.
     """
+    _use_small_batches(spark)
     return drop_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``. Null and empty texts hold none, and stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, open_tables(spark, sf_dir)["benchmark"])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id`` its token ids, and digests that prove the round trip. Null text has no tokens."""
+    _use_small_batches(spark)
     return encoded_documents(docs)
 
 
