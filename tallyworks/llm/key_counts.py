@@ -120,7 +120,7 @@ def count_keys(
             return KeyCounts(materialize(packs.drop("origin")), shards, family)
 
 
-def _desks(counts: KeyCounts, groups: int, sizing: Sizing) -> tuple[DataFrame, np.ndarray]:
+def _desks(counts: KeyCounts, groups: float, sizing: Sizing) -> tuple[DataFrame, np.ndarray]:
     """Combine small shards, and repeat each at as many desks as it takes to bound the questions that one desk gets.
 
     Returns the counts by ``desk``, and the number of desks of each combined shard. Its desks are those whose number
@@ -153,15 +153,17 @@ def consult(
     those numbers. The texts are shuffled once.
     """
     rows = documents.select("doc_id", "text")
-    groups = max(math.ceil(corpus_size(rows)[1] / sizing.group_bytes), shuffle_partitions(rows))
-    counts_by_desk, desks = _desks(counts, groups, sizing)
+    full_groups = max(math.ceil(corpus_size(rows)[1] / sizing.group_bytes), 1)
+    groups = max(full_groups, shuffle_partitions(rows))
+    # A group's distinct keys grow about as the square root of its size, so many small groups ask like fewer full ones.
+    counts_by_desk, desks = _desks(counts, math.sqrt(groups * full_groups), sizing)
     shards, family = len(desks), counts.family
 
     def ask(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = group[0].as_py()
         for keys, _ in _tallies((keys for batch in batches for keys in keys_of(batch)), sizing.held_keys):
             targets, (packed,) = packs_by(mix(family(keys)) % shards, keys)
-            values = [number % desks[targets] * shards + targets, np.full(len(targets), number), packed]
+            values = [number % desks[targets] * shards + targets, np.full(len(targets), number, np.int32), packed]
             yield pa.record_batch(values, ["desk", "asker", "keys"])
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
@@ -181,12 +183,15 @@ def consult(
         ]
         return pa.concat_tables(summaries).add_column(0, "doc_id", group["doc_id"])
 
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).groupBy("group")
-    questions = grouped.applyInArrow(ask, "desk bigint, asker bigint, keys binary")
+    # Each group gets a task of its own, where hashing would give some tasks several and others none.
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    grouped = dealt.repartitionById(groups, "group").groupBy("group")
+    questions = grouped.applyInArrow(ask, "desk bigint, asker int, keys binary")
     answers = (
         questions.groupBy("desk")
         .cogroup(counts_by_desk.groupBy("desk"))
-        .applyInArrow(answer, "asker bigint, keys binary, values binary")
+        .applyInArrow(answer, "asker int, keys binary, values binary")
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return grouped.cogroup(answers.groupBy("asker")).applyInArrow(score, f"doc_id {id_type}, {columns}")
+    answered = answers.repartitionById(groups, "asker").groupBy("asker")
+    return grouped.cogroup(answered).applyInArrow(score, f"doc_id {id_type}, {columns}")

@@ -53,8 +53,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[sl
     texts = texts.cast(pa.string()) if pa.types.is_null(texts.type) else texts
     for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, block_bytes):
         yield rows, as_text(texts[rows]).fill_null("")
-        if block_bytes > BLOCK_BYTES or rows.stop == len(texts):
-            release_memory()
+    release_memory()
 
 
 def text_function(
