@@ -37,9 +37,9 @@ _BUCKET_BYTES = 8 << 20
 
 # A row holds shingles of one block, with the row of the block in which each stands and the documents that have it.
 # A block's *home* row has no counts: it holds the block's later occurrences, its ids and its numbers of shingles.
-_PACKS = "block bigint, bucket bigint, shingles binary, rows binary, documents binary, doc_ids binary, sizes binary"
+_PACKS = "block bigint, bucket int, shingles binary, rows binary, documents binary, doc_ids binary, sizes binary"
 _PACK_SCHEMA = pa.schema(
-    {"block": pa.int64(), "bucket": pa.int64()}
+    {"block": pa.int64(), "bucket": pa.int32()}
     | dict.fromkeys(["shingles", "rows", "documents", "doc_ids", "sizes"], pa.binary())
 )
 
@@ -144,7 +144,7 @@ def shingle_profiles(documents: DataFrame, width: int, smoothing: float, min_sha
     ``min_shared`` of their weight are left out, since no other row can be that similar to them.
     """
     corpus_documents, corpus_bytes = corpus_size(documents)
-    buckets = max(math.ceil(corpus_bytes / _BUCKET_BYTES), 4 * shuffle_partitions(documents))
+    buckets = max(math.ceil(corpus_bytes / _BUCKET_BYTES), shuffle_partitions(documents))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_ids = count(TaskContext.get().partitionId() << 32)
@@ -158,5 +158,6 @@ def shingle_profiles(documents: DataFrame, width: int, smoothing: float, min_sha
 
     # A fixed order gives a retried task the same blocks, so its packs fit those that other tasks have already read.
     ordered = documents.selectExpr("CAST(doc_id AS BIGINT)", "text").sortWithinPartitions("doc_id", "text")
-    answers = ordered.mapInArrow(send, _PACKS).groupBy("bucket").applyInArrow(_count_bucket, _PACKS)
+    by_bucket = ordered.mapInArrow(send, _PACKS).repartitionById(buckets, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(_count_bucket, _PACKS)
     return answers.groupBy("block").applyInArrow(weigh, PROFILES)
