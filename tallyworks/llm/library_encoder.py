@@ -2,48 +2,58 @@
 
 import os
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tallyworks.llm.arrays import bounds_of
 from tallyworks.llm.word_cache import ID_LISTS, WordCache
 
-# Words go to the library many at a time, with a word between them that texts hardly ever hold.
-_DIVIDER = " \x00 "
+# One call for many words is much cheaper than one for each.
 _WORDS_AT_ONCE = 256
 
 
 class LibraryEncoder:
     """Encodes whole texts without adding special tokens, truncating or padding.
 
-    Set ``drops_spaces`` for a tokenizer that splits at white space and discards it. Each distinct word then needs to be
-    encoded only once, which is several times faster.
+    Set ``by_word`` for a tokenizer that discards white space and sets full stops and commas apart from the word before
+    them. Each distinct word then needs to be encoded only once, which is several times faster.
     """
 
-    def __init__(self, path: str | os.PathLike[str], drops_spaces: bool = False):
+    def __init__(self, path: str | os.PathLike[str], by_word: bool = False):
         self._tokenizer = Tokenizer.from_file(os.fspath(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._divider_ids = self._ids(_DIVIDER)
-        if drops_spaces and self._ids(" a \n b. ") != self._ids("a") + self._ids("b."):
-            raise ValueError(f"The tokenizer in {path} doesn't drop white space")
-        self._cache = WordCache(self._encode_words) if drops_spaces else None
+        if by_word and self._ids(" a, \n b2.") != [number for word in "a , b2 .".split() for number in self._ids(word)]:
+            raise ValueError(f"The tokenizer in {path} doesn't split at white space and punctuation")
+        self._cache = WordCache(self._encode_words, bare=True) if by_word else None
+
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._marks_ends = bool(suffix)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_together(self, words: tuple[str, ...]) -> pa.ListArray:
-        if len(self._divider_ids) == 1:
-            ids = np.array(self._ids(_DIVIDER.join(["", *words, ""])), np.int32)
-            dividers = np.flatnonzero(ids == self._divider_ids[0])
-            if len(dividers) == len(words) + 1:
-                return pa.ListArray.from_arrays(dividers - np.arange(len(dividers)), np.delete(ids, dividers))
-        return pa.array(map(self._ids, words), ID_LISTS)
+        """Tell the words' ids apart by their end marks where each word has just one, and else by the slower offsets."""
+        if self._marks_ends and all(map(str.isalpha, words)):
+            ids = np.array(self._ids(" ".join(words)), np.int32)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends + 1), ids)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        bounds = np.searchsorted(starts, bounds_of(np.fromiter(map(len, words), np.int64) + 1))
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.int32))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        return pa.chunked_array(map(self._encode_together, batched(words, _WORDS_AT_ONCE)), ID_LISTS).combine_chunks()
+        order = np.argsort(np.fromiter(map(str.isalpha, words), bool), kind="stable")
+        parts = map(self._encode_together, batched(map(words.__getitem__, order.tolist()), _WORDS_AT_ONCE))
+        return pa.chunked_array(parts, ID_LISTS).combine_chunks().take(np.argsort(order, kind="stable"))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         # Spark already runs one task per core.

@@ -114,7 +114,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, fetch each by its key, and give its place and checksum."""
     documents = open_tables(spark, sf_dir)["documents"]
-    encoder = LibraryEncoder(tokenizer_file(WORD_TOKENIZER), drops_spaces=True)
+    encoder = LibraryEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
     files = write_tokens(documents, scratch_path(spark, "tokens"), encoder, end_id=1)
     fetched = fetch_tokens(documents, files, as_bytes=True)
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

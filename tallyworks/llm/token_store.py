@@ -17,7 +17,6 @@ from tallyworks.llm.arrays import bounds_of, pack, slices
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.texts import blocks, share
 from tallyworks.llm.token_files import MANIFEST, TokenFiles, index_parts, new_file, shard_name, write_index_part
-from tallyworks.llm.word_cache import BLOCK_BYTES
 from tallyworks.operators.joins import shuffle_partitions
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.scratch import materialize
@@ -25,6 +24,7 @@ from tallyworks.sources.scratch import materialize
 KEYS_PER_PART = 250_000
 
 _ENTRIES = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint"
+_BLOCK_BYTES = 10 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -52,7 +52,7 @@ def _write_shards(rows: DataFrame, folder: str, encoder: LibraryEncoder, end_id:
         shard, written = TaskContext.get().partitionId(), 0
         with new_file(folder, shard_name(shard)) as stream:
             for batch in chain([first], batches):
-                for span, texts in blocks(batch["text"], BLOCK_BYTES):
+                for span, texts in blocks(batch["text"], _BLOCK_BYTES):
                     id_lists = shared.value.encode(texts)
                     ids, lengths = id_lists.flatten().to_numpy().astype(id_type), id_lists.value_lengths().to_numpy()
                     if end_id is not None:

@@ -17,10 +17,11 @@ BLOCK_BYTES = 4 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 
-def cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts wherever ASCII white space follows something that isn't white space. No byte is lost.
+def cut_into_words(texts: pa.StringArray, bare: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts wherever ASCII white space follows something that isn't white space.
 
     Tokenizers that split at white space, or attach it to the following word, never make a token across such a cut.
+    ``bare`` words lose the white space before them, and are also cut from a full stop or comma after a small letter.
     """
     data, bounds = unpack(texts, np.uint8)
     space = (data == ord(" ")) | (data - ord("\t") <= 4)
@@ -29,21 +30,24 @@ def cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     # White space beyond ASCII begins with the byte C2, or with E1 to E3. Not cutting is always safe.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= data[:-2] - 0xE1 > 2
+    if bare:
+        # The small letters of Latin-1 are the byte C3 and one from 9F on, but for the division sign.
+        small = data - ord("a") < 26
+        small[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] != 0xB7)
+        cuts[1:-1] |= small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
-    return pack(data, edges).view(pa.string()), np.searchsorted(edges, bounds)
+    words = pack(data, edges).view(pa.string())
+    return pc.ascii_ltrim_whitespace(words) if bare else words, np.searchsorted(edges, bounds)
 
 
 class WordCache:
-    """Remembers the ids of words. Once it outgrows ``max_bytes`` it keeps the earlier half, where common words are.
-
-    With ``trim``, words are encoded and remembered without the white space before them.
-    """
+    """Remembers the ids of words. Once it outgrows ``max_bytes`` it keeps the earlier half, where common words are."""
 
     def __init__(
-        self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES, trim: bool = False
+        self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = CACHE_BYTES, bare: bool = False
     ):
-        self._encode_words, self._max_bytes, self._trim = encode_words, max_bytes, trim
+        self._encode_words, self._max_bytes, self._bare = encode_words, max_bytes, bare
         self._parts = [pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})]
 
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
@@ -63,7 +67,7 @@ class WordCache:
         return pa.concat_arrays([*cached["ids"].filter(asked.is_valid()).chunks, new_ids]).take(places)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        words, bounds = cut_into_words(texts)
-        coded = (pc.ascii_ltrim_whitespace(words) if self._trim else words).dictionary_encode()
+        words, bounds = cut_into_words(texts, self._bare)
+        coded = words.dictionary_encode()
         by_word = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)

@@ -28,7 +28,7 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return LibraryEncoder(tokenizer_file(queries.WORD_TOKENIZER), drops_spaces=True)
+    return LibraryEncoder(tokenizer_file(queries.WORD_TOKENIZER), by_word=True)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 65, 50_000])
@@ -43,11 +43,11 @@ def test_a_perfect_hash_numbers_its_keys_without_gaps_in_a_few_bits_each(size):
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of):
     chance = random.Random(1)
-    pieces = [*" \n\t  \x00'Σİ́", "s", "LL", "é", "12", ".", "<|endoftext|>"]
+    pieces = [*" \n\t  \x00'Σİ́", "s", "LL", "é", "12", *".,÷ß", "<|endoftext|>"]
     texts = ODD_TEXTS[1:] + ["".join(chance.choices(pieces, k=10)) for _ in range(3000)] + [prose(chance, 3000)]
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
     with pytest.raises(ValueError, match="white space"):
-        LibraryEncoder(tokenizer_file(queries.BYTE_TOKENIZER), drops_spaces=True)
+        LibraryEncoder(tokenizer_file(queries.BYTE_TOKENIZER), by_word=True)
 
 
 @pytest.mark.parametrize("end_id, id_type", [(1, "<u2"), (70_000, "<u4"), (None, "<u2")])
