@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.session import derived_session
+from tallyworks.session import derived_session, temporary_settings
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import SCHEMAS
@@ -153,3 +153,11 @@ def test_filters_and_projections_reach_a_stored_table(spark, tmp_path):
     store.write(replace={"t": spark.range(9).withColumn("wide", F.lit("x"))})
     plan = plan_of(store["t"].where("id = 4").select("id"))
     assert "EqualTo(id,4)" in plan and "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_temporary_settings_leave_the_session_as_it_was(spark):
+    session = derived_session(spark, {})
+    before = session.conf.getAll
+    with pytest.raises(KeyError), temporary_settings(session, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+        raise KeyError(session.conf.get("made.up"))
+    assert session.conf.getAll == before
