@@ -24,8 +24,12 @@ from tallyworks.operators.joins import join_many_to_many, lookup, shuffle_partit
 from tallyworks.session import temporary_settings
 from tallyworks.sources.scratch import materialize
 
-# Each step is stored, so its shuffle files can go as soon as it ends instead of waiting for garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Each step is stored, so its shuffle files can go as soon as it ends instead of waiting for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists in several copies outside the heap, and no step gains from a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 # What a document weighs in a tile besides its shingles, which bounds the documents of a tile too.
 _DOCUMENT_BYTES = 8192
@@ -160,7 +164,7 @@ def _stray_links(unsettled: DataFrame, signed: DataFrame, policy: DuplicatePolic
 
 def _linked_classes(documents: DataFrame, policy: DuplicatePolicy) -> DataFrame:
     """The class of each document that has a duplicate."""
-    with temporary_settings(documents.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_settings(documents.sparkSession, _SETTINGS):
         # Documents with shingles of their own aren't copies of each other, however alike their other shingles are.
         digest = F.expr("unhex(sha2(concat(shingles, weights, binary(IF(own_weight > 0, string(doc_id), ''))), 224))")
         weighted = shingle_profiles(documents, policy.shingle_words, policy.idf_smoothing, policy.least_similarity)
