@@ -28,6 +28,7 @@ MIN_BLOCK_BYTES = 4 << 20
 # The parser takes this much at a time, so no record may be longer.
 _PARSE_BYTES = 16 << 20
 _HEADER_BYTES = 1 << 20
+_TAIL_BYTES = 1 << 16
 _TYPICAL_RECORD_BYTES = 64
 
 _BEFORE_OPENING_QUOTE = np.frombuffer(b',"\r\n', np.uint8)
@@ -147,7 +148,7 @@ def _parse(split: Split, names: list[str], columns: list[str]) -> Iterator[pa.Re
     )
     reading = csv.ReadOptions(column_names=columns, block_size=_PARSE_BYTES, use_threads=False)
     # Later splits begin with the line break before them, so that nothing in them is taken for a byte order mark.
-    start, awaits_header = max(split.start - 1, 0), split.start == 0
+    start, awaits_header, last_value = max(split.start - 1, 0), split.start == 0, None
     with open_file(split.address) as file:
         stream = file.get_stream(start, split.stop - start)
         for batch in csv.open_csv(stream, reading, csv.ParseOptions(newlines_in_values=True), as_text):
@@ -155,7 +156,12 @@ def _parse(split: Split, names: list[str], columns: list[str]) -> Iterator[pa.Re
                 if (header := [values[0].as_py() or "" for values in batch.columns]) != names:
                     raise ValueError(f"{split.address} has the columns {header}, not {names}")
                 batch, awaits_header = batch.slice(1), False
+            last_value = batch.columns[-1][-1].as_py() if len(batch) else last_value
             yield batch
+        # The parser lets a quote that is never closed swallow all later records.
+        tail = max(split.stop - _TAIL_BYTES, start)
+        if "\n" in (last_value or "") and not file.read_at(split.stop - tail, tail).rstrip().endswith(b'"'):
+            raise ValueError(f"{split.address} has a quote that is never closed")
 
 
 def _header(files: list[Split], path: str) -> list[str]:

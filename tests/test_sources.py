@@ -161,3 +161,10 @@ def test_temporary_settings_leave_the_session_as_it_was(spark):
     with pytest.raises(KeyError), temporary_settings(session, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
         raise KeyError(session.conf.get("made.up"))
     assert session.conf.getAll == before
+
+
+def test_a_quote_left_open_fails_the_read_instead_of_swallowing_records(spark, tmp_path):
+    # This feed is made up and broken on purpose.
+    (tmp_path / "feed.csv").write_text('a,b\n1,"open\n2,lost\n')
+    with pytest.raises(JOB_FAILURE, match="never closed"):
+        read_csv(spark, str(tmp_path / "feed.csv"), frame(spark, "a int, b string", []).schema).collect()
