@@ -1,19 +1,17 @@
 """Byte-level BPE as column functions: text to token ids and back."""
 
-import json
 import os
 import re
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyworks.llm.arrays import bounds_of, pack, slices, unpack
 from tallyworks.llm.bpe_automaton import TokenAutomaton
 from tallyworks.llm.texts import as_text, share, text_function
+from tallyworks.llm.vocabularies import byte_level_splitter, merge_pairs, read_byte_level
 from tallyworks.llm.word_cache import BLOCK_BYTES, ID_LISTS, WordCache
 
 _IDS_AT_ONCE = 1 << 17
@@ -25,36 +23,15 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 
 
-def tokenizer_file(name: str) -> Path:
-    """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"]) / name
-
-
-def _check_supported(settings: dict) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    added = settings["added_tokens"]
-    if (
-        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or settings["normalizer"]
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-        or any(re.search(r"\s", token["content"]) for token in added)
-    ):
-        raise ValueError("Only plain byte-level BPE is supported: no normalizer, prefix, suffix or spaced added token")
-
-
 class _Encoder:
     """Sets added tokens apart, splits the rest into words as the vocabulary expects, and runs the automaton on each."""
 
     def __init__(self, model: dict, added: dict[str, int]):
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._automaton, self._added = TokenAutomaton(model["vocab"], merges), added
+        self._automaton, self._added = TokenAutomaton(model["vocab"], merge_pairs(model)), added
         self._around_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
     def encode_all(self, pieces: list[str]) -> pa.ListArray:
-        split, encode = ByteLevel(add_prefix_space=False).pre_tokenize_str, self._automaton.encode
+        split, encode = byte_level_splitter(), self._automaton.encode
         ids, bounds = [], [0]
         for piece in pieces:
             for part in self._around_added.split(piece):
@@ -85,8 +62,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str]):
-        settings = json.loads(Path(path).read_bytes())
-        _check_supported(settings)
+        settings = read_byte_level(path)
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         ordinary = {token: number for token, number in settings["model"]["vocab"].items() if token not in added}
         labels = {number: bytes(map(_BYTE_OF.__getitem__, token)) for token, number in ordinary.items()}

@@ -55,3 +55,37 @@ SELECT page_id, host, path, domain || prefix AS rule, verdict
 FROM parsed LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(translate(coalesce(text, ''), {_LOWER}), '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, gram, count(*) AS f
+    FROM (SELECT lang,
+                 unnest(flatten([[words[i : i + k] FOR i IN range(1, len(words) - k + 1)] FOR k IN range(3)])) AS gram
+          FROM pieces)
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, gram, f AS a FROM counts WHERE len(gram) >= 2 AND f >= 10
+), covers AS (
+    SELECT lang, unnest([gram[1:2], gram[2:3]]) AS gram, a FROM candidates WHERE len(gram) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(gram))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (FROM covers o WHERE o.lang = c.lang AND o.gram = c.gram AND 100 * o.a >= 50 * c.a)
+), weakest AS (
+    SELECT c.lang, array_to_string(c.gram, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           CAST(1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.gram = c.gram[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

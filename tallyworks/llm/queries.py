@@ -1,20 +1,26 @@
 """Each training-data operator applied to a whole table, as a function of a session and a folder of tables."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import lm_scoring
-from tallyworks.llm.bpe import BytePairCodec, tokenizer_file
+from tallyworks.llm.bpe import BytePairCodec
 from tallyworks.llm.chat import rotate_perspectives
+from tallyworks.llm.collocations import mine_collocations
 from tallyworks.llm.decontamination import with_leaks
 from tallyworks.llm.language_id import learn_languages, with_language
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.license_templates import NOTICES, PHRASES
 from tallyworks.llm.licenses import label_list, license_scan
+from tallyworks.llm.merkle import DOCUMENT_FIELDS, build_manifest, fold_proof, leaf_hash, proof_digest
 from tallyworks.llm.near_duplicates import duplicate_classes
+from tallyworks.llm.token_counts import with_token_counts
 from tallyworks.llm.token_store import fetch_tokens, write_tokens
 from tallyworks.llm.top_k import finite_vectors, nearest
 from tallyworks.llm.url_filter import ALLOW, BLOCK, has_spam_word, judge_urls
+from tallyworks.llm.vocabularies import tokenizer_file
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import open_tables
 
@@ -138,3 +144,25 @@ def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
         "loss_spans",
         "aggregate(loss_spans, 0, (chars, span) -> chars + span.end - span.start) AS loss_chars",
     )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List each language's 2,000 phrases of two or three words whose parts are most closely bound to each other."""
+    return mine_collocations(open_tables(spark, sf_dir)["documents"], top=2000)
+
+
+def manifest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Commit to all documents in a Merkle tree and check every proof, a third of them against lower-cased text."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    shown = {name: F.col(name) for name in DOCUMENT_FIELDS}
+    shown["text"] = F.when(_in_fold(0, 3), lowered).otherwise(shown["text"])
+    manifest = build_manifest(open_tables(spark, sf_dir)["documents"], carry={"shown": leaf_hash(*shown.values())})
+    checks = [proof_digest("proof").alias("proof_sha256"), fold_proof("shown", "proof").alias("folded_root")]
+    checked = manifest.select("doc_id", "leaf", "subroot", "root", *checks)
+    return checked.withColumn("verified", F.expr("folded_root = root"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count every document's bytes and byte-level BPE tokens, and tell whether it overflows 512 tokens."""
+    counted = with_token_counts(open_tables(spark, sf_dir)["documents"], tokenizer_file(BYTE_TOKENIZER), limit=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")

@@ -8,8 +8,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
-from tallyworks.llm.bpe import BytePairCodec, tokenizer_file
+from tallyworks.llm.bpe import BytePairCodec
 from tallyworks.llm.bpe_automaton import TokenAutomaton
+from tallyworks.llm.vocabularies import tokenizer_file
 from tallyworks.llm.word_cache import ID_LISTS, WordCache
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import assert_same_rows, frame, plan_of, tuples

@@ -8,10 +8,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
-from tallyworks.llm.bpe import tokenizer_file
 from tallyworks.llm.chat import TURN_CHARS, rotate_perspectives
 from tallyworks.llm.chat_tokens import masked_tokens
 from tallyworks.llm.library_encoder import LibraryEncoder
+from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import frame, tuples
 

@@ -6,6 +6,6 @@ from tests.support import assert_same_rows
 
 
 def test_a_job_writes_its_result(spark, small_dir, tmp_path):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     main(["license_findings", small_dir, str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), queries.license_findings(spark, small_dir))

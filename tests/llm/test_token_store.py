@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries, token_store
-from tallyworks.llm.bpe import tokenizer_file
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.perfect_hash import PerfectHash
 from tallyworks.llm.token_files import TokenFiles
 from tallyworks.llm.token_store import fetch_tokens, write_tokens
+from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import assert_same_rows, frame, tuples
 
