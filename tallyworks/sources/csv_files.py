@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tallyworks.functions.names import column, distinct_names
 from tallyworks.functions.text import comparable_text, parse_iso_date
 from tallyworks.functions.typing_rules import narrowest_type
-from tallyworks.sources.csv_splits import read_fields
+from tallyworks.sources.csv_fields import read_fields
 
 _FIELD_OPTIONS = {
     "escape": '"',

@@ -1,189 +1,172 @@
-"""Reading CSV files of any size in parallel, although their values may hold line breaks.
+"""Reading CSV files of any size in parallel, although their values may hold line breaks and stray quotes.
 
-A line break ends a record only after an even number of quotes. So a first pass counts the quotes in each block of a
-large file, and every task then knows where the first record of its block begins.
+A task can't tell whether its block of a file begins inside quotes. So a first pass gives every block a state table: for
+either case, how the block ends and how many records end in it. Composing the tables along the file yields each block's
+true state, and a prefix sum the number of its first record. The second pass parses the records within each block. The
+few that straddle blocks are put together from their fragments by a shuffle, so a record may be longer than any block.
 """
 
-import codecs
-import io
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from csv import reader
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.functions.names import distinct_names
+from tallyworks.operators.joins import fits_broadcast
 from tallyworks.session import ship_with_tasks
-from tallyworks.sources.errors import SourceError
-from tallyworks.sources.folders import Folder
-from tallyworks.sources.task_files import describe, entries, open_file
+from tallyworks.sources.csv_quotes import Quotes
+from tallyworks.sources.scratch import materialize
 
-MIN_BLOCK_BYTES = 4 << 20
+NEVER_CLOSED = "a quote that is never closed"
+MISQUOTED = "text after a closing quote, or a quote that is never closed"
 
-# The parser takes this much at a time, so no record may be longer.
-_PARSE_BYTES = 16 << 20
-_HEADER_BYTES = 1 << 20
-_TAIL_BYTES = 1 << 16
-_TYPICAL_RECORD_BYTES = 64
-
-_BEFORE_OPENING_QUOTE = np.frombuffer(b',"\r\n', np.uint8)
+# How a file of a single block begins. It needs no first pass.
+_WHOLE_FILE = {"begins_inside": False, "first_record": 0, "ends_inside": False, "never_closed": False}
 
 ship_with_tasks(__name__)
 
 
-class Split(NamedTuple):
-    """A range of bytes in a file."""
+class Stretch(NamedTuple):
+    """Whole records of a file, numbered from 0 without the empty lines; or else a ``problem`` found among them."""
 
-    address: str
-    start: int
-    stop: int
+    file: str
+    first_record: int
+    data: bytes
+    problem: str | None = None
 
 
-def _files(address: str) -> Iterator[Split]:
-    """A file, or the part files below a folder without the markers and checksums that writers leave beside them."""
-    found = describe(address)
-    if found.is_file:
-        yield Split(address, 0, found.size)
-        return
-    for entry in entries(address):
-        if not entry.base_name.startswith(("_", ".")):
-            inner = f"{address}/{entry.base_name}"
-            yield from [Split(inner, 0, entry.size)] if entry.is_file else _files(inner)
+class _Fragment(NamedTuple):
+    """The part of a record that lies in one of several blocks."""
 
+    file: str
+    record_no: int
+    block: int
+    data: bytes
 
-def _for_each(
-    spark: SparkSession,
-    splits: list[Split],
-    block_bytes: int,
-    read: Callable[[Split], Iterable[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """What the executors read from some splits, with small ones sharing a task."""
-    tasks: list[list[tuple]] = [[]]
-    filled = 0
-    for split in splits:
-        if tasks[-1] and filled + (split.stop - split.start) // 2 > block_bytes:
-            tasks.append([])
-            filled = 0
-        tasks[-1].append(tuple(split))
-        filled += split.stop - split.start
-    shared = spark.sparkContext.broadcast(tasks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["task"].to_pylist()):
-            for split in shared.value[task]:
-                yield from read(Split(*split))
-
-    # Counting through as many numbers as there are records keeps Spark's size estimate, and so its joins, honest.
-    stride = sum(split.stop - split.start for split in splits) // len(tasks) // _TYPICAL_RECORD_BYTES + 1
-    numbers = spark.range(0, len(tasks) * stride, 1, len(tasks)).where(f"id % {stride} = 0")
-    return numbers.selectExpr(f"id DIV {stride} AS task").mapInArrow(run, schema)
-
-
-def _inspect(block: Split) -> Iterator[pa.RecordBatch]:
-    """A block's number of quotes, and two findings for each case: that it begins outside quotes, or inside.
-
-    They are where its first record would begin, and whether every opening quote would stand at the start of a field.
-    """
-    with open_file(block.address) as file:
-        before = file.read_at(1, block.start - 1) if block.start else b"\n"
-        content = file.read_at(block.stop - block.start, block.start)
-    if not block.start and content.startswith(codecs.BOM_UTF8):
-        content = content.replace(codecs.BOM_UTF8, b",,,", 1)
-    data = np.frombuffer(before + content, np.uint8)
-    quotes, breaks = (np.flatnonzero(data[1:] == ord(mark)) for mark in '"\n')
-    sides = np.searchsorted(quotes, breaks) % 2
-    findings = {
-        "quotes": len(quotes),
-        "cuts": [next((block.start + int(place) + 1 for place in breaks[sides == side]), None) for side in (0, 1)],
-        "sound": [bool(np.isin(data[quotes[side::2]], _BEFORE_OPENING_QUOTE).all()) for side in (0, 1)],
-    }
-    schema = pa.schema(
-        {"address": pa.string(), "start": pa.int64(), "quotes": pa.int64()}
-        | {"cuts": pa.list_(pa.int64()), "sound": pa.list_(pa.bool_())}
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[memoryview]]]:
+    """Each block's other columns, and its lines in chunks. The lines of a batch already lie end to end in memory."""
+
+    def chunks() -> Iterator[tuple[dict, memoryview]]:
+        for batch in filter(len, batches):
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")))
+            lines = batch["lines"].cast(pa.large_binary())
+            _, offsets, data = lines.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[lines.offset :]
+            for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                (block,) = batch.drop_columns("lines").slice(start, 1).to_pylist()
+                yield block, memoryview(data)[bounds[start] : bounds[stop]]
+
+    for block, own in groupby(chunks(), lambda chunk: chunk[0]):
+        yield block, (lines for _, lines in own)
+
+
+def _state_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, chunks in _blocks(batches):
+        states, records = [False, True], [0, 0]
+        for quotes in map(Quotes, chunks):
+            readings = list(map(quotes.read, states))
+            states = [reading.ends_inside for reading in readings]
+            records = [count + len(reading.record_ends) for count, reading in zip(records, readings)]
+        yield pa.RecordBatch.from_pylist([block | {"exits": states, "records": records}])
+
+
+def _block_states(lines: DataFrame) -> DataFrame:
+    """Compose the tables: one that ends alike in both cases settles the state, and any other keeps or reverses it."""
+    tables = lines.select("file", "block", "lines").mapInArrow(
+        _state_tables, "file string, block bigint, exits array<boolean>, records array<bigint>"
+    )
+    in_order = Window.partitionBy("file").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = F.last(F.expr("IF(exits[0] = exits[1], reversals + INT(exits[0]), NULL)"), True).over(in_order)
+    return (
+        tables.withColumn("reversals", F.expr("count_if(exits[0] AND NOT exits[1])").over(in_order))
+        .withColumn("ends_inside", (F.col("reversals") + F.zeroifnull(settled)) % 2 == 1)
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
+        .withColumn("first_record", F.zeroifnull(F.expr("sum(records[INT(begins_inside)])").over(earlier)))
+        .withColumn("never_closed", F.last("ends_inside").over(whole_file))
+        .select("file", "block", *_WHOLE_FILE)
     )
-    yield pa.RecordBatch.from_pylist([block._asdict() | findings], schema)
 
 
-def record_splits(spark: SparkSession, files: list[Split], block_bytes: int) -> list[Split]:
-    """Cut files into splits of whole records. As when Spark plans a scan, one entry per block is held here.
+def _with_states(lines: DataFrame, states: DataFrame, how: str) -> DataFrame:
+    """A broadcast keeps the lines in order. If there are too many blocks for one, the order is restored instead."""
+    if fits_broadcast(states):
+        return lines.join(F.broadcast(states), ["file", "block"], how)
+    together = lines.withColumn("line_no", F.monotonically_increasing_id()).join(states, ["file", "block"], how)
+    return together.repartition("file", "block").sortWithinPartitions("file", "block", "line_no").drop("line_no")
+
+
+def _cut(block: dict, chunks: Iterator[memoryview]) -> Iterator[Stretch | _Fragment]:
+    """A block's whole records, a chunk at a time, between the fragments of the records that reach beyond it."""
+    file, record_no, inside = block["file"], block["first_record"], block["begins_inside"]
+    if block["never_closed"]:
+        yield Stretch(file, record_no, b"", NEVER_CLOSED)
+        return
+    pending, begun_earlier = [], inside
+    for chunk in chunks:
+        ends, inside, misquoted = Quotes(chunk).read(inside)
+        if misquoted:
+            yield Stretch(file, record_no, b"", MISQUOTED)
+        start = 0
+        if begun_earlier and len(ends):
+            yield _Fragment(file, record_no, block["block"], b"".join([*pending, chunk[: ends[0]]]))
+            pending, begun_earlier, record_no, start, ends = [], False, record_no + 1, ends[0], ends[1:]
+        if len(ends):
+            yield Stretch(file, record_no, b"".join([*pending, chunk[start : ends[-1]]]))
+            pending, record_no, start = [], record_no + len(ends), ends[-1]
+        pending.append(chunk[start:])
+    if block["ends_inside"]:
+        yield _Fragment(file, record_no, block["block"], b"".join(pending))
+    elif inside:
+        yield Stretch(file, record_no, b"", NEVER_CLOSED)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[Stretch | _Fragment]:
+    for block, chunks in _blocks(batches):
+        known = {name: value for name, value in block.items() if value is not None}
+        yield from (part for part in _cut(_WHOLE_FILE | known, chunks) if isinstance(part, kind))
+
+
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from (pa.RecordBatch.from_pylist([fragment._asdict()]) for fragment in _parts(batches, _Fragment))
+
+
+def parse_records(
+    lines: DataFrame,
+    parse: Callable[[Stretch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    *,
+    any_cut: bool = True,
+) -> DataFrame:
+    """What ``parse`` makes of all records in some ``stored_files.LINES``, each of which it sees exactly once.
 
-    A quote in the middle of an unquoted value makes the count meaningless, so the rest of such a file is one split.
+    Unless the caller knows that no file is cut into blocks, the first pass runs now.
     """
-    blocks = [
-        Split(address, start, min(start + block_bytes, size))
-        for address, _, size in files
-        if size > block_bytes
-        for start in range(0, size, block_bytes)
-    ]
-    columns = "address string, start bigint, quotes bigint, cuts array<bigint>, sound array<boolean>"
-    inspected = defaultdict(list)
-    for block in sorted(_for_each(spark, blocks, block_bytes, _inspect, columns).collect() if blocks else []):
-        inspected[block.address].append(block)
-
-    splits = []
-    for address, _, size in files:
-        cuts, side = [0], 0
-        for block in inspected[address]:
-            if not block.sound[side]:
-                break
-            if block.start and block.cuts[side]:
-                cuts.append(block.cuts[side])
-            side = (side + block.quotes) % 2
-        splits += [Split(address, start, stop) for start, stop in zip(cuts, [*cuts[1:], size]) if start < stop]
-    return splits
-
-
-def _parse(split: Split, names: list[str], columns: list[str]) -> Iterator[pa.RecordBatch]:
-    as_text = csv.ConvertOptions(
-        column_types=dict.fromkeys(columns, pa.string()),
-        null_values=[""],
-        strings_can_be_null=True,
-        quoted_strings_can_be_null=False,
+
+    def parse_inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _parts(batches, Stretch):
+            yield from parse(stretch)
+
+    def parse_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in (record for batch in batches for record in batch.to_pylist()):
+            yield from parse(Stretch(record["file"], record["record_no"], b"".join(record["parts"])))
+
+    if not any_cut:
+        return lines.mapInArrow(parse_inner, schema)
+    states = materialize(_block_states(lines.where("is_cut")))
+    inner = _with_states(lines, states, "left").mapInArrow(parse_inner, schema)
+    straddled = states.where("(begins_inside OR ends_inside) AND NOT never_closed")
+    if straddled.isEmpty():
+        return inner
+    fragments = _with_states(lines.where("is_cut"), straddled, "inner").mapInArrow(
+        _fragments, "file string, record_no bigint, block bigint, data binary"
     )
-    reading = csv.ReadOptions(column_names=columns, block_size=_PARSE_BYTES, use_threads=False)
-    # Later splits begin with the line break before them, so that nothing in them is taken for a byte order mark.
-    start, awaits_header, last_value = max(split.start - 1, 0), split.start == 0, None
-    with open_file(split.address) as file:
-        stream = file.get_stream(start, split.stop - start)
-        for batch in csv.open_csv(stream, reading, csv.ParseOptions(newlines_in_values=True), as_text):
-            if awaits_header and len(batch):
-                if (header := [values[0].as_py() or "" for values in batch.columns]) != names:
-                    raise ValueError(f"{split.address} has the columns {header}, not {names}")
-                batch, awaits_header = batch.slice(1), False
-            last_value = batch.columns[-1][-1].as_py() if len(batch) else last_value
-            yield batch
-        # The parser lets a quote that is never closed swallow all later records.
-        tail = max(split.stop - _TAIL_BYTES, start)
-        if "\n" in (last_value or "") and not file.read_at(split.stop - tail, tail).rstrip().endswith(b'"'):
-            raise ValueError(f"{split.address} has a quote that is never closed")
-
-
-def _header(files: list[Split], path: str) -> list[str]:
-    for address, _, size in files:
-        with open_file(address) as file:
-            start = file.read(min(size, _HEADER_BYTES)).decode("utf-8-sig", errors="replace")
-        if header := next(filter(None, reader(io.StringIO(start, newline=""))), None):
-            return header
-    raise SourceError(f"{path} has no header")
-
-
-def read_fields(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
-    """The records of files that all have these ``names`` as header, or the first one's, as text exactly as written.
-
-    A bare empty field is null.
-    """
-    files = sorted(_files(Folder(spark, path).uri))
-    names = names or _header(files, path)
-    even_share = sum(file.stop for file in files) // spark.sparkContext.defaultParallelism
-    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    block_bytes = min(max(even_share + even_share // 4, MIN_BLOCK_BYTES), largest)
-    usable = distinct_names(name or f"column_{number}" for number, name in enumerate(names, start=1))
-    schema = StructType([StructField(name, StringType()) for name in usable])
-    splits = record_splits(spark, files, block_bytes)
-    return _for_each(spark, splits, block_bytes, lambda split: _parse(split, names, usable), schema)
+    in_order = F.expr("sort_array(collect_list(struct(block, data))).data AS parts")
+    return inner.union(fragments.groupBy("file", "record_no").agg(in_order).mapInArrow(parse_joined, schema))

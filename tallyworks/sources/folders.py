@@ -1,16 +1,46 @@
 """Small file operations on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import io
 import os
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class _InputStream(io.RawIOBase):
+    def __init__(self, stream: JavaObject):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._stream.seek(offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._stream.getPos()}[whence])
+        return self._stream.getPos()
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 class Folder:
     """A folder that every machine of the cluster can reach. Entries are named relative to it."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str]):
         self.path = os.fspath(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,9 +59,29 @@ class Folder:
         listing = self._file_system.listStatus(self._hadoop_path(self / subfolder))
         return sorted(status.getPath().getName() for status in listing)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    def files(self, ignore: Callable[[str], object]) -> Iterator[tuple[str, int]]:
+        """The address and size of every file at or below this path, without the files and folders to ``ignore``."""
+        status = self._file_system.getFileStatus(self._hadoop_path(self.path))
+        waiting = [(self.uri, status)]
+        while waiting:
+            address, status = waiting.pop()
+            if not status.isDirectory():
+                yield address, status.getLen()
+                continue
+            inner = ((each.getPath().getName(), each) for each in self._file_system.listStatus(status.getPath()))
+            waiting += [(f"{address}/{name}", each) for name, each in inner if not ignore(name)]
+
+    def open(self, name: str) -> BinaryIO:
+        """A file, to read a small part of it here instead of in a task."""
+        return io.BufferedReader(_InputStream(self._file_system.open(self._hadoop_path(self / name))))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:
@@ -39,6 +89,13 @@ class Folder:
         finally:
             stream.close()
 
+    def copy_in(self, source: str, name: str) -> None:
+        """Stream a file of any storage into a new file. The source stays as it is."""
+        settings, path = self._spark._jsc.hadoopConfiguration(), self._hadoop_path(source)
+        reader = path.getFileSystem(settings).open(path)
+        writer = self._file_system.create(self._hadoop_path(self / name), False)
+        getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(reader, writer, settings, True)
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self / f"{name}.{uuid4().hex}.draft")
@@ -56,3 +113,8 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path(path))
         self._file_system.deleteOnExit(self._hadoop_path(path))
         return path
+
+
+def open_file(spark: SparkSession, address: str) -> BinaryIO:
+    folder, _, name = address.rpartition("/")
+    return Folder(spark, folder).open(name)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.names import distinct_names, quoted
 from tallyworks.functions.typing_rules import narrowest_type
-from tallyworks.operators.joins import stack
+from tallyworks.operators.joins import lookup, stack
 from tallyworks.session import computed_once
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
-from tallyworks.uploads.delimited import split_csv
-from tallyworks.uploads.files import decode_files
+from tallyworks.uploads.csv_records import split_uploads
 
 PROBLEMS_FOLDER = "load-problems"
 
@@ -21,8 +20,8 @@ UPLOAD_TYPES = ("boolean", "bigint", "double", "date")
 
 
 def table_name(file_name: Column) -> Column:
-    """A file's name without ``.csv`` as a lower-case SQL identifier: ``2024 Sales.csv`` becomes ``t_2024_sales``."""
-    words = F.regexp_replace(F.regexp_replace(file_name, r"(?i)\.csv\z", ""), "[^A-Za-z0-9_]+", "_")
+    """A file's name without its ending as a lower-case SQL identifier: ``2024 Sales.csv`` gives ``t_2024_sales``."""
+    words = F.regexp_replace(F.regexp_replace(file_name, r"\.[^.]*\z", ""), "[^A-Za-z0-9_]+", "_")
     name = F.regexp_replace(F.lower(F.btrim(words, F.lit("_"))), "^(?=[0-9])", "t_")
     return F.when(name == "", "table").otherwise(name)
 
@@ -43,17 +42,13 @@ class UploadedTables:
         """Where names in one folder lead to the same table, the last by name replaces the others."""
         last_first = Window.partitionBy("folder", "table_name").orderBy(F.desc("file_name"), F.desc("file_id"))
         placed = self._files.select("file_id", "table_name", F.row_number().over(last_first).alias("place"))
-        return placed.where("place > 1").drop("place")
+        return materialize(placed.where("place > 1").drop("place"))
 
     @computed_once
     def _records(self) -> DataFrame:
         """One row per file (``record_no`` 0) and per record, with the ``problem`` that keeps it out, if any."""
-        files = self._files.select("file_id", "table_name", "content")
-        split = decode_files(
-            files.join(self._replaced_files.select("file_id"), "file_id", "anti"),
-            split_csv,
-            "record_no bigint, header array<string>, fields array<string>, problem string",
-        )
+        current = lookup(self._files, self._replaced_files.select("file_id"), "file_id", "anti")
+        split = split_uploads(current, ["file_id", "table_name"])
         file_problem = """
             CASE WHEN problem IS NOT NULL THEN problem
                  WHEN array_contains(header, '') THEN 'empty column name'

@@ -14,6 +14,8 @@ from tallyworks.session import ship_with_tasks
 DELIMITERS = ",;\t|"
 QUOTES = "\"'"
 
+EMPTY_FILE, NOT_UTF8, BAD_QUOTING = "empty file", "not UTF-8", "bad quoting"
+
 _NUMBER = re.compile(r"[+-]?[\d.,]+")
 _MIXED_FIELD_COST = 0.75
 
@@ -36,7 +38,7 @@ def _reader(lines: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
     return csv.reader(lines, delimiter=delimiter, quotechar=quote, escapechar=escape, quoting=quoting, strict=True)
 
 
-def _records(content: bytes, dialect: Dialect) -> Iterator[list[str]]:
+def records_of(content: bytes, dialect: Dialect) -> Iterator[list[str]]:
     """The records of a file, without its empty lines. Raises on bad bytes and bad quoting."""
     return filter(None, _reader(io.TextIOWrapper(io.BytesIO(content), encoding=dialect.encoding, newline=""), dialect))
 
@@ -47,15 +49,15 @@ def split_csv(content: bytes) -> Iterator[tuple[int, list[str] | None, list[str]
     A file that can't be read to its end gives only its problem, so no part of it is loaded.
     """
     try:
-        problem = None if sum(1 for _ in _records(content, Dialect())) else "empty file"
+        problem = None if sum(1 for _ in records_of(content, Dialect())) else EMPTY_FILE
     except UnicodeError:
-        problem = "not UTF-8"
+        problem = NOT_UTF8
     except csv.Error:
-        problem = "bad quoting"
+        problem = BAD_QUOTING
     if problem:
         yield 0, None, None, problem
         return
-    records = _records(content, Dialect())
+    records = records_of(content, Dialect())
     header = next(records)
     yield 0, header, None, None
     for number, fields in enumerate(records, start=1):

@@ -1,49 +1,27 @@
 """Uploads as a table of files: ``file_id``, ``folder``, ``file_name`` and the bytes in ``content``."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import shuffle_partitions, stack
-from tallyworks.sources.folders import Folder
+from tallyworks.operators.joins import shuffle_partitions
+from tallyworks.session import ship_with_tasks
 from tallyworks.sources.literals import literal_rows
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.stored_files import block_bytes_for, cut_lines, list_files, read_lines, scan
 from tallyworks.sources.tables import open_tables
-from tallyworks.sources.task_files import entries, open_file
 
 ROWS_PER_BATCH = 10_000
 
-_LISTING = "folder string, file_name string, is_file boolean"
+# Loose files have these two further columns, so that a large one can be read in ranges instead of as its ``content``.
+_URL, _SIZE = "_stored_at", "_stored_bytes"
 
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``folder`` and ``file_name`` of every file below a folder, listed by the executors one level at a time.
-
-    Spark's own readers would pass over empty files and those whose names start with a dot or an underscore.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_LISTING))
-
-    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            (folder, entry.base_name, entry.is_file)
-            for batch in batches
-            for folder in batch["folder"].to_pylist()
-            for entry in entries(folder)
-        )
-        for chunk in batched(found, ROWS_PER_BATCH):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
-
-    folders, levels = literal_rows(spark, [[Folder(spark, path).uri]], "folder string"), []
-    while not levels or not levels[-1].where("NOT is_file").isEmpty():
-        levels.append(materialize(folders.mapInArrow(look_inside, _LISTING)))
-        inner = levels[-1].where("NOT is_file").selectExpr("folder || '/' || file_name AS folder")
-        folders = inner.repartition(shuffle_partitions(inner), "folder")
-    return stack(levels).where("is_file").drop("is_file")
+ship_with_tasks(__name__)
 
 
 def open_uploads(spark: SparkSession, path: str, table: str = "uploaded_files") -> DataFrame:
@@ -55,36 +33,63 @@ def open_uploads(spark: SparkSession, path: str, table: str = "uploaded_files")
     if table in tables:
         return tables[table]
 
-    @F.arrow_udf("binary")
-    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for address in (address for batch in batches for address in batch.to_pylist()):
-            with open_file(address) as file:
-                yield pa.array([file.read()], pa.binary())
-
-    files = list_files(spark, path)
-    address = F.concat_ws("/", "folder", "file_name")
-    return files.repartition(shuffle_partitions(files), address).select(
-        F.xxhash64(address).alias("file_id"), "folder", "file_name", content(address).alias("content")
+    listing = list_files(spark, path)
+    url = F.col("_metadata.file_path")
+    files = scan(spark, "binaryFile", listing.roots).select(
+        listing.address(url).alias("address"), "content", url.alias(_URL), F.col("length").alias(_SIZE)
     )
+    if empty := [[address] for address, size in listing.sizes.items() if not size]:
+        files = files.union(literal_rows(spark, empty, "address string").selectExpr("address", "X''", "NULL", "0L"))
+    return files.select(
+        F.xxhash64("address").alias("file_id"),
+        F.regexp_replace("address", r"/[^/]*\z", "").alias("folder"),
+        F.substring_index("address", "/", -1).alias("file_name"),
+        "content",
+        _URL,
+        _SIZE,
+    )
+
+
+def file_size(files: DataFrame) -> Column:
+    """The bytes of each upload. A filter on this keeps loose files from being read."""
+    return F.col(_SIZE) if _SIZE in files.columns else F.octet_length("content")
+
 
+def file_key(files: DataFrame) -> Column:
+    """What ``upload_lines`` calls each upload."""
+    return (F.col(_URL) if _URL in files.columns else F.col("file_id").cast("string")).alias("file")
 
-def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace each file's ``content`` by the rows of ``columns`` that ``decode`` finds in it.
+
+def upload_lines(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Large uploads as ``stored_files.LINES``, in blocks that are spread over the cluster.
+
+    Loose files are never held whole; only their names come back here, as they do whenever Spark plans a scan.
+    """
+    if _URL not in files.columns:
+        blocks = cut_lines(files.select(file_key(files), "content"), block_bytes)
+        return blocks.repartition(shuffle_partitions(files), "file", "block")
+    spark, sizes = files.sparkSession, dict(files.select(_URL, _SIZE).collect())
+    return read_lines(spark, map(unquote, sizes), block_bytes_for(spark, sum(sizes.values())))
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(rows, ROWS_PER_BATCH):
+        yield pa.record_batch([list(values) for values in zip(*chunk)], schema=schema)
+
+
+def decode_files(
+    files: DataFrame, decode: Callable[..., Iterable[tuple]], columns: str, inputs: Sequence[str] = ("content",)
+) -> DataFrame:
+    """Replace each file's ``inputs`` by the rows of ``columns`` that ``decode`` finds in them.
 
     The other columns are repeated on those rows, which stream out in batches as the executors decode the files.
     """
-    kept = [field for field in files.schema if field.name != "content"]
+    kept = [field for field in files.schema if field.name not in inputs]
     schema = StructType(kept + StructType.fromDDL(columns).fields)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, width = to_arrow_schema(schema), len(kept)
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (*keys, *decoded)
-            for batch in batches
-            for *keys, content in zip(*(values.to_pylist() for values in batch.columns))
-            for decoded in decode(content)
-        )
-        for chunk in batched(rows, ROWS_PER_BATCH):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
-
-    return files.select(*(field.name for field in kept), "content").mapInArrow(decode_partition, schema)
+        found = (file for batch in batches for file in zip(*(values.to_pylist() for values in batch.columns)))
+        yield from as_batches((file[:width] + row for file in found for row in decode(*file[width:])), arrow_schema)
+
+    return files.select(*(field.name for field in kept), *inputs).mapInArrow(decode_partition, schema)

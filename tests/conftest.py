@@ -1,5 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
+from uuid import uuid4
+
 import pytest
 
 from tallyworks.session import build_session, derived_session
@@ -32,6 +34,14 @@ def wide_spark(spark):
     return derived_session(spark, settings)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The address of ``tmp_path`` on a mount that only Spark's own storage clients can open."""
+    name = f"m{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_folder("sf0.001")
