@@ -3,22 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup, stack
+from tallyworks.operators.joins import lookup, shuffle_partitions, stack
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
 from tallyworks.uploads.files import decode_files
-from tallyworks.uploads.xlsx import split_workbook
+from tallyworks.uploads.xlsx import sheet_cells, sheet_parts
 
 ENDING = ".xlsx"
 
 _SHEET = ["file_id", "sheet"]
 
 
+def parse_sheets(workbooks: DataFrame) -> DataFrame:
+    """The rows of ``xlsx.sheet_cells`` for every sheet. The sheets of a workbook are dealt to different tasks."""
+    sheets = decode_files(workbooks, sheet_parts, "sheet string, part binary, strings binary")
+    # A fixed number of partitions, because parsing costs far more than these compressed bytes suggest.
+    dealt = sheets.repartition(shuffle_partitions(sheets))
+    cell_columns = "row_no int, column_no int, header string, value string, readable boolean"
+    return decode_files(dealt, sheet_cells, cell_columns, inputs=("part", "strings"))
+
+
 def _decoded(uploads: DataFrame, *kept: str) -> DataFrame:
-    # Decoding costs far more than moving the zipped bytes, so they are first spread evenly over the cluster.
-    workbooks = uploads.where(F.col("file_name").endswith(ENDING)).select("file_id", *kept, "content").hint("rebalance")
-    cell_columns = "sheet string, row_no int, column_no int, header string, value string"
-    return decode_files(workbooks, split_workbook, cell_columns)
+    """All cells, and one row per sheet. A workbook with any unreadable sheet gives only one row without a sheet."""
+    workbooks = uploads.where(F.col("file_name").endswith(ENDING)).select("file_id", *kept, "content")
+    parsed = materialize(parse_sheets(workbooks))
+    unreadable = materialize(parsed.where("NOT readable").select("file_id", *kept).distinct())
+    return stack([lookup(parsed.drop("readable"), unreadable.select("file_id"), "file_id", "anti"), unreadable])
 
 
 def data_cells(uploads: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def ingest_workbooks(uploads: DataFrame, output_dir: str) -> TableStore:
     The lines are sorted by ``folder`` and ``output_name``, so one sheet is quick to find without a file for each.
     """
     output_name = F.expr(f"left(file_name, length(file_name) - {len(ENDING)}) || '--' || sheet || '.csv'")
-    decoded = materialize(_decoded(uploads, "folder", "file_name").withColumn("output_name", output_name))
+    decoded = _decoded(uploads, "folder", "file_name").withColumn("output_name", output_name)
     lines = _sheet_lines(decoded.where("value IS NOT NULL")).orderBy("folder", "output_name", "file_id", "row_no")
     store = TableStore(uploads.sparkSession, output_dir)
     store.write(replace={"sheets": _sheet_summary(decoded), "sheet_lines": lines})

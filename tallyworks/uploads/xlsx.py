@@ -1,11 +1,18 @@
-"""The cell values of one Office Open XML workbook (ECMA-376), for which Spark has no reader."""
+"""The cell values of one Office Open XML workbook (ECMA-376), for which Spark has no reader.
 
+``sheet_parts`` finds the sheets through the zip directory without inflating them, so that each can go to a task of its
+own. There ``sheet_cells`` streams through it once.
+"""
+
+import gzip
 import io
+import json
 import posixpath
 import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
@@ -19,13 +26,17 @@ _UNREADABLE = (BadZipFile, ElementTree.ParseError, zlib.error, LookupError, Valu
 # Control characters, which XML can't hold, and a literal underscore before an x are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+# A zip entry's header ends with the lengths of its name and extra field. A gzip header says "deflated, no extras".
+_ENTRY_HEADER = "<26xHH"
+_GZIP_HEADER = b"\x1f\x8b\x08" + bytes(7)
+
 ship_with_tasks(__name__)
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(part: BinaryIO, tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one kind from a part, freeing each after use."""
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
+    with part:
+        for _, element in ElementTree.iterparse(part):
             if element.tag.rpartition("}")[2] == tag:
                 yield element
                 element.clear()
@@ -35,7 +46,7 @@ def _related_parts(archive: ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that a part refers to, both by relationship id and by kind."""
     folder, name = posixpath.split(part)
     paths = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _elements(archive.open(posixpath.join(folder, "_rels", f"{name}.rels")), "Relationship"):
         path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
     return paths
@@ -68,10 +79,10 @@ def _column_number(cell_name: str) -> int:
     return number
 
 
-def _filled_rows(archive: ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+def _filled_rows(part: BinaryIO, shared_strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row's number and its values by column. A row or cell that doesn't state its place follows the one before."""
     row_no = 0
-    for row in _elements(archive, part, "row"):
+    for row in _elements(part, "row"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
         values, column_no = {}, 0
         for cell in row:
@@ -83,7 +94,19 @@ def _filled_rows(archive: ZipFile, part: str, shared_strings: list[str]) -> Iter
         yield row_no, values
 
 
-def _cells(content: bytes) -> Iterator[tuple]:
+def _as_gzip(archive: ZipFile, content: bytes, part: str) -> bytes:
+    """A part as a stream of its own, with its checksum. Deflated bytes are only wrapped, never inflated."""
+    entry = archive.getinfo(part)
+    with archive.open(entry) as checked:
+        if entry.compress_type == ZIP_STORED:
+            return gzip.compress(checked.read(), 1, mtime=0)
+    lengths = struct.unpack_from(_ENTRY_HEADER, content, entry.header_offset)
+    start = entry.header_offset + struct.calcsize(_ENTRY_HEADER) + sum(lengths)
+    trailer = struct.pack("<II", entry.CRC, entry.file_size % 2**32)
+    return b"".join([_GZIP_HEADER, memoryview(content)[start : start + entry.compress_size], trailer])
+
+
+def _sheet_parts(content: bytes) -> list[tuple[str, bytes, bytes]]:
     with ZipFile(io.BytesIO(content)) as archive:
         if any(part.compress_type not in (ZIP_STORED, ZIP_DEFLATED) for part in archive.infolist()):
             raise ValueError("The parts of a workbook are either stored or deflated")
@@ -91,33 +114,42 @@ def _cells(content: bytes) -> Iterator[tuple]:
         parts = _related_parts(archive, workbook)
         strings = []
         if parts.get("sharedStrings") in archive.namelist():
-            strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            strings = [_text(item) for item in _elements(archive.open(parts["sharedStrings"]), "si")]
         links = {
             sheet.attrib["name"]: link
-            for sheet in _elements(archive, workbook, "sheet")
+            for sheet in _elements(archive.open(workbook), "sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        for name, link in links.items():
-            headers = {}
-            yield name, None, None, None, None
-            for row_no, values in _filled_rows(archive, parts[link], strings):
-                if row_no == 1:
-                    headers = values
-                else:
-                    yield from ((name, row_no, number, headers.get(number), value) for number, value in values.items())
+        packed_strings = zlib.compress(json.dumps(strings).encode(), 1)
+        return [(name, _as_gzip(archive, content, parts[link]), packed_strings) for name, link in links.items()]
+
+
+def sheet_parts(content: bytes) -> list[tuple]:
+    """``(sheet, part, strings)`` for each sheet: its name, and its XML and the shared strings, both compressed.
+
+    A file that is no workbook, such as a truncated one, gives one row of nulls.
+    """
+    try:
+        sheets = _sheet_parts(content)
+    except _UNREADABLE:
+        sheets = []
+    return sheets or [(None, None, None)]
 
 
-def split_workbook(content: bytes, max_held_cells: int = 1_000_000) -> Iterable[tuple]:
-    """``(sheet, row_no, column_no, header, value)`` for each filled cell below the header row.
+def sheet_cells(part: bytes | None, strings: bytes | None) -> Iterator[tuple]:
+    """``(row_no, column_no, header, value, None)`` for each filled cell below the header row.
 
-    Each sheet also gives a row with only its name, so empty ones show. A file that can't be read to its end gives one
-    row of nulls and nothing else; one with too many cells to hold until then is read a second time.
+    A last row has nothing but its fifth value: whether the sheet could be read to its end.
     """
-    cells = _cells(content)
+    readable, headers = part is not None, {}
     try:
-        held = list(islice(cells, max_held_cells))
-        is_large = sum(1 for _ in cells) > 0
+        rows = _filled_rows(gzip.open(io.BytesIO(part)), json.loads(zlib.decompress(strings))) if readable else ()
+        for row_no, values in rows:
+            if row_no == 1:
+                headers = values
+            else:
+                yield from ((row_no, number, headers.get(number), value, None) for number, value in values.items())
     except _UNREADABLE:
-        held, is_large = [], False
-    return _cells(content) if is_large else held or [(None,) * 5]
+        readable = False
+    yield None, None, None, None, readable

@@ -5,7 +5,7 @@ import io
 import random
 
 from tallyworks.uploads.delimited import split_csv, split_unknown
-from tallyworks.uploads.xlsx import split_workbook
+from tallyworks.uploads.xlsx import sheet_cells, sheet_parts
 from tests.test_workbooks import COUNTS, workbook
 
 PIECES = [b"a", b"1", b" ", b",", b";", b"\t", b"|", b'"', b"'", b"\\", b"\n", b"\r", b"\xc3\xa9", b"\xff\xfe", b"\x00"]
@@ -29,9 +29,16 @@ def test_any_table_survives_being_written_and_split():
         assert [fields or header for _, header, fields, _ in split_csv(text.getvalue().encode())] == rows
 
 
+def cells_if_readable(content):
+    rows = [(sheet, *row) for sheet, *parts in sheet_parts(content) for row in sheet_cells(*parts)]
+    return None if any(readable is False for *_, readable in rows) else rows
+
+
 def test_a_damaged_workbook_is_read_whole_or_not_at_all():
     chance, good = random.Random(3), workbook(Counts=COUNTS)
-    outcomes = [list(split_workbook(good)), [(None,) * 5]]
+    outcomes = [cells_if_readable(good), None]
+    assert len(outcomes[0]) == 6
     for position in range(len(good)):
+        assert cells_if_readable(good[:position]) is None
         for byte in (0, 12, 14, 255, chance.randrange(256)):
-            assert list(split_workbook(good[:position] + bytes([byte]) + good[position + 1 :])) in outcomes
+            assert cells_if_readable(good[:position] + bytes([byte]) + good[position + 1 :]) in outcomes

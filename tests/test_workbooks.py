@@ -6,6 +6,7 @@ import zipfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.sources.store import TableStore
 from tallyworks.uploads import queries, workbooks, xlsx
@@ -25,7 +26,7 @@ COUNTS = """
 """
 
 
-def workbook(**sheets):
+def workbook(compression=zipfile.ZIP_DEFLATED, /, **sheets):
     def links(*targets):
         listed = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, kind, to in targets)
         return f"<Relationships>{listed}</Relationships>"
@@ -42,7 +43,7 @@ def workbook(**sheets):
         **{f"xl/{name}.xml": f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>" for name in sheets},
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         for path, xml in parts.items():
             archive.writestr(path, xml)
     return content.getvalue()
@@ -66,10 +67,26 @@ def test_cells_keep_their_place_and_stored_value(uploads):
     assert_same_rows(workbooks.data_cells(uploads), [(0, "Counts", *cell) for cell in cells])
 
 
-def test_a_workbook_too_large_to_hold_is_streamed_but_still_all_or_nothing():
-    good, broken = workbook(Counts=COUNTS), workbook(Counts=COUNTS, Broken="<row>")
-    assert list(xlsx.split_workbook(good, max_held_cells=2)) == list(xlsx.split_workbook(good))
-    assert list(xlsx.split_workbook(broken, max_held_cells=2)) == [(None,) * 5]
+@pytest.mark.parametrize("compression", [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED])
+def test_a_large_workbook_has_a_task_per_sheet_but_is_still_all_or_nothing(spark, compression):
+    rows = "".join(f'<row><c t="s"><v>0</v></c><c><v>{number}</v></c></row>' for number in range(1, 3001))
+    sheets = {f"Week{number}": rows for number in range(6)}
+    good, broken = workbook(compression, **sheets), workbook(compression, **sheets, Broken=f"{rows}<row>")
+    uploads = uploads_of(spark, *(("f", "x.xlsx", content) for content in (good, broken, good[: len(good) // 2])))
+
+    tasks = workbooks.parse_sheets(uploads.where("file_id = 0")).select("sheet", F.spark_partition_id()).distinct()
+    assert len({task for _, task in tuples(tasks)}) == len(sheets)
+    cells = [cell for number in range(2, 3001) for cell in [(number, 1, "item", "item"), (number, 2, "1", str(number))]]
+    assert_same_rows(workbooks.data_cells(uploads), [(0, sheet, *cell) for sheet in sheets for cell in cells])
+
+
+def test_every_part_of_a_workbook_is_parsed_once(monkeypatch):
+    parsed, elements = Counter(), xlsx._elements
+    monkeypatch.setattr(xlsx, "_elements", lambda part, tag: parsed.update([tag]) or elements(part, tag))
+    sheets = xlsx.sheet_parts(workbook(A=COUNTS, B=COUNTS, C=COUNTS))
+    assert (parsed["si"], parsed["row"]) == (1, 0)
+    assert [len(list(xlsx.sheet_cells(*parts))) for _, *parts in sheets] == [6, 6, 6]
+    assert (parsed["si"], parsed["row"]) == (1, 3)
 
 
 def test_sheets_are_cleaned_stored_and_replaced(uploads, tmp_path):
