@@ -1,16 +1,20 @@
 """Reading delimited files whose layout nobody has described.
 
 Delimiter and quoting are settled while a file is split. Its header row and the date format of each column follow from
-all its cells.
+all its cells; where those leave the header open, its sibling files are asked.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
+from tallyworks.session import computed_once
 from tallyworks.sources.scratch import materialize
 from tallyworks.uploads.delimited import split_unknown
 from tallyworks.uploads.files import decode_files
+from tallyworks.uploads.headers import header_evidence
 
 # Date formats and the text they could apply to. Where nothing in a file tells two apart, the earlier one is taken.
 DATE_FORMATS = {
@@ -35,16 +39,10 @@ def _as_date(text: Column, date_format: str) -> Column:
     return F.when(text.rlike(rf"\A{DATE_FORMATS[date_format]}\z"), F.try_to_date(text, date_format))
 
 
-def _split_into_cells(uploads: DataFrame) -> DataFrame:
-    records = decode_files(
-        uploads.select("file_id", "folder", "file_name", "content").hint("rebalance"),
-        split_unknown,
-        "encoding string, delimiter string, quote string, escape string, column_count int,"
-        " record_no bigint, fields array<string>, badly_quoted boolean",
-    )
-    return records.selectExpr(
-        "* EXCEPT (fields)", "size(fields) AS width", "posexplode_outer(fields) AS (position, value)"
-    )
+def date_in_column(text: Column, position: Column) -> Column:
+    """A field as a date, if it is valid in the format that its file's ``date_formats`` give its position from 0."""
+    own_format = F.try_element_at(F.str_to_map("date_formats", F.lit(" "), F.lit("=")), (position + 1).cast("string"))
+    return F.coalesce(*(F.when(own_format == each, _as_date(text, each)) for each in DATE_FORMATS))
 
 
 def _column_findings(cells: DataFrame) -> DataFrame:
@@ -85,9 +83,9 @@ def _best_format(dated: Column) -> Column:
     )
 
 
-def _layouts(cells: DataFrame) -> DataFrame:
-    """Sum the columns up to files. A file of nothing but words is taken to have a header, which is then a doubt."""
-    files = _column_findings(cells).groupBy(*_FILE_COLUMNS).agg(
+def _file_findings(cells: DataFrame) -> DataFrame:
+    """Sum the columns up to files."""
+    return _column_findings(cells).groupBy(*_FILE_COLUMNS).agg(
         F.expr("max(records) AS records"),
         F.expr("max(ragged) AS ragged_rows"),
         F.expr("max(badly_quoted) AS badly_quoted_rows"),
@@ -95,13 +93,22 @@ def _layouts(cells: DataFrame) -> DataFrame:
         F.array(*(F.sum(F.col("dates")[place]) for place in range(len(DATE_FORMATS)))).alias("file_dates"),
         F.expr("sort_array(collect_list(IF(array_max(dates) > 0, struct(position, dates), NULL))) AS dated"),
     )
+
+
+def _described(files: DataFrame) -> DataFrame:
+    """The layouts of files with their findings and their ``header_evidence``, which settles a tied vote."""
     status = """
         CASE WHEN encoding IS NULL THEN 'binary'
              WHEN records = 0 THEN 'empty'
              WHEN column_count = 1 THEN 'single_column'
              ELSE 'delimited'
         END AS status"""
-    doubts = {"delimiter": "2 * ragged_rows >= records", "header": "votes = 0", "dates": "array_max(dated.is_guess)"}
+    has_header = "IF(votes = 0, is_header, votes > 0)"
+    doubts = {
+        "delimiter": "2 * ragged_rows >= records",
+        "header": "votes = 0 AND NOT is_sure",
+        "dates": "array_max(dated.is_guess)",
+    }
     listed_doubts = ", ".join(f"IF(records > 0 AND {condition}, '{name}', NULL)" for name, condition in doubts.items())
     return files.withColumn("dated", F.transform("dated", _best_format)).selectExpr(
         "file_id",
@@ -112,35 +119,60 @@ def _layouts(cells: DataFrame) -> DataFrame:
         "IF(column_count > 1, delimiter, NULL) AS delimiter",
         "quote",
         "escape",
-        "votes >= 0 AS has_header",
+        f"{has_header} AS has_header",
         "get(dated, 0).date_format AS date_format",
         "array_join(transform(dated, each -> (each.position + 1) || '=' || each.date_format), ' ') AS date_formats",
         "column_count",
-        "records - IF(votes >= 0, 1, 0) AS row_count",
+        f"records - IF({has_header}, 1, 0) AS row_count",
         "ragged_rows",
         "badly_quoted_rows",
         f"concat_ws(' ', {listed_doubts}) AS doubts",
     )
 
 
+@dataclass
+class DelimitedFiles:
+    """A DataFrame of uploads, each split once under the dialect that fits it best, when something first needs that."""
+
+    uploads: DataFrame
+
+    @computed_once
+    def records(self) -> DataFrame:
+        """The ``fields`` of every record, numbered from 1, with its file's dialect and a ``digest`` of its content."""
+        files = self.uploads.select("file_id", "folder", "file_name", F.xxhash64("content").alias("digest"), "content")
+        columns = (
+            "encoding string, delimiter string, quote string, escape string, column_count int,"
+            " record_no bigint, fields array<string>, badly_quoted boolean"
+        )
+        return materialize(decode_files(files.hint("rebalance"), split_unknown, columns))
+
+    @property
+    def cells(self) -> DataFrame:
+        places = "posexplode_outer(fields) AS (position, value)"
+        return self.records.selectExpr("* EXCEPT (fields)", "size(fields) AS width", places)
+
+    @computed_once
+    def layouts(self) -> DataFrame:
+        files = materialize(_file_findings(self.cells))
+        evidence = header_evidence(self.records, files.where("votes = 0"))
+        return materialize(_described(files.join(evidence, "file_id", "left")))
+
+
 def detect_layouts(uploads: DataFrame) -> DataFrame:
     """For every file, whatever its name: whether it is delimited text, its dialect, header, date formats and size.
 
     ``date_formats`` lists the format of each column with dates, such as ``2=d.M.yyyy``, and ``date_format`` is the
-    first. ``doubts`` names what the file itself can't settle: its ``delimiter``, ``header`` or ``dates``.
+    first. ``doubts`` names what had to be guessed: its ``delimiter``, ``header`` or ``dates``.
     """
-    return _layouts(_split_into_cells(uploads))
+    return DelimitedFiles(uploads).layouts
 
 
 def read_cells(uploads: DataFrame) -> DataFrame:
-    """The filled data cells of all files, each with its column's name and, if it is a date, that date."""
-    split = materialize(_split_into_cells(uploads))
-    layouts = _layouts(split).selectExpr("file_id", "has_header", "str_to_map(date_formats, ' ', '=') AS formats")
-    cells = split.where("value <> ''").select("file_id", "record_no", "position", "value")
-    described = lookup(cells, materialize(layouts), "file_id")
+    """The filled data cells of all files, each with its column's name, its date if it is one, and its file's doubts."""
+    files = DelimitedFiles(uploads)
+    cells = files.cells.where("value <> ''").select("file_id", "record_no", "position", "value")
+    described = lookup(cells, files.layouts.select("file_id", "has_header", "date_formats", "doubts"), "file_id")
     tops = cells.where("record_no = 1").selectExpr("file_id", "position", "value AS top")
-    own_format = F.expr("formats[CAST(position + 1 AS STRING)]")
-    dates = [F.when(own_format == each, _as_date(F.col("value"), each)) for each in DATE_FORMATS]
     return (
         lookup(described, tops, ["file_id", "position"], "left", keys_from=cells)
         .where("record_no > 1 OR NOT has_header")
@@ -150,6 +182,7 @@ def read_cells(uploads: DataFrame) -> DataFrame:
             F.expr("position + 1 AS column_no"),
             F.expr("coalesce(IF(has_header, top, NULL), 'column_' || (position + 1)) AS column_name"),
             "value",
-            F.coalesce(*dates).alias("date_value"),
+            date_in_column(F.col("value"), F.col("position")).alias("date_value"),
+            "doubts",
         )
     )

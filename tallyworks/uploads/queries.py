@@ -18,6 +18,7 @@ from tallyworks.sources.tables import open_tables
 from tallyworks.uploads import dialects, key_evidence, relationships, sql_console, workbooks
 from tallyworks.uploads.csv_tables import UploadedTables, load_csv_uploads
 from tallyworks.uploads.files import open_uploads
+from tallyworks.uploads.partner_tables import load_partner_exports
 from tallyworks.uploads.relationships import Relationship
 
 PARTNER_FILES = "partner_files"
@@ -65,6 +66,12 @@ def partner_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialects.read_cells(open_uploads(spark, data_dir, PARTNER_FILES))
 
 
+def partner_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Conform all partners' exports into stored, typed tables, and give each column's type and control totals."""
+    exports = open_uploads(spark, data_dir, PARTNER_FILES)
+    return load_partner_exports(exports, output_dir or scratch_path(spark, "partners")).summary()
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data cells of all uploaded workbooks as one long table."""
     return workbooks.data_cells(open_uploads(spark, data_dir))

@@ -223,7 +223,7 @@ def test_layouts_are_detected_and_files_read_under_them(spark):
     found = tuples(detected, "encoding", "delimiter", "quote", "has_header", "date_format")
     assert found == [layout[:5] for layout in layouts]
     assert_same_rows(
-        [(*place, parsed or value) for *place, value, parsed in tuples(dialects.read_cells(uploads))],
+        [(*place, parsed or value) for *place, value, parsed, _ in tuples(dialects.read_cells(uploads))],
         [
             (file_id, row_no, column_no, table[0][column_no - 1] if layout[3] else f"column_{column_no}", cell)
             for file_id, layout in enumerate(layouts)
