@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
@@ -37,6 +38,8 @@ def parameters(report: Callable[..., DataFrame]) -> dict[str, Any]:
 def convert(value: object, kind: Any) -> Any:
     """A value that JSON can hold as the given type: ISO text for a date, a list for a tuple, and so on."""
     origin, parts = get_origin(kind), get_args(kind)
+    if isinstance(value, (float, Decimal)) and not math.isfinite(value):
+        raise ValueError(f"{value!r} is no finite number")
     if origin in (Union, UnionType):
         for part in parts:
             with suppress(ValueError):

@@ -16,7 +16,7 @@ from tallyworks.functions.names import column
 from tallyworks.functions.numbers import stable_sum
 from tallyworks.session import concurrently, derived_session
 from tallyworks.sources.csv_files import exportable
-from tallyworks.sources.errors import JOB_ERRORS, RequestError, first_line
+from tallyworks.sources.errors import RequestError, first_line
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
@@ -48,7 +48,7 @@ def _attempt(spark: SparkSession, source_dir: str, request: Request) -> DataFram
         if request.control_column not in (None, *numeric):
             raise RequestError(f"{request.report} has no numeric column {request.control_column}")
         return materialize(rows.withColumn("_place", F.monotonically_increasing_id())).orderBy("_place").drop("_place")
-    except (*JOB_ERRORS, ValueError, TypeError, KeyError) as error:
+    except Exception as error:
         log.warning("The request for %s failed: %s", request.report, first_line(error))
         return first_line(error)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, StructField
 from tallyworks.functions.names import column
 from tallyworks.functions.text import parse_iso_date
 from tallyworks.operators.joins import lookup
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, TableStore
 
 
@@ -37,7 +38,11 @@ def append_text_rows(store: TableStore, table: str, rows: DataFrame, batch: Batc
 
 
 def delete_keys(store: TableStore, table: str, key: str, keys: DataFrame) -> None:
-    """Delete every row whose ``key`` is among the values of the one-column table ``keys``. Null matches nothing."""
-    rows = store[table]
-    remaining = lookup(rows, keys.toDF(key).distinct(), key, "anti")
-    store.write(replace={table: remaining.select(*map(column, rows.columns))})
+    """Delete every row whose ``key`` is among the values of the one-column table ``keys``. Null matches nothing.
+
+    A semi-join on that one column finds the files that hold such rows, and only those are rewritten.
+    """
+    wanted = materialize(keys.toDF(key).distinct())
+    touched = store.files_with(table, key, lambda rows: lookup(rows, wanted, key, "semi"))
+    columns = list(map(column, store[table].columns))
+    store.rewrite_files(table, touched, lambda rows: lookup(rows, wanted, key, "anti").select(columns))

@@ -2,15 +2,17 @@
 
 Overwriting a folder in place leaves half a table when a job stops. Here Spark writes new rows to new subfolders, and
 a small numbered manifest then names the subfolders that make up each table. Readers follow the newest manifest, so
-they never see unfinished work. Nothing is deleted; ``unused_folders`` lists what a retention job may clear away.
+they never see unfinished work. Nothing is deleted; a retention job may clear away ``unused_folders`` and
+``unused_files``.
 """
 
 import json
 import os
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.names import column, quoted
+from tallyworks.operators.joins import stack
 from tallyworks.session import concurrently
 from tallyworks.sources.csv_files import read_exported_csv, write_csv
 from tallyworks.sources.errors import MissingTable
@@ -37,7 +40,7 @@ class Batch(NamedTuple):
 
 
 class _Entry(NamedTuple):
-    """What a manifest records about one table."""
+    """What a manifest records about one table. Of a folder that was partly rewritten, it lists the remaining files."""
 
     is_csv: bool
     schema: dict
@@ -46,7 +49,11 @@ class _Entry(NamedTuple):
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{PARTITION}=")[2]
+    return folder.partition(f"/{PARTITION}=")[2].partition("/")[0]
+
+
+def _is_file(path: str) -> bool:
+    return path.rpartition("/")[2].startswith("part-")
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -136,12 +143,47 @@ class TableStore(Mapping[str, DataFrame]):
         compacted = entry._replace(folders=entry.folders[:-count] + merged.folders)
         self._commit(self._entries | {name: compacted}, self._batches)
 
+    def files_with(self, name: str, key: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files of a table that hold any row which ``select`` keeps. Only the column ``key`` is read."""
+        rows, url = self[name], f"{key} file"
+        located = rows.select(column(key), rows.metadataColumn("_metadata")["file_path"].alias(url))
+        urls = select(located).select(column(url)).distinct().collect()
+        return sorted(f"{name}/{unquote(found).rpartition(f'/{name}/')[2]}" for (found,) in urls)
+
+    def rewrite_files(self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some of a table's ``files_with`` by what ``change`` makes of their rows. All others stay in use."""
+        if not files:
+            return
+        entry, by_partition = self._entries[name], defaultdict(list)
+        for file in files:
+            by_partition[_partition_of(file)].append(file)
+        changed = {label: change(self._read(entry, own)) for label, own in by_partition.items()}
+        writes = [changed.pop("")] if "" in changed else []
+        if changed:
+            writes.append(stack(rows.withColumn(PARTITION, F.lit(unquote(label))) for label, rows in changed.items()))
+        added = [self._written(name, rows, entry.is_csv) for rows in writes]
+
+        replaced, broken = set(files), {file.rpartition("/")[0] for file in files}
+        listed = [path for each in entry.folders for path in (self._files_in(each) if each in broken else [each])]
+        folders = [path for path in listed if path not in replaced] + [path for new in added for path in new.folders]
+        rewritten = entry._replace(folders=folders, rows_written=sum(new.rows_written for new in added))
+        self._commit(self._entries | {name: rewritten}, self._batches)
+
+    def unused_files(self) -> list[str]:
+        """Files that were rewritten, in folders whose other files are still in use."""
+        used = {path for entry in self._entries.values() for path in entry.folders if _is_file(path)}
+        folders = sorted({path.rpartition("/")[0] for path in used})
+        return [self._folder / file for folder in folders for file in self._files_in(folder) if file not in used]
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while nothing is being written."""
         used = {"/".join(folder.split("/")[:2]) for entry in self._entries.values() for folder in entry.folders}
         written = [f"{name}/{write}" for name in self for write in self._folder.entries(name)]
         return [self._folder / folder for folder in written if folder not in used]
 
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{entry}" for entry in self._folder.entries(folder) if _is_file(entry)]
+
     def _commit(self, entries: dict[str, _Entry], batches: dict[str, int]) -> None:
         manifest = {"tables": {name: entry._asdict() for name, entry in entries.items()}, "batches": batches}
         self._folder.create_text(self._manifest_name(self.version + 1), json.dumps(manifest))

@@ -15,7 +15,7 @@ from tallyworks.plans.requests import Request, run_requests
 from tallyworks.plans.source_repair import CHECKS, repair, repair_sources
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS, SCHEMAS
-from tallyworks.sources.store import Batch, TableStore
+from tallyworks.sources.store import PARTITION, Batch, TableStore
 from tallyworks.sources.tables import open_tables
 from tests.clean_tables import EXPECTED, ROWS, write_clean_tables
 from tests.support import JOB_FAILURE, assert_same_rows, by_key, day, frame, tuples
@@ -196,6 +196,26 @@ def test_a_delete_is_all_or_nothing_and_repeatable(wide_spark, tmp_path):
         assert_same_rows(TableStore(wide_spark, tmp_path)["t"], rows[2:])
 
 
+@pytest.mark.parametrize("kind", ["replace", "export", "patch"])
+def test_a_delete_rewrites_only_the_files_that_hold_its_keys(wide_spark, mounted, kind):
+    rows = wide_spark.range(0, 60, 1, 6).selectExpr("'x' AS _metadata", "id")
+    labelled = rows.withColumn(PARTITION, F.expr("'day:' || id DIV 30")) if kind == "patch" else rows
+    store = TableStore(wide_spark, f"{mounted}/t/50% off")
+    store.write(**{kind: {"t": labelled}})
+    files, deleted = set(store["t"].inputFiles()), []
+    for keys, touched in [([3, 4, 35], 2), ([5, *range(10, 20)], 2), ([3, 99], 0)]:
+        before, version, deleted = set(store["t"].inputFiles()), store.version, deleted + keys
+        table_edits.delete_keys(store, "t", "id", frame(wide_spark, "k bigint", zip(keys)))
+        store = TableStore(wide_spark, f"{mounted}/t/50% off")
+        assert_same_rows(store["t"], [("x", number) for number in range(60) if number not in deleted])
+        assert len(before - set(store["t"].inputFiles())) == touched and store.version == version + bool(touched)
+    assert len(files & set(store["t"].inputFiles())) == 3
+    assert len(store.unused_files()) >= 3 and not set(store.unused_files()) & set(store.paths("t"))
+    if kind == "patch":
+        store.write(patch={"t": labelled.where("id = 0")})
+        assert store["t"].count() == 1 + 29
+
+
 @pytest.mark.parametrize("order", ["abca", "cbab"])
 def test_snapshot_deliveries_merge_alike_in_any_order(spark, tmp_path, order):
     winner = (day(9), "A", "B", "Z", 1, 5, 2)
@@ -323,9 +343,11 @@ def test_a_bad_request_fails_alone_and_a_second_run_replaces_the_results(spark,
         Request("receivables_aging", {"as_of_date": "soon"}),
         Request("medal_leaderboard", {"top": 7}),
         Request("medal_leaderboard", {"years": "recent"}),
+        Request("adjustment_approval_review", {"threshold": float("nan")}),
+        Request("adjustment_approval_review", {"threshold": 1e300}),
     ]
     outcomes = tuples(run_requests(spark, small_dir, str(tmp_path), requests), "status", "row_count", "control_total")
-    assert outcomes == [("ok", 0, 0), ("ok", 4, 10)] + [("failed", None, None)] * 5
+    assert outcomes == [("ok", 0, 0), ("ok", 4, 10)] + [("failed", None, None)] * 7
     recorded = TableStore(spark, tmp_path)["requests"].where("request_no = 5").first()
     assert recorded.arguments == '{"as_of_date": "soon"}' and "Invalid as_of_date" in recorded.error
 
