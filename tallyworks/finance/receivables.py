@@ -70,14 +70,18 @@ def reconciliation(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def _aged(balances: DataFrame, receipts: DataFrame, as_of: date, days: str, young: str) -> DataFrame:
-    """The balances that their order's receipts don't cover. ``young`` is the bucket of those not yet a day old."""
-    bucket = f"""
+def aging_bucket(young: str) -> str:
+    """SQL for the bucket of ``days_outstanding``. ``young`` is the bucket of balances not yet a day old."""
+    return f"""
         CASE WHEN days_outstanding <= 0 THEN '{young}'
              WHEN days_outstanding <= 30 THEN '{PAST_DUE[0]}'
              WHEN days_outstanding <= 60 THEN '{PAST_DUE[1]}'
              ELSE '{PAST_DUE[2]}'
         END"""
+
+
+def _aged(balances: DataFrame, receipts: DataFrame, as_of: date, days: str, young: str) -> DataFrame:
+    """The balances that their order's receipts don't cover."""
     return (
         balances.join(receipt_totals(receipts), "order_id", "left")
         .fillna(0, ["total_collected"])
@@ -92,7 +96,7 @@ def _aged(balances: DataFrame, receipts: DataFrame, as_of: date, days: str, youn
             "as_of_date",
             f"{days} AS days_outstanding",
         )
-        .withColumn("aging_bucket", F.expr(bucket))
+        .withColumn("aging_bucket", F.expr(aging_bucket(young)))
     )
 
 

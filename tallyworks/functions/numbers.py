@@ -63,14 +63,18 @@ def percent(part: str, whole: str) -> Column:
     return ratio(f"100 * ({part})", whole)
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
+def rounded_ratio_sql(numerator: str, denominator: str, places: int = 2) -> str:
     """The exact quotient of two counts or amounts, rounded with halves away from zero; null if the denominator is 0.
 
     Integer division keeps one spare digit without rounding it, so the result is never rounded twice.
     """
     digits = places + 1
     truncated = f"CAST({numerator} AS DECIMAL(38,4)) * {10**digits} DIV nullif(CAST({denominator} AS DECIMAL(38,4)), 0)"
-    return F.expr(f"round(({truncated}) * {10**-digits:.{digits}f}, {places})")
+    return f"round(({truncated}) * {10**-digits:.{digits}f}, {places})"
+
+
+def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
+    return F.expr(rounded_ratio_sql(numerator, denominator, places))
 
 
 def rounded_percent(part: str, whole: str) -> Column:
