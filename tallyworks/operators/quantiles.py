@@ -1,7 +1,11 @@
 """Exact, linearly interpolated quantiles. Spark's own ``percentile`` gathers every distinct value in one task."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from decimal import Decimal, localcontext
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +13,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.names import column
 from tallyworks.operators.ordering import with_running_sums
 
+BINS = 4096
+
+# For the reports that ask for an estimate instead.
 SKETCH_ACCURACY = 10_000
-BRACKET_MARGIN = 0.001
 
 
 def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -37,28 +43,59 @@ def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], b
     )
 
 
+class _Bin(NamedTuple):
+    """The least and the greatest of ``size`` values."""
+
+    low: Decimal
+    high: Decimal
+    size: int
+
+
+def _histograms(rows: DataFrame, bin_numbers: Mapping[str, Column]) -> dict[str, list[_Bin]]:
+    """For each column its filled bins in ascending order, all from one pass. A value without a bin is passed over."""
+    sides = [
+        F.struct(F.lit(place).alias("place"), number.alias("bin"), column(name).alias("value"))
+        for place, (name, number) in enumerate(bin_numbers.items())
+    ]
+    binned = rows.select(F.inline(F.array(*sides))).where("bin IS NOT NULL").groupBy("place", "bin")
+    found: list[list[_Bin]] = [[] for _ in sides]
+    for place, _, *summary in sorted(binned.agg(F.min("value"), F.max("value"), F.count("*")).collect()):
+        found[place].append(_Bin(*summary))
+    return dict(zip(bin_numbers, found))
+
+
+def _narrowed(bins: list[_Bin], position: Decimal) -> tuple[_Bin, Decimal]:
+    """The values among which a position falls, and the position among those."""
+    starts = list(accumulate((each.size for each in bins), initial=0))
+    lower, upper = (bisect_right(starts, whole(position)) - 1 for whole in (math.floor, math.ceil))
+    if lower < upper:
+        return _Bin(bins[lower].high, bins[upper].low, 2), position % 1
+    return bins[lower], position - starts[lower]
+
+
 def money_percentiles(
-    rows: DataFrame, amounts: Sequence[str], probability: float, max_in_one_task: int = 1_000_000
+    rows: DataFrame, amounts: Sequence[str], probability: float, bins: int = BINS
 ) -> dict[str, Decimal]:
-    """One exact percentile of each money column over a whole table, 0 without values. ``rows`` is read twice.
+    """One exact percentile of each decimal or integer column over a whole table, to six places; 0 without values.
 
-    A sketch first brackets the answer. Clamping the values into that bracket leaves the percentile unchanged, and
-    usually leaves so few distinct values that no sort is needed. Beyond ``max_in_one_task`` it sorts in parallel.
+    This is selection, not sorting. A pass over ``rows`` counts values into bins, and the next looks only into the one
+    that holds the percentile, until its two neighbours are known. The first bins are logarithmic and need no bounds.
+    Each later pass narrows the range ``bins`` times, so there are usually two. Only counts are shuffled or collected.
     """
-    cents = {name: (column(name) * 100).cast("double") for name in amounts}
-    edges = [max(probability - BRACKET_MARGIN, 0.0), min(probability + BRACKET_MARGIN, 1.0)]
-    sketches = rows.agg(
-        *(F.struct(F.count(value), F.percentile_approx(value, edges, SKETCH_ACCURACY)) for value in cents.values())
-    ).first()
-
-    exact = []
-    for value, (size, bracket) in zip(cents.values(), sketches):
-        encloses_both_neighbours = size * (BRACKET_MARGIN - 1 / SKETCH_ACCURACY) >= 2
-        if encloses_both_neighbours:
-            value = F.when(value < bracket[0], bracket[0]).when(value > bracket[1], bracket[1]).otherwise(value)
-        if 2 * size * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY) <= max_in_one_task:
-            exact.append(F.percentile(value, probability))
-        else:
-            exact.append(quantiles(rows.select(value.alias("cents")), "cents", {"p": probability}).select("p").scalar())
-    found = rows.agg(*exact).first()
-    return {name: round(Decimal(value or 0) / 100, 6) for name, value in zip(amounts, found)}
+    logarithmic = {name: F.signum(column(name)) * F.log1p(F.abs(column(name))) for name in amounts}
+    searched = {name: F.floor(value * math.isqrt(bins)) for name, value in logarithmic.items()}
+    found, positions = dict.fromkeys(amounts, Decimal(0)), {}
+    with localcontext(prec=80):
+        while searched:
+            histograms, searched = _histograms(rows, searched), {}
+            for name, histogram in histograms.items():
+                if not histogram:
+                    continue
+                overall = Decimal(repr(probability)) * (sum(each.size for each in histogram) - 1)
+                (low, high, size), positions[name] = _narrowed(histogram, positions.get(name, overall))
+                if low == high or size == 2 or positions[name] in (0, size - 1):
+                    found[name] = low + (high - low) * positions[name] / max(size - 1, 1)
+                else:
+                    share = (column(name) - low).cast("double") / float(high - low)
+                    searched[name] = F.when(column(name).between(low, high), F.floor(share * bins))
+        return {name: round(value, 6) for name, value in found.items()}

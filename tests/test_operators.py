@@ -135,18 +135,35 @@ def test_grouped_quantiles_equal_numpy(wide_spark):
     assert_same_rows(quantiles.quantiles(rows, "v", wanted, ["g"]), expected)
 
 
-@pytest.mark.parametrize("size, max_in_one_task", [(0, 10**6), (1, 10**6), (6, 10**6), (30_000, 10**6), (30_000, 10)])
-def test_money_percentiles_are_exact_at_any_size(wide_spark, size, max_in_one_task):
+@pytest.mark.parametrize("size, bins", [(0, 4096), (1, 4096), (6, 4096), (30_000, 4096), (30_000, 4)])
+def test_money_percentiles_are_exact_at_any_size(wide_spark, size, bins):
     chance = random.Random(size)
     cents = {"spread": [chance.randrange(-(10**9), 10**11) for _ in range(size)]}
     cents["tied"] = [chance.choice([0, 0, 0, 101]) for _ in range(size)]
     amounts = ([Decimal(value) / 100 for value in values] for values in cents.values())
     rows = frame(wide_spark, "spread decimal(18,2), tied decimal(18,2)", zip(*amounts)).repartition(5)
-    found = quantiles.money_percentiles(rows, list(cents), 0.75, max_in_one_task)
+    found = quantiles.money_percentiles(rows, list(cents), 0.75, bins)
     for name, values in cents.items():
         assert Fraction(found[name]) == (Fraction(np.quantile(values, 0.75)) / 100 if values else 0)
 
 
+@pytest.mark.parametrize("probability", [0.0, 0.1, 0.5, 0.999, 1.0])
+def test_selection_tells_apart_amounts_that_doubles_cannot(spark, probability):
+    cents = sorted([-5, 0, 0, *(10**25 + number * number for number in range(200)), 10**26])
+    rows = frame(spark, "amount decimal(30,2)", [(None,), *((Decimal(value).scaleb(-2),) for value in cents)])
+    lower, rest = divmod(Fraction(repr(probability)) * (len(cents) - 1), 1)
+    expected = cents[lower] + rest * (cents[lower + bool(rest)] - cents[lower])
+    assert Fraction(quantiles.money_percentiles(rows, ["amount"], probability, bins=16)["amount"]) == expected / 100
+
+
+def test_a_percentile_of_millions_takes_a_few_passes_and_no_sort(spark, monkeypatch):
+    rows, passes = spark.range(3_000_001).selectExpr("CAST(id * 7919 % 3000001 AS DECIMAL(18,2)) AS amount"), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda found: passes.append(plan_of(found)) or collect(found))
+    assert quantiles.money_percentiles(rows, ["amount"], 0.75) == {"amount": 2_250_000}
+    assert len(passes) <= 3 and not any("Sort" in plan or "rangepartitioning" in plan for plan in passes)
+
+
 def test_a_sample_has_its_size_whatever_the_partitioning(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS x")
     sample = Counter(tuples(repeatable_sample(rows, 600, seed=7)))
