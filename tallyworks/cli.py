@@ -15,18 +15,22 @@ from tallyworks.catalogue import bind, convert, parameters, parse_setting, repor
 from tallyworks.finance.receivables import DEFAULT_AS_OF
 from tallyworks.functions.names import quoted
 from tallyworks.plans import deliveries, feed_loads, finance_run, inventory_runs, management_package, table_edits
+from tallyworks.plans.action_reviews import review
+from tallyworks.plans.finance_database import build_database, control_totals, withdraw_orders
 from tallyworks.plans.requests import Request, run_requests
 from tallyworks.plans.source_repair import repair_sources
 from tallyworks.session import build_session
 from tallyworks.sources.csv_files import exportable
+from tallyworks.sources.database import Database
 from tallyworks.sources.errors import RequestError, SourceError
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.schemas import FINANCE_SCHEMAS
+from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import open_tables
+from tallyworks.sources.tables import load_sources, open_tables
 from tallyworks.streaming import jobs as stream_jobs
-from tallyworks.uploads import csv_tables, sql_console, workbooks
+from tallyworks.uploads import csv_tables, partner_tables, sql_console, workbooks
 from tallyworks.uploads.files import open_uploads
+from tallyworks.uploads.queries import PARTNER_FILES
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +64,26 @@ def _load_uploads(spark: SparkSession, upload_dir: str, output_dir: str) -> Data
     return csv_tables.load_csv_uploads(open_uploads(spark, upload_dir), output_dir).summary()
 
 
+def _load_partner_files(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
+    """Conform exports of any encoding, dialect and date format into one stored, typed table per file name."""
+    return partner_tables.load_partner_exports(open_uploads(spark, export_dir, PARTNER_FILES), output_dir).summary()
+
+
+def _withdraw_orders(spark: SparkSession, name: str, orders_file: str) -> DataFrame:
+    """Delete from a finance database the sales and receipts of the orders listed, one per line."""
+    if not spark.catalog.databaseExists(name):
+        raise SourceError(f"There is no database named {name}")
+    database = Database(spark, name)
+    withdraw_orders(database, spark.read.text(orders_file).where("value <> ''"))
+    return control_totals(database)
+
+
+def _review_actions(spark: SparkSession, source_dir: str, tracker_dir: str, day: date) -> DataFrame:
+    """Review the inventory as it was known on a day, and update the stored tracker of actions."""
+    tracker = review(load_sources(spark, source_dir, INVENTORY_SCHEMAS), tracker_dir, day)
+    return tracker.where("status <> 'closed'").orderBy("target_date", "priority_rank")
+
+
 def _ingest_workbooks(spark: SparkSession, upload_dir: str, output_dir: str, files_dir: str | None) -> DataFrame:
     """Store every sheet of the uploaded workbooks as CSV text, and with --files-dir as one file each."""
     store = workbooks.ingest_workbooks(open_uploads(spark, upload_dir), output_dir)
@@ -142,6 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     command("load-finance", feed_loads.load_finance, "feed_dir", "output_dir")
     export = command("export-finance", finance_run.export_reports, "source_dir", "output_dir")
     export.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF)
+    database = command("build-finance-database", build_database, "feed_dir", "name")
+    database.add_argument("--location")
+    database.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF)
+    command("withdraw-orders", _withdraw_orders, "name", "orders_file")
+    command("review-actions", _review_actions, "source_dir", "tracker_dir").add_argument("day", type=date.fromisoformat)
+    command("load-partner-files", _load_partner_files, "export_dir", "output_dir")
     command("load-uploads", _load_uploads, "upload_dir", "output_dir")
     command("ingest-workbooks", _ingest_workbooks, "upload_dir", "output_dir").add_argument("--files-dir")
     command("merge-snapshots", _merge_snapshots, "delivery_dir", "store_dir")

@@ -233,3 +233,38 @@ regions AS (SELECT region, sum(earned) AS total, count(*) AS months FROM totals
 SELECT region, month, earned::DOUBLE AS revenue, total / months AS region_mean
 FROM totals JOIN regions USING (region) WHERE 10 * earned * months >= 11 * total
 """
+
+COST_TO_SERVE = """
+WITH spent AS (
+    SELECT date_trunc('month', expense_date) AS month, region,
+           coalesce(sum(amount) FILTER (expense_category = 'Haulage'), 0) AS freight,
+           coalesce(sum(amount) FILTER (expense_category = 'Wages'), 0) AS labor
+    FROM operating_expenses GROUP BY ALL
+), lines AS (
+    SELECT *, date_trunc('month', order_date) AS month, abs(units::BIGINT) AS moved,
+           (SELECT max(customer_id) FROM order_customers WHERE order_id = s.order_id)::VARCHAR AS customer
+    FROM sales_orders s
+), shares AS (
+    SELECT *, freight::DOUBLE * moved / nullif(sum(moved) OVER pool, 0) AS freight_share,
+           labor::DOUBLE / count(*) OVER pool AS labor_share
+    FROM lines LEFT JOIN spent USING (month, region)
+    WINDOW pool AS (PARTITION BY month, region)
+), totals AS (
+    SELECT dimension, coalesce(member, '<NA>') AS member, count(*) AS order_lines,
+           coalesce(sum(units * unit_price), 0)::DOUBLE AS revenue,
+           coalesce(sum(units * unit_price - units * unit_cost), 0)::DOUBLE AS gross_profit,
+           coalesce(fsum(freight_share), 0) AS freight_cost, coalesce(fsum(labor_share), 0) AS labor_cost
+    FROM (SELECT *, unnest(['customer', 'product', 'region', 'channel']) AS dimension,
+                 unnest([customer, product, region, channel]) AS member
+          FROM shares)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'unallocated', '<NA>', 0, 0, 0, coalesce(sum(freight) FILTER (coalesce(moved, 0) = 0), 0),
+           coalesce(sum(labor) FILTER (takers IS NULL), 0)
+    FROM spent LEFT JOIN (SELECT month, region, sum(moved) AS moved, count(*) AS takers FROM lines GROUP BY ALL)
+    USING (month, region)
+)
+SELECT *, gross_profit - freight_cost - labor_cost AS contribution,
+       IF(revenue > 0, 100 * (freight_cost + labor_cost) / revenue, NULL) AS service_cost_pct
+FROM totals
+"""

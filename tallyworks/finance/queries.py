@@ -1,11 +1,12 @@
 """The finance reports, each computed from a folder of source tables."""
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.finance import budgets, cash_flow, receivables, sales, views
+from tallyworks.finance import budgets, cash_flow, receivables, sales, service_costs, views
 from tallyworks.finance.receivables import DEFAULT_AS_OF
 from tallyworks.functions.numbers import decimals_to_doubles
 from tallyworks.sources.schemas import FINANCE_SCHEMAS
@@ -86,6 +87,17 @@ def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(budgets.budget_variance(planned, spent))
 
 
+def cost_to_serve(
+    spark: SparkSession,
+    data_dir: str,
+    freight: Sequence[str] = service_costs.FREIGHT_CATEGORIES,
+    labor: Sequence[str] = service_costs.LABOR_CATEGORIES,
+) -> DataFrame:
+    """What each customer, product, region and channel contributes once it bears its share of freight and labor."""
+    sources = _sources(spark, data_dir, "sales_orders", "operating_expenses", "order_customers")
+    return decimals_to_doubles(service_costs.cost_to_serve(*sources, freight, labor))
+
+
 def receivables_aging(spark: SparkSession, data_dir: str, as_of_date: date = DEFAULT_AS_OF) -> DataFrame:
     """The orders with an open balance, their age on a given day and their aging bucket."""
     orders, receipts = _sources(spark, data_dir, "sales_orders", "cash_receipts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.numbers import decimals_to_doubles
 from tallyworks.models import collections_risk, demand, disease, regression
+from tallyworks.models.capacity import StaffingPolicy, plan_capacity
 from tallyworks.operators.cleaning import with_numbers
 from tallyworks.sources.tables import open_tables
 
@@ -15,6 +16,21 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 4)
     return demand.backtest(open_tables(spark, data_dir)["demand_orders"], horizon)
 
 
+def capacity_plan(
+    spark: SparkSession,
+    data_dir: str,
+    ahead: bool = False,
+    service_level: float = StaffingPolicy.service_level,
+    lines_per_hour: float = StaffingPolicy.lines_per_hour,
+    shift_hours: float = StaffingPolicy.shift_hours,
+    overtime_limit: float = StaffingPolicy.overtime_limit,
+    attendance: float = StaffingPolicy.attendance,
+) -> DataFrame:
+    """The workload and staff per day, zone and shift for the latest four weeks, unseen, or else for the four ahead."""
+    policy = StaffingPolicy(service_level, lines_per_hour, shift_hours, overtime_limit, attendance)
+    return plan_capacity(open_tables(spark, data_dir)["stock_transactions"], policy, ahead=ahead)
+
+
 def collection_risk_model(spark: SparkSession, data_dir: str, today: date = date(2025, 1, 1)) -> DataFrame:
     """The chance that each new order is paid late, so that collectors know whom to call first."""
     tables = open_tables(spark, data_dir)

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from tallyworks.finance import duckdb_sql as finance
 from tallyworks.inventory import duckdb_sql as inventory
 from tallyworks.quality.duckdb_sql import QUALITY_REPORT
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.schemas import INVENTORY_FACT_DATES, SCHEMAS
 
 
 def _control_totals(*reports: tuple[str, str, str]) -> str:
@@ -120,3 +120,35 @@ REPAIR_OUTCOMES = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def _raised_in_review(days_back: int) -> str:
+    day = f"(SELECT max(snapshot_date) - {days_back} FROM main.inventory_snapshot)"
+    known = (f"{name} AS (FROM main.{name} WHERE {dated} <= {day})" for name, dated in INVENTORY_FACT_DATES.items())
+    return f"""(
+    WITH {", ".join(known)}
+    SELECT {days_back} AS back, {day} AS day, * FROM (
+        SELECT 'replenish' AS action, sku, '' AS location, priority_rank,
+               round(unit_cost * greatest(reorder_point - total_physical_qty, 0), 2) AS impact
+        FROM ({inventory.REPLENISHMENT_QUEUE}) WHERE action_flag = 'Y'
+        UNION ALL
+        SELECT 'count', sku, location, priority_rank, location_adjustment_exposure
+        FROM ({inventory.CYCLE_COUNT_QUEUE}) WHERE count_action_flag = 'Y'
+        UNION ALL
+        SELECT 'investigate', '', location, priority_rank, total_adjustment_value
+        FROM ({inventory.LOCATION_VARIANCE_SUMMARY})
+        WHERE recurring_variance_pairs > 0 AND total_adjustment_value > 0))"""
+
+
+TRACKED_ACTIONS = f"""
+SELECT action, sku, location, min(day) AS opened_on, max(day) AS last_raised_on,
+       arg_max(priority_rank, day) AS priority_rank, arg_max(impact, day) AS expected_impact,
+       CASE WHEN min(back) > 0 THEN 'closed' WHEN count(*) = 1 THEN 'new' WHEN bool_or(back = 28) THEN 'open'
+            ELSE 'reopened' END AS status,
+       CASE action WHEN 'replenish' THEN 'Purchasing lead' WHEN 'count' THEN 'Inventory control lead'
+            ELSE 'Warehouse manager' END AS owner,
+       IF(status = 'reopened', max(day), min(day))
+           + CASE action WHEN 'replenish' THEN 7 WHEN 'count' THEN 14 ELSE 30 END AS target_date
+FROM ({" UNION ALL ".join(map(_raised_in_review, (56, 28, 0)))})
+GROUP BY action, sku, location
+"""

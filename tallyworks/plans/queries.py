@@ -3,17 +3,21 @@
 Without an ``output_dir``, what a job publishes lasts only as long as the Spark application.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.numbers import decimals_to_doubles
+from tallyworks.plans.action_reviews import ASSIGNMENTS, Assignment, review
 from tallyworks.plans.finance_run import export_reports
 from tallyworks.plans.inventory_runs import run_analysis, run_strict_analysis
 from tallyworks.plans.management_package import PackageBlocked, release_package
 from tallyworks.plans.requests import Request, run_requests
 from tallyworks.plans.source_repair import repair_sources
+from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import scratch_path
+from tallyworks.sources.tables import load_sources
 
 # A sample batch. The third request is invalid on purpose, to show how a failure is reported.
 SAMPLE_REQUESTS = (
@@ -45,6 +49,22 @@ def inventory_report_package(spark: SparkSession, data_dir: str, output_dir: str
         return blocked.verdict.as_row(spark)
 
 
+def action_tracker(
+    spark: SparkSession,
+    data_dir: str,
+    days_back: Sequence[int] = (56, 28),
+    assignments: Mapping[str, Assignment] = ASSIGNMENTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Track the actions raised by reviews some ``days_back`` from the latest snapshot and then on its own day."""
+    tables = load_sources(spark, data_dir, INVENTORY_SCHEMAS, allow_empty=True)
+    latest = tables["inventory_snapshot"].selectExpr("max(snapshot_date)").first()[0] or date.today()
+    output_dir = output_dir or scratch_path(spark, "tracker")
+    for days in sorted(days_back, reverse=True):
+        review(tables, output_dir, latest - timedelta(days), assignments)
+    return decimals_to_doubles(review(tables, output_dir, latest, assignments))
+
+
 def finance_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the four finance reports, and give each one's row count and control total."""
     return decimals_to_doubles(export_reports(spark, data_dir, output_dir or scratch_path(spark, "finance")))

@@ -80,6 +80,7 @@ STATEMENTS = {
     finance.receivables_aging: finance_sql.RECEIVABLES_AGING,
     finance.receivables_past_due: finance_sql.RECEIVABLES_PAST_DUE,
     finance.customer_aging: finance_sql.CUSTOMER_AGING,
+    finance.cost_to_serve: finance_sql.COST_TO_SERVE,
     finance.budget_variance: finance_sql.BUDGET_VARIANCE,
     finance.receivables_month_end: finance_sql.RECEIVABLES_MONTH_END,
     finance.order_receipt_reconciliation: finance_sql.ORDER_RECEIPT_RECONCILIATION,
@@ -107,6 +108,7 @@ STATEMENTS = {
     plans.inventory_strict_run: plans_sql.STRICT_RUN_SUMMARY,
     plans.inventory_report_package: plans_sql.PACKAGE_VERDICT,
     plans.inventory_source_repair: plans_sql.REPAIR_OUTCOMES,
+    plans.action_tracker: plans_sql.TRACKED_ACTIONS,
     plans.finance_report_export: plans_sql.FINANCE_REPORT_TOTALS,
 }
 
@@ -118,6 +120,7 @@ SCALE_DEPENDENT = [
     inventory.adjustments_by_shift,
     inventory.exposure_pareto,
     inventory.adjustment_approval_review,
+    finance.cost_to_serve,
     quality.dq_source_rules,
     explore.slicer_options,
     explore.box_statistics,
@@ -128,6 +131,7 @@ EMPTINESS_DEPENDENT = [
     inventory.kpi_summary,
     inventory.tier_distribution,
     inventory.value_risk_segments,
+    finance.cost_to_serve,
     quality.dq_report,
     explore.column_profile,
     explore.numeric_column_inference,
