@@ -9,7 +9,8 @@ from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -50,6 +51,12 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session. Files are still split as the one that opened them says."""
+    nothing = spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema))
+    return nothing.limit(0).union(rows)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Run the actions of a block under other settings, where their DataFrames already belong to this session."""

@@ -3,6 +3,7 @@
 import io
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -114,6 +115,15 @@ class Folder:
         self._file_system.deleteOnExit(self._hadoop_path(path))
         return path
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Like ``create_temporary_subfolder``, but it already goes away at the end of a block."""
+        made = self.create_temporary_subfolder(prefix)
+        try:
+            yield made
+        finally:
+            self._file_system.delete(self._hadoop_path(made), True)
+
 
 def open_file(spark: SparkSession, address: str) -> BinaryIO:
     folder, _, name = address.rpartition("/")

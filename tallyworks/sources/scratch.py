@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from tallyworks.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,13 +25,28 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as this Spark application."""
+def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         _application_folders[key] = Folder(spark, root).create_temporary_subfolder("tallyworks")
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as the enclosing ``scratch_scope``, or the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread stores in scratch space within a block when it ends. Nothing may read that afterwards."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

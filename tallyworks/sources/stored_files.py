@@ -7,16 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import derived_session
+from tallyworks.session import derived_session, in_session
 from tallyworks.sources.folders import Folder
-from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.scratch import scratch_path
 
 MIN_BLOCK_BYTES = 4 << 20
 
-# A file is cut into blocks of whole lines, each named by where it starts. A block's rows follow each other in one task.
-LINES = "file string, block bigint, is_cut boolean, lines binary"
-
 _HIDDEN_FROM_SPARK = re.compile(r"\.|_[^=]*\Z")
 
 
@@ -62,10 +58,14 @@ def list_files(spark: SparkSession, path: str, ignored: str = "(?!)") -> Listing
     return Listing(root, sizes, sorted(roots | ({copies} if copies else set())), copies)
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, instead of as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def scan(spark: SparkSession, source: str, roots: Iterable[str], **options: str) -> DataFrame:
-    """Read everything at or below some paths, which are taken literally instead of as patterns."""
-    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", root) for root in roots]
-    return spark.read.format(source).options(recursiveFileLookup="true", **options).load(literal)
+    """Read everything at or below some paths."""
+    return spark.read.format(source).options(recursiveFileLookup="true", **options).load(list(map(literal_path, roots)))
 
 
 def max_block_bytes(spark: SparkSession) -> int:
@@ -80,17 +80,19 @@ def block_bytes_for(spark: SparkSession, total_bytes: int) -> int:
 
 
 def read_lines(spark: SparkSession, roots: Iterable[str], block_bytes: int) -> DataFrame:
-    """Files as ``LINES``: exactly their bytes, but without a byte order mark and with a line feed at the end."""
+    """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line feed.
+
+    A large file ``is_cut`` into blocks of whole lines. The rows of a ``block`` follow each other in one task.
+    """
     # Spark would size blocks by the cores and files of the moment. Here every pass must see the same ones.
     fixed = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
     lines = scan(derived_session(spark, fixed), "text", roots, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        f"_metadata.file_size > {block_bytes}",
-        "CAST(value AS BINARY) || X'0A'",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        f"_metadata.file_size > {block_bytes} AS is_cut",
+        "CAST(value AS BINARY) || X'0A' AS lines",
     )
-    # The scan keeps its own settings, while the union belongs to the caller's session.
-    return literal_rows(spark, [], LINES).limit(0).union(lines)
+    return in_session(spark, lines)
 
 
 def cut_lines(files: DataFrame, block_bytes: int) -> DataFrame:

@@ -61,7 +61,7 @@ def file_key(files: DataFrame) -> Column:
 
 
 def upload_lines(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Large uploads as ``stored_files.LINES``, in blocks that are spread over the cluster.
+    """The lines of large uploads, as ``read_lines`` gives them, in blocks that are spread over the cluster.
 
     Loose files are never held whole; only their names come back here, as they do whenever Spark plans a scan.
     """
