@@ -4,16 +4,15 @@ import random
 from collections import defaultdict
 from itertools import compress
 
-import pytest
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
-from tallyworks.llm.chat import TURN_CHARS, rotate_perspectives
+from tallyworks.llm.chat import TURN_CHARS, Windows, rotate_perspectives
 from tallyworks.llm.chat_tokens import masked_tokens
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_parquet
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -39,6 +38,7 @@ def joined_parts(rotated):
     views = defaultdict(lambda: ("", []))
     for row in sorted(rotated.collect(), key=lambda row: row.part):
         whole, learned = views[row.conv_id, row.speaker]
+        assert row.loss_spans
         views[row.conv_id, row.speaker] = whole + row.text, learned + [row.text[a:b] for a, b in row.loss_spans]
     return dict(views)
 
@@ -56,8 +56,7 @@ def test_each_of_three_parties_is_the_assistant_once(spark):
     assert views["ann"].messages[1:3] == [("assistant", None, "Tea?"), ("user", "bo", "Yes")]
 
 
-@pytest.mark.parametrize("part_chars", [10**7, 2000])
-def test_odd_turns_and_a_dialogue_with_most_of_the_rows_render_plainly(wide_spark, part_chars):
+def test_odd_turns_and_a_dialogue_with_most_of_the_rows_render_plainly(wide_spark):
     # These turns are made up for the test, and jumbled on purpose.
     chance = random.Random(1)
     roles = ["ann", "bo", "assistant", "system", None]
@@ -67,9 +66,40 @@ def test_odd_turns_and_a_dialogue_with_most_of_the_rows_render_plainly(wide_spar
     ]
     rows += [*rows[:20], (0, 39, "latecomer", "hi"), (77, 0, "system", "alone"), (78, 0, "ann", "long " * 200_000)]
     turns = frame(wide_spark, f"{TURNS}, part string, speaker string", [(*row, "a", "b") for row in rows])
-    rotated = rotate_perspectives(turns, part_chars=part_chars)
-    assert joined_parts(rotated) == rendered_plainly(rows)
-    assert max(len(messages) for (messages,) in tuples(rotated, "messages")) <= part_chars / TURN_CHARS
+    assert joined_parts(rotate_perspectives(turns)) == (plain := rendered_plainly(rows))
+
+    windowed = rotate_perspectives(turns, windows=Windows(2000, 300))
+    learned, expected = ({key: view[1] for key, view in each.items()} for each in (joined_parts(windowed), plain))
+    assert learned == expected
+    assert max(len(messages) for (messages,) in tuples(windowed, "messages")) <= (2000 + 300) / TURN_CHARS + 1
+
+
+def test_a_very_long_dialogue_is_one_example_per_speaker(spark, tmp_path):
+    # This dialogue is made up for the test.
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "why " * 150_000), (1, 2, "assistant", "Because.")]
+    write_parquet(tmp_path / "conversations.parquet", TURNS, rows)
+    examples = queries.chat_perspectives(spark, str(tmp_path))
+    assert examples.count() == 2 and joined_parts(examples) == rendered_plainly(rows)
+
+
+def test_a_window_repeats_the_system_turn_and_masks_its_context(spark):
+    # These turns are made up for the test. With its speaker and text, each weighs 110.
+    rows = [(1, 0, "system", "rule"), *((1, n, ("ann", "bob")[n % 2], f"turn #{n}") for n in range(1, 7))]
+    windowed = rotate_perspectives(frame(spark, TURNS, rows), windows=Windows(330, 110)).collect()
+    found = {
+        (row.part, row.speaker): (
+            "".join(message.content[-1] for message in row.messages),
+            "".join(row.text[start + 6] for start, _ in row.loss_spans),
+        )
+        for row in windowed
+    }
+    assert found == {
+        (0, "ann"): ("e12", "2"),
+        (0, "bob"): ("e12", "1"),
+        (1, "ann"): ("e2345", "4"),
+        (1, "bob"): ("e2345", "35"),
+        (2, "ann"): ("e56", "6"),
+    }
 
 
 def test_the_token_mask_covers_exactly_the_loss_spans(spark):
