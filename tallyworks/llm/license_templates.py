@@ -6,12 +6,15 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A wording of a licence. A match may stray from the ``text``, but must hold every key phrase word for word.
 
-    A template without key phrases is one itself: all its words must stand consecutively.
+    A template without key phrases is one itself: all its words must stand consecutively. A match doesn't count if
+    it overlaps an ``excluded`` phrase, or if the same text has no match with the label that it ``needs``.
     """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    excluded: tuple[str, ...] = ()
+    needs: str | None = None
 
 
 PHRASES = (
@@ -20,6 +23,9 @@ PHRASES = (
     Template("reserved", "all rights reserved"),
 )
 
+# A match of this stands for each licence in the expression that follows it.
+DECLARATION = Template("spdx", "SPDX-License-Identifier")
+
 # The standard notices and opening grants of common licences, under their SPDX identifiers in lower case.
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
@@ -31,22 +37,36 @@ _GNU_NOTICE = (
     " Free Software Foundation, either version {version} of the License, or (at your option) any later version."
 )
 _GNU_LICENSES = (
+    ("gpl-1.0", "General Public License", "1"),
     ("gpl-2.0", "General Public License", "2"),
     ("gpl-3.0", "General Public License", "3"),
+    ("lgpl-2.0", "Library General Public License", "2"),
     ("lgpl-2.1", "Lesser General Public License", "2.1"),
     ("lgpl-3.0", "Lesser General Public License", "3"),
     ("agpl-3.0", "Affero General Public License", "3"),
 )
+# How other licences mention these, to set themselves apart from them or to allow a change to them.
+_GNU_MENTIONS = ("ordinary GNU", "means either the GNU", "2.0, the GNU Lesser", "2.1, the GNU Affero")
+_VERSIONED_NAMES = (
+    ("gfdl", "GNU Free Documentation License, Version", ("1.1", "1.2", "1.3")),
+    ("mpl", "Mozilla Public License Version", ("1.0", "1.1", "2.0")),
+    ("artistic", "Artistic License", ("1.0", "2.0")),
+)
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS = (
     ("by", "Attribution"),
     ("by-sa", "Attribution-ShareAlike"),
     ("by-nd", "Attribution-NoDerivatives"),
+    ("by-nd", "Attribution-NoDerivs"),
     ("by-nc", "Attribution-NonCommercial"),
     ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    ("by-nc-nd", "Attribution-NonCommercial-NoDerivs"),
 )
-_WORDINGS = (
+NOTICES = (
+    DECLARATION,
     Template("mit", "MIT License"),
+    Template("mit-0", "MIT No Attribution"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -62,6 +82,13 @@ _WORDINGS = (
         "nor the names of its contributors may be used to endorse or promote products derived from this software"
         " without specific prior written permission.",
         ("endorse or promote",),
+        needs="bsd",
+    ),
+    Template(
+        "artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the"
+        " Copyright Holder maintains some semblance of artistic control over the development of the package",
+        ("artistic control",),
     ),
     Template(
         "isc",
@@ -69,7 +96,6 @@ _WORDINGS = (
         " granted, provided that the above copyright notice and this permission notice appear in all copies.",
         ("with or without fee", "is hereby granted"),
     ),
-    Template("mpl-2.0", "Mozilla Public License Version 2.0"),
     Template(
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -88,14 +114,21 @@ _WORDINGS = (
         ("free and unencumbered", "public domain"),
     ),
     Template("cc0-1.0", "CC0 1.0"),
-    *(Template(label, f"GNU {name}, version {version}") for label, name, version in _GNU_LICENSES),
+    *(Template(f"{code}-{each}", f"{name} {each}") for code, name, versions in _VERSIONED_NAMES for each in versions),
+    *(Template(label, f"GNU {name}, version {version}", (), _GNU_MENTIONS) for label, name, version in _GNU_LICENSES),
     *(
         Template(label, _GNU_NOTICE.format(name=name, version=version), (f"GNU {name}", f"version {version}"))
         for label, name, version in _GNU_LICENSES
     ),
-    *(Template(f"cc-{code}-4.0", f"CC {code} 4.0") for code, _ in _CREATIVE_COMMONS),
-    *(Template(f"cc-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS),
+    *dict.fromkeys(
+        Template(f"cc-{code}-{version}", f"{spelling} {version}")
+        for code, name in _CREATIVE_COMMONS
+        for spelling in (f"CC {code}", f"Creative Commons {name}")
+        for version in _CREATIVE_COMMONS_VERSIONS
+    ),
+    # Without a version, a restriction must still show.
+    *(
+        Template(f"cc-{code}", f"CC {code}", (), tuple(f"CC {code} {more}" for more in ("sa", "nd", *"1234")))
+        for code in dict(_CREATIVE_COMMONS[1:])
+    ),
 )
-_LABELS = dict.fromkeys(wording.label for wording in _WORDINGS)
-
-NOTICES = (*_WORDINGS, *(Template(label, f"SPDX-License-Identifier: {label}") for label in _LABELS))

@@ -1,6 +1,7 @@
 """Finding licence statements in texts through a positional index of the templates' rare words."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -9,22 +10,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyworks.llm.arrays import owners, places_in, runs
-from tallyworks.llm.license_templates import NOTICES, PHRASES, Template
+from tallyworks.llm.license_templates import DECLARATION, NOTICES, PHRASES, Template
 from tallyworks.llm.texts import text_function, word_hashes
 
-MATCHES_TYPE = "array<struct<first_word: bigint, template: int, label: string, coverage: double>>"
+MATCHES_TYPE = "array<struct<first_word: bigint, template: int, label: string, coverage: double, evidence: double>>"
 SCAN_TYPE = f"struct<n_words: bigint, matches: {MATCHES_TYPE}>"
 
 # A place is a text's number times this, plus a word's number in it, so that no match can reach into the next text.
 _TEXT_STRIDE = 1 << 40
 
+# The weight of matched words at which the evidence is 63%. A name weighs about a third of this, and a notice far more.
+_TELLING_WEIGHT = 30
+
+_IN_WORD, _IDENTIFIER = "0-9a-z\x80-\U0010ffff", r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?"
+_DECLARED = re.compile(
+    rf"(?<![{_IN_WORD}])spdx[^{_IN_WORD}]+license[^{_IN_WORD}]+identifier(?![{_IN_WORD}])"
+    rf"(?=:[ \t(]*({_IDENTIFIER}(?:[ \t)]+(?:or|and|with)[ \t(]+{_IDENTIFIER})*))?"
+)
+
 
 def _words(text: str) -> list[int]:
     return word_hashes(pc.ascii_lower(pa.array([text])))[0].tolist()
 
 
+def _declarations(lowered: str) -> Iterator[list[str]]:
+    """For each SPDX tag the licences of its expression, without exceptions and remarks on later versions."""
+    for expression in _DECLARED.findall(lowered):
+        names = re.findall(_IDENTIFIER, re.sub(rf"[ \t)]with[ \t(]+{_IDENTIFIER}", "", expression))
+        yield [re.sub(r"(\+|-only|-or-later)\Z", "", name) for name in names if name not in ("or", "and")]
+
+
 class _Places:
     """Where each licence word stands in a block of texts."""
 
@@ -61,11 +80,12 @@ class LicenseIndex:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._words = [_words(template.text) for template in templates]
         self._phrases = [[_words(phrase) for phrase in each.key_phrases or [each.text]] for each in templates]
-        if not all(self._words) or not all(map(all, self._phrases)):
+        self._excluded = [[_words(phrase) for phrase in each.excluded] for each in templates]
+        if not all(self._words) or not all(map(all, self._phrases + self._excluded)):
             raise ValueError("Every template and key phrase needs at least one word")
         holders = Counter(word for words in self._words for word in set(words))
         rarity = {word: math.log(1 + len(templates) / count) for word, count in holders.items()}
-        in_phrases = {word for phrases in self._phrases for phrase in phrases for word in phrase}
+        in_phrases = {word for phrases in self._phrases + self._excluded for phrase in phrases for word in phrase}
         self._vocabulary = np.array(sorted(holders.keys() | in_phrases), np.uint64)
 
         # How far words may be from their place in a template, and what share of its weight may be missing.
@@ -74,8 +94,9 @@ class LicenseIndex:
 
         self._shares: list[list[tuple[int, float]]] = []
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.weights = [sum(rarity[word] for word in words) for words in self._words]
         for number, words in enumerate(self._words):
-            total, posted = sum(rarity[word] for word in words), 0.0
+            total, posted = self.weights[number], 0.0
             shares = [(offset, rarity[word] / total) for offset, word in enumerate(words)]
             self._shares.append(sorted(shares, key=lambda entry: -entry[1]))
             for offset, share in self._shares[number]:
@@ -111,6 +132,9 @@ class LicenseIndex:
         for phrase in self._phrases[number] if len(starts) else ():
             held = _any_between(places.of_phrase(phrase), starts - slack, starts + length - len(phrase) + slack)
             starts, coverage = starts[held], coverage[held]
+        for phrase in self._excluded[number] if len(starts) else ():
+            clear = ~_any_between(places.of_phrase(phrase), starts - len(phrase) + 1, starts + length - 1)
+            starts, coverage = starts[clear], coverage[clear]
         # Starts within the slack of each other are one match, which begins in their middle.
         firsts = np.flatnonzero(np.diff(starts, prepend=-_TEXT_STRIDE) > slack)
         middles = firsts + np.diff(firsts, append=len(starts)) // 2
@@ -135,17 +159,29 @@ def license_scan(
 
     Words are runs of letters, digits and characters beyond ASCII, with A to Z lower-cased. A match has its
     ``first_word``, counted from 0, the ``template``'s number and ``label``, and its ``coverage``: the share of the
-    template's weight whose words stand in or near their place. Overlapping matches are all listed. A null or empty text
-    has none. Each text is judged alone, so repeated rows get equal results and nothing is shuffled.
+    template's weight whose words stand in or near their place. Its ``evidence`` runs from 0 to 1 with that weight, and
+    so tells a mention from a full notice. An SPDX tag gives one match for each licence that it names, with evidence 1.
+
+    Overlapping matches are all listed. A null or empty text has none, and an empty table stays empty. Each text is
+    judged alone, so repeated rows get equal results and nothing is shuffled.
     """
-    index, labels = LicenseIndex(templates, min_coverage), [template.label for template in templates]
-    fields = {"first_word": pa.int64(), "template": pa.int32(), "label": pa.string(), "coverage": pa.float64()}
+    index, match_type = LicenseIndex(templates, min_coverage), to_arrow_type(DataType.fromDDL(MATCHES_TYPE))
+
+    def described(text: pa.StringScalar, found: list[tuple[int, int, float]]) -> Iterator[tuple]:
+        labels = {None, *(templates[number].label for _, number, _ in found)}
+        declared = _declarations(text.as_py() if DECLARATION.label in labels else "")
+        for first_word, number, coverage in found:
+            if templates[number] == DECLARATION:
+                yield from ((first_word, number, label, coverage, 1.0) for label in next(declared, ()))
+            elif templates[number].needs in labels:
+                evidence = -math.expm1(-coverage * index.weights[number] / _TELLING_WEIGHT)
+                yield first_word, number, templates[number].label, coverage, evidence
 
     def scan(texts: pa.StringArray) -> pa.Array:
-        words, bounds = word_hashes(pc.ascii_lower(texts))
+        words, bounds = word_hashes(lowered := pc.ascii_lower(texts))
         matches = index.matches(words, bounds)
-        labelled = [[(at, number, labels[number], share) for at, number, share in found] for found in matches]
-        columns = [pa.array(np.diff(bounds)), pa.array(labelled, pa.list_(pa.struct(fields)))]
+        labelled = [found and list(described(lowered[row], found)) for row, found in enumerate(matches)]
+        columns = [pa.array(np.diff(bounds)), pa.array(labelled, match_type)]
         return pa.StructArray.from_arrays(columns, ["n_words", "matches"])
 
     return text_function(scan, SCAN_TYPE)(text)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import lm_scoring
 from tallyworks.llm.bpe import BytePairCodec
-from tallyworks.llm.chat import rotate_perspectives
+from tallyworks.llm.chat import Windows, rotate_perspectives
 from tallyworks.llm.collocations import mine_collocations
 from tallyworks.llm.decontamination import with_leaks
 from tallyworks.llm.language_id import learn_languages, with_language
@@ -29,6 +29,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
+# Only a dialogue of millions of tokens, which no model could take and no row should hold, is cut into windows.
+RUNAWAY_DIALOGUES = Windows(chars=16_000_000, context_chars=100_000)
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls in one of some folds, by the CRC-32 of its id as text. One without an id doesn't."""
@@ -53,7 +56,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sum up each document's licence statements: the base phrases, then all labels and the best coverage."""
+    """Sum up each document's licence statements: the base phrases, then all labels and the best evidence."""
     scan = license_scan("text", PHRASES + NOTICES)
     scanned = open_tables(spark, sf_dir)["documents"].select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
     base = F.filter("matches", lambda match: match["template"] < len(PHRASES))
@@ -65,7 +68,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_max(base["first_word"]).alias("last_word"),
         label_list(base).alias("base_labels"),
         label_list(F.col("matches")).alias("labels"),
-        F.zeroifnull(F.array_max("matches.coverage")).alias("score"),
+        F.zeroifnull(F.array_max("matches.evidence")).alias("score"),
     )
 
 
@@ -135,7 +138,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render every conversation once per participant, with the spans of the text that a model should learn."""
-    return rotate_perspectives(open_tables(spark, sf_dir)["conversations"]).selectExpr(
+    return rotate_perspectives(open_tables(spark, sf_dir)["conversations"], windows=RUNAWAY_DIALOGUES).selectExpr(
         "conv_id",
         "speaker",
         "part",

@@ -1,21 +1,31 @@
 """Licence scans against plain phrase search, and on reworded notices."""
 
+import math
 import random
+import re
+from collections import Counter
+from functools import cache
+from itertools import compress
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import duckdb_sql, queries
-from tallyworks.llm.license_templates import NOTICES, Template
+from tallyworks.llm.license_templates import DECLARATION, NOTICES, PHRASES, Template
 from tallyworks.llm.licenses import LicenseIndex, license_scan
 from tallyworks.llm.texts import word_hashes
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose
-from tests.support import assert_matches_sql, frame, tuples, write_parquet
+from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows, tuples, write_parquet
 
 MIT_GRANT = next(notice.text for notice in NOTICES if notice.label == "mit" and notice.key_phrases)
 
 
+@cache
+def plain_words(text):
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda match: match[0].lower(), text))
+
+
 def matches(index, texts):
     return index.matches(*word_hashes(pa.array([text.lower() for text in texts])))
 
@@ -27,8 +37,9 @@ def labels_in(*texts):
 def test_base_phrases_equal_a_plain_search_of_the_sample(spark, medium_dir):
     findings = queries.license_findings(spark, medium_dir)
     assert_matches_sql(findings.drop("labels", "score"), duckdb_sql.BASE_LICENSE_PHRASES, medium_dir)
-    found = set(tuples(findings, "base_labels", "labels", "score"))
-    assert found >= {("", "", 0), ("", "mit", 1), ("gpl", "gpl,gpl-3.0", 1), ("cc-by", "cc-by,cc-by-nc-4.0", 1)}
+    found = set(tuples(findings.selectExpr("base_labels", "labels", "score > 0")))
+    named = {("", "mit"), ("gpl", "gpl,gpl-3.0"), ("cc-by", "cc-by,cc-by-nc-4.0")}
+    assert found >= {("", "", False), *((*labels, True) for labels in named)}
 
 
 @pytest.mark.parametrize("size", [0, 1])
@@ -57,18 +68,76 @@ def test_a_notice_may_be_reworded_but_not_lose_a_key_phrase_or_its_order():
     assert labels_in(reworded, revoked, scrambled, *halves) == [{"mit"}, set(), set(), set(), set()]
 
 
+def sliding_search(text, templates):
+    """The best matched weight of each template that a text holds, by trying it at every place."""
+    words, bodies = plain_words(text), [plain_words(template.text) for template in templates]
+    holders, found = Counter(word for body in bodies for word in set(body)), {}
+
+    def stands(phrase, first, last):
+        return any(words[at : at + len(phrase)] == phrase for at in range(max(first, 0), last + 1))
+
+    for number, (template, body) in enumerate(zip(templates, bodies)):
+        slack, least = (2 + len(body) // 10, 0.75) if template.key_phrases else (0, 1)
+        keys = list(map(plain_words, template.key_phrases or [template.text]))
+        weights = [math.log(1 + len(templates) / holders[word]) for word in body]
+        for start in range(-len(body), len(words) + slack) if set(sum(keys, [])) <= set(words) else ():
+            near = [stands([word], start + at - slack, start + at + slack) for at, word in enumerate(body)]
+            weight, end = sum(compress(weights, near)), start + len(body)
+            keyed = all(stands(key, start - slack, end - len(key) + slack) for key in keys)
+            barred = any(stands(each, start - len(each) + 1, end - 1) for each in map(plain_words, template.excluded))
+            if weight >= (least - 1e-9) * sum(weights) and keyed and not barred:
+                found[number] = max(weight, found.get(number, 0))
+    return found
+
+
 def test_looking_up_only_rare_words_finds_what_trying_every_place_finds():
     chance = random.Random(3)
     bodies = [" ".join(chance.choices("abcdefghijklmnop", k=14)) for _ in range(6)]
     templates = [Template(str(number), f"{body} key", ("key",)) for number, body in enumerate(bodies)]
     texts = [edited(chance, chance.choice(templates).text, chance.randrange(8)) for _ in range(300)]
-    index, exhaustive = LicenseIndex(templates, 0.75), LicenseIndex(templates, 0.75)
-    exhaustive._postings = LicenseIndex(templates, 0)._postings
-    found, expected = ([{match[1] for match in row} for row in matches(each, texts)] for each in (index, exhaustive))
-    assert found == expected and 50 < sum(map(bool, found)) < 300
+    found = [{match[1] for match in row} for row in matches(LicenseIndex(templates, 0.75), texts)]
+    assert found == [set(sliding_search(text, templates)) for text in texts] and 50 < sum(map(bool, found)) < 300
+
+
+def test_labels_and_scores_equal_a_sliding_search_of_sample_and_edited_texts(spark, small_dir, tmp_path):
+    chance, templates = random.Random(4), PHRASES + NOTICES
+    texts = [text for (text,) in sql_rows("SELECT text FROM documents WHERE text NOT ILIKE '%spdx%'", small_dir)]
+    wordings = [each.text for each in templates if each != DECLARATION for _ in range(10 if each.key_phrases else 1)]
+    texts += [edited(chance, " ".join(chance.choices(wordings, k=3)), chance.randrange(6)) for _ in range(60)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        found = {templates[number]: weight for number, weight in sliding_search(text, templates).items()}
+        kept = [each for each in found if each.needs in {None, *(other.label for other in found)}]
+        score = 1 - math.exp(-max((found[each] for each in kept), default=0) / 30)
+        expected.append((doc_id, ",".join(sorted({each.label for each in kept})), score))
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, enumerate(texts))
+    assert_same_rows(queries.license_findings(spark, str(tmp_path)).select("doc_id", "labels", "score"), expected)
+
+
+def test_licences_that_are_easy_to_mistake_and_a_mention_against_a_notice(spark, tmp_path):
+    expected = {
+        "// SPDX-License-Identifier: Apache-2.0 OR GPL-2.0\nor else": "apache-2.0,gpl-2.0",
+        "an SPDX license identifier is e.g. SPDX-License-Identifier: MIT-0.": "mit-0",
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND Zlib */": "gpl-2.0,zlib",
+        "The name of the Copyright Holder may not be used to endorse or promote products derived from this software"
+        " without specific prior written permission.": "",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2 ... the ordinary GNU General Public License, version 2": (
+            "gpl,lgpl-2.0"
+        ),
+        "MOZILLA PUBLIC LICENSE Version 1.1": "mpl-1.1",
+        "under the terms of the GNU Free Documentation License, Version 1.3": "gfdl-1.3",
+        "CC BY-NC 3.0": "cc-by,cc-by-nc-3.0",
+        "shared as CC BY-NC-ND": "cc-by,cc-by-nc-nd",
+        "sent cc by mistake": "cc-by",
+        MIT_GRANT: "mit",
+    }
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, enumerate(expected))
+    found = queries.license_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == list(expected.values())
+    assert found[-2].score < 0.15 and found[-1].score > 0.99 and found[0].score == 1
 
 
 def test_own_templates_give_places_and_repeated_rows_equal_results(spark):
     rows = frame(spark, DOCUMENTS, [(None, "No. No no resale!")] * 2)
     scanned = rows.select(F.inline(license_scan("text", [Template("closed", "no no")])["matches"]))
-    assert tuples(scanned) == [(0, 0, "closed", 1), (1, 0, "closed", 1)] * 2
+    assert tuples(scanned.drop("evidence")) == [(0, 0, "closed", 1), (1, 0, "closed", 1)] * 2
