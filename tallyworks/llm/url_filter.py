@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import lookup, stack
 from tallyworks.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -30,9 +30,9 @@ class TemplatePolicy:
 
     Under one parent, ``min_variants`` or more segments that each have fewer than ``min_pages`` pages are a variable.
     Other siblings with at least ``min_labels`` labels are sorted into ``purity_bands`` by their share of bad pages, and
-    merge unless a two-proportion test tells them from the rest of their band by more than ``max_z``. Segments beyond
-    ``max_depth`` are one wildcard. A template is rejected if ``(bad + smoothing) / (labelled + 2 * smoothing)`` reaches
-    ``min_purity``, which by default takes at least five bad pages.
+    merge unless a two-proportion test tells them from the rest of their band by more than ``max_z``. A template is
+    rejected if ``(bad + smoothing) / (labelled + 2 * smoothing)`` reaches ``min_purity``, which by default takes at
+    least five bad pages.
     """
 
     min_pages: int = 3
@@ -40,7 +40,6 @@ class TemplatePolicy:
     min_labels: int = 3
     purity_bands: int = 5
     max_z: float = 1.96
-    max_depth: int = 8
     smoothing: float = 1.0
     min_purity: float = 0.85
 
@@ -73,60 +72,72 @@ def has_spam_word(url: Column) -> Column:
     return F.lower(url).rlike(f"(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """A path's segments, with wildcards for what is variable by its look: numbers and long hexadecimal ids."""
     escaped = F.regexp_replace(path, "[<*]", r"\\$0")
     general = F.regexp_replace(F.regexp_replace(escaped, "[0-9a-fA-F][0-9a-fA-F-]{15,}", "<id>"), "[0-9]+", "<n>")
-    segments = F.array_remove(F.split(general, "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
+    return F.array_remove(F.split(general, "/"), "")
+
+
+def _node(segments: Column) -> Column:
+    """A short name for a place in a host's tree, however deep it lies."""
+    return F.unhex(F.sha2(F.concat_ws("/", "host", segments), 224))
 
 
 def _sums(prefix: str = "", of: str = "") -> list[Column]:
     return [F.sum(of + name).alias(prefix + name) for name in _TALLIES]
 
 
-def _grow_level(leaves: DataFrame, depth: int, policy: TemplatePolicy) -> DataFrame:
-    """Extend each leaf's template by its segment at one depth, or by the wildcard of the branch that it merges into."""
-    placed = leaves.withColumn("segment", F.get("shape", depth))
-    growing, ended = placed.where("segment IS NOT NULL"), placed.where("segment IS NULL")
+def _first_merges(leaves: DataFrame, policy: TemplatePolicy) -> DataFrame:
+    """For each leaf, the ``depth`` and ``name`` of the first branch on its path that merges with siblings, if any does.
+
+    All depths from ``settled`` on are judged at once. Only a merge higher up could change the outcome for a branch.
+    """
+    steps = leaves.select("*", F.posexplode("template").alias("depth", "segment")).where("depth >= settled")
+    parent = _node(F.slice("template", F.lit(1), F.col("depth"))).alias("parent")
+    steps = materialize(steps.select("leaf", "depth", parent, "segment", *_TALLIES))
     pool = f"""
         CASE WHEN branch_pages < {policy.min_pages} THEN {_RARE}
              WHEN branch_labelled < {max(policy.min_labels, 1)} THEN {_UNKNOWN}
              ELSE least(branch_bad * {policy.purity_bands} DIV branch_labelled, {policy.purity_bands - 1}) END"""
-    branches = growing.groupBy("host", "template", "segment").agg(*_sums("branch_")).withColumn("pool", F.expr(pool))
-    branches = materialize(branches)
-    pools = branches.groupBy("host", "template", "pool").agg(F.count("*").alias("siblings"), *_sums("pool_", "branch_"))
+    branches = materialize(steps.groupBy("parent", "segment").agg(*_sums("branch_")).withColumn("pool", F.expr(pool)))
+    pools = branches.groupBy("parent", "pool").agg(F.count("*").alias("siblings"), *_sums("pool_", "branch_"))
 
     difference = "branch_bad / branch_labelled - (pool_bad - branch_bad) / (pool_labelled - branch_labelled)"
     variance = "pool_bad * (1 - pool_bad / pool_labelled) / branch_labelled / (pool_labelled - branch_labelled)"
     name = f"""
         CASE WHEN pool = {_RARE} AND siblings >= {policy.min_variants} THEN '*'
-             WHEN pool < 0 OR siblings = 1 THEN segment
+             WHEN pool < 0 OR siblings = 1 THEN NULL
              WHEN pow({difference}, 2) <= {policy.max_z**2}D * {variance} THEN concat('<alike', pool, '>')
-             ELSE segment END"""
-    names = lookup(branches, pools, ["host", "template", "pool"]).select(
-        "host", "template", "segment", F.expr(name).alias("name")
-    )
-    grown = lookup(growing, names, ["host", "template", "segment"])
-    extended = grown.withColumn("template", F.concat_ws("/", "template", "name"))
-    return extended.select(leaves.columns).union(ended.select(leaves.columns))
+        END AS name"""
+    names = lookup(branches, pools, ["parent", "pool"]).selectExpr("parent", "segment", name).where("name IS NOT NULL")
+    merged = lookup(steps, materialize(names), ["parent", "segment"])
+    return merged.groupBy("leaf").agg(F.min(F.struct("depth", "name")).alias("merge"))
 
 
 def learn_templates(pages: DataFrame, is_bad: Column, policy: TemplatePolicy = TemplatePolicy()) -> DataFrame:
-    """Grow each host's tree from all ``url`` values, level by level. ``is_bad`` is null for an unlabelled page.
+    """Grow each host's tree from all ``url`` values, to any depth. ``is_bad`` is null for an unlabelled page.
 
     The result has one row per ``host`` and path ``shape``, with its ``template`` and that template's smoothed
     ``purity``. Pages are reduced to their shapes first, so a host that holds much of a crawl costs no more than its
-    variety.
+    variety. Each round carries on only the paths that just merged, so there are as many as merges are nested.
     """
     host, path = host_and_path(F.col("url"))
-    shapes = pages.select(host.alias("host"), _shape(path, policy.max_depth).alias("shape"), is_bad.alias("is_bad"))
+    shapes = pages.select(host.alias("host"), _shape(path).alias("shape"), is_bad.alias("is_bad"))
     tallies = [F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")]
-    leaves = materialize(shapes.groupBy("host", "shape").agg(*tallies).withColumn("template", F.lit("")))
-    for depth in range(leaves.agg(F.max(F.size("shape"))).first()[0] or 0):
-        leaves = materialize(_grow_level(leaves, depth, policy))
-
+    leaves = shapes.groupBy("host", "shape").agg(*tallies)
+    start = {"leaf": _node(F.col("shape")), "template": F.col("shape"), "settled": F.lit(0)}
+    growing = materialize(leaves.withColumns(start))
+    finished = [growing.limit(0)]
+    renamed = F.expr("transform(template, (segment, depth) -> IF(depth = merge.depth, merge.name, segment))")
+    while not growing.isEmpty():
+        judged = growing.join(_first_merges(growing, policy), "leaf", "left")
+        changes = {"template": renamed, "settled": F.col("merge.depth") + 1}
+        grown = materialize(judged.withColumns(changes).drop("merge"))
+        finished.append(grown.where("settled IS NULL"))
+        growing = grown.where("settled IS NOT NULL")
+
+    leaves = stack(finished).withColumn("template", F.concat_ws("/", F.lit(""), "template"))
     purity = (F.sum("bad") + policy.smoothing) / (F.sum("labelled") + 2 * policy.smoothing)
     templates = leaves.groupBy("host", "template").agg(purity.alias("purity"))
     return materialize(lookup(leaves.select("host", "shape", "template"), templates, ["host", "template"]))
@@ -148,7 +159,7 @@ def judge_urls(
     templates = learn_templates(pages, F.coalesce(ruling["verdict"] == BLOCK, is_bad), policy)
 
     added = ["host", "path", "rule", "verdict", "template", "purity"]
-    parts = [host.alias("host"), path.alias("path"), _shape(path, policy.max_depth).alias("shape")]
+    parts = [host.alias("host"), path.alias("path"), _shape(path).alias("shape")]
     parsed = pages.drop(*added).select(F.struct("*").alias("page"), *parts, ruling.alias("ruling"))
     by_template = F.when(F.col("purity") >= policy.min_purity, BLOCK).otherwise(ALLOW)
     return (
@@ -156,3 +167,24 @@ def judge_urls(
         .withColumns({"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", by_template)})
         .select("page.*", *added)
     )
+
+
+def with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give pages the ``is_bad`` of a table of reviewed ``url`` values; null without a review, or if they differ."""
+    agreed = labels.groupBy("url").agg(F.expr("IF(min(is_bad) = max(is_bad), min(is_bad), NULL) AS is_bad"))
+    return lookup(pages.drop("is_bad"), agreed, "url", "left")
+
+
+def held_out_quality(labelled: DataFrame, policy: TemplatePolicy = TemplatePolicy(), folds: int = 5) -> DataFrame:
+    """The ``precision`` and ``recall`` of blocking, on the one in ``folds`` reviewed URLs whose label is withheld.
+
+    ``labelled`` is the result of ``with_labels``. A share is null if there is nothing to take it of.
+    """
+    rows = labelled.select("url", "is_bad", (F.pmod(F.xxhash64("url"), F.lit(folds)) == 0).alias("held_out"))
+    judged = judge_urls(rows, {}, F.when(~F.col("held_out"), F.col("is_bad")), policy)
+    caught = f"count_if(is_bad AND verdict = '{BLOCK}')"
+    return judged.where("held_out AND is_bad IS NOT NULL").selectExpr(
+        "count(*) AS pages",
+        f"try_divide({caught}, count_if(verdict = '{BLOCK}')) AS precision",
+        f"try_divide({caught}, count_if(is_bad)) AS recall",
+    )

@@ -1,13 +1,15 @@
 """URL rules against SQL, and path templates on small sites."""
 
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import duckdb_sql, queries
-from tallyworks.llm.url_filter import TemplatePolicy, judge_urls
-from tests.support import assert_matches_sql, by_key, frame, plan_of, tuples, write_parquet
+from tallyworks.llm.url_filter import TemplatePolicy, fitting_rule, held_out_quality, judge_urls, with_labels
+from tests.support import assert_matches_sql, assert_same_rows, by_key, frame, plan_of, tuples, write_parquet
 
 # All addresses here are made up for the test.
 ODD_URLS = [
@@ -60,16 +62,107 @@ def test_templates_generalise_merge_and_reject(wide_spark):
         "a.net/user/hal/blog": ("/user/*/blog", "allow"),
         "a.net/offers/77/": ("/<alike4>/<n>", "block"),
         "a.net/news/999.html?x": ("/news/<n>.html", "allow"),
-        "a.net/news/0a1b2c3d-4e5f-6a7b/*/c/d": (r"/news/<id>/\*/**", "allow"),
+        "a.net/news/0a1b2c3d-4e5f-6a7b/*/c/d": (r"/news/<id>/\*/c/d", "allow"),
         "b.net/deals/2": ("/deals/<n>", "allow"),
         "c.net/x": ("/x", "block"),
     }
     rows = [(f"http://{url}", bad, "clash", 1) for url, bad in [*labelled, *dict.fromkeys(expected).items()]]
     pages = frame(wide_spark, "url string, bad boolean, verdict string, shape int", rows)
-    judged = judge_urls(pages, {"c.net/": "block"}, F.col("bad"), TemplatePolicy(max_depth=3))
+    judged = judge_urls(pages, {"c.net/": "block"}, F.col("bad"))
     assert judged.columns == ["url", "bad", "shape", "host", "path", "rule", "verdict", "template", "purity"]
 
     found = tuples(judged, "url", "bad", "template", "verdict")
     assert len(found) == len(rows)
     assert {url.removeprefix("http://"): tuple(rest) for url, bad, *rest in found if bad is None} == expected
     assert by_key(judged.where("bad IS NULL"), "url", "purity")["http://a.net/offers/77/"] == 7 / 8
+
+
+def plain_names(branches, policy):
+    """What each sibling is called, given the labels of its pages."""
+    pools, names = defaultdict(list), {}
+    for segment, labels in branches.items():
+        known = [label for label in labels if label is not None]
+        if len(labels) < policy.min_pages:
+            pools["*"].append((segment, known))
+        elif len(known) >= policy.min_labels:
+            pools[min(sum(known) * policy.purity_bands // len(known), policy.purity_bands - 1)].append((segment, known))
+    if len(rare := pools.pop("*", [])) >= policy.min_variants:
+        names |= {segment: "*" for segment, _ in rare}
+    for band, members in pools.items():
+        for segment, own in members if len(members) > 1 else ():
+            others = [label for other, labels in members if other != segment for label in labels]
+            pooled = sum(own + others) / len(own + others)
+            variance = pooled * (1 - pooled) * (1 / len(own) + 1 / len(others))
+            if (sum(own) / len(own) - sum(others) / len(others)) ** 2 <= policy.max_z**2 * variance:
+                names[segment] = f"<alike{band}>"
+    return names
+
+
+def plain_tree(pages, policy, template=""):
+    """The URL, template and purity of some (url, remaining segments, label), by recursion."""
+    known = [label for _, rest, label in pages if not rest and label is not None]
+    purity = (sum(known) + policy.smoothing) / (len(known) + 2 * policy.smoothing)
+    found, branches, children = [], defaultdict(list), defaultdict(list)
+    for _, rest, label in (page for page in pages if page[1]):
+        branches[rest[0]].append(label)
+    names = plain_names(branches, policy)
+    for url, rest, label in pages:
+        if rest:
+            children[names.get(rest[0], rest[0])].append((url, rest[1:], label))
+        else:
+            found.append((url, template, purity))
+    return found + [row for name, below in children.items() for row in plain_tree(below, policy, f"{template}/{name}")]
+
+
+def assert_like_plain_trees(spark, labelled):
+    hosts = defaultdict(list)
+    for url, label in labelled:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        hosts[host.lower()].append((url, re.findall("[^/]+", re.sub("[0-9]+", "<n>", path)), label))
+    expected = [row for pages in hosts.values() for row in plain_tree(pages, TemplatePolicy())]
+    judged = judge_urls(frame(spark, "url string, bad boolean", labelled), {}, F.col("bad"))
+    assert_same_rows(judged.select("url", "template", "purity"), expected)
+    return {template for _, template, _ in expected}
+
+
+def test_templates_equal_a_recursive_tree_on_random_sites(spark):
+    chance, labelled = random.Random(1), []
+    for _ in range(3000):
+        rare = ["".join(chance.choices("ghijkl", k=3)) for _ in range(chance.randrange(6))]
+        path = [chance.choice([*"uvwx7", word]) for word in rare]
+        is_bad = chance.random() < (0.9 if "u" in path else 0.15 if "v" in path else 0.03)
+        labelled.append((f"http://{chance.choice('aab')}.net/{'/'.join(path)}", chance.choice([is_bad] * 3 + [None])))
+    templates = assert_like_plain_trees(spark, labelled)
+    assert any(len(re.findall(r"\*|<alike", template)) >= 4 for template in templates)
+
+
+def test_templates_equal_a_recursive_tree_on_the_sample(spark, medium_dir):
+    urls = tuples(spark.read.parquet(f"{medium_dir}/pages.parquet").where("url LIKE '%://%'"), "url")
+    assert len(assert_like_plain_trees(spark, [(url, "/de/" in url or "/es/" in url) for (url,) in urls])) > 5
+
+
+def test_bad_pages_are_found_under_a_prefix_of_any_depth(spark):
+    prefix = "http://a.net" + "/deep" * 300
+    rows = [(f"{prefix}/{kind}/{number}", kind == "junk") for kind in ("junk", "news") for number in range(50)]
+    judged = judge_urls(frame(spark, "url string, bad boolean", rows), {}, F.col("bad"))
+    assert set(tuples(judged, "bad", "verdict")) == {(True, "block"), (False, "allow")}
+
+
+def test_templates_from_a_table_of_reviews_hold_on_withheld_urls(spark):
+    chance, reviews = random.Random(2), []
+    for site in range(20):
+        junk = chance.choice(sections := ["news", "shop", "tags", "user"])
+        for number, section in enumerate(chance.choices(sections, k=400)):
+            reviews.append((f"http://site{site}.net/{section}/{number}", (section == junk) != (chance.random() < 0.02)))
+    pages = frame(spark, "url string, is_bad string", [(url, "clash") for url, _ in reviews])
+    disputed = (reviews[0][0], not reviews[0][1])
+    labelled = with_labels(pages, frame(spark, "url string, is_bad boolean", [*reviews[::2], reviews[2], disputed]))
+    assert (labelled.count(), labelled.where("is_bad IS NOT NULL").count()) == (8000, 3999)
+    ((size, precision, recall),) = tuples(held_out_quality(labelled))
+    assert 700 < size < 900 and precision > 0.95 and recall > 0.9
+
+
+def test_of_equally_long_rules_the_longer_host_wins(spark):
+    rules = {"net/abcd": "allow", "a.net/ab": "block"}
+    found = spark.range(1).select(fitting_rule(F.lit("http://a.net/abcde"), rules))
+    assert tuples(found) == [(("a.net/ab", "block"),)]
