@@ -4,6 +4,9 @@ The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a window o
 it stands on, and a random bit that depends on the step and the word decides whether it moves on. Two walks that an edit
 has pushed apart soon fall back in step, so windows at a small edit distance embed at a small Hamming distance. A few
 sampled bits of the embedding then make a hash key that such windows often share (Zhang and Zhang, 2017).
+
+Items that share a prompt share its keys too. Such a crowded bucket is never listed: a text that falls into one is
+searched for those items' own rarest words instead, which loses no match.
 """
 
 from collections import defaultdict
@@ -11,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tallyworks.llm.arrays import bounds_of, owners, ranges
+from tallyworks.llm.arrays import bounds_of, mix, numbered, owners, places_in, ranges, row_sums, runs, slices
 
 # An item is covered by windows of the largest of these sizes that it can fill. The embedding's distortion grows with
 # the square of the edits, so longer items take several windows, one of which has no more than its share of them.
@@ -20,6 +23,7 @@ WINDOW_SIZES = (5, 10, 20, 40)
 SAMPLED_STEPS = 4
 TRIALS = 1000
 MAX_REPETITIONS = 3000
+CROWDED_ABOVE = 16
 
 
 def _byte_planes(words: np.ndarray) -> np.ndarray:
@@ -76,12 +80,42 @@ class SampledWalk:
         return self._keys(samples)
 
 
+class _WholeItem:
+    """Takes the place of a walk for items too short for a window: the key is that of all their words."""
+
+    def __init__(self, length: int):
+        self._factors = mix(np.arange(length)).astype(np.uint32) | 1
+
+    def all_keys(self, planes: np.ndarray) -> np.ndarray:
+        words = np.ascontiguousarray(planes[:4].T).view(np.uint32).ravel()
+        return sum(np.roll(words, -shift) * factor for shift, factor in enumerate(self._factors))
+
+
+class _Postings:
+    """Sorted keys, each with an item and the word of that item at which the key stands."""
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.items, self._offsets = keys[order], items[order], offsets[order]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first entry of each key, and how many it has."""
+        first = np.searchsorted(self.keys, keys)
+        return first, np.searchsorted(self.keys, keys, "right") - first
+
+    def listed(self, places: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Three rows: the item of each entry that was found, the word at which, and where the item would begin."""
+        entries, places = ranges(first, counts), np.repeat(places, counts)
+        return np.array([self.items[entries], places, places - self._offsets[entries]])
+
+
 class _HashTable:
     """The items' windows under one repetition."""
 
-    def __init__(self, walk: SampledWalk, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray):
-        order = np.argsort(keys)
-        self._walk, self._keys, self.items, self._offsets = walk, keys[order], items[order], offsets[order]
+    def __init__(self, walk: SampledWalk | _WholeItem, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        self._walk, self._postings, self.items = walk, _Postings(keys, items, offsets), items
+        sizes = np.diff(runs(self._postings.keys)[1])
+        self.crowded_items = self._postings.items[np.repeat(sizes > CROWDED_ABOVE, sizes)]
         self._slot_bits = min(len(keys).bit_length() + 8, 20)
         self._taken = np.zeros(1 << self._slot_bits, bool)
         self._taken[self._slots(keys)] = True
@@ -89,13 +123,13 @@ class _HashTable:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return keys * np.uint32(0x9E3779B1) >> 32 - self._slot_bits
 
-    def collisions(self, planes: np.ndarray) -> np.ndarray:
-        """Three rows: the item of each collision, the word at which it happens, and where the item would begin."""
+    def collisions(self, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The collisions as ``_Postings.listed`` gives them, and the words at which there is a crowded one instead."""
         keys = self._walk.all_keys(planes)
         places = np.flatnonzero(self._taken.take(self._slots(keys)))
-        first, beyond = (np.searchsorted(self._keys, keys[places], side) for side in ("left", "right"))
-        entries, places = ranges(first, beyond - first), np.repeat(places, beyond - first)
-        return np.array([self.items[entries], places, places - self._offsets[entries]])
+        first, counts = self._postings.find(keys[places])
+        crowded = counts > CROWDED_ABOVE
+        return self._postings.listed(places, first, counts * ~crowded), places[crowded]
 
 
 def best_match(item: list[int], passage: list[int]) -> tuple[int, int]:
@@ -131,22 +165,42 @@ def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.nda
 
 
 class ItemIndex:
-    """Hash tables over items of five words or more, given as word hashes and their bounds.
+    """Hash tables over items, given as word hashes and their bounds.
 
     For each window size, repetitions are added until they find ``recall`` of 1,000 trial copies that have the most
     edits allowed, and until every item has a key. Copies with fewer edits are found more often, and exact ones always.
+    Items under five words must be copied exactly, and those under ``min_words`` aren't looked for.
     """
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray, max_edit_share: float, recall: float, seed: int):
+    def __init__(
+        self, words: np.ndarray, bounds: np.ndarray, max_edit_share: float, recall: float, seed: int, min_words: int = 1
+    ):
         self._words, self._bounds, self._lengths = words, bounds, np.diff(bounds)
-        self._allowed = np.floor(self._lengths * max_edit_share + 1e-9).astype(np.int64)
         size_class = np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1
+        self._allowed = np.floor(self._lengths * max_edit_share + 1e-9).astype(np.int64) * (size_class >= 0)
+        sought = self._lengths >= min_words
         self.tables = [
             table
             for number, window in enumerate(WINDOW_SIZES)
-            if len(items := np.flatnonzero(size_class == number))
+            if len(items := np.flatnonzero(sought & (size_class == number)))
             for table in self._repetitions(items, window, recall, np.random.default_rng([seed, window]))
         ]
+        for length in range(1, WINDOW_SIZES[0]):
+            if len(items := np.flatnonzero(sought & (self._lengths == length))):
+                keys = (whole := _WholeItem(length)).all_keys(_byte_planes(words))[bounds[items]]
+                self.tables.append(_HashTable(whole, keys, items, np.zeros_like(items)))
+        crowded = np.zeros(len(self._lengths), bool)
+        for table in self.tables:
+            crowded[table.crowded_items] = True
+        self._rare_words = self._rarest_words(np.flatnonzero(crowded))
+
+    def _rarest_words(self, items: np.ndarray) -> _Postings:
+        """One word more of each item than it may have edits, so that every copy keeps one of them."""
+        _, codes = numbered(self._words)
+        by_rarity = np.lexsort([np.bincount(codes)[codes], owners(self._bounds)])
+        chosen = by_rarity[ranges(self._bounds[items], self._allowed[items] + 1)]
+        owner = np.repeat(items, self._allowed[items] + 1)
+        return _Postings(self._words[chosen], owner, chosen - self._bounds[owner])
 
     def _item(self, number: int) -> np.ndarray:
         return self._words[self._bounds[number] : self._bounds[number + 1]]
@@ -175,16 +229,34 @@ class ItemIndex:
             usable = (np.diff(places, axis=0) > 0).all(axis=0) & (places[-1] < starts + window)
             if usable.any():
                 table = _HashTable(walk, keys[usable], owner[usable], (places[0] - self._bounds[owner])[usable])
-                hit_items, hit_places, _ = table.collisions(trial_planes)
+                (hit_items, hit_places, _), crowded = table.collisions(trial_planes)
+                found[trial_of[crowded]] |= np.isin(tried[trial_of[crowded]], table.crowded_items)
                 trials = trial_of[hit_places]
                 found[trials[tried[trials] == hit_items]] = keyed[table.items] = True
                 yield table
         raise ValueError(f"A recall of {recall} is out of reach with so many edits; it stayed at {found.mean()}")
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, start and end of each stretch around collisions. Overlapping ones are joined."""
+    def _collisions(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         planes = _byte_planes(words)
-        items, places, starts = np.concatenate([table.collisions(planes) for table in self.tables], axis=1)
+        listed, crowded = zip(*(table.collisions(planes) for table in self.tables))
+        texts = np.unique(np.searchsorted(bounds, np.concatenate(crowded), "right") - 1)
+        places = ranges(bounds[texts], np.diff(bounds)[texts])
+        return np.concatenate([*listed, self._rare_words.listed(places, *self._rare_words.find(words[places]))], axis=1)
+
+    def _has_enough_words(self, words: np.ndarray, items: np.ndarray, *edges: np.ndarray) -> np.ndarray:
+        """Whether each stretch could hold its item: every word of the item that it lacks takes an edit."""
+        distinct, codes = numbered(words)
+        stands, lengths = np.sort(codes * np.int64(len(words)) + np.arange(len(words))), self._lengths[items]
+        lacking = np.zeros(len(items), np.int64)
+        for rows in slices(lengths, 1 << 20):
+            sought = places_in(distinct, self._words[ranges(self._bounds[items[rows]], lengths[rows])]) * len(words)
+            first, beyond = (np.searchsorted(stands, sought + edge[rows].repeat(lengths[rows])) for edge in edges)
+            lacking[rows] = row_sums(first == beyond, bounds_of(lengths[rows]), np.int64)
+        return lacking <= self._allowed[items]
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, item, start and end of each promising stretch around collisions. Overlapping ones are joined."""
+        items, places, starts = self._collisions(words, bounds)
         texts = np.searchsorted(bounds, places, "right") - 1
         order = np.lexsort([starts, items, texts])
         texts, items, starts = texts[order], items[order], starts[order]
@@ -193,7 +265,8 @@ class ItemIndex:
         opens = np.ones(len(texts), bool)
         opens[1:] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (begins[1:] > ends[:-1])
         stretches = texts[opens], items[opens], begins[opens], ends[np.roll(opens, -1)]
-        return zip(*(values.tolist() for values in stretches))
+        promising = self._has_enough_words(words, *stretches[1:])
+        return zip(*(values[promising].tolist() for values in stretches))
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[dict[int, tuple[int, int]]]:
         """For each text, the items that it holds, with the edits and the last word of their closest copy."""

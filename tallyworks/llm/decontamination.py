@@ -1,15 +1,15 @@
 """Finding benchmark items that have leaked into training documents, even after light editing."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.cgk import ItemIndex
 from tallyworks.llm.texts import as_text, corpus_size, folded, share, text_function, word_hashes
+from tallyworks.operators.joins import lookup, stack
 from tallyworks.sources.scratch import materialize
 
 LEAKS_TYPE = "array<struct<item_id: bigint, edits: int, last_word: bigint>>"
@@ -25,30 +25,31 @@ class LeakPolicy:
     A passage leaks an item if inserting, deleting or replacing at most ``max_edit_share`` of the item's words turns one
     into the other. At least ``recall`` of the passages at that very limit are found. The benchmark is indexed in groups
     of about ``index_bytes`` of text, which bounds what is broadcast, and each group takes a pass over the documents.
+    Raise ``min_words`` for a benchmark with items so short, such as ``yes``, that they occur by chance.
     """
 
     max_edit_share: float = 0.15
     recall: float = 0.98
     index_bytes: int = 16 << 20
     seed: int = 0
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share <= 0.3 and 0 < self.recall <= 0.999):
             raise ValueError("The edit share must lie between 0 and 0.3, and the recall above 0 and at most 0.999")
 
 
-def _item_groups(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
+def _item_groups(benchmark: DataFrame, index_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL").distinct()
-    groups = math.ceil(corpus_size(items)[1] / index_bytes)
-    for group in range(groups):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
-        yield chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+    groups = max(math.ceil(corpus_size(items)[1] / index_bytes), 1)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group) for group in range(groups)]
 
 
-def _leaks_of(spark: SparkSession, items: pa.Table, policy: LeakPolicy) -> Column:
+def _leaks_of(group: DataFrame, policy: LeakPolicy) -> Column:
+    items = group.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     words, bounds = word_hashes(folded(as_text(items["text"].combine_chunks())))
-    index = ItemIndex(words, bounds, policy.max_edit_share, policy.recall, policy.seed)
-    shared = share(spark, (index, items["item_id"].to_pylist()))
+    index = ItemIndex(words, bounds, policy.max_edit_share, policy.recall, policy.seed, policy.min_words)
+    shared = share(group.sparkSession, (index, items["item_id"].to_pylist()))
 
     def search(texts: pa.StringArray) -> pa.Array:
         index, item_ids = shared.value
@@ -56,11 +57,21 @@ def _leaks_of(spark: SparkSession, items: pa.Table, policy: LeakPolicy) -> Colum
         leaks = [[(item_ids[item], *match) for item, match in found.items()] for found in matches]
         return pa.array(leaks, _ARROW_LEAKS_TYPE)
 
-    return text_function(search, LEAKS_TYPE, _BLOCK_BYTES)("text")
+    return text_function(search, LEAKS_TYPE, _BLOCK_BYTES)("text").alias("leaks")
 
 
-def _searches(benchmark: DataFrame, policy: LeakPolicy) -> Iterator[Column]:
-    return (_leaks_of(benchmark.sparkSession, items, policy) for items in _item_groups(benchmark, policy.index_bytes))
+def _searched(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """Each ``row`` and its ``leaks``. Passes before the last store only their hits, by a digest of the text."""
+    *earlier, last = _item_groups(benchmark, policy.index_bytes)
+    if not earlier:
+        return documents.select(F.struct("*").alias("row"), _leaks_of(last, policy))
+    digest = F.sha2("text", 224).alias("digest")
+    passes = (documents.select(digest, _leaks_of(group, policy)) for group in earlier)
+    hits = stack(materialize(found.select("digest", F.explode("leaks").alias("leak"))) for found in passes)
+    by_text = materialize(hits.groupBy("digest").agg(F.collect_set("leak").alias("earlier")))
+    rows = documents.select(F.struct("*").alias("row"), digest)
+    known = lookup(rows, by_text, "digest", "left").withColumn("text", F.col("row.text"))
+    return known.select("row", F.concat(F.coalesce("earlier", F.array()), _leaks_of(last, policy)).alias("leaks"))
 
 
 def with_leaks(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
@@ -68,20 +79,16 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy =
 
     Each comes with the word ``edits`` of its closest copy and the ``last_word`` of that copy, counted from 0. Case,
     punctuation and spacing are ignored. Every item-sized window of the whole text is embedded and hashed as ``cgk``
-    describes, and each collision is verified by its exact edit distance, so nothing is reported falsely. The documents
-    are never shuffled, and each row is judged alone.
+    describes, and each collision is verified by its exact edit distance, so nothing is reported falsely. Each row is
+    judged alone, and a benchmark of one group takes no shuffle.
 
-    A null or empty text holds nothing. Items that are null or have under five words occur by chance and are ignored.
-    A repeated item counts once, and an empty benchmark gives empty lists. A column named ``leaks`` is replaced.
+    A null or empty text holds nothing, and an empty table stays empty. Items under five words are found where they are
+    copied exactly, and those without any word are ignored. A repeated item counts once, and an empty benchmark gives
+    empty lists. A column named ``leaks`` is replaced.
     """
-    rows = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS_TYPE))
-    for earlier_passes, found in enumerate(_searches(benchmark, policy)):
-        rows = (materialize(rows) if earlier_passes else rows).withColumn("leaks", F.concat("leaks", found))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+    return _searched(documents.drop("leaks"), benchmark, policy).select("row.*", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
     """The rows, unchanged, for which ``with_leaks`` finds nothing. Null texts and repeated clean rows all stay."""
-    for earlier_passes, found in enumerate(_searches(benchmark, policy)):
-        documents = (materialize(documents) if earlier_passes else documents).where(F.size(found) == 0)
-    return documents
+    return _searched(documents, benchmark, policy).where("size(leaks) = 0").select("row.*")

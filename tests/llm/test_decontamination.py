@@ -73,24 +73,46 @@ def test_leaks_equal_a_search_of_every_item_in_every_text(spark, index_bytes):
 
     documents, benchmark = frame(spark, DOCUMENTS, enumerate(texts)), frame(spark, BENCHMARK, items.items())
     found = with_leaks(documents, benchmark, LeakPolicy(0.15, 0.999, index_bytes))
-    assert by_key(found, "doc_id", "leaks") == expected and "Exchange" not in plan_of(found)
+    assert by_key(found, "doc_id", "leaks") == expected and " Exchange" not in plan_of(found)
 
 
 def test_odd_rows_and_odd_items(spark):
     chance = random.Random(4)
     item = "Wie heißt die größte Stadt am Fluß, und warum?"
-    benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (None, "la " * 30), (3, None), (4, ""), (5, "x")])
+    benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (None, "la " * 30), (3, None), (4, ""), (5, "?!")])
     leaking = [f"{prose(chance, 300_000)}\n{item.upper().replace(' ', '!! ')}", "La. " * 20_000]
     clean = [(None, text, "kept") for text in ODD_TEXTS * 2]
     rows = frame(spark, f"{DOCUMENTS}, leaks string", clean + [(7, text, None) for text in leaking])
     assert_same_rows(drop_contaminated(rows, benchmark), clean)
     found = tuples(with_leaks(rows.where("doc_id = 7"), benchmark), "leaks")
     assert found == [([(1, 0, 300_008)],), ([(None, 0, 29)],)]
-    assert drop_contaminated(rows.limit(0), benchmark).isEmpty()
+    assert drop_contaminated(rows.limit(0), benchmark).isEmpty() and with_leaks(rows.limit(0), benchmark).isEmpty()
     for useless in (benchmark.limit(0), benchmark.where("item_id > 2")):
         assert drop_contaminated(rows, useless).count() == rows.count()
 
 
+def test_short_items_are_found_where_they_are_copied_exactly(spark):
+    benchmark = frame(spark, BENCHMARK, enumerate(["Yes", "carpe diem", "veni vidi vici", "Who wrote Moby Dick?"], 1))
+    texts = ["so: WHO wrote moby-dick", "who wrote moby", "dick veni vidi", "vici diem carpe", "yes, veni vidi vici"]
+    documents = frame(spark, DOCUMENTS, enumerate([*texts, "carpe diem", "who read moby dick"])).coalesce(1)
+    leaks = by_key(with_leaks(documents, benchmark, LeakPolicy(0.3)).where("size(leaks) > 0"), "doc_id", "leaks")
+    assert leaks == {0: [(4, 0, 4)], 4: [(1, 0, 0), (3, 0, 3)], 5: [(2, 0, 1)]}
+    assert drop_contaminated(documents, benchmark, LeakPolicy(min_words=4)).count() == 6
+
+
+def test_a_shared_prompt_costs_no_verification_per_item_and_hides_no_copy(monkeypatch):
+    chance, verified, verify = random.Random(5), [], cgk.best_match
+    monkeypatch.setattr(cgk, "best_match", lambda *pair: verified.append(1) or verify(*pair))
+    prompt = prose(chance, 40)
+    items = [f"{prompt} {prose(chance, 20, 'bb')}" for _ in range(2000)]
+    index = cgk.ItemIndex(*word_hashes(pa.array(items)), 0.15, 0.98, 0)
+    prompted = [f"{prose(chance, 99, 'bb')} {prompt} {prose(chance, 99, 'bb')}" for _ in range(20)]
+    assert index.matches(*word_hashes(pa.array(prompted))) == [{}] * 20 and not verified
+
+    copies = index.matches(*word_hashes(pa.array([edited(chance, item, 9) for item in items[:200]])))
+    assert sum(list(found) == [number] for number, found in enumerate(copies)) >= 195 and len(verified) <= 200
+
+
 def test_the_sample_documents_leak_exactly_the_items_that_they_contain(spark, medium_dir):
     items = tuples(spark.read.parquet(f"{medium_dir}/benchmark.parquet"))
     texts = by_key(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id", "text")
