@@ -3,29 +3,40 @@
 Queries and candidates are dealt into blocks, and each two blocks meet in one *tile*. A tile holds its vectors dimension
 by dimension and adds up scores a few dimensions at a time. The dimensions still to come can add at most the product of
 the two vectors' remaining norms, so pairs that can't reach a query's current top any more are dropped on the way.
+
+That top's lowest score is the query's *floor*. The tiles of the first block of candidates get theirs by finishing the
+most promising pairs ahead of the others, and all other tiles start from what those found.
 """
 
 import math
+from collections import Counter
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyworks.llm.arrays import ranges, runs
-from tallyworks.operators.joins import shuffle_partitions
+from tallyworks.operators.joins import stack
 from tallyworks.operators.ordering import top_rows_per_group
+from tallyworks.sources.scratch import materialize
 
 BLOCK_VALUES = 1 << 19
 
-_DIMENSION_BLOCKS = 8
+_MAX_TASKS = 50_000
+_DIMENSION_BLOCKS = 16
 _QUERIES_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 2048
 
-# Following single pairs costs about this many times more than multiplying whole columns.
-_COMPACT_BELOW = 1 / 16
+# Pairs are followed one by one once the bounds of a few candidates show that less than this share is still alive.
+_COMPACT_BELOW = 0.5
+_SAMPLED_CANDIDATES = 64
+
+# For each result that a query needs, this many pairs are finished early.
+_PROBES = 3
 
 
 class _Columns(NamedTuple):
@@ -35,6 +46,7 @@ class _Columns(NamedTuple):
     blocks: list[np.ndarray]
     start: np.ndarray
     remaining: np.ndarray
+    is_whole: bool
 
     @classmethod
     def of(cls, ids: np.ndarray, values: np.ndarray, start: np.ndarray) -> "_Columns":
@@ -42,39 +54,70 @@ class _Columns(NamedTuple):
         masses = np.array([np.square(block, dtype=np.float64).sum(axis=0) for block in blocks] + [np.zeros(len(ids))])
         norms = np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1])
         # The margin outweighs any rounding, so a bound never falls below the true score.
-        return cls(ids, blocks, start, norms[1:] + 1e-5 * norms[0])
+        return cls(ids, blocks, start, norms[1:] + 1e-5 * norms[0], bool((values == np.rint(values)).all()))
 
     def part(self, span: slice) -> "_Columns":
         blocks = [block[:, span] for block in self.blocks]
-        return _Columns(self.ids[span], blocks, self.start[span], self.remaining[:, span])
+        return _Columns(self.ids[span], blocks, self.start[span], self.remaining[:, span], self.is_whole)
+
+
+def _probed_floors(scores: np.ndarray, later: list[tuple], needed: int, work: Counter) -> np.ndarray:
+    """The ``needed`` best full score of each query, among the pairs with the best partial ``scores``."""
+    probes = min(_PROBES * needed, scores.shape[1])
+    chosen = np.argpartition(scores, -probes, axis=1)[:, -probes:]
+    full = np.take_along_axis(scores, chosen, axis=1)
+    for query_block, block, *_ in later:
+        full += np.einsum("dq,dqp->qp", query_block, block[:, chosen])
+        work["products"] += len(block) * full.size
+    return np.partition(full, -needed, axis=1)[:, -needed]
 
 
-def surviving_pairs(queries: _Columns, candidates: _Columns, floors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The query, candidate and score of all pairs that reach their query's floor, and perhaps of a few more."""
-    steps = zip(queries.blocks, candidates.blocks, queries.remaining, candidates.remaining)
-    floors = floors - 1e-9 * np.abs(floors)
+def surviving_pairs(
+    queries: _Columns, candidates: _Columns, floors: np.ndarray, needed: int, work: Counter
+) -> tuple[np.ndarray, ...]:
+    """The query, candidate and score of all pairs that reach their query's floor, and perhaps of a few more.
+
+    Queries without a floor get one that ``needed`` of these candidates reach. ``work`` counts the multiplications.
+    """
+    steps = list(zip(queries.blocks, candidates.blocks, queries.remaining, candidates.remaining))
+    is_cold = np.isinf(floors).any() and needed <= len(candidates.ids)
     scores = queries.start[:, None] + candidates.start
-    for query_block, block, query_rest, rest in steps:
+    while steps:
+        query_block, block, query_rest, rest = steps.pop(0)
         scores += query_block.T @ block
-        alive = scores + np.outer(query_rest, rest) >= floors[:, None]
-        if np.count_nonzero(alive) < _COMPACT_BELOW * alive.size:
+        # With three quarters of the norm left, about half of the mass is done and partial scores say enough.
+        if is_cold and (not steps or rest.sum() <= 0.75 * candidates.remaining[0].sum()):
+            floors, is_cold = np.maximum(floors, _probed_floors(scores, steps, needed, work)), False
+        least = floors - 1e-9 * np.abs(floors)
+        sample = scores[:, :_SAMPLED_CANDIDATES] + np.outer(query_rest, rest[:_SAMPLED_CANDIDATES]) >= least[:, None]
+        work["products"] += len(block) * scores.size + sample.size
+        if np.count_nonzero(sample) < _COMPACT_BELOW * sample.size:
             break
 
+    alive = scores + np.outer(query_rest, rest) >= least[:, None]
+    work["products"] += alive.size
     (query, candidate), scores = np.nonzero(alive), scores[alive]
     for query_block, block, query_rest, rest in steps:
-        scores += np.einsum("dp,dp->p", query_block[:, query], block[:, candidate])
-        alive = scores + query_rest[query] * rest[candidate] >= floors[query]
+        scores += np.einsum("dp,dp->p", query_block.take(query, 1), block.take(candidate, 1))
+        work["products"] += (len(block) + 1) * len(scores)
+        alive = scores + query_rest[query] * rest[candidate] >= least[query]
         query, candidate, scores = query[alive], candidate[alive], scores[alive]
+    if not (queries.is_whole and candidates.is_whole):
+        # Summed again in one fixed order, equal vectors get equal scores wherever their pairs were compacted.
+        products = [own[:, query] * other[:, candidate] for own, other in zip(queries.blocks, candidates.blocks)]
+        scores = np.cumsum(np.vstack([queries.start[query] + candidates.start[candidate], *products]), axis=0)[-1]
+        work["products"] += sum(block.size for block in products)
     return query, candidate, scores
 
 
-def _best(queries: _Columns, candidates: _Columns, count: int, skip_own: bool) -> tuple[np.ndarray, ...]:
-    """Each query's best candidates. Slices of candidates grow from small, so that the floors rise early."""
-    best = np.empty(0, np.int64), np.empty(0, np.int64), queries.start[:0]
-    floors, start = np.full(len(queries.ids), -np.inf), 0
-    while start < len(candidates.ids):
-        stop = start + min(max(start, 2 * count), _CANDIDATES_AT_ONCE)
-        query, candidate, scores = surviving_pairs(queries, candidates.part(slice(start, stop)), floors)
+def _best(
+    queries: _Columns, candidates: _Columns, floors: np.ndarray, count: int, skip_own: bool, work: Counter
+) -> tuple[np.ndarray, ...]:
+    """Each query's best candidates that reach its floor. The floors rise from one slice of candidates to the next."""
+    best, floors = (np.empty(0, np.int64), np.empty(0, np.int64), queries.start[:0]), floors.copy()
+    for start in range(0, len(candidates.ids), _CANDIDATES_AT_ONCE):
+        part = candidates.part(slice(start, start + _CANDIDATES_AT_ONCE))
+        query, candidate, scores = surviving_pairs(queries, part, floors, count + skip_own, work)
         ids = candidates.ids[start + candidate]
         allowed = ids != queries.ids[query] if skip_own else slice(None)
         query, ids, scores = (np.concatenate([old, new[allowed]]) for old, new in zip(best, (query, ids, scores)))
@@ -83,11 +126,12 @@ def _best(queries: _Columns, candidates: _Columns, count: int, skip_own: bool) -
         _, bounds = runs(query[order])
         kept = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), count))]
         last = order[bounds[:-1][np.diff(bounds) >= count] + count - 1]
-        best, floors[query[last]], start = (query[kept], ids[kept], scores[kept]), scores[last], stop
+        best = query[kept], ids[kept], scores[kept]
+        floors[query[last]] = np.maximum(floors[query[last]], scores[last])
     return queries.ids[best[0]], *best[1:]
 
 
-def _vertical(vectors: pa.ListArray) -> np.ndarray:
+def _vertical(vectors: pa.ListArray, euclidean: bool) -> np.ndarray:
     """One row per dimension, the heaviest first, in the fastest type that keeps whole numbers exact."""
     lengths, flat = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     values = np.zeros((len(vectors), lengths.max()), flat.dtype)
@@ -96,23 +140,26 @@ def _vertical(vectors: pa.ListArray) -> np.ndarray:
     if flat.dtype.kind == "f":
         # Doubles keep their order, since a sum must round alike in every tile.
         return np.ascontiguousarray(values.T)
-    exact_type = np.int64 if 2**51 <= squares.sum(axis=1).max() < 2**63 else np.float64
-    return values.T[np.argsort(-squares.sum(axis=0))].astype(exact_type)
+    greatest_score = squares.sum(axis=1).max() * (4 if euclidean else 1)
+    if greatest_score * (1 + 1e-9) >= 2**63:
+        raise OverflowError("The scores of these whole numbers may not fit a bigint; scale them down or use doubles")
+    return values.T[np.argsort(-squares.sum(axis=0))].astype(np.int64 if greatest_score >= 2**53 else np.float64)
 
 
-def _search_tile(tile: pa.Table, count: int, euclidean: bool, skip_own: bool) -> pa.Table:
-    values = _vertical(tile["vector"].combine_chunks())
+def _search_tile(tile: pa.Table, count: int, euclidean: bool, skip_own: bool, work: Counter) -> pa.Table:
+    values = _vertical(tile["vector"].combine_chunks(), euclidean)
     ids, is_query = tile["id"].to_numpy(), tile["is_query"].to_numpy()
     # Minus the squared distance is twice the inner product, less both squared norms.
     start = -np.square(values).sum(axis=0) if euclidean else np.zeros(len(ids), values.dtype)
     queries = _Columns.of(ids[is_query], values.compress(is_query, 1) * (2 if euclidean else 1), start[is_query])
     candidates = _Columns.of(ids[~is_query], values.compress(~is_query, 1), start[~is_query])
 
-    firsts = range(0, max(len(queries.ids), 1), _QUERIES_AT_ONCE)
-    found = [_best(queries.part(slice(at, at + _QUERIES_AT_ONCE)), candidates, count, skip_own) for at in firsts]
+    floors = tile["floor"].fill_null(-math.inf).to_numpy()[is_query]
+    spans = [slice(at, at + _QUERIES_AT_ONCE) for at in range(0, max(len(queries.ids), 1), _QUERIES_AT_ONCE)]
+    found = [_best(queries.part(span), candidates, floors[span], count, skip_own, work) for span in spans]
     query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
-    if pa.types.is_integer(tile["vector"].type.value_type) and scores.dtype.kind == "f":
-        scores = scores.clip(-(2.0**63), np.nextafter(2.0**63, 0)).astype(np.int64)
+    if pa.types.is_integer(tile["vector"].type.value_type):
+        scores = scores.astype(np.int64)
     return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
 
 
@@ -129,13 +176,15 @@ def nearest(
     metric: Literal["inner_product", "euclidean"] = "inner_product",
     skip_own: bool = False,
     block_values: int = BLOCK_VALUES,
+    multiplications: Accumulator[int] | None = None,
 ) -> DataFrame:
     """Each query's ``count`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product, or minus
-    the squared Euclidean distance. For whole-number vectors it is exact, as far as a bigint can hold it. Ties go to
-    the smaller ``vec_id``. With ``skip_own``, a query doesn't find the candidate with its own id. A block holds about
-    ``block_values`` components: larger blocks take more memory per task and repeat the vectors less often.
+    the squared Euclidean distance. For whole-number vectors it is exact, and the job fails if it may overflow a bigint.
+    Ties go to the smaller ``vec_id``. With ``skip_own``, a query doesn't find the candidate with its own id. A block
+    holds about ``block_values`` components, or a few very long vectors: larger blocks take more memory per task and
+    repeat the vectors less often. The ``multiplications`` that are made, those for bounds too, can be added up.
 
     Rows that ``finite_vectors`` leaves out take no part. Shorter vectors are padded with zeros. Of rows that share an
     id, that with the smallest vector counts. If either table is empty, so is the result.
@@ -145,25 +194,39 @@ def nearest(
     sides = [finite_vectors(queries), finite_vectors(candidates)]
     whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in sides)
     kind = "bigint" if whole else "double"
-    sizes = [side.agg(F.sum(F.size("embedding") + 1)).first()[0] or 1 for side in sides]
+    vector = F.min(F.col("embedding").cast(f"array<{kind}>")).alias("vector")
+    asking, offered = (materialize(side.groupBy(F.expr("BIGINT(vec_id) AS id")).agg(vector)) for side in sides)
+    sizes = [side.agg(F.sum(F.size("vector") + 1)).first()[0] or 1 for side in (asking, offered)]
     height, width = (math.ceil(size / block_values) for size in sizes)
 
-    def placed(side: DataFrame, is_query: bool, tiles: str) -> DataFrame:
-        vector = F.min(F.col("embedding").cast(f"array<{kind}>")).alias("vector")
-        distinct = side.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(vector)
-        return distinct.select("*", F.lit(is_query).alias("is_query"), F.explode(F.expr(tiles)).alias("tile"))
-
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, count, metric == "euclidean", skip_own)
-
-    row_of_tiles = f"transform(sequence(0L, {width - 1}), place -> pmod(xxhash64(id), {height}) * {width} + place)"
-    column_of_tiles = f"transform(sequence(0L, {height - 1}), place -> place * {width} + pmod(xxhash64(id), {width}))"
-    tiles = placed(sides[0], True, row_of_tiles).union(placed(sides[1], False, column_of_tiles))
-    # A fixed number of partitions, because a tile's work is far greater than its size suggests to adaptive execution.
-    found = (
-        tiles.repartition(shuffle_partitions(tiles), "tile")
-        .groupBy("tile")
-        .applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
-    )
+        found = _search_tile(tile, count, metric == "euclidean", skip_own, work := Counter())
+        if multiplications:
+            multiplications.add(work["products"])
+        return found
+
+    def searched(floored: DataFrame, first: int, columns: int) -> DataFrame:
+        """All blocks of queries against some ``columns`` of blocks of candidates."""
+        row, place = f"pmod(xxhash64(id), {height}) * {columns}", f"(pmod(xxhash64(id), {width}) - {first})"
+        row_of_tiles = f"explode(sequence({row}, {row} + {columns - 1})) AS tile"
+        column_of_tiles = f"explode(sequence({place}, {height * columns - 1}, {columns})) AS tile"
+        chosen = offered.where(f"{place} BETWEEN 0 AND {columns - 1}")
+        tiles = stack(
+            [
+                floored.selectExpr("*", "true AS is_query", row_of_tiles),
+                chosen.selectExpr("*", "false AS is_query", column_of_tiles),
+            ]
+        )
+        # Tiles are dealt by number, because a tile's work is far greater than its size suggests to adaptive execution.
+        tasks = min(height * columns, _MAX_TASKS)
+        dealt = tiles.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "tile").applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
+
+    found = searched(asking.withColumn("floor", F.lit(None).cast("double")), 0, 1)
+    if width > 1:
+        found = materialize(found)
+        floor = F.when(F.count("*") >= count, F.min("score").cast("double")).alias("floor")
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(floor)
+        found = found.union(searched(asking.join(floors, "id", "left"), 1, width - 1))
     ranked = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")

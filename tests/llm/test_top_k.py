@@ -1,10 +1,21 @@
 """Nearest vectors against scoring every pair."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tallyworks.llm import duckdb_sql, queries, top_k
-from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, tuples, write_parquet
+from tests.support import (
+    JOB_FAILURE,
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    frame,
+    plan_of,
+    tuples,
+    write_parquet,
+)
 
 
 def all_pairs(vectors, query_ids, count, score):
@@ -23,7 +34,7 @@ def test_tiles_give_the_best_of_all_pairs_with_ties_to_the_smaller_id(wide_spark
     found = top_k.nearest(rows.where("vec_id % 10 = 0"), rows, 7, metric, block_values=4000 if spread > 3 else 900)
     scores = {"inner_product": lambda a, b: (a @ b).item(), "euclidean": lambda a, b: -((a - b) @ (a - b)).item()}
     assert_same_rows(found, all_pairs(vectors, range(0, 600, 10), 7, scores[metric]))
-    assert "Join" not in plan_of(found)
+    assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
 def test_bounds_drop_most_pairs_early_and_never_one_that_reaches_its_floor():
@@ -31,12 +42,34 @@ def test_bounds_drop_most_pairs_early_and_never_one_that_reaches_its_floor():
     columns = top_k._Columns.of(np.arange(1000), values, np.zeros(1000))
     scores = values[:, :20].T @ values
     floors = np.sort(scores)[:, -10]
-    query, candidate, found = top_k.surviving_pairs(columns.part(slice(20)), columns, floors)
+    query, candidate, found = top_k.surviving_pairs(columns.part(slice(20)), columns, floors, 10, Counter())
     assert set(zip(*np.nonzero(scores >= floors[:, None]))) == set(zip(query, candidate))
     assert found == pytest.approx(scores[query, candidate])
 
-    first_quarter = columns._replace(blocks=columns.blocks[:2])
-    assert len(top_k.surviving_pairs(first_quarter.part(slice(20)), first_quarter, floors)[0]) < 0.05 * scores.size
+    first_quarter = columns._replace(blocks=columns.blocks[: len(columns.blocks) // 4])
+    alive, *_ = top_k.surviving_pairs(first_quarter.part(slice(20)), first_quarter, floors, 10, Counter())
+    assert len(alive) < 0.05 * scores.size
+
+
+@pytest.mark.parametrize("block_values", [top_k.BLOCK_VALUES, 70_000])
+def test_the_sample_vectors_take_fewer_multiplications_than_brute_force(spark, block_values):
+    embeddings = spark.read.parquet(f"{data_folder('sf0.1')}/embeddings.parquet")
+    steps = "transform(embedding, x -> floor(64 * DOUBLE(x))) AS embedding"
+    vectors = top_k.finite_vectors(embeddings).selectExpr("vec_id", steps)
+    asking, made = vectors.where("vec_id % 20 = 0"), spark.sparkContext.accumulator(0)
+    found = top_k.nearest(asking, vectors, 20, skip_own=True, block_values=block_values, multiplications=made)
+    assert_matches_sql(found, duckdb_sql.NEAREST_VECTORS, data_folder("sf0.1"))
+    assert 0 < made.value < 0.92 * asking.count() * vectors.count() * len(vectors.first().embedding)
+
+
+def test_very_long_vectors_are_exact_and_scores_that_may_overflow_fail(spark):
+    vectors = np.random.default_rng(3).integers(-(10**6), 10**6, (6, 100_000))
+    rows = frame(spark, "vec_id bigint, embedding array<bigint>", enumerate(vectors.tolist()))
+    expected = all_pairs(vectors, range(6), 3, lambda a, b: (a @ b).item())
+    assert_same_rows(top_k.nearest(rows, rows, 3, block_values=150_000), expected)
+    huge = frame(spark, "vec_id bigint, embedding array<bigint>", [(1, [2**31, 2**31]), (2, [1, 1])])
+    with pytest.raises(JOB_FAILURE, match="may not fit a bigint"):
+        top_k.nearest(huge, huge, 1).collect()
 
 
 def test_the_sample_equals_its_sql(spark, medium_dir):
