@@ -1,39 +1,59 @@
-"""The files of a token store, and reading single documents from them without Spark.
+"""The files of a token store, and reading single documents from them without a Spark job.
 
-``<run>/ids-NNNNNN.bin``
+``<run>/kind=ids/number=N/``
     A shard: nothing but token ids, as little-endian unsigned integers. In name order, the shards are the whole corpus.
-``<run>/index-NNNNNN.bin``
+    In a store without an end id, each closes with one id 0 that belongs to no document.
+``<run>/kind=lengths/number=N/``
+    The key and the number of ids of each document in that shard, as ``LENGTH``. The index is built from these.
+``<run>/kind=index/number=N/``
     A part of the index: the size of a minimal perfect hash function in 8 bytes, the function, and one ``SLOT`` per key.
 ``manifest.json``
-    The run's subfolder, the type of the ids, the tokens in each shard and the keys in each part. It is written last.
+    The run's subfolder, the type of the ids, and the numbers of keys and of parts. It is written last.
+
+Each folder holds one file, under the name that Spark gave it.
 """
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+import os
+from pathlib import Path
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 
-from tallyworks.llm.arrays import bounds_of, mix, ranges
+from tallyworks.llm.arrays import mix, ranges
 from tallyworks.llm.perfect_hash import PerfectHash
-from tallyworks.sources.task_files import locate, open_file
+from tallyworks.sources.folders import Folder
 
 MANIFEST = "manifest.json"
+IDS, LENGTHS, INDEX = "ids", "lengths", "index"
+NUMBER_DIGITS = 14
 
-SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
+LENGTH = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
+SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8"), ("start", "<i8")])
 
 # Ranges closer than this are fetched in one request.
 _GAP_BYTES = 4096
 
 
-def shard_name(number: int) -> str:
-    return f"ids-{number:06d}.bin"
+class MountedFolder:
+    """What a reader needs of a ``Folder``, for a path that this machine can open without Spark."""
+
+    def __init__(self, path: str | os.PathLike[str]):
+        self._path = Path(path).absolute()
+        self.uri = f"file:{self._path}"
+
+    def entries(self, subfolder: str) -> list[str]:
+        return os.listdir(self._path / subfolder)
+
+    def open(self, name: str) -> BinaryIO:
+        return (self._path / name).open("rb")
 
 
-def index_name(number: int) -> str:
-    return f"index-{number:06d}.bin"
+def open_numbered(store: "Folder | MountedFolder", run: str, kind: str, number: int) -> BinaryIO:
+    folder = f"{run}/kind={kind}/number={number:0{NUMBER_DIGITS}d}"
+    (name,) = (name for name in store.entries(folder) if name.startswith("part-"))
+    return store.open(f"{folder}/{name}")
 
 
 def fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -45,84 +65,73 @@ def index_parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return (fingerprints(keys) % np.uint64(parts)).astype(np.int64)
 
 
-@contextmanager
-def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears only when it is whole. Every attempt of a task writes a draft of its own."""
-    files, path = locate(f"{folder}/{name}")
-    draft = f"{path}.{uuid4().hex}.draft"
-    with files.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    files.move(draft, path)
-
-
-def write_index_part(folder: str, number: int, entries: pa.Table) -> None:
-    """Index entries with distinct ``doc_id`` values, and their ``shard``, ``offset`` and ``n_tokens``."""
+def index_bytes(entries: pa.Table) -> bytes:
+    """A part of the index, for entries with distinct ``doc_id`` values and the other fields of a ``SLOT``."""
     keys = entries["doc_id"].to_numpy()
     function, slots = PerfectHash.build(keys), np.zeros(len(keys), SLOT)
     numbers, head = function.numbers(keys), function.to_bytes()
     slots["fingerprint"][numbers] = fingerprints(keys)
     for name in SLOT.names[1:]:
         slots[name][numbers] = entries[name].to_numpy()
-    with new_file(folder, index_name(number)) as stream:
-        stream.write(len(head).to_bytes(8, "little") + head + slots.tobytes())
+    return len(head).to_bytes(8, "little") + head + slots.tobytes()
 
 
-def _read_ranges(
-    file: pa.NativeFile, base: int, dtype: np.dtype, starts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
+def read_ranges(file: BinaryIO, base: int, dtype: np.dtype, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ascending ranges of an array that begins at the byte ``base``, one after the other."""
     ends = starts + lengths
     breaks = np.flatnonzero((starts[1:] - ends[:-1]) * dtype.itemsize > _GAP_BYTES) + 1
     found = [np.empty(0, dtype)]
     for near in np.split(np.arange(len(starts)), breaks) if len(starts) else ():
         first, beyond = int(starts[near[0]]), int(ends[near].max())
-        span = np.frombuffer(file.read_at((beyond - first) * dtype.itemsize, base + first * dtype.itemsize), dtype)
+        file.seek(base + first * dtype.itemsize)
+        span = np.frombuffer(file.read((beyond - first) * dtype.itemsize), dtype)
         adjoining = (starts[near[1:]] == ends[near[:-1]]).all()
         found.append(span if adjoining else span[ranges(starts[near] - first, lengths[near])])
     return np.concatenate(found)
 
 
-class TokenFiles:
-    """A finished store in a folder, given as an absolute path or a URI.
+class IndexPart:
+    """The small hash function at the head of a part of the index. Its slots stay in the file."""
 
-    ``files[doc_id]`` reads a document's ids. Once the small hash function of its part of the index is loaded, that
-    takes one read of a slot and one of the ids, however large the store is.
-    """
+    def __init__(self, file: BinaryIO):
+        size = int.from_bytes(file.read(8), "little")
+        self._function, self._base = PerfectHash.from_bytes(file.read(size)), 8 + size
 
-    def __init__(self, folder: str):
-        with open_file(f"{folder}/{MANIFEST}") as file:
-            manifest = json.loads(file.read())
-        self.folder, self.id_type = f"{folder}/{manifest['run']}", np.dtype(manifest["id_type"])
-        self.keys_by_part: list[int] = manifest["keys_by_part"]
-        self.shard_starts = bounds_of(manifest["tokens_by_shard"])
-        self._functions: dict[int, tuple[PerfectHash, int]] = {}
-
-    def slots(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of some keys that one part of the index holds, and their slots."""
-        if not self.keys_by_part[part]:
-            return keys[:0], np.empty(0, SLOT)
-        with open_file(f"{self.folder}/{index_name(part)}") as file:
-            if part not in self._functions:
-                size = int.from_bytes(file.read(8), "little")
-                self._functions[part] = PerfectHash.from_bytes(file.read(size)), 8 + size
-            function, base = self._functions[part]
-            numbers = function.numbers(keys)
-            order = np.argsort(numbers)[np.count_nonzero(numbers < 0) :]
-            slots = _read_ranges(file, base, SLOT, numbers[order], np.ones_like(order))
+    def slots(self, file: BinaryIO, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of some keys that the part holds, and their slots."""
+        numbers = self._function.numbers(keys)
+        order = np.argsort(numbers)[np.count_nonzero(numbers < 0) :]
+        slots = read_ranges(file, self._base, SLOT, numbers[order], np.ones_like(order))
         known = slots["fingerprint"] == fingerprints(keys[order])
         return keys[order][known], slots[known]
 
-    def ids(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Ascending ranges of one shard, one after the other."""
-        with open_file(f"{self.folder}/{shard_name(shard)}") as file:
-            return _read_ranges(file, 0, self.id_type, offsets.astype(np.int64), lengths.astype(np.int64))
+
+class TokenFiles:
+    """A finished store: at a path of this machine, or in a ``Folder`` on any storage that a Spark session can open.
+
+    ``files[doc_id]`` reads a document's ids. Once the hash function of its part of the index is loaded, that takes one
+    read of a slot and one of the ids, however large the store is.
+    """
+
+    def __init__(self, folder: Folder | str | os.PathLike[str]):
+        self._store = folder if isinstance(folder, Folder) else MountedFolder(folder)
+        with self._store.open(MANIFEST) as file:
+            manifest = json.load(file)
+        self.uri, self.run, self.id_type = self._store.uri, manifest["run"], np.dtype(manifest["id_type"])
+        self.parts, self._keys = manifest["parts"], manifest["keys"]
+        self._loaded: dict[int, IndexPart] = {}
 
     def __len__(self) -> int:
-        return sum(self.keys_by_part)
+        return self._keys
 
     def __getitem__(self, doc_id: int) -> np.ndarray:
         keys = np.array([doc_id], np.int64)
-        _, slots = self.slots(int(index_parts(keys, len(self.keys_by_part))[0]), keys)
+        part = int(index_parts(keys, self.parts)[0])
+        with open_numbered(self._store, self.run, INDEX, part) as file:
+            if part not in self._loaded:
+                self._loaded[part] = IndexPart(file)
+            _, slots = self._loaded[part].slots(file, keys)
         if not len(slots):
             raise KeyError(doc_id)
-        return self.ids(int(slots["shard"][0]), slots["offset"], slots["n_tokens"])
+        with open_numbered(self._store, self.run, IDS, int(slots["shard"][0])) as file:
+            return read_ranges(file, 0, self.id_type, slots["offset"], slots["n_tokens"])

@@ -1,29 +1,51 @@
 """Writing a corpus as raw token ids with a keyed index, and fetching documents from it. See ``token_files``."""
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import bounds_of, pack, slices
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.texts import blocks, share
-from tallyworks.llm.token_files import MANIFEST, TokenFiles, index_parts, new_file, shard_name, write_index_part
-from tallyworks.operators.joins import shuffle_partitions
+from tallyworks.llm.token_files import (
+    IDS,
+    INDEX,
+    LENGTH,
+    LENGTHS,
+    MANIFEST,
+    NUMBER_DIGITS,
+    SLOT,
+    IndexPart,
+    MountedFolder,
+    TokenFiles,
+    index_bytes,
+    index_parts,
+    open_numbered,
+    read_ranges,
+)
+from tallyworks.operators.joins import lookup, shuffle_partitions, stack
+from tallyworks.operators.ordering import with_running_sums
 from tallyworks.sources.folders import Folder
+from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.scratch import materialize
+from tallyworks.sources.stored_files import literal_path
 
 KEYS_PER_PART = 250_000
+SHARD_BYTES = 16 << 20
 
+_FILES = "kind string, number bigint, content binary"
 _ENTRIES = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint"
+_SHARDS_PER_TASK = 10**6
 _BLOCK_BYTES = 10 << 20
 _IDS_AT_ONCE = 1 << 20
 
@@ -33,52 +55,84 @@ def _index_part(parts: int) -> Column:
     def part(keys: pa.Array) -> pa.Array:
         return pa.array(index_parts(keys.to_numpy(), parts))
 
-    return part("doc_id")
+    return part("doc_id").alias("number")
 
 
-def _by_number(rows: DataFrame, length: int = 0) -> list[int]:
-    """A table of file numbers and sizes as a list, with 0 for numbers that have no file."""
-    sizes = dict(rows.collect())
-    return [sizes.get(number, 0) for number in range(max(max(sizes, default=-1) + 1, length))]
+def _file(kind: str, number: int, content: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"kind": [kind], "number": [number], "content": [content]})
 
 
-def _write_shards(rows: DataFrame, folder: str, encoder: LibraryEncoder, end_id: int | None, id_type: str) -> DataFrame:
-    """Let each task write one range of the documents as a shard, and return where each document lies."""
+def _write_files(files: DataFrame, run: str, ending: bytes) -> None:
+    """Store each row as a file. Spark's text writer passes any bytes through, and ends each row with its separator."""
+    named = files.select("kind", F.lpad("number", NUMBER_DIGITS, "0").alias("number"), F.col("content").cast("string"))
+    writer = named.write.mode("append").partitionBy("kind", "number").option("encoding", "ISO-8859-1")
+    writer.text(run, compression="none", lineSep=ending.decode("latin-1"))
+
+
+def _read_files(spark: SparkSession, run: str, kind: str) -> DataFrame:
+    if not Folder(spark, run).has(f"kind={kind}"):
+        return literal_rows(spark, [], "number bigint, content binary")
+    files = spark.read.format("binaryFile").load(literal_path(f"{run}/kind={kind}"))
+    return files.select(F.col("number").cast("bigint"), "content")
+
+
+def _shards(rows: DataFrame, encoder: LibraryEncoder, end_id: int | None, id_type: str, shard_bytes: int) -> DataFrame:
+    """Each task encodes one range of the documents. A shard's last end id is left for the writer to put back."""
     shared = share(rows.sparkSession, encoder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        shard, written = TaskContext.get().partitionId(), 0
-        with new_file(folder, shard_name(shard)) as stream:
-            for batch in chain([first], batches):
-                for span, texts in blocks(batch["text"], _BLOCK_BYTES):
-                    id_lists = shared.value.encode(texts)
-                    ids, lengths = id_lists.flatten().to_numpy().astype(id_type), id_lists.value_lengths().to_numpy()
-                    if end_id is not None:
-                        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-                    stream.write(ids)
-                    bounds = written + bounds_of(lengths)
-                    written += len(ids)
-                    columns = [batch["doc_id"][span], np.full(len(texts), shard), bounds[:-1], np.diff(bounds)]
-                    yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens"])
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytearray, bytearray]]:
+        payload, listed, last_key = bytearray(), bytearray(), None
+        for batch in batches:
+            for span, texts in blocks(batch["text"], min(_BLOCK_BYTES, shard_bytes)):
+                keys = batch["doc_id"][span]
+                if len(payload) + len(listed) >= shard_bytes and (last_key is None or last_key != keys[0].as_py()):
+                    yield payload, listed
+                    payload, listed = bytearray(), bytearray()
+                id_lists = shared.value.encode(texts)
+                ids, lengths = id_lists.flatten().to_numpy().astype(id_type), id_lists.value_lengths().to_numpy()
+                if end_id is not None:
+                    ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                named, last_key = keys.drop_null().to_numpy(), keys[-1].as_py()
+                payload += ids.tobytes()
+                listed += np.rec.fromarrays([named, lengths[: len(named)]], LENGTH).tobytes()
+        if payload or listed:
+            yield payload, listed
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = slice(None if end_id is None else -np.dtype(id_type).itemsize)
+        for number, (payload, listed) in enumerate(filled(batches), TaskContext.get().partitionId() * _SHARDS_PER_TASK):
+            yield _file(IDS, number, memoryview(payload)[kept].tobytes())
+            yield _file(LENGTHS, number, bytes(listed))
 
     # Rows without an id are told apart by their text, so that they too spread over many shards.
     order = [F.asc_nulls_last("doc_id"), F.when(F.isnull("doc_id"), F.xxhash64("text"))]
-    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").mapInArrow(write, _ENTRIES))
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").mapInArrow(encode, _FILES)
 
 
-def _write_index(entries: DataFrame, folder: str, keys_per_part: int) -> list[int]:
-    named = entries.where("doc_id IS NOT NULL")
-    parts = max(math.ceil(named.count() / keys_per_part), 1)
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        listed = np.frombuffer(file["content"], LENGTH, len(file["content"]) // LENGTH.itemsize)
+        place = {"shard": np.full(len(listed), file["number"]), "offset": bounds_of(listed["n_tokens"])[:-1]}
+        yield pa.record_batch({"doc_id": listed["doc_id"], **place, "n_tokens": listed["n_tokens"]})
 
-    def write(part: pa.Table) -> pa.Table:
-        write_index_part(folder, part["part"][0].as_py(), part)
-        return pa.table({"part": part["part"][:1], "keys": [len(part)]})
 
+def _write_index(spark: SparkSession, run: str, keys_per_part: int) -> dict[str, int]:
+    """Index the shards of a run, and return how many ``keys`` and ``parts`` that took."""
+    entries = materialize(_read_files(spark, run, LENGTHS).mapInArrow(_entries, _ENTRIES))
+    sizes = entries.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    starts = with_running_sums(sizes, ["shard"], {"end": F.col("size")}).selectExpr("shard", "end - size AS start")
     spans = [F.min("shard").alias("shard"), F.min("offset").alias("offset"), F.sum("n_tokens").alias("n_tokens")]
-    keyed = named.groupBy("doc_id").agg(*spans).withColumn("part", _index_part(parts))
-    return _by_number(keyed.groupBy("part").applyInArrow(write, "part bigint, keys bigint"), parts)
+    keyed = materialize(entries.groupBy("doc_id").agg(*spans))
+    parts = max(math.ceil((keys := keyed.count()) / keys_per_part), 1)
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table(_file(INDEX, part["number"][0].as_py(), index_bytes(part.drop_null())))
+
+    placed = lookup(keyed, materialize(starts), "shard").withColumn("start", F.expr("start + offset"))
+    # Even a part without keys gets its file.
+    by_part = stack([placed.select("*", _index_part(parts)), spark.range(parts).toDF("number")]).groupBy("number")
+    _write_files(by_part.applyInArrow(build, _FILES), run, b"\0")
+    return {"keys": keys, "parts": parts}
 
 
 def write_tokens(
@@ -87,34 +141,62 @@ def write_tokens(
     encoder: LibraryEncoder,
     end_id: int | None = None,
     keys_per_part: int = KEYS_PER_PART,
+    shard_bytes: int = SHARD_BYTES,
 ) -> TokenFiles:
     """Encode every ``text``, append ``end_id`` to each, and store the ids in ascending order of ``doc_id``.
 
-    Ids take two bytes if the vocabulary allows, else four. The executors write the files, so they must all reach
-    ``path``. A store exists once its manifest does, and is never overwritten. Each run has a subfolder of its own, so
-    one that stopped can simply be repeated. Only one number per file comes back from the tasks.
+    Ids take two bytes if the vocabulary allows, else four. Spark writes the files, to any storage that the session can
+    open. A store exists once its manifest does, and is never overwritten. Each run has a subfolder of its own, so one
+    that stopped can simply be repeated.
 
-    Null text is empty text. Rows that share an id follow each other in order of their text, and the id fetches them
-    together. Rows without an id come last and can't be fetched by key. Other columns are ignored, and an empty table
-    gives an empty store.
+    Null text is empty text, and a very long one makes its shard larger. Rows that share an id follow each other in
+    order of their text, and the id fetches them together. Rows without an id come last and can't be fetched by key.
+    Other columns are ignored, and an empty table gives an empty store.
     """
-    folder = Folder(documents.sparkSession, path)
+    spark, run = documents.sparkSession, f"run-{uuid4().hex[:12]}"
+    folder = Folder(spark, path)
     if folder.has(MANIFEST):
         raise FileExistsError(f"{folder.path} already holds a token store")
-    run = Folder(documents.sparkSession, folder / (run_name := f"run-{uuid4().hex[:12]}"))
-    run.create()
     id_type = "<u2" if max(encoder.largest_id, end_id or 0) < 1 << 16 else "<u4"
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    entries = _write_shards(rows, run.uri, encoder, end_id, id_type)
-    manifest = {
-        "run": run_name,
-        "id_type": id_type,
-        "end_id": end_id,
-        "tokens_by_shard": _by_number(entries.groupBy("shard").sum("n_tokens")),
-        "keys_by_part": _write_index(entries, run.uri, keys_per_part),
-    }
+    shards = _shards(documents.select(F.col("doc_id").cast("bigint"), "text"), encoder, end_id, id_type, shard_bytes)
+    _write_files(shards, folder / run, np.array(end_id or 0, id_type).tobytes())
+    manifest = {"run": run, "id_type": id_type, "end_id": end_id} | _write_index(spark, folder / run, keys_per_part)
     folder.create_text(MANIFEST, json.dumps(manifest))
-    return TokenFiles(folder.uri)
+    return TokenFiles(folder)
+
+
+def _served(
+    requests: DataFrame,
+    files: TokenFiles,
+    kind: str,
+    serve: Callable[[BinaryIO, pa.Array], Iterator[pa.RecordBatch]],
+    columns: str,
+) -> DataFrame:
+    """Hand ``serve`` the list that is ``wanted`` from each ``number`` of a kind of file, with that file.
+
+    On a shared mount a task opens the file and reads just its ranges. Only Spark can open other storage, so there the
+    files that anything is wanted from are read whole and joined to their requests.
+    """
+    mount, run = files.uri.removeprefix("file:"), files.run
+    if mount == files.uri:
+        requests = materialize(requests)
+        stored = _read_files(requests.sparkSession, f"{files.uri}/{run}", kind)
+        needed = materialize(requests.select("number").distinct()).where("number >= 0")
+        requests = lookup(stored, needed, "number", "semi").join(requests, "number")
+    else:
+        # A fixed number of partitions, because these few bytes stand for much reading.
+        requests = requests.repartition(shuffle_partitions(requests))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            if "content" in batch.column_names:
+                file = io.BytesIO(batch["content"][row].as_py())
+            else:
+                file = open_numbered(MountedFolder(mount), run, kind, batch["number"][row].as_py())
+            with file:
+                yield from serve(file, batch["wanted"][row].values)
+
+    return requests.mapInArrow(answer, columns)
 
 
 def fetch_tokens(keys: DataFrame, files: TokenFiles, as_bytes: bool = False) -> DataFrame:
@@ -123,28 +205,27 @@ def fetch_tokens(keys: DataFrame, files: TokenFiles, as_bytes: bool = False) ->
     ``start`` counts the ids of all documents before it, and ``n_tokens`` its own. ``ids`` is their list or, with
     ``as_bytes``, the same as little-endian unsigned 32-bit integers.
     """
-    shared = share(keys.sparkSession, files)
-
-    def locate(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, slots = shared.value.slots(part[0].as_py(), batch["doc_id"].to_numpy())
-            places = {name: slots[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}
-            yield pa.record_batch({"doc_id": found} | places)
-
-    def read(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, shard = shared.value, group[0].as_py()
-        for entries in (batch.sort_by("offset") for batch in batches):
-            offsets, lengths = entries["offset"].to_numpy(), entries["n_tokens"].to_numpy()
-            for rows in slices(lengths, _IDS_AT_ONCE):
-                ids, bounds = store.ids(shard, offsets[rows], lengths[rows]).astype("<i4"), bounds_of(lengths[rows])
-                lists = pack(ids, bounds) if as_bytes else pa.ListArray.from_arrays(bounds, ids)
-                columns = [entries["doc_id"][rows], store.shard_starts[shard] + offsets[rows], lengths[rows], lists]
-                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
-
-    wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    by_part = wanted.withColumn("part", _index_part(len(files.keys_by_part))).groupBy("part")
-    located = by_part.applyInArrow(locate, _ENTRIES)
-    # A fixed number of partitions, because these few bytes stand for much reading.
-    by_shard = located.repartition(shuffle_partitions(keys), "shard").groupBy("shard")
-    ids_type = "binary" if as_bytes else "array<int>"
-    return by_shard.applyInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
+    id_type = files.id_type
+
+    def locate(file: BinaryIO, doc_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        found, slots = IndexPart(file).slots(file, doc_ids.to_numpy())
+        yield pa.record_batch({"doc_id": found} | {name: slots[name] for name in SLOT.names[1:]})
+
+    def read(file: BinaryIO, entries: pa.Array) -> Iterator[pa.RecordBatch]:
+        offsets, lengths, doc_ids, starts = (values.to_numpy() for values in entries.flatten())
+        for rows in slices(lengths, _IDS_AT_ONCE):
+            ids = read_ranges(file, 0, id_type, offsets[rows], lengths[rows]).astype("<i4")
+            bounds = bounds_of(lengths[rows])
+            lists = pack(ids, bounds) if as_bytes else pa.ListArray.from_arrays(bounds, ids)
+            columns = [doc_ids[rows], starts[rows], lengths[rows], lists]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
+
+    wanted = materialize(keys.select(F.col("doc_id").cast("bigint")).dropna().distinct())
+    # However many unknown keys are asked for, a request stays about as large as a full part.
+    portion = F.pmod(F.xxhash64("doc_id"), F.lit(wanted.count() // (files.parts * KEYS_PER_PART) + 1)).alias("portion")
+    by_part = wanted.select("doc_id", _index_part(files.parts), portion).groupBy("number", "portion")
+    asked = by_part.agg(F.collect_list("doc_id").alias("wanted"))
+    by_shard = _served(asked, files, INDEX, locate, f"{_ENTRIES}, start bigint").groupBy("shard")
+    located = by_shard.agg(F.expr("sort_array(collect_list(struct(offset, n_tokens, doc_id, start)))"))
+    columns = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    return _served(located.toDF("number", "wanted"), files, IDS, read, columns)

@@ -17,7 +17,7 @@ from tallyworks.llm.token_files import TokenFiles
 from tallyworks.llm.token_store import fetch_tokens, write_tokens
 from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +62,10 @@ def test_documents_come_back_by_key_and_the_shards_are_the_corpus_in_order(
     expected = {key: ids_of(text) + ending for key, text in zip(keys, texts)}
     expected = dict(sorted((expected | {7: [n for text in "aab" for n in ids_of(text) + ending]}).items()))
 
-    files = write_tokens(rows, folder := tmp_path / "100% new", encoder, end_id, keys_per_part=2)
-    shards = [np.fromfile(path, id_type).tolist() for path in sorted(folder.glob("run-*/ids-*.bin"))]
-    assert len(shards) > 4 and sum(shards, []) == sum(expected.values(), []) + ids_of("unnamed") + ending
+    files = write_tokens(rows, folder := tmp_path / "100% new", encoder, end_id, keys_per_part=2, shard_bytes=9000)
+    shards = [np.fromfile(path, id_type).tolist() for path in sorted(folder.glob("run-*/kind=ids/*/part-*"))]
+    assert end_id or {shard.pop() for shard in shards} == {0}
+    assert len(shards) > 8 and sum(shards, []) == sum(expected.values(), []) + ids_of("unnamed") + ending
     assert len(files) == len(expected) and {key: TokenFiles(str(folder))[key].tolist() for key in expected} == expected
     for unknown in range(9, 400, 2):
         with pytest.raises(KeyError):
@@ -76,6 +77,17 @@ def test_documents_come_back_by_key_and_the_shards_are_the_corpus_in_order(
     assert_same_rows(fetch_tokens(wanted, files), fetched)
 
 
+def test_a_store_works_on_a_mount_that_only_spark_can_open(spark, tmp_path, mounted, encoder, ids_of):
+    chance = random.Random(3)
+    texts = ODD_TEXTS + [prose(chance, 300) for _ in range(30)]
+    rows, expected = frame(spark, DOCUMENTS, enumerate(texts)), [ids_of(text) + [49_407] for text in texts]
+    files = write_tokens(rows, f"{mounted}/[new]", encoder, 49_407, keys_per_part=9, shard_bytes=5000)
+    starts = accumulate(map(len, expected), initial=0)
+    assert_same_rows(fetch_tokens(rows, files), zip(range(len(texts)), starts, map(len, expected), expected))
+    assert files[20].tolist() == TokenFiles(tmp_path / "[new]")[20].tolist() == expected[20]
+    assert "dynamicpruning" in plan_of(fetch_tokens(rows.limit(1), files))
+
+
 def test_a_stopped_run_leaves_no_store_and_a_finished_one_is_never_overwritten(spark, tmp_path, encoder, monkeypatch):
     rows = spark.range(2).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a b "), 1_200_000).alias("text"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
