@@ -1,8 +1,8 @@
 """TF-IDF weighted word shingles, with exact document frequencies over a whole corpus.
 
 The texts are read once and never shuffled. Each block of documents sends every shingle that it has, once, to the bucket
-that counts it, so a shingle in a third of all documents costs one entry per block. Only shingles that turn out to be in
-several documents come back. The others can match nothing, and their number is all that matters about them.
+that counts it, by way of the relays of ``routing``. Only shingles that turn out to be in several documents come back
+along that way. The others can match nothing, and their number is all that matters about them.
 """
 
 import math
@@ -26,8 +26,11 @@ from tallyworks.llm.arrays import (
     ranges,
     row_sums,
     runs,
+    sum_by_key,
     unpack,
+    values_at,
 )
+from tallyworks.llm.routing import FAN_OUT, Network
 from tallyworks.llm.texts import blocks, corpus_size, folded, framed, run_hashes, word_hashes
 from tallyworks.operators.joins import shuffle_partitions
 
@@ -68,7 +71,13 @@ def shingle_hashes(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.nd
     return mix(sums[ranges(starts, counts)]), bounds_of(counts)
 
 
-def _block_packs(block: int, doc_ids: np.ndarray, texts: pa.StringArray, width: int, buckets: int) -> pa.Table:
+def _dealt(sender: int, targets: np.ndarray, shingles: np.ndarray, rows: np.ndarray, documents: np.ndarray) -> pa.Table:
+    buckets, columns = packs_by(targets, shingles, rows, documents)
+    absent = pa.nulls(len(buckets), pa.binary())
+    return pa.table([np.full(len(buckets), sender), buckets, *columns, absent, absent], _PACK_SCHEMA)
+
+
+def _block_packs(block: int, doc_ids: np.ndarray, texts: pa.StringArray, width: int, network: Network) -> pa.Table:
     shingles, bounds = shingle_hashes(texts, width)
     rows = owners(bounds).astype(np.uint16)
     distinct, numbers = numbered(shingles)
@@ -78,22 +87,24 @@ def _block_packs(block: int, doc_ids: np.ndarray, texts: pa.StringArray, width:
     elsewhere, _ = runs(np.sort((later_numbers << 16 | later_rows)[later_rows != first_rows[later_numbers]]))
     documents = (1 + np.bincount(elsewhere >> 16, minlength=len(distinct))).astype(np.uint16)
 
-    targets, columns = packs_by(distinct % buckets, distinct, first_rows, documents)
-    absent = pa.nulls(len(targets), pa.binary())
-    counted = [np.full(len(targets), block), targets, *columns, absent, absent]
+    sender = int(mix(np.array([block]))[0]) % network.tasks
     kept = [[values.tobytes()] for values in (shingles[later], later_rows, doc_ids, np.diff(bounds))]
-    home = [[block], [int(mix(np.array([block]))[0]) % buckets], *kept[:2], [None], *kept[2:]]
-    return pa.concat_tables(pa.table(part, _PACK_SCHEMA) for part in (counted, home))
+    home = pa.table([[block], [sender], *kept[:2], [None], *kept[2:]], _PACK_SCHEMA)
+    counted = _dealt(block, network.targets(distinct, 0, sender), distinct, first_rows, documents)
+    return pa.concat_tables([counted, home])
+
 
+def _received(packs: pa.Table, hop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles and counts in some packs. A block's counts take two bytes, and a relay's eight."""
+    counted = packs.filter(pc.is_valid(packs["documents"]))
+    return unpack(counted["shingles"], np.uint64)[0], unpack(counted["documents"], np.int64 if hop else np.uint16)[0]
 
-def _count_bucket(packs: pa.Table) -> pa.Table:
-    """Answer each block with its shingles that several documents have. Home rows pass through."""
+
+def _answers(packs: pa.Table, documents: np.ndarray) -> pa.Table:
+    """Answer each sender with those of its shingles that several ``documents`` have. Home rows pass through."""
     is_home = pc.is_null(packs["documents"])
     counted = packs.filter(pc.invert(is_home))
     (shingles, bounds), (rows, _) = unpack(counted["shingles"], np.uint64), unpack(counted["rows"], np.uint16)
-    _, numbers = numbered(shingles)
-    documents = np.bincount(numbers, unpack(counted["documents"], np.uint16)[0]).astype(np.int64)[numbers]
-
     shared = np.flatnonzero(documents > 1)
     shared_bounds = np.searchsorted(shared, bounds)
     columns = [pack(values[shared], shared_bounds) for values in (shingles, rows, documents)]
@@ -101,6 +112,31 @@ def _count_bucket(packs: pa.Table) -> pa.Table:
     return pa.concat_tables([answers.filter(np.diff(shared_bounds) > 0), packs.filter(is_home).cast(_PACK_SCHEMA)])
 
 
+def _answered(packs: DataFrame, network: Network, hop: int = 0) -> DataFrame:
+    """The answers to all packs. Only after the last hop has a task every mention of its shingles."""
+
+    def count_here(received: pa.Table) -> pa.Table:
+        shingles, documents = _received(received, hop)
+        _, numbers = numbered(shingles)
+        return _answers(received, np.bincount(numbers, documents).astype(np.int64)[numbers])
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        own, (shingles, documents) = received["bucket"][0].as_py(), sum_by_key(*_received(received, hop))
+        rows = np.zeros(len(shingles), np.uint16)
+        return _dealt(own, network.targets(shingles, hop + 1, own), shingles, rows, documents)
+
+    def pass_back(received: pa.Table, totals: pa.Table) -> pa.Table:
+        shared, documents = _received(totals, hop + 1)
+        return _answers(received, values_at(documents, places_in(shared, _received(received, hop)[0])))
+
+    by_bucket = packs.repartitionById(network.tasks, "bucket").groupBy("bucket")
+    if hop == network.hops - 1:
+        return by_bucket.applyInArrow(count_here, _PACKS)
+    totals = _answered(by_bucket.applyInArrow(ask_on, _PACKS), network, hop + 1)
+    returned = totals.selectExpr("INT(block) AS asker", "shingles", "documents").repartitionById(network.tasks, "asker")
+    return by_bucket.cogroup(returned.groupBy("asker")).applyInArrow(pass_back, _PACKS)
+
+
 def _block_profiles(packs: pa.Table, corpus_documents: int, smoothing: float, min_shared: float) -> pa.Table:
     is_home = pc.is_null(packs["documents"])
     home, answers = packs.filter(is_home), packs.filter(pc.invert(is_home))
@@ -133,7 +169,9 @@ def _block_profiles(packs: pa.Table, corpus_documents: int, smoothing: float, mi
     return pa.table(profiles).filter(1 - own_weight / total >= min_shared)
 
 
-def shingle_profiles(documents: DataFrame, width: int, smoothing: float, min_shared: float = 0) -> DataFrame:
+def shingle_profiles(
+    documents: DataFrame, width: int, smoothing: float, min_shared: float = 0, fan_out: int = FAN_OUT
+) -> DataFrame:
     """The weighted shingles of each row of ``documents`` (``doc_id``, never null, and ``text``).
 
     A shingle weighs its count in the text times ``1 + ln((N + s) / (n + s))``, where ``n`` of all ``N`` rows have it
@@ -144,20 +182,18 @@ def shingle_profiles(documents: DataFrame, width: int, smoothing: float, min_sha
     ``min_shared`` of their weight are left out, since no other row can be that similar to them.
     """
     corpus_documents, corpus_bytes = corpus_size(documents)
-    buckets = max(math.ceil(corpus_bytes / _BUCKET_BYTES), shuffle_partitions(documents))
+    network = Network.reaching(max(math.ceil(corpus_bytes / _BUCKET_BYTES), shuffle_partitions(documents)), fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_ids = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for rows, texts in blocks(batch["text"], _BLOCK_BYTES):
-                yield from _block_packs(next(block_ids), doc_ids[rows], texts, width, buckets).to_batches()
+                yield from _block_packs(next(block_ids), doc_ids[rows], texts, width, network).to_batches()
 
     def weigh(packs: pa.Table) -> pa.Table:
         return _block_profiles(packs, corpus_documents, smoothing, min_shared)
 
     # A fixed order gives a retried task the same blocks, so its packs fit those that other tasks have already read.
     ordered = documents.selectExpr("CAST(doc_id AS BIGINT)", "text").sortWithinPartitions("doc_id", "text")
-    by_bucket = ordered.mapInArrow(send, _PACKS).repartitionById(buckets, "bucket").groupBy("bucket")
-    answers = by_bucket.applyInArrow(_count_bucket, _PACKS)
-    return answers.groupBy("block").applyInArrow(weigh, PROFILES)
+    return _answered(ordered.mapInArrow(send, _PACKS), network).groupBy("block").applyInArrow(weigh, PROFILES)

@@ -1,13 +1,9 @@
 """Exact sums over very many string keys, most of which are too rare to matter.
 
-Keys travel in compressed packs, so a shuffle moves a few large values instead of a row per key. No task deals to more
-than ``fan_out`` others: where more buckets are needed, the keys pass through several relays, and each adds up what it
-received before dealing it on. A key that every task has seen is thereby summed in a tree too.
+Keys travel in compressed packs, so a shuffle moves a few large values instead of a row per key. See ``routing``.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -16,39 +12,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tallyworks.llm.arrays import mix, runs
+from tallyworks.llm.arrays import runs
+from tallyworks.llm.routing import FAN_OUT, Network
 from tallyworks.llm.texts import framed, release_memory, run_hashes
 
-FAN_OUT = 256
-
 _PACKS = "task int, pack binary"
 _HELD_KEYS = 1 << 20
 
 
-@dataclass(frozen=True)
-class _Network:
-    """``hops`` shuffles, each of which settles one more digit of a key's bucket, written in base ``radix``."""
-
-    hops: int
-    radix: int
-
-    @property
-    def tasks(self) -> int:
-        return self.radix**self.hops
-
-    def deal(self, counts: pa.Table, hop: int, sender: int) -> pa.RecordBatch:
-        """Pack keys for the tasks whose number differs from the sender's only in the digit of this hop."""
-        place = self.radix**hop
-        data, bounds = framed(counts["key"].combine_chunks(), b"<", b">")
-        inside = np.ones(len(data), bool)
-        inside[bounds[1:] - 1] = False
-        digits = (mix(run_hashes(data, bounds, inside)[0], hop) % np.uint64(self.radix)).astype(np.uint16)
-        order = np.argsort(digits, kind="stable")
-        ordered, (found, edges) = counts.take(order), runs(digits[order])
-        tasks = sender + (found.astype(np.int32) - sender // place % self.radix) * place
-        return pa.record_batch({"task": tasks, "pack": [_packed(ordered[a:b]) for a, b in pairwise(edges)]})
-
-
 def _packed(counts: pa.Table) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, counts.schema, options=options) as writer:
@@ -56,6 +27,16 @@ def _packed(counts: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _dealt(counts: pa.Table, network: Network, hop: int, sender: int) -> pa.RecordBatch:
+    data, bounds = framed(counts["key"].combine_chunks(), b"<", b">")
+    inside = np.ones(len(data), bool)
+    inside[bounds[1:] - 1] = False
+    targets = network.targets(run_hashes(data, bounds, inside)[0], hop, sender)
+    order = np.argsort(targets.astype(np.min_scalar_type(network.tasks)), kind="stable")
+    ordered, (tasks, edges) = counts.take(order), runs(targets[order])
+    return pa.record_batch({"task": tasks, "pack": [_packed(ordered[start:stop]) for start, stop in pairwise(edges)]})
+
+
 def _added(tables: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("count", "sum")])
     return pa.table({"key": sums["key"], "count": sums["count_sum"]})
@@ -84,16 +65,15 @@ def frequent_keys(
 
     One task holds the distinct keys of one of at least ``buckets`` buckets. Keys are compared as text, never by hash.
     """
-    hops = max(math.ceil(math.log(buckets, fan_out)), 1)
-    network = _Network(hops, math.ceil(buckets ** (1 / hops)))
+    network = Network.reaching(buckets, fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = TaskContext.get().partitionId() % network.tasks
-        yield from (network.deal(counts, 0, sender) for batch in batches for counts in count(batch) if len(counts))
+        sender = TaskContext.get().partitionId()
+        yield from (_dealt(counts, network, 0, sender) for batch in batches for counts in count(batch) if len(counts))
 
     def relay(hop: int) -> Callable:
         def pass_on(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield network.deal(_received(batches), hop, group[0].as_py())
+            yield _dealt(_received(batches), network, hop, group[0].as_py())
 
         return pass_on
 
@@ -102,7 +82,7 @@ def frequent_keys(
         release_memory()
 
     packs = rows.mapInArrow(send, _PACKS)
-    steps = [(relay(hop), _PACKS) for hop in range(1, hops)] + [(finish, "key string, count bigint")]
+    steps = [(relay(hop), _PACKS) for hop in range(1, network.hops)] + [(finish, "key string, count bigint")]
     for step, columns in steps:
         packs = packs.repartitionById(network.tasks, "task").groupBy("task").applyInArrow(step, columns)
     return packs

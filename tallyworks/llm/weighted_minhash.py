@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyworks.llm.arrays import bounds_of, mix, numbered, ranges, row_sums, slices, unpack
+from tallyworks.llm.arrays import bounds_of, mix, numbered, owners, ranges, row_sums, slices, unpack
 
 _FEATURES_PER_SLICE = 1 << 14
 
@@ -73,6 +73,47 @@ def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return common / (left.totals() + right.totals() - common)
 
 
+class _Prefixes:
+    """An exact filter for pairs (Xiao, Wang, Lin and Yu, 2008), with each row's features ordered from rare to common.
+
+    What comes before the first feature that two rows share counts against them. At a similarity of ``t``, that is at
+    most ``1 - t`` of either row, and ``(1 - t) / (1 + t)`` of the lighter one. Pages from one template differ by more
+    than that before the template begins, so they meet only where they share something rare.
+    """
+
+    def __init__(self, sets: WeightedSets, numbers: np.ndarray, threshold: float):
+        rows, holders, self._totals = owners(sets.bounds), np.bincount(numbers), sets.totals()
+        order = np.lexsort([numbers, holders[numbers], rows])
+        sums = np.append(0, np.cumsum(sets.weights[order]))
+        # The weight from each feature on, with a margin for the rounding of those sums.
+        rest = sums[sets.bounds[1:]][rows] - sums[:-1] + 1e-9 * sums[-1]
+        within = np.flatnonzero(rest >= threshold * self._totals[rows])
+        self._rows, self._features, self._rest = rows[within], numbers[order[within]], rest[within]
+        self._share = threshold / (1 + threshold)
+        self._early = self._rest >= 2 * self._share * self._totals[self._rows]
+
+        self._postings = np.lexsort([~self._early, self._features])
+        self._lengths = np.bincount(self._features, minlength=len(holders))
+        self._early_lengths = np.bincount(self._features[self._early], minlength=len(holders))
+        self._starts = bounds_of(self._lengths)
+
+    def partners(self, row: int) -> np.ndarray:
+        """The rows that may be similar to one, perhaps several times and among them that row."""
+        own = slice(*np.searchsorted(self._rows, [row, row + 1]))
+        features = self._features[own]
+        lengths = np.where(self._early[own], self._lengths[features], self._early_lengths[features])
+        others = self._postings[ranges(self._starts[features], lengths)]
+        rows, most = self._rows[others], np.minimum(self._rest[others], np.repeat(self._rest[own], lengths))
+        return rows[most >= self._share * (self._totals[rows] + self._totals[row])]
+
+
+def _common_weights(sets: WeightedSets, numbers: np.ndarray, dense: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What some rows have in common with the one whose weights are spread out in ``dense``."""
+    lengths = sets.bounds[rows + 1] - sets.bounds[rows]
+    entries = ranges(sets.bounds[rows], lengths)
+    return row_sums(np.minimum(dense[numbers[entries]], sets.weights[entries]), bounds_of(lengths))
+
+
 def spanning_links(
     sets: WeightedSets, keys: np.ndarray, classes: np.ndarray, sides: np.ndarray, threshold: float
 ) -> list[tuple[int, int]]:
@@ -81,20 +122,20 @@ def spanning_links(
     If the rows come from two ``sides``, only rows of different sides are compared.
     """
     distinct, numbers = numbered(sets.features)
-    lengths, totals, dense = np.diff(sets.bounds), sets.totals(), np.zeros(len(distinct))
+    prefixes, totals, dense = _Prefixes(sets, numbers, threshold), sets.totals(), np.zeros(len(distinct))
     smaller_side = sides if 2 * sides.sum() < len(sides) else ~sides
     waiting, classes, links = ~smaller_side, classes.copy(), []
     for row in np.flatnonzero(smaller_side if smaller_side.any() else waiting):
         waiting[row] = False
-        partners = np.flatnonzero(waiting & (classes != classes[row]))
+        partners = prefixes.partners(row)
+        partners = np.unique(partners[waiting[partners] & (classes[partners] != classes[row])])
         partners = partners[(keys[partners] == keys[row]).any(axis=1)]
-        most = np.minimum(totals[partners] - sets.own_weights[partners], totals[row] - sets.own_weights[row])
-        partners = partners[most >= threshold * (totals[partners] + totals[row] - most)]
+        if not len(partners):
+            continue
 
         span = slice(sets.bounds[row], sets.bounds[row + 1])
         dense[numbers[span]] = sets.weights[span]
-        entries = ranges(sets.bounds[partners], lengths[partners])
-        common = row_sums(np.minimum(dense[numbers[entries]], sets.weights[entries]), bounds_of(lengths[partners]))
+        common = _common_weights(sets, numbers, dense, partners)
         dense[numbers[span]] = 0
 
         joined = np.unique(classes[partners[common >= threshold * (totals[partners] + totals[row] - common)]])

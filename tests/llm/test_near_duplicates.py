@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyworks.llm import near_duplicates, queries
+from tallyworks.llm import near_duplicates, queries, weighted_minhash
 from tallyworks.llm.arrays import bounds_of, mix
 from tallyworks.llm.near_duplicates import DuplicatePolicy, drop_duplicates, duplicate_classes
 from tallyworks.llm.shingles import shingle_profiles
@@ -50,11 +50,12 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(seed):
     assert (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.03)
 
 
-def test_weights_rest_on_exact_document_frequencies(wide_spark):
+@pytest.mark.parametrize("fan_out", [8, 2])
+def test_weights_rest_on_exact_document_frequencies_over_any_number_of_hops(wide_spark, fan_out):
     chance = random.Random(1)
     texts = {number: " ".join(chance.choices("abc", k=chance.randrange(60))) for number in range(80)}
     expected = weighted_shingles(texts, smoothing=0)
-    profiles = shingle_profiles(frame(wide_spark, DOCUMENTS, texts.items()), 5, smoothing=0).collect()
+    profiles = shingle_profiles(frame(wide_spark, DOCUMENTS, texts.items()), 5, smoothing=0, fan_out=fan_out).collect()
     totals = {row.doc_id: np.frombuffer(row.weights).sum() + row.own_weight for row in profiles}
     assert totals == pytest.approx({doc_id: sum(row.values()) for doc_id, row in expected.items()})
 
@@ -76,6 +77,24 @@ def test_classes_equal_those_of_all_pairs_in_families_around_the_threshold(wide_
     assert stray_links
 
 
+def test_doubling_a_family_just_under_the_threshold_about_doubles_the_comparisons(monkeypatch):
+    compared, compare = Counter(), weighted_minhash._common_weights
+
+    def counted(sets, numbers, dense, rows):
+        compared[len(sets.own_weights)] += len(rows)
+        return compare(sets, numbers, dense, rows)
+
+    monkeypatch.setattr(weighted_minhash, "_common_weights", counted)
+    for size in (500, 1000, 2000):
+        # Every page fills a template of 85 features with 15 that it partly shares with its neighbours.
+        pages = [[*range(85), *range(100 + 4 * page, 115 + 4 * page)] for page in range(size)]
+        features = np.array(pages, np.uint64).ravel()
+        sets = WeightedSets(features, np.ones(len(features)), bounds_of([100] * size), np.zeros(size))
+        links = weighted_minhash.spanning_links(sets, np.zeros((size, 1)), np.arange(size), np.zeros(size, bool), 0.8)
+        assert len(links) == size - 1
+    assert all(compared[size] < 3 * size for size in (500, 1000, 2000))
+
+
 def test_the_sample_documents_get_the_classes_of_all_pairs(spark, small_dir):
     expected = classes_of_all_pairs(by_key(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text"))
     assert any(size > 1 for *_, size in expected)
