@@ -58,7 +58,7 @@ class BytePairCodec:
     """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library, which it agrees with id for id.
 
     The merges are compiled once and broadcast; their size is the vocabulary's, whatever the corpus. Each text is coded
-    alone and whole, so repeated rows get equal results and nothing is shuffled.
+    alone and whole, so repeated rows get equal results, an empty table stays empty and nothing is shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str]):

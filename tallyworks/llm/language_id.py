@@ -183,7 +183,7 @@ def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned. Ties
     go to the language with more training documents, then by name. Each row is judged alone, and nothing is shuffled.
-    Columns with either new name are replaced.
+    Columns with either new name are replaced, and an empty table stays empty.
     """
     rows = documents.drop("lang_pred", "score")
     predicted = rows.select(F.struct("*").alias("row"), _prediction(rows, filters).alias("found"))

@@ -1,14 +1,16 @@
 """Language filters: their error rates, and accuracy on texts that they never saw."""
 
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyworks.llm import queries
-from tallyworks.llm.language_id import LanguageFilters, drop_unrecognised, learn_languages, with_language
+from tallyworks.llm.language_id import LanguageFilters, ProfilePolicy, drop_unrecognised, learn_languages, with_language
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
 from tests.support import assert_same_rows, by_key, frame, plan_of, tuples, write_parquet
 
@@ -48,6 +50,39 @@ def test_new_texts_get_their_language_and_odd_ones_a_defined_answer(spark, filte
     assert with_language(rows.limit(0), filters).isEmpty()
 
 
+def plain_grams(text):
+    words = re.findall("[a-z\xc0-\u1fff]+", text.lower().replace("ß", "ss"))
+    spaced = " ".join(["", *words, ""]).encode()
+    return [spaced[at : at + length] for length in (3, 5) for at in range(len(spaced) - length + 1)]
+
+
+def exact_sets(rows, policy):
+    counts = defaultdict(Counter)
+    for _, text, language in rows:
+        counts[language].update(plain_grams(text))
+    totals, greatest = {language: count.total() for language, count in counts.items()}, Counter()
+    shares = {name: Counter({gram: n / totals[name] for gram, n in count.items()}) for name, count in counts.items()}
+    for own in shares.values():
+        greatest |= own
+    least = {gram: max(policy.min_share, policy.min_affinity * share) for gram, share in greatest.items()}
+    return {language: {gram for gram, share in own.items() if share >= least[gram]} for language, own in shares.items()}
+
+
+@pytest.mark.parametrize("policy", [ProfilePolicy(), ProfilePolicy(min_share=2e-4, min_affinity=0.6)])
+def test_scores_are_those_of_exact_sets_of_n_grams(spark, small_dir, policy):
+    chance = random.Random(5)
+    rows = tuples(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text", "lang")
+    rows += [(None, f"{prose(chance, 90, language)} {prose(chance, 30)}", language) for language in [*SYLLABLES] * 9]
+    learned, unseen = rows[::2], [row for row in rows[1::2] if len(set(plain_grams(row[1]))) > 300]
+    sets, errors = exact_sets(learned, policy), []
+    filters = learn_languages(frame(spark, LABELLED, learned), policy)
+    for row in with_language(frame(spark, LABELLED, unseen), filters).collect():
+        exact = {language: np.mean([gram in own for gram in plain_grams(row.text)]) for language, own in sets.items()}
+        assert exact[row.lang_pred] >= max(exact.values()) - 0.02
+        errors.append(row.score - exact[row.lang_pred])
+    assert len(errors) > 80 and max(map(abs, errors)) < 0.03 and abs(np.mean(errors)) < 0.002
+
+
 def test_texts_in_no_known_language_are_dropped(spark, filters):
     chance = random.Random(4)
     good = [(None, prose(chance, 9, language), None) for language in SYLLABLES] * 2
