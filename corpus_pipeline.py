@@ -1,7 +1,8 @@
 """From raw documents to token ids: recognised languages only, without near duplicates or benchmark items.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. The first three
-return rows of their input unchanged, whatever other columns those have, and an empty table passes through all four.
+return rows of their input unchanged, whatever other columns those have. All four read texts whole, however long, and an
+empty table passes through them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,47 +11,46 @@ from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.language_id import drop_unrecognised, learn_languages
 from tallyworks.llm.near_duplicates import drop_duplicates
 from tallyworks.llm.queries import encoded_documents
-from tallyworks.sources.scratch import materialize
+from tallyworks.session import derived_session, in_session
+from tallyworks.sources.folders import Folder
+from tallyworks.sources.scratch import scratch_path, scratch_scope
+from tallyworks.sources.store import Batch, TableStore
 from tallyworks.sources.tables import open_tables
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
-def _use_small_batches(spark: SparkSession) -> None:
+def _in_small_batches(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Unless told otherwise, hand texts to Python in small batches. Each exists in several copies outside the heap."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return in_session(derived_session(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, BATCH_BYTES)}), docs)
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that are in none of them.
 
     Null texts and texts without a letter go. A row without ``lang`` or ``doc_id`` is judged by its text like any other,
-    and repeated rows stay or go together.
+    a very long text by all of it, and repeated rows stay or go together.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(spark, docs)
     return drop_unrecognised(docs, learn_languages(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates.
+    """Keep the document with the smallest id of each class of near duplicates, comparing even very long ones in full.
 
     Repeated rows become one, null text counts as empty, and a row without an id yields to a duplicate that has one.
     """
-    _use_small_batches(spark)
-    return drop_duplicates(docs)
+    return drop_duplicates(_in_small_batches(spark, docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``. Null and empty texts hold none, and stay."""
-    _use_small_batches(spark)
-    return drop_contaminated(docs, open_tables(spark, sf_dir)["benchmark"])
+    """Drop documents that hold an item of the table ``benchmark``, however far in. Null and empty texts stay."""
+    return drop_contaminated(_in_small_batches(spark, docs), open_tables(spark, sf_dir)["benchmark"])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id`` its token ids, and digests that prove the round trip. Null text has no tokens."""
-    _use_small_batches(spark)
-    return encoded_documents(docs)
+    """Give each row's ``doc_id`` all its token ids, and digests that prove the round trip. Null text has no tokens."""
+    return encoded_documents(_in_small_batches(spark, docs))
 
 
 STAGES = [
@@ -61,9 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared storage and read from there."""
-    docs = open_tables(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def _stored_result(spark: SparkSession, sf_dir: str, stages: int, work_dir: str | None) -> DataFrame:
+    """What the first few stages give. All that was stored only to compute it is freed as soon as it is written."""
+    if not stages:
+        return open_tables(spark, sf_dir)["documents"]
+    name, stage = STAGES[stages - 1]
+    store = TableStore(spark, f"{work_dir}/{name}" if work_dir else scratch_path(spark, name))
+    source = Batch(Folder(spark, sf_dir).uri)
+    if name in store and not store.has_applied(source):
+        raise FileExistsError(f"{work_dir} holds the work on other documents than those of {sf_dir}")
+    if name not in store:
+        with scratch_scope(spark):
+            docs = _stored_result(spark, sf_dir, stages - 1, work_dir)
+            store.write(replace={name: stage(spark, docs, sf_dir)}, batch=source)
+    return store[name]
+
+
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written to shared storage and read from there.
+
+    Results in a ``work_dir`` are kept, so a run that stopped resumes after its last finished stage.
+    """
+    return _stored_result(spark, sf_dir, len(STAGES), work_dir)

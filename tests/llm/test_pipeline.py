@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, scratch_path
 from tests.llm.corpus import edited, prose
 from tests.support import assert_same_rows, frame, tuples, write_parquet
 
@@ -41,3 +44,41 @@ def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", SCHEMA, [])
     write_parquet(tmp_path / "benchmark.parquet", BENCHMARK, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_every_later_stage_takes_null_empty_and_very_long_texts_on_its_own(spark, tmp_path):
+    chance = random.Random(2)
+    write_parquet(tmp_path / "benchmark.parquet", BENCHMARK, [(1, prose(chance, 30))])
+    texts = [None, "", " ", prose(chance, 100_000), None]
+    docs = frame(spark, SCHEMA, [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    results = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES[1:]}
+    assert sorted(tuples(results["near_dedup"], "doc_id")) == [(0,), (2,), (3,)]
+    assert_same_rows(results["decontamination"], docs)
+    expected = [(bool(text), hashlib.sha256((text or "").encode()).hexdigest()) for text in texts]
+    assert_same_rows(results["bpe_encoding"].selectExpr("n_tokens > 0", "decoded_sha256"), expected)
+
+
+def test_a_run_leaves_the_session_as_it_was_and_only_its_result_in_scratch_space(spark, small_dir):
+    scratch, settings = Path(scratch_path(spark, "probe").removeprefix("file:")).parent, spark.conf.getAll
+    before = set(scratch.iterdir())
+    assert not corpus_pipeline.run(spark, small_dir).isEmpty()
+    assert [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before] == ["bpe_encoding"]
+    assert spark.conf.getAll == settings
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name, _ in corpus_pipeline.STAGES])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, small_dir, str(tmp_path)).count() == calls[0] // 16
+    assert calls == [calls[0] // share for share in (1, 2, 4, 4, 8)]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, medium_dir, str(tmp_path))
