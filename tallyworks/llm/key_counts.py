@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import mix, numbered, pack, packs_by, sum_by_key, unpack
+from tallyworks.llm.routing import FAN_OUT, grouped_by_number
 from tallyworks.llm.texts import blocks, corpus_size
 from tallyworks.operators.joins import shuffle_partitions
 from tallyworks.sources.scratch import materialize
@@ -24,6 +25,9 @@ from tallyworks.sources.scratch import materialize
 Counts = tuple[np.ndarray, np.ndarray]
 KeyFunction = Callable[[np.ndarray], np.ndarray]
 
+_QUESTIONS = "desk bigint, asker int, keys binary"
+_ANSWERS = "asker int, keys binary, values binary"
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -31,12 +35,14 @@ class Sizing:
 
     There is a shard, and a group of documents, for every ``group_bytes`` of text. A task holds about ``held_keys``
     distinct keys before it sends them, adds up the counts of ``fan_in`` groups, or answers from ``served_keys`` counts.
+    Where it would have to ask more than ``fan_out`` shards, it asks that many relays, each of which speaks for as many.
     """
 
     group_bytes: int = 16 << 20
     held_keys: int = 1_000_000
     fan_in: int = 256
     served_keys: int = 250_000
+    fan_out: int = FAN_OUT
 
 
 def _added(parts: list[Counts]) -> Counts:
@@ -95,29 +101,38 @@ def count_keys(
 ) -> KeyCounts:
     """Count all keys that ``keys_of`` finds in the batches of ``rows``, which have a ``text``."""
     groups = max(math.ceil(corpus_size(rows)[1] / sizing.group_bytes), 1)
-    shards = _power_of_two(max(groups, shuffle_partitions(rows)))
+    shards, growth = _power_of_two(max(groups, shuffle_partitions(rows))), _power_of_two(sizing.fan_in)
     schema = "shard bigint, origin bigint, keys binary, counts binary"
 
+    def dealt(counted: Counts, parts: int, origin: int) -> pa.RecordBatch:
+        targets, columns = packs_by(mix(family(counted[0])) % parts, *counted)
+        senders = np.full(len(targets), origin)
+        return pa.record_batch([targets, senders, *columns], ["shard", "origin", "keys", "counts"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _tallies((keys for batch in batches for keys in keys_of(batch)), sizing.held_keys):
-            targets, columns = packs_by(mix(family(keys)) % shards, keys, counts)
-            origin = np.full(len(targets), TaskContext.get().partitionId())
-            yield pa.record_batch([targets, origin, *columns], ["shard", "origin", "keys", "counts"])
+        for counted in _tallies((keys for batch in batches for keys in keys_of(batch)), sizing.held_keys):
+            yield dealt(counted, min(growth, shards), TaskContext.get().partitionId())
+
+    def relay(parts: int) -> Callable:
+        def deal_on(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for counted in _totals(map(unpack_counts, batches), sizing.held_keys, release=True):
+                yield dealt(counted, parts, group[1].as_py())
+
+        return deal_on
 
     def add(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _totals(map(unpack_counts, batches), sizing.held_keys, release=False):
-            row = {"shard": group[0].as_py(), "origin": group[1].as_py()}
-            row |= {"keys": keys.tobytes(), "counts": counts.tobytes(), "demand": np.minimum(counts / groups, 1).sum()}
-            yield pa.RecordBatch.from_pylist([row])
-
-    # The counts of a shard meet in a tree, so that no task hears from the whole of a large corpus.
-    packs, origins = rows.mapInArrow(send, schema), groups
-    while True:
-        origins = math.ceil(origins / sizing.fan_in)
+            row = {"keys": keys.tobytes(), "counts": counts.tobytes(), "demand": np.minimum(counts / groups, 1).sum()}
+            yield pa.RecordBatch.from_pylist([{"shard": group[0].as_py()} | row])
+
+    # The counts meet in a tree. Each level merges origins and splits shards, so no task deals with them all.
+    packs, parts, origins = rows.mapInArrow(send, schema), min(growth, shards), math.ceil(groups / sizing.fan_in)
+    while origins > 1 or parts < shards:
         merged = packs.withColumn("origin", F.col("origin") % origins).groupBy("shard", "origin")
-        packs = merged.applyInArrow(add, f"{schema}, demand double")
-        if origins == 1:
-            return KeyCounts(materialize(packs.drop("origin")), shards, family)
+        parts, origins = min(parts * growth, shards), math.ceil(origins / sizing.fan_in)
+        packs = merged.applyInArrow(relay(parts), schema)
+    table = packs.groupBy("shard").applyInArrow(add, "shard bigint, keys binary, counts binary, demand double")
+    return KeyCounts(materialize(table), shards, family)
 
 
 def _desks(counts: KeyCounts, groups: float, sizing: Sizing) -> tuple[DataFrame, np.ndarray]:
@@ -137,6 +152,20 @@ def _desks(counts: KeyCounts, groups: float, sizing: Sizing) -> tuple[DataFrame,
     return table.select(desk, "keys", "counts"), np.array([busy.get(shard, usual) for shard in range(shards)])
 
 
+def _answers(questions: pa.Table, value_of: KeyFunction) -> pa.Table:
+    keys, bounds = unpack(questions["keys"], np.uint64)
+    distinct, places = numbered(keys)
+    values = value_of(distinct).astype(np.float64)[places]
+    return pa.table({"asker": questions["asker"], "keys": pack(keys, bounds), "values": pack(values, bounds)})
+
+
+def _value_function(answers: pa.Table) -> KeyFunction:
+    distinct, places = numbered(unpack(answers["keys"], np.uint64)[0])
+    index, values = pd.Index(distinct), np.zeros(len(distinct))
+    values[places] = unpack(answers["values"], np.float64)[0]
+    return lambda keys: values[index.get_indexer(keys)]
+
+
 def consult(
     documents: DataFrame,
     counts: KeyCounts,
@@ -157,41 +186,45 @@ def consult(
     groups = max(full_groups, shuffle_partitions(rows))
     # A group's distinct keys grow about as the square root of its size, so many small groups ask like fewer full ones.
     counts_by_desk, desks = _desks(counts, math.sqrt(groups * full_groups), sizing)
-    shards, family = len(desks), counts.family
+    shards, family, growth = len(desks), counts.family, _power_of_two(sizing.fan_out)
+
+    def dealt(keys: np.ndarray, asker: int, settled: int) -> pa.RecordBatch:
+        """Pass on keys that agree in their shard modulo ``settled``: to the desks, or else to the next relays."""
+        parts, lane = min(settled * growth, shards), asker // settled
+        targets, (packed,) = packs_by(mix(family(keys)) % parts, keys)
+        lanes = lane % desks[targets] if parts == shards else lane // growth
+        values = [lanes * parts + targets, np.full(len(targets), asker, np.int32), packed]
+        return pa.record_batch(values, ["desk", "asker", "keys"])
 
     def ask(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = group[0].as_py()
         for keys, _ in _tallies((keys for batch in batches for keys in keys_of(batch)), sizing.held_keys):
-            targets, (packed,) = packs_by(mix(family(keys)) % shards, keys)
-            values = [number % desks[targets] * shards + targets, np.full(len(targets), number, np.int32), packed]
-            yield pa.record_batch(values, ["desk", "asker", "keys"])
+            yield dealt(keys, group[0].as_py(), 1)
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, bounds = unpack(questions["keys"], np.uint64)
-        distinct, places = numbered(keys)
-        values = evaluate(distinct, unpack_counts(stored)).astype(np.float64)[places]
-        return pa.table({"asker": questions["asker"], "keys": pack(keys, bounds), "values": pack(values, bounds)})
+        return _answers(questions, lambda keys: evaluate(keys, unpack_counts(stored)))
+
+    def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(questions, _value_function(answers))
+
+    def answered(questions: DataFrame, parts: int) -> DataFrame:
+        def ask_on(asked: pa.Table) -> pa.Table:
+            return pa.table(dealt(numbered(unpack(asked["keys"], np.uint64)[0])[0], asked["desk"][0].as_py(), parts))
+
+        by_desk = questions.groupBy("desk")
+        if parts >= shards:
+            return by_desk.cogroup(counts_by_desk.groupBy("desk")).applyInArrow(answer, _ANSWERS)
+        relayed = answered(by_desk.applyInArrow(ask_on, _QUESTIONS), parts * growth)
+        by_relay = relayed.selectExpr("BIGINT(asker) AS relay", "keys", "values").groupBy("relay")
+        return by_desk.cogroup(by_relay).applyInArrow(pass_back, _ANSWERS)
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-        distinct, places = numbered(unpack(answers["keys"], np.uint64)[0])
-        index, values = pd.Index(distinct), np.zeros(len(distinct))
-        values[places] = unpack(answers["values"], np.float64)[0]
-        summaries = [
-            pa.table(summarize(texts, lambda keys: values[index.get_indexer(keys)]))
-            for chunk in group["text"].chunks
-            for _, texts in blocks(chunk)
-        ]
+        value_of = _value_function(answers)
+        chunks = group["text"].chunks
+        summaries = [pa.table(summarize(texts, value_of)) for chunk in chunks for _, texts in blocks(chunk)]
         return pa.concat_tables(summaries).add_column(0, "doc_id", group["doc_id"])
 
-    # Each group gets a task of its own, where hashing would give some tasks several and others none.
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
-    grouped = dealt.repartitionById(groups, "group").groupBy("group")
-    questions = grouped.applyInArrow(ask, "desk bigint, asker int, keys binary")
-    answers = (
-        questions.groupBy("desk")
-        .cogroup(counts_by_desk.groupBy("desk"))
-        .applyInArrow(answer, "asker int, keys binary, values binary")
-    )
+    numbers = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
+    grouped = grouped_by_number(rows.withColumn("group", numbers), "group", groups)
+    by_asker = grouped_by_number(answered(grouped.applyInArrow(ask, _QUESTIONS), growth), "asker", groups)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    answered = answers.repartitionById(groups, "asker").groupBy("asker")
-    return grouped.cogroup(answered).applyInArrow(score, f"doc_id {id_type}, {columns}")
+    return grouped.cogroup(by_asker).applyInArrow(score, f"doc_id {id_type}, {columns}")

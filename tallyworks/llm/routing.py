@@ -9,10 +9,17 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyworks.llm.arrays import mix
 
 FAN_OUT = 8192
+MAX_PARTITIONS = 100_000
+
+
+def grouped_by_number(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Deal the groups 0 to ``count`` to tasks in turn, where hashing would give some tasks several and others none."""
+    return rows.repartitionById(min(count, MAX_PARTITIONS), number).groupBy(number)
 
 
 @dataclass(frozen=True)

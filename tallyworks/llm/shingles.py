@@ -30,7 +30,7 @@ from tallyworks.llm.arrays import (
     unpack,
     values_at,
 )
-from tallyworks.llm.routing import FAN_OUT, Network
+from tallyworks.llm.routing import FAN_OUT, Network, grouped_by_number
 from tallyworks.llm.texts import blocks, corpus_size, folded, framed, run_hashes, word_hashes
 from tallyworks.operators.joins import shuffle_partitions
 
@@ -129,12 +129,12 @@ def _answered(packs: DataFrame, network: Network, hop: int = 0) -> DataFrame:
         shared, documents = _received(totals, hop + 1)
         return _answers(received, values_at(documents, places_in(shared, _received(received, hop)[0])))
 
-    by_bucket = packs.repartitionById(network.tasks, "bucket").groupBy("bucket")
+    by_bucket = grouped_by_number(packs, "bucket", network.tasks)
     if hop == network.hops - 1:
         return by_bucket.applyInArrow(count_here, _PACKS)
     totals = _answered(by_bucket.applyInArrow(ask_on, _PACKS), network, hop + 1)
-    returned = totals.selectExpr("INT(block) AS asker", "shingles", "documents").repartitionById(network.tasks, "asker")
-    return by_bucket.cogroup(returned.groupBy("asker")).applyInArrow(pass_back, _PACKS)
+    returned = totals.selectExpr("INT(block) AS asker", "shingles", "documents")
+    return by_bucket.cogroup(grouped_by_number(returned, "asker", network.tasks)).applyInArrow(pass_back, _PACKS)
 
 
 def _block_profiles(packs: pa.Table, corpus_documents: int, smoothing: float, min_shared: float) -> pa.Table:

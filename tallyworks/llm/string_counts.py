@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyworks.llm.arrays import runs
-from tallyworks.llm.routing import FAN_OUT, Network
+from tallyworks.llm.routing import FAN_OUT, Network, grouped_by_number
 from tallyworks.llm.texts import framed, release_memory, run_hashes
 
 _PACKS = "task int, pack binary"
@@ -84,5 +84,5 @@ def frequent_keys(
     packs = rows.mapInArrow(send, _PACKS)
     steps = [(relay(hop), _PACKS) for hop in range(1, network.hops)] + [(finish, "key string, count bigint")]
     for step, columns in steps:
-        packs = packs.repartitionById(network.tasks, "task").groupBy("task").applyInArrow(step, columns)
+        packs = grouped_by_number(packs, "task", network.tasks).applyInArrow(step, columns)
     return packs

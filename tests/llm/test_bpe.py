@@ -63,6 +63,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, codec, library):
     assert whole["decoded"].to_pylist() == expected and "Exchange" not in plan_of(found)
 
 
+def test_the_round_trip_takes_null_and_empty_text_and_an_empty_table(spark, codec, library):
+    rows = frame(spark, DOCUMENTS, enumerate(ODD_TEXTS))
+    expected = [((library.encode(text or "").ids, text or ""),) for text in ODD_TEXTS]
+    assert tuples(rows.select(codec.round_trip("text"))) == expected
+    assert rows.limit(0).select(codec.round_trip("text")).collect() == []
+
+
 def test_any_ids_decode_as_in_the_library(spark, codec, library):
     chance = random.Random(3)
     lists = [chance.choices([*range(300), 50_256, 50_257, 99_999], k=chance.randrange(9)) for _ in range(1000)]

@@ -74,7 +74,7 @@ def test_many_small_shards_give_the_scores_of_the_plain_model(wide_spark, order)
     chance = random.Random(2)
     training = [prose(chance, 50) for _ in range(20)] + ODD_TEXTS[:7] * 2
     rows = [*enumerate(training[:3] + ODD_TEXTS + [prose(chance, 80, "bb")]), (None, "ka"), (None, "ka")]
-    tiny = Sizing(group_bytes=1000, held_keys=50, fan_in=3, served_keys=500)
+    tiny = Sizing(group_bytes=1000, held_keys=50, fan_in=3, served_keys=500, fan_out=2)
     model = lm_scoring.train(frame(wide_spark, DOCUMENTS, enumerate(training)), order, tiny)
     scored = frame(wide_spark, f"{DOCUMENTS}, score string, group string", [(*row, "a", "b") for row in rows])
     assert model.counts.table.count() > 8
