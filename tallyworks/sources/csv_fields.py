@@ -16,7 +16,7 @@ from tallyworks.session import ship_with_tasks
 from tallyworks.sources.csv_splits import Stretch, parse_records
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.folders import open_file
-from tallyworks.sources.stored_files import Listing, block_bytes_for, list_files, read_lines
+from tallyworks.sources.stored_files import Listing, list_files, read_lines
 
 # What writers and file managers leave beside part files: markers, checksums, attributes and unfinished output.
 _LEFTOVERS = (
@@ -71,10 +71,6 @@ def read_fields(spark: SparkSession, path: str, names: list[str] | None = None)
     listing = list_files(spark, path, ignored=_LEFTOVERS)
     names = names or _first_header(spark, listing)
     usable = distinct_names(name or f"column_{number}" for number, name in enumerate(names, start=1))
-    block_bytes = block_bytes_for(spark, sum(listing.sizes.values()))
-    return parse_records(
-        read_lines(spark, listing.roots, block_bytes),
-        partial(_parse, names, usable),
-        StructType([StructField(name, StringType()) for name in usable]),
-        any_cut=any(size > block_bytes for size in listing.sizes.values()),
-    )
+    lines, any_cut = read_lines(spark, listing.roots, listing.sizes)
+    schema = StructType([StructField(name, StringType()) for name in usable])
+    return parse_records(lines, partial(_parse, names, usable), schema, any_cut=any_cut)

@@ -29,7 +29,7 @@ class Quotes:
     """The quotes and line breaks of some whole lines, to be read from either state."""
 
     def __init__(self, lines: bytes | memoryview):
-        # The last byte is a line feed, and so also serves as the byte before the first.
+        # The last byte is a line break, and so also serves as the byte before the first.
         data = np.frombuffer(lines, np.uint8)
         quotes = np.flatnonzero(data == ord('"'))
         starts, stops = quotes[data[quotes - 1] != ord('"')], quotes[data[quotes + 1] != ord('"')] + 1

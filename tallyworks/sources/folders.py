@@ -81,7 +81,7 @@ class Folder:
 
     def open(self, name: str) -> BinaryIO:
         """A file, to read a small part of it here instead of in a task."""
-        return io.BufferedReader(_InputStream(self._file_system.open(self._hadoop_path(self / name))))
+        return io.BufferedReader(_InputStream(self._stream_of(self / name)))
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self / name))
@@ -92,10 +92,9 @@ class Folder:
 
     def copy_in(self, source: str, name: str) -> None:
         """Stream a file of any storage into a new file. The source stays as it is."""
-        settings, path = self._spark._jsc.hadoopConfiguration(), self._hadoop_path(source)
-        reader = path.getFileSystem(settings).open(path)
-        writer = self._file_system.create(self._hadoop_path(self / name), False)
-        getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(reader, writer, settings, True)
+        reader, writer = self._stream_of(source), self._file_system.create(self._hadoop_path(self / name), False)
+        streams = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils")
+        streams.copyBytes(reader, writer, self._spark._jsc.hadoopConfiguration(), True)
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
@@ -124,6 +123,12 @@ class Folder:
         finally:
             self._file_system.delete(self._hadoop_path(made), True)
 
+    def _stream_of(self, address: str) -> JavaObject:
+        path = self._hadoop_path(address)
+        storage = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        # Hadoop can't name the checksum file of a local file with a colon, so that is read without one.
+        return (storage.getRaw() if address.startswith("file:") and ":" in path.getName() else storage).open(path)
+
 
 def open_file(spark: SparkSession, address: str) -> BinaryIO:
     folder, _, name = address.rpartition("/")

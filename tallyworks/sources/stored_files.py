@@ -1,26 +1,32 @@
 """The bytes of stored files, read by Spark's own sources, so that any storage the session can open will do."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.session import derived_session, in_session
-from tallyworks.sources.folders import Folder
+from tallyworks.sources.folders import Folder, open_file
 from tallyworks.sources.scratch import scratch_path
 
 MIN_BLOCK_BYTES = 4 << 20
 
+_SNIFFED_BYTES = 1 << 16
 _HIDDEN_FROM_SPARK = re.compile(r"\.|_[^=]*\Z")
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 class Listing(NamedTuple):
     """The files below a ``path``, and the ``roots`` from which Spark's readers find all that aren't empty.
 
     Those readers pass over names that start with a dot or an underscore. Such a folder is a root of its own, and such
-    a file is read from a copy, at the same place below ``copies`` but with a letter put before each name.
+    a file is read from a copy, as is one with a colon in its name. It lies at the same place below ``copies``, but
+    with each name escaped and a letter put before it.
     """
 
     path: str
@@ -30,10 +36,10 @@ class Listing(NamedTuple):
 
     def address(self, url: Column) -> Column:
         """Where a file really lies, given the ``_metadata.file_path`` at which Spark read it."""
-        read_at = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+        read_at = _unescaped(url)
         if not self.copies:
             return read_at
-        inner = F.replace(F.substr(read_at, F.lit(len(self.copies) + 1)), F.lit("/c"), F.lit("/"))
+        inner = _unescaped(F.replace(F.substr(read_at, F.lit(len(self.copies) + 1)), F.lit("/c"), F.lit("/")))
         original = F.concat(F.lit(self.path.rpartition("/")[0]), inner)
         return F.when(read_at.startswith(self.copies), original).otherwise(read_at)
 
@@ -46,15 +52,15 @@ def list_files(spark: SparkSession, path: str, ignored: str = "(?!)") -> Listing
     roots, hidden = {root}, []
     for address in sizes:
         names = (name + address[len(root) :]).split("/")
-        for depth in (depth for depth, each in enumerate(names, start=1) if _HIDDEN_FROM_SPARK.match(each)):
-            if depth < len(names):
-                roots.add("/".join([parent, *names[:depth]]))
-            elif sizes[address]:
-                hidden.append(names)
+        depths = (depth for depth, each in enumerate(names[:-1], start=1) if _HIDDEN_FROM_SPARK.match(each))
+        roots.update("/".join([parent, *names[:depth]]) for depth in depths)
+        if sizes[address] and (_HIDDEN_FROM_SPARK.match(names[-1]) or ":" in names[-1]):
+            hidden.append(names)
 
     copies = Folder(spark, scratch_path(spark, "copies")).uri if hidden else None
     for names in hidden:
-        Folder(spark, copies).copy_in("/".join([parent, *names]), "/".join(f"c{each}" for each in names))
+        escaped = "/".join(f"c{each}" for each in names).replace("%", "%25").replace(":", "%3A")
+        Folder(spark, copies).copy_in("/".join([parent, *names]), escaped)
     return Listing(root, sizes, sorted(roots | ({copies} if copies else set())), copies)
 
 
@@ -64,8 +70,9 @@ def literal_path(path: str) -> str:
 
 
 def scan(spark: SparkSession, source: str, roots: Iterable[str], **options: str) -> DataFrame:
-    """Read everything at or below some paths."""
-    return spark.read.format(source).options(recursiveFileLookup="true", **options).load(list(map(literal_path, roots)))
+    """Read the files at or below the ``roots`` of a listing."""
+    reader = spark.read.format(source).options(recursiveFileLookup="true", **options)
+    return reader.load(list(map(literal_path, roots))).where("NOT contains(_metadata.file_name, ':')")
 
 
 def max_block_bytes(spark: SparkSession) -> int:
@@ -73,32 +80,43 @@ def max_block_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def block_bytes_for(spark: SparkSession, total_bytes: int) -> int:
+def _block_bytes_for(spark: SparkSession, total_bytes: int) -> int:
     """Blocks that keep every core busy, but leave files whole that were written by as many tasks."""
     even_share = total_bytes // spark.sparkContext.defaultParallelism
     return min(max(even_share + even_share // 4, MIN_BLOCK_BYTES), max_block_bytes(spark))
 
 
-def read_lines(spark: SparkSession, roots: Iterable[str], block_bytes: int) -> DataFrame:
-    """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line feed.
+def _line_end(spark: SparkSession, address: str) -> str:
+    """Where to cut files like this one. Either choice reads any file rightly, but only one lets it be split."""
+    with open_file(spark, address) as file:
+        start = file.read(_SNIFFED_BYTES)
+    return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+
+
+def read_lines(spark: SparkSession, roots: Iterable[str], sizes: Mapping[str, int]) -> tuple[DataFrame, bool]:
+    """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line break.
 
-    A large file ``is_cut`` into blocks of whole lines. The rows of a ``block`` follow each other in one task.
+    A large file ``is_cut`` into blocks of whole lines, and the second result tells if any is. The rows of a ``block``
+    follow each other in one task. ``sizes`` has the bytes of the files by address.
     """
+    block_bytes = _block_bytes_for(spark, sum(sizes.values()))
+    any_cut = max(sizes.values(), default=0) > block_bytes
+    line_end = _line_end(spark, max(sizes, key=sizes.get)) if any_cut else "\n"
     # Spark would size blocks by the cores and files of the moment. Here every pass must see the same ones.
     fixed = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
-    lines = scan(derived_session(spark, fixed), "text", roots, lineSep="\n").selectExpr(
+    lines = scan(derived_session(spark, fixed), "text", roots, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         f"_metadata.file_size > {block_bytes} AS is_cut",
-        "CAST(value AS BINARY) || X'0A' AS lines",
+        f"CAST(value AS BINARY) || X'{ord(line_end):02X}' AS lines",
     )
-    return in_session(spark, lines)
+    return in_session(spark, lines), any_cut
 
 
 def cut_lines(files: DataFrame, block_bytes: int) -> DataFrame:
     """Like ``read_lines`` for a table of each ``file`` and its ``content``, with one row per block."""
     window = f"decode(substring(content, at + 1, {block_bytes}), 'ISO-8859-1')"
-    line_starts = f"at -> IF(at = 0, first_byte, at + nullif(instr({window}, '\\n'), 0))"
+    line_starts = f"at -> IF(at = 0, first_byte, at + nullif(regexp_instr({window}, '[\\r\\n]'), 0))"
     starts = f"array_compact(transform(sequence(0, length(content), {block_bytes}), {line_starts}))"
     spans = "transform(starts, (start, n) -> struct(start, nvl(get(starts, n + 1), length(content)) AS stop))"
     lines = "substring(content, span.start + 1, span.stop - span.start) || IF(span.stop = length(content), X'0A', X'')"

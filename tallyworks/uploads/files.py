@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyworks.operators.joins import shuffle_partitions
 from tallyworks.session import ship_with_tasks
 from tallyworks.sources.literals import literal_rows
-from tallyworks.sources.stored_files import block_bytes_for, cut_lines, list_files, read_lines, scan
+from tallyworks.sources.stored_files import cut_lines, list_files, read_lines, scan
 from tallyworks.sources.tables import open_tables
 
 ROWS_PER_BATCH = 10_000
@@ -68,8 +68,8 @@ def upload_lines(files: DataFrame, block_bytes: int) -> DataFrame:
     if _URL not in files.columns:
         blocks = cut_lines(files.select(file_key(files), "content"), block_bytes)
         return blocks.repartition(shuffle_partitions(files), "file", "block")
-    spark, sizes = files.sparkSession, dict(files.select(_URL, _SIZE).collect())
-    return read_lines(spark, map(unquote, sizes), block_bytes_for(spark, sum(sizes.values())))
+    sizes = {unquote(url): size for url, size in files.select(_URL, _SIZE).collect()}
+    return read_lines(files.sparkSession, sizes, sizes)[0]
 
 
 def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

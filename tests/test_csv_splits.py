@@ -71,10 +71,11 @@ def test_a_feed_in_tiny_blocks_has_the_records_of_a_plain_read(request, tmp_path
     assert_same_rows(feed.fillna(""), expected)
 
 
-def test_a_stray_quote_does_not_stop_a_file_from_being_split(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text('n,item\n0,5" pipe\n' + '1,"bolt\nlong"\n' * 8000)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_stray_quote_does_not_stop_a_file_from_being_split(spark, tmp_path, line_end):
+    (tmp_path / "feed.csv").write_text('n,item\n0,5" pipe\n' + '1,"bolt\nlong"\n' * 8000, newline=line_end)
     feed = read_fields(in_blocks_of(spark, 16_000), str(tmp_path / "feed.csv"))
-    assert dict(tuples(feed.groupBy("item").count())) == {'5" pipe': 1, "bolt\nlong": 8000}
+    assert dict(tuples(feed.groupBy("item").count())) == {'5" pipe': 1, f"bolt{line_end}long": 8000}
     assert max(rows_per_task(feed)) < 1200
 
 
@@ -95,7 +96,7 @@ def test_every_unclosed_quote_fails_the_read(spark, tmp_path, block_bytes, last_
 
 
 def test_a_feed_folder_loses_only_what_writers_leave_behind(spark, tmp_path):
-    parts = ["part-0", "_late.csv", ".resent [1].csv", "_extra/part+0", "day=1/part-0"]
+    parts = ["part-0", "_late.csv", ".resent [1].csv", "_extra/part+0", "day=1/part-0", "at 9:30/run 9:31"]
     leftovers = ["_SUCCESS", "_committed_7", "_temporary/0/part-0", ".DS_Store"]
     for name in parts + leftovers:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -112,8 +113,8 @@ def test_a_large_upload_is_split_by_many_tasks_with_the_same_record_numbers(spar
     contents = {
         "good.csv": good,
         "_50% [hidden].csv": awkward_file(chance, 100),
-        "late header.csv": b"\r\n" * 600 + b"a\n1",
-        "small.csv": b"a\n1\n",
+        "late: header.csv": b"\r\n" * 600 + b"a\n1",
+        "small 9:30+1.csv": b"a\n1\n",
         "blank.csv": b"\n" * 1200,
         "latin.csv": b"a\n" + b"1\n" * 600 + b"\xe9\n",
         "open.csv": b'a\n"' + b"1\n" * 600,

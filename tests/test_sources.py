@@ -10,7 +10,7 @@ from tallyworks.session import derived_session, temporary_settings
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from tallyworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from tallyworks.sources.store import PARTITION, Batch, TableStore
 from tallyworks.sources.tables import load_sources, open_tables
 from tests.support import JOB_FAILURE, assert_same_rows, day, frame, plan_of, tuples
@@ -168,3 +168,15 @@ def test_a_quote_left_open_fails_the_read_instead_of_swallowing_records(spark, t
     (tmp_path / "feed.csv").write_text('a,b\n1,"open\n2,lost\n')
     with pytest.raises(JOB_FAILURE, match="never closed"):
         read_csv(spark, str(tmp_path / "feed.csv"), frame(spark, "a int, b string", []).schema).collect()
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(2))
+    with scratch_scope(spark):
+        outer = materialize(spark.range(3))
+        with pytest.raises(KeyError), scratch_scope(spark):
+            inner = materialize(spark.range(4))
+            raise KeyError
+        assert outer.count() == 3
+    exists = [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (kept, outer, inner)]
+    assert exists == [True, False, False]
