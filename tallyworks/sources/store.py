@@ -8,7 +8,7 @@ they never see unfinished work. Nothing is deleted; a retention job may clear aw
 
 import json
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -86,9 +86,6 @@ class TableStore(Mapping[str, DataFrame]):
         entry = self._entries[name]
         return self._read(entry, [folder for folder in entry.folders if _partition_of(folder) in labels])
 
-    def folders_by_partition(self, name: str) -> Counter[str]:
-        return Counter(map(_partition_of, self._entries[name].folders))
-
     def paths(self, name: str) -> list[str]:
         """Where the current files of a table lie."""
         return [self._folder / folder for folder in self._entries[name].folders]
@@ -136,10 +133,10 @@ class TableStore(Mapping[str, DataFrame]):
         written = dict(zip(names, concurrently(self.spark, [change for _, change in changes])))
         self._commit(kept | written, self._batches | ({batch.source: batch.number} if batch else {}))
 
-    def merge_newest(self, name: str, count: int) -> None:
-        """Rewrite the last ``count`` appends to an unpartitioned table as one folder. Its rows stay the same."""
+    def merge_newest(self, name: str, count: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the last ``count`` appends to an unpartitioned table as one folder, by default of the same rows."""
         entry = self._entries[name]
-        merged = self._written(name, self._read(entry, entry.folders[-count:]), entry.is_csv)
+        merged = self._written(name, change(self._read(entry, entry.folders[-count:])), entry.is_csv)
         compacted = entry._replace(folders=entry.folders[:-count] + merged.folders)
         self._commit(self._entries | {name: compacted}, self._batches)
 

@@ -1,6 +1,6 @@
 """What the streaming jobs share: reading a folder as a stream, and keeping a stored table current from it."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import lookup
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.store import PARTITION, TableStore
+from tallyworks.sources.store import TableStore
 
-BUCKETS = 32
 COMPACT_AFTER_BATCHES = 8
+MAX_LISTED_KEYS = 2000
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -57,43 +58,41 @@ def compact_appends(store: TableStore, name: str, batches: int, fan_in: int = CO
 
 @dataclass
 class KeyedTable:
-    """A stored table with one current row per key, in a fixed number of buckets by the key's first column.
+    """A stored table with one current row per key, as runs that are each sorted by key.
 
-    A batch appends the rows that it changed to their buckets, and a reader takes the newest of each key, so a replay
-    does no harm. A bucket is rewritten, alone, once it has had more than ``compact_after`` appends.
+    A batch appends the rows that it changed as a new run, and a reader takes the newest of each key, so a replay does
+    no harm. A run is merged with the later ones only once those hold ``growth`` times its bytes. So a row is rewritten
+    a few times in all, however large the table is and however widely a batch's keys are scattered.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
-    compact_after: int = COMPACT_AFTER_BATCHES
-    buckets: int = BUCKETS
+    growth: float = 3
 
-    def upsert(self, changes: DataFrame) -> set[str]:
-        """Store rows that replace those with the same key, and return their buckets. ``changes`` has each key once."""
-        before = self.store.folders_by_partition(self.name) if self.name in self.store else {}
+    def upsert(self, changes: DataFrame) -> None:
+        """Store rows that replace those with the same key. ``changes`` has each key once."""
         with computed_once_per_batch(changes.withColumn("_version", F.lit(self.store.version).cast("bigint"))) as rows:
-            self.store.write(append={self.name: self._by_bucket(rows)})
-        folders = self.store.folders_by_partition(self.name)
-        if crowded := [bucket for bucket, count in folders.items() if count > self.compact_after]:
-            current = self._newest(self.store.partitions(self.name, crowded))
-            self.store.write(patch={self.name: self._by_bucket(current)})
-        return {bucket for bucket, count in folders.items() if count != before.get(bucket)}
+            self.store.write(append={self.name: rows.orderBy(*self.key)})
+        sizes = [Folder(self.store.spark, path).size() for path in self.store.paths(self.name)]
+        if outgrown := [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= self.growth * size]:
+            runs = len(sizes) - outgrown[0]
+            self.store.merge_newest(self.name, runs, lambda merged: self._newest(merged).orderBy(*self.key))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._newest(self.store[self.name]).drop("_version")
 
-    def read_changed(self, since: int, buckets: Collection[str]) -> DataFrame:
-        """The current rows whose key begins like one that was upserted to these buckets after the version ``since``."""
-        stored = self.store.partitions(self.name, buckets)
-        changed = stored.where(F.col("_version") >= since).select(self.key[0]).distinct()
-        return self._newest(lookup(stored, changed, self.key[0])).drop("_version")
+    def read_changed(self, since: int, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+        """The current rows whose key begins like one that was upserted from the store's version ``since`` on.
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Ranges keep a bucket in few files, yet let many tasks write one that a busy key has made large."""
-        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("string")
-        return rows.withColumn(PARTITION, bucket).repartitionByRange(PARTITION, *self.key)
+        File statistics find those upserts. Up to ``max_listed`` keys then go into the scan, which skips other pages.
+        """
+        stored, first = self.store[self.name], self.key[0]
+        changed = stored.where(F.col("_version") >= since).select(first).distinct()
+        listed = [value for (value,) in changed.take(max_listed + 1)]
+        rows = stored.where(F.col(first).isin(listed)) if len(listed) <= max_listed else lookup(stored, changed, first)
+        return self._newest(rows).drop("_version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

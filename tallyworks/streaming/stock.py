@@ -32,8 +32,8 @@ def follow_positions(
 ) -> StreamingQuery:
     """Keep each sku's current stock and reorder alarm up to date.
 
-    The stream's state is the latest snapshot of each bin. After a batch, only the skus that it touched are summed anew,
-    from their buckets. The product master is read once, when the stream starts.
+    The stream's state is the latest snapshot of each bin. After a batch, only the skus that it touched are summed anew.
+    The product master is read once, when the stream starts.
     """
     store = TableStore(snapshots.sparkSession, output_dir)
     bins, skus = KeyedTable(store, "bin_positions", PAIR), _sku_positions(store)
@@ -47,9 +47,9 @@ def follow_positions(
 
     def store_batch(changed_bins: DataFrame, _: int) -> None:
         before = store.version
-        touched_buckets = bins.upsert(changed_bins)
+        bins.upsert(changed_bins)
         totals = (
-            bins.read_changed(before, touched_buckets)
+            bins.read_changed(before)
             .groupBy("sku")
             .agg(
                 F.expr("count(*) AS location_count"),

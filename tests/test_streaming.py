@@ -9,7 +9,7 @@ from tallyworks.sources.folders import Folder
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming import orders, runtime, stock
-from tests.support import assert_same_rows, by_key, day, frame, tuples, write_parquet
+from tests.support import assert_same_rows, by_key, day, frame, plan_of, tuples, write_parquet
 
 
 class Inbox:
@@ -119,25 +119,33 @@ def test_a_replayed_batch_of_orders_is_routed_once(spark, tmp_path, out, product
 
 
 def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["key"], compact_after=2, buckets=1)
+    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["key"], growth=1.5)
     for rows in ([("a", 9), (None, 9)], [("a", 5)], [("b", 1)], [(None, None)]):
         table.upsert(frame(spark, "key string, n int", rows))
     assert by_key(table.read(), "key", "n") == {"a": 5, "b": 1, None: None}
     assert len(table.store.paths("t")) == 2
 
 
-def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
-    table = runtime.KeyedTable(TableStore(spark, tmp_path), "t", ["sku", "bin"], compact_after=2, buckets=8)
-    table.upsert(spark.range(200).selectExpr("id DIV 2 AS sku", "id % 2 AS bin", "0 AS n"))
-    first_files, since = set(table.store["t"].inputFiles()), table.store.version
-    for number in (1, 2, 3):
-        (bucket,) = table.upsert(frame(spark, "sku bigint, bin bigint, n int", [(7, 0, number)]))
-
-    changed = table.read_changed(since, [bucket])
-    assert_same_rows(changed, [(7, 0, 3), (7, 1, 0)])
-    rewritten = first_files ^ set(table.store["t"].inputFiles())
-    assert all(f"={bucket}/" in path for path in [*changed.inputFiles(), *rewritten])
-    assert max(table.store.folders_by_partition("t").values()) == 2 and table.read().count() == 200
+def test_batches_of_scattered_keys_write_no_more_for_a_table_ten_times_the_size(spark, tmp_path):
+    def rows(count, step, number):
+        ids = spark.range(0, count * step, step)
+        return ids.selectExpr("id DIV 2 AS sku", "id % 2 AS bin", f"{number} AS n", f"xxhash64(id, {number}) AS noise")
+
+    written = []
+    for size in (50_000, 500_000):
+        table = runtime.KeyedTable(TableStore(spark, tmp_path / str(size)), "t", ["sku", "bin"])
+        table.upsert(rows(size, 1, 0))
+        (first_run,), since = table.store.paths("t"), table.store.version
+        for number in range(1, 10):
+            table.upsert(rows(1000, size // 1000, number))
+        written.append(Folder(spark, tmp_path / str(size)).size() - Folder(spark, first_run).size())
+        assert table.store.paths("t")[0] == first_run and len(table.store.paths("t")) <= 5
+    assert written[1] < 1.2 * written[0] and table.read().count() == size
+
+    expected = [row for sku in range(0, size // 2, size // 2000) for row in [(sku, 0, 9), (sku, 1, 0)]]
+    for max_listed in (1000, 10):
+        assert_same_rows(table.read_changed(since, max_listed).drop("noise"), expected)
+    assert "PushedFilters: [In(sku" in plan_of(table.read_changed(since))
 
 
 def test_fifty_batches_leave_a_few_folders_and_no_scratch_tables(spark, tmp_path, out, products):
