@@ -61,6 +61,29 @@ def test_loose_files_are_loaded_edited_and_queried(spark, tmp_path):
     assert tuples(TableStore(spark, tmp_path / "out")["result"]) == [(42,)]
 
 
+def test_a_finance_database_is_built_and_orders_are_withdrawn_from_it(spark, small_dir, tmp_path):
+    (tmp_path / "orders.txt").write_text("")
+    assert main(["withdraw-orders", "ledger", str(tmp_path / "orders.txt")]) == 1
+    assert main(["build-finance-database", small_dir, "ledger", "--location", str(tmp_path / "db")]) == 0
+    order_id, lines = spark.sql("SELECT max(order_id), count(*) FROM ledger.receivables_aging").first()
+    (tmp_path / "orders.txt").write_text(f"{order_id}\n")
+    assert main(["withdraw-orders", "ledger", str(tmp_path / "orders.txt")]) == 0
+    remaining = [each for (each,) in tuples(spark.table("ledger.receivables_aging"), "order_id")]
+    assert order_id not in remaining and lines - 5 < len(remaining) < lines
+
+
+def test_loose_partner_files_are_loaded(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "rates.txt").write_text("name;rate\nZoë;1,5\n", encoding="cp1252")
+    assert main(["load-partner-files", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    assert tuples(TableStore(spark, tmp_path / "out")["rates"]) == [("Zoë", 1.5)]
+
+
+def test_a_review_is_held_once_and_never_before_the_last(spark, small_dir, tmp_path):
+    outcomes = [main(["review-actions", small_dir, str(tmp_path), f"2025-12-{day}"]) for day in (20, 20, 19)]
+    assert outcomes == [0, 0, 1] and TableStore(spark, tmp_path).version == 1
+
+
 @pytest.mark.parametrize("command", ["merge-snapshots", "refresh-cash-flow"])
 def test_a_delivery_folder_counts_once_however_it_is_spelled(spark, messy_dir, tmp_path, command):
     for spelling in (messy_dir, f"{messy_dir}/./"):
