@@ -175,3 +175,29 @@ def build_manifest(
         "proof",
         *(F.col(f"cargo._{n}").alias(name) for n, name in enumerate(carry)),
     )
+
+
+def audit(
+    rows: DataFrame, manifest: DataFrame, root: str, key: str = "doc_id", fields: Sequence[str] = DOCUMENT_FIELDS
+) -> DataFrame:
+    """Compare a copy of a dataset with its stored manifest, trusting nothing but the published ``root``.
+
+    Each key of either gets a ``status``: ``intact``, ``altered``, ``missing`` from the copy, ``unlisted`` in the
+    manifest, or ``forged`` if its proof there doesn't lead to the root. Rows that share a key, or have none, are judged
+    together, and must be there as often as the manifest says. If both tables are empty, so is the result.
+    """
+    forged = ~fold_proof("leaf", "proof").eqNullSafe(root)
+    sides = [
+        rows.select(column(key).alias("key"), leaf_hash(*map(column, fields)).alias("leaf"), F.lit(1).alias("found")),
+        manifest.select(column(key).alias("key"), "leaf", F.lit(1).alias("listed"), forged.alias("forged")),
+    ]
+    tallies = [F.count("found").alias("found"), F.count("listed").alias("listed"), F.max("forged").alias("forged")]
+    status = """
+        CASE WHEN bool_or(forged) THEN 'forged'
+             WHEN sum(listed) = 0 THEN 'unlisted'
+             WHEN sum(found) = 0 THEN 'missing'
+             WHEN bool_or(found <> listed) THEN 'altered'
+             ELSE 'intact'
+        END AS status"""
+    by_leaf = stack(sides).groupBy("key", "leaf").agg(*tallies)
+    return by_leaf.groupBy(F.col("key").alias(key)).agg(F.expr(status))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.merkle import DOCUMENT_FIELDS, TreeShape, build_manifest, fold_proof, proof_digest
+from tallyworks.llm.merkle import DOCUMENT_FIELDS, TreeShape, audit, build_manifest, fold_proof, proof_digest
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_same_rows, frame, plan_of, sql_rows, tuples
 
@@ -86,6 +86,18 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     assert build_manifest(documents.limit(0)).collect() == []
 
 
+def test_a_copy_is_judged_against_a_stored_manifest_and_its_published_root(spark, tmp_path):
+    rows = [(number, "web", "en", 1, "x") for number in [*range(20), None]]
+    build_manifest(frame(spark, DOCUMENTS, rows)).write.parquet(str(tmp_path / "manifest"))
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
+    # This copy and its manifest are tampered with on purpose.
+    changed = [(1, "web", "en", 1, "y"), (2, "web", "en", 1, "y"), rows[3], (99, "web", "en", 1, "x"), *rows[3:]]
+    covered_up = manifest.withColumn("leaf", F.when(F.col("doc_id") == 2, leaf_of(changed[1])).otherwise(F.col("leaf")))
+    found = dict(tuples(audit(frame(spark, DOCUMENTS, changed), covered_up, manifest.first().root)))
+    faults = {0: "missing", 1: "altered", 2: "forged", 3: "altered", 99: "unlisted"}
+    assert found == dict.fromkeys([*range(20), None], "intact") | faults
+
+
 def test_the_audit_finds_exactly_the_altered_texts_without_a_join(spark, small_dir):
     rows, expected = sql_rows(f"SELECT {', '.join(DOCUMENT_FIELDS)} FROM documents", small_dir), []
     for row, subroot, root, proof in plain_manifest(rows):
@@ -96,9 +108,9 @@ def test_the_audit_finds_exactly_the_altered_texts_without_a_join(spark, small_d
         for before, after in proof:
             node = digest([*before, node, *after])
         expected.append((row[0], leaf_of(row), subroot, root, siblings_digest(proof), node, text == row[-1]))
-    audit = queries.manifest_audit(spark, small_dir)
-    plan = plan_of(audit)
+    checked = queries.manifest_audit(spark, small_dir)
+    plan = plan_of(checked)
     # The languages' trees share one shuffle, and the tree over their subroots has the other.
     assert "Join" not in plan and "Python" not in plan and plan.count("Exchange") == 2
-    assert_same_rows(audit, expected)
+    assert_same_rows(checked, expected)
     assert {row[-1] for row in expected} == {True, False}

@@ -1,16 +1,24 @@
-"""Jobs whose tasks die halfway and are run again give the results of an undisturbed run."""
+"""Jobs whose tasks die halfway, or whose shuffle output is lost, give the results of an undisturbed run."""
 
 import multiprocessing
 from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from tallyworks.llm import lm_scoring, queries, shingles, texts, token_store
-from tallyworks.session import build_session
+from tallyworks.llm import lm_scoring, phrase_graph, queries, shingles, string_counts, texts, token_store
+from tallyworks.session import build_session, derived_session
 from tests.conftest import TEST_SETTINGS
 from tests.support import assert_same_rows, tuples
 
-JOBS = (queries.near_duplicate_classes, queries.language_model_scores, queries.token_store_round_trip)
+JOBS = (
+    queries.near_duplicate_classes,
+    queries.language_model_scores,
+    queries.token_store_round_trip,
+    queries.phrase_collocations,
+)
 
 
 def run_jobs(spark, data_dir):
@@ -31,7 +39,7 @@ def run_with_dying_tasks(data_dir, checkpoint_dir):
                 raise OSError("This failure is made up for the test")
             retries.add(1)
 
-    shingles.blocks = lm_scoring.blocks = token_store.blocks = dying_blocks
+    shingles.blocks = lm_scoring.blocks = token_store.blocks = phrase_graph.blocks = dying_blocks
     try:
         return run_jobs(spark, data_dir), retries.value
     finally:
@@ -46,3 +54,28 @@ def test_retried_tasks_change_no_result(spark, small_dir, tmp_path):
     assert retries >= len(JOBS)
     for found, wanted in zip(results, expected):
         assert_same_rows(found, wanted)
+
+
+def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, small_dir):
+    session = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    documents = session.read.parquet(f"{small_dir}/documents.parquet").repartition(4, "doc_id")
+    scans = spark.sparkContext.accumulator(0)
+
+    def count_words(batch):
+        scans.add(1)
+        words = pc.utf8_split_whitespace(batch["text"]).flatten()
+        yield pa.table({"key": words, "count": pa.repeat(1, len(words))})
+
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.index")}
+
+    sums = string_counts.frequent_keys(documents, count_words, min_count=3, buckets=9, fan_out=3)
+    for job in (shingles.shingle_profiles(documents, 5, 0.01, fan_out=3), sums):
+        earlier = shuffle_files()
+        expected, undisturbed_scans = tuples(job), scans.value
+        # Half of what this job's tasks wrote goes, as it would with their executor.
+        for path in sorted(shuffle_files() - earlier, key=lambda path: path.name)[::2]:
+            path.unlink()
+        assert_same_rows(job, expected)
+    assert undisturbed_scans < scans.value
