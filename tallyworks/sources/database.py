@@ -4,6 +4,9 @@ Each table is bucketed and sorted by a key, so tables that share it are grouped
 of its files is also a partition of its own, named in the last column, ``SEGMENT``. The catalog thus knows every file's
 place, and a delete can swap one for its successor in a single step. Tables are external: no file is ever changed or
 removed, and ``unused_folders`` lists what a retention job may clear away.
+
+Spark reads a bucket in a single task. So if a busy key has made one too large, the catalog isn't told of that table's
+buckets, and its queries split the files and aggregate before a shuffle instead.
 """
 
 import math
@@ -28,7 +31,11 @@ SEGMENT = "segment"
 SEGMENT_BYTES = 1 << 30
 MIN_BUCKETS, MAX_BUCKETS = 8, 1 << 16
 
+# A bucket is too large if it has more rows than this, and more than twice its share.
+MAX_UNEVEN_BUCKET_ROWS = 50_000_000
+
 _DRAFT = "__draft"
+_KEY, _BUCKETS = "tallyworks.key", "tallyworks.buckets"
 
 
 class Layout(NamedTuple):
@@ -61,6 +68,10 @@ def _in_segments(rows: DataFrame, layout: Layout) -> DataFrame:
     return dealt.withColumn(SEGMENT, F.concat_ws("_", SEGMENT, F.spark_partition_id()))
 
 
+def _stored_bucket() -> Column:
+    return F.substring_index(SEGMENT, "_", 1)
+
+
 class Database(Mapping[str, DataFrame]):
     """The tables and views of a database, which is created at ``location`` if it is new. One writer at a time."""
 
@@ -91,19 +102,18 @@ class Database(Mapping[str, DataFrame]):
         return catalog.getTable(table).tableType if catalog.tableExists(table) else None
 
     def layout(self, name: str) -> Layout:
-        """How a table is bucketed, as the catalog has it."""
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()}
-        if "Num Buckets" not in details or SEGMENT not in details:
+        """How a table's rows were dealt into buckets."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+        if _KEY not in properties:
             raise SourceError(f"{self.name}.{name} isn't stored in buckets and segments")
-        return Layout(details["Bucket Columns"][2:-2].replace("``", "`"), int(details["Num Buckets"]))
+        return Layout(properties[_KEY], int(properties[_BUCKETS]))
 
     def replace_tables(self, tables: Mapping[str, tuple[DataFrame, Layout]]) -> None:
         """Create or replace tables. All are written under other names first, so a load that fails changes none."""
         for name in tables:
             self._check_replaceable(name)
-        writes = [partial(self._write_draft, name, _in_segments(*table), table[1]) for name, table in tables.items()]
         with temporary_settings(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SEGMENT_BYTES)}):
-            concurrently(self.spark, writes)
+            concurrently(self.spark, [partial(self._load_draft, name, *table) for name, table in tables.items()])
         for name in tables:
             self._forget(name)
             self.spark.sql(f"ALTER TABLE {self.qualified(name + _DRAFT)} RENAME TO {self.qualified(name)}")
@@ -123,7 +133,7 @@ class Database(Mapping[str, DataFrame]):
         rows, (given,) = self.spark.table(table), map(column, keys.columns)
         wanted = materialize(keys.select(given.try_cast(rows.schema[layout.key].dataType).alias(layout.key)).distinct())
         buckets = [str(bucket) for (bucket,) in wanted.select(layout.bucket).distinct().collect()]
-        searched = rows.where(F.substring_index(SEGMENT, "_", 1).isin(buckets))
+        searched = rows.where(_stored_bucket().isin(buckets))
         matches = lookup(searched, wanted, layout.key, "semi")
         touched = [segment for (segment,) in matches.select(SEGMENT).distinct().collect()]
         if not touched:
@@ -153,6 +163,18 @@ class Database(Mapping[str, DataFrame]):
         bucketed.saveAsTable(self.qualified(name + _DRAFT), "parquet", path=folder.path)
         return folder
 
+    def _load_draft(self, name: str, rows: DataFrame, layout: Layout) -> None:
+        folder, draft = self._write_draft(name, _in_segments(rows, layout), layout), self.qualified(name + _DRAFT)
+        stored = self.spark.table(draft)
+        largest, total = stored.groupBy(_stored_bucket()).count().agg(F.max("count"), F.sum("count")).first()
+        if total and largest > max(MAX_UNEVEN_BUCKET_ROWS, 2 * total / layout.buckets):
+            self._forget(name + _DRAFT)
+            storage = f"USING parquet PARTITIONED BY ({SEGMENT}) LOCATION {_literal(folder.path)}"
+            self.spark.sql(f"CREATE TABLE {draft} ({stored.schema.toDDL()}) {storage}")
+            self.spark.catalog.recoverPartitions(draft)
+        described = f"'{_KEY}' = {_literal(layout.key)}, '{_BUCKETS}' = {layout.buckets}"
+        self.spark.sql(f"ALTER TABLE {draft} SET TBLPROPERTIES ({described})")
+
     def _check_replaceable(self, name: str) -> None:
         """Dropping a managed table would delete its files."""
         if self.kind(name) not in (None, "EXTERNAL"):

@@ -125,10 +125,13 @@ def test_a_stopped_load_or_delete_can_be_repeated(spark, database, monkeypatch):
     assert_same_rows(database["a"], rows.where("k >= 50"))
 
 
-def test_a_busy_key_is_written_by_several_tasks(wide_spark, database, monkeypatch):
+def test_a_busy_key_is_written_and_summed_by_several_tasks(wide_spark, database, monkeypatch):
     monkeypatch.setattr(database_module, "SEGMENT_BYTES", 100_000)
+    monkeypatch.setattr(database_module, "MAX_UNEVEN_BUCKET_ROWS", 1000)
     rows = wide_spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS noise")
-    database.replace_tables({"t": (rows, Layout("k", 16))})
+    database.replace_tables({"t": (rows, Layout("k", 16)), "even": (rows.where("k > 0"), Layout("k", 16))})
+    plans = {name: plan_of(table.groupBy("k").count()) for name, table in database.items()}
+    assert "Bucketed: true" in plans["even"] and "Bucketed: true" not in plans["t"] and "partial_count" in plans["t"]
     assert database.delete_keys("t", keys(wide_spark, 0)) > 1 and database["t"].count() == 60_000
 
 
