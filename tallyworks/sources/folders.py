@@ -3,13 +3,17 @@
 import io
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 from typing import BinaryIO
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_LISTING_THREADS = 32
+
 
 class _InputStream(io.RawIOBase):
     def __init__(self, stream: JavaObject):
@@ -69,15 +73,20 @@ class Folder:
 
     def files(self, ignore: Callable[[str], object]) -> Iterator[tuple[str, int]]:
         """The address and size of every file at or below this path, without the files and folders to ``ignore``."""
-        status = self._file_system.getFileStatus(self._hadoop_path(self.path))
-        waiting = [(self.uri, status)]
-        while waiting:
-            address, status = waiting.pop()
-            if not status.isDirectory():
-                yield address, status.getLen()
-                continue
-            inner = ((each.getPath().getName(), each) for each in self._file_system.listStatus(status.getPath()))
-            waiting += [(f"{address}/{name}", each) for name, each in inner if not ignore(name)]
+
+        def size_of(status: JavaObject) -> int | None:
+            return status.getLen() if status.isFile() else None
+
+        def inside(folder: str) -> list[tuple[str, int | None]]:
+            statuses = self._file_system.listStatus(self._hadoop_path(folder))
+            named = ((status.getPath().getName(), status) for status in statuses)
+            return [(f"{folder}/{name}", size_of(status)) for name, status in named if not ignore(name)]
+
+        level = [(self.uri, size_of(self._file_system.getFileStatus(self._hadoop_path(self.path))))]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while level:
+                yield from (entry for entry in level if entry[1] is not None)
+                level = list(chain.from_iterable(pool.map(inside, [folder for folder, size in level if size is None])))
 
     def open(self, name: str) -> BinaryIO:
         """A file, to read a small part of it here instead of in a task."""
