@@ -7,18 +7,15 @@ few that straddle blocks are put together from their fragments by a shuffle, so
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import fits_broadcast
 from tallyworks.session import ship_with_tasks
+from tallyworks.sources.blocks import along_the_file, blocks_of, with_facts, with_true_states
 from tallyworks.sources.csv_quotes import Quotes
 from tallyworks.sources.scratch import materialize
 
@@ -49,25 +46,8 @@ class _Fragment(NamedTuple):
     data: bytes
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[memoryview]]]:
-    """Each block's other columns, and its lines in chunks. The lines of a batch already lie end to end in memory."""
-
-    def chunks() -> Iterator[tuple[dict, memoryview]]:
-        for batch in filter(len, batches):
-            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")))
-            lines = batch["lines"].cast(pa.large_binary())
-            _, offsets, data = lines.buffers()
-            bounds = np.frombuffer(offsets, np.int64)[lines.offset :]
-            for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-                (block,) = batch.drop_columns("lines").slice(start, 1).to_pylist()
-                yield block, memoryview(data)[bounds[start] : bounds[stop]]
-
-    for block, own in groupby(chunks(), lambda chunk: chunk[0]):
-        yield block, (lines for _, lines in own)
-
-
 def _state_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, chunks in _blocks(batches):
+    for block, chunks in blocks_of(batches):
         states, records = [False, True], [0, 0]
         for quotes in map(Quotes, chunks):
             readings = list(map(quotes.read, states))
@@ -77,32 +57,18 @@ def _state_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """Compose the tables: one that ends alike in both cases settles the state, and any other keeps or reverses it."""
     tables = lines.select("file", "block", "lines").mapInArrow(
         _state_tables, "file string, block bigint, exits array<boolean>, records array<bigint>"
     )
-    in_order = Window.partitionBy("file").orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = F.last(F.expr("IF(exits[0] = exits[1], reversals + INT(exits[0]), NULL)"), True).over(in_order)
+    earlier_records = F.expr("sum(records[INT(begins_inside)])").over(along_the_file(last=-1))
     return (
-        tables.withColumn("reversals", F.expr("count_if(exits[0] AND NOT exits[1])").over(in_order))
-        .withColumn("ends_inside", (F.col("reversals") + F.zeroifnull(settled)) % 2 == 1)
-        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
-        .withColumn("first_record", F.zeroifnull(F.expr("sum(records[INT(begins_inside)])").over(earlier)))
-        .withColumn("never_closed", F.last("ends_inside").over(whole_file))
+        with_true_states(tables)
+        .withColumn("first_record", F.zeroifnull(earlier_records))
+        .withColumn("never_closed", F.last("ends_inside").over(along_the_file(last=Window.unboundedFollowing)))
         .select("file", "block", *_WHOLE_FILE)
     )
 
 
-def _with_states(lines: DataFrame, states: DataFrame, how: str) -> DataFrame:
-    """A broadcast keeps the lines in order. If there are too many blocks for one, the order is restored instead."""
-    if fits_broadcast(states):
-        return lines.join(F.broadcast(states), ["file", "block"], how)
-    together = lines.withColumn("line_no", F.monotonically_increasing_id()).join(states, ["file", "block"], how)
-    return together.repartition("file", "block").sortWithinPartitions("file", "block", "line_no").drop("line_no")
-
-
 def _cut(block: dict, chunks: Iterator[memoryview]) -> Iterator[Stretch | _Fragment]:
     """A block's whole records, a chunk at a time, between the fragments of the records that reach beyond it."""
     file, record_no, inside = block["file"], block["first_record"], block["begins_inside"]
@@ -129,7 +95,7 @@ def _cut(block: dict, chunks: Iterator[memoryview]) -> Iterator[Stretch | _Fragm
 
 
 def _parts(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[Stretch | _Fragment]:
-    for block, chunks in _blocks(batches):
+    for block, chunks in blocks_of(batches):
         known = {name: value for name, value in block.items() if value is not None}
         yield from (part for part in _cut(_WHOLE_FILE | known, chunks) if isinstance(part, kind))
 
@@ -161,11 +127,11 @@ def parse_records(
     if not any_cut:
         return lines.mapInArrow(parse_inner, schema)
     states = materialize(_block_states(lines.where("is_cut")))
-    inner = _with_states(lines, states, "left").mapInArrow(parse_inner, schema)
+    inner = with_facts(lines, states, "left").mapInArrow(parse_inner, schema)
     straddled = states.where("(begins_inside OR ends_inside) AND NOT never_closed")
     if straddled.isEmpty():
         return inner
-    fragments = _with_states(lines.where("is_cut"), straddled, "inner").mapInArrow(
+    fragments = with_facts(lines.where("is_cut"), straddled).mapInArrow(
         _fragments, "file string, record_no bigint, block bigint, data binary"
     )
     in_order = F.expr("sort_array(collect_list(struct(block, data))).data AS parts")

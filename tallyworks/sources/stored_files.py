@@ -93,13 +93,15 @@ def _line_end(spark: SparkSession, address: str) -> str:
     return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
 
 
-def read_lines(spark: SparkSession, roots: Iterable[str], sizes: Mapping[str, int]) -> tuple[DataFrame, bool]:
+def read_lines(
+    spark: SparkSession, roots: Iterable[str], sizes: Mapping[str, int], block_bytes: int | None = None
+) -> tuple[DataFrame, bool]:
     """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line break.
 
     A large file ``is_cut`` into blocks of whole lines, and the second result tells if any is. The rows of a ``block``
     follow each other in one task. ``sizes`` has the bytes of the files by address.
     """
-    block_bytes = _block_bytes_for(spark, sum(sizes.values()))
+    block_bytes = block_bytes or _block_bytes_for(spark, sum(sizes.values()))
     any_cut = max(sizes.values(), default=0) > block_bytes
     line_end = _line_end(spark, max(sizes, key=sizes.get)) if any_cut else "\n"
     # Spark would size blocks by the cores and files of the moment. Here every pass must see the same ones.

@@ -12,11 +12,8 @@ from tallyworks.operators.joins import lookup, stack
 from tallyworks.session import ship_with_tasks
 from tallyworks.sources.csv_splits import Stretch, parse_records
 from tallyworks.sources.scratch import materialize
-from tallyworks.sources.stored_files import max_block_bytes
 from tallyworks.uploads.delimited import BAD_QUOTING, EMPTY_FILE, NOT_UTF8, Dialect, records_of, split_csv
-from tallyworks.uploads.files import as_batches, decode_files, file_key, file_size, upload_lines
-
-BLOCK_BYTES = 8 << 20
+from tallyworks.uploads.files import as_batches, by_size, decode_files, file_key, upload_lines
 
 _NUMBERED = pa.schema(
     {"file": pa.string(), "record_no": pa.int64(), "fields": pa.list_(pa.string()), "problem": pa.string()}
@@ -38,9 +35,9 @@ def _numbered(stretch: Stretch) -> Iterator[tuple]:
         yield stretch.file, None, None, problem
 
 
-def _split_in_blocks(files: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
+def _split_in_blocks(files: DataFrame, keys: list[str]) -> DataFrame:
     """No task sees a whole file here, so its header and its verdict are joined to its records afterwards."""
-    lines, schema = upload_lines(files, block_bytes), from_arrow_schema(_NUMBERED)
+    lines, schema = upload_lines(files), from_arrow_schema(_NUMBERED)
     records = materialize(parse_records(lines, lambda stretch: as_batches(_numbered(stretch), _NUMBERED), schema))
     findings = (
         records.where("record_no = 0 OR problem IS NOT NULL")
@@ -56,8 +53,7 @@ def _split_in_blocks(files: DataFrame, keys: list[str], block_bytes: int) -> Dat
 
 def split_uploads(files: DataFrame, keys: list[str]) -> DataFrame:
     """Each file's ``keys`` with the ``record_no``, ``header``, ``fields`` and ``problem`` of ``split_csv``."""
-    block_bytes = min(BLOCK_BYTES, max_block_bytes(files.sparkSession))
-    small, large = files.where(file_size(files) <= block_bytes), files.where(file_size(files) > block_bytes)
+    small, large = by_size(files)
     columns = "record_no bigint, header array<string>, fields array<string>, problem string"
     records = decode_files(small.select(*keys, "content"), split_csv, columns)
-    return records if large.isEmpty() else stack([records, _split_in_blocks(large, keys, block_bytes)])
+    return records if large.isEmpty() else stack([records, _split_in_blocks(large, keys)])

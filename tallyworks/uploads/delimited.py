@@ -7,12 +7,20 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from inspect import GEN_CLOSED, getgeneratorstate
+from itertools import product
 from typing import NamedTuple
 
 from tallyworks.session import ship_with_tasks
 
 DELIMITERS = ",;\t|"
 QUOTES = "\"'"
+UTF16_MARKS = (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
+
+# Every delimiter, quote and escape that is tried. Of two that fit a file equally well, the earlier one is taken.
+PUNCTUATIONS = [
+    (delimiter, *quoting) for delimiter in DELIMITERS for quoting in [*product(QUOTES, (None, "\\")), (None, None)]
+]
 
 EMPTY_FILE, NOT_UTF8, BAD_QUOTING = "empty file", "not UTF-8", "bad quoting"
 
@@ -31,6 +39,15 @@ class Dialect(NamedTuple):
     escape: str | None = None
 
 
+class Record(NamedTuple):
+    """The ``fields`` before the line ``stop``. A badly quoted record ``is_open`` if the lines ran out inside quotes."""
+
+    fields: list[str]
+    stop: int
+    is_bad: bool = False
+    is_open: bool = False
+
+
 def _reader(lines: Iterable[str], dialect: Dialect) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
     quoting = csv.QUOTE_MINIMAL if dialect.quote else csv.QUOTE_NONE
@@ -64,19 +81,16 @@ def split_csv(content: bytes) -> Iterator[tuple[int, list[str] | None, list[str]
         yield number, header, fields, None
 
 
-def _decode(content: bytes) -> tuple[str, str] | None:
-    """The encoding and text of a file, or None if it isn't text."""
-    is_utf16 = content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-    for encoding in ("utf-16",) if is_utf16 else ("utf-8-sig", "cp1252"):
-        try:
-            text = content.decode(encoding)
-        except UnicodeError:
-            continue
-        return None if "\0" in text else (encoding, text)
-    return None
+def decoded(content: bytes, encoding: str) -> str | None:
+    """Some bytes as text, or None if they aren't text in this encoding."""
+    try:
+        text = content.decode(encoding)
+    except UnicodeError:
+        return None
+    return None if "\0" in text else text
 
 
-def _plausible_dialects(encoding: str, text: str) -> Iterator[Dialect]:
+def plausible_dialects(encoding: str, text: str) -> Iterator[Dialect]:
     """Each delimiter that occurs, alone and with each quote that opens a field somewhere."""
     for delimiter in [mark for mark in DELIMITERS if mark == "," or mark in text]:
         for quote in QUOTES:
@@ -87,39 +101,52 @@ def _plausible_dialects(encoding: str, text: str) -> Iterator[Dialect]:
         yield Dialect(encoding, delimiter, None)
 
 
-def _lenient_records(text: str, dialect: Dialect) -> Iterator[tuple[list[str], bool]]:
-    """The records of a text, and whether each is badly quoted. Such a record is just its first line, split as it is."""
-    lines, start = io.StringIO(text, newline="").readlines(), 0
+def lines_of(text: str) -> list[str]:
+    return io.StringIO(text, newline="").readlines()
+
+
+def lenient_records(lines: list[str], dialect: Dialect, start: int = 0) -> Iterator[Record]:
+    """The records from a line on. A badly quoted one is just its first line, split as it is."""
     while start < len(lines):
-        reader, finished = _reader((lines[number] for number in range(start, len(lines))), dialect), 0
+        remaining = (lines[number] for number in range(start, len(lines)))
+        reader, stop = _reader(remaining, dialect), start
         try:
             for fields in reader:
-                finished = reader.line_num
+                stop = start + reader.line_num
                 if fields:
-                    yield fields, False
+                    yield Record(fields, stop)
             return
         except csv.Error:
-            yield lines[start + finished].rstrip("\r\n").split(dialect.delimiter), True
-            start += finished + 1
+            start, ran_out = stop + 1, getgeneratorstate(remaining) == GEN_CLOSED
+            yield Record(lines[stop].rstrip("\r\n").split(dialect.delimiter), start, True, ran_out)
 
 
 def _is_wrapped(field: str) -> bool:
     return len(field) > 1 and field[0] == field[-1] and field[0] in QUOTES
 
 
-def _fit(text: str, dialect: Dialect) -> tuple[bool, float, bool, int]:
-    """How well a dialect reads a file, as a value to sort by that ends with the usual width of its records.
+def width_votes(records: Iterable[Record], dialect: Dialect) -> tuple[Counter[int], Counter[int]]:
+    """By width, the number of records under a dialect, and their merit.
 
-    It should split at all, and into records of one width that are neither badly quoted nor left in their quotes. Their
-    fields should seldom hold another delimiter, unless as a decimal comma. On a tie it should use quotes.
+    A record has none if it is badly quoted or left in its quotes, and less the more of its fields hold another
+    delimiter, unless as a decimal comma.
     """
     rivals = re.compile(f"[{DELIMITERS.replace(dialect.delimiter, '')}]")
     widths, merits = Counter(), Counter()
-    for fields, is_bad in _lenient_records(text, dialect):
+    for fields, _, is_bad, _ in records:
         widths[len(fields)] += 1
         if not (is_bad or dialect.quote is None and any(map(_is_wrapped, fields))):
             mixed = sum(1 for field in fields if rivals.search(field) and not _NUMBER.fullmatch(field))
             merits[len(fields)] += 1 - _MIXED_FIELD_COST * mixed / len(fields)
+    return widths, merits
+
+
+def _fit(lines: list[str], dialect: Dialect) -> tuple[bool, float, bool, int]:
+    """How well a dialect reads a file, as a value to sort by that ends with the usual width of its records.
+
+    It should split at all, and into records of one width and much merit. On a tie it should use quotes.
+    """
+    widths, merits = width_votes(lenient_records(lines, dialect), dialect)
     _, width = max(((count, width) for width, count in widths.items()), default=(0, 0))
     return width > 1, merits[width] / max(widths.total(), 1), dialect.quote is not None, width
 
@@ -129,12 +156,16 @@ def split_unknown(content: bytes) -> Iterator[tuple]:
 
     An empty file gives one row with only its encoding, and a file that isn't text one row of nulls.
     """
-    encoding, text = _decode(content) or (None, "")
+    encodings = ("utf-16",) if content.startswith(UTF16_MARKS) else ("utf-8-sig", "cp1252")
+    readings = ((encoding, decoded(content, encoding)) for encoding in encodings)
+    encoding, text = next((reading for reading in readings if reading[1] is not None), (None, ""))
+    encoding = encoding and encoding.removesuffix("-sig")
     if not text.strip("\r\n"):
         yield encoding, *[None] * 7
         return
-    fits = {dialect: _fit(text, dialect) for dialect in _plausible_dialects(encoding, text)}
+    lines = lines_of(text)
+    fits = {dialect: _fit(lines, dialect) for dialect in plausible_dialects(encoding, text)}
     dialect = max(fits, key=fits.get)
     *_, width = fits[dialect]
-    for number, record in enumerate(_lenient_records(text, dialect), start=1):
-        yield *dialect, width, number, *record
+    for number, record in enumerate(lenient_records(lines, dialect), start=1):
+        yield *dialect, width, number, record.fields, record.is_bad

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import lookup
 from tallyworks.session import computed_once
 from tallyworks.sources.scratch import materialize
-from tallyworks.uploads.delimited import split_unknown
-from tallyworks.uploads.files import decode_files
 from tallyworks.uploads.headers import header_evidence
+from tallyworks.uploads.unknown_records import split_unknown_files
 
 # Date formats and the text they could apply to. Where nothing in a file tells two apart, the earlier one is taken.
 DATE_FORMATS = {
@@ -115,7 +114,7 @@ def _described(files: DataFrame) -> DataFrame:
         "folder",
         "file_name",
         status,
-        "replace(encoding, '-sig') AS encoding",
+        "encoding",
         "IF(column_count > 1, delimiter, NULL) AS delimiter",
         "quote",
         "escape",
@@ -139,12 +138,7 @@ class DelimitedFiles:
     @computed_once
     def records(self) -> DataFrame:
         """The ``fields`` of every record, numbered from 1, with its file's dialect and a ``digest`` of its content."""
-        files = self.uploads.select("file_id", "folder", "file_name", F.xxhash64("content").alias("digest"), "content")
-        columns = (
-            "encoding string, delimiter string, quote string, escape string, column_count int,"
-            " record_no bigint, fields array<string>, badly_quoted boolean"
-        )
-        return materialize(decode_files(files.hint("rebalance"), split_unknown, columns))
+        return materialize(split_unknown_files(self.uploads, ["file_id", "folder", "file_name"]))
 
     @property
     def cells(self) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 from tallyworks.operators.joins import shuffle_partitions
 from tallyworks.session import ship_with_tasks
 from tallyworks.sources.literals import literal_rows
-from tallyworks.sources.stored_files import cut_lines, list_files, read_lines, scan
+from tallyworks.sources.stored_files import cut_lines, list_files, max_block_bytes, read_lines, scan
 from tallyworks.sources.tables import open_tables
 
 ROWS_PER_BATCH = 10_000
+BLOCK_BYTES = 8 << 20
 
 # Loose files have these two further columns, so that a large one can be read in ranges instead of as its ``content``.
 _URL, _SIZE = "_stored_at", "_stored_bytes"
@@ -50,9 +51,14 @@ def open_uploads(spark: SparkSession, path: str, table: str = "uploaded_files")
     )
 
 
-def file_size(files: DataFrame) -> Column:
-    """The bytes of each upload. A filter on this keeps loose files from being read."""
-    return F.col(_SIZE) if _SIZE in files.columns else F.octet_length("content")
+def _block_bytes(files: DataFrame) -> int:
+    return min(BLOCK_BYTES, max_block_bytes(files.sparkSession))
+
+
+def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The uploads of at most one block, and the larger ones. Loose files are told apart without being read."""
+    size = F.col(_SIZE) if _SIZE in files.columns else F.octet_length("content")
+    return files.where(size <= _block_bytes(files)), files.where(size > _block_bytes(files))
 
 
 def file_key(files: DataFrame) -> Column:
@@ -60,16 +66,16 @@ def file_key(files: DataFrame) -> Column:
     return (F.col(_URL) if _URL in files.columns else F.col("file_id").cast("string")).alias("file")
 
 
-def upload_lines(files: DataFrame, block_bytes: int) -> DataFrame:
+def upload_lines(files: DataFrame) -> DataFrame:
     """The lines of large uploads, as ``read_lines`` gives them, in blocks that are spread over the cluster.
 
     Loose files are never held whole; only their names come back here, as they do whenever Spark plans a scan.
     """
     if _URL not in files.columns:
-        blocks = cut_lines(files.select(file_key(files), "content"), block_bytes)
+        blocks = cut_lines(files.select(file_key(files), "content"), _block_bytes(files))
         return blocks.repartition(shuffle_partitions(files), "file", "block")
     sizes = {unquote(url): size for url, size in files.select(_URL, _SIZE).collect()}
-    return read_lines(files.sparkSession, sizes, sizes)[0]
+    return read_lines(files.sparkSession, sizes, sizes, _block_bytes(files))[0]
 
 
 def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -21,8 +21,9 @@ from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS, SCHEM
 from tallyworks.sources.tables import open_tables
 from tallyworks.uploads import queries
 from tallyworks.uploads.csv_records import split_uploads
-from tallyworks.uploads.delimited import split_csv
+from tallyworks.uploads.delimited import split_csv, split_unknown
 from tallyworks.uploads.files import open_uploads, upload_lines
+from tallyworks.uploads.unknown_records import split_unknown_files
 from tests.support import JOB_FAILURE, assert_same_rows, by_key, tuples, uploads_of
 from tests.test_workbooks import COUNTS, workbook
 
@@ -132,7 +133,33 @@ def test_a_large_upload_is_split_by_many_tasks_with_the_same_record_numbers(spar
     expected = [(name, *record) for name, content in contents.items() for record in split_csv(content)]
     assert {record[-1] for record in expected} == {None, "empty file", "not UTF-8", "bad quoting"}
     assert_same_rows(split_uploads(uploads, ["file_name"]), expected)
-    assert len(rows_per_task(upload_lines(uploads.where("file_name = 'good.csv'"), 500))) > 4
+    assert len(rows_per_task(upload_lines(uploads.where("file_name = 'good.csv'")))) > 4
+
+
+def damaged_export(chance, delimiter, quote, encoding):
+    fields = ["ab", "1", "", "é", '"c,d"', '"e""f"', '"g\nh"', '"' + "long\n" * 150 + '"', '"open', '"x"y', 'stray"']
+    weights = [90] * 5 + [20, 20, 2, 4, 4, 4]
+    text = "".join(",".join(chance.choices(fields, weights, k=3)) + chance.choice(["\n", "\r\n"]) for _ in range(300))
+    return text.translate(str.maketrans(',"', delimiter + quote)).encode(encoding)
+
+
+@pytest.mark.parametrize("session, loose", [("spark", True), ("wide_spark", False)])
+def test_a_large_damaged_export_of_unknown_layout_is_read_in_blocks_as_if_whole(request, tmp_path, session, loose):
+    chance = random.Random(4)
+    layouts = [(",", '"', "utf-8"), (";", "'", "utf-8-sig"), ("\t", '"', "cp1252"), ("|", '"', "utf-16")]
+    contents = [damaged_export(chance, *layout) for layout in layouts]
+    contents += [b"a|b\n" * 300 + b"\xe9|b", b'"a";b\n"never closed;' + b"1;2\n" * 300, b'"a\\"b,",1\n' * 99]
+    contents += [b"\n" * 900, b"text\n" * 200 + b"\0", b"a,b\n", b'"' + b"one record\n" * 99 + b'"']
+    session = in_blocks_of(request.getfixturevalue(session), 400)
+    uploads = uploads_of(session, *(("f", str(number), content) for number, content in enumerate(contents)))
+    if loose:
+        for number, content in enumerate(contents):
+            (tmp_path / str(number)).write_bytes(content)
+        uploads = open_uploads(session, str(tmp_path))
+
+    expected = [(str(number), *record) for number, content in enumerate(contents) for record in split_unknown(content)]
+    assert sum(record[-1] is True for record in expected) > 40
+    assert_same_rows(split_unknown_files(uploads, ["file_name"]).drop("digest"), expected)
 
 
 def test_feeds_load_from_and_to_a_mount_that_only_spark_can_open(spark, small_dir, mounted):
