@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.phrase_graph import PhraseGraph, Sizing, build_graph
 from tallyworks.operators.joins import lookup, stack
-from tallyworks.operators.ordering import top_rows_per_group
+from tallyworks.operators.ordering import with_running_sums
 from tallyworks.session import temporary_settings
 from tallyworks.sources.scratch import materialize
 
+_GRADES = (1_000_000).bit_length()
 _COUNTING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
 
 
@@ -60,6 +61,19 @@ def score_phrases(graph: PhraseGraph, fragment_percent: int = CollocationPolicy.
     )
 
 
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    """The ``top`` of each language with their ``rank``, without ever bringing a language together in one task.
+
+    Counting the scores by magnitude shows which can't be among the best. The others are ranked in parallel ranges.
+    """
+    graded = materialize(scored.withColumn("grade", F.floor(F.log2(F.col("score") + 1))))
+    at_least = [F.count_if(F.col("grade") >= grade) for grade in range(1, _GRADES)]
+    lowest = F.size(F.filter(F.array(*at_least), lambda count: count >= top)).alias("lowest")
+    contenders = lookup(graded, materialize(graded.groupBy("lang").agg(lowest)), "lang").where("grade >= lowest")
+    ranked = with_running_sums(contenders, [F.desc("score"), F.desc("a"), "phrase"], {"rank": F.lit(1)}, ["lang"])
+    return ranked.where(F.col("rank") <= top)
+
+
 def mine_collocations(
     documents: DataFrame, top: int, policy: CollocationPolicy = CollocationPolicy(), sizing: Sizing = Sizing()
 ) -> DataFrame:
@@ -73,12 +87,9 @@ def mine_collocations(
     have no words, and a null language is ``und``. Other columns are ignored. An empty table gives no rows, and neither
     does a language without a frequent phrase.
     """
-    spark = documents.sparkSession
-    with temporary_settings(spark, _COUNTING_SETTINGS):
+    with temporary_settings(documents.sparkSession, _COUNTING_SETTINGS):
         graph = build_graph(documents, policy.max_words, policy.min_count, sizing)
-    scored = score_phrases(graph, policy.fragment_percent)
-    # This lets each task pass on only its own best of a language, however many are asked for.
-    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}):
-        best = materialize(top_rows_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top, "rank"))
-    totals = graph.nodes.where("size = 0").selectExpr("lang", "count AS n")
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut", "path_words")
+    best = _best(score_phrases(graph, policy.fragment_percent), top)
+    totals = materialize(graph.nodes.where("size = 0").selectExpr("lang", "count AS n"))
+    counted = lookup(best, totals, "lang", store_rows=True)
+    return counted.select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut", "path_words")
