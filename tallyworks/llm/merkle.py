@@ -154,6 +154,8 @@ def build_manifest(
         F.struct(column(group).alias("name")).alias("tree"),
         leaf_hash(*map(column, fields)).alias("hash"),
         F.struct(column(key).alias("key"), *carried).alias("cargo"),
+        # Copies of a row are interchangeable, but told apart they can be ranked by many tasks.
+        F.monotonically_increasing_id().alias("copy"),
     )
 
     def as_root(tops: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def build_manifest(
         rooted = _proved(ranked, groups, shape, as_root)
         return rooted.selectExpr("cargo AS tree", "0L AS rank", "proof", "hash AS subroot", "root")
 
-    proved = _proved(*_ranked(materialize(leaves), [F.col("cargo.key"), "hash"]), shape, under_one_root)
+    proved = _proved(*_ranked(materialize(leaves), [F.col("cargo.key"), "hash", "copy"]), shape, under_one_root)
     return proved.select(
         F.col("cargo.key").alias(key),
         F.col("tree.name").alias(group),
