@@ -17,10 +17,14 @@ MIN_JOINED_ROWS_PER_TASK = 1000
 JOINED_ROWS_PER_TASK = 5_000_000
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for a table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

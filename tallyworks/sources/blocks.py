@@ -1,4 +1,4 @@
-"""Working on the result of ``stored_files.read_lines`` a block at a time, and carrying a state from block to block."""
+"""Working on ``StoredFiles.lines`` a block at a time, and carrying a state from block to block."""
 
 from collections.abc import Iterator
 from itertools import groupby, pairwise

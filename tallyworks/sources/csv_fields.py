@@ -16,7 +16,7 @@ from tallyworks.session import ship_with_tasks
 from tallyworks.sources.csv_splits import Stretch, parse_records
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.folders import open_file
-from tallyworks.sources.stored_files import Listing, list_files, read_lines
+from tallyworks.sources.stored_files import StoredFiles
 
 # What writers and file managers leave beside part files: markers, checksums, attributes and unfinished output.
 _LEFTOVERS = (
@@ -51,15 +51,15 @@ def _parse(names: list[str], columns: list[str], stretch: Stretch) -> Iterator[p
     yield from rows.to_batches()
 
 
-def _first_header(spark: SparkSession, listing: Listing) -> list[str]:
-    for address in sorted(listing.sizes):
-        with io.TextIOWrapper(open_file(spark, address), "utf-8-sig", "replace", newline="") as text:
+def _first_header(files: StoredFiles, path: str) -> list[str]:
+    for address in sorted(files.sizes):
+        with io.TextIOWrapper(open_file(files.spark, address), "utf-8-sig", "replace", newline="") as text:
             try:
                 if header := next(filter(None, csv.reader(text)), None):
                     return header
             except csv.Error as error:
                 raise SourceError(f"{address} has no readable header: {error}") from error
-    raise SourceError(f"{listing.path} has no header")
+    raise SourceError(f"{path} has no header")
 
 
 def read_fields(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
@@ -68,9 +68,9 @@ def read_fields(spark: SparkSession, path: str, names: list[str] | None = None)
     A bare empty field is null, and a quote inside an unquoted value is part of it. Any other misplaced quote, a record
     of another width and bytes that aren't UTF-8 fail the job that reads them.
     """
-    listing = list_files(spark, path, ignored=_LEFTOVERS)
-    names = names or _first_header(spark, listing)
+    files = StoredFiles.below(spark, path, ignored=_LEFTOVERS)
+    names, block_bytes = names or _first_header(files, path), files.even_block_bytes()
     usable = distinct_names(name or f"column_{number}" for number, name in enumerate(names, start=1))
-    lines, any_cut = read_lines(spark, listing.roots, listing.sizes)
     schema = StructType([StructField(name, StringType()) for name in usable])
-    return parse_records(lines, partial(_parse, names, usable), schema, any_cut=any_cut)
+    any_cut = any(size > block_bytes for size in files.sizes.values())
+    return parse_records(files.lines(block_bytes), partial(_parse, names, usable), schema, any_cut=any_cut)

@@ -111,7 +111,7 @@ def parse_records(
     *,
     any_cut: bool = True,
 ) -> DataFrame:
-    """What ``parse`` makes of all records in the result of ``read_lines``, each of which it sees exactly once.
+    """What ``parse`` makes of all records in some ``StoredFiles.lines``, each of which it sees exactly once.
 
     Unless the caller knows that no file is cut into blocks, the first pass runs now.
     """

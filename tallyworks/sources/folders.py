@@ -15,6 +15,11 @@ from pyspark.sql import SparkSession
 _LISTING_THREADS = 32
 
 
+def lacks_checksum_name(address: str) -> bool:
+    """Hadoop can't name the checksum file of a local file with a colon, so Spark's readers fail to open one."""
+    return address.startswith("file:") and ":" in address.rpartition("/")[2]
+
+
 class _InputStream(io.RawIOBase):
     def __init__(self, stream: JavaObject):
         self._stream = stream
@@ -135,8 +140,7 @@ class Folder:
     def _stream_of(self, address: str) -> JavaObject:
         path = self._hadoop_path(address)
         storage = path.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        # Hadoop can't name the checksum file of a local file with a colon, so that is read without one.
-        return (storage.getRaw() if address.startswith("file:") and ":" in path.getName() else storage).open(path)
+        return (storage.getRaw() if lacks_checksum_name(address) else storage).open(path)
 
 
 def open_file(spark: SparkSession, address: str) -> BinaryIO:

@@ -1,67 +1,25 @@
-"""The bytes of stored files, read by Spark's own sources, so that any storage the session can open will do."""
+"""The bytes of stored files, read by Spark's own sources, so that any storage the session can open will do.
+
+Those sources pass over names that start with a dot or an underscore. Such a folder is simply named as a further root.
+Such a file gets an alias in a Hadoop mount table that exists only for this scan, so that tasks read it where it lies.
+"""
 
 import re
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.session import derived_session, in_session
-from tallyworks.sources.folders import Folder, open_file
+from tallyworks.sources.folders import Folder, lacks_checksum_name, open_file
 from tallyworks.sources.scratch import scratch_path
 
 MIN_BLOCK_BYTES = 4 << 20
 
 _SNIFFED_BYTES = 1 << 16
-_HIDDEN_FROM_SPARK = re.compile(r"\.|_[^=]*\Z")
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-class Listing(NamedTuple):
-    """The files below a ``path``, and the ``roots`` from which Spark's readers find all that aren't empty.
-
-    Those readers pass over names that start with a dot or an underscore. Such a folder is a root of its own, and such
-    a file is read from a copy, as is one with a colon in its name. It lies at the same place below ``copies``, but
-    with each name escaped and a letter put before it.
-    """
-
-    path: str
-    sizes: dict[str, int]
-    roots: list[str]
-    copies: str | None
-
-    def address(self, url: Column) -> Column:
-        """Where a file really lies, given the ``_metadata.file_path`` at which Spark read it."""
-        read_at = _unescaped(url)
-        if not self.copies:
-            return read_at
-        inner = _unescaped(F.replace(F.substr(read_at, F.lit(len(self.copies) + 1)), F.lit("/c"), F.lit("/")))
-        original = F.concat(F.lit(self.path.rpartition("/")[0]), inner)
-        return F.when(read_at.startswith(self.copies), original).otherwise(read_at)
-
-
-def list_files(spark: SparkSession, path: str, ignored: str = "(?!)") -> Listing:
-    """A file, or all files below a folder, except for files and folders whose name matches the pattern ``ignored``."""
-    folder = Folder(spark, path)
-    root, sizes = folder.uri, dict(folder.files(re.compile(ignored).fullmatch))
-    parent, _, name = root.rpartition("/")
-    roots, hidden = {root}, []
-    for address in sizes:
-        names = (name + address[len(root) :]).split("/")
-        depths = (depth for depth, each in enumerate(names[:-1], start=1) if _HIDDEN_FROM_SPARK.match(each))
-        roots.update("/".join([parent, *names[:depth]]) for depth in depths)
-        if sizes[address] and (_HIDDEN_FROM_SPARK.match(names[-1]) or ":" in names[-1]):
-            hidden.append(names)
-
-    copies = Folder(spark, scratch_path(spark, "copies")).uri if hidden else None
-    for names in hidden:
-        escaped = "/".join(f"c{each}" for each in names).replace("%", "%25").replace(":", "%3A")
-        Folder(spark, copies).copy_in("/".join([parent, *names]), escaped)
-    return Listing(root, sizes, sorted(roots | ({copies} if copies else set())), copies)
+_HIDDEN_NAME = re.compile(r"/(\.[^/]*|_[^/=]*)(?=/|\Z)")
 
 
 def literal_path(path: str) -> str:
@@ -69,54 +27,92 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def scan(spark: SparkSession, source: str, roots: Iterable[str], **options: str) -> DataFrame:
-    """Read the files at or below the ``roots`` of a listing."""
-    reader = spark.read.format(source).options(recursiveFileLookup="true", **options)
-    return reader.load(list(map(literal_path, roots))).where("NOT contains(_metadata.file_name, ':')")
-
-
 def max_block_bytes(spark: SparkSession) -> int:
     """The most that one task should read of a file: ``spark.sql.files.maxPartitionBytes``."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _block_bytes_for(spark: SparkSession, total_bytes: int) -> int:
-    """Blocks that keep every core busy, but leave files whole that were written by as many tasks."""
-    even_share = total_bytes // spark.sparkContext.defaultParallelism
-    return min(max(even_share + even_share // 4, MIN_BLOCK_BYTES), max_block_bytes(spark))
-
-
-def _line_end(spark: SparkSession, address: str) -> str:
-    """Where to cut files like this one. Either choice reads any file rightly, but only one lets it be split."""
-    with open_file(spark, address) as file:
-        start = file.read(_SNIFFED_BYTES)
-    return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
-
-
-def read_lines(
-    spark: SparkSession, roots: Iterable[str], sizes: Mapping[str, int], block_bytes: int | None = None
-) -> tuple[DataFrame, bool]:
-    """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line break.
-
-    A large file ``is_cut`` into blocks of whole lines, and the second result tells if any is. The rows of a ``block``
-    follow each other in one task. ``sizes`` has the bytes of the files by address.
-    """
-    block_bytes = block_bytes or _block_bytes_for(spark, sum(sizes.values()))
-    any_cut = max(sizes.values(), default=0) > block_bytes
-    line_end = _line_end(spark, max(sizes, key=sizes.get)) if any_cut else "\n"
-    # Spark would size blocks by the cores and files of the moment. Here every pass must see the same ones.
-    fixed = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
-    lines = scan(derived_session(spark, fixed), "text", roots, lineSep=line_end).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        f"_metadata.file_size > {block_bytes} AS is_cut",
-        f"CAST(value AS BINARY) || X'{ord(line_end):02X}' AS lines",
-    )
-    return in_session(spark, lines), any_cut
+class StoredFiles:
+    """Files at or below some ``roots``, with their ``sizes`` by full address."""
+
+    def __init__(self, spark: SparkSession, sizes: Mapping[str, int], roots: Iterable[str]):
+        self.spark, self.sizes = spark, sizes
+        self._table = f"aliases{uuid4().hex}"
+        self._roots, self._links = set(given := frozenset(roots)), {}
+        for address in filter(sizes.get, sizes):
+            hidden = [address[: name.end()] for name in _HIDDEN_NAME.finditer(address)]
+            if address in hidden or lacks_checksum_name(address):
+                self._roots.discard(address)
+                self._add_alias(address)
+            if address not in given:
+                self._roots.update(each for each in hidden if each != address and any(map(each.startswith, given)))
+
+    @classmethod
+    def below(cls, spark: SparkSession, path: str, ignored: str = "(?!)") -> "StoredFiles":
+        """A file, or all below a folder, except for files and folders whose name matches the pattern ``ignored``."""
+        folder = Folder(spark, path)
+        return cls(spark, dict(folder.files(re.compile(ignored).fullmatch)), [folder.uri])
+
+    def contents(self) -> DataFrame:
+        """The ``file``, ``address``, ``length`` and ``content`` of all that aren't empty. Content is read on demand."""
+        file = self._file()
+        address = F.when(file.startswith("/"), F.unhex(F.regexp_extract(file, "[0-9a-f]+", 0)).cast("string"))
+        unescaped = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+        named = [file, address.otherwise(unescaped).alias("address")]
+        return self._scan(self.spark, "binaryFile").select(*named, "length", "content")
+
+    def even_block_bytes(self) -> int:
+        """Blocks that keep every core busy, but leave files whole that were written by as many tasks."""
+        even_share = sum(self.sizes.values()) // self.spark.sparkContext.defaultParallelism
+        return min(max(even_share + even_share // 4, MIN_BLOCK_BYTES), max_block_bytes(self.spark))
+
+    def lines(self, block_bytes: int) -> DataFrame:
+        """The ``lines`` of each ``file``: exactly its bytes, but without a byte order mark and with a last line break.
+
+        A large file ``is_cut`` into blocks of whole lines. The rows of a ``block`` follow each other in one task.
+        """
+        largest = max(self.sizes, key=self.sizes.get, default=None)
+        line_end = self._line_end(largest) if self.sizes.get(largest, 0) > block_bytes else "\n"
+        # Spark would size blocks by the cores and files of the moment. Here every pass must see the same ones.
+        fixed = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.minPartitionNum": "1"}
+        lines = self._scan(derived_session(self.spark, fixed), "text", lineSep=line_end).select(
+            self._file(),
+            F.col("_metadata.file_block_start").alias("block"),
+            (F.col("_metadata.file_size") > block_bytes).alias("is_cut"),
+            F.concat(F.col("value").cast("binary"), F.lit(line_end.encode())).alias("lines"),
+        )
+        return in_session(self.spark, lines)
+
+    def _line_end(self, address: str) -> str:
+        """Where to cut files like this one. Either choice reads any file rightly, but only one lets it be split."""
+        with open_file(self.spark, address) as file:
+            start = file.read(_SNIFFED_BYTES)
+        return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+
+    def _add_alias(self, address: str) -> None:
+        """An alias spells the address in hex, and keeps an ending by which Spark would recognise compression."""
+        ending = "".join(re.findall(r"\.[a-z0-9]+\Z", address))
+        alias, target = f"/{address.encode().hex()}{ending}", address
+        if lacks_checksum_name(address):
+            (copy := Folder(self.spark, scratch_path(self.spark, "copy"))).copy_in(address, f"file{ending}")
+            target = f"{copy.uri}/file{ending}"
+        self._roots.add(f"viewfs://{self._table}{alias}")
+        self._links[f"fs.viewfs.mounttable.{self._table}.link.{alias}"] = quote(target, ":/@")
+
+    def _file(self) -> Column:
+        """What a scan calls a file: its URL, or its alias without the mount table."""
+        url = F.col("_metadata.file_path")
+        return (F.replace(url, F.lit(f"viewfs://{self._table}")) if self._links else url).alias("file")
+
+    def _scan(self, spark: SparkSession, source: str, **options: str) -> DataFrame:
+        shared_clients = {"fs.viewfs.enable.inner.cache": "false"} if self._links else {}
+        reader = spark.read.format(source).options(recursiveFileLookup="true", **options | self._links | shared_clients)
+        was_copied = "startswith(_metadata.file_path, 'file:') AND contains(_metadata.file_name, ':')"
+        return reader.load(sorted(map(literal_path, self._roots))).where(f"NOT ({was_copied})")
 
 
 def cut_lines(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Like ``read_lines`` for a table of each ``file`` and its ``content``, with one row per block."""
+    """Like ``StoredFiles.lines`` for a table of each ``file`` and its ``content``, with one row per block."""
     window = f"decode(substring(content, at + 1, {block_bytes}), 'ISO-8859-1')"
     line_starts = f"at -> IF(at = 0, first_byte, at + nullif(regexp_instr({window}, '[\\r\\n]'), 0))"
     starts = f"array_compact(transform(sequence(0, length(content), {block_bytes}), {line_starts}))"

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import shuffle_partitions
+from tallyworks.operators.joins import estimated_bytes, shuffle_partitions
 from tallyworks.session import ship_with_tasks
 from tallyworks.sources.literals import literal_rows
-from tallyworks.sources.stored_files import cut_lines, list_files, max_block_bytes, read_lines, scan
+from tallyworks.sources.stored_files import StoredFiles, cut_lines, max_block_bytes
 from tallyworks.sources.tables import open_tables
 
 ROWS_PER_BATCH = 10_000
 BLOCK_BYTES = 8 << 20
 
-# Loose files have these two further columns, so that a large one can be read in ranges instead of as its ``content``.
-_URL, _SIZE = "_stored_at", "_stored_bytes"
+_BYTES_PER_TASK = 1 << 20
+
+# Loose files have these further columns, so that a large one can be read in ranges instead of as its ``content``.
+_FILE, _ADDRESS, _SIZE = "_stored_file", "_stored_at", "_stored_bytes"
 
 ship_with_tasks(__name__)
 
@@ -34,23 +35,24 @@ def open_uploads(spark: SparkSession, path: str, table: str = "uploaded_files")
     if table in tables:
         return tables[table]
 
-    listing = list_files(spark, path)
-    url = F.col("_metadata.file_path")
-    files = scan(spark, "binaryFile", listing.roots).select(
-        listing.address(url).alias("address"), "content", url.alias(_URL), F.col("length").alias(_SIZE)
-    )
-    if empty := [[address] for address, size in listing.sizes.items() if not size]:
-        files = files.union(literal_rows(spark, empty, "address string").selectExpr("address", "X''", "NULL", "0L"))
+    stored = StoredFiles.below(spark, path)
+    files = stored.contents().toDF(_FILE, _ADDRESS, _SIZE, "content")
+    if empty := [[address] for address, size in stored.sizes.items() if not size]:
+        files = files.union(literal_rows(spark, empty, "address string").selectExpr("NULL", "address", "0L", "X''"))
     return files.select(
-        F.xxhash64("address").alias("file_id"),
-        F.regexp_replace("address", r"/[^/]*\z", "").alias("folder"),
-        F.substring_index("address", "/", -1).alias("file_name"),
-        "content",
-        _URL,
-        _SIZE,
+        F.xxhash64(_ADDRESS).alias("file_id"),
+        F.regexp_replace(_ADDRESS, r"/[^/]*\z", "").alias("folder"),
+        F.substring_index(_ADDRESS, "/", -1).alias("file_name"),
+        "*",
     )
 
 
+def spread(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Deal parts of some files to tasks in turn. Adaptive execution would go by size, which belies their work."""
+    by_bytes = min(estimated_bytes(files) // _BYTES_PER_TASK, shuffle_partitions(files))
+    return rows.repartition(max(by_bytes, files.sparkSession.sparkContext.defaultParallelism))
+
+
 def _block_bytes(files: DataFrame) -> int:
     return min(BLOCK_BYTES, max_block_bytes(files.sparkSession))
 
@@ -63,19 +65,18 @@ def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def file_key(files: DataFrame) -> Column:
     """What ``upload_lines`` calls each upload."""
-    return (F.col(_URL) if _URL in files.columns else F.col("file_id").cast("string")).alias("file")
+    return (F.col(_FILE) if _FILE in files.columns else F.col("file_id").cast("string")).alias("file")
 
 
 def upload_lines(files: DataFrame) -> DataFrame:
-    """The lines of large uploads, as ``read_lines`` gives them, in blocks that are spread over the cluster.
+    """The lines of large uploads, as ``StoredFiles.lines`` gives them, in blocks spread over the cluster.
 
     Loose files are never held whole; only their names come back here, as they do whenever Spark plans a scan.
     """
-    if _URL not in files.columns:
-        blocks = cut_lines(files.select(file_key(files), "content"), _block_bytes(files))
-        return blocks.repartition(shuffle_partitions(files), "file", "block")
-    sizes = {unquote(url): size for url, size in files.select(_URL, _SIZE).collect()}
-    return read_lines(files.sparkSession, sizes, sizes, _block_bytes(files))[0]
+    if _FILE not in files.columns:
+        return spread(cut_lines(files.select(file_key(files), "content"), _block_bytes(files)), files)
+    sizes = dict(files.select(_ADDRESS, _SIZE).collect())
+    return StoredFiles(files.sparkSession, sizes, roots=sizes).lines(_block_bytes(files))
 
 
 def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

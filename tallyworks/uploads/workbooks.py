@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup, shuffle_partitions, stack
+from tallyworks.operators.joins import lookup, stack
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
-from tallyworks.uploads.files import decode_files
+from tallyworks.uploads.files import decode_files, spread
 from tallyworks.uploads.xlsx import sheet_cells, sheet_parts
 
 ENDING = ".xlsx"
@@ -17,10 +17,8 @@ _SHEET = ["file_id", "sheet"]
 def parse_sheets(workbooks: DataFrame) -> DataFrame:
     """The rows of ``xlsx.sheet_cells`` for every sheet. The sheets of a workbook are dealt to different tasks."""
     sheets = decode_files(workbooks, sheet_parts, "sheet string, part binary, strings binary")
-    # A fixed number of partitions, because parsing costs far more than these compressed bytes suggest.
-    dealt = sheets.repartition(shuffle_partitions(sheets))
     cell_columns = "row_no int, column_no int, header string, value string, readable boolean"
-    return decode_files(dealt, sheet_cells, cell_columns, inputs=("part", "strings"))
+    return decode_files(spread(sheets, workbooks), sheet_cells, cell_columns, inputs=("part", "strings"))
 
 
 def _decoded(uploads: DataFrame, *kept: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyworks.session import derived_session
 from tallyworks.sources.csv_fields import read_fields
 from tallyworks.sources.csv_files import read_csv_inferred, write_csv
 from tallyworks.sources.csv_quotes import Quotes
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS, SCHEMAS
 from tallyworks.sources.tables import open_tables
 from tallyworks.uploads import queries
@@ -176,9 +177,10 @@ def test_feeds_load_from_and_to_a_mount_that_only_spark_can_open(spark, small_di
     assert inferred.dtypes[0] == ("snapshot_date", "date") and inferred.sparkSession is session
 
 
-def test_uploads_load_from_a_mount_that_only_spark_can_open(spark, tmp_path, mounted):
+def test_uploads_load_from_a_mount_that_only_spark_can_open(spark, tmp_path, mounted, monkeypatch):
+    monkeypatch.delattr(Folder, "copy_in")
     (tmp_path / "north").mkdir()
-    files = {"big.csv": b"n\n" + b"1\n" * 5000, "_few.csv": b"n\n1\n", "stock.xlsx": workbook(Counts=COUNTS)}
+    files = {"_big.csv": b"n\n" + b"1\n" * 5000, "_few.csv": b"n\n1\n", "stock.xlsx": workbook(Counts=COUNTS)}
     for name, content in files.items():
         (tmp_path / "north" / name).write_bytes(content)
     session = in_blocks_of(spark, 4000)

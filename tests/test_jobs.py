@@ -214,6 +214,9 @@ def test_a_delete_rewrites_only_the_files_that_hold_its_keys(wide_spark, mounted
     if kind == "patch":
         store.write(patch={"t": labelled.where("id = 0")})
         assert store["t"].count() == 1 + 29
+    for _ in range(2):
+        table_edits.delete_keys(store, "t", "id", wide_spark.range(60))
+        assert store["t"].isEmpty()
 
 
 @pytest.mark.parametrize("order", ["abca", "cbab"])

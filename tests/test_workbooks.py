@@ -75,7 +75,7 @@ def test_a_large_workbook_has_a_task_per_sheet_but_is_still_all_or_nothing(spark
     uploads = uploads_of(spark, *(("f", "x.xlsx", content) for content in (good, broken, good[: len(good) // 2])))
 
     tasks = workbooks.parse_sheets(uploads.where("file_id = 0")).select("sheet", F.spark_partition_id()).distinct()
-    assert len({task for _, task in tuples(tasks)}) == len(sheets)
+    assert len({task for _, task in tuples(tasks)}) == min(len(sheets), spark.sparkContext.defaultParallelism)
     cells = [cell for number in range(2, 3001) for cell in [(number, 1, "item", "item"), (number, 2, "1", str(number))]]
     assert_same_rows(workbooks.data_cells(uploads), [(0, sheet, *cell) for sheet in sheets for cell in cells])
 
