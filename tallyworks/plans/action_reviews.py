@@ -1,7 +1,7 @@
 """A tracker of what successive inventory reviews asked for: who should act, by when, and whether it is still needed."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from types import MappingProxyType
 from typing import NamedTuple
 
@@ -86,6 +86,15 @@ def updated(tracker: DataFrame, raised: DataFrame, day: date, assignments: Mappi
     return met.withColumn("status", F.expr(status)).withColumns(changes).select(tracker.columns)
 
 
+def _batch(day: date) -> Batch:
+    return Batch("reviews", day.toordinal())
+
+
+def is_past(store: TableStore, day: date) -> bool:
+    """Whether a tracker has had a review later than a day."""
+    return store.has_applied(_batch(day + timedelta(1)))
+
+
 def review(
     tables: Tables, tracker_dir: str, day: date, assignments: Mapping[str, Assignment] = ASSIGNMENTS
 ) -> DataFrame:
@@ -96,8 +105,8 @@ def review(
     if unknown := [kind for kind, given in assignments.items() if kind not in ASSIGNMENTS or given.days_allowed < 1]:
         raise RequestError(f"These are no kinds of action, or are allowed no days: {unknown}")
     spark = tables["product_master"].sparkSession
-    store, batch = TableStore(spark, tracker_dir), Batch("reviews", day.toordinal())
-    if store.has_applied(batch._replace(number=batch.number + 1)):
+    store, batch = TableStore(spark, tracker_dir), _batch(day)
+    if is_past(store, day):
         raise RequestError(f"The tracker has already had a review later than {day}")
     if not store.has_applied(batch):
         tracker = store[ACTIONS] if ACTIONS in store else literal_rows(spark, [], _TRACKER)

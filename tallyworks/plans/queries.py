@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.numbers import decimals_to_doubles
-from tallyworks.plans.action_reviews import ASSIGNMENTS, Assignment, review
+from tallyworks.plans.action_reviews import ASSIGNMENTS, Assignment, is_past, review
 from tallyworks.plans.finance_run import export_reports
 from tallyworks.plans.inventory_runs import run_analysis, run_strict_analysis
 from tallyworks.plans.management_package import PackageBlocked, release_package
@@ -17,6 +17,7 @@ from tallyworks.plans.requests import Request, run_requests
 from tallyworks.plans.source_repair import repair_sources
 from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import scratch_path
+from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import load_sources
 
 # A sample batch. The third request is invalid on purpose, to show how a failure is reported.
@@ -60,8 +61,9 @@ def action_tracker(
     tables = load_sources(spark, data_dir, INVENTORY_SCHEMAS, allow_empty=True)
     latest = tables["inventory_snapshot"].selectExpr("max(snapshot_date)").first()[0] or date.today()
     output_dir = output_dir or scratch_path(spark, "tracker")
-    for days in sorted(days_back, reverse=True):
-        review(tables, output_dir, latest - timedelta(days), assignments)
+    for day in sorted(latest - timedelta(days) for days in days_back):
+        if not is_past(TableStore(spark, output_dir), day):
+            review(tables, output_dir, day, assignments)
     return decimals_to_doubles(review(tables, output_dir, latest, assignments))
 
 

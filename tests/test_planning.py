@@ -11,10 +11,11 @@ from tallyworks.models import queries as models
 from tallyworks.models.capacity import StaffingPolicy, plan_capacity
 from tallyworks.plans import action_reviews
 from tallyworks.plans.action_reviews import ACTIONS, Assignment, review
+from tallyworks.plans.queries import action_tracker
 from tallyworks.sources.errors import RequestError
 from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import open_tables
-from tests.support import JOB_FAILURE, assert_same_rows, data_folder, day, frame, sql_rows
+from tests.support import JOB_FAILURE, assert_same_rows, data_folder, day, frame, sql_rows, tuples
 
 
 def test_actions_open_close_and_reopen_over_reviews(spark, empty_dir, tmp_path, monkeypatch):
@@ -44,6 +45,12 @@ def test_actions_open_close_and_reopen_over_reviews(spark, empty_dir, tmp_path,
         hold(20, "A")
 
 
+def test_the_sample_reviews_can_be_held_again_without_changing_the_tracker(spark, small_dir, tmp_path):
+    first, second = (tuples(action_tracker(spark, small_dir, [7], output_dir=str(tmp_path))) for _ in range(2))
+    assert_same_rows(first, second)
+    assert first and TableStore(spark, tmp_path).version == 2
+
+
 def test_costs_go_by_units_and_lines_or_stay_unallocated(spark):
     line = {"order_date": day(3), "region": "N", "channel": "web", "unit_price": 10, "unit_cost": 4}
     sales = [
