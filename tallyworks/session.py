@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import wraps
 from threading import Lock
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_companions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the cluster is the one ``spark-submit`` names."""
@@ -41,16 +44,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session configured like ``spark`` except for ``settings``, which leaves the caller's own untouched."""
-    session = spark.newSession()
-    initial = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+def _configured(session: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    current = session.conf.getAll
+    for key, value in settings.items():
+        if current.get(key) != value:
             session.conf.set(key, value)
     return session
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session configured like ``spark`` except for ``settings``, which leaves the caller's own untouched."""
+    return _configured(spark.newSession(), {**spark.conf.getAll, **settings})
+
+
+def companion_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Like ``derived_session``, but the same one on every call, so that executors reuse its Python workers."""
+    if spark not in _companions:
+        _companions[spark] = spark.newSession()
+    session, wanted = _companions[spark], {**spark.conf.getAll, **settings}
+    for key in session.conf.getAll.keys() - wanted.keys():
+        session.conf.unset(key)
+    return _configured(session, wanted)
+
+
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows as a DataFrame of another session. Files are still split as the one that opened them says."""
     nothing = spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.session import derived_session, temporary_settings
+from tallyworks.session import companion_session, derived_session, temporary_settings
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.schemas import SCHEMAS
@@ -163,6 +163,14 @@ def test_temporary_settings_leave_the_session_as_it_was(spark):
     assert session.conf.getAll == before
 
 
+def test_a_companion_session_is_reused_and_follows_its_parent(spark):
+    parent = derived_session(spark, {"made.up": "1"})
+    companion = companion_session(parent, {"spark.sql.shuffle.partitions": "3"})
+    assert (companion.conf.get("made.up"), companion.conf.get("spark.sql.shuffle.partitions")) == ("1", "3")
+    parent.conf.unset("made.up")
+    assert companion_session(parent, {}) is companion and companion.conf.getAll == parent.conf.getAll
+
+
 def test_a_quote_left_open_fails_the_read_instead_of_swallowing_records(spark, tmp_path):
     # This feed is made up and broken on purpose.
     (tmp_path / "feed.csv").write_text('a,b\n1,"open\n2,lost\n')
