@@ -11,7 +11,7 @@ from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.language_id import drop_unrecognised, learn_languages
 from tallyworks.llm.near_duplicates import drop_duplicates
 from tallyworks.llm.queries import encoded_documents
-from tallyworks.session import derived_session, in_session
+from tallyworks.session import companion_session, in_session
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.scratch import scratch_path, scratch_scope
 from tallyworks.sources.store import Batch, TableStore
@@ -22,7 +22,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 def _in_small_batches(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Unless told otherwise, hand texts to Python in small batches. Each exists in several copies outside the heap."""
-    return in_session(derived_session(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, BATCH_BYTES)}), docs)
+    return in_session(companion_session(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, BATCH_BYTES)}), docs)
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
