@@ -60,11 +60,11 @@ def babble(chance):
     ],
 )
 def test_odd_long_and_repeated_rows_with_clashing_columns(request, session, top, policy, sizing):
-    chance = random.Random(1)
+    spark, chance = request.getfixturevalue(session), random.Random(1)
     rows = [(chance.choice([None, "und", "", "two words", "é"]), babble(chance)) for _ in range(600)]
     rows += [("odd", text) for text in ODD_TEXTS] * 10 + [("long", "ha " * 200_000), ("silent", None)]
     clashing = dict.fromkeys(["phrase", "count", "label", "rank", "key"], F.lit(1))
-    documents = frame(request.getfixturevalue(session), TEXTS, rows).withColumns(clashing)
+    documents = frame(spark, TEXTS, rows).withColumns(clashing)
     found = mine_collocations(documents, top, policy, sizing).drop("path_words")
     assert_same_rows(found, plain_collocations(rows, top, policy))
 

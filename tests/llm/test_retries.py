@@ -1,6 +1,7 @@
 """Jobs whose tasks die halfway, or whose shuffle output is lost, give the results of an undisturbed run."""
 
 import multiprocessing
+import os
 from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 
 from tallyworks.llm import lm_scoring, phrase_graph, queries, shingles, string_counts, texts, token_store
-from tallyworks.session import build_session, derived_session
+from tallyworks.session import build_session
 from tests.conftest import TEST_SETTINGS
 from tests.support import assert_same_rows, tuples
 
@@ -56,9 +57,13 @@ def test_retried_tasks_change_no_result(spark, small_dir, tmp_path):
         assert_same_rows(found, wanted)
 
 
-def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, small_dir):
-    session = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
-    documents = session.read.parquet(f"{small_dir}/documents.parquet").repartition(4, "doc_id")
+def run_before_and_after_a_loss(data_dir, folder):
+    """Needs a process of its own, because Spark takes the executor that lost the files for dead."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.checkpoint.dir": folder}
+    os.environ["SPARK_LOCAL_DIRS"] = folder
+    spark = build_session("local[4]", TEST_SETTINGS | settings)
+    spark.sparkContext.setLogLevel("OFF")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").repartition(4, "doc_id")
     scans = spark.sparkContext.accumulator(0)
 
     def count_words(batch):
@@ -66,16 +71,20 @@ def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, small
         words = pc.utf8_split_whitespace(batch["text"]).flatten()
         yield pa.table({"key": words, "count": pa.repeat(1, len(words))})
 
-    def shuffle_files():
-        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
-        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.index")}
-
-    sums = string_counts.frequent_keys(documents, count_words, min_count=3, buckets=9, fan_out=3)
-    for job in (shingles.shingle_profiles(documents, 5, 0.01, fan_out=3), sums):
-        earlier = shuffle_files()
-        expected, undisturbed_scans = tuples(job), scans.value
-        # Half of what this job's tasks wrote goes, as it would with their executor.
-        for path in sorted(shuffle_files() - earlier, key=lambda path: path.name)[::2]:
+    try:
+        sums = string_counts.frequent_keys(documents, count_words, min_count=3, buckets=9, fan_out=3)
+        jobs = [sums, shingles.shingle_profiles(documents, 5, 0.01, fan_out=3)]
+        before, first_scans = list(map(tuples, jobs)), scans.value
+        for path in sorted(Path(folder).glob("*/*/shuffle_*.index"), key=lambda path: path.name)[::2]:
             path.unlink()
-        assert_same_rows(job, expected)
-    assert undisturbed_scans < scans.value
+        return before, list(map(tuples, jobs)), scans.value - first_scans
+    finally:
+        spark.stop()
+
+
+def test_half_of_all_shuffle_output_is_lost_and_computed_again(small_dir, tmp_path):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        before, after, repeated_scans = pool.submit(run_before_and_after_a_loss, small_dir, str(tmp_path)).result()
+    assert repeated_scans
+    for found, wanted in zip(after, before):
+        assert_same_rows(found, wanted)
