@@ -2,8 +2,8 @@
 
 Under each plausible dialect, every block gets a state table as in ``csv_splits``, with one difference: a badly quoted
 record is only its first line, so a quote counts as open at the end of a block only if a later block closes it properly.
-That is found by looking ahead along the file, before the tables are composed. All records then vote on the
-dialect, and a last pass reads the file under the winner.
+That is found by looking ahead along the file, before the tables are composed. All records then vote on the dialect,
+and a last pass reads the file under the winner.
 """
 
 import zlib
@@ -31,7 +31,7 @@ from tallyworks.uploads.delimited import (
     split_unknown,
     width_votes,
 )
-from tallyworks.uploads.files import as_batches, by_size, decode_files, file_key, upload_lines
+from tallyworks.uploads.files import as_batches, by_size, decode_files, file_key, spread, upload_lines
 
 _RECORDS = (
     "encoding string, delimiter string, quote string, escape string, column_count int,"
@@ -181,30 +181,33 @@ def _numbered_records(lines: DataFrame, states: DataFrame) -> DataFrame:
     return numbered.selectExpr("file", "earlier + place + 1 AS record_no", "fields", "badly_quoted")
 
 
+def _split_in_blocks(files: DataFrame, keys: list[str], lines: DataFrame, encodings: DataFrame) -> DataFrame:
+    states = materialize(_block_states(lines, encodings.dropna()))
+    found = encodings.drop("plausible").join(_winners(states), "file", "left")
+    listed = zip(("delimiter", "quote", "escape"), map(list, zip(*PUNCTUATIONS)))
+    marks = {name: F.get(F.lit(values), "punctuation") for name, values in listed}
+    heads = materialize(files.select(file_key(files), *keys).join(found, "file").withColumns(marks))
+    chosen = states.join(heads.select("file", "punctuation", "encoding"), ["file", "punctuation"])
+    records = _numbered_records(lines, materialize(chosen.drop("reading")))
+    return stack([lookup(records, heads, "file"), heads.where("punctuation IS NULL")]).drop("file", "punctuation")
+
+
+def _split_whole(files: DataFrame, keys: list[str]) -> DataFrame:
+    digested = files.select(*keys, F.xxhash64("content").alias("digest"), "content")
+    return decode_files(spread(digested, files), split_unknown, _RECORDS)
+
+
 def split_unknown_files(files: DataFrame, keys: list[str]) -> DataFrame:
     """Each file's ``keys`` and a ``digest`` of its content, with the rows of ``delimited.split_unknown``.
 
     UTF-16 can't be cut at the byte of a line break, so such a file is split by one task whatever its size.
     """
-
-    def split_whole(chosen: DataFrame) -> DataFrame:
-        digested = chosen.select(*keys, F.xxhash64("content").alias("digest"), "content")
-        return decode_files(digested.hint("rebalance"), split_unknown, _RECORDS)
-
     small, large = by_size(files)
     if large.isEmpty():
-        return split_whole(small)
+        return _split_whole(small, keys)
     lines = upload_lines(large)
-    encodings = materialize(_encodings(lines))
-    wide = F.col("encoding").eqNullSafe("utf-16")
-    states = materialize(_block_states(lines, encodings.where(~wide).dropna()))
-    found = encodings.where(~wide).drop("plausible").join(_winners(states), "file", "left")
-    listed = zip(("delimiter", "quote", "escape"), map(list, zip(*PUNCTUATIONS)))
-    marks = {name: F.get(F.lit(values), "punctuation") for name, values in listed}
-    heads = materialize(large.select(file_key(large), *keys).join(found, "file").withColumns(marks))
-    chosen = states.join(heads.select("file", "punctuation", "encoding"), ["file", "punctuation"])
-    records = _numbered_records(lines, materialize(chosen.drop("reading")))
+    encodings, is_utf16 = materialize(_encodings(lines)), F.col("encoding").eqNullSafe("utf-16")
     # Named in a filter, these few are the only large files whose content is read whole.
-    uncut = large.where(file_key(large).isin([file for (file,) in encodings.where(wide).select("file").collect()]))
-    parts = [split_whole(small.union(uncut)), lookup(records, heads, "file"), heads.where("punctuation IS NULL")]
-    return stack(parts).drop("file", "punctuation")
+    uncut = large.where(file_key(large).isin([row.file for row in encodings.where(is_utf16).collect()]))
+    in_blocks = _split_in_blocks(large, keys, lines, encodings.where(~is_utf16))
+    return stack([_split_whole(small.union(uncut), keys), in_blocks])
