@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tallyworks.functions.names import column, quoted
 from tallyworks.sources.scratch import materialize
@@ -15,6 +16,7 @@ MIN_ROWS_PER_TASK = 100
 MIN_JOINED_ROWS_PER_TASK = 1000
 
 JOINED_ROWS_PER_TASK = 5_000_000
+MAX_LISTED_KEYS = 2000
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -93,6 +95,18 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    """A semi-join with a table of distinct keys, on its only column.
+
+    Up to ``max_listed`` simple keys become a filter instead, by which a Parquet scan skips most of what it would read.
+    """
+    (key,) = keys.schema
+    if isinstance(key.dataType, (StringType, IntegralType, DateType)):
+        if len(listed := keys.take(max_listed + 1)) <= max_listed:
+            return rows.where(column(key.name).isin([value for (value,) in listed if value is not None]))
+    return lookup(rows, keys, key.name, "semi")
+
+
 def _hot_key_grids(left_keys: DataFrame, right_keys: DataFrame, rows_per_task: int) -> DataFrame:
     """The hash of each key with too many matches for one task, and the height and width of a grid that divides them."""
     sides = [left_keys.selectExpr("_hash", "1 AS on_left"), right_keys.selectExpr("_hash", "1 AS on_right")]

@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, StructField
 
 from tallyworks.functions.names import column
 from tallyworks.functions.text import parse_iso_date
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import having_keys, lookup
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Batch, TableStore
 
@@ -43,6 +43,6 @@ def delete_keys(store: TableStore, table: str, key: str, keys: DataFrame) -> Non
     A semi-join on that one column finds the files that hold such rows, and only those are rewritten.
     """
     wanted = materialize(keys.toDF(key).distinct())
-    touched = store.files_with(table, key, lambda rows: lookup(rows, wanted, key, "semi"))
+    touched = store.files_with(table, key, lambda rows: having_keys(rows, wanted))
     columns = list(map(column, store[table].columns))
     store.rewrite_files(table, touched, lambda rows: lookup(rows, wanted, key, "anti").select(columns))

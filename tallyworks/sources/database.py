@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.names import column, quoted
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import having_keys, lookup
 from tallyworks.session import concurrently, temporary_settings
 from tallyworks.sources.errors import MissingTable, SourceError
 from tallyworks.sources.folders import Folder
@@ -134,8 +134,7 @@ class Database(Mapping[str, DataFrame]):
         wanted = materialize(keys.select(given.try_cast(rows.schema[layout.key].dataType).alias(layout.key)).distinct())
         buckets = [str(bucket) for (bucket,) in wanted.select(layout.bucket).distinct().collect()]
         searched = rows.where(_stored_bucket().isin(buckets))
-        matches = lookup(searched, wanted, layout.key, "semi")
-        touched = [segment for (segment,) in matches.select(SEGMENT).distinct().collect()]
+        touched = [segment for (segment,) in having_keys(searched, wanted).select(SEGMENT).distinct().collect()]
         if not touched:
             return 0
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import having_keys
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.store import TableStore
 
 COMPACT_AFTER_BATCHES = 8
-MAX_LISTED_KEYS = 2000
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -83,16 +82,14 @@ class KeyedTable:
         """The current rows."""
         return self._newest(self.store[self.name]).drop("_version")
 
-    def read_changed(self, since: int, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    def read_changed(self, since: int) -> DataFrame:
         """The current rows whose key begins like one that was upserted from the store's version ``since`` on.
 
-        File statistics find those upserts. Up to ``max_listed`` keys then go into the scan, which skips other pages.
+        File statistics find those upserts, and the order of the runs lets a scan skip to their keys.
         """
-        stored, first = self.store[self.name], self.key[0]
-        changed = stored.where(F.col("_version") >= since).select(first).distinct()
-        listed = [value for (value,) in changed.take(max_listed + 1)]
-        rows = stored.where(F.col(first).isin(listed)) if len(listed) <= max_listed else lookup(stored, changed, first)
-        return self._newest(rows).drop("_version")
+        stored = self.store[self.name]
+        changed = stored.where(F.col("_version") >= since).select(self.key[0]).distinct()
+        return self._newest(having_keys(stored, changed)).drop("_version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import cleaning, ordering, quantiles
 from tallyworks.operators.components import connected_groups
 from tallyworks.operators.day_sets import day_sets
-from tallyworks.operators.joins import join_many_to_many, lookup, side_by_side
+from tallyworks.operators.joins import having_keys, join_many_to_many, lookup, side_by_side
 from tallyworks.operators.sampling import repeatable_sample
 from tallyworks.operators.selection import select_rows, slice_rows
 from tallyworks.session import derived_session
@@ -126,6 +126,14 @@ def test_business_order_puts_unlisted_values_last(spark):
     assert tuples(rows.orderBy(ordering.position_in(F.col("tier"), ["high", "low"]))) == [("high",), ("low",), ("odd",)]
 
 
+@pytest.mark.parametrize("max_listed", [2, 3])
+def test_a_few_keys_become_a_filter_with_the_rows_of_the_join(spark, max_listed):
+    rows, keys = frame(spark, "k int", zip([1, 1, 2, None])), frame(spark, "k bigint", zip([1, 2**40, None]))
+    found = having_keys(rows, keys, max_listed)
+    assert tuples(found) == [(1,), (1,)] and ("Join" in plan_of(found)) == (max_listed < 3)
+    assert having_keys(rows, keys.limit(0)).isEmpty()
+
+
 def test_grouped_quantiles_equal_numpy(wide_spark):
     chance = random.Random(3)
     values = {"hot": [chance.choice([5.0, chance.random()]) for _ in range(800)], "two": [1.0, 4.0], None: [7.0]}

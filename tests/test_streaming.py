@@ -143,8 +143,7 @@ def test_batches_of_scattered_keys_write_no_more_for_a_table_ten_times_the_size(
     assert written[1] < 1.2 * written[0] and table.read().count() == size
 
     expected = [row for sku in range(0, size // 2, size // 2000) for row in [(sku, 0, 9), (sku, 1, 0)]]
-    for max_listed in (1000, 10):
-        assert_same_rows(table.read_changed(since, max_listed).drop("noise"), expected)
+    assert_same_rows(table.read_changed(since).drop("noise"), expected)
     assert "PushedFilters: [In(sku" in plan_of(table.read_changed(since))
 
 
