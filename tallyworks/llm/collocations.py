@@ -12,7 +12,7 @@ from tallyworks.session import temporary_settings
 from tallyworks.sources.scratch import materialize
 
 _GRADES = (1_000_000).bit_length()
-_COUNTING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
+_COUNTING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 @dataclass(frozen=True)

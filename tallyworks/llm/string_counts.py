@@ -3,6 +3,7 @@
 Keys travel in compressed packs, so a shuffle moves a few large values instead of a row per key. See ``routing``.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -12,19 +13,33 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tallyworks.llm.arrays import runs
+from tallyworks.llm.arrays import bounds_of, pack, runs, unpack
 from tallyworks.llm.routing import FAN_OUT, Network, grouped_by_number
 from tallyworks.llm.texts import framed, release_memory, run_hashes
 
 _PACKS = "task int, pack binary"
+_SIZES = "<II"
 _HELD_KEYS = 1 << 20
 
 
-def _packed(counts: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, counts.schema, options=options) as writer:
-        writer.write_table(counts)
-    return sink.getvalue().to_pybytes()
+def _packs(counts: pa.Table, edges: np.ndarray) -> Iterator[bytes]:
+    """Each range of rows, compressed. Lengths and counts are laid out byte by byte, so their zeros cost nothing."""
+    data, bounds = unpack(counts["key"], np.uint8)
+    planes = np.stack([np.diff(bounds), counts["count"].to_numpy()], axis=1).astype("<i8").view(np.uint8).T
+    for start, stop in pairwise(edges):
+        plain = planes[:, start:stop].tobytes() + data[bounds[start] : bounds[stop]].tobytes()
+        yield struct.pack(_SIZES, stop - start, len(plain)) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpacked(packs: list[bytes]) -> pa.Table:
+    planes, data, codec = [], [], pa.Codec("zstd")
+    for packed in packs:
+        rows, size = struct.unpack_from(_SIZES, packed)
+        plain = np.frombuffer(codec.decompress(packed[struct.calcsize(_SIZES) :], size), np.uint8)
+        planes.append(plain[: 16 * rows].reshape(16, rows).T)
+        data.append(plain[16 * rows :])
+    lengths, counts = np.ascontiguousarray(np.concatenate(planes)).view("<i8").T
+    return pa.table({"key": pack(np.concatenate(data), bounds_of(lengths)).view(pa.string()), "count": counts})
 
 
 def _dealt(counts: pa.Table, network: Network, hop: int, sender: int) -> pa.RecordBatch:
@@ -33,8 +48,8 @@ def _dealt(counts: pa.Table, network: Network, hop: int, sender: int) -> pa.Reco
     inside[bounds[1:] - 1] = False
     targets = network.targets(run_hashes(data, bounds, inside)[0], hop, sender)
     order = np.argsort(targets.astype(np.min_scalar_type(network.tasks)), kind="stable")
-    ordered, (tasks, edges) = counts.take(order), runs(targets[order])
-    return pa.record_batch({"task": tasks, "pack": [_packed(ordered[start:stop]) for start, stop in pairwise(edges)]})
+    tasks, edges = runs(targets[order])
+    return pa.record_batch({"task": tasks, "pack": list(_packs(counts.take(order), edges))})
 
 
 def _added(tables: list[pa.Table]) -> pa.Table:
@@ -45,8 +60,8 @@ def _added(tables: list[pa.Table]) -> pa.Table:
 def _received(batches: Iterator[pa.RecordBatch]) -> pa.Table:
     """The sums of all packs, added up as they come so that memory follows the distinct keys."""
     held, size, limit = [], 0, _HELD_KEYS
-    for pack in (pack for batch in batches for pack in batch["pack"]):
-        held.append(pa.ipc.open_stream(pack.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all())
+    for batch in batches:
+        held.append(_unpacked(batch["pack"].to_pylist()))
         size += len(held[-1])
         if size > limit:
             held = [_added(held)]
