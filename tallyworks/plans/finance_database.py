@@ -40,11 +40,16 @@ CONTROL_COLUMNS = {
 log = logging.getLogger(__name__)
 
 
-def load_feeds(database: Database, feed_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Create or replace the tables, the sales with their economics, and the views, which age balances at ``as_of``."""
+def load_feeds(database: Database, feed_dir: str, as_of: date = DEFAULT_AS_OF, buckets: int | None = None) -> None:
+    """Create or replace the tables, the sales with their economics, and the views, which age balances at ``as_of``.
+
+    The first load sizes the ``buckets`` by the feeds, and later ones keep that number, because sessions remember it.
+    After changing it, every session that has read a table must ``REFRESH TABLE``.
+    """
     feeds = open_feeds(database.spark, feed_dir, FINANCE_SCHEMAS, allow_empty=True)
     feeds["sales_orders"] = with_economics(feeds["sales_orders"])
-    buckets = buckets_for(Folder(database.spark, feed_dir).size())
+    earlier = database.layout("sales_orders")
+    buckets = buckets or (earlier.buckets if earlier else buckets_for(Folder(database.spark, feed_dir).size()))
     database.replace_tables(
         {name: (feeds[name], Layout(key, buckets, F.year(day))) for name, (key, day) in KEYS_AND_DATES.items()}
     )

@@ -101,12 +101,11 @@ class Database(Mapping[str, DataFrame]):
         catalog, table = self.spark.catalog, self.qualified(name)
         return catalog.getTable(table).tableType if catalog.tableExists(table) else None
 
-    def layout(self, name: str) -> Layout:
-        """How a table's rows were dealt into buckets."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
-        if _KEY not in properties:
-            raise SourceError(f"{self.name}.{name} isn't stored in buckets and segments")
-        return Layout(properties[_KEY], int(properties[_BUCKETS]))
+    def layout(self, name: str) -> Layout | None:
+        """How a table's rows were dealt into buckets; nothing if ``replace_tables`` didn't make such a table."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect() if self.kind(name) else []
+        properties = dict(listed)
+        return Layout(properties[_KEY], int(properties[_BUCKETS])) if _KEY in properties else None
 
     def replace_tables(self, tables: Mapping[str, tuple[DataFrame, Layout]]) -> None:
         """Create or replace tables. All are written under other names first, so a load that fails changes none."""
@@ -130,6 +129,8 @@ class Database(Mapping[str, DataFrame]):
         a delete that stops leaves every other row there exactly once, and repeating it deletes the rest.
         """
         table, layout = self.qualified(name), self.layout(name)
+        if layout is None:
+            raise SourceError(f"{self.name}.{name} is no table that is stored in buckets and segments")
         rows, (given,) = self.spark.table(table), map(column, keys.columns)
         wanted = materialize(keys.select(given.try_cast(rows.schema[layout.key].dataType).alias(layout.key)).distinct())
         buckets = [str(bucket) for (bucket,) in wanted.select(layout.bucket).distinct().collect()]

@@ -52,8 +52,8 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{PARTITION}=")[2].partition("/")[0]
 
 
-def _is_file(path: str) -> bool:
-    return path.rpartition("/")[2].startswith("part-")
+def _write_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -167,19 +167,22 @@ class TableStore(Mapping[str, DataFrame]):
         self._commit(self._entries | {name: rewritten}, self._batches)
 
     def unused_files(self) -> list[str]:
-        """Files that were rewritten, in folders whose other files are still in use."""
-        used = {path for entry in self._entries.values() for path in entry.folders if _is_file(path)}
-        folders = sorted({path.rpartition("/")[0] for path in used})
-        return [self._folder / file for folder in folders for file in self._files_in(folder) if file not in used]
+        """Files that were rewritten or patched over, although others of the same write are still in use."""
+        used = {path for entry in self._entries.values() for path in entry.folders}
+        writes = [Folder(self.spark, self._folder / write) for write in set(map(_write_of, used))]
+        stored = (address for write in writes for address, _ in write.files(lambda name: name.startswith(("_", "."))))
+        root = self._folder.uri + "/"
+        files = (address.removeprefix(root) for address in stored)
+        return sorted(self._folder / file for file in files if used.isdisjoint({file, file.rpartition("/")[0]}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while nothing is being written."""
-        used = {"/".join(folder.split("/")[:2]) for entry in self._entries.values() for folder in entry.folders}
+        used = {_write_of(folder) for entry in self._entries.values() for folder in entry.folders}
         written = [f"{name}/{write}" for name in self for write in self._folder.entries(name)]
         return [self._folder / folder for folder in written if folder not in used]
 
     def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{entry}" for entry in self._folder.entries(folder) if _is_file(entry)]
+        return [f"{folder}/{entry}" for entry in self._folder.entries(folder) if entry.startswith("part-")]
 
     def _commit(self, entries: dict[str, _Entry], batches: dict[str, int]) -> None:
         manifest = {"tables": {name: entry._asdict() for name, entry in entries.items()}, "batches": batches}

@@ -64,6 +64,16 @@ def test_views_in_another_session_follow_their_tables(spark, request, database,
         assert_same_rows(analyst.sql(f"SELECT * FROM {view}"), expected[report])
 
 
+def test_an_open_session_sees_a_new_load_however_much_the_feeds_grew(spark, small_dir, database, tmp_path, monkeypatch):
+    tables, analyst = open_tables(spark, small_dir), derived_session(spark, {})
+    orders = f"SELECT order_id, count(*) FROM {database.name}.sales_orders GROUP BY order_id"
+    load_feeds(database, feeds_from({name: tables[name].limit(1) for name in FINANCE_SCHEMAS}, tmp_path / "first"))
+    assert analyst.sql(orders).count() == 1
+    monkeypatch.setattr(database_module, "MIN_BUCKETS", 64)
+    load_feeds(database, feeds_from(tables, tmp_path / "second"))
+    assert_same_rows(analyst.sql(orders), tables["sales_orders"].groupBy("order_id").count())
+
+
 def test_sales_and_receipts_meet_per_order_without_a_shuffle(spark, small_dir, database, tmp_path):
     tables = open_tables(spark, small_dir)
     load_feeds(database, feeds_from(tables, tmp_path / "feeds"))

@@ -4,6 +4,7 @@ import csv
 import logging
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -217,6 +218,8 @@ def test_a_delete_rewrites_only_the_files_that_hold_its_keys(wide_spark, mounted
     for _ in range(2):
         table_edits.delete_keys(store, "t", "id", wide_spark.range(60))
         assert store["t"].isEmpty()
+    unused = tuple(path.rpartition("50% off")[2] for path in store.unused_files() + store.unused_folders())
+    assert all(unquote(file).rpartition("50% off")[2].startswith(unused) for file in files)
 
 
 @pytest.mark.parametrize("order", ["abca", "cbab"])
