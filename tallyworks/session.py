@@ -58,7 +58,7 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def companion_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """Like ``derived_session``, but the same one on every call, so that executors reuse its Python workers."""
+    """Like ``derived_session``, but the same one on every call, so that all steps of a job share it."""
     if spark not in _companions:
         _companions[spark] = spark.newSession()
     session, wanted = _companions[spark], {**spark.conf.getAll, **settings}
