@@ -1,4 +1,4 @@
-"""Finding the ends of CSV records in a run of lines, without parsing their fields.
+"""Finding the ends of CSV records and fields in a run of lines, without a loop over them.
 
 All that matters at the start of a line is whether it lies inside quotes, and only a run of an odd number of quotes can
 change that. At the start of a field it opens or closes a value. Anywhere else it closes one, or is a stray quote as in
@@ -8,6 +8,7 @@ change that. At the start of a field it opens or closes a value. Anywhere else i
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tallyworks.session import ship_with_tasks
 
@@ -30,10 +31,11 @@ class Quotes:
 
     def __init__(self, lines: bytes | memoryview):
         # The last byte is a line break, and so also serves as the byte before the first.
-        data = np.frombuffer(lines, np.uint8)
-        quotes = np.flatnonzero(data == ord('"'))
+        data = self._data = np.frombuffer(lines, np.uint8)
+        quotes = self._quotes = np.flatnonzero(data == ord('"'))
         starts, stops = quotes[data[quotes - 1] != ord('"')], quotes[data[quotes + 1] != ord('"')] + 1
-        odd = (stops - starts) % 2 == 1
+        self._starts, self._lengths = starts, stops - starts
+        odd = self._lengths % 2 == 1
         self._starts_field, self._ends_field = _IS_SEPARATOR[data[starts - 1]], _IS_SEPARATOR[data[stops]]
         self._flips, self._resets = np.cumsum(odd & self._starts_field), odd & ~self._starts_field
 
@@ -41,9 +43,38 @@ class Quotes:
         self._line_ends = breaks[~_IS_BREAK[data[breaks - 1]]] + 1
         self._runs_before = np.searchsorted(starts, self._line_ends)
 
-    def read(self, begins_inside: bool) -> Reading:
+    def _inside(self, begins_inside: bool) -> np.ndarray:
+        """Whether the text is quoted at the start, and after each run of quotes."""
         flips_at_reset = np.maximum.accumulate(np.where(self._resets, self._flips, -int(begins_inside)))
-        inside = np.append(begins_inside, (self._flips - flips_at_reset) % 2 == 1)
+        return np.append(begins_inside, (self._flips - flips_at_reset) % 2 == 1)
+
+    def read(self, begins_inside: bool) -> Reading:
+        inside = self._inside(begins_inside)
         closes = (inside[:-1] | self._starts_field) & ~inside[1:]
         record_ends = self._line_ends[~inside[self._runs_before]]
         return Reading(record_ends, bool(inside[-1]), bool((closes & ~self._ends_field).any()))
+
+    def fields(self) -> pa.ListArray:
+        """The bytes of each record's fields, if these lines are whole records. Empty lines are none.
+
+        Without the separators and the quotes that aren't text, the values lie end to end, just as Arrow keeps them.
+        """
+        data, inside, lengths = self._data, self._inside(False), self._lengths
+        candidates = np.flatnonzero(_IS_SEPARATOR[data])
+        runs_before = np.searchsorted(self._starts, candidates)
+        unquoted = ~inside[runs_before]
+        separators, runs_before = candidates[unquoted], runs_before[unquoted]
+
+        opens = ~inside[:-1] & self._starts_field
+        markup = np.where(inside[:-1] | opens, lengths - (lengths - opens) // 2, 0)
+        is_text = np.ones(len(data), bool)
+        is_text[separators] = False
+        is_text[self._quotes] = self._quotes >= np.repeat(self._starts + markup, lengths)
+
+        text_before = separators - np.arange(len(separators)) - np.append(0, np.cumsum(markup))[runs_before]
+        is_break = _IS_BREAK[data[separators]]
+        ends_field = ~(is_break & _IS_BREAK[data[separators - 1]])
+        bounds = np.append(0, text_before[ends_field]).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[is_text])]
+        values = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_break[ends_field]) + 1), values)

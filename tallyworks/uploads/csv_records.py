@@ -1,8 +1,8 @@
 """The records of uploaded CSV files. A file of one block is split where it is read, and a larger one by many tasks."""
 
-import csv
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.operators.joins import lookup, stack
 from tallyworks.session import ship_with_tasks
+from tallyworks.sources.csv_quotes import Quotes
 from tallyworks.sources.csv_splits import Stretch, parse_records
 from tallyworks.sources.scratch import materialize
-from tallyworks.uploads.delimited import BAD_QUOTING, EMPTY_FILE, NOT_UTF8, Dialect, records_of, split_csv
+from tallyworks.uploads.delimited import BAD_QUOTING, EMPTY_FILE, NOT_UTF8, split_csv
 from tallyworks.uploads.files import as_batches, by_size, decode_files, file_key, upload_lines
 
 _NUMBERED = pa.schema(
@@ -22,23 +23,23 @@ _NUMBERED = pa.schema(
 ship_with_tasks(__name__)
 
 
-def _numbered(stretch: Stretch) -> Iterator[tuple]:
+def _numbered(stretch: Stretch) -> Iterator[pa.RecordBatch]:
     problem = stretch.problem and BAD_QUOTING
     try:
-        for number, fields in enumerate(records_of(stretch.data, Dialect("utf-8")), stretch.first_record):
-            yield stretch.file, number, fields, None
+        stretch.data.decode()
     except UnicodeError:
         problem = NOT_UTF8
-    except csv.Error:
-        problem = BAD_QUOTING
     if problem:
-        yield stretch.file, None, None, problem
+        yield from as_batches([(stretch.file, None, None, problem)], _NUMBERED)
+        return
+    fields = Quotes(stretch.data).fields().cast(pa.list_(pa.string()))
+    files, numbers = pa.repeat(stretch.file, len(fields)), stretch.first_record + np.arange(len(fields))
+    yield pa.record_batch([files, numbers, fields, pa.nulls(len(fields), pa.string())], schema=_NUMBERED)
 
 
 def _split_in_blocks(files: DataFrame, keys: list[str]) -> DataFrame:
     """No task sees a whole file here, so its header and its verdict are joined to its records afterwards."""
-    lines, schema = upload_lines(files), from_arrow_schema(_NUMBERED)
-    records = materialize(parse_records(lines, lambda stretch: as_batches(_numbered(stretch), _NUMBERED), schema))
+    records = materialize(parse_records(upload_lines(files), _numbered, from_arrow_schema(_NUMBERED)))
     findings = (
         records.where("record_no = 0 OR problem IS NOT NULL")
         .groupBy("file")
