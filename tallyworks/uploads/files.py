@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import estimated_bytes, shuffle_partitions
 from tallyworks.session import ship_with_tasks
+from tallyworks.sources.blocks import blocks_of
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.stored_files import StoredFiles, cut_lines, max_block_bytes
 from tallyworks.sources.tables import open_tables
@@ -57,9 +58,14 @@ def _block_bytes(files: DataFrame) -> int:
     return min(BLOCK_BYTES, max_block_bytes(files.sparkSession))
 
 
+def file_size(files: DataFrame) -> Column:
+    """The bytes of each upload. Loose files are measured without being read."""
+    return F.col(_SIZE) if _SIZE in files.columns else F.octet_length("content")
+
+
 def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The uploads of at most one block, and the larger ones. Loose files are told apart without being read."""
-    size = F.col(_SIZE) if _SIZE in files.columns else F.octet_length("content")
+    """The uploads of at most one block, and the larger ones."""
+    size = file_size(files)
     return files.where(size <= _block_bytes(files)), files.where(size > _block_bytes(files))
 
 
@@ -84,6 +90,19 @@ def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(values) for values in zip(*chunk)], schema=schema)
 
 
+def for_each_block(lines: DataFrame, examine: Callable[[dict, bytes], Iterable[tuple]], columns: str) -> DataFrame:
+    """The ``file`` and ``block`` of some ``upload_lines``, with the rows that ``examine`` finds in its bytes."""
+    schema = StructType.fromDDL(f"file string, block bigint, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunks in blocks_of(batches):
+            rows = examine(block, b"".join(chunks))
+            yield from as_batches(((block["file"], block["block"], *row) for row in rows), arrow_schema)
+
+    return lines.mapInArrow(run, schema)
+
+
 def decode_files(
     files: DataFrame, decode: Callable[..., Iterable[tuple]], columns: str, inputs: Sequence[str] = ("content",)
 ) -> DataFrame:

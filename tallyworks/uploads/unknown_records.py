@@ -7,17 +7,14 @@ and a last pass reads the file under the winner.
 """
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import lookup, stack
 from tallyworks.session import ship_with_tasks
-from tallyworks.sources.blocks import along_the_file, blocks_of, with_facts, with_true_states
+from tallyworks.sources.blocks import along_the_file, with_facts, with_true_states
 from tallyworks.sources.scratch import materialize
 from tallyworks.uploads.delimited import (
     PUNCTUATIONS,
@@ -31,7 +28,8 @@ from tallyworks.uploads.delimited import (
     split_unknown,
     width_votes,
 )
-from tallyworks.uploads.files import as_batches, by_size, decode_files, file_key, spread, upload_lines
+from tallyworks.uploads.files import by_size, decode_files, file_key, file_size, for_each_block, spread, upload_lines
+from tallyworks.uploads.utf16 import as_utf8_lines
 
 _RECORDS = (
     "encoding string, delimiter string, quote string, escape string, column_count int,"
@@ -41,18 +39,6 @@ _RECORDS = (
 ship_with_tasks(__name__)
 
 
-def _for_each_block(lines: DataFrame, examine: Callable[[dict, bytes], Iterable[tuple]], columns: str) -> DataFrame:
-    schema = StructType.fromDDL(f"file string, block bigint, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, chunks in blocks_of(batches):
-            rows = examine(block, b"".join(chunks))
-            yield from as_batches(((block["file"], block["block"], *row) for row in rows), arrow_schema)
-
-    return lines.mapInArrow(run, schema)
-
-
 def _survey(_: dict, data: bytes) -> Iterator[tuple]:
     plausible = [PUNCTUATIONS.index(dialect[1:]) for dialect in plausible_dialects("", data.decode("latin-1"))]
     readable = [decoded(data, encoding) is not None for encoding in ("utf-8", "cp1252")]
@@ -69,7 +55,7 @@ def _encodings(lines: DataFrame) -> DataFrame:
         END AS encoding"""
     plausible = "array_distinct(flatten(collect_set(plausible))) AS plausible"
     findings = map(F.expr, [encoding, plausible, "bit_xor(xxhash64(block, checksum)) AS digest"])
-    return _for_each_block(lines, _survey, columns).groupBy("file").agg(*findings)
+    return for_each_block(lines, _survey, columns).groupBy("file").agg(*findings)
 
 
 def _rest_of_record(lines: list[str], dialect: Dialect) -> Record:
@@ -112,7 +98,7 @@ def _block_states(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     opens = "array(outside.open_fields IS NOT NULL, inside.open_fields IS NOT NULL OR closes IS NULL)"
     tables = (
-        _for_each_block(with_facts(lines, encodings), _state_tables, f"{columns}, outside {reading}, inside {reading}")
+        for_each_block(with_facts(lines, encodings), _state_tables, f"{columns}, outside {reading}, inside {reading}")
         .withColumn("file", F.struct("file", "punctuation"))
         .withColumn("closed_later", F.coalesce(F.last("closes", True).over(backwards), F.lit(False)))
         .withColumn("exits", F.expr(f"transform({opens}, is_open -> is_open AND closed_later)"))
@@ -167,7 +153,7 @@ def _numbered_records(lines: DataFrame, states: DataFrame) -> DataFrame:
     """The records of the blocks whose encoding, punctuation and states are known, numbered by a prefix sum."""
     record = "place bigint, fields array<string>, badly_quoted boolean"
     columns = f"origin bigint, {record}, fragment string"
-    pieces = materialize(_for_each_block(with_facts(lines, states), _pieces, columns))
+    pieces = materialize(for_each_block(with_facts(lines, states), _pieces, columns))
     in_order = F.expr("sort_array(collect_list(struct(block, fragment))).fragment AS fragments")
     straddling = pieces.where("fields IS NULL").groupBy("file", "origin").agg(in_order, F.max("place").alias("first"))
     described = straddling.join(states.selectExpr("file", "block AS origin", "punctuation"), ["file", "origin"])
@@ -192,22 +178,28 @@ def _split_in_blocks(files: DataFrame, keys: list[str], lines: DataFrame, encodi
     return stack([lookup(records, heads, "file"), heads.where("punctuation IS NULL")]).drop("file", "punctuation")
 
 
+def _split_utf16(files: DataFrame, keys: list[str], lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    sizes = materialize(files.select(file_key(files), file_size(files).alias("size")).join(chosen, "file", "semi"))
+    transcoded = materialize(as_utf8_lines(lines, sizes))
+    records = _split_in_blocks(files, keys, transcoded, materialize(_encodings(transcoded)))
+    return records.replace("utf-8", "utf-16", "encoding")
+
+
 def _split_whole(files: DataFrame, keys: list[str]) -> DataFrame:
     digested = files.select(*keys, F.xxhash64("content").alias("digest"), "content")
     return decode_files(spread(digested, files), split_unknown, _RECORDS)
 
 
 def split_unknown_files(files: DataFrame, keys: list[str]) -> DataFrame:
-    """Each file's ``keys`` and a ``digest`` of its content, with the rows of ``delimited.split_unknown``.
-
-    UTF-16 can't be cut at the byte of a line break, so such a file is split by one task whatever its size.
-    """
+    """Each file's ``keys`` and a ``digest`` of its content, with the rows of ``delimited.split_unknown``."""
     small, large = by_size(files)
     if large.isEmpty():
         return _split_whole(small, keys)
     lines = upload_lines(large)
     encodings, is_utf16 = materialize(_encodings(lines)), F.col("encoding").eqNullSafe("utf-16")
-    # Named in a filter, these few are the only large files whose content is read whole.
-    uncut = large.where(file_key(large).isin([row.file for row in encodings.where(is_utf16).collect()]))
-    in_blocks = _split_in_blocks(large, keys, lines, encodings.where(~is_utf16))
-    return stack([_split_whole(small.union(uncut), keys), in_blocks])
+    parts = [_split_whole(small, keys)]
+    if not (ready := encodings.where(~is_utf16)).isEmpty():
+        parts.append(_split_in_blocks(large, keys, lines, ready))
+    if not (wide := encodings.where(is_utf16)).isEmpty():
+        parts.append(_split_utf16(large, keys, lines, wide))
+    return stack(parts)

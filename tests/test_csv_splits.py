@@ -62,6 +62,18 @@ def test_quotes_are_read_like_a_strict_parser_from_either_state():
             assert not reading.misquoted and len(reading.record_ends) + reading.ends_inside == len(records), whole
 
 
+def test_whole_records_are_split_into_the_fields_of_a_strict_parser():
+    chance, compared = random.Random(5), 0
+    for _ in range(20_000):
+        text = "".join(chance.choices('aé,,"""\r\n', k=chance.randrange(16))) + "\n"
+        quotes = Quotes(text.encode())
+        if not any(quotes.read(False)[1:]):
+            records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
+            assert quotes.fields().to_pylist() == [list(map(str.encode, fields)) for fields in records], text
+            compared += 1
+    assert compared > 5000
+
+
 @pytest.mark.parametrize("session", ["spark", "wide_spark"])
 def test_a_feed_in_tiny_blocks_has_the_records_of_a_plain_read(request, tmp_path, session):
     chance, expected = random.Random(2), []
@@ -163,6 +175,29 @@ def test_a_large_damaged_export_of_unknown_layout_is_read_in_blocks_as_if_whole(
     assert_same_rows(split_unknown_files(uploads, ["file_name"]).drop("digest"), expected)
 
 
+@pytest.mark.parametrize("loose", [False, True])
+def test_large_utf16_exports_are_read_in_blocks_as_if_whole(spark, tmp_path, loose):
+    chance = random.Random(6)
+    # In UTF-16 these letters hold the bytes of line breaks, and side by side they spell whole ones out of step.
+    fields = ["上", "Āਅ一Ċ一", "不അĀ", "😊", '"two\r\nlines"', "", "1,5", "上" * 500]
+    lines = ("\t".join(chance.choices(fields, [30] * 7 + [1], k=3)) for _ in range(150))
+    text = "\ufeff" + "".join(line + chance.choice(["\n", "\r\n"]) for line in lines)
+    contents = [(text + ending).encode(order) for order in ("utf-16-le", "utf-16-be") for ending in ("", "a\tb\tਅĀ")]
+    contents += [contents[0][:-1], contents[0] + b"\x00\xd8a\x00", ("\n" * 600).encode("utf-16")]
+    session = in_blocks_of(spark, 401)
+    uploads = uploads_of(session, *(("f", str(number), content) for number, content in enumerate(contents)))
+    if loose:
+        for number, content in enumerate(contents):
+            (tmp_path / str(number)).write_bytes(content)
+        # Any attempt to hold a large file whole now fails.
+        session.conf.set("spark.sql.sources.binaryFile.maxLength", "401")
+        uploads = open_uploads(session, str(tmp_path))
+
+    expected = [(str(number), *record) for number, content in enumerate(contents) for record in split_unknown(content)]
+    assert len(expected) == 605 and {record[1] for record in expected} == {"utf-16", None}
+    assert_same_rows(split_unknown_files(uploads, ["file_name"]).drop("digest"), expected)
+
+
 def test_feeds_load_from_and_to_a_mount_that_only_spark_can_open(spark, small_dir, mounted):
     tables, session = open_tables(spark, small_dir), in_blocks_of(spark, 100_000)
     for name in SCHEMAS:
