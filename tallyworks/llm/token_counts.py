@@ -1,7 +1,6 @@
-"""Counting the tokens of byte-level BPE without producing them, for budgets, mixes and length filters."""
+"""Counting the tokens of a BPE tokenizer without producing them, for budgets, mixes and length filters."""
 
 import os
-import re
 from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise, repeat
 
@@ -11,15 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import row_sums
+from tallyworks.llm.merge_rules import Ranks, read_merge_rules
 from tallyworks.llm.texts import share, text_function
-from tallyworks.llm.vocabularies import byte_level_splitter, merge_pairs, read_byte_level
-from tallyworks.llm.word_cache import BLOCK_BYTES, cut_into_words
+from tallyworks.llm.word_cache import BLOCK_BYTES
 
 CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 64
 
-Ranks = dict[tuple[str, str], int]
-
 
 def count_merges(word: str, ranks: Ranks) -> int:
     """How many merges apply to the symbols of a word, in ``n log n`` steps however long it is.
@@ -54,23 +51,13 @@ class TokenCounter:
     """Counts for blocks of texts. Each distinct word is merged once, and a bounded number of them is remembered."""
 
     def __init__(self, path: str | os.PathLike[str], cached_words: int = CACHED_WORDS):
-        settings = read_byte_level(path)
-        self._ranks: Ranks = {pair: rank for rank, pair in enumerate(merge_pairs(settings["model"]))}
-        added = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self._rules = read_merge_rules(path)
         self._cached_words = cached_words
         self._known: dict[str, int] = {}
 
     def _count_new(self, words: list[str]) -> list[int]:
-        split, counts = byte_level_splitter(), []
-        for word in words:
-            ordinary = self._added.split(word)
-            count = len(ordinary) - 1
-            for part in ordinary:
-                for symbols, _ in split(part):
-                    count += len(symbols) - count_merges(symbols, self._ranks)
-            counts.append(count)
-
+        runs, ranks = self._rules.runs, self._rules.ranks
+        counts = [sum([len(run) - count_merges(run, ranks) for run in runs(word)]) for word in words]
         if len(self._known) > self._cached_words:
             # Common words turn up early, so the earlier half is the one worth keeping.
             self._known = dict(islice(self._known.items(), self._cached_words // 2))
@@ -78,7 +65,7 @@ class TokenCounter:
         return counts
 
     def count(self, texts: pa.StringArray) -> pa.Int64Array:
-        words, bounds = cut_into_words(texts, bare=False)
+        words, bounds = self._rules.cut(texts)
         coded = words.dictionary_encode()
         counts = np.fromiter(map(self._known.get, coded.dictionary.to_numpy(False), repeat(-1)), np.int64)
         new = np.flatnonzero(counts < 0)
@@ -87,9 +74,9 @@ class TokenCounter:
 
 
 def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str | os.PathLike[str]) -> Column:
-    """The number of tokens that the ``tokenizers`` library makes of a text, without adding special tokens.
+    """The number of tokens that a tokenizer file's own library makes of a text, without adding special tokens.
 
-    A special token's string in the text is one token. Only the merge ranks are broadcast, and nothing is shuffled.
+    See ``merge_rules`` for the formats. Only the vocabulary is broadcast, and nothing is shuffled.
     """
     counter = share(spark, TokenCounter(tokenizer_path))
     return text_function(lambda texts: counter.value.count(texts), "bigint", BLOCK_BYTES)(text)

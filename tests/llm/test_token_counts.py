@@ -1,12 +1,15 @@
-"""Token counts equal the lengths of the library's encodings."""
+"""Token counts equal the lengths of the libraries' encodings."""
 
+import base64
 import random
 from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyworks.llm import queries
@@ -15,6 +18,8 @@ from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import assert_same_rows, frame, plan_of, sql_rows, tuples
 
+OTHER_FORMATS = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"]
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -78,3 +83,34 @@ def test_the_sample_documents_are_counted_in_one_pass(spark, small_dir, library_
     texts = sql_rows("SELECT doc_id, text FROM documents", small_dir)
     assert_same_rows(counted.select("doc_id", "n_tokens"), [(doc_id, library_count(text)) for doc_id, text in texts])
     assert "Exchange" not in plan_of(counted) and plan_of(counted).count("ArrowEvalPython") == 1
+
+
+def own_encoder(file):
+    if file.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(file)).encode
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    return tiktoken.Encoding(file.stem, pat_str=words, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+@pytest.mark.parametrize("name", OTHER_FORMATS)
+def test_other_formats_count_awkward_texts_like_their_libraries(name):
+    chance, file = random.Random(3), tokenizer_file(name)
+    parts = [*"a's \r\n\t\0\x1c\x851.;é\xa0　▁ﬁＡ上😊", "<|endoftext|>", "<s>", "<0x0A>", "ll", " " * 7, "the", "ing"]
+    counter, encode = TokenCounter(file, cached_words=20), own_encoder(file)
+    for _ in range(1000):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(chance.randrange(5))]
+        assert counter.count(pa.array(texts, pa.string())).to_pylist() == [len(encode(text)) for text in texts], texts
+
+
+@pytest.mark.parametrize("name", OTHER_FORMATS)
+def test_other_formats_count_sample_odd_and_long_rows(spark, small_dir, name):
+    texts = [*(text for (text,) in sql_rows("SELECT text FROM documents", small_dir)), *ODD_TEXTS, "ab" * 5000]
+    counted = with_token_counts(frame(spark, "text string", zip(texts)), file := tokenizer_file(name), limit=512)
+    encode = own_encoder(file)
+    assert_same_rows(counted.select("text", "n_tokens"), [(text, len(encode(text or ""))) for text in texts])
+
+
+def test_a_file_of_unknown_format_is_refused():
+    with pytest.raises(ValueError, match="must end in"):
+        TokenCounter("vocabulary.txt")
