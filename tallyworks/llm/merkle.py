@@ -118,14 +118,27 @@ def _unfolded(blocks: DataFrame, shape: TreeShape) -> DataFrame:
     return rows.select("tree", "node.*", "proof", "subroot", "root")
 
 
+def _next_tier(nodes: DataFrame, largest: int, shape: TreeShape) -> tuple[DataFrame, int]:
+    """The hashes of the blocks of ranked nodes, ranked in turn, and how many the largest tree has."""
+    tops = _nested(nodes, shape).selectExpr(
+        "tree", f"(size - 1) DIV {shape.block_size} + 1 AS size", "block AS rank", "node.hash", "0 AS cargo"
+    )
+    return materialize(tops), -(-largest // shape.block_size)
+
+
+def _as_one_tree(subroots: DataFrame) -> tuple[DataFrame, int]:
+    return _ranked(subroots.selectExpr("0 AS tree", "hash", "tree AS cargo"), ["cargo"])
+
+
+def _roots(nodes: DataFrame, largest: int, shape: TreeShape) -> DataFrame:
+    """The ``hash`` of each ``tree`` of ranked nodes, without any proofs."""
+    tops, remaining = _next_tier(nodes, largest, shape)
+    return _roots(tops, remaining, shape) if remaining > 1 else tops
+
+
 def _proved(nodes: DataFrame, largest: int, shape: TreeShape, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give ranked nodes their ``proof``, ``subroot`` and ``root``. ``crown`` does so for the roots of their trees."""
-    tops = materialize(
-        _nested(nodes, shape).selectExpr(
-            "tree", f"(size - 1) DIV {shape.block_size} + 1 AS size", "block AS rank", "node.hash", "0 AS cargo"
-        )
-    )
-    remaining = -(-largest // shape.block_size)
+    tops, remaining = _next_tier(nodes, largest, shape)
     above = _proved(tops, remaining, shape, crown) if remaining > 1 else crown(tops)
     return _unfolded(_nested(nodes, shape, above), shape)
 
@@ -162,8 +175,7 @@ def build_manifest(
         return tops.selectExpr("tree", "rank", f"CAST(array() AS {PROOF}) AS proof", "hash AS subroot", "hash AS root")
 
     def under_one_root(subroots: DataFrame) -> DataFrame:
-        ranked, groups = _ranked(subroots.selectExpr("0 AS tree", "hash", "tree AS cargo"), ["cargo"])
-        rooted = _proved(ranked, groups, shape, as_root)
+        rooted = _proved(*_as_one_tree(subroots), shape, as_root)
         return rooted.selectExpr("cargo AS tree", "0L AS rank", "proof", "hash AS subroot", "root")
 
     proved = _proved(*_ranked(materialize(leaves), [F.col("cargo.key"), "hash", "copy"]), shape, under_one_root)
@@ -179,6 +191,21 @@ def build_manifest(
     )
 
 
+def recomputed_root(
+    manifest: DataFrame, key: str = "doc_id", group: str = "lang", shape: TreeShape = TreeShape()
+) -> str | None:
+    """The root of just those leaves that a stored manifest lists, or None if it lists none. Proofs aren't read.
+
+    A proof shows that its row belongs to the dataset, but not that all rows are there. This equals the published root
+    only if no entry was dropped, added, repeated or moved to another place in the tree.
+    """
+    tree, copy = F.struct(column(group).alias("name")), F.monotonically_increasing_id()
+    leaves = manifest.select(tree, "leaf", column(key), copy).toDF("tree", "hash", "cargo", "copy")
+    subroots = _roots(*_ranked(materialize(leaves), ["cargo", "hash", "copy"]), shape)
+    top = _roots(*_as_one_tree(subroots), shape).first()
+    return top and top["hash"]
+
+
 def audit(
     rows: DataFrame, manifest: DataFrame, root: str, key: str = "doc_id", fields: Sequence[str] = DOCUMENT_FIELDS
 ) -> DataFrame:
@@ -187,6 +214,8 @@ def audit(
     Each key of either gets a ``status``: ``intact``, ``altered``, ``missing`` from the copy, ``unlisted`` in the
     manifest, or ``forged`` if its proof there doesn't lead to the root. Rows that share a key, or have none, are judged
     together, and must be there as often as the manifest says. If both tables are empty, so is the result.
+
+    A row that was dropped from both, or repeated in both, leaves no trace here. ``recomputed_root`` shows that.
     """
     forged = ~fold_proof("leaf", "proof").eqNullSafe(root)
     sides = [

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.merkle import DOCUMENT_FIELDS, TreeShape, audit, build_manifest, fold_proof, proof_digest
+from tallyworks.llm.merkle import DOCUMENT_FIELDS, TreeShape, audit, build_manifest, fold_proof, proof_digest, recomputed_root
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_same_rows, frame, plan_of, sql_rows, tuples
 
@@ -114,3 +114,19 @@ def test_the_audit_finds_exactly_the_altered_texts_without_a_join(spark, small_d
     assert "Join" not in plan and "Python" not in plan and plan.count("Exchange") == 2
     assert_same_rows(checked, expected)
     assert {row[-1] for row in expected} == {True, False}
+
+
+def test_the_recomputed_root_exposes_rows_dropped_or_repeated_along_with_their_entries(spark, tmp_path):
+    shape, fields = TreeShape(arity=2, block_levels=2), ["doc_id", "lang"]
+    rows = [(None, "en"), (7, "en"), *((number, ["en", "en", None, "de"][number % 4]) for number in range(14))]
+    documents = frame(spark, "doc_id bigint, lang string", rows + rows[:2])
+    build_manifest(documents, fields=fields, shape=shape).write.parquet(path := str(tmp_path / "manifest"))
+    manifest = spark.read.parquet(path)
+    root, shortened = manifest.first().root, manifest.where("doc_id IS DISTINCT FROM 5")
+
+    verdicts = audit(documents.where("doc_id IS DISTINCT FROM 5"), shortened, root, fields=fields)
+    assert set(tuples(verdicts, "status")) == {("intact",)}
+    assert recomputed_root(manifest, shape=shape) == root
+    assert recomputed_root(shortened, shape=shape) != root
+    assert recomputed_root(manifest.union(manifest.where("doc_id = 5")), shape=shape) != root
+    assert recomputed_root(manifest.limit(0), shape=shape) is None
