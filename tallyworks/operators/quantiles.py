@@ -7,39 +7,83 @@ from decimal import Decimal, localcontext
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.names import column
-from tallyworks.operators.ordering import with_running_sums
+from tallyworks.operators.joins import lookup, stack
+from tallyworks.sources.scratch import materialize
 
 BINS = 4096
 
 # For the reports that ask for an estimate instead.
 SKETCH_ACCURACY = 10_000
 
+# Rises with any double, NaN being the greatest, and stays within 2000 of zero. No finite logarithm reaches 750.
+_MAGNITUDE = "IF(isnan(value), 2000, signum(value) * (least(ln(abs(value)), 750) + 750))"
 
-def quantiles(rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``entries`` (its non-null values) and each named quantile, at position ``p * (entries - 1)``.
 
-    Equal values are counted first; a distributed running count then tells which positions each value occupies.
-    """
-    groups = [column(name) for name in by]
-    frequencies = (
-        rows.where(column(value).isNotNull())
-        .groupBy(*groups, column(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+def _placed_bins(binned: DataFrame) -> DataFrame:
+    """Each filled bin's ``low`` and ``high`` value, and their positions ``first`` and ``last`` in the group."""
+    searched = Window.partitionBy("group", "start")
+    return (
+        binned.groupBy("group", "entries", "start", "bin")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        .withColumn("last", F.col("start") + F.sum("size").over(searched.orderBy("bin")) - 1)
+        .withColumn("first", F.expr("last - size + 1"))
+        .withColumn("entries", F.coalesce("entries", F.sum("size").over(searched)))
+    )
+
+
+def _binned_within(values: DataFrame, open_bins: DataFrame, bins: int) -> DataFrame:
+    """The values that lie in some bins, of which a group has only a few, each cut into ``bins`` equal ones."""
+    ranges = F.expr("collect_list(struct(first AS start, low, high)) AS ranges")
+    return (
+        lookup(values, materialize(open_bins.groupBy("group", "entries").agg(ranges)), "group")
+        .selectExpr("group", "entries", "value", "inline(ranges)")
+        .where("value BETWEEN low AND high")
+        .withColumn("bin", F.expr(f"floor((value - low) / (high - low) * {bins})"))
     )
-    placed = with_running_sums(frequencies, ["_value"], {"_upto": F.col("_copies")}, within=by)
 
-    def interpolated(probability: float) -> Column:
-        position = f"{probability!r}BD * (_upto_total - 1)"
-        lower = f"min(IF(_upto > floor({position}), _value, NULL))"
-        upper = f"min(IF(_upto > ceil({position}), _value, NULL))"
-        return F.expr(f"{lower} + CAST(max({position} % 1) AS DOUBLE) * ({upper} - {lower})")
 
-    return placed.groupBy(*groups).agg(
-        F.sum("_copies").alias("entries"), *(interpolated(p).alias(name) for name, p in probabilities.items())
+def _selected_bins(values: DataFrame, positions: Sequence[str], bins: int) -> DataFrame:
+    """For each of some whole positions in a ``group``, a bin that has it at one end or holds only a single value."""
+    is_wanted = " OR ".join(f"{position} BETWEEN first AND last" for position in positions)
+    is_inside = " OR ".join(f"{position} BETWEEN first + 1 AND last - 1" for position in positions)
+    is_open, settled = F.expr(f"low < high AND ({is_inside})"), []
+    first_bin = f"floor({_MAGNITUDE} * {math.isqrt(bins)}) AS bin"
+    binned = values.selectExpr("*", "CAST(NULL AS BIGINT) AS entries", "0L AS start", first_bin)
+    while True:
+        wanted = materialize(_placed_bins(binned).where(is_wanted))
+        settled.append(wanted.where(~is_open))
+        if wanted.where(is_open).isEmpty():
+            return stack(settled)
+        binned = _binned_within(values, wanted.where(is_open), bins)
+
+
+def quantiles(
+    rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = (), bins: int = BINS
+) -> DataFrame:
+    """Per group, ``entries`` (its non-null values) and each named quantile, at position ``p * (entries - 1)``.
+
+    Histograms are narrowed as in ``money_percentiles``, but for all groups at once and without the driver. The values
+    are never sorted, and however large a group is, a task sees only the counts of its bins.
+    """
+    keys = {f"key_{number}": name for number, name in enumerate(by)}
+    group = F.struct(F.lit(0).alias("all"), *(column(name).alias(key) for key, name in keys.items()))
+    values = rows.select(group.alias("group"), column(value).cast("double").alias("value")).where("value IS NOT NULL")
+    positions = {name: f"{probability!r}BD * (entries - 1)" for name, probability in probabilities.items()}
+    neighbours = {name: [f"floor({position})", f"ceil({position})"] for name, position in positions.items()}
+
+    def interpolated(name: str) -> Column:
+        value_at = "max(CASE WHEN {0} = first THEN low WHEN {0} BETWEEN first AND last THEN high END)"
+        lower, upper = map(value_at.format, neighbours[name])
+        between = f"{lower} + CAST(max({positions[name]} % 1) AS DOUBLE) * ({upper} - {lower})"
+        return F.expr(f"IF({lower} = {upper}, {lower}, {between})").alias(name)
+
+    selected = _selected_bins(values, [place for pair in neighbours.values() for place in pair], bins)
+    return selected.groupBy(*(F.col(f"group.{key}").alias(name) for key, name in keys.items())).agg(
+        F.max("entries").alias("entries"), *map(interpolated, probabilities)
     )
 
 

@@ -134,13 +134,34 @@ def test_a_few_keys_become_a_filter_with_the_rows_of_the_join(spark, max_listed)
     assert having_keys(rows, keys.limit(0)).isEmpty()
 
 
-def test_grouped_quantiles_equal_numpy(wide_spark):
+@pytest.mark.parametrize("bins", [4096, 4])
+def test_grouped_quantiles_equal_numpy(wide_spark, bins):
     chance = random.Random(3)
     values = {"hot": [chance.choice([5.0, chance.random()]) for _ in range(800)], "two": [1.0, 4.0], None: [7.0]}
     rows = frame(wide_spark, "g string, v double", [(g, v) for g in values for v in [*values[g], None]])
     wanted = {"low": 0.0, "p10": 0.1, "median": 0.5, "high": 1.0}
     expected = [(g, len(v), *map(float, np.quantile(v, list(wanted.values())))) for g, v in values.items()]
-    assert_same_rows(quantiles.quantiles(rows, "v", wanted, ["g"]), expected)
+    assert_same_rows(quantiles.quantiles(rows, "v", wanted, ["g"], bins), expected)
+
+
+def test_grouped_quantiles_pick_exact_values_among_extreme_and_adjacent_doubles(spark):
+    values = {
+        "extreme": [-np.inf, -1.7e308, -5e-324, 0.0, 5e-324, 1e-300, 1.7e308, np.inf, np.inf],
+        "adjacent": [1 + step * 2.0**-52 for step in range(101)],
+        "tiny": [10.0**-power for power in range(300, 99, -1)],
+    }
+    rows = frame(spark, "`a.group` string, low double", [(g, v) for g in values for v in values[g]]).repartition(3)
+    found = quantiles.quantiles(rows, "low", {f"q{n}": n / 4 for n in range(5)}, ["a.group"])
+    assert sorted(tuples(found)) == sorted((g, len(v), *v[:: len(v) // 4]) for g, v in values.items())
+    assert quantiles.quantiles(rows.limit(0), "low", {"median": 0.5}, ["a.group"]).isEmpty()
+
+
+def test_the_median_of_one_huge_group_stores_only_a_few_bins(spark, monkeypatch):
+    stored, materialize = [], quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = spark.range(3_000_000).selectExpr("id * 7919 % 3000000 AS v")
+    assert tuples(quantiles.quantiles(rows, "v", {"median": 0.5})) == [(3_000_000, 1_499_999.5)]
+    assert sum(table.count() for table in stored) < 10
 
 
 @pytest.mark.parametrize("size, bins", [(0, 4096), (1, 4096), (6, 4096), (30_000, 4096), (30_000, 4)])
