@@ -132,11 +132,16 @@ def width_votes(records: Iterable[Record], dialect: Dialect) -> tuple[Counter[in
     delimiter, unless as a decimal comma.
     """
     rivals = re.compile(f"[{DELIMITERS.replace(dialect.delimiter, '')}]")
+    doubtful = rivals if dialect.quote else re.compile(f"{rivals.pattern}|[{QUOTES}]")
     widths, merits = Counter(), Counter()
     for fields, _, is_bad, _ in records:
         widths[len(fields)] += 1
-        if not (is_bad or dialect.quote is None and any(map(_is_wrapped, fields))):
-            mixed = sum(1 for field in fields if rivals.search(field) and not _NUMBER.fullmatch(field))
+        if is_bad:
+            continue
+        if not doubtful.search("".join(fields)):
+            merits[len(fields)] += 1
+        elif dialect.quote or not any(map(_is_wrapped, fields)):
+            mixed = sum(1 for field in filter(rivals.search, fields) if not _NUMBER.fullmatch(field))
             merits[len(fields)] += 1 - _MIXED_FIELD_COST * mixed / len(fields)
     return widths, merits
 
