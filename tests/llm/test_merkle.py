@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
-from tallyworks.llm.merkle import DOCUMENT_FIELDS, TreeShape, audit, build_manifest, fold_proof, proof_digest, recomputed_root
+from tallyworks.llm.merkle import (
+    DOCUMENT_FIELDS,
+    TreeShape,
+    audit,
+    build_manifest,
+    fold_proof,
+    proof_digest,
+    recomputed_root,
+)
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_same_rows, frame, plan_of, sql_rows, tuples
 
