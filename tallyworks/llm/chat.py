@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup, stack
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import with_running_sums
 from tallyworks.sources.scratch import materialize
 
@@ -142,13 +142,7 @@ def rotate_perspectives(
     rows = turns.select(
         F.struct("conv_id").alias("conversation"), "turn", "role", F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("chars", F.length("text").cast("bigint") + F.zeroifnull(F.length("role")) + TURN_CHARS)
-    views = _whole_dialogues(rows, template)
-    if windows:
-        sizes = rows.groupBy("conversation").agg(F.sum("chars").alias("chars"))
-        long = materialize(sizes.where(F.col("chars") > windows.chars).select("conversation"))
-        if not long.isEmpty():
-            whole, cut = (lookup(rows, long, "conversation", how) for how in ("anti", "semi"))
-            views = stack([_whole_dialogues(whole, template), _windowed_dialogues(cut, template, windows)])
+    views = _windowed_dialogues(rows, template, windows) if windows else _whole_dialogues(rows, template)
 
     def rendered(message: Column) -> Column:
         return F.concat(_header(message, template), message["content"], F.lit(template.end + template.after))

@@ -12,7 +12,7 @@ from tallyworks.llm.chat_tokens import masked_tokens
 from tallyworks.llm.library_encoder import LibraryEncoder
 from tallyworks.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import frame, tuples, write_parquet
+from tests.support import assert_same_rows, frame, tuples, write_parquet
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -82,6 +82,26 @@ def test_a_very_long_dialogue_is_one_example_per_speaker(spark, tmp_path):
     assert examples.count() == 2 and joined_parts(examples) == rendered_plainly(rows)
 
 
+def test_a_dialogue_of_millions_of_tokens_is_not_cut_either(spark, tmp_path):
+    # This dialogue is made up for the test.
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "why " * 4_100_000), (1, 2, "assistant", "Because.")]
+    write_parquet(tmp_path / "conversations.parquet", TURNS, rows)
+    examples = queries.chat_perspectives(spark, str(tmp_path))
+    expected = [
+        (speaker, 0, 3, len(whole), sum(map(len, learned)))
+        for (_, speaker), (whole, learned) in rendered_plainly(rows).items()
+    ]
+    found = examples.selectExpr("speaker", "part", "n_turns", "length(text)", "loss_chars")
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+def test_dialogues_that_fit_a_window_are_the_same_with_and_without_windows(spark):
+    # These turns are made up for the test. The first dialogue fills its window exactly.
+    rows = [(1, 0, "system", "rule"), (1, 1, "ann", "turn #1"), (1, None, "bob", "turn #2"), (None, 0, "cy", None)]
+    turns = frame(spark, TURNS, rows)
+    assert_same_rows(rotate_perspectives(turns, windows=Windows(330, 110)), rotate_perspectives(turns))
+
+
 def test_a_window_repeats_the_system_turn_and_masks_its_context(spark):
     # These turns are made up for the test. With its speaker and text, each weighs 110.
     rows = [(1, 0, "system", "rule"), *((1, n, ("ann", "bob")[n % 2], f"turn #{n}") for n in range(1, 7))]
