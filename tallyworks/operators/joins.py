@@ -61,6 +61,13 @@ def _hot_keys(hashes: DataFrame) -> list[tuple[int, list[int]]]:
     return shares.where("shares > 1").groupBy(F.ceil(F.log2("shares"))).agg(F.collect_list("_hash")).collect()
 
 
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL that is true for the rows of all keys that would overfill a task, and never null. None without such keys."""
+    (key_hash,) = _key_hashes(rows.select(*map(column, keys)))
+    hashes = [f"{each}L" for _, listed in _hot_keys(rows.selectExpr(f"{key_hash} AS _hash")) for each in listed]
+    return f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

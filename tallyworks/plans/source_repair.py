@@ -2,19 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import ascii_upper
 from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.inventory.positions import known_skus
-from tallyworks.operators.joins import lookup, stack
+from tallyworks.operators.joins import hot_key_condition, lookup, stack
 from tallyworks.quality.suite import quality_report
 from tallyworks.session import concurrently
 from tallyworks.sources.schemas import INVENTORY_FACT_DATES, INVENTORY_KEYS, INVENTORY_SCHEMAS, TEXT
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import load_sources
+from tallyworks.sources.tables import load_sources, session_for
 
 KEPT = "kept"
 CHECKS = "data_quality_checks"
@@ -54,34 +54,61 @@ def _fault(source: str) -> Column:
     incomplete = " OR ".join(["coalesce(sku, '') = ''", *(f"{name} IS NULL" for name in required)])
     return F.expr(f"""
         CASE WHEN {incomplete} THEN 'incomplete'
-             WHEN known IS NULL THEN 'unknown_sku'
+             WHEN is_unknown THEN 'unknown_sku'
              WHEN {_IMPOSSIBLE.get(source, "false")} THEN 'impossible'
         END""")
 
 
+def _with_faults(source: str, rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The normalized rows, with their ``_fault`` as ``outcome``."""
+    # Far fewer skus are unknown than known, so looking those up usually spares the rows a shuffle.
+    used = normalized(rows.select("sku").distinct())
+    unknown = materialize(used.join(known_skus(normalized(products)), "sku", "anti").distinct())
+    flagged = lookup(normalized(rows), unknown.withColumn("is_unknown", F.lit(True)), "sku", "left")
+    return flagged.select(*rows.columns, _fault(source).alias("outcome"))
+
+
+def _settled_by_sorting(judged: DataFrame, key: list[str]) -> DataFrame:
+    """Give each valid row its outcome, from its place among the rows of its key."""
+    values = [F.desc_nulls_last(name) for name in judged.drop(*key, "outcome").columns]
+    best_first = Window.partitionBy(*key).orderBy(F.asc_nulls_first("outcome"), *values)
+    place = (
+        F.when(F.row_number().over(best_first) == 1, KEPT)
+        .when(F.rank().over(best_first) == 1, "duplicate")
+        .otherwise("superseded")
+    )
+    return judged.withColumn("outcome", F.coalesce("outcome", place))
+
+
+def _settled_by_maximum(judged: DataFrame, key: list[str]) -> DataFrame:
+    """The same outcomes as ``_settled_by_sorting``, at more cost but without bringing a key's rows into one task."""
+    names = judged.drop("outcome").columns
+    # Stored row numbers tell copies apart, so a maximum picks one row per key and no key's rows need to be sorted.
+    numbered = materialize(judged.withColumn("number", F.monotonically_increasing_id()))
+    valid = numbered.where("outcome IS NULL").withColumns({"key": F.struct(*key), "values": F.struct(*names)})
+    best = materialize(valid.groupBy("key").agg(F.max(F.struct("values", "number")).alias("best")))
+    place = f"IF(number = best.number, '{KEPT}', IF(values = best.values, 'duplicate', 'superseded')) AS outcome"
+    settled = lookup(valid, best, "key").selectExpr(*names, place)
+    return stack([numbered.where("outcome IS NOT NULL").drop("number"), settled])
+
+
 def repair(source: str, rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The kept rows of a source, and all its other rows with their ``outcome``.
 
     Rows carry no version, so of the valid rows of one key the greatest is kept, comparing columns in table order with
     null lowest. Its copies are ``duplicate`` and the others ``superseded``.
+
+    The rows are shuffled once, and snapshots by bin. A bin's history then lies side by side, so it is stored compactly
+    and later reports reduce it to a few rows before their own shuffles. Keys too frequent for one task go apart.
     """
-    names, key = rows.columns, list(INVENTORY_KEYS[source])
-    known = known_skus(normalized(products)).withColumn("known", F.lit(True))
-    # Stored row numbers tell copies apart, so a maximum picks one row per key and no key's rows need to be sorted.
-    judged = materialize(
-        lookup(normalized(rows), known, "sku", "left").select(
-            *names, _fault(source).alias("outcome"), F.monotonically_increasing_id().alias("number")
-        )
-    )
-    valid = judged.where("outcome IS NULL").withColumn("values", F.struct(*names))
-    best = valid.groupBy(*key).agg(F.max(F.struct("values", "number")).alias("best"), F.count("*").alias("versions"))
-    best = materialize(best)
-    losers = (
-        lookup(valid, best.where("versions > 1"), key)
-        .where("number <> best.number")
-        .selectExpr(*names, "IF(values = best.values, 'duplicate', 'superseded') AS outcome")
-    )
-    return best.select("best.values.*"), stack([judged.where("outcome IS NOT NULL").drop("number"), losers])
+    dates = [name for name in INVENTORY_KEYS[source] if name == INVENTORY_FACT_DATES.get(source)]
+    together = [name for name in INVENTORY_KEYS[source] if name not in dates]
+    key, judged, parts = together + dates, _with_faults(source, rows, products), []
+    if is_hot := hot_key_condition(normalized(rows), together):
+        parts.append(_settled_by_maximum(judged.where(is_hot), key))
+        judged = judged.where(f"NOT ({is_hot})")
+    settled = materialize(stack([_settled_by_sorting(judged.repartition(*together), key), *parts]))
+    return settled.where(F.col("outcome") == KEPT).drop("outcome"), settled.where(F.col("outcome") != KEPT)
 
 
 def repair_sources(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
@@ -89,6 +116,7 @@ def repair_sources(spark: SparkSession, source_dir: str, output_dir: str) -> Dat
 
     All eleven tables change in one step. The result counts the stored rows by source and outcome.
     """
+    spark = session_for(spark, source_dir, INVENTORY_SCHEMAS)
     sources = load_sources(spark, source_dir, INVENTORY_SCHEMAS, allow_empty=True)
     repairs = [partial(repair, name, rows, sources["product_master"]) for name, rows in sources.items()]
     kept, set_aside = (dict(zip(sources, tables)) for tables in zip(*concurrently(spark, repairs)))

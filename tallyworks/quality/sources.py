@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.names import quoted
 from tallyworks.functions.text import is_blank
 from tallyworks.operators.joins import lookup, side_by_side, stack
 from tallyworks.quality.checks import Check, run_checks, table_satisfies
@@ -30,8 +31,14 @@ def completeness_check(table: str, key: tuple[str, ...]) -> Check:
 
 
 def _flaws_per_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The flaws of each key. Keys that differ only in a date share a row, as one bit for each of 64 days."""
     blanks = " + ".join(f"CAST({is_blank(field)} AS INT)" for field in rows.schema)
-    return rows.groupBy(*key).agg(F.expr(f"sum({blanks}) AS _blanks"), F.expr("count(*) - 1 AS _surplus"))
+    groups, keys = list(key), "1"
+    if dates := [name for name, kind in rows.dtypes if name in key and kind == "date"]:
+        day = f"unix_date({quoted(dates[0])})"
+        groups[key.index(dates[0])] = F.expr(f"{day} & -64")
+        keys = f"bit_count(bit_or(1L << coalesce({day} & 63, 0)))"
+    return rows.groupBy(*groups).agg(F.expr(f"sum({blanks}) AS _blanks"), F.expr(f"count(*) - {keys} AS _surplus"))
 
 
 def completeness_checks(tables: Tables, keys: Mapping[str, tuple[str, ...]] = INVENTORY_KEYS) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
+from math import ceil
 from threading import Lock
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
@@ -17,6 +18,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A narrow row takes about ten bytes in Parquet or in a shuffle, but over a hundred in a sort or a hash table.
+TASK_BYTES = 16 * 2**20
+TASK_ROWS = 1_000_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -57,6 +62,19 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return _configured(spark.newSession(), {**spark.conf.getAll, **settings})
 
 
+def sized_session(spark: SparkSession, rows: int = 0) -> SparkSession:
+    """A ``derived_session`` for sorting or grouping about so many narrow rows, of which few share a key.
+
+    More rows make more tasks, not larger ones, both where files are read and after a shuffle. Settings of ``spark``
+    that ask for even smaller tasks stay.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {key: str(min(as_bytes(spark.conf.get(key)), TASK_BYTES)) for key in sizes}
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(rows / TASK_ROWS))
+    return derived_session(spark, settings | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def companion_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Like ``derived_session``, but the same one on every call, so that all steps of a job share it."""
     if spark not in _companions:

@@ -1,13 +1,13 @@
 """Finding source tables by name, and checking them before a job relies on them."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyworks.session import concurrently
+from tallyworks.session import concurrently, sized_session
 from tallyworks.sources.csv_files import read_csv, read_csv_inferred
 from tallyworks.sources.errors import MissingTable, SourceError
 from tallyworks.sources.folders import Folder
@@ -17,6 +17,9 @@ from tallyworks.sources.store import MANIFESTS, Tables, TableStore
 
 _ENDINGS = (".parquet", ".csv")
 
+# What a narrow row takes in a file. Wider rows count as several, as they should where memory is concerned.
+_PARQUET_ROW_BYTES, _CSV_ROW_BYTES = 8, 50
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """The ``<name>.parquet`` and ``<name>.csv`` files or folders in a folder, each opened when first asked for."""
@@ -40,6 +43,10 @@ class TableFolder(Mapping[str, DataFrame]):
     def is_csv(self, name: str) -> bool:
         return self._find(name).endswith(".csv")
 
+    def paths(self, name: str) -> list[str]:
+        """Where the files of a table lie."""
+        return [self._find(name)]
+
     def _find(self, name: str) -> str:
         for entry in (f"{name}.parquet", f"{name}.csv", f"{SHORT_FEED_NAMES.get(name, name)}.csv"):
             if self._folder.has(entry):
@@ -60,6 +67,17 @@ def open_tables(spark: SparkSession, path: str | os.PathLike[str]) -> Tables:
     return TableStore(spark, path) if Folder(spark, path).has(MANIFESTS) else TableFolder(spark, path)
 
 
+def session_for(spark: SparkSession, path: str | os.PathLike[str], names: Iterable[str]) -> SparkSession:
+    """A ``sized_session`` for some tables of a folder. It goes by the size of their files, and reads no rows."""
+    tables = open_tables(spark, path)
+    rows = sum(
+        Folder(spark, stored).size() // (_CSV_ROW_BYTES if stored.endswith(".csv") else _PARQUET_ROW_BYTES)
+        for name in names
+        for stored in tables.paths(name)
+    )
+    return sized_session(spark, rows)
+
+
 def _checked(tables: Tables, name: str, schema: StructType, allow_empty: bool) -> DataFrame:
     found = [column for column in tables[name].columns if column not in DERIVED_COLUMNS.get(name, ())]
     if found != schema.names:
