@@ -26,7 +26,7 @@ from tallyworks.sources.errors import RequestError, SourceError
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import load_sources, open_tables
+from tallyworks.sources.tables import load_sources, open_tables, session_for
 from tallyworks.streaming import jobs as stream_jobs
 from tallyworks.uploads import csv_tables, partner_tables, sql_console, workbooks
 from tallyworks.uploads.files import open_uploads
@@ -105,6 +105,7 @@ def _sql(spark: SparkSession, source_dir: str, output_dir: str, statement: str)
 
 def _merge_snapshots(spark: SparkSession, delivery_dir: str, store_dir: str) -> None:
     """Merge the snapshots in a delivery folder into the stored ones. Each folder counts once."""
+    spark = session_for(spark, delivery_dir, [deliveries.SNAPSHOTS])
     delivery = open_tables(spark, delivery_dir)[deliveries.SNAPSHOTS]
     deliveries.merge_snapshots(TableStore(spark, store_dir), Folder(spark, delivery_dir).uri, delivery)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.finance.cash_flow import add_ledgers, cash_flow, monthly_ledger
 from tallyworks.inventory.positions import missing_snapshot_values
 from tallyworks.plans.feed_loads import QUARANTINE
+from tallyworks.session import in_session, sized_session
 from tallyworks.sources.schemas import INVENTORY_KEYS
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import PARTITION, Batch, TableStore
@@ -22,7 +23,8 @@ def merge_snapshots(store: TableStore, delivery_id: str, delivery: DataFrame) ->
     """Merge a delivery into the stored snapshots, which keep one row per date, sku and location.
 
     The table is stored by day, in as few files as each day needs, and only the days that the delivery touches are read
-    and rewritten. Incomplete rows go to the quarantine.
+    and rewritten. Incomplete rows go to the quarantine. The merge takes as many tasks as those days need; open a large
+    delivery in its ``session_for``, so that it is read in small tasks too.
     """
     batch = Batch(f"{SNAPSHOTS}/{delivery_id}")
     if store.has_applied(batch):
@@ -30,9 +32,12 @@ def merge_snapshots(store: TableStore, delivery_id: str, delivery: DataFrame) ->
     day = F.col("snapshot_date").cast("string").alias(PARTITION)
     judged = delivery.withColumn("reason", missing_snapshot_values())
     candidates = judged.where("reason IS NULL").drop("reason")
+    touched_days = dict(candidates.groupBy(day).count().collect())
+    rows = sum(touched_days.values())
     if SNAPSHOTS in store:
-        touched_days = {label for (label,) in candidates.select(day).distinct().collect()}
-        candidates = candidates.unionByName(store.partitions(SNAPSHOTS, touched_days))
+        stored = store.partitions(SNAPSHOTS, touched_days, sized_session(store.spark))
+        candidates, rows = candidates.unionByName(stored), rows + stored.count()
+    candidates = in_session(sized_session(store.spark, rows), candidates)
     key = INVENTORY_KEYS[SNAPSHOTS]
     winners = candidates.groupBy(*key).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner")).select(*key, "winner.*")
     store.write(

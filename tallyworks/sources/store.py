@@ -81,10 +81,10 @@ class TableStore(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._entries)
 
-    def partitions(self, name: str, labels: Collection[str]) -> DataFrame:
-        """The rows of some partitions of a table whose rows are written with a ``PARTITION`` column."""
+    def partitions(self, name: str, labels: Collection[str], spark: SparkSession | None = None) -> DataFrame:
+        """The rows of some partitions of a table written with a ``PARTITION`` column, read by ``spark`` if given."""
         entry = self._entries[name]
-        return self._read(entry, [folder for folder in entry.folders if _partition_of(folder) in labels])
+        return self._read(entry, [folder for folder in entry.folders if _partition_of(folder) in labels], spark)
 
     def paths(self, name: str) -> list[str]:
         """Where the current files of a table lie."""
@@ -205,12 +205,12 @@ class TableStore(Mapping[str, DataFrame]):
                 step //= 2
         return version
 
-    def _read(self, entry: _Entry, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
+    def _read(self, entry: _Entry, folders: list[str], spark: SparkSession | None = None) -> DataFrame:
+        spark, schema = spark or self.spark, StructType.fromJson(entry.schema)
         paths = [self._folder / folder for folder in folders]
         if entry.is_csv:
-            return read_exported_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return read_exported_csv(spark, paths, schema)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _written(self, name: str, rows: DataFrame, is_csv: bool = False) -> _Entry:
         if not name.isidentifier():

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tallyworks import session
 from tallyworks.operators.joins import hot_key_condition, shuffle_partitions
+from tallyworks.plans import deliveries, source_repair
 from tallyworks.plans import duckdb_sql as plans_sql
 from tallyworks.plans import queries as plans
-from tallyworks.plans import source_repair
 from tallyworks.quality import sources
 from tallyworks.sources.store import TableStore
 from tests.clean_tables import ROWS
@@ -89,3 +89,20 @@ def test_repeated_dates_are_counted_without_a_row_for_each_day(spark):
     days = frame(spark, "sku string, number int", [(sku, number) for sku in "AB" for number in numbers])
     flaws = sources._flaws_per_key(days.selectExpr("date_from_unix_date(number) AS day", "sku"), ("day", "sku"))
     assert tuples(flaws.selectExpr("sum(_blanks)", "sum(_surplus)", "count(*)")) == [(4, 16, 10)]
+
+
+def test_a_merge_takes_as_many_tasks_as_the_stored_days_need(narrow_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100, raising=False)
+    rows = [(day(0), f"S{number}", "B", "Z", 1, 1, 2) for number in range(450)]
+    correction = (day(0), "S0", "B", "Z", 1, 9, 2)
+    store, partitions = TableStore(narrow_spark, tmp_path), []
+
+    def watched(**changes):
+        partitions.append(shuffle_partitions(changes["patch"][deliveries.SNAPSHOTS]))
+        TableStore.write(store, **changes)
+
+    monkeypatch.setattr(store, "write", watched)
+    for name, delivered in {"all": rows, "correction": [correction]}.items():
+        deliveries.merge_snapshots(store, name, frame(narrow_spark, "inventory_snapshot", delivered))
+    assert partitions == [5, 5]
+    assert_same_rows(store[deliveries.SNAPSHOTS], [correction, *rows[1:]])
