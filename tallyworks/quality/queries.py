@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.inventory.analysis import InventoryAnalysis
 from tallyworks.quality import repairs, sources, suite
+from tallyworks.sources.schemas import INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import open_tables
+from tallyworks.sources.tables import open_tables, session_for
 
 
 def dq_required_and_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source has blank cells or repeated keys."""
+    spark = session_for(spark, data_dir, INVENTORY_SCHEMAS)
     return sources.completeness_checks(open_tables(spark, data_dir))
 
 

@@ -9,6 +9,8 @@ from tallyworks.operators.joins import hot_key_condition, shuffle_partitions
 from tallyworks.plans import deliveries, source_repair
 from tallyworks.plans import duckdb_sql as plans_sql
 from tallyworks.plans import queries as plans
+from tallyworks.quality import duckdb_sql as quality_sql
+from tallyworks.quality import queries as quality
 from tallyworks.quality import sources
 from tallyworks.sources.store import TableStore
 from tests.clean_tables import ROWS
@@ -106,3 +108,10 @@ def test_a_merge_takes_as_many_tasks_as_the_stored_days_need(narrow_spark, tmp_p
         deliveries.merge_snapshots(store, name, frame(narrow_spark, "inventory_snapshot", delivered))
     assert partitions == [5, 5]
     assert_same_rows(store[deliveries.SNAPSHOTS], [correction, *rows[1:]])
+
+
+def test_keys_are_checked_in_small_tasks(narrow_spark, large_dir, monkeypatch):
+    given = snapshots_given_to(monkeypatch, sources, "_flaws_per_key")
+    checks = quality.dq_required_and_unique(narrow_spark, large_dir)
+    assert_matches_sql(checks, quality_sql.REQUIRED_AND_UNIQUE_CHECKS, large_dir)
+    assert_in_small_tasks(*given)
