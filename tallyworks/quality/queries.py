@@ -51,5 +51,6 @@ def dq_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in book stock that the recorded movements don't explain."""
+    spark = session_for(spark, data_dir, ["inventory_snapshot", "stock_transactions"])
     tables = open_tables(spark, data_dir)
     return repairs.unexplained_book_changes(tables["inventory_snapshot"], tables["stock_transactions"])

@@ -11,7 +11,7 @@ from tallyworks.plans import duckdb_sql as plans_sql
 from tallyworks.plans import queries as plans
 from tallyworks.quality import duckdb_sql as quality_sql
 from tallyworks.quality import queries as quality
-from tallyworks.quality import sources
+from tallyworks.quality import repairs, sources
 from tallyworks.sources.store import TableStore
 from tests.clean_tables import ROWS
 from tests.support import assert_matches_sql, assert_same_rows, day, frame, tuples, write_parquet
@@ -115,3 +115,10 @@ def test_keys_are_checked_in_small_tasks(narrow_spark, large_dir, monkeypatch):
     checks = quality.dq_required_and_unique(narrow_spark, large_dir)
     assert_matches_sql(checks, quality_sql.REQUIRED_AND_UNIQUE_CHECKS, large_dir)
     assert_in_small_tasks(*given)
+
+
+def test_book_stock_is_reconciled_in_small_tasks(narrow_spark, large_dir, monkeypatch):
+    given = snapshots_given_to(monkeypatch, repairs, "unexplained_book_changes")
+    intervals = quality.book_stock_reconciliation(narrow_spark, large_dir)
+    assert_matches_sql(intervals, quality_sql.BOOK_STOCK_RECONCILIATION, large_dir)
+    assert_in_small_tasks(*given)
