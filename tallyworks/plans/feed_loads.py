@@ -9,11 +9,12 @@ from tallyworks.finance.sales import with_economics
 from tallyworks.functions.numbers import money_sum
 from tallyworks.inventory.positions import PAIR, known_skus, missing_snapshot_values
 from tallyworks.operators.joins import lookup, side_by_side
+from tallyworks.session import in_session
 from tallyworks.sources.literals import literal_rows
 from tallyworks.sources.schemas import FINANCE_SCHEMAS, INVENTORY_SCHEMAS
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Tables, TableStore
-from tallyworks.sources.tables import open_feeds
+from tallyworks.sources.tables import open_feeds, session_for
 
 QUARANTINE = "quarantined_snapshots"
 
@@ -48,8 +49,10 @@ def _clustered_by_bin(snapshots: DataFrame) -> DataFrame:
 def load_inventory(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Store the five inventory feeds, with unusable snapshots in quarantine, and return each feed's control totals."""
     observations = {name: Observation() for name in INVENTORY_SCHEMAS}
+    # Parsing holds no rows, so the text keeps the caller's splits. It is the parsed rows that need small tasks.
+    sized = session_for(spark, feed_dir, INVENTORY_SCHEMAS)
     tables = {
-        name: feed.observe(observations[name], *_read_totals(feed))
+        name: in_session(sized, feed).observe(observations[name], *_read_totals(feed))
         for name, feed in open_feeds(spark, feed_dir, INVENTORY_SCHEMAS).items()
     }
     tables["product_master"] = materialize(tables["product_master"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import session
 from tallyworks.operators.joins import hot_key_condition, shuffle_partitions
-from tallyworks.plans import deliveries, source_repair
+from tallyworks.plans import deliveries, feed_loads, source_repair
 from tallyworks.plans import duckdb_sql as plans_sql
 from tallyworks.plans import queries as plans
 from tallyworks.quality import duckdb_sql as quality_sql
@@ -15,6 +15,7 @@ from tallyworks.quality import repairs, sources
 from tallyworks.sources.store import TableStore
 from tests.clean_tables import ROWS
 from tests.support import assert_matches_sql, assert_same_rows, day, frame, tuples, write_parquet
+from tests.test_jobs import write_feeds
 
 SNAPSHOTS = [
     (day(number), sku, f"B{place}", "Z", number * place, number * place, 2)
@@ -122,3 +123,14 @@ def test_book_stock_is_reconciled_in_small_tasks(narrow_spark, large_dir, monkey
     intervals = quality.book_stock_reconciliation(narrow_spark, large_dir)
     assert_matches_sql(intervals, quality_sql.BOOK_STOCK_RECONCILIATION, large_dir)
     assert_in_small_tasks(*given)
+
+
+def test_loaded_snapshots_are_sorted_in_small_tasks(narrow_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 6000, raising=False)
+    monkeypatch.setattr(session, "TASK_ROWS", 300, raising=False)
+    narrow_spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    feeds = write_feeds(tmp_path / "feeds", ROWS | {"inventory_snapshot": SNAPSHOTS})
+    feed_loads.load_inventory(narrow_spark, feeds, str(tmp_path / "store"))
+    stored = TableStore(narrow_spark, tmp_path / "store")["inventory_snapshot"]
+    assert_same_rows(stored, SNAPSHOTS)
+    assert max(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) <= len(SNAPSHOTS) / 3
