@@ -134,3 +134,9 @@ def test_loaded_snapshots_are_sorted_in_small_tasks(narrow_spark, tmp_path, monk
     stored = TableStore(narrow_spark, tmp_path / "store")["inventory_snapshot"]
     assert_same_rows(stored, SNAPSHOTS)
     assert max(size for _, size in stored.groupBy(F.input_file_name()).count().collect()) <= len(SNAPSHOTS) / 3
+
+
+def test_the_quality_report_is_made_in_small_tasks(narrow_spark, large_dir, monkeypatch):
+    given = snapshots_given_to(monkeypatch, sources, "_flaws_per_key")
+    assert_matches_sql(quality.dq_report(narrow_spark, large_dir), quality_sql.QUALITY_REPORT, large_dir)
+    assert_in_small_tasks(*given)
