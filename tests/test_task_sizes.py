@@ -140,3 +140,10 @@ def test_the_quality_report_is_made_in_small_tasks(narrow_spark, large_dir, monk
     given = snapshots_given_to(monkeypatch, sources, "_flaws_per_key")
     assert_matches_sql(quality.dq_report(narrow_spark, large_dir), quality_sql.QUALITY_REPORT, large_dir)
     assert_in_small_tasks(*given)
+
+
+def test_the_analysis_runs_in_small_tasks(narrow_spark, large_dir, monkeypatch):
+    given = snapshots_given_to(monkeypatch, sources, "_flaws_per_key")
+    totals = plans.inventory_analysis_run(narrow_spark, large_dir)
+    assert_matches_sql(totals, plans_sql.INVENTORY_REPORT_TOTALS, large_dir)
+    assert_in_small_tasks(*given)
